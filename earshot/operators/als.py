@@ -3,18 +3,17 @@
 Unrated cells are fitted as real zeros, which is not what MLlib's ALS does. With ``U`` listeners
 and ``I`` tracks, an iteration sets
 
-    X = R·Y·(YᵀY + reg·U·Id)⁻¹        and then        Y' = Rᵀ·X·(XᵀX + reg·I·Id)⁻¹.
+    X = R·Y·(YᵀY + reg·U·Id)⁻¹        and then        Y = Rᵀ·X·(XᵀX + reg·I·Id)⁻¹.
 
-Both inverses multiply from the right, so the only distributed work is the product ``P = RᵀR·Y``.
-Then ``XᵀX``, the matrix that turns ``P`` into ``Y'``, and the error over all ``U·I`` cells follow
-from the small matrices ``YᵀY``, ``YᵀP`` and ``PᵀP``. ``X`` itself is needed only at the end.
+Zeros add nothing to ``R·Y``, and all rows share one small inverse, so each half is one join and one
+aggregate over the rated cells. The dense matrix is never formed, not even to measure the error.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -25,15 +24,14 @@ from pyspark.sql import functions as F
 from earshot.functions.hashing import DEFAULT_SEED, seeded_uniform
 from earshot.functions.vectors import zeros
 from earshot.operators.factors import RANK, FactorModel, RidgeSolver, ridge_inverse
-from earshot.operators.linalg import NormalProduct, times
+from earshot.operators.linalg import Multiplier, gram
 from earshot.operators.matrix import SparseMatrix
 from earshot.runtime import checkpoint, small_frame
-from earshot.sources.table import Table
+from earshot.sources.table import publish, publish_record, read_record
+from earshot.sources.versions import current_folder
 
 REG = 0.001
 
-_PROGRESS_SCHEMA = "track_id bigint, product array<double>, features array<double>"
-
 
 @dataclass(frozen=True)
 class AlsSettings:
@@ -84,32 +82,35 @@ def als_fit(
     ``progress_path``, each iteration is stored there, and a later call with the same ratings,
     start and settings picks up after the last finished one.
     """
-    tracks = checkpoint(_starting_vectors(matrix, settings, start))
+    first = checkpoint(_starting_vectors(matrix, settings, start))
     n_users, n_tracks = matrix.rows.size, matrix.columns.size
     if matrix.n_cells == 0:
-        nobody = tracks.withColumnRenamed("track_id", "user_id")
-        return AlsFit(FactorModel(nobody, tracks, settings.rank), [], False, 0, 0)
+        nobody = first.withColumnRenamed("track_id", "user_id")
+        return AlsFit(FactorModel(nobody, first, settings.rank), [], False, 0, 0)
 
-    store = _progress_store(progress_path, matrix, tracks, settings)
+    progress = _Progress(progress_path, matrix, first, settings) if progress_path else None
+    tracks, errors = progress.resume() if progress else (first, [])
+    store = progress.store if progress else checkpoint
+    yy = gram(tracks, settings.rank)
     rating_squares = matrix.cells.selectExpr("sum(double(rating) * rating)").collect()[0][0]
-    errors: list[float] = []
-    with NormalProduct(matrix, settings.rank) as product:
-        while len(errors) < settings.iterations and not _has_settled(errors, settings.tolerance):
-            step = store(product(tracks), len(errors) + 1)
-            yy, yp, pp = product.moments(step)
-            to_users = ridge_inverse(yy, settings.reg * n_users)
-            xx = to_users @ yp @ to_users
-            to_tracks = to_users @ ridge_inverse(xx, settings.reg * n_tracks)
-            tracks = step.select("track_id", times("product", to_tracks).alias("features"))
-
-            agreement = np.trace(to_tracks.T @ pp @ to_users)
-            score_squares = np.sum(xx * (to_tracks.T @ pp @ to_tracks))
-            squared_error = max(0.0, rating_squares - 2 * agreement + score_squares)
-            errors.append(math.sqrt(squared_error / (n_users * n_tracks)))
-
-        scaled = step.select("track_id", times("features", to_users).alias("features"))
-        model = FactorModel(checkpoint(product.to_rows(scaled)), checkpoint(tracks), settings.rank)
-    return AlsFit(model, errors, _has_settled(errors, settings.tolerance), n_users, n_tracks)
+    user_penalty, track_penalty = settings.reg * n_users, settings.reg * n_tracks
+
+    with (
+        Multiplier(matrix, settings.rank) as to_users,
+        Multiplier(matrix.transposed(), settings.rank) as to_tracks,
+    ):
+        while True:
+            users, xx, _ = to_users(tracks, ridge_inverse(yy, user_penalty))
+            tracks, yy, agreement = to_tracks(users, ridge_inverse(xx, track_penalty), store)
+            # ‖R − XYᵀ‖² = ‖R‖² − 2·trace(XᵀR·Y) + trace(XᵀX·YᵀY)
+            squared_error = math.fsum([rating_squares, -2 * agreement, *(xx * yy).flat])
+            errors.append(math.sqrt(max(0.0, squared_error) / (n_users * n_tracks)))
+            converged = _has_settled(errors, settings.tolerance)
+            if converged or len(errors) == settings.iterations:
+                model = FactorModel(users, tracks, settings.rank)
+                return AlsFit(model, errors, converged, n_users, n_tracks)
+            if progress:
+                progress.commit(errors)
 
 
 def _starting_vectors(
@@ -127,16 +128,32 @@ def _has_settled(errors: Sequence[float], tolerance: float | None) -> bool:
     return abs(errors[-1] - errors[-2]) <= tolerance * errors[-2]
 
 
-def _progress_store(
-    path: str | None, matrix: SparseMatrix, start: DataFrame, settings: AlsSettings
-) -> Callable[[DataFrame, int], DataFrame]:
-    """Where iterations are kept. Stored ones are filed under a digest of all that shaped them."""
-    if path is None:
-        return lambda step, _iteration: checkpoint(step)
-    hashes = matrix.cells.selectExpr("xxhash64(*) AS hash").union(start.selectExpr("xxhash64(*)"))
-    content = hashes.selectExpr("bit_xor(hash)").collect()[0][0]
-    digest = hashlib.sha256(f"{content}:{settings.rank}:{settings.reg}".encode()).hexdigest()[:16]
-    return Table(start.sparkSession, f"{path}/{digest}", _PROGRESS_SCHEMA).write
+class _Progress:
+    """The track vectors and errors of finished iterations, kept so that training can resume.
+
+    They are filed under a digest of the ratings, the start and the settings, so no other training
+    run can pick them up.
+    """
+
+    def __init__(self, path: str, matrix: SparseMatrix, first: DataFrame, settings: AlsSettings):
+        hashes = matrix.cells.selectExpr("xxhash64(*) hash").union(first.selectExpr("xxhash64(*)"))
+        content = hashes.selectExpr("bit_xor(hash)").collect()[0][0]
+        self._path = f"{path}/{hashlib.sha256(f'{content}{settings}'.encode()).hexdigest()[:16]}"
+        self._spark = first.sparkSession
+        self._first = first
+
+    def resume(self) -> tuple[DataFrame, list[float]]:
+        state = read_record(self._spark, f"{self._path}/state")
+        if state is None:
+            return self._first, []
+        return self._spark.read.parquet(state["tracks"]), state["errors"]
+
+    def store(self, tracks: DataFrame) -> DataFrame:
+        return publish(tracks, f"{self._path}/tracks")
+
+    def commit(self, errors: list[float]) -> None:
+        state = {"tracks": current_folder(self._spark, f"{self._path}/tracks"), "errors": errors}
+        publish_record(self._spark, f"{self._path}/state", state)
 
 
 def training_curve(spark: SparkSession, fit: AlsFit) -> DataFrame:

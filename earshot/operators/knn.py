@@ -12,6 +12,7 @@ from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, user_means
 from earshot.operators.similarity import MIN_COMMON, similar_pairs, symmetrize
 from earshot.operators.skew import attach
+from earshot.operators.voting import Rule, tally
 
 NEIGHBORS = 200
 TRACK_NEIGHBORS = 20
@@ -52,27 +53,27 @@ def knn_recommend(
     ``nearest_rater_id``, and whether the listener has ``seen`` the track.
     """
     user, track = matrix.rows.key, matrix.columns.key
-    # Listeners also fetch their own history, without a weight. That marks the tracks they have
-    # seen within the same aggregate and saves a join on the much larger table of scores.
-    sources = neighbors.selectExpr(
-        "*", "explode(IF(rank = 1, array(false, true), array(false))) AS own"
-    ).selectExpr(
-        f"{user} AS listener",
-        f"IF(own, {user}, neighbor_id) AS {user}",
-        "IF(own, NULL, similarity) AS weight",
-        "IF(own, NULL, rank) AS closeness",
+    # Listeners also send themselves a ballot without weight. That marks the tracks they have seen
+    # within the same aggregate and saves a join on the much larger table of scores.
+    with_own = neighbors.selectExpr("*", "explode(IF(rank = 1, array(false, true), array(false))) own")
+    ballots = with_own.selectExpr(
+        f"{user} AS listener", f"IF(own, {user}, neighbor_id) AS {user}", "own", "similarity", "rank"
     )
-    votes = matrix.expand(sources, ["listener", *matrix.rows.hot.lane], NEIGHBORS * matrix.n_cells)
-    scores = votes.groupBy("listener", track).agg(
-        F.expr(f"try_divide(sum(weight * {matrix.value}), sum(weight)) AS score"),
-        F.expr("count(weight) AS n_raters"),
-        F.expr(f"min_by({user}, closeness) AS nearest_rater_id"),
-        F.expr("max(weight IS NULL) AS seen"),
-    )
-    eligible = scores.where("score IS NOT NULL" + (" AND NOT seen" if exclude_seen else ""))
-    return top_n(eligible, "listener", n, score="score", tie=track).selectExpr(
-        f"listener AS {user}", "rank", track, "score", "n_raters", "nearest_rater_id", "seen"
+    rule = Rule(
+        measures={
+            "points": (f"IF(own, 0D, similarity * {matrix.value})", "sum(points)"),
+            "weight": ("IF(own, 0D, similarity)", "sum(weight)"),
+            "n_raters": ("IF(own, 0L, 1L)", "sum(n_raters)"),
+            "closeness": ("IF(own, NULL, rank)", "min(closeness)"),
+            "nearest_rater_id": (user, "min_by(nearest_rater_id, closeness)"),
+            "seen": ("own", "max(seen)"),
+        },
+        lone_order=f"-double({matrix.value})",
     )
+    gather_by = ["listener", *matrix.rows.hot.lane]
+    totals = tally(matrix, ballots, rule, n, gather_by, NEIGHBORS * matrix.n_cells)
+    best = _best_means(totals.where("NOT seen") if exclude_seen else totals, user, track, n)
+    return best.select(user, "rank", track, "score", "n_raters", "nearest_rater_id", "seen")
 
 
 def item_knn_recommend(
@@ -81,14 +82,25 @@ def item_knn_recommend(
     """Each listener's ``n`` best unrated tracks, judged by their own ratings of similar tracks."""
     user, track, hot = matrix.rows.key, matrix.columns.key, matrix.rows.hot
     lists = SparseMatrix.of(track_neighbors, row="neighbor_id", column=track, value="similarity")
-    rated = hot.salt(matrix.cells, by=track).withColumnRenamed(track, "neighbor_id")
-    votes = lists.expand(rated, [user, *hot.lane], TRACK_NEIGHBORS * matrix.n_cells)
-    scores = votes.groupBy(user, track).agg(
-        F.expr(f"try_divide(sum(similarity * {matrix.value}), sum(similarity)) AS score")
+    ballots = hot.salt(matrix.cells, by=track).withColumnsRenamed(
+        {user: "listener", track: "neighbor_id"}
+    )
+    rule = Rule(
+        measures={
+            "points": (f"similarity * {matrix.value}", "sum(points)"),
+            "weight": ("similarity", "sum(weight)"),
+        },
+        lone_order="similarity = 0",
     )
-    unrated = scores.join(matrix.broadcast_if_small(matrix.cells), [user, track], "left_anti")
-    best = top_n(unrated.where("score IS NOT NULL"), user, n, score="score", tie=track)
-    return best.select(user, "rank", track, "score")
+    rated = matrix.broadcast_if_small(matrix.cells.selectExpr(f"{user} AS listener", track))
+    gather_by = ["listener", *hot.lane]
+    totals = tally(lists, ballots, rule, n, gather_by, TRACK_NEIGHBORS * matrix.n_cells, rated)
+    return _best_means(totals, user, track, n).select(user, "rank", track, "score")
+
+
+def _best_means(totals: DataFrame, user: str, track: str, n: int) -> DataFrame:
+    scores = totals.where("weight != 0").withColumn("score", F.expr("points / weight"))
+    return top_n(scores.withColumnRenamed("listener", user), user, n, score="score", tie=track)
 
 
 def knn_predict(matrix: SparseMatrix, neighbors: DataFrame, cells: DataFrame) -> DataFrame:

@@ -6,20 +6,26 @@ of the vectors' length are ever gathered.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import AccumulatorParam, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from earshot.functions.batches import ship_with_tasks, to_matrix, to_vectors
 from earshot.functions.vectors import weighted_sum
 from earshot.operators.matrix import SparseMatrix
+from earshot.runtime import checkpoint
 
 # What a vector takes in a broadcast hash table, besides its numbers.
 _VECTOR_OVERHEAD_BYTES = 64
 
+_FEATURES = StructField("features", ArrayType(DoubleType()))
+
 
 def gram(vectors: DataFrame, length: int, column: Column | str = "features") -> np.ndarray:
     """``VᵀV`` for the matrix ``V`` that stacks the vectors. Each task sends one partial sum."""
@@ -45,29 +51,80 @@ def times(column: Column | str, right: np.ndarray) -> Column:
     return multiply(column)
 
 
+class Product(NamedTuple):
+    """A stored product ``P = S·M``, its Gram matrix ``PᵀP``, and ``trace(SᵀP)``."""
+
+    table: DataFrame
+    gram: np.ndarray
+    agreement: float
+
+
+class _ByPartition(AccumulatorParam):
+    """Gathers one value for each partition, so that a repeated task cannot count twice."""
+
+    def zero(self, value: dict) -> dict:
+        return {}
+
+    def addInPlace(self, gathered: dict, more: dict) -> dict:
+        gathered.update(more)
+        return gathered
+
+
 class Multiplier:
-    """Computes ``R·V`` for one sparse matrix ``R`` and any number of vector tables ``V``.
+    """Computes ``R·V·M`` for one sparse matrix ``R``, again and again with other ``V`` and ``M``.
 
     If a table with a vector for each of the counted columns is small, it is broadcast to cells
     that are grouped by row, and the sums need no shuffle. Otherwise the cells are grouped by
     column, the vectors are shuffled to them, and partial sums are shuffled on. Either way the cells
-    stay where they are, and hot keys are spread over lanes.
+    stay where they are, cached until the ``with`` block ends, and hot keys are spread over lanes.
     """
 
     def __init__(self, matrix: SparseMatrix, length: int):
         self._matrix = matrix
-        self._length = length
         self._broadcast = matrix.sizing.can_broadcast(
             matrix.columns.size, 8 * length + _VECTOR_OVERHEAD_BYTES
         )
         layout = matrix if self._broadcast else matrix.transposed()
         salted = layout.rows.hot.salt(matrix.cells, by=layout.columns.key)
         tasks = matrix.sizing.tasks(matrix.n_cells)
-        self._cells = salted.repartition(tasks, *layout.rows.hot.columns).persist()
+        self._cells = salted.repartition(tasks, *layout.rows.hot.columns)
         self._sum = weighted_sum(matrix.value, "features", length).alias("features")
 
-    def __call__(self, vectors: DataFrame) -> DataFrame:
-        """Multiply by ``vectors``, which must hold exactly one vector for each column."""
+    def __enter__(self) -> Multiplier:
+        self._cells.persist()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._cells.unpersist()
+
+    def __call__(
+        self,
+        vectors: DataFrame,
+        right: np.ndarray,
+        store: Callable[[DataFrame], DataFrame] = checkpoint,
+    ) -> Product:
+        """Store ``R·V·M`` for a square ``M``. ``vectors`` must hold one vector for each column.
+
+        The tasks that store the result also measure it, which saves a pass over it.
+        """
+        partials = vectors.sparkSession.sparkContext.accumulator({}, _ByPartition())
+        zero = np.zeros((2, *right.shape))
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = zero
+            for batch in batches:
+                before = to_matrix(batch["features"], len(right))
+                after = before @ right
+                total = total + [after.T @ after, before.T @ after]
+                yield batch.set_column(1, "features", to_vectors(after))
+            partials.add({TaskContext.get().partitionId(): total})
+
+        sums = self._sums(vectors)
+        table = store(sums.mapInArrow(finish, StructType([sums.schema[0], _FEATURES])))
+        squares, crossed = sum((partials.value.pop(i) for i in sorted(partials.value)), zero)
+        return Product(table, squares, np.trace(crossed))
+
+    def _sums(self, vectors: DataFrame) -> DataFrame:
         columns = self._matrix.columns
         if self._broadcast:
             joined = self._cells.join(F.broadcast(vectors), columns.key)
@@ -76,41 +133,5 @@ class Multiplier:
             joined = self._cells.join(spread, columns.hot.columns)
         return joined.groupBy(self._matrix.rows.key).agg(self._sum)
 
-    def beside(self, rows: DataFrame, vectors: DataFrame) -> DataFrame:
-        """Join rows that are keyed by column to the ``vectors`` of the columns."""
-        vectors = F.broadcast(vectors) if self._broadcast else vectors
-        return rows.join(vectors, self._matrix.columns.key)
-
-    def release(self) -> None:
-        """Drop the cached cells. Results that still need them recompute them from storage."""
-        self._cells.unpersist()
-
-
-class NormalProduct:
-    """Computes ``RᵀR·V``, the step that both factorisation and subspace iteration repeat."""
-
-    def __init__(self, matrix: SparseMatrix, length: int):
-        self.length = length
-        self.to_rows = Multiplier(matrix, length)
-        self.to_columns = Multiplier(matrix.transposed(), length)
-
-    def __enter__(self) -> NormalProduct:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.to_rows.release()
-        self.to_columns.release()
-
-    def __call__(self, vectors: DataFrame) -> DataFrame:
-        """Each column's ``features`` from ``V``, with its ``product``, the row of ``RᵀR·V``."""
-        products = self.to_columns(self.to_rows(vectors)).withColumnRenamed("features", "product")
-        return self.to_rows.beside(products, vectors)
-
-    def moments(self, step: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """``VᵀV``, ``VᵀP`` and ``PᵀP`` of a result with the products ``P``, from one scan."""
-        n = self.length
-        both = gram(step, 2 * n, F.concat("features", "product"))
-        return both[:n, :n], (both[:n, n:] + both[n:, :n]) / 2, both[n:, n:]
-
 
 ship_with_tasks(__name__)

@@ -19,11 +19,13 @@ _CELL_OVERHEAD_BYTES = 24
 class Axis:
     """The rows or the columns of a matrix.
 
-    ``overlap`` is the work of meeting each cell with the others in its lane of this axis.
+    It has ``size`` keys, of which the fullest has ``largest`` cells. ``overlap`` is the work of
+    meeting each cell with the others in its lane.
     """
 
     key: str
     size: int
+    largest: int
     overlap: float
     hot: HotKeys
 
@@ -66,7 +68,7 @@ class SparseMatrix:
         def axis(key: str) -> Axis:
             counts = hot.select(key, "n_rows").dropna() if key in hot_keys else None
             lanes = HotKeys(key, sizing.lane_rows, counts)
-            return Axis(key, measured[key].size, measured[key].overlap, lanes)
+            return Axis(key, measured[key].size, measured[key].largest, measured[key].overlap, lanes)
 
         cell_bytes = _CELL_OVERHEAD_BYTES + measured[row].key_bytes + measured[column].key_bytes
         return cls(cells, axis(row), axis(column), value, measured[row].n_cells, cell_bytes, sizing)

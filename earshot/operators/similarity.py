@@ -27,6 +27,7 @@ MIN_COMMON = 10
 _PAIR = ["user_a", "user_b"]
 _SUMS = {
     "n_common": "count(rating_b)",
+    "n_marked": "count(IF(marked, rating_b, NULL))",
     "dot": "sum(rating_a * rating_b)",
     "squares_a": "sum(IF(rating_b IS NULL, 0D, rating_a * rating_a))",
     "squares_b": "sum(rating_b * rating_b)",
@@ -47,12 +48,34 @@ def similar_pairs(
     With ``exact=False`` no hot track is ever walked. That makes the work linear in the number of
     ratings and misses just the pairs whose common tracks are all hot. Returned values stay exact.
     """
-    if min_common < 1:
-        raise ValueError("min_common must be at least 1")
-    user, track = matrix.rows.key, matrix.columns.key
-    own = matrix.cells if only is None else matrix.cells.join(only.select(user), user, "left_semi")
+    own = matrix.cells if only is None else _cells_of(matrix, only)
     is_wanted = F.expr("user_a < user_b" if only is None else "user_a != user_b")
+    unmarked = own.withColumn("marked", F.lit(False))
+    return _compare(matrix, unmarked, is_wanted, min_common, exact).drop("n_marked")
+
 
+def touched_pairs(
+    matrix: SparseMatrix, changed: DataFrame, min_common: int = MIN_COMMON
+) -> DataFrame:
+    """The rows of `similar_pairs` for which one of the ``changed`` cells is on a common track."""
+    keys = [matrix.rows.key, matrix.columns.key]
+    marks = matrix.broadcast_if_small(changed.selectExpr(*keys, "true AS marked"))
+    own = _cells_of(matrix, changed).join(marks, keys, "left")
+    touched = _compare(matrix, own, F.expr("user_a != user_b"), min_common).where("n_marked > 0")
+    return touched.selectExpr(
+        "least(user_a, user_b) user_a", "greatest(user_a, user_b) user_b", "similarity", "n_common"
+    ).distinct()
+
+
+def _cells_of(matrix: SparseMatrix, users: DataFrame) -> DataFrame:
+    return matrix.cells.join(users.select(matrix.rows.key).distinct(), matrix.rows.key, "left_semi")
+
+
+def _compare(
+    matrix: SparseMatrix, own: DataFrame, is_wanted: Column, min_common: int, exact: bool = True
+) -> DataFrame:
+    """Compare the whole histories in ``own`` with everyone's, counting the ``marked`` tracks too."""
+    user, track = matrix.rows.key, matrix.columns.key
     hot_tracks = matrix.columns.hot.counts
     if hot_tracks is None:
         sums = _walk(matrix, own, is_wanted)
@@ -66,25 +89,22 @@ def similar_pairs(
 
     similarity = cosine(F.col("dot"), F.col("squares_a"), F.col("squares_b"))
     qualifying = sums.where(f"n_common >= {min_common}")
-    return qualifying.select(*_PAIR, similarity.alias("similarity"), "n_common")
+    return qualifying.select(*_PAIR, similarity.alias("similarity"), "n_common", "n_marked")
 
 
-def _as_side(matrix: SparseMatrix, cells: DataFrame, side: str, *keep: str) -> DataFrame:
-    user, rating = f"{matrix.rows.key} AS user_{side}", f"double({matrix.value}) AS rating_{side}"
-    return cells.selectExpr(user, matrix.columns.key, rating, *keep)
+def _as_side(matrix: SparseMatrix, cells: DataFrame, side: str) -> DataFrame:
+    user, value = matrix.rows.key, matrix.value
+    rest = [name for name in cells.columns if name not in (user, value)]
+    return cells.selectExpr(f"{user} AS user_{side}", f"double({value}) AS rating_{side}", *rest)
 
 
 def _walk(matrix: SparseMatrix, own: DataFrame, is_wanted: Column) -> DataFrame:
     """Each pair's sums over the tracks in ``own``."""
-    lane = matrix.rows.hot.lane
-    requests = _as_side(matrix, matrix.rows.hot.salt(own, by=matrix.columns.key), "a", *lane)
-    met = matrix.transposed().expand(requests, ["user_a", *lane], matrix.columns.overlap)
-    return (
-        _as_side(matrix, met, "b", "user_a", "rating_a", *lane)
-        .where(is_wanted)
-        .groupBy(*_PAIR)
-        .agg(*[F.expr(f"{total} AS {name}") for name, total in _SUMS.items()])
-    )
+    hot = matrix.rows.hot
+    requests = _as_side(matrix, hot.salt(own, by=matrix.columns.key), "a")
+    met = matrix.transposed().expand(requests, ["user_a", *hot.lane], matrix.columns.overlap)
+    sums = [F.expr(f"{total} AS {name}") for name, total in _SUMS.items()]
+    return _as_side(matrix, met, "b").where(is_wanted).groupBy(*_PAIR).agg(*sums)
 
 
 def _add_set_aside(
@@ -107,20 +127,6 @@ def _add_set_aside(
     )
 
 
-def touched_pairs(
-    matrix: SparseMatrix, changed: DataFrame, min_common: int = MIN_COMMON
-) -> DataFrame:
-    """The rows of `similar_pairs` for which one of the ``changed`` cells is on a common track."""
-    user, track, small = matrix.rows.key, matrix.columns.key, matrix.broadcast_if_small
-    pairs = similar_pairs(matrix, min_common, only=changed.select(user).distinct())
-    touched = pairs.join(small(changed.selectExpr(f"{user} AS user_a", track)), "user_a").join(
-        small(matrix.cells.selectExpr(f"{user} AS user_b", track)), ["user_b", track], "left_semi"
-    )
-    return touched.selectExpr(
-        "least(user_a, user_b) user_a", "greatest(user_a, user_b) user_b", "similarity", "n_common"
-    ).distinct()
-
-
 def symmetrize(pairs: DataFrame, key: str = "user_id") -> DataFrame:
     """Each pair in both directions, as ``key`` and ``neighbor_id``. The pairs are read once."""
     directions = pairs.withColumn("_forward", F.explode(F.array(F.lit(True), F.lit(False))))

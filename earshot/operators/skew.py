@@ -32,7 +32,7 @@ class Sizing:
         return cls(
             lane_rows=int(spark.conf.get("spark.earshot.laneRows", "2048")),
             broadcast_bytes=int(spark.conf.get("spark.earshot.broadcastBytes", str(64 << 20))),
-            task_rows=int(spark.conf.get("spark.earshot.taskRows", "8000000")),
+            task_rows=int(spark.conf.get("spark.earshot.taskRows", "1000000")),
             cores=spark.sparkContext.defaultParallelism,
         )
 

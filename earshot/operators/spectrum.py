@@ -9,12 +9,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.linalg import NormalProduct, times
+from earshot.operators.linalg import Multiplier
 from earshot.operators.matrix import SparseMatrix
 from earshot.runtime import checkpoint, small_frame
 
 # Directions with less than this share of the largest one's energy are rounding noise.
-_NOISE = 1e-11
+_NOISE = 1e-13
 
 
 def singular_values(
@@ -34,30 +34,21 @@ def singular_values(
 
     noise = F.expr(f"transform(sequence(1, {2 * n}), i -> xxhash64({key}, i) / pow(2, 63))")
     basis = checkpoint(matrix.cells.select(key).distinct().withColumn("features", noise))
-    estimates = np.zeros(n)
-    with NormalProduct(matrix, 2 * n) as product:
+    estimates, to_orthonormal = np.zeros(n), np.eye(2 * n)
+    with Multiplier(matrix, 2 * n) as forth, Multiplier(matrix.transposed(), 2 * n) as back:
         for iteration in range(1, max_iterations + 1):
-            step = checkpoint(product(basis))
-            values, to_basis = _ritz_values(*product.moments(step)[1:])
-            basis = step.select(key, times("product", to_basis).alias("features"))
+            image = forth(basis, to_orthonormal)
+            basis, basis_gram, _ = back(image.table, _decompose(image.gram)[1])
+            values, to_orthonormal = _decompose(basis_gram)
             gain, estimates = np.abs(values[:n] - estimates), values[:n]
             if np.all(iteration * gain <= tolerance * estimates):
                 break
     return small_frame(spark, list(enumerate(estimates.tolist(), start=1)), schema)
 
 
-def _ritz_values(vp: np.ndarray, pp: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The singular values of ``R`` within the span of ``R·V``, largest first.
-
-    Also returns the matrix that turns ``P = RᵀR·V`` into the next orthonormal basis.
-    """
-    energy, directions = np.linalg.eigh(vp)
-    whiten = directions * _inverse_root(energy)
-    squares, rotation = np.linalg.eigh(whiten.T @ pp @ whiten)
-    squares, rotation = squares[::-1], rotation[:, ::-1]
-    return np.abs(squares) * _inverse_root(squares), whiten @ rotation * _inverse_root(squares)
-
-
-def _inverse_root(energy: np.ndarray) -> np.ndarray:
-    is_real = energy > _NOISE * max(energy.max(), 0.0)
-    return is_real / np.sqrt(np.where(is_real, energy, 1.0))
+def _decompose(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """From ``VᵀV``, the singular values of ``V`` and a matrix that makes its columns orthonormal."""
+    squares, directions = np.linalg.eigh(gram)
+    squares, directions = squares[::-1], directions[:, ::-1]
+    values = np.sqrt(np.where(squares > _NOISE * abs(squares[0]), squares, 0.0))
+    return values, directions / np.where(values > 0, values, np.inf)

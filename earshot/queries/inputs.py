@@ -10,7 +10,7 @@ from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ratings import Split, current_ratings, split_ratings
 from earshot.runtime import materialize
 from earshot.sources.datasets import read_table
-from earshot.sources.replay import replay_lines
+from earshot.sources.replay import replay_lines, restore_lines
 
 # Backtests learn from the plays before this time and are judged on those from then on.
 BACKTEST_START = "TIMESTAMP_NTZ '2024-06-01 00:00:00'"
@@ -59,7 +59,7 @@ def backtest_plays(spark: SparkSession, data_dir: str) -> Split:
 
 def log_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the archived play-log lines as text files."""
-    return replay_lines(read_table(spark, data_dir, "play_log_lines")).folder
+    return restore_lines(read_table(spark, data_dir, "play_log_lines"))
 
 
 def ratings_files(spark: SparkSession, data_dir: str) -> str:

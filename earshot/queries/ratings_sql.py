@@ -5,9 +5,13 @@ from earshot.queries.inputs_sql import CELLS, IS_USABLE, SPLIT, UPDATED, USABLE,
 _RECORD = ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 6)
 
 
+def _text(field: str) -> str:
+    return f"""if(f.{field} LIKE '"%', replace(f.{field}[2:-2], '""', '"'), f.{field})"""
+
+
 def _integer(field: str, data_type: str = "BIGINT") -> str:
-    return f"""CASE WHEN regexp_full_match(f.{field}, ' *[+-]?[0-9]+ *')
-        THEN try_cast(f.{field} AS {data_type}) END AS {field}"""
+    return f"""CASE WHEN regexp_full_match({_text(field)}, ' *[+-]?[0-9]+ *')
+        THEN try_cast({_text(field)} AS {data_type}) END AS {field}"""
 
 
 FILE_ROWS = f"""
@@ -17,9 +21,7 @@ records AS (
     FROM rating_lines
 ),
 typed AS (
-    SELECT line_no, {_integer("row_id")},
-           nullif(CASE WHEN f.song LIKE '"%' THEN replace(f.song[2:-2], '""', '"')
-                  ELSE f.song END, '') AS song,
+    SELECT line_no, {_integer("row_id")}, nullif({_text("song")}, '') AS song,
            {_integer("play_count")}, {_integer("user_id")}, {_integer("track_id")},
            {_integer("rating", "INT")}
     FROM records

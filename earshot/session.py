@@ -15,6 +15,8 @@ RECOMMENDED_SETTINGS = {
     # Training loops repeat the same few plans; keep their generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -50,6 +50,13 @@ def replay_lines(lines: DataFrame, batches: int = BATCHES) -> Feed:
     return feed
 
 
+def restore_lines(lines: DataFrame) -> str:
+    """Write each archived ``line`` back to text files in any order, and return their folder."""
+    folder = new_folder(lines.sparkSession, "replay")
+    lines.select("line").write.text(folder)
+    return folder
+
+
 def replay_rows(rows: DataFrame, batches: int = BATCHES) -> Feed:
     """Write archived rows back as a feed of about equal batches, in the order they are stored."""
     feed = _new_feed(rows, batches)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from earshot.runtime import small_frame
-from earshot.sources.versions import Version, Versions, current_folder
+from earshot.sources import filesystem
+from earshot.sources.versions import TEXT_FILE, Version, Versions, current_folder
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
@@ -28,14 +29,15 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
 
 def publish_record(spark: SparkSession, path: str, record: Mapping[str, object]) -> None:
     """Publish a few values, such as a job's report or a model's settings, as one line of JSON."""
-    line = spark.range(1, numPartitions=1).select(F.lit(json.dumps(record)))
-    Versions(spark, path).replace(line.write.format("text"))
+    Versions(spark, path).replace(json.dumps(record))
 
 
 def read_record(spark: SparkSession, path: str) -> dict | None:
     """The record last published at ``path``, if any."""
     live = Versions(spark, path).live()
-    return json.loads(spark.read.text(live[0].folder).first().value) if live else None
+    if not live:
+        return None
+    return json.loads(filesystem.read_text(spark, f"{live[0].folder}/{TEXT_FILE}"))
 
 
 class Table:

@@ -1,7 +1,7 @@
 """All-or-nothing outputs on a plain file system.
 
 An output is a folder of numbered versions. Each attempt at a version goes to a subfolder of its
-own and counts only once Spark has marked it complete. Readers therefore never see half a write,
+own and counts only once it is marked complete. Readers therefore never see half a write,
 a failed attempt is simply made again, and nothing already in the folder is changed or removed.
 One job at a time may write to an output.
 """
@@ -16,6 +16,9 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from earshot.sources import filesystem
 
+TEXT_FILE = "record.json"
+
+_MARKER = "_SUCCESS"
 _VERSION_NAME = re.compile(r"v(\d{8,})-(full|delta)-[0-9a-f]{8}")
 
 
@@ -42,7 +45,7 @@ class Versions:
             if not match or name in self._finished:
                 continue
             folder = f"{self.path}/{name}"
-            if filesystem.exists(self.spark, f"{folder}/_SUCCESS"):
+            if filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
                 self._finished[name] = Version(int(match[1]), match[2] == "full", folder)
         return sorted(self._finished.values())
 
@@ -60,16 +63,21 @@ class Versions:
         """The number after the latest finished version; 0 for a new output."""
         return max((version.number for version in self.all()), default=-1) + 1
 
-    def write(self, writer: DataFrameWriter, number: int, full: bool) -> str:
-        """Save a version and return its folder."""
+    def write(self, content: DataFrameWriter | str, number: int, full: bool) -> str:
+        """Save a version, either a DataFrame or a short text, and return its folder."""
         kind = "full" if full else "delta"
         folder = f"{self.path}/v{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(folder)
+        if isinstance(content, str):
+            filesystem.write_text(self.spark, f"{folder}/{TEXT_FILE}", content)
+        else:
+            content.save(folder)
+        if not filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
+            filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
         return folder
 
-    def replace(self, writer: DataFrameWriter) -> str:
+    def replace(self, content: DataFrameWriter | str) -> str:
         """Save a version that supersedes all earlier ones and return its folder."""
-        return self.write(writer, self.next_number(), full=True)
+        return self.write(content, self.next_number(), full=True)
 
 
 def current_folder(spark: SparkSession, path: str) -> str:

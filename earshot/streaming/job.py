@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.runtime import scratch_scope
+from earshot.runtime import materialize, scratch_scope
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -24,12 +24,14 @@ class StreamJob(ABC):
     No job sets a watermark, because a row counts however late it arrives.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Streaming operators, stateful ones included, that run ahead of `process`."""
+        """Streaming operators that run ahead of `process`. Set `stateful` if they keep state."""
         return stream
 
     @abstractmethod
@@ -58,14 +60,9 @@ class StreamJob(ABC):
         return self.result()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            # State is committed only by computing the batch, which a repeated step might skip.
-            batch.write.format("noop").mode("append").save()
-            with scratch_scope(self.spark):
-                self.process(batch, batch_id + 1)
-        finally:
-            batch.unpersist()
+        with scratch_scope(self.spark):
+            # State is committed only by computing the batch, which a repeated step would skip.
+            self.process(materialize(batch) if self.stateful else batch, batch_id + 1)
 
 
 @contextmanager

@@ -77,6 +77,8 @@ class ModelErrorMonitor(StreamJob):
     its own day and a repeated one is ignored.
     """
 
+    stateful = True
+
     def __init__(self, model: FactorModel, output: str):
         super().__init__(model.users.sparkSession, output)
         schema = "day date, n_updates bigint, n_scored bigint, rmse double"

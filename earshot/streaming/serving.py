@@ -45,6 +45,8 @@ def _precomputed(job: StreamJob, recommend: Callable[[], DataFrame]) -> DataFram
 class RequestServer(StreamJob):
     """Answers each request once, into ``answers``, with the listener's best track from a model."""
 
+    stateful = True
+
     def __init__(self, model: FactorModel, ratings: DataFrame, output: str):
         super().__init__(ratings.sparkSession, output)
         schema = f"{REQUESTS}, track_id bigint, score double"
