@@ -66,6 +66,14 @@ def best_columns(keys: np.ndarray, keep: np.ndarray | int, floor: np.ndarray | f
     return np.concatenate(picks, axis=1)
 
 
+def to_mask(positions: pa.ListArray, width: int) -> np.ndarray:
+    """A boolean matrix that is true at the positions each list names. A null list names none."""
+    lengths = positions.value_lengths().fill_null(0).to_numpy()
+    mask = np.zeros((len(positions), width), dtype=bool)
+    mask[np.repeat(np.arange(len(positions)), lengths), positions.flatten().to_numpy()] = True
+    return mask
+
+
 def to_lists(owners: np.ndarray, values: pa.Array | np.ndarray, n_owners: int) -> pa.ListArray:
     """One list for each owner from 0 to ``n_owners - 1``, holding the values that it owns."""
     order = np.argsort(owners, kind="stable")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear however long a field is.
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'

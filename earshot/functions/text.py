@@ -20,14 +20,19 @@ def null_if_missing(text: Column, markers: Sequence[str]) -> Column:
     return F.when(~text.isin("", *markers), text)
 
 
+def _is_ascii(text: Column) -> Column:
+    """True for most names, and much cheaper to find out than to run a pattern over them."""
+    return (F.octet_length(text) == F.length(text)) & F.is_valid_utf8(text)
+
+
 def has_ascii(text: Column) -> Column:
     """Whether anything would be left of the text after `ascii_only`."""
-    return text.rlike(r"[\x00-\x7F]")
+    return F.ascii(text).between(1, 127) | text.rlike(r"[\x00-\x7F]")
 
 
 def ascii_only(text: Column) -> Column:
     """Delete every code point from 128 up. Nothing is transliterated or trimmed."""
-    return F.regexp_replace(text, r"[^\x00-\x7F]", "")
+    return F.when(_is_ascii(text), text).otherwise(F.regexp_replace(text, r"[^\x00-\x7F]", ""))
 
 
 def song_label(track_name: Column, artist_name: Column) -> Column:

@@ -17,7 +17,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,9 +115,11 @@ def als_fit(
 def _starting_vectors(
     matrix: SparseMatrix, settings: AlsSettings, start: DataFrame | None
 ) -> DataFrame:
+    tracks = matrix.cells.select("track_id").distinct()
     if start is None:
-        return init_factors(matrix.cells, settings.rank, settings.seed)
-    known = matrix.cells.select("track_id").distinct().join(start, "track_id", "left")
+        tasks = matrix.sizing.tasks(matrix.columns.size * settings.rank)
+        return init_factors(tracks.repartition(tasks, "track_id"), settings.rank, settings.seed)
+    known = tracks.join(start, "track_id", "left")
     return known.select("track_id", F.coalesce("features", zeros(settings.rank)).alias("features"))
 
 

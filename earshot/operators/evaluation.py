@@ -151,7 +151,9 @@ def compare_models(train: SparseMatrix, test: DataFrame) -> DataFrame:
 def ranking_quality(lists: DataFrame, test: DataFrame, n: int = LIST_LENGTH) -> DataFrame:
     """Precision and recall of ``n``-track lists, for each listener with held-out ratings."""
     marked = test.join(lists.selectExpr(*CELL, "true AS listed"), CELL, "left")
-    counts = marked.groupBy("user_id").agg(F.expr("count(*) n_test"), F.expr("count(listed) n_hits"))
+    counts = marked.groupBy("user_id").agg(
+        F.expr("count(*) AS n_test"), F.expr("count(listed) AS n_hits")
+    )
     return counts.selectExpr(
         "*", f"n_hits / {n} AS precision_at_{n}", f"n_hits / n_test AS recall_at_{n}"
     )

@@ -76,8 +76,8 @@ def als_recommend(
 
     The ``score`` returned is without the penalty, and ``seen`` tells whether it applied.
     """
-    listeners = for_users(model.users, users)
-    return best_products(listeners, model.tracks, model.rank, n, seen_tracks(ratings), seen_penalty)
+    listeners, seen = for_users(model.users, users), for_users(seen_tracks(ratings), users)
+    return best_products(listeners, model.tracks, model.rank, n, seen, seen_penalty)
 
 
 def als_recommend_new(

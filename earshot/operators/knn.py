@@ -12,12 +12,15 @@ from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, user_means
 from earshot.operators.similarity import MIN_COMMON, similar_pairs, symmetrize
 from earshot.operators.skew import attach
-from earshot.operators.voting import Rule, tally
+from earshot.operators.voting import Rule, Turnout, tally
+from earshot.runtime import checkpoint, materialize
 
 NEIGHBORS = 200
 TRACK_NEIGHBORS = 20
 LIST_LENGTH = 5
 
+_RECALL_SAMPLE = 500
+
 
 def nearest(edges: DataFrame, k: int = NEIGHBORS, key: str = "user_id") -> DataFrame:
     """Keep the ``k`` most similar neighbours of each ``key`` among directed edges."""
@@ -44,6 +47,32 @@ def top_neighbors(
     return nearest(pairs.withColumnsRenamed({"user_a": key, "user_b": "neighbor_id"}), k, key)
 
 
+def approx_neighbors(
+    matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON, min_recall: float = 0.9
+) -> DataFrame:
+    """Most of `top_neighbors`, from comparing only listeners who share a track that is not hot.
+
+    The share of true neighbours found is measured on a sample of listeners. Where tastes are so
+    mainstream that it falls short of ``min_recall``, the exact neighbours are returned instead.
+    """
+    found = top_neighbors(matrix, k, min_common, exact=False)
+    if matrix.columns.hot.counts is None:
+        return found
+    key, found = matrix.rows.key, materialize(found)
+    sample = matrix.cells.select(key).distinct().orderBy(F.xxhash64(key)).limit(_RECALL_SAMPLE)
+    true = top_neighbors(matrix, k, min_common, only=checkpoint(sample))
+    checked = true.join(found.withColumn("is_found", F.lit(True)), [key, "neighbor_id"], "left")
+    n_found, n_true = checked.selectExpr("count(is_found)", "count(*)").collect()[0]
+    return found if n_found >= min_recall * n_true else top_neighbors(matrix, k, min_common)
+
+
+def track_neighbors(
+    matrix: SparseMatrix, k: int = TRACK_NEIGHBORS, min_common: int = MIN_COMMON
+) -> DataFrame:
+    """Each track's ``k`` most similar tracks among those with enough listeners in common."""
+    return top_neighbors(matrix.transposed(), k, min_common)
+
+
 def knn_recommend(
     matrix: SparseMatrix, neighbors: DataFrame, n: int = LIST_LENGTH, exclude_seen: bool = False
 ) -> DataFrame:
@@ -55,9 +84,9 @@ def knn_recommend(
     user, track = matrix.rows.key, matrix.columns.key
     # Listeners also send themselves a ballot without weight. That marks the tracks they have seen
     # within the same aggregate and saves a join on the much larger table of scores.
-    with_own = neighbors.selectExpr("*", "explode(IF(rank = 1, array(false, true), array(false))) own")
-    ballots = with_own.selectExpr(
-        f"{user} AS listener", f"IF(own, {user}, neighbor_id) AS {user}", "own", "similarity", "rank"
+    own = F.expr("explode(IF(rank = 1, array(false, true), array(false)))")
+    ballots = neighbors.withColumn("own", own).selectExpr(
+        f"{user} listener", f"IF(own, {user}, neighbor_id) {user}", "own", "similarity", "rank"
     )
     rule = Rule(
         measures={
@@ -70,18 +99,17 @@ def knn_recommend(
         },
         lone_order=f"-double({matrix.value})",
     )
-    gather_by = ["listener", *matrix.rows.hot.lane]
-    totals = tally(matrix, ballots, rule, n, gather_by, NEIGHBORS * matrix.n_cells)
+    totals = tally(matrix, ballots, rule, n, _turnout(matrix, NEIGHBORS))
     best = _best_means(totals.where("NOT seen") if exclude_seen else totals, user, track, n)
     return best.select(user, "rank", track, "score", "n_raters", "nearest_rater_id", "seen")
 
 
 def item_knn_recommend(
-    matrix: SparseMatrix, track_neighbors: DataFrame, n: int = LIST_LENGTH
+    matrix: SparseMatrix, neighbors: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:
-    """Each listener's ``n`` best unrated tracks, judged by their own ratings of similar tracks."""
+    """Each listener's ``n`` best unrated tracks, by their own ratings of the tracks' neighbours."""
     user, track, hot = matrix.rows.key, matrix.columns.key, matrix.rows.hot
-    lists = SparseMatrix.of(track_neighbors, row="neighbor_id", column=track, value="similarity")
+    lists = SparseMatrix.of(neighbors, row="neighbor_id", column=track, value="similarity")
     ballots = hot.salt(matrix.cells, by=track).withColumnsRenamed(
         {user: "listener", track: "neighbor_id"}
     )
@@ -93,11 +121,15 @@ def item_knn_recommend(
         lone_order="similarity = 0",
     )
     rated = matrix.broadcast_if_small(matrix.cells.selectExpr(f"{user} AS listener", track))
-    gather_by = ["listener", *hot.lane]
-    totals = tally(lists, ballots, rule, n, gather_by, TRACK_NEIGHBORS * matrix.n_cells, rated)
+    totals = tally(lists, ballots, rule, n, _turnout(matrix, TRACK_NEIGHBORS), barred=rated)
     return _best_means(totals, user, track, n).select(user, "rank", track, "score")
 
 
+def _turnout(matrix: SparseMatrix, votes_per_rating: int) -> Turnout:
+    gather_by = ["listener", *matrix.rows.hot.lane]
+    return Turnout(votes_per_rating * matrix.n_cells, matrix.rows.size, gather_by)
+
+
 def _best_means(totals: DataFrame, user: str, track: str, n: int) -> DataFrame:
     scores = totals.where("weight != 0").withColumn("score", F.expr("points / weight"))
     return top_n(scores.withColumnRenamed("listener", user), user, n, score="score", tie=track)
@@ -128,13 +160,10 @@ def knn_predict_variants(
         "user_id AS neighbor_id", "track_id", "rating - mean_rating AS deviation"
     )
     asked = hot.salt(cells.select(*CELL), by="track_id")
-    tasks = matrix.sizing.tasks(NEIGHBORS * matrix.n_cells)
-    votes = (
-        hot.replicate(neighbors)
-        .repartition(tasks, *hot.columns)
-        .join(asked, hot.columns)
-        .join(small(deviations), ["neighbor_id", "track_id"])
-    )
+    n_probes = NEIGHBORS * matrix.n_cells
+    spread = hot.replicate(neighbors).repartition(matrix.sizing.tasks(n_probes), *hot.columns)
+    probes = spread.join(asked, hot.columns)
+    votes = matrix.look_up(probes, deviations, ["neighbor_id", "track_id"], n_probes)
     sums = []
     for name, condition in variants.items():
         only = f"FILTER (WHERE {condition})"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from earshot.operators.skew import HotKeys, Sizing, attach
@@ -50,28 +50,19 @@ class SparseMatrix:
         sizing = Sizing.of(cells.sparkSession)
         cells = materialize(cells.select(row, column, value))
         degrees = cells.groupingSets([[row], [column]], row, column).agg(F.expr("count(*) n_rows"))
+        measured = degrees.agg(*[_measure(key, sizing) for key in (row, column)]).collect()[0]
+        is_skewed = any(found.largest > sizing.lane_rows for found in measured)
+        hot = materialize(degrees.where(f"n_rows > {sizing.lane_rows}")) if is_skewed else None
 
-        def summary(key: str) -> str:
-            only = f"FILTER (WHERE {key} IS NOT NULL)"
-            return f"""struct(
-                count({key}) AS size,
-                coalesce(sum(n_rows) {only}, 0) AS n_cells,
-                coalesce(max(n_rows) {only}, 0) AS largest,
-                coalesce(sum(double(n_rows) * least(n_rows, {sizing.lane_rows})) {only}, 0) overlap,
-                coalesce(max(IF(typeof({key}) = 'string', 8 + octet_length({key}), 8)), 8) key_bytes
-            ) AS {key}"""
-
-        measured = degrees.selectExpr(summary(row), summary(column)).collect()[0]
-        hot_keys = [key for key in (row, column) if measured[key].largest > sizing.lane_rows]
-        hot = materialize(degrees.where(f"n_rows > {sizing.lane_rows}")) if hot_keys else None
-
-        def axis(key: str) -> Axis:
-            counts = hot.select(key, "n_rows").dropna() if key in hot_keys else None
+        def axis(key: str, found: Row) -> Axis:
+            has_hot_keys = found.largest > sizing.lane_rows
+            counts = hot.select(key, "n_rows").dropna() if has_hot_keys else None
             lanes = HotKeys(key, sizing.lane_rows, counts)
-            return Axis(key, measured[key].size, measured[key].largest, measured[key].overlap, lanes)
+            return Axis(key, found.size, found.largest, found.overlap, lanes)
 
-        cell_bytes = _CELL_OVERHEAD_BYTES + measured[row].key_bytes + measured[column].key_bytes
-        return cls(cells, axis(row), axis(column), value, measured[row].n_cells, cell_bytes, sizing)
+        cell_bytes = _CELL_OVERHEAD_BYTES + sum(found.key_bytes for found in measured)
+        axes = map(axis, (row, column), measured)
+        return cls(cells, *axes, value, measured[0].n_cells, cell_bytes, sizing)
 
     def transposed(self) -> SparseMatrix:
         """The same cells with rows and columns swapped."""
@@ -81,6 +72,19 @@ class SparseMatrix:
         """Mark a table of at most one row per cell for broadcast, if the cells are few enough."""
         return F.broadcast(rows) if self._is_small() else rows
 
+    def look_up(
+        self, probes: DataFrame, cells: DataFrame, on: list[str], n_probes: float
+    ) -> DataFrame:
+        """Join about ``n_probes`` rows to a table of at most one row per cell, on both its keys.
+
+        The probes far outnumber the cells, so the cells are hashed and the probes never sorted.
+        """
+        if self._is_small():
+            return probes.join(F.broadcast(cells), on)
+        tasks = self.sizing.tasks(n_probes + self.n_cells)
+        hashed = cells.repartition(tasks, *on).hint("shuffle_hash")
+        return probes.repartition(tasks, *on).join(hashed, on)
+
     def expand(self, requests: DataFrame, gather_by: Sequence[str], n_results: float) -> DataFrame:
         """Join ``requests`` to the cells of the matrix rows that they name.
 
@@ -108,3 +112,17 @@ class SparseMatrix:
 
     def _is_small(self) -> bool:
         return self.sizing.can_broadcast(self.n_cells, self.cell_bytes)
+
+
+def _measure(key: str, sizing: Sizing) -> Column:
+    """Aggregate: the figures of one axis, from the ``n_rows`` of the keys of both."""
+    only = f"FILTER (WHERE {key} IS NOT NULL)"
+    return F.expr(
+        f"""struct(
+            count({key}) AS size,
+            coalesce(sum(n_rows) {only}, 0) AS n_cells,
+            coalesce(max(n_rows) {only}, 0) AS largest,
+            coalesce(sum(double(n_rows) * least(n_rows, {sizing.lane_rows})) {only}, 0) AS overlap,
+            coalesce(max(IF(typeof({key}) = 'string', 8 + octet_length({key}), 8)), 8) AS key_bytes
+        )"""
+    )

@@ -48,7 +48,7 @@ def number_runs(
     """
     # Range boundaries are sampled, so the rows are pinned down before they are counted.
     stamped = checkpoint(rows.withColumn("_position", F.monotonically_increasing_id()))
-    runs = stamped.groupBy(*run_by).agg(F.expr("min(_position) AS _first"), F.expr("count(*) AS _n"))
+    runs = stamped.groupBy(*run_by).agg(F.expr("min(_position) _first"), F.expr("count(*) _n"))
 
     next_number = Counter(start)
     shifts = []
@@ -58,5 +58,6 @@ def number_runs(
         next_number[group] += run["_n"]
 
     schema = StructType([stamped.schema[name] for name in run_by]).add("_shift", "long")
-    shifted = stamped.join(F.broadcast(small_frame(rows.sparkSession, shifts, schema)), list(run_by))
+    per_run = F.broadcast(small_frame(rows.sparkSession, shifts, schema))
+    shifted = stamped.join(per_run, list(run_by))
     return shifted.selectExpr(*rows.columns, f"_position + _shift AS {out}")

@@ -116,12 +116,14 @@ def dictionary(ids: DataFrame, kind: str) -> DataFrame:
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Add the ``user_id`` and ``track_id`` of each row's keys."""
-    return rows.join(dictionary(ids, "user"), "user_key").join(dictionary(ids, "track"), "track_key")
+    users, tracks = dictionary(ids, "user"), dictionary(ids, "track")
+    return rows.join(users, "user_key").join(tracks, "track_key")
 
 
 def with_keys(rows: DataFrame, ids: DataFrame) -> DataFrame:
     """Add the ``user_key`` and ``track_key`` behind each row's ids."""
-    return rows.join(dictionary(ids, "user"), "user_id").join(dictionary(ids, "track"), "track_id")
+    users, tracks = dictionary(ids, "user"), dictionary(ids, "track")
+    return rows.join(users, "user_id").join(tracks, "track_id")
 
 
 class PreparedRatings(NamedTuple):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from earshot.functions.hashing import DEFAULT_SEED, seeded_bucket
 from earshot.functions.scores import RATING_BINS
 from earshot.operators.plays import bin_ratings
-from earshot.operators.skew import attach
+from earshot.operators.skew import attach, keep_matching
 
 CELL = ["user_id", "track_id"]
 
@@ -76,7 +76,7 @@ def for_users(rows: DataFrame, users: DataFrame | Iterable[int] | None) -> DataF
     if users is None:
         return rows
     if isinstance(users, DataFrame):
-        return rows.join(users.select("user_id").distinct(), "user_id", "left_semi")
+        return keep_matching(rows, users.select("user_id"))
     return rows.where(F.col("user_id").isin(list(users)))
 
 

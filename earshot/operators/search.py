@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,11 +17,12 @@ from earshot.functions.batches import (
     ship_with_tasks,
     to_directions,
     to_lists,
+    to_mask,
     to_matrix,
     to_vectors,
 )
 from earshot.functions.scores import RANKING_SCALE
-from earshot.operators.ranking import top_n
+from earshot.operators.ranking import first_n, top_n
 from earshot.operators.ratings import CELL
 from earshot.operators.skew import Sizing
 from earshot.operators.vector_index import Cells, VectorIndex
@@ -58,28 +58,17 @@ def best_products(
     result is exact, ties included. A ``thoroughness`` below 1 takes each cone to be only that share
     as wide as it is, which probes less and may miss tracks near the rim of a cone.
     """
-    spark = users.sparkSession
-    shard_rows = Sizing.of(spark).lane_rows
-    shortlist, n_tracks = in_parallel(
-        spark, lambda: _shortlist(tracks, length, shard_rows), tracks.count
-    )
-    listed = F.broadcast(
-        spark.createDataFrame(
-            pa.table({"track_id": shortlist.ids, "place": np.arange(len(shortlist.ids))})
-        )
-    )
-    histories = (
-        seen.join(listed, "track_id", "left")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(place) seen_places"), F.expr("count_if(place IS NULL) n_others"))
-    )
-    queries = users.join(histories, "user_id", "left").selectExpr(
-        "user_id AS query_id", "features", f"{n} + coalesce(n_others, 0) AS keep", "seen_places"
+    spark, sizing = users.sparkSession, Sizing.of(users.sparkSession)
+    shortlist, n_tracks, n_users = in_parallel(
+        spark, lambda: _shortlist(tracks, length, sizing.lane_rows), tracks.count, users.count
     )
+    places = pa.table({"track_id": shortlist.ids, "place": np.arange(len(shortlist.ids))})
+    listed = F.broadcast(spark.createDataFrame(places))
+    queries = _queries(users, seen, listed, n).repartition(sizing.tasks(n_users * length))
 
     n_others = n_tracks - len(shortlist.ids)
     others = tracks.join(listed, "track_id", "left_anti")
-    index = VectorIndex.of(others, length, n_others, shard_rows) if n_others else None
+    index = VectorIndex.of(others, length, n_others, sizing.lane_rows) if n_others else None
     cells = index.cells if index else None
 
     def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,6 +104,22 @@ def _shortlist(tracks: DataFrame, length: int, size: int) -> _Shortlist:
     return _Shortlist(ids, to_matrix(chosen["features"], length)[first])
 
 
+def _queries(users: DataFrame, seen: DataFrame, listed: DataFrame, n: int) -> DataFrame:
+    """Each listener's vector, the shortlist places they have seen, and how many finds to ``keep``.
+
+    A shard is searched without knowing which of its tracks were seen, so as many more are kept as
+    could turn out to be. No history is ever gathered beyond the length of the shortlist.
+    """
+    histories = (
+        seen.join(listed, "track_id", "left")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(place) seen_places"), F.expr("count_if(place IS NULL) n_others"))
+    )
+    return users.join(histories, "user_id", "left").selectExpr(
+        "user_id AS query_id", "features", f"{n} + coalesce(n_others, 0) AS keep", "seen_places"
+    )
+
+
 def _probes(routed: DataFrame) -> DataFrame:
     return routed.selectExpr("query_id", "features", "keep", "floor", "explode(shards) AS shard")
 
@@ -133,10 +138,7 @@ def _score_shortlist(
         rows = batch[block]
         queries = to_matrix(rows["features"], shortlist.vectors.shape[1])
         scores = queries @ shortlist.vectors.T
-        places = rows["seen_places"]
-        n_seen = pc.list_value_length(places).fill_null(0).to_numpy()
-        is_seen = np.zeros(scores.shape, dtype=bool)
-        is_seen[np.repeat(np.arange(len(rows)), n_seen), places.flatten().to_numpy()] = True
+        is_seen = to_mask(rows["seen_places"], len(shortlist.ids))
         keys = np.rint(np.where(is_seen, scores - penalty, scores) * RANKING_SCALE)
         query, place = best_columns(keys.copy(), n, -np.inf)
 
@@ -144,11 +146,7 @@ def _score_shortlist(
         floor, floor_id = np.zeros(len(rows)), np.zeros(len(rows), dtype=np.int64)
         floor[query], floor_id[query] = keys[query, place], shortlist.ids[place]
         floor[np.bincount(query, minlength=len(rows)) < n] = -np.inf
-        probes = np.empty((2, 0), dtype=np.int64)
-        if cells:
-            ceiling = np.rint(_highest_scores(queries, cells, thoroughness) * RANKING_SCALE)
-            wins_tie = (ceiling == floor[:, None]) & (cells.lowest_id < floor_id[:, None])
-            probes = cells.shards_for((ceiling > floor[:, None]) | wins_tie)
+        probes = _promising_shards(queries, floor, floor_id, cells, thoroughness)
 
         picks = pa.StructArray.from_arrays(
             [shortlist.ids[place], scores[query, place], is_seen[query, place]],
@@ -159,6 +157,21 @@ def _score_shortlist(
         yield rows.append_column("picks", to_lists(query, picks, len(rows)))
 
 
+def _promising_shards(
+    queries: np.ndarray,
+    floor: np.ndarray,
+    floor_id: np.ndarray,
+    cells: Cells | None,
+    thoroughness: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The (query, shard) pairs where a track could outscore the floor, or tie with a lower id."""
+    if cells is None:
+        return np.arange(0), np.arange(0)
+    ceiling = np.rint(_highest_scores(queries, cells, thoroughness) * RANKING_SCALE)
+    wins_tie = (ceiling == floor[:, None]) & (cells.lowest_id < floor_id[:, None])
+    return cells.shards_for((ceiling > floor[:, None]) | wins_tie)
+
+
 def _highest_scores(queries: np.ndarray, cells: Cells, thoroughness: float) -> np.ndarray:
     """For each query and cell, a score that no track in the cell exceeds."""
     directions, norms = to_directions(queries)
@@ -180,32 +193,35 @@ def unit_vectors(vectors: DataFrame, length: int) -> DataFrame:
 
 
 def closest_directions(
-    queries: DataFrame, tracks: DataFrame, length: int, n: int, n_cones: int = 12
+    queries: DataFrame, tracks: DataFrame, length: int, n: int, recall: float = 0.97
 ) -> DataFrame:
     """For each track in ``queries``, ``n`` other ``tracks`` of about the highest cosine.
 
     Rows hold ``track_id``, ``rank``, ``neighbor_id`` and the exact ``similarity``. The search is
-    approximate: a query looks only into the ``n_cones`` cones nearest to it. Zero vectors have no
-    direction and take no part.
+    approximate: a query looks only into the cones nearest to it, as many as it takes to find about
+    the share ``recall`` of the true neighbours. Zero vectors have no direction and take no part.
     """
-    spark = tracks.sparkSession
-    tracks = materialize(unit_vectors(tracks, length))
+    sizing = Sizing.of(tracks.sparkSession)
+    # Of any group of equal vectors only the lowest ids can be chosen, however large the group is.
+    contenders = first_n(unit_vectors(tracks, length), "features", n + 1, "track_id")
+    tracks = materialize(contenders.drop("rank"))
     n_tracks = tracks.count()
-    shard_rows = min(Sizing.of(spark).lane_rows, max(1, 4 * math.isqrt(n_tracks)))
+    shard_rows = min(sizing.lane_rows, max(1, 4 * math.isqrt(n_tracks)))
     index = VectorIndex.of(tracks, length, n_tracks, shard_rows, by_length=False)
-    cells = index.cells
+    cells, n_cones = index.cells, index.cells_needed(n, recall)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in row_blocks(len(batch), len(cells.direction)):
                 rows = batch[block]
                 alignment = to_matrix(rows["features"], length) @ cells.direction.T
-                # No cell is empty, so n + 1 of them hold n tracks besides the query itself.
-                visit = np.zeros(alignment.shape, dtype=bool)
-                visit[tuple(best_columns(alignment, max(n_cones, n + 1), -np.inf))] = True
+                visit = _nearest_cells(alignment, cells.size, n_cones, n + 1)
                 yield rows.append_column("shards", to_lists(*cells.shards_for(visit), len(rows)))
 
-    routed = unit_vectors(queries.selectExpr("track_id AS query_id", "features"), length).mapInArrow(
+    spread = queries.selectExpr("track_id AS query_id", "features").repartition(
+        sizing.tasks(n_tracks * length)
+    )
+    routed = unit_vectors(spread, length).mapInArrow(
         route, "query_id bigint, features array<double>, shards array<bigint>"
     )
     routed = checkpoint(routed).selectExpr("*", f"{n + 1} AS keep", "double('-inf') AS floor")
@@ -215,4 +231,17 @@ def closest_directions(
     )
 
 
+def _nearest_cells(
+    alignment: np.ndarray, sizes: np.ndarray, n_cells: int, n_tracks: int
+) -> np.ndarray:
+    """Mark each query's ``n_cells`` nearest cells, and more if they hold under ``n_tracks``."""
+    visit = np.zeros(alignment.shape, dtype=bool)
+    visit[tuple(best_columns(alignment.copy(), n_cells, -np.inf))] = True
+    # No cell is empty, so as many cells as tracks are always enough.
+    short = np.flatnonzero(visit @ sizes < n_tracks)
+    query, cell = best_columns(alignment[short], n_tracks, -np.inf)
+    visit[short[query], cell] = True
+    return visit
+
+
 ship_with_tasks(__name__)

@@ -15,7 +15,9 @@ from earshot.runtime import materialize, small_frame
 
 def mutual_links(neighbors: DataFrame) -> DataFrame:
     """The pairs ``a < b`` of listeners who are each among the other's neighbours."""
-    pairs = neighbors.selectExpr("least(user_id, neighbor_id) a", "greatest(user_id, neighbor_id) b")
+    pairs = neighbors.selectExpr(
+        "least(user_id, neighbor_id) AS a", "greatest(user_id, neighbor_id) AS b"
+    )
     return pairs.groupBy("a", "b").count().where("count = 2").drop("count")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from earshot.functions.scores import cosine
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ranking import first_n
-from earshot.operators.skew import attach
+from earshot.operators.skew import attach, keep_matching
 from earshot.runtime import materialize
 
 # One common track always gives a similarity of 1, so a pair must share this many to count.
@@ -48,10 +48,11 @@ def similar_pairs(
     With ``exact=False`` no hot track is ever walked. That makes the work linear in the number of
     ratings and misses just the pairs whose common tracks are all hot. Returned values stay exact.
     """
-    own = matrix.cells if only is None else _cells_of(matrix, only)
-    is_wanted = F.expr("user_a < user_b" if only is None else "user_a != user_b")
-    unmarked = own.withColumn("marked", F.lit(False))
-    return _compare(matrix, unmarked, is_wanted, min_common, exact).drop("n_marked")
+    own, is_wanted = matrix.cells.withColumn("marked", F.lit(False)), F.expr("user_a < user_b")
+    if only is not None:
+        own = keep_matching(own, only.select(matrix.rows.key))
+        is_wanted = F.expr("user_a != user_b")
+    return _compare(matrix, own, is_wanted, min_common, exact).drop("n_marked")
 
 
 def touched_pairs(
@@ -60,31 +61,23 @@ def touched_pairs(
     """The rows of `similar_pairs` for which one of the ``changed`` cells is on a common track."""
     keys = [matrix.rows.key, matrix.columns.key]
     marks = matrix.broadcast_if_small(changed.selectExpr(*keys, "true AS marked"))
-    own = _cells_of(matrix, changed).join(marks, keys, "left")
+    own = keep_matching(matrix.cells, changed.select(matrix.rows.key)).join(marks, keys, "left")
     touched = _compare(matrix, own, F.expr("user_a != user_b"), min_common).where("n_marked > 0")
     return touched.selectExpr(
         "least(user_a, user_b) user_a", "greatest(user_a, user_b) user_b", "similarity", "n_common"
     ).distinct()
 
 
-def _cells_of(matrix: SparseMatrix, users: DataFrame) -> DataFrame:
-    return matrix.cells.join(users.select(matrix.rows.key).distinct(), matrix.rows.key, "left_semi")
-
-
 def _compare(
     matrix: SparseMatrix, own: DataFrame, is_wanted: Column, min_common: int, exact: bool = True
 ) -> DataFrame:
-    """Compare the whole histories in ``own`` with everyone's, counting the ``marked`` tracks too."""
-    user, track = matrix.rows.key, matrix.columns.key
-    hot_tracks = matrix.columns.hot.counts
-    if hot_tracks is None:
+    """Compare the whole histories in ``own`` with everyone's, counting ``marked`` tracks too."""
+    if matrix.columns.hot.counts is None:
         sums = _walk(matrix, own, is_wanted)
     else:
-        set_aside = own.join(hot_tracks, track)
-        if exact:
-            set_aside = first_n(set_aside, user, min_common - 1, F.desc("n_rows"), track)
-        set_aside = materialize(set_aside.select(*own.columns))
-        walked = own.join(matrix.broadcast_if_small(set_aside), [user, track], "left_anti")
+        set_aside = _set_aside(matrix, own, at_most=min_common - 1 if exact else None)
+        keys = [matrix.rows.key, matrix.columns.key]
+        walked = own.join(matrix.broadcast_if_small(set_aside), keys, "left_anti")
         sums = _add_set_aside(matrix, _walk(matrix, walked, is_wanted), set_aside, min_common)
 
     similarity = cosine(F.col("dot"), F.col("squares_a"), F.col("squares_b"))
@@ -92,6 +85,16 @@ def _compare(
     return qualifying.select(*_PAIR, similarity.alias("similarity"), "n_common", "n_marked")
 
 
+def _set_aside(matrix: SparseMatrix, own: DataFrame, at_most: int | None) -> DataFrame:
+    """Each listener's cells on their most widely heard hot tracks, and ``n_set_aside`` of them."""
+    user, track = matrix.rows.key, matrix.columns.key
+    on_hits = own.join(matrix.columns.hot.counts, track)
+    if at_most is not None:
+        on_hits = first_n(on_hits, user, at_most, F.desc("n_rows"), track)
+    counts = on_hits.groupBy(user).agg(F.expr("count(*) AS n_set_aside"))
+    return materialize(attach(on_hits.select(*own.columns), counts, user))
+
+
 def _as_side(matrix: SparseMatrix, cells: DataFrame, side: str) -> DataFrame:
     user, value = matrix.rows.key, matrix.value
     rest = [name for name in cells.columns if name not in (user, value)]
@@ -114,13 +117,10 @@ def _add_set_aside(
     track, small = matrix.columns.key, matrix.broadcast_if_small
     own = _as_side(matrix, set_aside, "a")
     theirs = _as_side(matrix, matrix.cells.join(matrix.columns.hot.counts, track, "left_semi"), "b")
-    allowance = own.groupBy("user_a").agg(F.expr("count(*) AS n_set_aside"))
-    candidates = sums.join(small(allowance), "user_a", "left").where(
-        f"n_common + coalesce(n_set_aside, 0) >= {min_common}"
-    )
     totals = [f"first({name}) + coalesce({total}, 0) AS {name}" for name, total in _SUMS.items()]
     return (
-        candidates.join(small(own), "user_a", "left")
+        sums.join(small(own), "user_a", "left")
+        .where(f"n_common + coalesce(n_set_aside, 0) >= {min_common}")
         .join(small(theirs), ["user_b", track], "left")
         .groupBy(*_PAIR)
         .agg(*map(F.expr, totals))
@@ -153,9 +153,10 @@ def co_ratings(matrix: SparseMatrix, min_common: int = MIN_COMMON) -> DataFrame:
     )
 
     def history(role: str) -> DataFrame:
-        return small(matrix.cells.selectExpr(f"{user} {role}", track, f"{matrix.value} of_{role}"))
+        return matrix.cells.selectExpr(f"{user} AS {role}", track, f"{matrix.value} AS of_{role}")
 
-    common = oriented.join(history("shorter"), "shorter").join(history("longer"), ["longer", track])
+    probes = oriented.join(small(history("shorter")), "shorter")
+    common = matrix.look_up(probes, history("longer"), ["longer", track], matrix.columns.overlap)
     return common.selectExpr(
         "least(shorter, longer) AS user_a",
         "greatest(shorter, longer) AS user_b",

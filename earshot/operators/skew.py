@@ -32,7 +32,7 @@ class Sizing:
         return cls(
             lane_rows=int(spark.conf.get("spark.earshot.laneRows", "2048")),
             broadcast_bytes=int(spark.conf.get("spark.earshot.broadcastBytes", str(64 << 20))),
-            task_rows=int(spark.conf.get("spark.earshot.taskRows", "1000000")),
+            task_rows=int(spark.conf.get("spark.earshot.taskRows", "4000000")),
             cores=spark.sparkContext.defaultParallelism,
         )
 
@@ -44,9 +44,10 @@ class Sizing:
         """The number of tasks for a stage that works through ``n_rows`` rows.
 
         Adaptive execution sizes tasks by their input, which is too few for a stage that expands.
+        There are always at least two, so a plan has the same shape on small and on large input.
         """
         to_fill_cores = min(self.cores, math.ceil(n_rows / _MIN_TASK_ROWS))
-        return min(_MAX_TASKS, max(1, to_fill_cores, math.ceil(n_rows / self.task_rows)))
+        return min(_MAX_TASKS, max(2, to_fill_cores, math.ceil(n_rows / self.task_rows)))
 
 
 @dataclass(frozen=True)
@@ -98,3 +99,8 @@ def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how="in
     one row per key.
     """
     return rows.join(per_key.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def keep_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns. Both may be skewed."""
+    return attach(rows, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)

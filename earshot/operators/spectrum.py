@@ -47,7 +47,7 @@ def singular_values(
 
 
 def _decompose(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """From ``VᵀV``, the singular values of ``V`` and a matrix that makes its columns orthonormal."""
+    """From ``VᵀV``, the singular values of ``V`` and a matrix that makes it orthonormal."""
     squares, directions = np.linalg.eigh(gram)
     squares, directions = squares[::-1], directions[:, ::-1]
     values = np.sqrt(np.where(squares > _NOISE * abs(squares[0]), squares, 0.0))

@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import (
@@ -35,18 +35,21 @@ from earshot.runtime import checkpoint
 MAX_CONES = 4096
 _SAMPLE_PER_CONE = 32
 _REFINEMENTS = 8
+_TRIALS = 256
 
 # Each band of lengths reaches this much higher than the next; the last takes all that is shorter.
 _BAND_RATIO = 1.25
 _N_BANDS = 12
 
-_PROBES_PER_GROUP = 16
+# A shard is split into lanes once it draws this many probes for each track it may hold.
+_PROBES_PER_TRACK = 16
 
 
 class Cells(NamedTuple):
     """What is known about each occupied cell, as parallel arrays."""
 
     direction: np.ndarray
+    size: np.ndarray
     radius: np.ndarray
     longest: np.ndarray
     shortest: np.ndarray
@@ -66,11 +69,14 @@ class Cells(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` holds each track's ``features`` and ``shard``; ``cells`` describes the cells."""
+    """``members`` holds each track's ``features`` and ``shard``; ``cells`` describes the cells.
+
+    ``sample`` holds the directions of the randomly chosen tracks that the cones were fitted to.
+    """
 
     members: DataFrame
     cells: Cells
-    length: int
+    sample: np.ndarray
 
     @classmethod
     def of(
@@ -82,7 +88,8 @@ class VectorIndex:
         directions, norms = to_directions(to_matrix(sample.toArrow()["features"], length))
         centres = _central_directions(directions, n_cones)
         n_bands = _N_BANDS if by_length else 1
-        placed = checkpoint(_place(tracks, centres, norms.max(initial=0.0), n_bands))
+        spread = tracks.repartition(Sizing.of(tracks.sparkSession).tasks(n_tracks * length))
+        placed = checkpoint(_place(spread, centres, norms.max(initial=0.0), n_bands))
 
         summary = placed.groupBy("cell").agg(
             F.expr("count(*) AS size"),
@@ -103,7 +110,25 @@ class VectorIndex:
             "features",
             f"(offset + pmod(xxhash64(track_id), size)) DIV {shard_rows} AS shard",
         )
-        return cls(members, Cells(centres[cell % len(centres)], *extents, *shards), length)
+        cells = Cells(centres[cell % len(centres)], size, *extents, *shards)
+        return cls(members, cells, directions)
+
+    def cells_needed(self, n: int, recall: float) -> int:
+        """How many of a direction's nearest cells hold the share ``recall`` of its ``n`` closest.
+
+        This is tried out within the sample, which is sparser than the whole and so errs high.
+        """
+        trials, n_others = self.sample[:_TRIALS], len(self.sample) - 1
+        if n_others < 1:
+            return 1
+        cosines = trials @ self.sample.T
+        np.fill_diagonal(cosines, -np.inf)
+        n_closest = math.ceil(n * n_others / self.cells.size.sum())
+        trial, closest = best_columns(cosines, n_closest, -np.inf)
+        alignment = trials[trial] @ self.cells.direction.T
+        home = _nearest_centre(self.sample[closest], self.cells.direction)
+        position = (alignment >= np.take_along_axis(alignment, home[:, None], axis=1)).sum(axis=1)
+        return math.ceil(np.quantile(position, recall))
 
     def search(self, probes: DataFrame) -> DataFrame:
         """The ``track_id`` and dot-product ``score`` of what each probe finds in its shard.
@@ -113,19 +138,19 @@ class VectorIndex:
         lanes, so every group that a task holds is bounded on both sides.
         """
         sizing = Sizing.of(probes.sparkSession)
-        lane_rows = _PROBES_PER_GROUP * sizing.lane_rows
+        length = self.sample.shape[1]
+        lane_rows = _PROBES_PER_TRACK * sizing.lane_rows
         demand = probes.groupBy("shard").agg(F.expr("count(*) AS n_rows"))
         n_probes, largest = demand.selectExpr("sum(n_rows)", "max(n_rows)").fillna(0).collect()[0]
         crowded = demand.where(f"n_rows > {lane_rows}") if largest > lane_rows else None
         hot = HotKeys("shard", lane_rows, crowded)
 
-        def grouped(rows: DataFrame):
-            tasks = sizing.tasks(n_probes * self.length)
+        def grouped(rows: DataFrame) -> GroupedData:
+            tasks = sizing.tasks(n_probes * length)
             return rows.repartition(tasks, *hot.columns).groupBy(*hot.columns)
 
-        length = self.length
-        meeting = grouped(hot.salt(probes, "query_id")).cogroup(grouped(hot.replicate(self.members)))
-        return meeting.applyInArrow(
+        visitors, hosts = hot.salt(probes, by="query_id"), hot.replicate(self.members)
+        return grouped(visitors).cogroup(grouped(hosts)).applyInArrow(
             lambda queries, tracks: _search_shard(queries, tracks, length),
             "query_id bigint, track_id bigint, score double",
         )

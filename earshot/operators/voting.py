@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.numbering import number_rows
-from earshot.runtime import materialize
+from earshot.runtime import checkpoint, materialize
 
-# A row is a giant if it fills more lanes than this and holds more than this share of all cells.
-# There are thus under a thousand giants, few enough to broadcast.
+# A row is a giant if it casts more votes than a listener usually gets in all, or fills this many
+# lanes. Only the few longest are treated as such, because columns that giants share gain nothing.
 _GIANT_LANES = 4
-_GIANT_SHARE = 0.001
+_MAX_GIANTS = 16
 
 # A giant's votes are fetched in blocks of this many.
 _BLOCK = 16
@@ -38,19 +38,25 @@ class Rule(NamedTuple):
     lone_order: str
 
 
+class Turnout(NamedTuple):
+    """About how many votes how many listeners will get, and the columns to spread them by."""
+
+    n_votes: float
+    n_listeners: int
+    gather_by: Sequence[str]
+
+
 def tally(
     matrix: SparseMatrix,
     ballots: DataFrame,
     rule: Rule,
     n: int,
-    gather_by: Sequence[str],
-    n_votes: float,
+    turnout: Turnout,
     barred: DataFrame | None = None,
 ) -> DataFrame:
     """The totals of each ``listener`` and column, for at least the listener's ``n`` best columns.
 
-    The pairs in ``barred`` are left out. ``gather_by`` and the estimate ``n_votes`` spread the
-    work, as in `SparseMatrix.expand`.
+    The pairs in ``barred`` are left out.
 
     A giant row, such as a shared account that is everyone's neighbour, would make all listeners
     score its whole history. It is counted after the others instead, and only where it can matter.
@@ -66,20 +72,32 @@ def tally(
         summed = votes.groupBy(*keys).agg(*totals)
         return summed if barred is None else summed.join(barred, keys, "left_anti")
 
-    limit = max(_GIANT_LANES * matrix.sizing.lane_rows, _GIANT_SHARE * matrix.n_cells)
-    if matrix.rows.largest <= limit:
-        return add_up(as_votes(matrix.expand(ballots, gather_by, n_votes)))
+    def count_in_full(some_ballots: DataFrame) -> DataFrame:
+        return add_up(as_votes(matrix.expand(some_ballots, turnout.gather_by, turnout.n_votes)))
 
-    row = matrix.rows.key
-    giants = F.broadcast(matrix.rows.hot.counts.where(f"n_rows > {limit}").select(row))
-    ordinary = matrix.expand(ballots.join(giants, row, "left_anti"), gather_by, n_votes)
-    totals = materialize(add_up(as_votes(ordinary)))
+    giants = _giants(matrix, turnout)
+    if giants is None:
+        return count_in_full(ballots)
+
+    row, ballots = matrix.rows.key, materialize(ballots)
+    totals = materialize(count_in_full(ballots.join(giants, row, "left_anti")))
     contested = totals.select(keys) if barred is None else totals.select(keys).union(barred)
     cells = _giant_cells(matrix, giants, rule.lone_order)
     late = _giant_votes(matrix, cells, ballots.join(giants, row, "left_semi"), contested, n)
     return add_up(totals.unionByName(as_votes(late)))
 
 
+def _giants(matrix: SparseMatrix, turnout: Turnout) -> DataFrame | None:
+    usual = turnout.n_votes / max(1, turnout.n_listeners)
+    limit = min(usual, _GIANT_LANES * matrix.sizing.lane_rows)
+    if matrix.rows.largest <= limit:
+        return None
+    lengths = matrix.cells.groupBy(matrix.rows.key).count()
+    long_rows = lengths.where(f"count > {max(limit, matrix.rows.largest / _MAX_GIANTS)}")
+    longest = long_rows.orderBy(F.desc("count")).limit(_MAX_GIANTS)
+    return F.broadcast(checkpoint(longest.drop("count")))
+
+
 def _giant_cells(matrix: SparseMatrix, giants: DataFrame, lone_order: str) -> DataFrame:
     """Each giant's cells in numbered blocks: those shared with another giant, then the best."""
     row, column = matrix.rows.key, matrix.columns.key

@@ -13,7 +13,7 @@ from earshot.operators.matrix import SparseMatrix
 from earshot.operators.plays import COUNT_KEY, bin_ratings, distinct_keys, encode_ids
 from earshot.operators.ratings import CELL, is_usable, latest_updates
 from earshot.operators.similarity import similar_pairs, touched_pairs
-from earshot.runtime import checkpoint, in_parallel, materialize
+from earshot.runtime import checkpoint, in_parallel
 from earshot.sources.schemas import RATING_UPDATES
 from earshot.sources.table import Table
 
@@ -100,10 +100,7 @@ class SimilarityStore:
     """The similar pairs ``user_a < user_b``. Ratings are never removed, so neither are pairs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = (
-            "user_a bigint, user_b bigint, old_similarity double, similarity double, "
-            "n_common bigint"
-        )
+        schema = "user_a bigint, user_b bigint, similarity double, n_common bigint"
         self.table = Table(spark, f"{path}/similar_users", schema, key=["user_a", "user_b"])
 
     def seed(self, ratings: DataFrame) -> None:
@@ -121,10 +118,14 @@ class SimilarityStore:
         changed = ratings.changed(step)
         their_ratings = ratings.after(step, matching=changed.select("user_id"))
         relevant = ratings.after(step, matching=their_ratings.select("track_id"))
-        touched = materialize(touched_pairs(SparseMatrix.of(relevant), changed))
-        old = self.table.read(before=step, matching=touched.select(*self.table.key))
-        old = old.selectExpr(*self.table.key, "similarity AS old_similarity")
-        return self.table.write(touched.join(old, self.table.key, "left"), step)
+        return self.table.write(touched_pairs(SparseMatrix.of(relevant), changed), step)
+
+    def changes(self, step: int) -> DataFrame:
+        """The pairs that a step touched, each with its ``old_similarity`` if it had one."""
+        key = self.table.key
+        old = self.table.read(before=step).selectExpr(*key, "similarity AS old_similarity")
+        touched = self.table.written(step).join(old, key, "left")
+        return touched.select(*key, "old_similarity", "similarity", "n_common")
 
     def edges(self, users: DataFrame, step: int) -> DataFrame:
         """The given listeners' pairs after a step, each as ``user_id`` and ``neighbor_id``."""

@@ -54,8 +54,7 @@ def als_fit_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def als_warm_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a new model on the updated ratings, starting from the saved track vectors."""
-    updates = read_table(spark, data_dir, "rating_updates")
-    ratings = apply_updates(inputs.ratings(spark, data_dir), updates)
+    ratings = apply_updates(inputs.ratings(spark, data_dir), inputs.updates(spark, data_dir))
     start = inputs.saved_model(spark, data_dir).tracks
     fit = training.train_zero_filled(ratings, new_folder(spark, "als"), start=start)
     return als.training_curve(spark, fit).selectExpr(
@@ -65,14 +64,15 @@ def als_warm_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def solve_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listener's vector from their current ratings and the saved track vectors."""
-    ratings, model = materialize(inputs.ratings(spark, data_dir)), inputs.saved_model(spark, data_dir)
-    return factors.vector_entries(als.solve_factors(ratings, model.tracks, "user_id"))
+    model, ratings = inputs.saved_model(spark, data_dir), inputs.ratings(spark, data_dir)
+    return factors.vector_entries(als.solve_factors(materialize(ratings), model.tracks, "user_id"))
 
 
 def fold_in_new_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors for the rated tracks that the saved model lacks, added to a copy of its tracks."""
     model, ratings = inputs.saved_model(spark, data_dir), inputs.ratings(spark, data_dir)
-    return factors.vector_entries(training.fold_in_tracks(model, ratings, new_folder(spark, "fold-in")))
+    added = training.fold_in_tracks(model, ratings, new_folder(spark, "fold-in"))
+    return factors.vector_entries(added)
 
 
 def als_predict(spark: SparkSession, data_dir: str) -> DataFrame:

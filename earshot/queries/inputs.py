@@ -21,6 +21,11 @@ def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratings(read_table(spark, data_dir, "ratings"))
 
 
+def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of new and changed ratings, as it was delivered."""
+    return read_table(spark, data_dir, "rating_updates")
+
+
 def rating_matrix(spark: SparkSession, data_dir: str) -> SparseMatrix:
     """All current ratings as a matrix."""
     return SparseMatrix.of(ratings(spark, data_dir))

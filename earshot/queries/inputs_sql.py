@@ -125,7 +125,7 @@ def numbered(source: str) -> str:
 
 
 def implicit_cells(item: str, condition: str = "true") -> str:
-    """``cells``: the binned play counts of each listener and ``item``, with keys in place of ids."""
+    """``cells``: the binned play counts of each listener and ``item``, with keys as ids."""
     return f"""
     cells AS (
         SELECT user_id, track_id, {rating_bin("user_id")} AS rating

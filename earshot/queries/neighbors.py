@@ -54,13 +54,13 @@ def top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest neighbours among those who share at least one track that is not a hit."""
-    return knn.top_neighbors(inputs.rating_matrix(spark, data_dir), exact=False).drop("rank")
+    """Most of each listener's nearest neighbours, without walking the audience of any hit."""
+    return knn.approx_neighbors(inputs.rating_matrix(spark, data_dir)).drop("rank")
 
 
 def track_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each track's 20 most similar tracks, by the ratings of those who know both."""
-    return knn.top_neighbors(inputs.rating_matrix(spark, data_dir).transposed(), knn.TRACK_NEIGHBORS)
+    return knn.track_neighbors(inputs.rating_matrix(spark, data_dir))
 
 
 def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def knn_recommend_requested(spark: SparkSession, data_dir: str) -> DataFrame:
 def item_knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated tracks for each listener that resemble those they rate highly."""
     matrix = inputs.rating_matrix(spark, data_dir)
-    return knn.item_knn_recommend(matrix, knn.top_neighbors(matrix.transposed(), knn.TRACK_NEIGHBORS))
+    return knn.item_knn_recommend(matrix, knn.track_neighbors(matrix))
 
 
 def artist_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,13 +120,14 @@ def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored similar pairs up to date with the update feed; return those it touched."""
-    ratings, updates = inputs.ratings(spark, data_dir), read_table(spark, data_dir, "rating_updates")
+    ratings, updates = inputs.ratings(spark, data_dir), inputs.updates(spark, data_dir)
     return refresh.refresh_user_similarity(ratings, updates, new_folder(spark, "similarity"))
 
 
 def publish_recommendation_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored lists after the update feed; return what entered, left or moved."""
-    ratings, updates = inputs.ratings(spark, data_dir), read_table(spark, data_dir, "rating_updates")
+    ratings, updates = inputs.ratings(spark, data_dir), inputs.updates(spark, data_dir)
     lists = refresh.PublishedLists(spark, new_folder(spark, "lists"))
     lists.refresh(ratings, step=0)
-    return lists.refresh(apply_updates(ratings, updates), step=1).withColumnRenamed("rank", "new_rank")
+    changes = lists.refresh(apply_updates(ratings, updates), step=1)
+    return changes.withColumnRenamed("rank", "new_rank")

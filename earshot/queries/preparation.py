@@ -17,7 +17,8 @@ from earshot.sources.table import publish
 
 def load_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log files into a table, setting malformed lines aside."""
-    return ingest.load_play_log(spark, inputs.log_files(spark, data_dir), new_folder(spark, "plays"))
+    logs = inputs.log_files(spark, data_dir)
+    return ingest.load_play_log(spark, logs, new_folder(spark, "plays"))
 
 
 def play_log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +28,9 @@ def play_log_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the log files into a ratings file, and return the rows that the file holds."""
-    logs, output = inputs.log_files(spark, data_dir), new_folder(spark, "prepared")
-    return read_exported_ratings(spark, ingest.prepare_ratings_job(spark, logs, output).ratings_folder)
+    logs = inputs.log_files(spark, data_dir)
+    report = ingest.prepare_ratings_job(spark, logs, new_folder(spark, "prepared"))
+    return read_exported_ratings(spark, report.ratings_folder)
 
 
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:

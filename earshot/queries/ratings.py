@@ -59,8 +59,8 @@ def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each cell that the update feed touches, its stored rating or 0, and whether it was seen."""
-    updated = ratings.latest_updates(read_table(spark, data_dir, "rating_updates"))
+    """For each cell that the update feed touches, its stored rating or 0 and ``seen``."""
+    updated = ratings.latest_updates(inputs.updates(spark, data_dir))
     return ratings.rating_grid(inputs.ratings(spark, data_dir), updated)
 
 
@@ -78,5 +78,6 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the update feed into the stored ratings batch by batch, the latest rating winning."""
-    batches = replay_rows(read_table(spark, data_dir, "rating_updates")).batches()
-    return refresh.upsert_ratings(inputs.ratings(spark, data_dir), batches, new_folder(spark, "upsert"))
+    batches = replay_rows(inputs.updates(spark, data_dir)).batches()
+    stored = inputs.ratings(spark, data_dir)
+    return refresh.upsert_ratings(stored, batches, new_folder(spark, "upsert"))

@@ -58,7 +58,8 @@ def stream_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the saved model's daily error on incoming ratings."""
-    job = ratings.ModelErrorMonitor(inputs.saved_model(spark, data_dir), new_folder(spark, "monitor"))
+    model = inputs.saved_model(spark, data_dir)
+    job = ratings.ModelErrorMonitor(model, new_folder(spark, "monitor"))
     return job.run(_replayed(spark, data_dir, "rating_updates"))
 
 
@@ -84,6 +85,6 @@ def stream_live_knn_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     reflects the updates of its own batch and of earlier ones.
     """
     feeds = [read_table(spark, data_dir, table) for table in ("rec_requests", "rating_updates")]
-    events = serving.merge_feeds(*feeds).withColumn("time", F.coalesce("requested_at", "updated_at"))
+    events = serving.merge_feeds(*feeds).withColumn("at", F.coalesce("requested_at", "updated_at"))
     job = serving.LiveNeighborServer(inputs.ratings(spark, data_dir), new_folder(spark, "live-knn"))
-    return job.run(replay_in_order(events, ["time", "request_id", "update_id"]).stream())
+    return job.run(replay_in_order(events, ["at", "request_id", "update_id"]).stream())

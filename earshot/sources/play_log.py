@@ -30,7 +30,9 @@ def parse_play_lines(lines: DataFrame, markers: Sequence[str] = MISSING_MARKERS)
     """
     names = StructType.fromDDL(PLAY_LOG).names
     fields = F.col("_fields")
-    return lines.withColumn("_fields", F.split("line", "\t", -1)).select(
+    # As a plain column, the split would be copied into every filter on a field and run that often.
+    once = F.explode(F.array(F.split("line", "\t", -1)))
+    return lines.withColumn("_fields", once).select(
         *lines.columns,
         (F.size(fields) == len(names)).alias("well_formed"),
         *[null_if_missing(F.get(fields, i), markers).alias(name) for i, name in enumerate(names)],

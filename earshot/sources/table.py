@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from earshot.operators.skew import keep_matching
 from earshot.runtime import small_frame
 from earshot.sources import filesystem
 from earshot.sources.versions import TEXT_FILE, Version, Versions, current_folder
@@ -94,7 +95,7 @@ class Table:
         needs_merge = bool(self.key) and len(live) > 1
         rows = self._scan_with_steps(live) if needs_merge else self._scan(live)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = keep_matching(rows, matching)
         if needs_merge:
             rows = self._newest(rows)
         if self.deleted_when:

@@ -55,6 +55,12 @@ class Versions:
         start = max((index for index, v in enumerate(versions) if v.full), default=0)
         return versions[start:]
 
+    def obsolete(self) -> list[Version]:
+        """The versions that neither a reader nor a repeat of the latest write needs any more."""
+        latest = self.next_number() - 1
+        needed = self.live(before=latest)
+        return [v for v in self.all() if v not in needed and v.number < latest]
+
     def has(self, number: int) -> bool:
         """Whether this version has been written."""
         return any(version.number == number for version in self.all())

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from earshot.runtime import materialize, scratch_scope
+from earshot.session import session_settings
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = threading.Lock()
+
 
 class StreamJob(ABC):
     """Applies each micro-batch of a stream to tables under ``output``, exactly once.
@@ -42,8 +45,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``, or else until the input is used up."""
+    def start(
+        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run at an interval such as ``"1 minute"``, or else until the input is used up.
+
+        State is divided for good at the first start, by default into one partition for each core.
+        """
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
@@ -51,7 +59,15 @@ class StreamJob(ABC):
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._on_batch)
         )
-        with _state_on_disk(stream.sparkSession):
+        if not self.stateful:
+            return writer.start()
+        # A stream copies its session's settings as it starts, and offers no other way to set these.
+        spark = stream.sparkSession
+        settings = {
+            _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB),
+            _PARTITIONS: str(state_partitions or spark.sparkContext.defaultParallelism),
+        }
+        with _starting, session_settings(spark, settings):
             return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:
@@ -63,16 +79,3 @@ class StreamJob(ABC):
         with scratch_scope(self.spark):
             # State is committed only by computing the batch, which a repeated step would skip.
             self.process(materialize(batch) if self.stateful else batch, batch_id + 1)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with their state in RocksDB, not on the heap, unless the session has chosen."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)

@@ -107,18 +107,21 @@ class UptakeTracker(StreamJob):
         return f"floor(unix_date(date({time})) / {self.days})"
 
     def _note_updates(self, updates: DataFrame, step: int) -> DataFrame:
+        period = self._period("updated_at")
         times = updates.where(is_usable()).selectExpr(
-            *CELL, f"{self._period('updated_at')} period", "updated_at earliest", "updated_at latest"
+            *CELL, f"{period} AS period", "updated_at AS earliest", "updated_at AS latest"
         )
         stored = self.periods.read(before=step, matching=times.select(*self._PERIOD_KEY))
         extremes = F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
-        return self.periods.write(stored.union(times).groupBy(self._PERIOD_KEY).agg(*extremes), step)
+        merged = stored.union(times).groupBy(self._PERIOD_KEY).agg(*extremes)
+        return self.periods.write(merged, step)
 
     def _decide(self, served: DataFrame, step: int) -> None:
         own = self._period("requested_at")
         lookups = served.selectExpr("*", f"explode(array({own}, {own} + 1)) AS period")
         periods = self.periods.read(step + 1, matching=served.select(*CELL))
-        in_window = f"latest >= requested_at AND earliest <= requested_at + INTERVAL {self.days} DAY"
+        deadline = f"requested_at + INTERVAL {self.days} DAY"
+        in_window = f"latest >= requested_at AND earliest <= {deadline}"
         decided = (
             attach(lookups, periods, self._PERIOD_KEY, "left")
             .groupBy(*served.columns)

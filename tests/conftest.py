@@ -2,9 +2,9 @@ import os
 
 import pytest
 
-from earshot.session import build_session
+from earshot.session import build_session, session_settings
 from tests.support import odd_tables
-from tests.support.frames import CLUSTER_SETTINGS, session_settings
+from tests.support.frames import CLUSTER_SETTINGS
 
 
 @pytest.fixture(scope="session")

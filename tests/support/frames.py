@@ -1,11 +1,10 @@
 """Building, inspecting and comparing small DataFrames."""
 
-from contextlib import contextmanager
-
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from earshot.operators.factors import FactorModel
 from earshot.runtime import small_frame
 from earshot.sources.schemas import TABLES
 
@@ -19,21 +18,6 @@ CLUSTER_SETTINGS = {
 }
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def rows(frame, *columns):
     """The rows as sorted tuples, nulls first."""
     records = map(tuple, frame.select(*columns or "*").collect())
@@ -45,6 +29,15 @@ def vectors(spark, key, ids, matrix):
     return small_frame(spark, records, f"{key} bigint, features array<double>")
 
 
+def rank_one_model(spark, users, tracks):
+    """A model from two mappings of id to the only factor."""
+    sides = [
+        vectors(spark, key, side, [[value] for value in side.values()])
+        for key, side in (("user_id", users), ("track_id", tracks))
+    ]
+    return FactorModel(*sides, rank=1)
+
+
 def executed_plan(frame):
     """The physical plan that adaptive execution ended up running."""
     frame.collect()

@@ -43,7 +43,7 @@ def build(seed=0):
         "rating_lines": _rating_lines(rng, ratings),
         "rating_updates": _redelivered(rng, _updates(rng)),
         "rec_requests": _redelivered(rng, _requests(rng)),
-        "track_genres": [(rng.choice([*TRACKS, 999, None]), rng.choice(GENRES)) for _ in range(120)],
+        "track_genres": [(rng.choice([*TRACKS, 99, None]), rng.choice(GENRES)) for _ in range(120)],
         "user_factors": _factors(rng, [*USERS[:-4], USERS[-1], 777]),
         "track_factors": _factors(rng, [*TRACKS[:-6], TRACKS[-1], 888]),
     }
@@ -84,7 +84,8 @@ def _plays(rng):
 
 
 def _log_lines(rng, plays):
-    lines = ["", "\t\t\t\t\t", "a\tb", "a\tb\tc\td\te\tf\tg", '"\t"\t"\t"\t"\t"', "u\t\t\tA\rB\tt\tC"]
+    lines = ["", "\t\t\t\t\t", "a\tb", "a\tb\tc\td\te\tf\tg"]
+    lines += ['"\t"\t"\t"\t"\t"', "u\t\t\tA\rB\tt\tC"]
     for user, time, *rest in plays:
         written = f"{time:%Y-%m-%dT%H:%M:%SZ}" if time else rng.choice(TIMES)
         lines.append("\t".join(value or "" for value in (user, written, *rest)))

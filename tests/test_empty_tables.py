@@ -3,6 +3,7 @@
 import pytest
 
 from earshot.cli import available_queries
+from tests.support.batch import run_selected
 
 # Reports keep their shape: one row in all, or one for each setting or model compared.
 FIXED_ROWS = {
@@ -18,9 +19,15 @@ FIXED_ROWS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, empty_dir):
+    queries = available_queries()
+    return run_selected(request, "name", lambda name: queries[name](spark, empty_dir).collect())
+
+
 @pytest.mark.parametrize("name", available_queries())
-def test_query_on_empty_tables(spark, empty_dir, name):
-    result = available_queries()[name](spark, empty_dir).collect()
+def test_query_on_empty_tables(results, name):
+    result = results[name].result()
     assert len(result) == FIXED_ROWS.get(name, 0)
     for row in result:
         assert all(value is None for column, value in row.asDict().items() if "rmse" in column)

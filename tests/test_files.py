@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot.runtime import small_frame
+from earshot.session import session_settings
 from earshot.sources.lines import read_numbered_lines
 from earshot.sources.play_log import read_play_log
 from earshot.sources.ratings_file import (
@@ -19,7 +20,7 @@ from earshot.sources.ratings_file import (
     write_ratings,
 )
 from earshot.sources.schemas import RATINGS
-from tests.support.frames import rows, session_settings
+from tests.support.frames import rows
 
 LABELS = st.text(alphabet='a ,"\\\r\n\t#é🎵', min_size=1, max_size=8)
 
@@ -76,7 +77,10 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     for name, length in lengths.items():
         (tmp_path / name).write_text("".join(f"{i}\n" for i in range(start, start + length)))
         start += length
-    small_splits = {"spark.sql.files.maxPartitionBytes": "999", "spark.sql.files.openCostInBytes": "1"}
+    small_splits = {
+        "spark.sql.files.maxPartitionBytes": "999",
+        "spark.sql.files.openCostInBytes": "1",
+    }
     with session_settings(spark, small_splits):
         numbered = read_numbered_lines(spark, str(tmp_path))
     assert rows(numbered) == [(i, str(i)) for i in range(start)]

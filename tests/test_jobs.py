@@ -5,7 +5,6 @@ from datetime import datetime
 import pytest
 
 from earshot import cli
-from earshot.operators.factors import FactorModel
 from earshot.operators.knn import knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ratings import apply_updates
@@ -20,7 +19,7 @@ from earshot.sources.replay import replay_rows
 from earshot.sources.schemas import PLAYS
 from earshot.sources.table import read_published, read_record
 from tests.support.failures import finished_writes, stop_at
-from tests.support.frames import CELLS, assert_same_rows, rows, sql_result, vectors
+from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows, sql_result
 
 
 def test_every_log_line_is_loaded_or_quarantined(spark, odd_dir, tmp_path):
@@ -143,7 +142,7 @@ def test_refreshed_similarity_equals_a_rebuild(spark, odd_dir, tmp_path):
     assert rows(refresh.refresh_user_similarity(ratings, updates, str(tmp_path))) == touched
     assert finished_writes(tmp_path) == written
 
-    stored = SimilarityStore(spark, str(tmp_path)).table.read().drop("old_similarity")
+    stored = SimilarityStore(spark, str(tmp_path)).table.read()
     assert rows(stored) == rows(similar_pairs(SparseMatrix.of(apply_updates(ratings, updates))))
 
 
@@ -163,7 +162,7 @@ def test_published_lists_are_all_old_or_all_new(spark, odd_dir, tmp_path):
 
 
 def test_folding_in_twice_adds_nothing(spark, tmp_path):
-    model = FactorModel(vectors(spark, "user_id", [1], [[2]]), vectors(spark, "track_id", [1], [[7]]), 1)
+    model = rank_one_model(spark, {1: 2}, {1: 7})
     ratings = small_frame(spark, [(1, 1, 5), (1, 2, 4)], CELLS)
     assert rows(training.fold_in_tracks(model, ratings, str(tmp_path), reg=0)) == [(2, [2.0])]
     assert rows(training.fold_in_tracks(model, ratings, str(tmp_path), reg=0)) == []

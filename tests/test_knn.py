@@ -1,18 +1,21 @@
 """Similarity and the neighbour model, by hand and against brute force."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
+from earshot.operators import voting
 from earshot.operators.evaluation import blend_weights, holdout_rmse, knn_sweep
-from earshot.operators.factors import FactorModel
-from earshot.operators.knn import item_knn_recommend, knn_predict, knn_recommend, top_neighbors
+from earshot.operators.knn import knn_predict, knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.similarity import similar_pairs
 from earshot.queries import evaluation, factors_sql, neighbors, neighbors_sql
 from earshot.runtime import materialize, small_frame
-from tests.support import dense
-from tests.support.frames import CELLS, rows, session_settings, sql_result, vectors
+from earshot.session import session_settings
+from tests.support import dense, odd_tables
+from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows, sql_result
 
 HISTORIES = {
     0: {0: 5, 1: 3, 2: 4},
@@ -46,7 +49,8 @@ def test_predictions_are_centred_unclipped_and_fall_back(spark, small):
 
 def test_neighbours_are_chosen_before_looking_at_the_track(spark, small):
     errors = knn_sweep(*small, small_frame(spark, HELD_OUT, CELLS), sizes=[1, 2, 50])
-    assert_allclose(rows(errors), [(1, 4, 1.130388), (2, 4, 1.080927), (50, 4, 1.080927)], atol=1e-6)
+    expected = [(1, 4, 1.130388), (2, 4, 1.080927), (50, 4, 1.080927)]
+    assert_allclose(rows(errors), expected, atol=1e-6)
 
 
 def test_recommendations_break_ties_by_track(small):
@@ -66,7 +70,7 @@ def skewed_ratings():
 
 
 def as_matrix(spark, ratings, rated):
-    cells = [(user, track, int(ratings[user, track])) for user, track in np.argwhere(rated).tolist()]
+    cells = np.column_stack([np.argwhere(rated), ratings[rated]]).tolist()
     return SparseMatrix.of(small_frame(spark, cells, CELLS))
 
 
@@ -91,13 +95,15 @@ def test_setting_hits_aside_loses_no_pair(spark, either_plan, min_common):
 def test_approximate_pairs_miss_only_those_with_nothing_but_hits_in_common(spark, at_scale):
     ratings, rated = skewed_ratings()
     niche = rated[:, rated.sum(axis=0) <= 24]
-    expected = all_pairs(ratings, rated, lambda common: np.triu((common >= 8) & (niche @ niche.T), 1))
+    meet = niche @ niche.T
+    expected = all_pairs(ratings, rated, lambda common: np.triu((common >= 8) & meet, 1))
     assert_allclose(rows(similar_pairs(as_matrix(spark, ratings, rated), 8, exact=False)), expected)
 
 
-def test_approximate_neighbours_hold_most_true_ones(spark, sample_dir):
+@pytest.mark.parametrize("hit_from", ["150", "8"])
+def test_approximate_neighbours_hold_most_true_ones(spark, sample_dir, hit_from):
     true = sql_result(neighbors_sql.USER_NEIGHBORS, sample_dir).to_pandas()
-    with session_settings(spark, {"spark.earshot.laneRows": "150"}):
+    with session_settings(spark, {"spark.earshot.laneRows": hit_from}):
         found = neighbors.approx_top_neighbors(spark, sample_dir).toArrow().to_pandas()
     both = true.merge(found, on=["user_id", "neighbor_id", "n_common"])
     assert len(both) >= 0.8 * len(true)
@@ -119,32 +125,39 @@ def test_blend_is_the_least_squares_fit(spark, data_dir):
 
 @pytest.mark.parametrize("knn", [[0.3, 0.1 + 0.2, 0.3], [0.1, 0.2, 0.3]])
 def test_blend_is_null_where_it_is_not_unique(spark, knn):
-    model = FactorModel(
-        vectors(spark, "user_id", [0], [[1]]), vectors(spark, "track_id", range(3), [[1], [2], [3]]), 1
-    )
+    model = rank_one_model(spark, {0: 1}, {0: 1, 1: 2, 2: 3})
     records = [(0, track, track**2, prediction) for track, prediction in enumerate(knn)]
     blend = blend_weights(small_frame(spark, records, f"{CELLS}, prediction double"), model).first()
     assert blend.n == 3 and blend.knn_rmse > 0
     assert blend.intercept is blend.knn_weight is blend.als_weight is blend.blend_rmse is None
 
 
-def giant_ratings():
-    """Three accounts hold most rows, and every listener has rated track 0."""
+@pytest.fixture(scope="module")
+def giants_dir(tmp_path_factory):
+    """Huge accounts that share some tracks and not others, and a hit that resembles many tracks."""
     rng = np.random.default_rng(5)
-    rated = rng.random((40, 900)) < 0.004
-    rated[:, :6] |= rng.random((40, 6)) < 0.5
-    rated[:, 0], rated[7, :600], rated[8, 560:], rated[9, ::9] = True, True, True, True
-    return rated * rng.choice([0, 1, 1, 1, 2, 3, 4, 5], rated.shape), rated
-
-
-@pytest.mark.parametrize("recommender", ["all tracks", "new tracks", "item-based"])
-def test_giant_rows_are_cut_short_without_changing_any_list(spark, either_plan, recommender):
-    def lists(lane_rows):
-        with session_settings(spark, {"spark.earshot.laneRows": lane_rows}):
-            matrix = as_matrix(spark, *giant_ratings())
-            if recommender == "item-based":
-                return rows(item_knn_recommend(matrix, top_neighbors(matrix.transposed(), 3, 1)))
-            nearest = top_neighbors(matrix, k=12, min_common=2)
-            return rows(knn_recommend(matrix, nearest, 20, exclude_seen=recommender == "new tracks"))
-
-    assert_allclose(lists(lane_rows="16"), lists(lane_rows="2048"), atol=1e-12)
+    rated = rng.random((80, 2000)) < 0.002
+    rated[:, :20] |= rng.random((80, 20)) < 0.7
+    rated[:, 20:150] |= rng.random((80, 130)) < 0.16
+    rated[:, 0], rated[7, :1300], rated[8, 1250:], rated[9, ::9] = True, True, True, True
+    ratings = rng.choice([0, 1, 1, 1, 2, 3, 4, 5], rated.shape)
+    ratings[:, 0] = 3
+    cells = np.column_stack([np.argwhere(rated), ratings[rated]]).tolist()
+    table = [(row_id, "song", 1, *cell) for row_id, cell in enumerate(cells)]
+    return odd_tables.write({"ratings": table}, tmp_path_factory.mktemp("giants"))
+
+
+@pytest.mark.parametrize(
+    "query, definition",
+    [
+        (neighbors.knn_recommend_unseen, neighbors_sql.UNSEEN_LISTS),
+        (neighbors.item_knn_recommend, neighbors_sql.ITEM_BASED_LISTS),
+    ],
+    ids=["by listeners", "by tracks"],
+)
+def test_giant_rows_are_cut_short_without_changing_any_list(
+    spark, giants_dir, at_scale, query, definition
+):
+    with mock.patch.object(voting, "_giant_votes", wraps=voting._giant_votes) as short_cut:
+        assert_same_rows(query(spark, giants_dir), sql_result(definition, giants_dir))
+    short_cut.assert_called_once()

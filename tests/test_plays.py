@@ -10,8 +10,9 @@ from earshot.operators.numbering import number_rows
 from earshot.operators.plays import bin_ratings, clean_plays, prepare_ratings
 from earshot.operators.ratings import audit_ratings, current_ratings, split_ratings, track_names
 from earshot.runtime import small_frame
+from earshot.session import session_settings
 from earshot.sources.schemas import PLAYS, RATINGS
-from tests.support.frames import rows, session_settings
+from tests.support.frames import rows
 
 LOG = [
     *[("u_b", None, "a1", "Zoë", "t2", "Café")] * 3,

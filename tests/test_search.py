@@ -76,6 +76,15 @@ def test_similar_tracks_are_nearly_all_the_closest(spark, data_dir):
     assert_mostly_best(found, cosines, tracks, tracks, n=10, share=0.9)
 
 
+def test_more_cones_are_searched_where_vectors_do_not_cluster(spark):
+    ids, y = np.arange(5000), to_directions(np.random.default_rng(6).normal(size=(5000, 15)))[0]
+    cosines = y @ y.T
+    np.fill_diagonal(cosines, -np.inf)
+    tracks = vectors(spark, "track_id", ids, y)
+    found = closest_directions(tracks, tracks, length=15, n=10).drop("rank")
+    assert_mostly_best(found.toArrow().to_pandas(), cosines, ids, ids, n=10, share=0.9)
+
+
 def assert_mostly_best(found, scores, row_ids, column_ids, n, share):
     row, column, score = (found[name] for name in found.columns)
     row, column = np.searchsorted(row_ids, row), np.searchsorted(column_ids, column)
@@ -86,6 +95,12 @@ def assert_mostly_best(found, scores, row_ids, column_ids, n, share):
     assert np.mean(score >= np.partition(scores, -n)[row, -n] - 1e-9) >= share
 
 
+def test_a_huge_group_of_equal_vectors_is_not_compared_within_itself(spark):
+    tracks = spark.range(60_000).selectExpr("id AS track_id", "array(1D, 2D) AS features")
+    found = closest_directions(tracks, tracks, length=2, n=2).groupBy("neighbor_id").count()
+    assert rows(found) == [(0, 59_999), (1, 59_999), (2, 2)]
+
+
 def test_a_tiny_catalogue_gives_every_other_track(spark):
     tracks = vectors(spark, "track_id", [1, 2, 3, 4], [[1e200, 0], [1e-200, 0], [0, -1], [0, 0]])
     found = rows(closest_directions(tracks, tracks, length=2, n=10).drop("rank"))

@@ -1,11 +1,11 @@
-"""Each streaming job is stopped in the middle of a batch, restarted, and must lose or double nothing."""
+"""Each streaming job is stopped within a batch and restarted, and must lose or double nothing."""
 
 from datetime import datetime, timedelta
 
 import pytest
 from numpy.testing import assert_allclose
 
-from earshot.operators.factors import FactorModel, vector_entries
+from earshot.operators.factors import vector_entries
 from earshot.queries import inputs, inputs_sql, preparation_sql, streams, streams_sql
 from earshot.runtime import small_frame
 from earshot.sources.datasets import read_table
@@ -22,7 +22,7 @@ from earshot.streaming.serving import (
 )
 from tests.support import dense
 from tests.support.failures import stop_at
-from tests.support.frames import CELLS, assert_same_rows, rows, sql_result, vectors
+from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows, sql_result
 
 
 @pytest.fixture
@@ -121,8 +121,8 @@ def test_uptake_window_includes_both_ends(spark, tmp_path, arrives_last):
         small_frame(spark, [(i, time, 1, i, 3) for i, time in enumerate(times)], RATING_UPDATES),
     )
     stream = replay_in_order(events, [arrives_last, "request_id", "update_id"], 2).stream()
-    users, tracks = vectors(spark, "user_id", [1], [[1]]), vectors(spark, "track_id", range(4), [[1]] * 4)
-    arguments = FactorModel(users, tracks, 1), small_frame(spark, [], CELLS), str(tmp_path)
+    model = rank_one_model(spark, {1: 1}, dict.fromkeys(range(4), 1))
+    arguments = model, small_frame(spark, [], CELLS), str(tmp_path)
 
     job = restarted(lambda: UptakeTracker(*arguments), stream, "served")
     assert rows(job.result(), "track_id", "taken_up") == list(enumerate([False, True, True, False]))

@@ -63,6 +63,8 @@ def test_merging_with_and_without_compaction(spark, frame, tmp_path, compact_aft
     assert rows(table.read(matching=frame((1, ""), (4, "")).select("id"))) == [(1, "z")]
     assert rows(table.written(2)) == [(1, "z"), (4, "d")]
     assert len(table.versions.live()) <= compact_after
+    obsolete = {version.number for version in table.versions.obsolete()}
+    assert obsolete == (set() if compact_after == 16 else {0, 1, 2})
 
 
 def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope(spark, frame):
