@@ -35,4 +35,4 @@ def ranking_key(score: Column | str) -> Column:
 
 def root_mean_square(error: Column) -> Column:
     """Aggregate: the root mean square of the non-null errors, or null without any."""
-    return F.sqrt(F.avg(error * error))
+    return F.sqrt(F.avg(F.pow(error, 2)))

@@ -15,9 +15,10 @@ def is_vector(column: str, length: int) -> Column:
     return F.expr(f"size({column}) = {length} AND forall({column}, x -> abs(x) < double('inf'))")
 
 
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two vectors; null if either is null."""
-    return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(length)))
+def dot(left: str, right: str, length: int, start: int = 0) -> Column:
+    """The dot product of ``length`` entries of two vectors from ``start``; null if either is."""
+    terms = (f"get({left}, {i}) * get({right}, {i})" for i in range(start, start + length))
+    return F.expr(" + ".join(terms))
 
 
 def weighted_sum(weight: str, column: str, length: int) -> Column:

@@ -12,12 +12,14 @@ aggregate over the rated cells. The dense matrix is never formed, not even to me
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.hashing import DEFAULT_SEED, seeded_uniform
@@ -25,7 +27,7 @@ from earshot.functions.vectors import zeros
 from earshot.operators.factors import RANK, FactorModel, RidgeSolver, ridge_inverse
 from earshot.operators.linalg import Multiplier, gram
 from earshot.operators.matrix import SparseMatrix
-from earshot.runtime import checkpoint, small_frame
+from earshot.runtime import checkpoint, in_parallel, small_frame
 from earshot.sources.table import publish, publish_record, read_record
 from earshot.sources.versions import current_folder
 
@@ -62,11 +64,7 @@ class AlsFit(NamedTuple):
 
 def init_factors(tracks: DataFrame, rank: int = RANK, seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable starting vector, uniform in (0, 1), for each distinct ``track_id``."""
-    features = F.transform(
-        F.sequence(F.lit(0), F.lit(rank - 1)),
-        lambda factor: seeded_uniform(f"als:{seed}", "track_id", factor),
-    )
-    return tracks.select("track_id").distinct().withColumn("features", features)
+    return tracks.select("track_id").distinct().withColumn("features", _seeded_vector(rank, seed))
 
 
 def als_fit(
@@ -90,8 +88,11 @@ def als_fit(
     progress = _Progress(progress_path, matrix, first, settings) if progress_path else None
     tracks, errors = progress.resume() if progress else (first, [])
     store = progress.store if progress else checkpoint
-    yy = gram(tracks, settings.rank)
-    rating_squares = matrix.cells.selectExpr("sum(double(rating) * rating)").collect()[0][0]
+    yy, rating_squares = in_parallel(
+        first.sparkSession,
+        lambda: gram(tracks, settings.rank),
+        lambda: matrix.cells.selectExpr("sum(double(rating) * rating)").collect()[0][0],
+    )
     user_penalty, track_penalty = settings.reg * n_users, settings.reg * n_tracks
 
     with (
@@ -112,13 +113,53 @@ def als_fit(
                 progress.commit(errors)
 
 
+def als_fit_many(matrix: SparseMatrix, trials: Sequence[AlsSettings]) -> FactorModel:
+    """Train one model for each of ``trials`` with the joins of a single one.
+
+    The trials' vectors lie end to end in the result, in the order given. All trials must run for
+    the same, fixed number of iterations.
+    """
+    if {(trial.iterations, trial.tolerance) for trial in trials} != {(trials[0].iterations, None)}:
+        raise ValueError("trials must share a fixed number of iterations")
+    ranks = [trial.rank for trial in trials]
+    blocks = [slice(end - rank, end) for rank, end in zip(ranks, itertools.accumulate(ranks))]
+
+    def inverses(joint_gram: np.ndarray, n_solved: int) -> np.ndarray:
+        joint = np.zeros_like(joint_gram)
+        for trial, block in zip(trials, blocks):
+            joint[block, block] = ridge_inverse(joint_gram[block, block], trial.reg * n_solved)
+        return joint
+
+    starts = F.concat(*[_seeded_vector(trial.rank, trial.seed) for trial in trials])
+    tracks = checkpoint(_track_ids(matrix, sum(ranks)).withColumn("features", starts))
+    yy = gram(tracks, sum(ranks))
+    with (
+        Multiplier(matrix, sum(ranks)) as to_users,
+        Multiplier(matrix.transposed(), sum(ranks)) as to_tracks,
+    ):
+        for _ in range(trials[0].iterations):
+            users, xx, _ = to_users(tracks, inverses(yy, matrix.rows.size))
+            tracks, yy, _ = to_tracks(users, inverses(xx, matrix.columns.size))
+    return FactorModel(users, tracks, sum(ranks))
+
+
+def _seeded_vector(rank: int, seed: int) -> Column:
+    factors = F.sequence(F.lit(0), F.lit(rank - 1))
+    return F.transform(factors, lambda factor: seeded_uniform(f"als:{seed}", "track_id", factor))
+
+
+def _track_ids(matrix: SparseMatrix, rank: int) -> DataFrame:
+    """Each track once, spread over enough tasks to make up a vector for it."""
+    tasks = matrix.sizing.tasks(matrix.columns.size * rank)
+    return matrix.cells.select("track_id").distinct().repartition(tasks)
+
+
 def _starting_vectors(
     matrix: SparseMatrix, settings: AlsSettings, start: DataFrame | None
 ) -> DataFrame:
-    tracks = matrix.cells.select("track_id").distinct()
+    tracks = _track_ids(matrix, settings.rank)
     if start is None:
-        tasks = matrix.sizing.tasks(matrix.columns.size * settings.rank)
-        return init_factors(tracks.repartition(tasks, "track_id"), settings.rank, settings.seed)
+        return tracks.withColumn("features", _seeded_vector(settings.rank, settings.seed))
     known = tracks.join(start, "track_id", "left")
     return known.select("track_id", F.coalesce("features", zeros(settings.rank)).alias("features"))
 

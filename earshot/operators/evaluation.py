@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from earshot.functions.hashing import DEFAULT_SEED, seeded_bucket
 from earshot.functions.scores import root_mean_square
-from earshot.operators.als import AlsSettings, als_fit
+from earshot.functions.vectors import dot
+from earshot.operators.als import AlsSettings, als_fit, als_fit_many
 from earshot.operators.factors import FactorModel, als_predict
 from earshot.operators.knn import (
     LIST_LENGTH,
@@ -116,22 +117,23 @@ def knn_cross_validation(ratings: DataFrame, folds: int = 5, seed: int = DEFAULT
     return _labelled(dict(enumerate(errors)), "fold")
 
 
-def _als_error(train: SparseMatrix, test: DataFrame, settings: AlsSettings) -> DataFrame:
-    predictions = als_predict(als_fit(train, settings).model, test, how="left")
-    return checkpoint(prediction_error(predictions.fillna({"prediction": 0.0})))
-
-
 def als_parameter_sweep(
     train: SparseMatrix, test: DataFrame, ranks: Sequence[int], regs: Sequence[float]
 ) -> DataFrame:
-    """The hold-out ``rmse`` of the zero-filled model for each rank and regularisation strength."""
-
-    def error(rank: int, reg: float) -> DataFrame:
-        measured = _als_error(train, test, AlsSettings(rank=rank, reg=reg))
-        return measured.select(F.lit(rank).alias("n_factors"), F.lit(reg).alias("reg"), "rmse")
+    """The hold-out ``rmse`` of the zero-filled model for each rank and regularisation strength.
 
-    trials = [functools.partial(error, rank, reg) for rank in sorted(ranks) for reg in sorted(regs)]
-    return _labelled(dict(enumerate(in_parallel(test.sparkSession, *trials), start=1)), "trial")
+    All trials are trained together and scored in one pass. A cell without a vector predicts 0.
+    """
+    trials = [AlsSettings(rank=rank, reg=reg) for rank in sorted(ranks) for reg in sorted(regs)]
+    summaries, start = [], 0
+    for number, trial in enumerate(trials, start=1):
+        prediction = F.coalesce(dot("user_vector", "track_vector", trial.rank, start), F.lit(0.0))
+        labels = {"trial": number, "n_factors": trial.rank, "reg": float(trial.reg)}
+        rmse = root_mean_square(F.col("rating") - prediction).alias("rmse")
+        summaries.append(F.struct(*[F.lit(v).alias(name) for name, v in labels.items()], rmse))
+        start += trial.rank
+    cells = als_fit_many(train, trials).with_vectors(test, how="left")
+    return cells.agg(F.array(*summaries).alias("rows")).selectExpr("inline(rows)")
 
 
 def compare_models(train: SparseMatrix, test: DataFrame) -> DataFrame:
@@ -140,11 +142,13 @@ def compare_models(train: SparseMatrix, test: DataFrame) -> DataFrame:
     def knn_error() -> DataFrame:
         return checkpoint(prediction_error(knn_predict(train, top_neighbors(train), test)))
 
+    def als_error() -> DataFrame:
+        predictions = als_predict(als_fit(train).model, test, how="left")
+        return prediction_error(predictions.fillna({"prediction": 0.0}))
+
     means = attach(test, user_means(train.cells), "user_id", "left")
     by_mean = prediction_error(means.withColumn("prediction", F.expr("coalesce(mean_rating, 0D)")))
-    knn, als = in_parallel(
-        test.sparkSession, knn_error, lambda: _als_error(train, test, AlsSettings())
-    )
+    knn, als = in_parallel(test.sparkSession, knn_error, als_error)
     return _labelled({"user_mean": by_mean, "knn": knn, "als": als}, "model")
 
 

@@ -40,6 +40,12 @@ class FactorModel:
         """A model from stored vectors, ignoring the damaged ones."""
         return cls(valid_vectors(users, rank), valid_vectors(tracks, rank), rank)
 
+    def with_vectors(self, cells: DataFrame, how: str = "inner") -> DataFrame:
+        """Join each listener-track cell to its ``user_vector`` and ``track_vector``."""
+        users = self.users.selectExpr("user_id", "features AS user_vector")
+        tracks = self.tracks.selectExpr("track_id", "features AS track_vector")
+        return cells.join(users, "user_id", how).join(tracks, "track_id", how)
+
     def entries(self) -> DataFrame:
         """Every number in the model, as ``side``, ``id``, ``factor`` and ``value``."""
         users = self.users.selectExpr("'user' AS side", "user_id AS id", "features")
@@ -59,10 +65,8 @@ def als_predict(
 
     A cell that lacks a vector is dropped, or kept with a null score if ``how`` is ``"left"``.
     """
-    joined = cells.join(model.users.selectExpr("user_id", "features AS _x"), "user_id", how).join(
-        model.tracks.selectExpr("track_id", "features AS _y"), "track_id", how
-    )
-    return joined.select(*cells.columns, dot("_x", "_y", model.rank).alias(out))
+    score = dot("user_vector", "track_vector", model.rank)
+    return model.with_vectors(cells, how).select(*cells.columns, score.alias(out))
 
 
 def als_recommend(

@@ -8,6 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.matrix import SparseMatrix
+from earshot.operators.plays import (
+    bin_ratings,
+    distinct_keys,
+    encode_ids,
+    play_counts,
+    with_ids,
+    with_keys,
+)
 from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, user_means
 from earshot.operators.similarity import MIN_COMMON, similar_pairs, symmetrize
@@ -78,8 +86,9 @@ def knn_recommend(
 ) -> DataFrame:
     """Each listener's ``n`` best tracks by their neighbours' similarity-weighted mean rating.
 
-    Besides ``rank`` and ``score``, a row tells the ``n_raters`` among the neighbours, the
-    ``nearest_rater_id``, and whether the listener has ``seen`` the track.
+    Each listener's ``neighbors`` must be ranked from 1, as `nearest` ranks them. Besides ``rank``
+    and ``score``, a row tells the ``n_raters`` among them, the ``nearest_rater_id``, and whether
+    the listener has ``seen`` the track.
     """
     user, track = matrix.rows.key, matrix.columns.key
     # Listeners also send themselves a ballot without weight. That marks the tracks they have seen
@@ -104,6 +113,19 @@ def knn_recommend(
     return best.select(user, "rank", track, "score", "n_raters", "nearest_rater_id", "seen")
 
 
+def recommend_unplayed(plays: DataFrame, item: str, n: int = LIST_LENGTH) -> DataFrame:
+    """Straight from plays, each listener's ``n`` best new values of ``item``, such as artists.
+
+    Keys are swapped for ids meanwhile. Ids are a fraction of the size and sort the same way.
+    """
+    counts = play_counts(plays, ["user_key", item]).withColumnRenamed(item, "track_key")
+    counts = materialize(counts)
+    ids = materialize(encode_ids(distinct_keys(counts)))
+    matrix = SparseMatrix.of(with_ids(bin_ratings(counts), ids))
+    lists = with_keys(knn_recommend(matrix, top_neighbors(matrix), n, exclude_seen=True), ids)
+    return lists.selectExpr("user_key", "rank", f"track_key AS {item}", "score")
+
+
 def item_knn_recommend(
     matrix: SparseMatrix, neighbors: DataFrame, n: int = LIST_LENGTH
 ) -> DataFrame:

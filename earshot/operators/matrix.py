@@ -57,7 +57,7 @@ class SparseMatrix:
         def axis(key: str, found: Row) -> Axis:
             has_hot_keys = found.largest > sizing.lane_rows
             counts = hot.select(key, "n_rows").dropna() if has_hot_keys else None
-            lanes = HotKeys(key, sizing.lane_rows, counts)
+            lanes = HotKeys(key, sizing.lane_rows, found.n_cells, counts)
             return Axis(key, found.size, found.largest, found.overlap, lanes)
 
         cell_bytes = _CELL_OVERHEAD_BYTES + sum(found.key_bytes for found in measured)
@@ -103,8 +103,7 @@ class SparseMatrix:
         )
         requests = hot.replicate(requests)
         if self._is_small():
-            gathered = requests.repartition(tasks, *gather_by).sortWithinPartitions(*gather_by)
-            joined = gathered.join(F.broadcast(packed), hot.columns)
+            joined = requests.repartition(tasks, *gather_by).join(F.broadcast(packed), hot.columns)
         else:
             joined = attach(requests, packed, hot.columns).repartition(tasks, *gather_by)
         unpacked = joined.selectExpr("*", f"posexplode(_keys) AS (_index, {column})")

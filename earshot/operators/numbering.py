@@ -41,13 +41,14 @@ def number_runs(
     run_order: Callable[[Row], object],
     per: str | None = None,
     start: Mapping[object, int] | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """Number rows in the order they lie in, taking the runs in ``run_order``.
 
     The columns ``run_by`` must identify runs: unbroken stretches of rows within one partition.
     """
-    # Range boundaries are sampled, so the rows are pinned down before they are counted.
-    stamped = checkpoint(rows.withColumn("_position", F.monotonically_increasing_id()))
+    # Partitions can differ between two runs of a plan, so rows are stored before they are counted.
+    stamped = store(rows.withColumn("_position", F.monotonically_increasing_id()))
     runs = stamped.groupBy(*run_by).agg(F.expr("min(_position) _first"), F.expr("count(*) _n"))
 
     next_number = Counter(start)

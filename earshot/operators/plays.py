@@ -93,11 +93,6 @@ def bin_ratings(
     return attach(counts, extremes, user).select(*counts.columns, rating.alias(out))
 
 
-def implicit_ratings(plays: DataFrame, item: str) -> DataFrame:
-    """Each listener's ``rating`` of every ``item`` they played, such as a track or an artist."""
-    return bin_ratings(materialize(play_counts(plays, ["user_key", item])))
-
-
 def distinct_keys(rows: DataFrame, user: str = "user_key", track: str = "track_key") -> DataFrame:
     """Each non-null listener and track key once, as ``kind`` and ``raw_key``, in a single scan."""
     keys = rows.selectExpr(f"stack(2, 'user', {user}, 'track', {track}) AS (kind, raw_key)")

@@ -48,6 +48,8 @@ def similar_pairs(
     With ``exact=False`` no hot track is ever walked. That makes the work linear in the number of
     ratings and misses just the pairs whose common tracks are all hot. Returned values stay exact.
     """
+    if exact and only is None:
+        matrix = _without_short_histories(matrix, min_common)
     own, is_wanted = matrix.cells.withColumn("marked", F.lit(False)), F.expr("user_a < user_b")
     if only is not None:
         own = keep_matching(own, only.select(matrix.rows.key))
@@ -68,6 +70,15 @@ def touched_pairs(
     ).distinct()
 
 
+def _without_short_histories(matrix: SparseMatrix, min_common: int) -> SparseMatrix:
+    """Leave out the rows too short to be in any pair, if they are common enough for that to pay."""
+    if matrix.n_cells >= 2 * min_common * matrix.rows.size:
+        return matrix
+    user, track = matrix.rows.key, matrix.columns.key
+    long_enough = matrix.cells.groupBy(user).count().where(f"count >= {min_common}").select(user)
+    return SparseMatrix.of(keep_matching(matrix.cells, long_enough), user, track, matrix.value)
+
+
 def _compare(
     matrix: SparseMatrix, own: DataFrame, is_wanted: Column, min_common: int, exact: bool = True
 ) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 _MIN_TASK_ROWS = 20_000
 _MAX_TASKS = 200_000
 
+# At most this many keys are split into lanes, so their list can always be broadcast.
+_MAX_SPLIT_KEYS = 1_000_000
+
 
 @dataclass(frozen=True)
 class Sizing:
@@ -52,7 +55,7 @@ class Sizing:
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of ``key`` that have more than ``lane_rows`` rows, and how to split them.
+    """The values of ``key`` that have more than ``lane_rows`` of the ``total_rows``.
 
     A hot key's rows are dealt into as many *lanes* as it takes to keep each near ``lane_rows``;
     every other key has the single lane 0. ``counts`` holds the hot keys with their ``n_rows``, and
@@ -61,6 +64,7 @@ class HotKeys:
 
     key: str
     lane_rows: int
+    total_rows: int
     counts: DataFrame | None = None
 
     @property
@@ -81,14 +85,19 @@ class HotKeys:
         """Copy each row into every lane of its key, to meet the rows that `salt` put there."""
         return self._with_lane(rows, F.explode(F.sequence(F.lit(0), self._n_lanes() - 1)))
 
+    def _width(self) -> int:
+        """The rows to a lane. On huge input lanes widen, which bounds the number of split keys."""
+        return max(self.lane_rows, math.ceil(self.total_rows / _MAX_SPLIT_KEYS))
+
     def _n_lanes(self) -> Column:
-        return F.expr(f"coalesce(ceil(_n_rows / {self.lane_rows}), 1)")
+        return F.expr(f"coalesce(ceil(_n_rows / {self._width()}), 1)")
 
     def _with_lane(self, rows: DataFrame, lane: Column) -> DataFrame:
         if self.counts is None:
             return rows
-        counts = self.counts.withColumnRenamed("n_rows", "_n_rows")
-        return rows.join(counts, self.key, "left").select(*rows.columns, lane.alias(*self.lane))
+        split = self.counts.where(f"n_rows > {self._width()}").toDF(self.key, "_n_rows")
+        joined = rows.join(F.broadcast(split), self.key, "left")
+        return joined.select(*rows.columns, lane.alias(*self.lane))
 
 
 def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how="inner") -> DataFrame:

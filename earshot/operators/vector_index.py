@@ -143,7 +143,7 @@ class VectorIndex:
         demand = probes.groupBy("shard").agg(F.expr("count(*) AS n_rows"))
         n_probes, largest = demand.selectExpr("sum(n_rows)", "max(n_rows)").fillna(0).collect()[0]
         crowded = demand.where(f"n_rows > {lane_rows}") if largest > lane_rows else None
-        hot = HotKeys("shard", lane_rows, crowded)
+        hot = HotKeys("shard", lane_rows, n_probes, crowded)
 
         def grouped(rows: DataFrame) -> GroupedData:
             tasks = sizing.tasks(n_probes * length)

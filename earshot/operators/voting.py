@@ -18,9 +18,9 @@ from earshot.operators.numbering import number_rows
 from earshot.runtime import checkpoint, materialize
 
 # A row is a giant if it casts more votes than a listener usually gets in all, or fills this many
-# lanes. Only the few longest are treated as such, because columns that giants share gain nothing.
+# lanes. Beyond the longest few, giants are counted in full like any other row.
 _GIANT_LANES = 4
-_MAX_GIANTS = 16
+_MAX_GIANTS = 256
 
 # A giant's votes are fetched in blocks of this many.
 _BLOCK = 16
@@ -59,7 +59,8 @@ def tally(
     The pairs in ``barred`` are left out.
 
     A giant row, such as a shared account that is everyone's neighbour, would make all listeners
-    score its whole history. It is counted after the others instead, and only where it can matter.
+    score its whole history. So each listener's longest giant is counted after their other rows,
+    and only where it can matter.
     """
     keys = ["listener", matrix.columns.key]
 
@@ -80,52 +81,57 @@ def tally(
         return count_in_full(ballots)
 
     row, ballots = matrix.rows.key, materialize(ballots)
-    totals = materialize(count_in_full(ballots.join(giants, row, "left_anti")))
+    longest = F.expr(f"max(struct(_length, {row})).{row} AS {row}")
+    deferred = checkpoint(ballots.join(giants, row).groupBy("listener").agg(longest))
+    totals = materialize(count_in_full(ballots.join(deferred, deferred.columns, "left_anti")))
     contested = totals.select(keys) if barred is None else totals.select(keys).union(barred)
-    cells = _giant_cells(matrix, giants, rule.lone_order)
-    late = _giant_votes(matrix, cells, ballots.join(giants, row, "left_semi"), contested, n)
+    cells = _in_blocks(matrix, giants, rule.lone_order)
+    last_ballots = ballots.join(deferred, deferred.columns)
+    late = _giant_votes(matrix, cells, last_ballots, contested, n, turnout)
     return add_up(totals.unionByName(as_votes(late)))
 
 
 def _giants(matrix: SparseMatrix, turnout: Turnout) -> DataFrame | None:
+    """The keys and ``_length`` of the giant rows, if there are any."""
     usual = turnout.n_votes / max(1, turnout.n_listeners)
     limit = min(usual, _GIANT_LANES * matrix.sizing.lane_rows)
     if matrix.rows.largest <= limit:
         return None
-    lengths = matrix.cells.groupBy(matrix.rows.key).count()
-    long_rows = lengths.where(f"count > {max(limit, matrix.rows.largest / _MAX_GIANTS)}")
-    longest = long_rows.orderBy(F.desc("count")).limit(_MAX_GIANTS)
-    return F.broadcast(checkpoint(longest.drop("count")))
+    lengths = matrix.cells.groupBy(matrix.rows.key).agg(F.expr("count(*) AS _length"))
+    longest = lengths.where(f"_length > {limit}").orderBy(F.desc("_length")).limit(_MAX_GIANTS)
+    return F.broadcast(checkpoint(longest))
 
 
-def _giant_cells(matrix: SparseMatrix, giants: DataFrame, lone_order: str) -> DataFrame:
-    """Each giant's cells in numbered blocks: those shared with another giant, then the best."""
+def _in_blocks(matrix: SparseMatrix, giants: DataFrame, lone_order: str) -> DataFrame:
+    """The giants' cells, each giant's cut into numbered blocks with the best columns first."""
     row, column = matrix.rows.key, matrix.columns.key
-    cells = matrix.cells.join(giants, row, "left_semi").selectExpr(
-        "*", f"count(*) OVER (PARTITION BY {column}) = 1 AS _lone", f"{lone_order} AS _order"
-    )
-    placed = number_rows(cells, ["_lone", "_order", column], "_place", per=row)
-    return materialize(placed.withColumn("_block", F.expr(f"_place DIV {_BLOCK}")))
+    cells = matrix.cells.join(giants, row, "left_semi").withColumn("_order", F.expr(lone_order))
+    placed = number_rows(cells, ["_order", column], "_place", per=row)
+    return materialize(placed.selectExpr(*matrix.cells.columns, f"_place DIV {_BLOCK} AS _block"))
 
 
 def _giant_votes(
-    matrix: SparseMatrix, cells: DataFrame, ballots: DataFrame, contested: DataFrame, n: int
+    matrix: SparseMatrix,
+    cells: DataFrame,
+    ballots: DataFrame,
+    contested: DataFrame,
+    n: int,
+    turnout: Turnout,
 ) -> DataFrame:
-    """The giants' ballots, joined to those of their cells that can affect a listener's best ``n``.
+    """Each listener's one last ballot, joined to the cells that can affect their best ``n``.
 
-    These are the cells on columns that are ``contested``, by other votes or a bar, or are shared
-    with another giant. On every other column the giant votes alone, in an order that is the same
-    for all listeners, so only the head of that order is needed: long enough to leave ``n`` columns
-    even if all the contested ones lie in it.
+    These are the cells on columns that are ``contested``, by other votes or a bar. On every other
+    column the giant votes alone, in an order that is the same for all listeners, so only the head
+    of that order is needed: long enough to leave ``n`` even if all contested columns lie in it.
     """
     row, column, small = matrix.rows.key, matrix.columns.key, matrix.broadcast_if_small
-    shared = cells.groupBy(row).agg(F.expr("count_if(NOT _lone) AS _n_shared"))
     others = contested.groupBy("listener").agg(F.expr("count(*) AS _n_contested"))
-    last_block = F.expr(f"(_n_shared + coalesce(_n_contested, 0) + {n}) DIV {_BLOCK}")
-    sized = ballots.join(F.broadcast(shared), row).join(others, "listener", "left")
-    sized = materialize(sized.withColumn("_last_block", last_block))
+    last_block = F.expr(f"(coalesce(_n_contested, 0) + {n}) DIV {_BLOCK}")
+    sized = ballots.join(others, "listener", "left").withColumn("_last_block", last_block)
+    sized = materialize(sized)
 
-    blocks = sized.withColumn("_block", F.expr("explode(sequence(0, _last_block))"))
+    spread = sized.repartition(matrix.sizing.tasks(turnout.n_votes), "listener")
+    blocks = spread.withColumn("_block", F.expr("explode(sequence(0, _last_block))"))
     in_head = blocks.join(small(cells), [row, "_block"])
     in_tail = contested.join(sized, "listener").join(small(cells), [row, column])
     return in_head.unionByName(in_tail.where("_block > _last_block"))

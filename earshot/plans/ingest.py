@@ -41,6 +41,7 @@ def load_ratings_file(spark: SparkSession, ratings_path: str, output: str) -> Da
     Headers are dropped, and other invalid lines go to ``<output>/quarantine``.
     """
     parsed = parse_rating_lines(read_lines(spark, current_folder(spark, ratings_path)))
+    # Lines are parsed once for both outputs, and only the rejected ones need their text kept.
     parsed = materialize(parsed.withColumn("line", F.expr("IF(valid, NULL, line)")))
     loaded = parsed.where("valid").drop("line", "valid")
     return _store(loaded, parsed.where(F.col("line") != HEADER), "ratings", output)
@@ -61,9 +62,8 @@ def prepare_ratings_job(spark: SparkSession, log_path: str, output: str) -> Prep
     The dictionaries behind its ids go to ``<output>/ids``. The report is published last, at
     ``<output>/report``, and so marks the job as finished.
     """
-    plays = read_play_log(spark, log_path)
-    source = filesystem.fingerprint(plays)
-    rated, ids = prepare_ratings(plays)
+    source = filesystem.fingerprint(spark, log_path)
+    rated, ids = prepare_ratings(read_play_log(spark, log_path))
     ratings_folder, n_rows, _ = in_parallel(
         spark,
         lambda: write_ratings(rated, f"{output}/ratings"),
@@ -79,7 +79,7 @@ def prepare_ratings_job(spark: SparkSession, log_path: str, output: str) -> Prep
 def prepare_if_stale(spark: SparkSession, log_path: str, output: str) -> Preparation:
     """Run `prepare_ratings_job` unless it has already finished on these very log files."""
     report = read_record(spark, f"{output}/report")
-    if report and report["source"] == filesystem.fingerprint(read_lines(spark, log_path)):
+    if report and report["source"] == filesystem.fingerprint(spark, log_path):
         log.info("The ratings at %s are up to date", report["ratings_folder"])
         return Preparation(**report)
     return prepare_ratings_job(spark, log_path, output)

@@ -31,10 +31,6 @@ from earshot.sources.table import publish, publish_record, read_published, read_
 log = logging.getLogger(__name__)
 
 
-def _read_rated(spark: SparkSession, ratings_path: str) -> DataFrame:
-    return materialize(read_ratings(spark, ratings_path).drop("row_id", "play_count"))
-
-
 def _selection(user_id: int | None) -> list[int] | None:
     return None if user_id is None else [user_id]
 
@@ -52,7 +48,7 @@ def knn_recommend_job(
     The model learns from 70% of the ratings. Its error on the rest, for 10 to 120 neighbours, goes
     to ``<output>/holdout_error``, and the result to ``<output>/recommendations``.
     """
-    rated = _read_rated(spark, ratings_path)
+    rated = read_ratings(spark, ratings_path)
     train, test = split_ratings(materialize(current_ratings(rated, "line_no")), seed=seed)
     matrix = SparseMatrix.of(train)
     neighbors = materialize(top_neighbors(matrix, max_neighbors))
@@ -81,7 +77,7 @@ def als_recommend_job(
     Under ``output`` it publishes the sizes of the input as ``report``, then ``training_error``,
     ``model`` and ``recommendations``. Training resumes where a stopped run left off.
     """
-    rated = _read_rated(spark, ratings_path)
+    rated = read_ratings(spark, ratings_path)
     matrix = SparseMatrix.of(current_ratings(rated, "line_no"))
     sizes = {"n_rows": rated.count(), "n_users": matrix.rows.size, "n_tracks": matrix.columns.size}
     publish_record(spark, f"{output}/report", sizes)

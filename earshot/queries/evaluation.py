@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import evaluation
-from earshot.operators.factors import als_recommend
+from earshot.operators.als import als_fit
+from earshot.operators.factors import als_recommend, als_recommend_new
 from earshot.operators.genres import genre_agreement
-from earshot.operators.knn import knn_predict, knn_recommend, top_neighbors
-from earshot.operators.matrix import SparseMatrix
-from earshot.operators.plays import implicit_ratings
+from earshot.operators.knn import knn_predict, knn_recommend, recommend_unplayed, top_neighbors
 from earshot.queries import inputs
 from earshot.runtime import materialize
 
@@ -44,6 +43,12 @@ def knn_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.ranking_quality(lists, test)
 
 
+def als_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of the factor model's five-track lists against held-out tracks."""
+    train, test = inputs.holdout(spark, data_dir)
+    return evaluation.ranking_quality(als_recommend_new(als_fit(train).model, train.cells), test)
+
+
 def als_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zero-filled model's hold-out error for two ranks and two regularisation strengths."""
     train, test = inputs.holdout(spark, data_dir)
@@ -71,9 +76,7 @@ def recommendation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_month_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommend from the plays before the last month, and mark what was then played."""
     history, future = inputs.backtest_plays(spark, data_dir)
-    matrix = SparseMatrix.of(implicit_ratings(history, "track_key"), "user_key", "track_key")
-    lists = knn_recommend(matrix, top_neighbors(matrix), exclude_seen=True)
-    return evaluation.mark_played(lists.select("user_key", "rank", "track_key", "score"), future)
+    return evaluation.mark_played(recommend_unplayed(history, "track_key"), future)
 
 
 def genre_agreement_knn(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from earshot.runtime import materialize
 from earshot.sources.datasets import read_table
 from earshot.sources.replay import replay_lines, restore_lines
 
-# Backtests learn from the plays before this time and are judged on those from then on.
+# Backtests learn from the plays before this time and are scored on those from then on.
 BACKTEST_START = "TIMESTAMP_NTZ '2024-06-01 00:00:00'"
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import knn, popularity, similarity
 from earshot.operators.factors import rerank
-from earshot.operators.matrix import SparseMatrix
-from earshot.operators.plays import implicit_ratings
 from earshot.operators.ratings import apply_updates, attach_names, track_names
 from earshot.plans import recommend, refresh
 from earshot.queries import inputs
@@ -98,10 +96,7 @@ def item_knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def artist_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unplayed artists for each listener, from the plays of similar listeners."""
-    rated = implicit_ratings(read_table(spark, data_dir, "plays"), "artist_key")
-    matrix = SparseMatrix.of(rated, "user_key", "artist_key")
-    lists = knn.knn_recommend(matrix, knn.top_neighbors(matrix), exclude_seen=True)
-    return lists.select("user_key", "rank", "artist_key", "score")
+    return knn.recommend_unplayed(read_table(spark, data_dir, "plays"), "artist_key")
 
 
 def hybrid_recommend(spark: SparkSession, data_dir: str) -> DataFrame:

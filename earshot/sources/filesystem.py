@@ -5,12 +5,11 @@ They go through Hadoop, so a path may be local, on HDFS or in an object store.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def _open(spark: SparkSession, path: str):
@@ -73,12 +72,8 @@ def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
     system.setTimes(location, milliseconds, -1)
 
 
-def fingerprint(rows: DataFrame) -> str:
-    """A digest of the names, sizes and change times of the files that ``rows`` is read from."""
-    spark = rows.sparkSession
-    digest = hashlib.sha256()
-    for file in sorted(rows.inputFiles()):
-        system, location = _open(spark, spark._jvm.java.net.URI(file))
-        status = system.getFileStatus(location)
-        digest.update(f"{file}\t{status.getLen()}\t{status.getModificationTime()}\n".encode())
-    return digest.hexdigest()[:16]
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and change times of the files at ``path``. None is opened."""
+    files = spark.read.format("binaryFile").load(path)
+    digest = "hex(coalesce(bit_xor(xxhash64(path, length, modificationTime)), 0))"
+    return files.selectExpr(digest).collect()[0][0]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from earshot.operators.numbering import number_runs
+from earshot.runtime import materialize
 
 _LINE = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
 
@@ -24,17 +26,20 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return reader.text(folder, lineSep="\n").selectExpr(_LINE)
 
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``line`` with its ``line_no`` across all files, taken in the order of their names.
+def read_numbered_lines(
+    spark: SparkSession, path: str, parse: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
+    """Each line with its ``line_no`` across all files, taken in the order of their names.
 
-    Large files are still read in parallel splits.
+    Large files are still read in parallel splits. The result is stored, so it is cheap to read
+    again. ``parse`` may replace ``line`` by other columns before that, but must keep every row.
     """
+    split = ["_file", "_offset"]
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         _LINE, "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset"
     )
-    return number_runs(lines, ["_file", "_offset"], "line_no", _reading_order).select(
-        "line_no", "line"
-    )
+    numbered = number_runs(parse(lines), split, "line_no", _reading_order, store=materialize)
+    return numbered.select("line_no", *numbered.drop("line_no", *split).columns)
 
 
 def _reading_order(split: Row) -> tuple:

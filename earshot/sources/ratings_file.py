@@ -56,8 +56,9 @@ def read_ratings(spark: SparkSession, path: str) -> DataFrame:
 
     ``path`` names files, or an output of `write_ratings`, of which the latest version is read.
     """
-    lines = read_numbered_lines(spark, current_folder(spark, path))
-    return parse_rating_lines(lines).where("valid").drop("line", "valid")
+    folder = current_folder(spark, path)
+    rows = read_numbered_lines(spark, folder, lambda lines: parse_rating_lines(lines).drop("line"))
+    return rows.where("valid").drop("valid")
 
 
 def write_ratings(rated: DataFrame, path: str) -> str:

@@ -116,4 +116,6 @@ class Table:
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in self.schema.names if name not in self.key]
-        return rows.groupBy(*self.key).agg(*[F.expr(f"max_by({v}, _step) AS {v}") for v in values])
+        newest = [F.expr(f"max_by({name}, _step) AS {name}") for name in values]
+        # A lookup leaves rows partitioned by part of the key, with a hot listener all in one task.
+        return rows.repartition(*self.key).groupBy(*self.key).agg(*newest)

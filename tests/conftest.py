@@ -4,13 +4,15 @@ import pytest
 
 from earshot.session import build_session, session_settings
 from tests.support import odd_tables
+from tests.support.batch import run_selected
 from tests.support.frames import CLUSTER_SETTINGS
 
 
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A second attempt for each task lets a test fail the first.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
@@ -48,9 +50,19 @@ def empty_dir(tmp_path_factory):
     return odd_tables.write({}, tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "odd"])
-def data_dir(request):
-    """The sample tables with ordinary plans, then the odd tables with the plans for large data."""
-    if request.param == "odd":
-        request.getfixturevalue("at_scale")
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture
+def data_dir(request, dataset):
+    return request.getfixturevalue(f"{dataset}_dir")
+
+
+@pytest.fixture(scope="session")
+def finished_queries():
+    return {}
+
+
+@pytest.fixture
+def result(request, spark, finished_queries, query, dataset, data_dir):
+    """What the query returned; see `tests.support.batch.result_of`."""
+    if dataset not in finished_queries:
+        finished_queries[dataset] = run_selected(spark, request.session.items, dataset, data_dir)
+    return finished_queries[dataset][query].result()

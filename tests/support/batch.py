@@ -1,11 +1,35 @@
-"""Running a module's queries side by side, since on small tables each leaves most cores idle."""
+"""Running the queries under test side by side, since on small tables each leaves cores idle."""
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 
-def run_selected(request, parameter, run):
-    """A finished future of ``run(value)`` for each value of a parameter in the selected tests."""
-    items = [item for item in request.session.items if item.module is request.module]
-    values = dict.fromkeys(item.callspec.params[parameter] for item in items)
-    with ThreadPoolExecutor(6) as pool:
-        return {value: pool.submit(run, value) for value in values}
+from earshot.runtime import checkpoint
+from earshot.session import session_settings
+from tests.support.frames import CLUSTER_SETTINGS
+
+
+def result_of(*queries, on=("sample", "odd")):
+    """Give a test each query's ``result`` on each dataset, and the dataset's ``data_dir``."""
+    cases = [
+        pytest.param(query, dataset, id=f"{query.__name__}-{dataset}")
+        for dataset in on
+        for query in queries
+    ]
+    return pytest.mark.parametrize("query, dataset", cases)
+
+
+def run_selected(spark, tests, dataset, data_dir):
+    """A finished future for each query that the tests want on a dataset.
+
+    On the odd tables, queries take the plans that are meant for large data.
+    """
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    queries = dict.fromkeys(case["query"] for case in cases if case["dataset"] == dataset)
+
+    def run(query):
+        return checkpoint(query(spark, data_dir))
+
+    settings = CLUSTER_SETTINGS if dataset == "odd" else {}
+    with session_settings(spark, settings), ThreadPoolExecutor(6) as pool:
+        return {query: pool.submit(run, query) for query in queries}

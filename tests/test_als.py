@@ -3,15 +3,18 @@
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import TaskContext
 
 from earshot.operators.als import AlsSettings, als_fit
 from earshot.operators.factors import als_recommend
+from earshot.operators.linalg import Multiplier
 from earshot.operators.matrix import SparseMatrix
 from earshot.plans.training import train_zero_filled
 from earshot.queries import evaluation, factors, inputs_sql, neighbors_sql, ratings_sql, streams
-from earshot.runtime import small_frame
+from earshot.runtime import checkpoint, small_frame
 from earshot.sources.models import load_model
 from tests.support import dense
+from tests.support.batch import result_of
 from tests.support.failures import finished_writes, stop_at
 from tests.support.frames import CELLS, rows, sql_result, vectors
 
@@ -48,32 +51,35 @@ def test_more_factors_than_the_matrix_has_rows(spark):
     assert_allclose(fit.errors, errors, rtol=1e-7)
 
 
-def test_factors(spark, data_dir):
+@result_of(factors.als_fit)
+def test_factors(result, data_dir):
     matrix, x, y, _ = fitted(dense.view(data_dir, "cells"))
-    entries = factors.als_fit(spark, data_dir)
-    assert_entries(entries.where("side = 'user'"), "id", matrix.users, x)
-    assert_entries(entries.where("side = 'track'"), "id", matrix.tracks, y)
+    assert_entries(result.where("side = 'user'"), "id", matrix.users, x)
+    assert_entries(result.where("side = 'track'"), "id", matrix.tracks, y)
 
 
-def test_training_curve(spark, sample_dir):
-    errors = fitted(dense.view(sample_dir, "cells"))[-1]
+@result_of(factors.als_training_curve, on=["sample"])
+def test_training_curve(result, data_dir):
+    errors = fitted(dense.view(data_dir, "cells"))[-1]
     expected = [(i, error, np.mean(errors)) for i, error in enumerate(errors, start=1)]
-    assert_allclose(rows(factors.als_training_curve(spark, sample_dir)), expected, rtol=1e-10)
+    assert_allclose(rows(result), expected, rtol=1e-10)
 
 
-def test_training_stops_once_the_error_settles(spark, sample_dir):
-    errors = np.array(fitted(dense.view(sample_dir, "cells"), iterations=30)[-1])
+@result_of(factors.als_fit_until_converged, on=["sample"])
+def test_training_stops_once_the_error_settles(result, data_dir):
+    errors = np.array(fitted(dense.view(data_dir, "cells"), iterations=30)[-1])
     last = np.flatnonzero(np.abs(np.diff(errors)) <= 1e-4 * errors[:-1])[0] + 2
     expected = [(i, errors[i - 1], i == last) for i in range(1, last + 1)]
-    assert_allclose(rows(factors.als_fit_until_converged(spark, sample_dir)), expected, rtol=1e-10)
+    assert_allclose(rows(result), expected, rtol=1e-10)
 
 
-def test_warm_retraining(spark, odd_dir):
-    matrix = dense.matrix(dense.view(odd_dir, "updated"))
-    start = dense.aligned(*dense.saved_vectors(odd_dir, "track"), matrix.tracks)
+@result_of(factors.als_warm_retrain, on=["odd"])
+def test_warm_retraining(result, data_dir):
+    matrix = dense.matrix(dense.view(data_dir, "updated"))
+    start = dense.aligned(*dense.saved_vectors(data_dir, "track"), matrix.tracks)
     errors = dense.als(matrix.ratings, start)[-1]
     expected = [(i, error, *matrix.ratings.shape) for i, error in enumerate(errors, start=1)]
-    assert_allclose(rows(factors.als_warm_retrain(spark, odd_dir)), expected, rtol=1e-10)
+    assert_allclose(rows(result), expected, rtol=1e-10)
 
 
 def test_a_stopped_fit_resumes_and_other_ratings_start_afresh(spark, tmp_path):
@@ -96,29 +102,46 @@ def test_a_stopped_fit_resumes_and_other_ratings_start_afresh(spark, tmp_path):
     assert_allclose(train_zero_filled(other, str(tmp_path), settings).errors, errors, rtol=1e-7)
 
 
-def test_solving_for_listeners(spark, data_dir):
+def test_a_repeated_task_is_counted_once(spark):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost on purpose")
+
+    def store(table):
+        return checkpoint(table.mapInArrow(fail_first_attempt, table.schema))
+
+    ones = vectors(spark, "track_id", range(3), np.ones((3, 1)))
+    with Multiplier(SparseMatrix.of(small_frame(spark, TWO_BY_THREE, CELLS)), 1) as multiply:
+        product = multiply(ones, np.eye(1), store)
+    assert rows(product.table) == [(0, [8.0]), (1, [5.0])]
+    assert product.gram.item() == 8**2 + 5**2
+
+
+@result_of(factors.solve_user_factors)
+def test_solving_for_listeners(result, data_dir):
     tracks, y = dense.saved_vectors(data_dir, "track")
     matrix = dense.matrix(dense.view(data_dir, "cells"), tracks=tracks)
     expected = dense.ridge(matrix.ratings, y, 0.001 * len(matrix.users))
-    assert_entries(factors.solve_user_factors(spark, data_dir), "user_id", matrix.users, expected)
+    assert_entries(result, "user_id", matrix.users, expected)
 
 
-def test_folding_in_tracks(spark, data_dir):
+@result_of(factors.fold_in_new_tracks)
+def test_folding_in_tracks(result, data_dir):
     users, x = dense.saved_vectors(data_dir, "user")
     matrix = dense.matrix(dense.view(data_dir, "cells"), users=users)
     is_new = ~np.isin(matrix.tracks, dense.saved_vectors(data_dir, "track")[0])
     expected = dense.ridge(matrix.ratings.T, x, 0.001 * len(matrix.tracks))
-    found = factors.fold_in_new_tracks(spark, data_dir)
-    assert_entries(found, "track_id", matrix.tracks[is_new], expected[is_new])
+    assert_entries(result, "track_id", matrix.tracks[is_new], expected[is_new])
 
 
-def test_folding_in_listeners_from_a_stream(spark, data_dir):
+@result_of(streams.stream_fold_in_users)
+def test_folding_in_listeners_from_a_stream(result, data_dir):
     tracks, y = dense.saved_vectors(data_dir, "track")
     touched = np.unique(dense.view(data_dir, "latest").user_id)
     matrix = dense.matrix(dense.view(data_dir, "updated"), touched, tracks)
     penalty = 0.001 * dense.view(data_dir, "cells").user_id.nunique()
-    found = streams.stream_fold_in_users(spark, data_dir)
-    assert_entries(found, "user_id", touched, dense.ridge(matrix.ratings, y, penalty))
+    assert_entries(result, "user_id", touched, dense.ridge(matrix.ratings, y, penalty))
 
 
 def best_named_tracks(data_dir, *definitions):
@@ -131,17 +154,19 @@ def best_named_tracks(data_dir, *definitions):
     return users, tracks, (x * y[best]).sum(axis=1)
 
 
-def test_job_from_a_ratings_file(spark, data_dir):
+@result_of(factors.als_recommend_job)
+def test_job_from_a_ratings_file(result, data_dir):
     users, tracks, scores = best_named_tracks(data_dir, ratings_sql.FILE_ROWS)
-    found = rows(factors.als_recommend_job(spark, data_dir))
+    found = rows(result)
     assert [row[:3] for row in found] == list(zip(users.user_id, tracks.track_id, tracks.song))
     assert_allclose([row[3] for row in found], scores, atol=1e-10)
 
 
-def test_chain_from_play_logs(spark, sample_dir):
+@result_of(factors.play_log_to_als_recs, on=["sample"])
+def test_chain_from_play_logs(result, data_dir):
     definitions = inputs_sql.PARSED_LOG, inputs_sql.numbered("logged")
-    users, tracks, scores = best_named_tracks(sample_dir, *definitions)
-    found = rows(factors.play_log_to_als_recs(spark, sample_dir))
+    users, tracks, scores = best_named_tracks(data_dir, *definitions)
+    found = rows(result)
     assert [row[:3] for row in found] == list(zip(users.user_key, tracks.track_key, tracks.song))
     assert_allclose([row[3] for row in found], scores, atol=1e-10)
 
@@ -153,24 +178,38 @@ def holdout_errors(data_dir, **settings):
     return test.rating - (users * dense.aligned(matrix.tracks, y, test.track_id)).sum(axis=1)
 
 
-def test_parameter_sweep(spark, odd_dir):
+@result_of(evaluation.als_parameter_sweep, on=["odd"])
+def test_parameter_sweep(result, data_dir):
     grid = [(5, 1e-5), (5, 1e-3), (15, 1e-5), (15, 1e-3)]
     expected = [
-        (trial, rank, reg, dense.rmse(holdout_errors(odd_dir, rank=rank, reg=reg)))
+        (trial, rank, reg, dense.rmse(holdout_errors(data_dir, rank=rank, reg=reg)))
         for trial, (rank, reg) in enumerate(grid, start=1)
     ]
-    assert_allclose(rows(evaluation.als_parameter_sweep(spark, odd_dir)), expected, rtol=1e-10)
+    assert_allclose(rows(result), expected, rtol=1e-10)
+
+
+@result_of(evaluation.als_ranking_quality, on=["odd"])
+def test_ranking_quality(result, data_dir):
+    matrix, x, y, _ = fitted(dense.view(data_dir, "train"))
+    best = matrix.tracks[dense.best_columns(np.where(matrix.rated, -np.inf, x @ y.T), 5)]
+    lists = dict(zip(matrix.users, best))
+    expected = []
+    for user, held_out in dense.view(data_dir, "test").groupby("user_id").track_id:
+        hits = held_out.isin(lists.get(user, [])).sum()
+        expected.append((user, len(held_out), hits, hits / 5, hits / len(held_out)))
+    assert rows(result) == expected
 
 
-def test_model_comparison(spark, sample_dir):
-    knn = sql_result(neighbors_sql.HELD_OUT_PREDICTIONS, sample_dir).to_pandas()
-    means = dense.view(sample_dir, "train").groupby("user_id").rating.mean()
+@result_of(evaluation.compare_models_holdout, on=["sample"])
+def test_model_comparison(result, data_dir):
+    knn = sql_result(neighbors_sql.HELD_OUT_PREDICTIONS, data_dir).to_pandas()
+    means = dense.view(data_dir, "train").groupby("user_id").rating.mean()
     errors = {
-        "als": holdout_errors(sample_dir),
+        "als": holdout_errors(data_dir),
         "knn": knn.rating - knn.prediction,
         "user_mean": knn.rating - knn.user_id.map(means).fillna(0),
     }
-    found = rows(evaluation.compare_models_holdout(spark, sample_dir))
+    found = rows(result)
     assert [row[0] for row in found] == list(errors)
     expected = [(len(e), dense.rmse(e), np.abs(e).mean()) for e in errors.values()]
     assert_allclose([row[1:] for row in found], expected, rtol=1e-10)

@@ -1,9 +1,7 @@
 """Every query runs on tables without rows."""
 
-import pytest
-
 from earshot.cli import available_queries
-from tests.support.batch import run_selected
+from tests.support.batch import result_of
 
 # Reports keep their shape: one row in all, or one for each setting or model compared.
 FIXED_ROWS = {
@@ -19,15 +17,9 @@ FIXED_ROWS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, empty_dir):
-    queries = available_queries()
-    return run_selected(request, "name", lambda name: queries[name](spark, empty_dir).collect())
-
-
-@pytest.mark.parametrize("name", available_queries())
-def test_query_on_empty_tables(results, name):
-    result = results[name].result()
-    assert len(result) == FIXED_ROWS.get(name, 0)
-    for row in result:
+@result_of(*available_queries().values(), on=["empty"])
+def test_query_on_empty_tables(result, query):
+    found = result.collect()
+    assert len(found) == FIXED_ROWS.get(query.__name__, 0)
+    for row in found:
         assert all(value is None for column, value in row.asDict().items() if "rmse" in column)

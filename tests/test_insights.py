@@ -11,6 +11,7 @@ from earshot.operators.spectrum import singular_values
 from earshot.queries import inputs, inputs_sql, insights
 from earshot.runtime import small_frame
 from tests.support import dense
+from tests.support.batch import result_of
 from tests.support.frames import CELLS, rows, sql_result
 
 
@@ -21,10 +22,11 @@ def keyed_plays(data_dir):
     return sql_result(sql, data_dir).to_pandas().dropna()
 
 
-def test_dataset_estimates(spark, data_dir):
+@result_of(insights.approx_dataset_stats)
+def test_dataset_estimates(result, data_dir):
     plays = keyed_plays(data_dir)
     periods = {"all": plays, **dict(list(plays.groupby("period")))}
-    found = rows(insights.approx_dataset_stats(spark, data_dir))
+    found = rows(result)
     assert [row[0] for row in found] == sorted(periods)
     for period, n_plays, *estimates in found:
         keys = periods[period][["user_key", "track_key"]]
@@ -33,21 +35,23 @@ def test_dataset_estimates(spark, data_dir):
         assert estimates == pytest.approx(exact, rel=0.03)
 
 
-def test_audience_estimates(spark, data_dir):
+@result_of(insights.approx_track_audience)
+def test_audience_estimates(result, data_dir):
     exact = keyed_plays(data_dir).groupby("track_key").user_key.agg(["size", "nunique"])
-    keys, n_plays, n_listeners = zip(*rows(insights.approx_track_audience(spark, data_dir)))
+    keys, n_plays, n_listeners = zip(*rows(result))
     assert (list(keys), list(n_plays)) == (list(exact.index), list(exact["size"]))
     assert_allclose(n_listeners, exact["nunique"], rtol=0.03)
 
 
-def test_quantile_estimates(spark, data_dir):
+@result_of(insights.approx_play_count_quantiles)
+def test_quantile_estimates(result, data_dir):
     cells = keyed_plays(data_dir).groupby(["user_key", "track_key"]).size()
     measures = {
         "plays_per_cell": cells,
         "tracks_per_user": cells.groupby("user_key").size(),
         "users_per_track": cells.groupby("track_key").size(),
     }
-    found = rows(insights.approx_play_count_quantiles(spark, data_dir))
+    found = rows(result)
     assert [row[:2] for row in found] == [(m, p) for m in measures for p in (25, 50, 75, 90, 99)]
     for measure, percentile, n, value in found:
         values, slack = measures[measure], 0.002 * n + 1
@@ -56,10 +60,11 @@ def test_quantile_estimates(spark, data_dir):
         assert first - slack <= n * percentile / 100 <= last + slack
 
 
-def test_spectrum(spark, data_dir):
+@result_of(insights.rating_matrix_spectrum)
+def test_spectrum(result, data_dir):
     ratings = dense.matrix(dense.view(data_dir, "cells")).ratings
     exact = np.sqrt(np.linalg.eigvalsh(ratings @ ratings.T)[::-1][:15])
-    components, values = zip(*rows(insights.rating_matrix_spectrum(spark, data_dir)))
+    components, values = zip(*rows(result))
     assert list(components) == list(range(1, 16))
     assert list(values) == sorted(values, reverse=True)
     assert_allclose(values, exact, rtol=0.025)
@@ -85,11 +90,12 @@ def test_communities_follow_long_chains(spark):
     assert rows(found) == sorted((i, min(group), len(group)) for group in groups for i in group)
 
 
-def test_taste_clusters_are_compact(spark, data_dir):
+@result_of(insights.taste_clusters)
+def test_taste_clusters_are_compact(result, data_dir):
     users, x = dense.saved_vectors(data_dir, "user")
     users, x = users[x.any(axis=1)], x[x.any(axis=1)]
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    found_users, clusters = map(np.array, zip(*rows(insights.taste_clusters(spark, data_dir))))
+    found_users, clusters = map(np.array, zip(*rows(result)))
     assert list(found_users) == list(users) and set(clusters) == set(range(10))
 
     centres = np.array([x[clusters == cluster].mean(axis=0) for cluster in range(10)])
@@ -110,20 +116,21 @@ def tagged_tracks(data_dir):
     return tracks[is_training], tracks[~is_training].sort_values("track_id")
 
 
-def test_every_untagged_or_held_out_track_gets_a_known_genre(spark, odd_dir, at_scale):
-    training, asked = tagged_tracks(odd_dir)
-    found = rows(insights.infer_track_genres(spark, odd_dir))
+@result_of(insights.infer_track_genres, on=["odd"])
+def test_every_untagged_or_held_out_track_gets_a_known_genre(result, data_dir):
+    training, asked = tagged_tracks(data_dir)
+    found = rows(result)
     assert [row[:2] for row in found] == list(zip(asked.track_id, asked.tagged))
     assert {row[2] for row in found} <= set(training.genres.explode())
 
 
-def test_inferred_genres_beat_the_commonest_genre(spark, sample_dir):
-    training, asked = tagged_tracks(sample_dir)
+@result_of(insights.infer_track_genres, on=["sample"])
+def test_inferred_genres_beat_the_commonest_genre(spark, result, data_dir):
+    training, asked = tagged_tracks(data_dir)
     held_out, commonest = asked[asked.tagged], training.genres.explode().mode()[0]
-    inferred = insights.infer_track_genres(spark, sample_dir)
-    guesses = [genre for _, _, genre in rows(inferred.where("held_out"))]
+    guesses = [genre for _, _, genre in rows(result.where("held_out"))]
 
     accuracy = np.mean([guess in genres for guess, genres in zip(guesses, held_out.genres)])
     assert accuracy >= np.mean([commonest in genres for genres in held_out.genres]) + 0.4
-    reported = genre_accuracy(inferred, inputs.genres(spark, sample_dir))
+    reported = genre_accuracy(result, inputs.genres(spark, data_dir))
     assert rows(reported) == [(len(held_out), pytest.approx(accuracy))]

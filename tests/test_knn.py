@@ -15,6 +15,7 @@ from earshot.queries import evaluation, factors_sql, neighbors, neighbors_sql
 from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
 from tests.support import dense, odd_tables
+from tests.support.batch import result_of
 from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows, sql_result
 
 HISTORIES = {
@@ -110,7 +111,8 @@ def test_approximate_neighbours_hold_most_true_ones(spark, sample_dir, hit_from)
     assert_allclose(both.similarity_x, both.similarity_y)
 
 
-def test_blend_is_the_least_squares_fit(spark, data_dir):
+@result_of(evaluation.blend_predictions)
+def test_blend_is_the_least_squares_fit(result, data_dir):
     knn, als = (
         sql_result(sql, data_dir).to_pandas()
         for sql in (neighbors_sql.HELD_OUT_PREDICTIONS, factors_sql.MODEL_PREDICTIONS)
@@ -119,7 +121,7 @@ def test_blend_is_the_least_squares_fit(spark, data_dir):
     design = np.column_stack([np.ones(len(both)), both.prediction_x, both.prediction_y])
     weights = np.linalg.lstsq(design, both.rating)[0]
     errors = dense.rmse(both.rating - both.prediction_x), dense.rmse(both.rating - design @ weights)
-    found = rows(evaluation.blend_predictions(spark, data_dir))
+    found = rows(result)
     assert_allclose(found, [(len(both), *weights, *errors)], rtol=1e-9)
 
 

@@ -3,14 +3,15 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.operators.factors import als_predict
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.plays import bin_ratings
 from earshot.operators.similarity import similar_pairs
-from earshot.operators.skew import Sizing
+from earshot.operators.skew import HotKeys, Sizing
 from earshot.queries import evaluation, factors, neighbors, preparation, ratings
-from earshot.runtime import materialize
+from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
 from tests.support.frames import executed_plan, rank_one_model, rows
 
@@ -72,6 +73,21 @@ def test_lanes_bound_the_rows_of_a_hot_key(one_hot_listener):
     assert rows(lanes, "count")[-1][0] < 1.1 * matrix.sizing.lane_rows
 
 
+def test_lanes_of_a_hot_key_reach_different_tasks(spark, one_hot_listener, at_scale):
+    matrix = SparseMatrix.of(one_hot_listener)
+    hot = matrix.rows.hot
+    lanes = hot.salt(matrix.cells, by="track_id").groupBy(*hot.columns).count()
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        loads = rows(lanes.groupBy(F.spark_partition_id()).sum("count"), "sum(count)")
+    assert loads[-1][0] < matrix.n_cells / 6
+
+
+def test_lanes_widen_on_huge_input_so_that_few_keys_are_split(spark):
+    counts = small_frame(spark, [(1, 5000), (2, 2_500_000)], "track_id bigint, n_rows bigint")
+    hot = HotKeys("track_id", lane_rows=2048, total_rows=10**12, counts=counts)
+    assert rows(hot.replicate(counts.select("track_id"))) == [(1, 0), (2, 0), (2, 1), (2, 2)]
+
+
 def test_a_universal_hit_does_not_pair_its_audience(spark):
     """Pairing 200,000 listeners would take twenty billion rows."""
     fans = spark.range(200_000).selectExpr("id AS user_id", "0L AS track_id", "1 AS rating")

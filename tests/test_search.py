@@ -14,6 +14,7 @@ from earshot.operators.search import best_products, closest_directions
 from earshot.queries import factors
 from earshot.runtime import small_frame
 from tests.support import dense
+from tests.support.batch import result_of
 from tests.support.frames import rows, vectors
 
 
@@ -58,21 +59,23 @@ def test_best_products_are_exact(spark, at_scale, catalogue, penalty):
     assert_allclose(rows(found), expected, atol=1e-12)
 
 
-def test_quick_search_finds_nearly_all_best_tracks(spark, data_dir):
+@result_of(factors.approx_als_recommend)
+def test_quick_search_finds_nearly_all_best_tracks(result, data_dir):
     (users, x), (tracks, y) = (dense.saved_vectors(data_dir, side) for side in ("user", "track"))
     rated = dense.matrix(dense.view(data_dir, "cells"), users, tracks).rated
     scores = np.where(rated, -np.inf, x @ y.T)
-    found = factors.approx_als_recommend(spark, data_dir).toArrow().to_pandas()
+    found = result.toArrow().to_pandas()
     assert_mostly_best(found, scores, users, tracks, n=5, share=0.95)
 
 
-def test_similar_tracks_are_nearly_all_the_closest(spark, data_dir):
+@result_of(factors.approx_similar_tracks)
+def test_similar_tracks_are_nearly_all_the_closest(result, data_dir):
     tracks, y = dense.saved_vectors(data_dir, "track")
     tracks, y = tracks[y.any(axis=1)], y[y.any(axis=1)]
     y /= np.linalg.norm(y, axis=1, keepdims=True)
     cosines = y @ y.T
     np.fill_diagonal(cosines, -np.inf)
-    found = factors.approx_similar_tracks(spark, data_dir).toArrow().to_pandas()
+    found = result.toArrow().to_pandas()
     assert_mostly_best(found, cosines, tracks, tracks, n=10, share=0.9)
 
 

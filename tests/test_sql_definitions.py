@@ -1,7 +1,5 @@
 """Every query that has a definition in SQL returns exactly what the definition does."""
 
-import pytest
-
 from earshot.queries import (
     evaluation,
     evaluation_sql,
@@ -18,9 +16,8 @@ from earshot.queries import (
     streams,
     streams_sql,
 )
-from earshot.session import session_settings
-from tests.support.batch import run_selected
-from tests.support.frames import CLUSTER_SETTINGS, assert_same_rows, sql_result
+from tests.support.batch import result_of
+from tests.support.frames import assert_same_rows, sql_result
 
 DEFINITIONS = {
     preparation.load_play_log: preparation_sql.LOADED_PLAYS,
@@ -87,20 +84,8 @@ DEFINITIONS = {
 }
 
 
-@pytest.fixture(scope="module", params=["sample", "odd"])
-def comparisons(request, spark):
-    """The sample tables with ordinary plans, then the odd tables with the plans for large data."""
-    data_dir = request.getfixturevalue(f"{request.param}_dir")
-
-    def compare(query):
-        expected = sql_result(DEFINITIONS[query], data_dir)
-        assert len(expected) > 0
-        assert_same_rows(query(spark, data_dir), expected)
-
-    with session_settings(spark, CLUSTER_SETTINGS if request.param == "odd" else {}):
-        return run_selected(request, "query", compare)
-
-
-@pytest.mark.parametrize("query", DEFINITIONS, ids=lambda query: query.__name__)
-def test_query_matches_its_definition(comparisons, query):
-    comparisons[query].result()
+@result_of(*DEFINITIONS)
+def test_query_matches_its_definition(result, query, data_dir):
+    expected = sql_result(DEFINITIONS[query], data_dir)
+    assert len(expected) > 0
+    assert_same_rows(result, expected)

@@ -21,6 +21,7 @@ from earshot.streaming.serving import (
     merge_feeds,
 )
 from tests.support import dense
+from tests.support.batch import result_of
 from tests.support.failures import stop_at
 from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows, sql_result
 
@@ -159,10 +160,10 @@ def test_live_answers_follow_the_updates_so_far(spark, odd_dir, tmp_path):
         assert_same_rows(answers.where(requests), live_answers(odd_dir, ratings, requests))
 
 
-def test_live_query_answers_every_request_once(spark, odd_dir, at_scale):
-    answers = streams.stream_live_knn_recs(spark, odd_dir)
-    requests = read_table(spark, odd_dir, "rec_requests").distinct()
-    assert rows(answers.where("coalesce(rank, 1) = 1"), *requests.columns) == rows(requests)
+@result_of(streams.stream_live_knn_recs, on=["odd"])
+def test_live_query_answers_every_request_once(spark, result, data_dir):
+    requests = read_table(spark, data_dir, "rec_requests").distinct()
+    assert rows(result.where("coalesce(rank, 1) = 1"), *requests.columns) == rows(requests)
 
     in_last_batch = "requested_at >= '2024-07-18'"
-    assert_same_rows(answers.where(in_last_batch), live_answers(odd_dir, "updated", in_last_batch))
+    assert_same_rows(result.where(in_last_batch), live_answers(data_dir, "updated", in_last_batch))

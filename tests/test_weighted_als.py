@@ -1,4 +1,4 @@
-"""The rated-cells and implicit-feedback models, judged by their fit and held-out accuracy."""
+"""The rated-cells and implicit-feedback models: their fit and held-out accuracy."""
 
 import numpy as np
 
@@ -7,15 +7,16 @@ from earshot.operators.weighted_als import Baseline, BiasedModel
 from earshot.queries import factors
 from earshot.runtime import small_frame
 from tests.support import dense
+from tests.support.batch import result_of
 from tests.support.frames import CELLS, rows, sql_result
 
 
-def test_rated_cells_model_is_at_an_optimum_and_fits(spark, data_dir):
+@result_of(factors.als_fit_observed)
+def test_rated_cells_model_is_at_an_optimum_and_fits(result, data_dir):
     cells = dense.view(data_dir, "cells")
     matrix = dense.matrix(cells)
-    entries = factors.als_fit_observed(spark, data_dir)
-    users, x = dense.unstack(entries.where("side = 'user'"), "id")
-    tracks, y = dense.unstack(entries.where("side = 'track'"), "id")
+    users, x = dense.unstack(result.where("side = 'user'"), "id")
+    tracks, y = dense.unstack(result.where("side = 'track'"), "id")
     assert (list(users), list(tracks)) == (list(matrix.users), list(matrix.tracks))
     assert x.shape[1] == 15
 
@@ -34,9 +35,10 @@ def test_rated_cells_model_is_at_an_optimum_and_fits(spark, data_dir):
     assert dense.rmse(errors(x)) <= 0.5 * cells.rating.std()
 
 
-def test_tuned_model_beats_the_listeners_mean(spark, sample_dir):
-    train, test = dense.view(sample_dir, "train"), dense.view(sample_dir, "test")
-    found = factors.als_observed_tuned(spark, sample_dir).toArrow().to_pandas()
+@result_of(factors.als_observed_tuned, on=["sample"])
+def test_tuned_model_beats_the_listeners_mean(result, data_dir):
+    train, test = dense.view(data_dir, "train"), dense.view(data_dir, "test")
+    found = result.toArrow().to_pandas()
     assert len(found) == len(found.merge(test)) == len(test)
 
     by_mean = test.user_id.map(train.groupby("user_id").rating.mean()).fillna(train.rating.mean())
@@ -51,14 +53,15 @@ def test_unknown_keys_are_predicted_from_the_biases(spark):
     assert 1 < harsh_listener < neither == 3 < liked_track < 5
 
 
-def test_implicit_model_finds_later_plays(spark, sample_dir):
+@result_of(factors.als_fit_implicit, on=["sample"])
+def test_implicit_model_finds_later_plays(result, data_dir):
     plays = sql_result(
         "SELECT DISTINCT user_key, track_key, played_at >= '2024-06-01' AS later FROM plays",
-        sample_dir,
+        data_dir,
     )
     plays = plays.to_pandas().dropna()
     history, later = plays[plays.later.eq(False)], plays[plays.later.eq(True)]
-    lists = factors.als_fit_implicit(spark, sample_dir).toArrow().to_pandas()
+    lists = result.toArrow().to_pandas()
 
     by_user = lists.sort_values("rank").groupby("user_key")
     assert by_user["rank"].agg(list).to_dict() == dict.fromkeys(history.user_key, [1, 2, 3, 4, 5])
