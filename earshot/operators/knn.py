@@ -143,11 +143,13 @@ def item_knn_recommend(
         lone_order="similarity = 0",
     )
     rated = matrix.broadcast_if_small(matrix.cells.selectExpr(f"{user} AS listener", track))
-    totals = tally(lists, ballots, rule, n, _turnout(matrix, TRACK_NEIGHBORS), barred=rated)
+    # Ratings fall mostly on popular tracks, which are also those that many others list.
+    turnout = _turnout(matrix, lists.rows.overlap / max(1, lists.n_cells))
+    totals = tally(lists, ballots, rule, n, turnout, barred=rated)
     return _best_means(totals, user, track, n).select(user, "rank", track, "score")
 
 
-def _turnout(matrix: SparseMatrix, votes_per_rating: int) -> Turnout:
+def _turnout(matrix: SparseMatrix, votes_per_rating: float) -> Turnout:
     gather_by = ["listener", *matrix.rows.hot.lane]
     return Turnout(votes_per_rating * matrix.n_cells, matrix.rows.size, gather_by)
 

@@ -95,11 +95,16 @@ def best_products(
 
 
 def _shortlist(tracks: DataFrame, length: int, size: int) -> _Shortlist:
-    """The longest vectors, which tend to score highest, and the lowest ids, which win ties."""
+    """The longest vectors, which tend to score highest, and the lowest ids, which win ties.
+
+    Some random ones are added in case the longest all point the same way.
+    """
     tracks = tracks.select("track_id", "features")
     squares = F.expr("aggregate(features, 0D, (total, x) -> total + x * x)")
     longest = tracks.orderBy(squares.desc(), "track_id").limit(size)
-    chosen = longest.union(tracks.orderBy("track_id").limit(math.isqrt(size))).toArrow()
+    lowest = tracks.orderBy("track_id").limit(math.isqrt(size))
+    varied = tracks.orderBy(F.xxhash64("track_id")).limit(size // 8)
+    chosen = longest.union(lowest).union(varied).toArrow()
     ids, first = np.unique(chosen["track_id"].to_numpy(), return_index=True)
     return _Shortlist(ids, to_matrix(chosen["features"], length)[first])
 

@@ -83,12 +83,14 @@ def tally(
     row, ballots = matrix.rows.key, materialize(ballots)
     longest = F.expr(f"max(struct(_length, {row})).{row} AS {row}")
     deferred = checkpoint(ballots.join(giants, row).groupBy("listener").agg(longest))
-    totals = materialize(count_in_full(ballots.join(deferred, deferred.columns, "left_anti")))
+    unaffected = count_in_full(ballots.join(deferred, "listener", "left_anti"))
+    affected = ballots.join(deferred.withColumnRenamed(row, "_giant"), "listener")
+
+    totals = materialize(count_in_full(affected.where(f"{row} != _giant")))
     contested = totals.select(keys) if barred is None else totals.select(keys).union(barred)
     cells = _in_blocks(matrix, giants, rule.lone_order)
-    last_ballots = ballots.join(deferred, deferred.columns)
-    late = _giant_votes(matrix, cells, last_ballots, contested, n, turnout)
-    return add_up(totals.unionByName(as_votes(late)))
+    late = _giant_votes(matrix, cells, affected.where(f"{row} = _giant"), contested, n, turnout)
+    return unaffected.unionByName(add_up(totals.unionByName(as_votes(late))))
 
 
 def _giants(matrix: SparseMatrix, turnout: Turnout) -> DataFrame | None:

@@ -98,7 +98,7 @@ def approx_als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated tracks for each listener, from a quick search of the saved model."""
     ratings = materialize(inputs.ratings(spark, data_dir))
     model = inputs.saved_model(spark, data_dir)
-    return factors.als_recommend_new(model, ratings, thoroughness=0.25).drop("rank")
+    return factors.als_recommend_new(model, ratings, thoroughness=0.5).drop("rank")
 
 
 def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from earshot.functions.batches import best_columns, to_directions
 from earshot.operators.search import best_products, closest_directions
 from earshot.queries import factors
 from earshot.runtime import small_frame
-from tests.support import dense
+from tests.support import dense, odd_tables
 from tests.support.batch import result_of
 from tests.support.frames import rows, vectors
 
@@ -88,6 +88,15 @@ def test_more_cones_are_searched_where_vectors_do_not_cluster(spark):
     assert_mostly_best(found.toArrow().to_pandas(), cosines, ids, ids, n=10, share=0.9)
 
 
+def test_quick_search_copes_with_vectors_of_equal_length(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    x, y = rng.normal(size=(200, 15)), to_directions(rng.normal(size=(20_000, 15)))[0]
+    tables = {"user_factors": enumerate(x.tolist()), "track_factors": enumerate(y.tolist())}
+    found = factors.approx_als_recommend(spark, odd_tables.write(tables, tmp_path))
+    ids = np.arange(len(x)), np.arange(len(y))
+    assert_mostly_best(found.toArrow().to_pandas(), x @ y.T, *ids, n=5, share=0.95)
+
+
 def assert_mostly_best(found, scores, row_ids, column_ids, n, share):
     row, column, score = (found[name] for name in found.columns)
     row, column = np.searchsorted(row_ids, row), np.searchsorted(column_ids, column)
