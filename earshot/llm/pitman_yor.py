@@ -74,7 +74,7 @@ class Parameters:
     n_words: int
     discount: float
     parent_discount: float
-    strength: float = 1.0
+    strength: float
     parents: tuple[ParentSample, ...] = ()
 
     def parent_probability(self, own_mass: np.ndarray, parent: ParentSample) -> np.ndarray:
@@ -125,6 +125,7 @@ def fit_pitman_yor(
             int(n_words),
             discount=seating.estimate_discount(*np.resize(add_totals(pairs), 2)),
             parent_discount=seating.estimate_discount(*rare_words),
+            strength=max(1.0, n_words),
         )
         parameters, drawn = _sample(seats, words, parameters, burn_in, samples, seed)
         counts = map_packets(words, partial(_renamed, names={"keys": "keys", "count": "count"}))
@@ -236,7 +237,8 @@ def _send_pairs(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[Pa
         order = np.argsort(shards, kind="stable")
         for shard, part in runs_of(shards[order]):
             own = order[part]
-            used, (context, dish) = np.unique(np.divmod(codes[own], len(words)), return_inverse=True)
+            both = np.divmod(codes[own], len(words))
+            used, (context, dish) = np.unique(both, return_inverse=True)
             arrays = {"words": words[used], "context": context.astype(np.uint64), "dish": dish}
             yield Packet("pairs", shard, {**arrays, "count": counts[own]}, block.shard)
 
@@ -284,19 +286,20 @@ def _sample(
     seats: DataFrame, words: DataFrame, model: Parameters, burn_in: int, samples: int, seed: int
 ) -> tuple[Parameters, list[DataFrame]]:
     """Run the sweeps. Return the final parameters and the arrays that the samples add to shards."""
-    n_shards, n_sweeps = model.n_shards, burn_in + samples
+    n_shards, parent_discount, n_sweeps = model.n_shards, model.parent_discount, burn_in + samples
     random = np.random.default_rng(seed)
     parent, drawn = ParentSample(model.n_words, model.n_words, strength=1.0), []
     for sweep in range(n_sweeps):
-        rate = seating.draw_table_rates(parent.tables, model.parent_discount, parent.strength, random)
+        rate = seating.draw_table_rates(parent.tables, parent_discount, parent.strength, random)
         reports = map_packets(seats, partial(_report_tables, n_shards=n_shards))
         reseat = partial(_reseat_parent, model=model, rate=rate, seed=(seed, sweep, 0))
         parent_seats = store(reduce_shards(words.union(reports), n_shards, reseat))
 
         totals = np.resize(add_totals(parent_seats), 2 + len(seating.STRENGTHS))
-        evidence = seating.strength_evidence(totals[:1], totals[1:2], model.parent_discount)
+        evidence = seating.strength_evidence(totals[:1], totals[1:2], parent_discount)
         parent = ParentSample(*totals[:2].tolist(), seating.draw_strength(evidence, random))
-        if sweep <= burn_in:
+        # The starting seats would suggest an endless strength, under which nobody ever moves.
+        if 0 < sweep <= burn_in:
             model = replace(model, strength=seating.draw_strength(totals[2:], random))
         if is_sample := sweep >= burn_in:
             names = {name: f"{name} {len(model.parents)}" for name in _SAMPLED}

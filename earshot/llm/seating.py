@@ -63,7 +63,7 @@ def draw_tables(
         log_weights = stirling[count, options] + np.outer(np.log(rates[dishes]), options)
         weights = np.exp(log_weights - log_weights.max(axis=1, keepdims=True)).cumsum(axis=1)
         tables[dishes] = 1 + (weights < random.random((len(dishes), 1)) * weights[:, -1:]).sum(1)
-    tables[pending] = 1 + _draw_more_tables(customers[pending] - 1, rates[pending], discount, random)
+    tables[pending] += _draw_more_tables(customers[pending] - 1, rates[pending], discount, random)
     return tables
 
 
@@ -81,8 +81,8 @@ def _draw_more_tables(
     log_rest = -np.logaddexp(0, logit)
     mean = np.minimum(customers, -rates / discount * np.expm1(discount * log_rest))
     mean_less_variance = customers / (discount + (1 - discount) * np.exp(-log_rest))
-    trials = np.ceil(np.clip(mean**2 / mean_less_variance, mean, customers)).astype(np.int64)
-    return random.binomial(trials, mean / trials)
+    trials = np.clip(np.rint(mean**2 / mean_less_variance), np.ceil(mean), 1e15).astype(np.int64)
+    return np.minimum(customers, random.binomial(trials, mean / trials))
 
 
 def strength_evidence(customers: np.ndarray, n_tables: np.ndarray, discount: float) -> np.ndarray:
