@@ -8,6 +8,7 @@ the result does not depend on how it is partitioned.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 
@@ -20,7 +21,6 @@ from earshot.llm.arrays import Lists, offsets_of, ranges
 from earshot.llm.frames import store, text_of
 from earshot.llm.tokenizer import TokenizerFile
 from earshot.llm.words import small_batches
-from earshot.operators.skew import Sizing
 from earshot.runtime import small_frame
 
 
@@ -162,8 +162,12 @@ def _slots(histogram: Mapping[int, int], capacity: int) -> Iterator[tuple[int, .
 def _rank_within_length(
     pieces: DataFrame, histogram: Mapping[int, int], order_by: Sequence[str]
 ) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is counted in several lanes."""
-    n_lanes = Sizing.of(pieces.sparkSession).tasks(sum(histogram.values())) * 64
+    """Number the pieces of each length from 0.
+
+    Pieces are counted within lanes and then the lanes are added up. Even for the commonest length,
+    either step takes only about the square root of its number of pieces.
+    """
+    n_lanes = math.isqrt(max(histogram.values(), default=1))
     rows = pieces.select(
         F.struct("*").alias("row"),
         F.col("length").cast("long"),
