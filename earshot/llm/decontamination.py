@@ -36,9 +36,9 @@ class LeakSearch:
     as much as ``min_share`` of the item verbatim. That is never less than ``min_words``, or all of
     a shorter item, and never more than ``enough_words``.
 
-    An n-gram of ``seed_words`` is rare if at most ``rare_share`` of the documents have it. The
-    rarer half of an item's n-grams are seeds in any case, so that an item that has leaked into
-    very many documents is still found. A passage is aligned if it has ``min_seeds``.
+    An n-gram of ``seed_words`` is rare if at most ``rare_share`` of the documents have it. A
+    passage is aligned if it has ``min_seeds``. So that an item is still found when it has leaked
+    into very many documents, any ``min_words`` of it have that many seeds: their rarest n-grams.
     """
 
     seed_words: int = 3
@@ -141,7 +141,7 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
     def describe(batch: pa.RecordBatch) -> dict:
         words = Words.alphanumeric(batch["text"]).hashes()
-        seeds = ngrams(words, search.seed_words).distinct()
+        seeds = ngrams(words, search.seed_words)
         return {"item_id": batch["item_id"], "words": words.to_binary(), "seeds": seeds.to_arrow()}
 
     texts = benchmark.selectExpr("CAST(item_id AS long) AS item_id", "text")
@@ -155,7 +155,7 @@ def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
 
 def _rare_seeds(items: DataFrame, documents: DataFrame, search: LeakSearch) -> DataFrame:
     """Each item's seeds, by their frequency in all documents, and how many a passage needs."""
-    all_seeds = items.selectExpr("item", "explode(seeds) AS seed")
+    all_seeds = items.selectExpr("item", "size(seeds) AS n", "posexplode(seeds) AS (place, seed)")
     in_benchmark = _SeedFilter.of(all_seeds)
 
     def possible_seeds(batch: pa.RecordBatch) -> dict:
@@ -166,12 +166,20 @@ def _rare_seeds(items: DataFrame, documents: DataFrame, search: LeakSearch) -> D
     frequencies = present.selectExpr("explode(seeds) AS seed").groupBy("seed").count()
     counted = attach(all_seeds, frequencies, "seed", "left").fillna(0, "count")
 
+    span = max(1, (search.min_words - search.seed_words + 1) // search.min_seeds)
     in_item = Window.partitionBy("item")
-    rare = F.lit(search.rare_share * documents.count())
-    usual = F.median(F.nullif("count", F.lit(0))).over(in_item)
-    seeds = counted.withColumn("limit", F.greatest(rare, usual)).where("count <= limit")
-    n_needed = F.least(F.count("*").over(in_item), F.lit(search.min_seeds))
-    return seeds.withColumn("n_needed", n_needed).where("count > 0").drop("count", "limit")
+    ahead, behind = (in_item.orderBy("place").rowsBetween(n, n + span - 1) for n in (0, 1 - span))
+    rarest = F.when(F.expr(f"place = 0 OR place + {span} <= n"), F.min("count").over(ahead))
+    limit = F.greatest(F.max("rarest").over(behind), F.lit(search.rare_share * documents.count()))
+    return (
+        counted.withColumn("rarest", rarest)
+        .withColumn("limit", limit)
+        .where("count <= limit")
+        .withColumn("n_needed", F.least(F.count("*").over(in_item), F.lit(search.min_seeds)))
+        .where("count > 0")
+        .select("item", "seed", "n_needed")
+        .distinct()
+    )
 
 
 def _suspects(documents: DataFrame, seeds: _SeedFilter, search: LeakSearch) -> DataFrame:
