@@ -4,8 +4,9 @@ Besides a weight, each term has a short vector, and the dot product of two terms
 whenever both occur (Rendle, "Factorization Machines", 2010). The model can thus learn that an
 insult together with the mention of a group is worse than the sum of the two.
 
-A text's terms are its distinct words, as lower-case runs of letters and digits, and their stems.
-Only the text enters a score. A null or empty text has no terms and scores the model's base rate.
+A text's terms are its distinct words, as lower-case runs of letters and digits, and their stems. One
+that is prominent, being repeated and a fair share of the text, also counts as a term of its own.
+Only the text enters a score. A null or empty text has no terms and is scored by the bias alone.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.arrays import Lists
+from earshot.llm.arrays import Lists, mix, opens_run
 from earshot.llm.frames import broadcast_if_small, map_texts, store, text_function
 from earshot.llm.words import Words
 from earshot.runtime import scratch_scope
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 6)
+_PROMINENT_SHARE = 0.003
+_SALIENCE_WEIGHT = 3
 _BATCH_EXAMPLES = 32
 _LEAST_STEPS = 600
 _STEP_SIZE = 0.5
@@ -33,16 +36,16 @@ _FACTOR_STEP_SIZE = 0.2
 _FACTOR_DECAY = 0.02
 
 # Beforehand, about this many terms are expected to bear on the label by themselves.
-_TELLING_TERMS = 100
+_TELLING_TERMS = 300
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
     """A fitted model. ``slots`` gives each hash bucket's row in the other arrays, or -1.
 
-    A term that is present has the value ``salience + 1 / sqrt(n)`` in a text of ``n`` known terms.
-    The first part lets a telling word count in a long text as in a short one. The second leaves
-    every term the chance to matter in combination.
+    A term's value has two parts. Its ``salience``, damped by that of the text's other terms, lets a
+    telling word count in a long text as in a short one. And ``1 / sqrt(n)``, in a text of ``n``
+    known terms, leaves every term the chance to matter in combination.
     """
 
     slots: np.ndarray
@@ -60,7 +63,9 @@ class FactorizationMachine:
         slots = terms.holding(self.slots[terms.values])
         slots = slots.where(slots.values >= 0)
         spread = np.repeat(1 / np.sqrt(np.maximum(1, slots.lengths)), slots.lengths)
-        return slots, self.salience[slots.values] + spread
+        salience = slots.holding(self.salience[slots.values])
+        damping = np.repeat(np.sqrt(np.maximum(1, salience.sums())), slots.lengths)
+        return slots, _SALIENCE_WEIGHT * salience.values / damping + spread
 
     def logits(self, slots: Lists, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's log-odds and the sum of its vectors. All pairs take linear time."""
@@ -78,10 +83,19 @@ class FactorizationMachine:
 
 
 def hashed_terms(texts: pa.Array, n_buckets: int) -> Lists:
-    """The distinct hash buckets of each text's words and stems."""
+    """The distinct hash buckets of each text's terms."""
     words = Words.alphanumeric(texts)
-    hashes = np.stack([words.hashes().values, ~words.stems(_STEM_BYTES).hashes().values], axis=1)
-    return Lists((hashes.ravel() % n_buckets).astype(np.int32), 2 * words.starts.offsets).distinct()
+    hashes = [words.hashes().values, *(mix(words.stems(n).hashes().values + n) for n in _STEM_BYTES)]
+    cells = words.starts.owners * n_buckets + (np.array(hashes) % n_buckets).astype(np.int64)
+    cells, counts = np.unique(cells, return_counts=True)
+
+    owners, buckets = np.divmod(cells, n_buckets)
+    prominent = counts >= np.maximum(2, _PROMINENT_SHARE * words.starts.lengths)[owners]
+    others = (mix(~buckets[prominent].astype(np.uint64)) % n_buckets).astype(np.int64)
+    cells = np.sort(np.concatenate([cells, owners[prominent] * n_buckets + others]))
+    cells = cells[opens_run(cells)]
+    offsets = np.searchsorted(cells, n_buckets * np.arange(len(texts) + 1))
+    return Lists((cells % n_buckets).astype(np.int32), offsets)
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
