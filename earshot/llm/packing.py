@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm.arrays import Lists, offsets_of, ranges
 from earshot.llm.frames import store, text_of
-from earshot.llm.tokenizer import TokenizerFile
+from earshot.llm.tokenizer import ENCODE_BYTES, TokenizerFile
 from earshot.llm.words import small_batches
 from earshot.runtime import small_frame
 
@@ -37,7 +37,7 @@ def cut_into_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, ENCODE_BYTES):
             encoded = encode(batch["text"])
             ids, sizes = np.insert(encoded.values, encoded.offsets[1:], end_id), encoded.lengths + 1
             n_pieces = -(-sizes // capacity)

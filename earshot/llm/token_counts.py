@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.frames import broadcast_if_small, store, text_of
-from earshot.llm.tokenizer import TokenizerFile
+from earshot.llm.tokenizer import ENCODE_BYTES, TokenizerFile
 from earshot.llm.words import small_batches
 from earshot.operators.skew import attach
 from earshot.runtime import small_frame
@@ -64,7 +64,7 @@ def _entries(spark: SparkSession, folder: str) -> DataFrame:
 def _encode(contents: DataFrame, tokenizer: TokenizerFile) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer.encoder()
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, ENCODE_BYTES):
             n_tokens = encode(batch["text"]).lengths
             yield pa.record_batch({"digest": batch["digest"], "n_tokens": n_tokens})
 

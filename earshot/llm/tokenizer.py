@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from importlib.metadata import version
@@ -13,6 +14,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
@@ -21,15 +23,18 @@ from earshot.llm.words import concatenated
 
 Encoder = Callable[[pa.Array], Lists]
 
-# A task forgets the words that it has encoded once they take about this much memory.
-_MEMO_BYTES = 96 << 20
-_MEMO_ENTRY_BYTES = 140
-_WORDS_PER_CALL = 2048
+# An encoder does best on about this much text at a time.
+ENCODE_BYTES = 3 << 20
 
-# Steps of a tokenizer under which no token spans the end of a word and the white space after it.
+# A task forgets the words that it has encoded once they are this long in all.
+_MEMO_BYTES = 12 << 20
+_WORDS_PER_CALL = 4096
+
+# Steps of a tokenizer that never reach from a word into the white space or punctuation after it.
+_LOWERCASE = {"type": "Lowercase"}
 _LOCAL_NORMALIZERS = [
+    _LOWERCASE,
     {"type": "NFC"},
-    {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
 _WORD_SPLIT = {
@@ -38,6 +43,10 @@ _WORD_SPLIT = {
     "behavior": "Removed",
     "invert": True,
 }
+_BRACKETED = re.compile(r"[<\[][\w|/]+[>\]]")
+
+# Those steps leave such a word in one piece, and change at most its case and its space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+$"
 
 
 @dataclass(frozen=True)
@@ -75,11 +84,12 @@ class TokenizerFile:
         tokenizer = Tokenizer.from_buffer(self.contents)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if _encodes_words_alone(json.loads(self.contents)):
-            return _WordByWord(tokenizer)
-        return lambda texts: _id_lists(
-            [tokenizer.encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        )
+
+        def encode_whole(texts: pa.Array) -> Lists:
+            encodings = (tokenizer.encode(t, add_special_tokens=False) for t in texts.to_pylist())
+            return _id_lists([encoding.ids for encoding in encodings])
+
+        return _WordByWord.if_exact(tokenizer, json.loads(self.contents)) or encode_whole
 
 
 def _id_lists(lists: list[list[int]]) -> Lists:
@@ -87,72 +97,109 @@ def _id_lists(lists: list[list[int]]) -> Lists:
     return Lists(np.fromiter(chain.from_iterable(lists), np.uint32), offsets_of(lengths))
 
 
-def _encodes_words_alone(definition: dict) -> bool:
-    """Whether a text's ids are certain to be those of its words, one after the other."""
-
-    def steps(name: str, plural: str) -> list[dict]:
-        step = definition.get(name)
-        return step.get(plural, [step]) if step else []
-
-    def is_bytes(step: dict) -> bool:
-        return step["type"] == "ByteLevel" and not step["add_prefix_space"]
-
-    splits = steps("pre_tokenizer", "pretokenizers")
-    return (
-        all(step in _LOCAL_NORMALIZERS for step in steps("normalizer", "normalizers"))
-        and all(step == _WORD_SPLIT or is_bytes(step) for step in splits)
-        and any(step == _WORD_SPLIT or step.get("use_regex") for step in splits[:1])
-        and not definition["model"].get("dropout")
-        and not any(
-            token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
-            for token in definition["added_tokens"]
-        )
-    )
+def _is_among(data: bytes, pattern: bytes) -> np.ndarray:
+    """Whether each byte is in a regular expression's character class."""
+    table = bytes(bool(re.match(pattern, bytes([code]))) for code in range(256))
+    return np.frombuffer(data.translate(table), dtype=bool)
 
 
 class _WordByWord:
-    """Has the library encode each distinct word once, together with the white space before it."""
+    """Has the library encode each distinct word once, together with the space before it."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, lowers: bool, drops_spaces: bool):
         self._tokenizer = tokenizer
-        self._memo: dict[str, bytes] = {}
-        self._memo_bytes = 0
+        self._lowers = lowers
+        self._drops_spaces = drops_spaces
+        self._forget()
+        # Byte-level vocabularies spell visible Latin-1 bytes as they are, and the rest from U+0100.
+        hidden = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
+        self._alphabet = np.arange(256, dtype="<u2")
+        self._alphabet[hidden] = 0x100 + np.arange(len(hidden))
+
+    @classmethod
+    def if_exact(cls, tokenizer: Tokenizer, definition: dict) -> _WordByWord | None:
+        """An encoder, if a text's ids are certain to be those of its words one after the other."""
+
+        def steps(name: str, plural: str) -> list[dict]:
+            step = definition.get(name)
+            return step.get(plural, [step]) if step else []
+
+        normalizers = steps("normalizer", "normalizers")
+        *splits, last = steps("pre_tokenizer", "pretokenizers") or [{}]
+        is_exact = (
+            all(step in _LOCAL_NORMALIZERS for step in normalizers)
+            and (last.get("type"), last.get("add_prefix_space")) == ("ByteLevel", False)
+            and (splits == [_WORD_SPLIT] or last.get("use_regex") and not splits + normalizers)
+            and not definition["model"].get("dropout")
+            and all(
+                _BRACKETED.fullmatch(token["content"])
+                and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+                for token in definition["added_tokens"]
+            )
+        )
+        return cls(tokenizer, _LOWERCASE in normalizers, bool(splits)) if is_exact else None
 
     def __call__(self, texts: pa.Array) -> Lists:
         data, offsets = concatenated(texts)
-        cuts = self._word_ends(np.frombuffer(data, np.uint8), offsets)
+        cuts = self._cuts(data, offsets)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         words = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers).dictionary_encode()
-        distinct = self._encode(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids = distinct.take(words.indices.to_numpy())
+        places = self._learn(words.dictionary)
+        ids = self._ids.take(places).take(words.indices.to_numpy())
         return Lists(ids.values, ids.offsets[np.searchsorted(cuts, offsets)])
 
     @staticmethod
-    def _word_ends(codes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """The bounds of the texts, and each space or line feed after a visible character.
+    def _cuts(data: bytes, offsets: np.ndarray) -> np.ndarray:
+        """The bounds of the texts, and places between them that no token spans.
 
-        Only printable ASCII and U+00C0 to U+07FF count, since other ranges hold white space too.
+        Such places are before white space that follows a visible character, after a lone line
+        feed, and between a letter and punctuation. Beyond U+07FF nothing is taken to be visible.
         """
-        ends_visible = (codes > 0x20) & (codes < 0x7F)
-        ends_visible[1:] |= (codes[:-1] >= 0xC3) & (codes[:-1] <= 0xDF)
-        is_cut = np.zeros(len(codes) + 1, dtype=bool)
-        is_cut[1:-1] = ends_visible[:-1] & ((codes[1:] == 0x20) | (codes[1:] == 0x0A))
+        letter, line_feed = _is_among(data, rb"[A-Za-z]"), _is_among(data, rb"\n")
+        ends_visible = _is_among(data, rb"[!-~]").copy()
+        ends_visible[1:] |= _is_among(data, rb"[\xC3-\xDF]")[:-1]
+
+        is_cut = np.zeros(len(data) + 1, dtype=bool)
+        is_cut[1:-1] = ends_visible[:-1] & _is_among(data, rb"[ \n]")[1:]
+        is_cut[1:-1] |= letter[:-1] & _is_among(data, rb"[!-&()*,.:;?-]")[1:]
+        is_cut[2:-1] |= ends_visible[:-2] & line_feed[1:-1] & letter[2:]
         is_cut[offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _encode(self, words: list[str]) -> Lists:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        new = [word for word in words if word not in self._memo]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        encoded = [self._memo[word] for word in words]
-        lengths = np.fromiter(map(len, encoded), np.int64) // 4
-        return Lists(np.frombuffer(b"".join(encoded), np.uint32), offsets_of(lengths))
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, dtype=np.uint32).tobytes()
-        bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))).tolist()
-        self._memo.update(zip(words, (ids[start:end] for start, end in zip(bounds, bounds[1:]))))
-        self._memo_bytes += len(ids) + sum(map(len, words)) + _MEMO_ENTRY_BYTES * len(words)
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_string()), _id_lists([])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode those of the distinct words that are new, and return the places of all."""
+        if self._words.nbytes > _MEMO_BYTES:
+            self._forget()
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(new), _PLAIN_WORD))
+
+        parts = [self._ids]
+        for own, encode in (new[is_plain], self._encode_plain), (new[~is_plain], self._encode_any):
+            places[own] = len(self._words) + np.arange(len(own))
+            self._words = pa.concat_arrays([self._words, words.take(own)])
+            for start in range(0, len(own), _WORDS_PER_CALL):
+                parts.append(encode(words.take(own[start : start + _WORDS_PER_CALL])))
+        lengths = np.concatenate([part.lengths for part in parts])
+        self._ids = Lists(np.concatenate([part.values for part in parts]), offsets_of(lengths))
+        return places
+
+    def _encode_plain(self, words: pa.Array) -> Lists:
+        """Go straight to the library's model, which skips three quarters of its work."""
+        words = pc.utf8_lower(words) if self._lowers else words
+        words = pc.ascii_ltrim(words, " ") if self._drops_spaces else words
+        data, offsets = concatenated(words)
+        spelled = self._alphabet[np.frombuffer(data, np.uint8)].tobytes().decode("utf-16-le")
+        tokenize, bounds = self._tokenizer.model.tokenize, offsets.tolist()
+        spans = zip(bounds, bounds[1:])
+        return _id_lists([[token.id for token in tokenize(spelled[a:b])] for a, b in spans])
+
+    def _encode_any(self, words: pa.Array) -> Lists:
+        encoding = self._tokenizer.encode(
+            words.to_pylist(), is_pretokenized=True, add_special_tokens=False
+        )
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        return Lists(np.array(encoding.ids, dtype=np.uint32), offsets)

@@ -30,7 +30,7 @@ from tests.support.frames import rows
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # Pieces of text at which tokenizers are apt to differ from splitting at spaces.
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　́\0'sa1.ÉİΣß漢😀", "  ", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　́\0'sSa1.,-<ÉİΣßÿ×Ёй漢😀", "  ", "<|endoftext|>"]
 
 
 def library_encoder(name):
@@ -55,6 +55,13 @@ def test_ids_are_the_library_s(name, monkeypatch):
     check()
 
 
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+def test_every_short_character_at_each_place_in_a_word(name):
+    corpus = [f"{c} {c}a,\nA{c}. {c}{c}\n{c}" for c in map(chr, range(0x900))]
+    ids, expected = TokenizerFile.load(name).encoder()(pa.array(corpus)), library_encoder(name)
+    assert [ids[row].tolist() for row in range(len(corpus))] == [*map(expected, corpus)]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     definition = json.loads(TokenizerFile.load(BYTES).contents)
     definition["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}
