@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.als import AlsSettings
-from earshot.operators.knn import NEIGHBORS
+from earshot.operators.knn import LIST_LENGTH, NEIGHBORS
+from earshot.plans.answering import Recommenders, train_recommenders
 from earshot.plans.ingest import prepare_ratings_job
 from earshot.plans.recommend import als_recommend_job, knn_recommend_job, recommend_from_play_log
 from earshot.queries import evaluation, factors, insights, neighbors, preparation, ratings, streams
 from earshot.session import build_session
-from earshot.sources.table import publish
+from earshot.sources.ratings_file import read_ratings
+from earshot.sources.versions import publish, read_published
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -37,11 +39,25 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _knn(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview(knn_recommend_job(spark, args.ratings, args.output, args.user, args.neighbors))
+    _show_errors(read_published(spark, f"{args.output}/holdout_error"))
 
 
 def _als(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = AlsSettings(args.rank, args.iterations, args.reg)
     _preview(als_recommend_job(spark, args.ratings, args.output, args.user, settings))
+    _show_errors(read_published(spark, f"{args.output}/training_error"))
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = train_recommenders(read_ratings(spark, args.ratings), args.output, "line_no")
+    _show_errors(stored.holdout_errors(), stored.training_errors())
+
+
+def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
+    stored = Recommenders.load(spark, args.models)
+    answers = stored.answer(args.users).orderBy("user_id", "model", "rank")
+    answers.show((LIST_LENGTH + 1) * len(args.users), truncate=60)
+    _show_errors(stored.holdout_errors(), stored.training_errors())
 
 
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,6 +73,11 @@ def _preview(result: DataFrame) -> None:
     result.show(truncate=60)
 
 
+def _show_errors(*reports: DataFrame) -> None:
+    for errors in reports:
+        errors.orderBy(errors.columns[0]).show(errors.count())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="earshot", description="Music recommendations on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -80,6 +101,13 @@ def _parser() -> argparse.ArgumentParser:
     als.add_argument("--iterations", type=int, default=AlsSettings.iterations)
     als.add_argument("--reg", type=float, default=AlsSettings.reg, help="regularisation strength")
 
+    job("train", _train, "ratings", "train and store both recommenders")
+
+    answer = commands.add_parser("answer", help="answer listeners from the stored recommenders")
+    answer.set_defaults(run=_answer)
+    answer.add_argument("models", help="the folder that the train command wrote")
+    answer.add_argument("users", type=int, nargs="+", help="the ids of the listeners")
+
     chain = job("recommend", _recommend, "logs", "prepare ratings, then recommend from them")
     chain.add_argument("--method", choices=["knn", "als"], default="knn")
 

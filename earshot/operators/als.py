@@ -28,8 +28,7 @@ from earshot.operators.factors import RANK, FactorModel, RidgeSolver, ridge_inve
 from earshot.operators.linalg import Multiplier, gram
 from earshot.operators.matrix import SparseMatrix
 from earshot.runtime import checkpoint, in_parallel, small_frame
-from earshot.sources.table import publish, publish_record, read_record
-from earshot.sources.versions import current_folder
+from earshot.sources.versions import current_folder, publish, publish_record, read_record
 
 REG = 0.001
 

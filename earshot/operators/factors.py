@@ -14,7 +14,7 @@ from earshot.operators.linalg import gram, times
 from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, for_users, seen_tracks
 from earshot.operators.search import best_products
-from earshot.runtime import in_parallel
+from earshot.runtime import in_parallel, materialize
 
 RANK = 15
 
@@ -85,14 +85,14 @@ def als_recommend(
 
 
 def als_recommend_new(
-    model: FactorModel, history: DataFrame, n: int = 5, thoroughness: float = 1.0
+    model: FactorModel, history: DataFrame, n: int = 5, recall: float = 1.0
 ) -> DataFrame:
     """Each listener's ``n`` best tracks outside their ``history`` of distinct cells.
 
-    A ``thoroughness`` below 1 trades exactness for speed; see `best_products`.
+    A ``recall`` below 1 trades exactness for speed; see `best_products`.
     """
     seen = history.select(*CELL)
-    best = best_products(model.users, model.tracks, model.rank, n, seen, math.inf, thoroughness)
+    best = best_products(model.users, model.tracks, model.rank, n, seen, math.inf, recall)
     return best.drop("seen")
 
 
@@ -134,6 +134,28 @@ class RidgeSolver:
         return sums.withColumn("features", times("features", self.inverse))
 
 
+def explain_best_tracks(
+    ratings: DataFrame, tracks: DataFrame, reg: float, rank: int = RANK, n: int = 3
+) -> DataFrame:
+    """Each listener's best track, and the ``n`` tracks of their history that add most to its score.
+
+    Solved from fixed track vectors, a listener's vector is linear in their ratings, so a score is a
+    sum with one ``contribution`` for each rated track (Hu, Koren and Volinsky, 2008).
+    """
+    ratings = materialize(ratings)
+    n_users = ratings.select("user_id").distinct().count()
+    solver = RidgeSolver.of(tracks, "user_id", reg * n_users, rank)
+    users = materialize(solver(ratings.join(tracks, "track_id", "left_semi")))
+    best = als_recommend(FactorModel(users, tracks, rank), ratings).join(tracks, "track_id")
+    best = best.select(*CELL, "score", times("features", solver.inverse).alias("pull"))
+
+    sources = ratings.join(tracks, "track_id").withColumnRenamed("track_id", "source_track_id")
+    share = F.col("rating") * dot("features", "pull", rank)
+    shares = sources.join(materialize(best), "user_id").withColumn("contribution", share)
+    largest = top_n(shares, "user_id", n, score="contribution", tie="source_track_id")
+    return largest.select(*CELL, "score", "rank", "source_track_id", "contribution")
+
+
 def reconstruction_rmse(model: FactorModel, ratings: DataFrame) -> DataFrame:
     """One row with the model's error over all its cells, unrated ones being 0, and over rated ones.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.hashing import DEFAULT_SEED, seeded_bucket
 from earshot.operators.ranking import first_n
-from earshot.operators.search import closest_directions
+from earshot.operators.search import RECALL, closest_directions
 from earshot.operators.skew import attach
 from earshot.runtime import materialize
 
@@ -34,13 +34,19 @@ def genre_agreement(lists: DataFrame, ratings: DataFrame, genres: DataFrame) ->
 
 
 def predict_genres(
-    tracks: DataFrame, known: DataFrame, genres: DataFrame, length: int, voters: int = 10
+    tracks: DataFrame,
+    known: DataFrame,
+    genres: DataFrame,
+    length: int,
+    voters: int = 10,
+    recall: float = RECALL,
 ) -> DataFrame:
     """Add a ``genre`` to ``tracks``, by a vote of the ``known`` tracks closest in direction.
 
     ``genres`` tags the known tracks. A track without a direction gets their commonest genre.
+    About the share ``recall`` of the voters are among the very closest; see `closest_directions`.
     """
-    closest = closest_directions(tracks, known, length, voters)
+    closest = closest_directions(tracks, known, length, voters, recall)
     votes = closest.join(genres.withColumnRenamed("track_id", "neighbor_id"), "neighbor_id")
     commonest = genres.groupBy("genre").count().orderBy(F.desc("count"), "genre").limit(1)
     voted = tracks.drop("features").join(_commonest_genre(votes, "track_id"), "track_id", "left")
@@ -48,7 +54,11 @@ def predict_genres(
 
 
 def infer_genres(
-    vectors: DataFrame, genres: DataFrame, length: int, seed: int = DEFAULT_SEED
+    vectors: DataFrame,
+    genres: DataFrame,
+    length: int,
+    seed: int = DEFAULT_SEED,
+    recall: float = RECALL,
 ) -> DataFrame:
     """A ``genre`` for each untagged track, and for the 30% of tagged ones that are ``held_out``."""
     tagged = genres.select("track_id").distinct().withColumn("tagged", F.lit(True))
@@ -57,7 +67,7 @@ def infer_genres(
     known = tracks.where(is_training).select("track_id", "features")
     asked = tracks.where(~is_training).withColumnRenamed("tagged", "held_out")
     training_tags = materialize(genres.join(known, "track_id", "left_semi"))
-    return predict_genres(asked, known, training_tags, length)
+    return predict_genres(asked, known, training_tags, length, recall=recall)
 
 
 def genre_accuracy(inferred: DataFrame, genres: DataFrame) -> DataFrame:

@@ -18,16 +18,17 @@ from earshot.operators.plays import (
 )
 from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, user_means
-from earshot.operators.similarity import MIN_COMMON, similar_pairs, symmetrize
+from earshot.operators.similarity import MIN_COMMON, likely_pairs, similar_pairs, symmetrize
 from earshot.operators.skew import attach
 from earshot.operators.voting import Rule, Turnout, tally
-from earshot.runtime import checkpoint, materialize
+from earshot.runtime import materialize
 
 NEIGHBORS = 200
 TRACK_NEIGHBORS = 20
 LIST_LENGTH = 5
 
-_RECALL_SAMPLE = 500
+# A history is summed up as this many words of 64 bits, with one bit set for each of its tracks.
+_SUMMARY_WORDS = 4
 
 
 def nearest(edges: DataFrame, k: int = NEIGHBORS, key: str = "user_id") -> DataFrame:
@@ -41,37 +42,27 @@ def top_neighbors(
     k: int = NEIGHBORS,
     min_common: int = MIN_COMMON,
     only: DataFrame | None = None,
-    exact: bool = True,
 ) -> DataFrame:
     """Each listener's ``k`` most similar listeners among those with enough tracks in common.
 
-    ``only`` limits whose neighbours are wanted; they are still drawn from everyone. See
-    `similar_pairs` for ``exact``.
+    ``only`` limits whose neighbours are wanted; they are still drawn from everyone.
     """
     key = matrix.rows.key
-    pairs = similar_pairs(matrix, min_common, only, exact)
+    pairs = similar_pairs(matrix, min_common, only)
     if only is None:
         return nearest(symmetrize(pairs, key), k, key)
     return nearest(pairs.withColumnsRenamed({"user_a": key, "user_b": "neighbor_id"}), k, key)
 
 
 def approx_neighbors(
-    matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON, min_recall: float = 0.9
+    matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON, group_size: int = 64
 ) -> DataFrame:
-    """Most of `top_neighbors`, from comparing only listeners who share a track that is not hot.
+    """Most of `top_neighbors`, from comparing listeners only within small groups of each audience.
 
-    The share of true neighbours found is measured on a sample of listeners. Where tastes are so
-    mainstream that it falls short of ``min_recall``, the exact neighbours are returned instead.
+    A larger ``group_size`` finds more of the true neighbours and costs in proportion.
     """
-    found = top_neighbors(matrix, k, min_common, exact=False)
-    if matrix.columns.hot.counts is None:
-        return found
-    key, found = matrix.rows.key, materialize(found)
-    sample = matrix.cells.select(key).distinct().orderBy(F.xxhash64(key)).limit(_RECALL_SAMPLE)
-    true = top_neighbors(matrix, k, min_common, only=checkpoint(sample))
-    checked = true.join(found.withColumn("is_found", F.lit(True)), [key, "neighbor_id"], "left")
-    n_found, n_true = checked.selectExpr("count(is_found)", "count(*)").collect()[0]
-    return found if n_found >= min_recall * n_true else top_neighbors(matrix, k, min_common)
+    key = matrix.rows.key
+    return nearest(symmetrize(likely_pairs(matrix, min_common, group_size), key), k, key)
 
 
 def track_neighbors(
@@ -185,8 +176,7 @@ def knn_predict_variants(
     )
     asked = hot.salt(cells.select(*CELL), by="track_id")
     n_probes = NEIGHBORS * matrix.n_cells
-    spread = hot.replicate(neighbors).repartition(matrix.sizing.tasks(n_probes), *hot.columns)
-    probes = spread.join(asked, hot.columns)
+    probes = _plausible(matrix, neighbors, asked, matrix.sizing.tasks(n_probes))
     votes = matrix.look_up(probes, deviations, ["neighbor_id", "track_id"], n_probes)
     sums = []
     for name, condition in variants.items():
@@ -202,3 +192,23 @@ def knn_predict_variants(
     ]
     shifted = cells.join(votes.groupBy(*CELL).agg(*sums), CELL, "left")
     return attach(shifted, small(means), "user_id", "left").selectExpr(*cells.columns, *results)
+
+
+def _plausible(matrix: SparseMatrix, neighbors: DataFrame, asked: DataFrame, tasks: int) -> DataFrame:
+    """Each asked cell with those of its listener's neighbours who may have rated the track.
+
+    Where these rows must be shuffled, a summary of each history weeds out most of the others first.
+    """
+    hot = matrix.rows.hot
+
+    def joined(some: DataFrame) -> DataFrame:
+        return hot.replicate(some).repartition(tasks, *hot.columns).join(asked, hot.columns)
+
+    if matrix.is_small():
+        return joined(neighbors)
+    word = f"int(pmod(xxhash64(track_id) >> 6, {_SUMMARY_WORDS}))"
+    bit = "shiftleft(1L, int(xxhash64(track_id) & 63))"
+    words = [F.expr(f"bit_or(IF({word} = {n}, {bit}, 0L))") for n in range(_SUMMARY_WORDS)]
+    summaries = matrix.cells.groupBy("user_id").agg(F.array(*words)).toDF("neighbor_id", "_summary")
+    probes = joined(attach(neighbors, summaries, "neighbor_id"))
+    return probes.where(f"_summary[{word}] & {bit} != 0").drop("_summary")

@@ -24,11 +24,19 @@ from earshot.runtime import checkpoint
 # What a vector takes in a broadcast hash table, besides its numbers.
 _VECTOR_OVERHEAD_BYTES = 64
 
+# Up to this many tasks each report their own small sums. More have theirs added on the cluster.
+_REPORTING_TASKS = 256
+
 _FEATURES = StructField("features", ArrayType(DoubleType()))
 
 
+def can_broadcast_vectors(matrix: SparseMatrix, length: int) -> bool:
+    """Whether a table with a vector for each of the matrix's counted columns is small enough."""
+    return matrix.sizing.can_broadcast(matrix.columns.size, 8 * length + _VECTOR_OVERHEAD_BYTES)
+
+
 def gram(vectors: DataFrame, length: int, column: Column | str = "features") -> np.ndarray:
-    """``VᵀV`` for the matrix ``V`` that stacks the vectors. Each task sends one partial sum."""
+    """``VᵀV`` for the matrix ``V`` that stacks the vectors. Only the total is gathered."""
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((length, length))
@@ -37,8 +45,11 @@ def gram(vectors: DataFrame, length: int, column: Column | str = "features") ->
             total += block.T @ block
         yield pa.record_batch({"total": to_vectors(total.reshape(1, -1))})
 
-    partials = vectors.select(column).mapInArrow(partial_sum, "total array<double>").collect()
-    return np.array([row.total for row in partials]).reshape(-1, length, length).sum(axis=0)
+    partials = vectors.select(column).mapInArrow(partial_sum, "total array<double>")
+    total = np.zeros((length, length))
+    for place, value in partials.selectExpr("posexplode(total)").groupBy("pos").sum("col").collect():
+        total.flat[place] = value
+    return total
 
 
 def times(column: Column | str, right: np.ndarray) -> Column:
@@ -81,13 +92,13 @@ class Multiplier:
 
     def __init__(self, matrix: SparseMatrix, length: int):
         self._matrix = matrix
-        self._broadcast = matrix.sizing.can_broadcast(
-            matrix.columns.size, 8 * length + _VECTOR_OVERHEAD_BYTES
-        )
+        self._broadcast = can_broadcast_vectors(matrix, length)
         layout = matrix if self._broadcast else matrix.transposed()
         salted = layout.rows.hot.salt(matrix.cells, by=layout.columns.key)
         tasks = matrix.sizing.tasks(matrix.n_cells)
         self._cells = salted.repartition(tasks, *layout.rows.hot.columns)
+        shuffled = int(matrix.cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._n_tasks = max(tasks, shuffled)
         self._sum = weighted_sum(matrix.value, "features", length).alias("features")
 
     def __enter__(self) -> Multiplier:
@@ -105,8 +116,14 @@ class Multiplier:
     ) -> Product:
         """Store ``R·V·M`` for a square ``M``. ``vectors`` must hold one vector for each column.
 
-        The tasks that store the result also measure it, which saves a pass over it.
+        Where few tasks store the result, they also measure it, which saves a pass over it.
         """
+        sums = self._sums(vectors)
+        if self._n_tasks > _REPORTING_TASKS:
+            sums, length = checkpoint(sums), len(right)
+            table = store(sums.withColumn("features", times("features", right)))
+            return Product(table, gram(table, length), np.trace(gram(sums, length) @ right))
+
         partials = vectors.sparkSession.sparkContext.accumulator({}, _ByPartition())
         zero = np.zeros((2, *right.shape))
 
@@ -119,7 +136,6 @@ class Multiplier:
                 yield batch.set_column(1, "features", to_vectors(after))
             partials.add({TaskContext.get().partitionId(): total})
 
-        sums = self._sums(vectors)
         table = store(sums.mapInArrow(finish, StructType([sums.schema[0], _FEATURES])))
         squares, crossed = sum((partials.value.pop(i) for i in sorted(partials.value)), zero)
         return Product(table, squares, np.trace(crossed))

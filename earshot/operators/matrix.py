@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from earshot.operators.skew import HotKeys, Sizing, attach
@@ -14,6 +14,9 @@ from earshot.runtime import materialize
 # What a cell takes in a broadcast hash table, besides its keys.
 _CELL_OVERHEAD_BYTES = 24
 
+_BLOCK = "_block"
+_BLOCKS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Axis:
@@ -70,7 +73,7 @@ class SparseMatrix:
 
     def broadcast_if_small(self, rows: DataFrame) -> DataFrame:
         """Mark a table of at most one row per cell for broadcast, if the cells are few enough."""
-        return F.broadcast(rows) if self._is_small() else rows
+        return F.broadcast(rows) if self.is_small() else rows
 
     def look_up(
         self, probes: DataFrame, cells: DataFrame, on: list[str], n_probes: float
@@ -79,7 +82,7 @@ class SparseMatrix:
 
         The probes far outnumber the cells, so the cells are hashed and the probes never sorted.
         """
-        if self._is_small():
+        if self.is_small():
             return probes.join(F.broadcast(cells), on)
         tasks = self.sizing.tasks(n_probes + self.n_cells)
         hashed = cells.repartition(tasks, *on).hint("shuffle_hash")
@@ -88,10 +91,10 @@ class SparseMatrix:
     def expand(self, requests: DataFrame, gather_by: Sequence[str], n_results: float) -> DataFrame:
         """Join ``requests`` to the cells of the matrix rows that they name.
 
-        This equals ``requests.join(cells, row key)``, partitioned by ``gather_by`` into enough
-        tasks for about ``n_results`` rows. A matrix row travels as arrays, one for each lane, and
-        is unpacked only on arrival. An aggregate keyed by ``gather_by`` thus consumes the joined
-        rows in the task that makes them, and they are never shuffled.
+        This equals ``requests.join(cells, row key)``, with equal values of ``gather_by`` kept
+        together in enough tasks for about ``n_results`` rows. A matrix row travels as arrays, one
+        for each lane, and is unpacked only on arrival. An aggregate keyed by ``gather_by`` and its
+        `gathering` thus consumes the joined rows in the task that makes them.
         """
         hot, column = self.rows.hot, self.columns.key
         tasks = self.sizing.tasks(n_results)
@@ -102,14 +105,43 @@ class SparseMatrix:
             .selectExpr(*hot.columns, f"_cells.{column} _keys", f"_cells.{self.value} _values")
         )
         requests = hot.replicate(requests)
-        if self._is_small():
+        if self.is_small():
             joined = requests.repartition(tasks, *gather_by).join(F.broadcast(packed), hot.columns)
         else:
-            joined = attach(requests, packed, hot.columns).repartition(tasks, *gather_by)
+            requests = self._in_blocks(materialize(requests), gather_by, tasks)
+            joined = self._join_within_blocks(requests, packed, tasks)
         unpacked = joined.selectExpr("*", f"posexplode(_keys) AS (_index, {column})")
         return unpacked.selectExpr(*requests.columns, column, f"_values[_index] AS {self.value}")
 
-    def _is_small(self) -> bool:
+    def gathering(self, gather_by: Sequence[str]) -> list[str]:
+        """Columns of `expand` that follow from the first of ``gather_by`` and decide the task."""
+        return [] if self.is_small() or len(gather_by) > 1 else [_BLOCK]
+
+    def _in_blocks(self, requests: DataFrame, gather_by: Sequence[str], tasks: int) -> DataFrame:
+        """Put those who ask for much the same rows in one block, by a MinHash of what they ask."""
+        size = max(self.sizing.lane_rows, requests.count() / (_BLOCKS_PER_TASK * tasks))
+        askers = requests.groupBy(*gather_by).agg(
+            F.min(F.xxhash64(self.rows.key)).alias("_taste"), F.count("*").alias("_n")
+        )
+        tastes = askers.groupBy("_taste").agg(F.ceil(F.sum("_n") / size).alias("_n_blocks"))
+        block = F.xxhash64("_taste", F.pmod(F.xxhash64(*gather_by), "_n_blocks"))
+        blocks = attach(askers, tastes, "_taste").select(*gather_by, block.alias(_BLOCK))
+        return materialize(requests.join(blocks, list(gather_by)))
+
+    def _join_within_blocks(self, requests: DataFrame, packed: DataFrame, tasks: int) -> DataFrame:
+        """Send each packed row once to every block that wants it, and hand it out there."""
+        keys = self.rows.hot.columns
+        wanted = requests.select(_BLOCK, *keys).distinct()
+        both = attach(wanted, packed, keys).unionByName(
+            requests.withColumn("_asks", F.lit(True)), allowMissingColumns=True
+        )
+        so_far = Window.partitionBy(_BLOCK, *keys).orderBy("_asks")
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        handed = {name: F.first(name).over(so_far) for name in ("_keys", "_values")}
+        return both.repartition(tasks, _BLOCK).withColumns(handed).where("_asks")
+
+    def is_small(self) -> bool:
+        """Whether the counted cells are few enough to broadcast."""
         return self.sizing.can_broadcast(self.n_cells, self.cell_bytes)
 
 

@@ -1,7 +1,7 @@
 """Gap-free row numbers without a single-task sort.
 
-Every task numbers its own rows. Only the size of each run of rows, about one figure per task, is
-gathered to work out where the run starts.
+Every task numbers its own rows. The size of each run of rows, about one figure per task or file
+split, then tells where the run starts.
 """
 
 from __future__ import annotations
@@ -9,11 +9,14 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from earshot.runtime import checkpoint, small_frame
+from earshot.runtime import checkpoint, materialize, small_frame
+
+# So many runs are added up on the driver and broadcast. More are added up on the cluster.
+_GATHERED_RUNS = 20_000
+_RANGES_OF_RUNS = 200
 
 
 def number_rows(
@@ -22,43 +25,60 @@ def number_rows(
     out: str,
     per: str | None = None,
     start: Mapping[object, int] | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """Number rows from 0 in ascending order of ``order_by``, which must tell them apart.
 
     With ``per``, a column of a few values, each value has a numbering of its own, which begins at
-    ``start[value]`` if given. The result is partitioned and sorted in that order.
+    ``start[value]`` if given. By default the result is partitioned and sorted in that order.
     """
     group = [per] if per else []
     ranges = rows.orderBy(*group, *order_by).withColumn("_range", F.spark_partition_id())
-    numbered = number_runs(ranges, ["_range", *group], out, lambda run: run["_range"], per, start)
-    return numbered.select(*rows.columns, out)
+    numbered = number_runs(ranges, ["_range"], out, [F.col("_range")], group, store)
+    firsts = [F.when(F.col(per) == value, first) for value, first in (start or {}).items()]
+    return numbered.select(*rows.columns, (F.col(out) + F.coalesce(*firsts, F.lit(0))).alias(out))
 
 
 def number_runs(
     rows: DataFrame,
     run_by: Sequence[str],
     out: str,
-    run_order: Callable[[Row], object],
-    per: str | None = None,
-    start: Mapping[object, int] | None = None,
-    store: Callable[[DataFrame], DataFrame] = checkpoint,
+    run_order: Sequence[Column],
+    group: Sequence[str] = (),
+    store: Callable[[DataFrame], DataFrame] = materialize,
 ) -> DataFrame:
-    """Number rows in the order they lie in, taking the runs in ``run_order``.
+    """Number each group's rows in the order they lie in, taking the runs in ``run_order``.
 
     The columns ``run_by`` must identify runs: unbroken stretches of rows within one partition.
     """
     # Partitions can differ between two runs of a plan, so rows are stored before they are counted.
     stamped = store(rows.withColumn("_position", F.monotonically_increasing_id()))
-    runs = stamped.groupBy(*run_by).agg(F.expr("min(_position) _first"), F.expr("count(*) _n"))
-
-    next_number = Counter(start)
-    shifts = []
-    for run in sorted(runs.collect(), key=run_order):
-        group = run[per] if per else None
-        shifts.append((*run[: len(run_by)], next_number[group] - run["_first"]))
-        next_number[group] += run["_n"]
-
-    schema = StructType([stamped.schema[name] for name in run_by]).add("_shift", "long")
-    per_run = F.broadcast(small_frame(rows.sparkSession, shifts, schema))
-    shifted = stamped.join(per_run, list(run_by))
-    return shifted.selectExpr(*rows.columns, f"_position + _shift AS {out}")
+    keys = [*group, *run_by]
+    runs = stamped.groupBy(*keys).agg(F.expr("min(_position) _first"), F.expr("count(*) _n"))
+    runs = runs.withColumn("_order", F.struct(*run_order))
+
+    gathered = runs.limit(_GATHERED_RUNS + 1).collect()
+    if len(gathered) > _GATHERED_RUNS:
+        shifts = _shifts_on_cluster(runs, group).select(*keys, "_shift")
+    else:
+        counted, records = Counter(), []
+        for run in sorted(gathered, key=lambda run: run["_order"]):
+            records.append((*run[: len(keys)], counted[run[: len(group)]] - run["_first"]))
+            counted[run[: len(group)]] += run["_n"]
+        schema = runs.selectExpr(*keys, "_n AS _shift").schema
+        shifts = F.broadcast(small_frame(rows.sparkSession, records, schema))
+    return stamped.join(shifts, keys).selectExpr(*rows.columns, f"_position + _shift AS {out}")
+
+
+def _shifts_on_cluster(runs: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Take running sums within ranges of the runs, and then over the fixed number of ranges."""
+    ranges = runs.repartitionByRange(_RANGES_OF_RUNS, "_order")
+    ranges = materialize(ranges.withColumn("_part", F.spark_partition_id()))
+
+    def before(*within: str, order: str) -> Column:
+        return F.sum("_n").over(Window.partitionBy(*within).orderBy(order)) - F.col("_n")
+
+    totals = ranges.groupBy(*group, "_part").agg(F.sum("_n").alias("_n"))
+    starts = totals.select(*group, "_part", before(*group, order="_part").alias("_start"))
+    shift = F.col("_start") + before(*group, "_part", order="_order") - F.col("_first")
+    return ranges.join(starts, [*group, "_part"]).withColumn("_shift", shift)

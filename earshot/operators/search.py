@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +31,10 @@ from earshot.runtime import checkpoint, in_parallel, materialize
 # Widens cones a little, so that rounding in the arc cosine cannot hide a track.
 _ANGLE_MARGIN = 1e-6
 
+# An approximate search is tuned to find this share of the true results of this many random queries.
+RECALL = 0.97
+TRIALS = 400
+
 
 class _Shortlist(NamedTuple):
     """A bounded set of likely winners, in order of id."""
@@ -46,7 +50,8 @@ def best_products(
     n: int,
     seen: DataFrame,
     penalty: float,
-    thoroughness: float = 1.0,
+    recall: float = 1.0,
+    n_trials: int = TRIALS,
 ) -> DataFrame:
     """Each listener's ``n`` tracks with the greatest dot product, less ``penalty`` where ``seen``.
 
@@ -55,45 +60,84 @@ def best_products(
 
     Every listener first scores a short list of likely winners, which sets a score to beat. They
     then probe only the cells of a `VectorIndex` whose length and angle leave room to beat it. The
-    result is exact, ties included. A ``thoroughness`` below 1 takes each cone to be only that share
-    as wide as it is, which probes less and may miss tracks near the rim of a cone.
+    result is exact, ties included.
+
+    With a ``recall`` below 1, cones are taken to be narrower than they are, which probes less and
+    may miss tracks near their rims. They are narrowed as far as still finds that share of the
+    exact results of ``n_trials`` random listeners.
     """
     spark, sizing = users.sparkSession, Sizing.of(users.sparkSession)
+    # What an approximate search finds must depend on the data alone, not on the session.
+    shard_rows = sizing.lane_rows if recall >= 1 else _shard_rows(tracks.count())
     shortlist, n_tracks, n_users = in_parallel(
-        spark, lambda: _shortlist(tracks, length, sizing.lane_rows), tracks.count, users.count
+        spark, lambda: _shortlist(tracks, length, shard_rows), tracks.count, users.count
     )
     places = pa.table({"track_id": shortlist.ids, "place": np.arange(len(shortlist.ids))})
     listed = F.broadcast(spark.createDataFrame(places))
-    queries = _queries(users, seen, listed, n).repartition(sizing.tasks(n_users * length))
+    queries = _queries(users, seen, listed)
 
     n_others = n_tracks - len(shortlist.ids)
     others = tracks.join(listed, "track_id", "left_anti")
-    index = VectorIndex.of(others, length, n_others, sizing.lane_rows) if n_others else None
+    index = VectorIndex.of(others, length, n_others, shard_rows) if n_others else None
     cells = index.cells if index else None
 
-    def first_pass(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _score_shortlist(batch, shortlist, cells, n, penalty, thoroughness)
+    def first_pass(batch: pa.RecordBatch, width: float) -> Iterator[pa.RecordBatch]:
+        return _score_shortlist(batch, shortlist, cells, n, penalty, width)
 
-    scored = queries.mapInArrow(
-        first_pass,
-        "query_id bigint, features array<double>, keep bigint, floor double, shards array<bigint>, "
-        "picks array<struct<track_id bigint, score double, seen boolean>>",
-    )
-    if index is None:
-        candidates = scored.selectExpr("query_id AS user_id", "inline(picks)")
-    else:
-        scored = checkpoint(scored)
-        found = index.search(_probes(scored)).withColumnRenamed("query_id", "user_id")
-        found = found.join(seen.selectExpr(*CELL, "true AS seen"), CELL, "left").fillna(False)
-        candidates = scored.selectExpr("query_id AS user_id", "inline(picks)").unionByName(found)
-
-    merit = F.col("score") - F.when(F.col("seen"), penalty).otherwise(0.0)
-    eligible = candidates.withColumn("merit", merit).where(F.col("merit") > -math.inf)
-    best = top_n(eligible, "user_id", n, score="merit", tie="track_id")
+    def search(some: DataFrame, width: float) -> DataFrame:
+        scored = some.mapInArrow(
+            lambda batches: (rows for batch in batches for rows in first_pass(batch, width)),
+            "query_id bigint, features array<double>, floor double, shards array<bigint>, "
+            "picks array<struct<track_id bigint, score double, seen boolean>>",
+        )
+        candidates = _candidates(scored, index, seen, n)
+        merit = F.col("score") - F.when(F.col("seen"), penalty).otherwise(0.0)
+        eligible = candidates.withColumn("merit", merit).where(F.col("merit") > -math.inf)
+        return top_n(eligible, "user_id", n, score="merit", tie="track_id")
+
+    width = 1.0
+    if recall < 1 and index:
+        trials = materialize(queries.orderBy(F.xxhash64("query_id")).limit(n_trials))
+        exact = search(trials, 1.0).join(index.members, "track_id", "left")
+        width = _narrowest(trials, exact, first_pass, recall)
+    best = search(queries.repartition(sizing.tasks(n_users * length)), width)
     return best.select("user_id", "rank", "track_id", "score", "seen")
 
 
+def _shard_rows(n_tracks: int) -> int:
+    return max(1, 4 * math.isqrt(n_tracks))
+
+
+def _narrowest(trials: DataFrame, exact: DataFrame, first_pass: Callable, recall: float) -> float:
+    """The least share of the cones' width at which the trials probe enough of the right shards."""
+    wanted, batches = exact.select("user_id", "shard").collect(), trials.toArrow().to_batches()
+    for width in np.arange(20) / 20:
+        probed = {}
+        for rows in (rows for batch in batches for rows in first_pass(batch, width)):
+            probed.update(zip(rows["query_id"].to_pylist(), rows["shards"].to_pylist()))
+        n_found = sum(shard is None or shard in probed[user] for user, shard in wanted)
+        if n_found >= recall * len(wanted):
+            return width
+    return 1.0
+
+
+def _candidates(scored: DataFrame, index: VectorIndex | None, seen: DataFrame, n: int) -> DataFrame:
+    """The picks from the shortlist, and what the probes find.
+
+    A shard is searched without knowing which of its tracks were seen, so a probe keeps as many more
+    than ``n`` as its listener has seen in that shard.
+    """
+    if index is None:
+        return scored.selectExpr("query_id AS user_id", "inline(picks)")
+    scored = checkpoint(scored)
+    n_seen = seen.join(index.members, "track_id").groupBy("user_id", "shard").count()
+    probes = _probes(scored).join(n_seen.toDF("query_id", "shard", "n"), ["query_id", "shard"], "left")
+    found = index.search(probes.withColumn("keep", F.expr(f"{n} + coalesce(n, 0)")))
+    found = found.withColumnRenamed("query_id", "user_id")
+    found = found.join(seen.selectExpr(*CELL, "true AS seen"), CELL, "left").fillna(False)
+    return scored.selectExpr("query_id AS user_id", "inline(picks)").unionByName(found)
+
+
 def _shortlist(tracks: DataFrame, length: int, size: int) -> _Shortlist:
     """The longest vectors, which tend to score highest, and the lowest ids, which win ties.
 
@@ -109,24 +153,17 @@ def _shortlist(tracks: DataFrame, length: int, size: int) -> _Shortlist:
     return _Shortlist(ids, to_matrix(chosen["features"], length)[first])
 
 
-def _queries(users: DataFrame, seen: DataFrame, listed: DataFrame, n: int) -> DataFrame:
-    """Each listener's vector, the shortlist places they have seen, and how many finds to ``keep``.
-
-    A shard is searched without knowing which of its tracks were seen, so as many more are kept as
-    could turn out to be. No history is ever gathered beyond the length of the shortlist.
-    """
-    histories = (
-        seen.join(listed, "track_id", "left")
-        .groupBy("user_id")
-        .agg(F.expr("collect_list(place) seen_places"), F.expr("count_if(place IS NULL) n_others"))
-    )
+def _queries(users: DataFrame, seen: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each listener's vector and the places on the shortlist that they have seen."""
+    on_list = seen.join(listed, "track_id").groupBy("user_id")
+    histories = on_list.agg(F.expr("collect_list(place) AS seen_places"))
     return users.join(histories, "user_id", "left").selectExpr(
-        "user_id AS query_id", "features", f"{n} + coalesce(n_others, 0) AS keep", "seen_places"
+        "user_id AS query_id", "features", "seen_places"
     )
 
 
 def _probes(routed: DataFrame) -> DataFrame:
-    return routed.selectExpr("query_id", "features", "keep", "floor", "explode(shards) AS shard")
+    return routed.selectExpr("query_id", "features", "floor", "explode(shards) AS shard")
 
 
 def _score_shortlist(
@@ -135,11 +172,11 @@ def _score_shortlist(
     cells: Cells | None,
     n: int,
     penalty: float,
-    thoroughness: float,
+    width: float,
 ) -> Iterator[pa.RecordBatch]:
     """Add each query's ``picks`` from the shortlist, its ``floor`` and the ``shards`` to probe."""
-    width = max(len(shortlist.ids), len(cells.radius) if cells else 0)
-    for block in row_blocks(len(batch), width):
+    n_columns = max(len(shortlist.ids), len(cells.radius) if cells else 0)
+    for block in row_blocks(len(batch), n_columns):
         rows = batch[block]
         queries = to_matrix(rows["features"], shortlist.vectors.shape[1])
         scores = queries @ shortlist.vectors.T
@@ -151,7 +188,7 @@ def _score_shortlist(
         floor, floor_id = np.zeros(len(rows)), np.zeros(len(rows), dtype=np.int64)
         floor[query], floor_id[query] = keys[query, place], shortlist.ids[place]
         floor[np.bincount(query, minlength=len(rows)) < n] = -np.inf
-        probes = _promising_shards(queries, floor, floor_id, cells, thoroughness)
+        probes = _promising_shards(queries, floor, floor_id, cells, width)
 
         picks = pa.StructArray.from_arrays(
             [shortlist.ids[place], scores[query, place], is_seen[query, place]],
@@ -167,21 +204,21 @@ def _promising_shards(
     floor: np.ndarray,
     floor_id: np.ndarray,
     cells: Cells | None,
-    thoroughness: float,
+    width: float,
 ) -> tuple[np.ndarray, np.ndarray]:
     """The (query, shard) pairs where a track could outscore the floor, or tie with a lower id."""
     if cells is None:
         return np.arange(0), np.arange(0)
-    ceiling = np.rint(_highest_scores(queries, cells, thoroughness) * RANKING_SCALE)
+    ceiling = np.rint(_highest_scores(queries, cells, width) * RANKING_SCALE)
     wins_tie = (ceiling == floor[:, None]) & (cells.lowest_id < floor_id[:, None])
     return cells.shards_for((ceiling > floor[:, None]) | wins_tie)
 
 
-def _highest_scores(queries: np.ndarray, cells: Cells, thoroughness: float) -> np.ndarray:
+def _highest_scores(queries: np.ndarray, cells: Cells, width: float) -> np.ndarray:
     """For each query and cell, a score that no track in the cell exceeds."""
     directions, norms = to_directions(queries)
     cosine = np.clip(directions @ cells.direction.T, -1, 1)
-    radius = np.minimum(np.pi, thoroughness * cells.radius + _ANGLE_MARGIN)
+    radius = np.minimum(np.pi, width * cells.radius + _ANGLE_MARGIN)
     to_rim = cosine * np.cos(radius) + np.sqrt(1 - cosine**2) * np.sin(radius)
     closest = np.where(cosine >= np.cos(radius), 1, to_rim) + 1e-12
     return norms[:, None] * closest * np.where(closest > 0, cells.longest, cells.shortest)
@@ -198,22 +235,32 @@ def unit_vectors(vectors: DataFrame, length: int) -> DataFrame:
 
 
 def closest_directions(
-    queries: DataFrame, tracks: DataFrame, length: int, n: int, recall: float = 0.97
+    queries: DataFrame,
+    tracks: DataFrame,
+    length: int,
+    n: int,
+    recall: float = RECALL,
+    n_trials: int = TRIALS,
 ) -> DataFrame:
     """For each track in ``queries``, ``n`` other ``tracks`` of about the highest cosine.
 
     Rows hold ``track_id``, ``rank``, ``neighbor_id`` and the exact ``similarity``. The search is
-    approximate: a query looks only into the cones nearest to it, as many as it takes to find about
-    the share ``recall`` of the true neighbours. Zero vectors have no direction and take no part.
+    approximate: a query looks only into the cones nearest to it, as many as it takes to find the
+    share ``recall`` of the true neighbours of ``n_trials`` random queries. Zero vectors have no
+    direction and take no part.
     """
     sizing = Sizing.of(tracks.sparkSession)
     # Of any group of equal vectors only the lowest ids can be chosen, however large the group is.
     contenders = first_n(unit_vectors(tracks, length), "features", n + 1, "track_id")
     tracks = materialize(contenders.drop("rank"))
     n_tracks = tracks.count()
-    shard_rows = min(sizing.lane_rows, max(1, 4 * math.isqrt(n_tracks)))
-    index = VectorIndex.of(tracks, length, n_tracks, shard_rows, by_length=False)
-    cells, n_cones = index.cells, index.cells_needed(n, recall)
+    drawn = queries.orderBy(F.xxhash64("track_id", F.lit("trial"))).limit(n_trials)
+    index, trials = in_parallel(
+        tracks.sparkSession,
+        lambda: VectorIndex.of(tracks, length, n_tracks, _shard_rows(n_tracks), by_length=False),
+        lambda: to_matrix(unit_vectors(drawn, length).toArrow()["features"], length),
+    )
+    cells, n_cones = index.cells, index.cells_needed(trials, n + 1, recall)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -229,8 +276,8 @@ def closest_directions(
     routed = unit_vectors(spread, length).mapInArrow(
         route, "query_id bigint, features array<double>, shards array<bigint>"
     )
-    routed = checkpoint(routed).selectExpr("*", f"{n + 1} AS keep", "double('-inf') AS floor")
-    found = index.search(_probes(routed)).where("query_id != track_id")
+    probes = _probes(checkpoint(routed).withColumn("floor", F.lit(-math.inf)))
+    found = index.search(probes.withColumn("keep", F.lit(n + 1))).where("query_id != track_id")
     return top_n(found, "query_id", n, score="score", tie="track_id").selectExpr(
         "query_id AS track_id", "rank", "track_id AS neighbor_id", "score AS similarity"
     )

@@ -68,18 +68,22 @@ def communities(users: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def taste_clusters(
-    users: DataFrame, length: int, k: int = 10, seed: int = DEFAULT_SEED
+    users: DataFrame, length: int, k: int = 10, seed: int = DEFAULT_SEED, max_iterations: int = 1000
 ) -> tuple[DataFrame, DataFrame]:
     """Each listener's ``cluster`` by k-means on the direction of their vector, and the centres.
 
-    Zero vectors have no direction and are left out.
+    Zero vectors have no direction and are left out. It is an error if the centres are still moving
+    after ``max_iterations``.
     """
     directions = materialize(unit_vectors(users, length))
     if directions.isEmpty():
         members, centres = directions.selectExpr("user_id", "0 AS cluster"), []
     else:
         points = directions.withColumn("features", array_to_vector("features"))
-        model = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster").fit(points)
+        means = KMeans(k=k, seed=seed, maxIter=max_iterations + 1, tol=1e-3)
+        model = means.setPredictionCol("cluster").fit(points)
+        if model.summary.numIter > max_iterations:
+            raise RuntimeError(f"The clusters did not settle in {max_iterations} iterations.")
         members = model.transform(points).select("user_id", "cluster")
         centres = [centre.tolist() for centre in model.clusterCenters()]
     schema = "cluster int, centre array<double>"

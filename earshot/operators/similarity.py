@@ -7,7 +7,8 @@ pair its whole audience, nearly always in vain. So each listener *sets aside* th
 heard hot tracks, up to one fewer than a pair must share. Every pair that qualifies still meets on
 a track that was walked, and the tracks set aside are then looked up for just the pairs that could
 qualify. The result is exact. (This is the prefix filter of Chaudhuri, Ganti and Kaushik, "A
-Primitive Operator for Similarity Joins in Data Cleaning", 2006.)
+Primitive Operator for Similarity Joins in Data Cleaning", 2006.) Listeners with somewhat more hits
+than that set all of them aside, and find partners by their combinations; see `Hits`.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.scores import cosine
+from earshot.operators.candidates import Hits, nearby_pairs
 from earshot.operators.matrix import SparseMatrix
-from earshot.operators.ranking import first_n
 from earshot.operators.skew import attach, keep_matching
 from earshot.runtime import materialize
 
@@ -35,26 +36,32 @@ _SUMS = {
 
 
 def similar_pairs(
-    matrix: SparseMatrix,
-    min_common: int = MIN_COMMON,
-    only: DataFrame | None = None,
-    exact: bool = True,
+    matrix: SparseMatrix, min_common: int = MIN_COMMON, only: DataFrame | None = None
 ) -> DataFrame:
     """``similarity`` and ``n_common`` of the pairs that share at least ``min_common`` tracks.
 
     Each pair comes once, with ``user_a < user_b``. Given ``only``, a table of listeners, the result
     instead holds every partner ``user_b`` of each such ``user_a``, and costs in proportion.
-
-    With ``exact=False`` no hot track is ever walked. That makes the work linear in the number of
-    ratings and misses just the pairs whose common tracks are all hot. Returned values stay exact.
     """
-    if exact and only is None:
+    if only is None:
         matrix = _without_short_histories(matrix, min_common)
     own, is_wanted = matrix.cells.withColumn("marked", F.lit(False)), F.expr("user_a < user_b")
     if only is not None:
         own = keep_matching(own, only.select(matrix.rows.key))
         is_wanted = F.expr("user_a != user_b")
-    return _compare(matrix, own, is_wanted, min_common, exact).drop("n_marked")
+    return _compare(matrix, own, is_wanted, min_common).drop("n_marked")
+
+
+def likely_pairs(matrix: SparseMatrix, min_common: int, group_size: int) -> DataFrame:
+    """Most rows of `similar_pairs`, in time linear in the ratings: those of `nearby_pairs`.
+
+    The values returned are exact.
+    """
+    candidates = materialize(nearby_pairs(matrix, min_common, group_size))
+    common = _common_tracks(matrix, candidates).selectExpr(
+        *_PAIR, "double(rating_a) rating_a", "double(rating_b) rating_b", "false AS marked"
+    )
+    return _qualifying(_add_up(common), min_common).drop("n_marked")
 
 
 def touched_pairs(
@@ -79,46 +86,51 @@ def _without_short_histories(matrix: SparseMatrix, min_common: int) -> SparseMat
     return SparseMatrix.of(keep_matching(matrix.cells, long_enough), user, track, matrix.value)
 
 
-def _compare(
-    matrix: SparseMatrix, own: DataFrame, is_wanted: Column, min_common: int, exact: bool = True
-) -> DataFrame:
+def _compare(matrix: SparseMatrix, own: DataFrame, is_wanted: Column, min_common: int) -> DataFrame:
     """Compare the whole histories in ``own`` with everyone's, counting ``marked`` tracks too."""
-    if matrix.columns.hot.counts is None:
-        sums = _walk(matrix, own, is_wanted)
-    else:
-        set_aside = _set_aside(matrix, own, at_most=min_common - 1 if exact else None)
-        keys = [matrix.rows.key, matrix.columns.key]
-        walked = own.join(matrix.broadcast_if_small(set_aside), keys, "left_anti")
-        sums = _add_set_aside(matrix, _walk(matrix, walked, is_wanted), set_aside, min_common)
+    audiences = matrix.columns.hot.counts
+    if audiences is None:
+        return _qualifying(_walk(matrix, own, is_wanted, matrix.columns.overlap), min_common)
+
+    user, track = matrix.rows.key, matrix.columns.key
+    hits = Hits.of(matrix, min_common)
+    own = materialize(own.join(hits.set_aside(), [user, track], "left"))
+    walked = own.where("n_set_aside IS NULL").drop("n_set_aside")
+    (n_on_hits,) = walked.join(audiences, track).selectExpr("sum(double(n_rows))").first()
+    sums = _walk(matrix, walked, is_wanted, matrix.columns.overlap + (n_on_hits or 0))
+
+    by_hits = hits.pairs(own.select(user), is_wanted)
+    if by_hits is not None:
+        both = sums.unionByName(by_hits.withColumns(dict.fromkeys(_SUMS, F.lit(0))))
+        sums = both.groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in _SUMS))
+    set_aside = own.where("n_set_aside IS NOT NULL")
+    return _qualifying(_add_set_aside(matrix, sums, set_aside, min_common), min_common)
 
+
+def _add_up(common: DataFrame, *also_by: str) -> DataFrame:
+    sums = [F.expr(f"{total} AS {name}") for name, total in _SUMS.items()]
+    return common.groupBy(*_PAIR, *also_by).agg(*sums).drop(*also_by)
+
+
+def _qualifying(sums: DataFrame, min_common: int) -> DataFrame:
     similarity = cosine(F.col("dot"), F.col("squares_a"), F.col("squares_b"))
     qualifying = sums.where(f"n_common >= {min_common}")
     return qualifying.select(*_PAIR, similarity.alias("similarity"), "n_common", "n_marked")
 
 
-def _set_aside(matrix: SparseMatrix, own: DataFrame, at_most: int | None) -> DataFrame:
-    """Each listener's cells on their most widely heard hot tracks, and ``n_set_aside`` of them."""
-    user, track = matrix.rows.key, matrix.columns.key
-    on_hits = own.join(matrix.columns.hot.counts, track)
-    if at_most is not None:
-        on_hits = first_n(on_hits, user, at_most, F.desc("n_rows"), track)
-    counts = on_hits.groupBy(user).agg(F.expr("count(*) AS n_set_aside"))
-    return materialize(attach(on_hits.select(*own.columns), counts, user))
-
-
 def _as_side(matrix: SparseMatrix, cells: DataFrame, side: str) -> DataFrame:
     user, value = matrix.rows.key, matrix.value
     rest = [name for name in cells.columns if name not in (user, value)]
     return cells.selectExpr(f"{user} AS user_{side}", f"double({value}) AS rating_{side}", *rest)
 
 
-def _walk(matrix: SparseMatrix, own: DataFrame, is_wanted: Column) -> DataFrame:
-    """Each pair's sums over the tracks in ``own``."""
-    hot = matrix.rows.hot
+def _walk(matrix: SparseMatrix, own: DataFrame, is_wanted: Column, n_steps: float) -> DataFrame:
+    """Each pair's sums over the tracks in ``own``, whose audiences add up to about ``n_steps``."""
+    hot, audiences = matrix.rows.hot, matrix.transposed()
     requests = _as_side(matrix, hot.salt(own, by=matrix.columns.key), "a")
-    met = matrix.transposed().expand(requests, ["user_a", *hot.lane], matrix.columns.overlap)
-    sums = [F.expr(f"{total} AS {name}") for name, total in _SUMS.items()]
-    return _as_side(matrix, met, "b").where(is_wanted).groupBy(*_PAIR).agg(*sums)
+    gather_by = ["user_a", *hot.lane]
+    met = _as_side(matrix, audiences.expand(requests, gather_by, n_steps), "b")
+    return _add_up(met.where(is_wanted), *audiences.gathering(gather_by))
 
 
 def _add_set_aside(
@@ -151,12 +163,17 @@ def symmetrize(pairs: DataFrame, key: str = "user_id") -> DataFrame:
 def co_ratings(matrix: SparseMatrix, min_common: int = MIN_COMMON) -> DataFrame:
     """Both ratings of every common track, for the pairs that share at least ``min_common``.
 
-    The qualifying pairs are found first. Each then looks up the shorter of its two histories in
-    the longer one, so neither a hit nor a huge account multiplies the work.
+    The qualifying pairs are found first, so a hit does not multiply the work.
     """
+    return _common_tracks(matrix, materialize(similar_pairs(matrix, min_common).select(*_PAIR)))
+
+
+def _common_tracks(matrix: SparseMatrix, pairs: DataFrame) -> DataFrame:
+    """Look up the shorter history of each stored pair in the longer, which may be huge."""
     user, track, small = matrix.rows.key, matrix.columns.key, matrix.broadcast_if_small
     lengths = matrix.cells.groupBy(user).count()
-    pairs = similar_pairs(matrix, min_common)
+    n_probes = pairs.count() * matrix.n_cells / max(1, matrix.rows.size)
+    pairs = pairs.repartition(matrix.sizing.tasks(n_probes))
     for side in ("a", "b"):
         pairs = attach(pairs, small(lengths.toDF(f"user_{side}", f"n_{side}")), f"user_{side}")
     oriented = pairs.selectExpr(
@@ -167,7 +184,7 @@ def co_ratings(matrix: SparseMatrix, min_common: int = MIN_COMMON) -> DataFrame:
         return matrix.cells.selectExpr(f"{user} AS {role}", track, f"{matrix.value} AS of_{role}")
 
     probes = oriented.join(small(history("shorter")), "shorter")
-    common = matrix.look_up(probes, history("longer"), ["longer", track], matrix.columns.overlap)
+    common = matrix.look_up(probes, history("longer"), ["longer", track], n_probes)
     return common.selectExpr(
         "least(shorter, longer) AS user_a",
         "greatest(shorter, longer) AS user_b",

@@ -18,13 +18,14 @@ _NOISE = 1e-13
 
 
 def singular_values(
-    matrix: SparseMatrix, n: int = 15, tolerance: float = 0.025, max_iterations: int = 40
+    matrix: SparseMatrix, n: int = 15, tolerance: float = 0.025, max_iterations: int = 1000
 ) -> DataFrame:
     """Estimates of the ``n`` largest singular values, by ``component`` from 1.
 
     The iteration carries twice as many directions as it reports. Estimates rise towards the true
     values, at worst like ``1/iteration``, so the last gain times the number of iterations gauges
-    the error that remains. Iteration stops when that is within ``tolerance``.
+    the error that remains. Iteration stops when that is within ``tolerance``, and fails if
+    ``max_iterations`` are not enough.
     """
     spark, key = matrix.cells.sparkSession, matrix.columns.key
     schema = "component int, singular_value double"
@@ -42,8 +43,8 @@ def singular_values(
             values, to_orthonormal = _decompose(basis_gram)
             gain, estimates = np.abs(values[:n] - estimates), values[:n]
             if np.all(iteration * gain <= tolerance * estimates):
-                break
-    return small_frame(spark, list(enumerate(estimates.tolist(), start=1)), schema)
+                return small_frame(spark, list(enumerate(estimates.tolist(), start=1)), schema)
+    raise RuntimeError(f"The singular values did not settle in {max_iterations} iterations.")
 
 
 def _decompose(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -5,8 +5,8 @@ band of lengths. Cells are laid end to end and divided into *shards* of even siz
 share a shard and a crowded one spans many. A search sends *probes* to the shards worth visiting,
 through an ordinary shuffle on the shard number.
 
-The vectors stay distributed. Only a bounded sample, to place the directions, and one summary row
-for each of a bounded number of cells are gathered.
+There are as many cones as the square root of the number of vectors. The vectors stay distributed,
+and the directions are fitted on the cluster. Only they and a summary of each cell are gathered.
 """
 
 from __future__ import annotations
@@ -27,15 +27,15 @@ from earshot.functions.batches import (
     ship_with_tasks,
     to_directions,
     to_matrix,
+    to_vectors,
 )
 from earshot.functions.scores import RANKING_SCALE
+from earshot.operators.ranking import top_n
 from earshot.operators.skew import HotKeys, Sizing
 from earshot.runtime import checkpoint
 
-MAX_CONES = 4096
 _SAMPLE_PER_CONE = 32
 _REFINEMENTS = 8
-_TRIALS = 256
 
 # Each band of lengths reaches this much higher than the next; the last takes all that is shorter.
 _BAND_RATIO = 1.25
@@ -69,27 +69,20 @@ class Cells(NamedTuple):
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` holds each track's ``features`` and ``shard``; ``cells`` describes the cells.
-
-    ``sample`` holds the directions of the randomly chosen tracks that the cones were fitted to.
-    """
+    """``members`` holds each track's ``features``, its ``shard`` and its ``place`` in ``cells``."""
 
     members: DataFrame
     cells: Cells
-    sample: np.ndarray
 
     @classmethod
     def of(
         cls, tracks: DataFrame, length: int, n_tracks: int, shard_rows: int, by_length: bool = True
     ) -> VectorIndex:
         """Index about ``n_tracks`` vectors. Without ``by_length`` the cells are whole cones."""
-        n_cones = min(MAX_CONES, max(1, math.isqrt(n_tracks)))
-        sample = tracks.orderBy(F.xxhash64("track_id")).limit(n_cones * _SAMPLE_PER_CONE)
-        directions, norms = to_directions(to_matrix(sample.toArrow()["features"], length))
-        centres = _central_directions(directions, n_cones)
+        centres, top_norm = _fit_cones(tracks, length, n_tracks)
         n_bands = _N_BANDS if by_length else 1
         spread = tracks.repartition(Sizing.of(tracks.sparkSession).tasks(n_tracks * length))
-        placed = checkpoint(_place(spread, centres, norms.max(initial=0.0), n_bands))
+        placed = checkpoint(_place(spread, centres, top_norm, n_bands))
 
         summary = placed.groupBy("cell").agg(
             F.expr("count(*) AS size"),
@@ -103,32 +96,39 @@ class VectorIndex:
         offset = np.cumsum(size) - size
         shards = offset // shard_rows, (offset + size - 1) // shard_rows
         layout = tracks.sparkSession.createDataFrame(
-            pa.table({"cell": cell, "size": size, "offset": offset})
+            pa.table({"cell": cell, "size": size, "offset": offset, "place": np.arange(len(cell))})
         )
         members = placed.join(F.broadcast(layout), "cell").selectExpr(
             "track_id",
             "features",
+            "place",
             f"(offset + pmod(xxhash64(track_id), size)) DIV {shard_rows} AS shard",
         )
         cells = Cells(centres[cell % len(centres)], size, *extents, *shards)
-        return cls(members, cells, directions)
+        return cls(members, cells)
 
-    def cells_needed(self, n: int, recall: float) -> int:
+    def cells_needed(self, trials: np.ndarray, n: int, recall: float) -> int:
         """How many of a direction's nearest cells hold the share ``recall`` of its ``n`` closest.
 
-        This is tried out within the sample, which is sparser than the whole and so errs high.
+        This is measured by comparing the directions in ``trials`` with every member.
         """
-        trials, n_others = self.sample[:_TRIALS], len(self.sample) - 1
-        if n_others < 1:
-            return 1
-        cosines = trials @ self.sample.T
-        np.fill_diagonal(cosines, -np.inf)
-        n_closest = math.ceil(n * n_others / self.cells.size.sum())
-        trial, closest = best_columns(cosines, n_closest, -np.inf)
-        alignment = trials[trial] @ self.cells.direction.T
-        home = _nearest_centre(self.sample[closest], self.cells.direction)
-        position = (alignment >= np.take_along_axis(alignment, home[:, None], axis=1)).sum(axis=1)
-        return math.ceil(np.quantile(position, recall))
+        directions = self.cells.direction
+
+        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.sort_by("track_id")
+                cosines = trials @ to_matrix(batch["features"], directions.shape[1]).T
+                trial, track = best_columns(np.rint(cosines * RANKING_SCALE), n, -np.inf)
+                found = {name: batch[name].take(track) for name in ("track_id", "place")}
+                yield pa.record_batch({**found, "trial": trial, "cosine": cosines[trial, track]})
+
+        schema = "track_id bigint, place bigint, trial bigint, cosine double"
+        closest = top_n(self.members.mapInArrow(compare, schema), "trial", n, "cosine", "track_id")
+        positions = []
+        for trial, places in closest.groupBy("trial").agg(F.collect_list("place")).collect():
+            alignment = directions @ trials[trial]
+            positions += [np.sum(alignment >= alignment[place]) for place in places]
+        return math.ceil(np.quantile(positions, recall)) if positions else 1
 
     def search(self, probes: DataFrame) -> DataFrame:
         """The ``track_id`` and dot-product ``score`` of what each probe finds in its shard.
@@ -138,7 +138,7 @@ class VectorIndex:
         lanes, so every group that a task holds is bounded on both sides.
         """
         sizing = Sizing.of(probes.sparkSession)
-        length = self.sample.shape[1]
+        length = self.cells.direction.shape[1]
         lane_rows = _PROBES_PER_TRACK * sizing.lane_rows
         demand = probes.groupBy("shard").agg(F.expr("count(*) AS n_rows"))
         n_probes, largest = demand.selectExpr("sum(n_rows)", "max(n_rows)").fillna(0).collect()[0]
@@ -156,10 +156,33 @@ class VectorIndex:
         )
 
 
+def _fit_cones(tracks: DataFrame, length: int, n_tracks: int) -> tuple[np.ndarray, float]:
+    """The central directions of a sample that grows with their number, and its greatest length.
+
+    A few coarse directions divide the sample into regions, and one task fits each region's share.
+    """
+    n_cones = max(1, math.isqrt(n_tracks))
+    drawn = tracks.withColumn("turn", F.abs(F.xxhash64("track_id") / 2.0**63) * n_tracks)
+    first = drawn.orderBy("turn").limit(math.isqrt(n_cones) * _SAMPLE_PER_CONE).toArrow()
+    if not len(first):
+        return np.eye(1, length), 0.0
+    coarse = to_directions(to_matrix(first["features"], length))[0]
+    coarse = _central_directions(coarse, math.isqrt(n_cones))
+
+    def refine(region: pa.Table) -> pa.Table:
+        directions, norms = to_directions(to_matrix(region.sort_by("track_id")["features"], length))
+        shuffled = np.random.default_rng(0).permutation(directions)
+        centres = _central_directions(shuffled, math.ceil(len(region) / _SAMPLE_PER_CONE))
+        return pa.table({"centre": to_vectors(centres), "norm": np.full(len(centres), norms.max())})
+
+    sample = drawn.where(F.col("turn") <= max(n_cones * _SAMPLE_PER_CONE, first["turn"][-1].as_py()))
+    regions = _place(sample, coarse, 0.0, 1).groupBy("cell")
+    fitted = regions.applyInArrow(refine, "centre array<double>, norm double").toArrow()
+    return np.unique(to_matrix(fitted["centre"], length), axis=0), np.max(fitted["norm"].to_numpy())
+
+
 def _central_directions(sample: np.ndarray, n_cones: int) -> np.ndarray:
     """Spherical k-means on a sample of unit vectors that comes in random order."""
-    if len(sample) == 0:
-        return np.eye(1, sample.shape[1])
     centres = sample[:n_cones]
     for _ in range(_REFINEMENTS):
         sums = np.zeros_like(centres)

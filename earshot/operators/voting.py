@@ -15,15 +15,18 @@ from pyspark.sql import functions as F
 
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.numbering import number_rows
-from earshot.runtime import checkpoint, materialize
+from earshot.operators.skew import attach
+from earshot.runtime import materialize
 
 # A row is a giant if it casts more votes than a listener usually gets in all, or fills this many
-# lanes. Beyond the longest few, giants are counted in full like any other row.
+# lanes.
 _GIANT_LANES = 4
-_MAX_GIANTS = 256
 
-# A giant's votes are fetched in blocks of this many.
-_BLOCK = 16
+# Sorting the votes of several giants pays once this many listeners have the same ones.
+_PANEL_LISTENERS = 8
+
+# A panel's columns are fetched in pages of this many.
+_PAGE = 8
 
 
 class Rule(NamedTuple):
@@ -59,38 +62,41 @@ def tally(
     The pairs in ``barred`` are left out.
 
     A giant row, such as a shared account that is everyone's neighbour, would make all listeners
-    score its whole history. So each listener's longest giant is counted after their other rows,
-    and only where it can matter.
+    score its whole history. So each listener's giants, their *panel*, are counted after their
+    other rows, and only where they can matter.
     """
     keys = ["listener", matrix.columns.key]
 
-    def as_votes(pairs: DataFrame) -> DataFrame:
+    def as_votes(pairs: DataFrame, *also: str) -> DataFrame:
         values = [f"{value} AS {name}" for name, (value, _) in rule.measures.items()]
-        return pairs.selectExpr(*keys, *values)
+        return pairs.selectExpr(*keys, *also, *values)
 
-    def add_up(votes: DataFrame) -> DataFrame:
+    def add_up(votes: DataFrame, *also_by: str) -> DataFrame:
         totals = [F.expr(f"{total} AS {name}") for name, (_, total) in rule.measures.items()]
-        summed = votes.groupBy(*keys).agg(*totals)
+        summed = votes.groupBy(*keys, *also_by).agg(*totals).drop(*also_by)
         return summed if barred is None else summed.join(barred, keys, "left_anti")
 
     def count_in_full(some_ballots: DataFrame) -> DataFrame:
-        return add_up(as_votes(matrix.expand(some_ballots, turnout.gather_by, turnout.n_votes)))
+        pairs = matrix.expand(some_ballots, turnout.gather_by, turnout.n_votes)
+        gathering = matrix.gathering(turnout.gather_by)
+        return add_up(as_votes(pairs, *gathering), *gathering)
 
     giants = _giants(matrix, turnout)
     if giants is None:
         return count_in_full(ballots)
 
     row, ballots = matrix.rows.key, materialize(ballots)
-    longest = F.expr(f"max(struct(_length, {row})).{row} AS {row}")
-    deferred = checkpoint(ballots.join(giants, row).groupBy("listener").agg(longest))
-    unaffected = count_in_full(ballots.join(deferred, "listener", "left_anti"))
-    affected = ballots.join(deferred.withColumnRenamed(row, "_giant"), "listener")
+    panels = materialize(_panels(ballots.join(giants, row), row))
+    unaffected = count_in_full(ballots.join(panels, "listener", "left_anti"))
+    affected, is_late = ballots.join(panels, "listener"), F.expr(f"array_contains(_giants, {row})")
+    early, late = (affected.where(test).select(*ballots.columns) for test in (~is_late, is_late))
 
-    totals = materialize(count_in_full(affected.where(f"{row} != _giant")))
+    totals = materialize(count_in_full(early))
     contested = totals.select(keys) if barred is None else totals.select(keys).union(barred)
-    cells = _in_blocks(matrix, giants, rule.lone_order)
-    late = _giant_votes(matrix, cells, affected.where(f"{row} = _giant"), contested, n, turnout)
-    return unaffected.unionByName(add_up(totals.unionByName(as_votes(late))))
+    columns = _in_pages(matrix, panels, rule.lone_order)
+    votes = _giant_votes(matrix, columns, panels.drop("_giants"), contested, n, turnout)
+    votes = as_votes(votes.join(late, ["listener", row]))
+    return unaffected.unionByName(add_up(totals.unionByName(votes)))
 
 
 def _giants(matrix: SparseMatrix, turnout: Turnout) -> DataFrame | None:
@@ -100,40 +106,70 @@ def _giants(matrix: SparseMatrix, turnout: Turnout) -> DataFrame | None:
     if matrix.rows.largest <= limit:
         return None
     lengths = matrix.cells.groupBy(matrix.rows.key).agg(F.expr("count(*) AS _length"))
-    longest = lengths.where(f"_length > {limit}").orderBy(F.desc("_length")).limit(_MAX_GIANTS)
-    return F.broadcast(checkpoint(longest))
+    return materialize(lengths.where(f"_length > {limit}"))
+
+
+def _panels(giant_ballots: DataFrame, row: str) -> DataFrame:
+    """Each listener's ``_giants``, or only the longest of a rare mix, and their hash ``_panel``."""
+    longest_first = F.expr(f"sort_array(collect_list(struct(_length, {row})), false).{row}")
+    mixes = giant_ballots.groupBy("listener").agg(longest_first.alias("_giants"))
+    chosen = f"IF(count >= {_PANEL_LISTENERS}, _giants, slice(_giants, 1, 1))"
+    return attach(mixes, mixes.groupBy("_giants").count(), "_giants").selectExpr(
+        "listener", f"{chosen} AS _giants", f"xxhash64({chosen}) AS _panel"
+    )
 
 
-def _in_blocks(matrix: SparseMatrix, giants: DataFrame, lone_order: str) -> DataFrame:
-    """The giants' cells, each giant's cut into numbered blocks with the best columns first."""
+def _in_pages(matrix: SparseMatrix, panels: DataFrame, lone_order: str) -> DataFrame:
+    """Each panel's columns with their ``_votes``, by ``_kind`` and in pages with the best first.
+
+    Columns are of one kind if the same single giant votes for them, or the same giants with the
+    same values. Within a kind, all listeners put the columns in the same order.
+    """
     row, column = matrix.rows.key, matrix.columns.key
-    cells = matrix.cells.join(giants, row, "left_semi").withColumn("_order", F.expr(lone_order))
-    placed = number_rows(cells, ["_order", column], "_place", per=row)
-    return materialize(placed.selectExpr(*matrix.cells.columns, f"_place DIV {_BLOCK} AS _block"))
+    members = panels.selectExpr("_panel", f"explode(_giants) AS {row}").distinct()
+    kind = f"xxhash64(_panel, _votes.{row}, IF(size(_votes) > 1, _votes, NULL))"
+    columns = (
+        attach(matrix.cells, members, row)
+        .groupBy("_panel", column)
+        .agg(
+            F.expr(f"sort_array(collect_list(struct({row}, {matrix.value}))) AS _votes"),
+            F.expr(f"min({lone_order}) AS _order"),
+        )
+        .withColumn("_kind", F.expr(kind))
+    )
+    placed = number_rows(columns, ["_kind", "_order", column], "_place", store=materialize)
+    starts = placed.groupBy("_kind").agg(F.min("_place").alias("_start"))
+    return materialize(
+        attach(placed, starts, "_kind").selectExpr(
+            "_panel", "_kind", f"(_place - _start) DIV {_PAGE} AS _page", column, "_votes"
+        )
+    )
 
 
 def _giant_votes(
     matrix: SparseMatrix,
-    cells: DataFrame,
-    ballots: DataFrame,
+    columns: DataFrame,
+    panels: DataFrame,
     contested: DataFrame,
     n: int,
     turnout: Turnout,
 ) -> DataFrame:
-    """Each listener's one last ballot, joined to the cells that can affect their best ``n``.
+    """For each listener, the cells of their panel that can affect their best ``n``.
 
     These are the cells on columns that are ``contested``, by other votes or a bar. On every other
-    column the giant votes alone, in an order that is the same for all listeners, so only the head
-    of that order is needed: long enough to leave ``n`` even if all contested columns lie in it.
+    column the panel votes alone, so only the head of each kind is needed: long enough to leave
+    ``n`` even if all contested columns of the kind lie in it.
     """
-    row, column, small = matrix.rows.key, matrix.columns.key, matrix.broadcast_if_small
-    others = contested.groupBy("listener").agg(F.expr("count(*) AS _n_contested"))
-    last_block = F.expr(f"(coalesce(_n_contested, 0) + {n}) DIV {_BLOCK}")
-    sized = ballots.join(others, "listener", "left").withColumn("_last_block", last_block)
-    sized = materialize(sized)
-
-    spread = sized.repartition(matrix.sizing.tasks(turnout.n_votes), "listener")
-    blocks = spread.withColumn("_block", F.expr("explode(sequence(0, _last_block))"))
-    in_head = blocks.join(small(cells), [row, "_block"])
-    in_tail = contested.join(sized, "listener").join(small(cells), [row, column])
-    return in_head.unionByName(in_tail.where("_block > _last_block"))
+    column, per_kind = matrix.columns.key, ["listener", "_kind"]
+    disputed = materialize(contested.join(panels, "listener").join(columns, ["_panel", column]))
+    sized = materialize(
+        attach(panels, columns.select("_panel", "_kind").distinct(), "_panel")
+        .join(disputed.groupBy(*per_kind).count(), per_kind, "left")
+        .selectExpr(*per_kind, f"(coalesce(count, 0) + {n}) DIV {_PAGE} AS _last_page")
+    )
+
+    spread = sized.repartition(matrix.sizing.tasks(turnout.n_votes), *per_kind)
+    pages = spread.withColumn("_page", F.expr("explode(sequence(0, _last_page))"))
+    in_head = pages.join(columns, ["_kind", "_page"])
+    in_tail = disputed.join(sized, per_kind).where("_page > _last_page")
+    return in_head.unionByName(in_tail).selectExpr("listener", column, "inline(_votes)")

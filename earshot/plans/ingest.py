@@ -14,8 +14,7 @@ from earshot.sources import filesystem
 from earshot.sources.lines import read_lines
 from earshot.sources.play_log import parse_play_lines, read_play_log, well_formed_plays
 from earshot.sources.ratings_file import HEADER, parse_rating_lines, write_ratings
-from earshot.sources.table import publish, publish_record, read_record
-from earshot.sources.versions import current_folder
+from earshot.sources.versions import current_folder, publish, publish_record, read_record
 
 log = logging.getLogger(__name__)
 

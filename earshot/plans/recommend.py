@@ -26,7 +26,7 @@ from earshot.plans.ingest import prepare_if_stale
 from earshot.runtime import in_parallel, materialize
 from earshot.sources.models import save_model
 from earshot.sources.ratings_file import read_ratings
-from earshot.sources.table import publish, publish_record, read_published, read_record
+from earshot.sources.versions import publish, publish_record, read_published, read_record
 
 log = logging.getLogger(__name__)
 

@@ -13,16 +13,16 @@ from earshot.operators.matrix import SparseMatrix
 from earshot.operators.plays import COUNT_KEY, bin_ratings, distinct_keys, encode_ids
 from earshot.operators.ratings import CELL, is_usable, latest_updates
 from earshot.operators.similarity import similar_pairs, touched_pairs
-from earshot.runtime import checkpoint, in_parallel
+from earshot.runtime import in_parallel, materialize
 from earshot.sources.schemas import RATING_UPDATES
-from earshot.sources.table import Table
+from earshot.sources.table import DistinctLog, Log, Table
 
 
 class RatingStore:
     """The latest rating of each listener and track, under ``<path>/ratings``.
 
     A row also keeps the ``old_rating`` of the starting state, and the ``previous_rating`` that its
-    last update replaced. Updates with a missing field go to ``<path>/quarantine``.
+    last update replaced. Updates with a missing field go to ``<path>/quarantine``, once each.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -31,7 +31,9 @@ class RatingStore:
             "updated_at timestamp_ntz, update_id bigint"
         )
         self.table = Table(spark, f"{path}/ratings", schema, key=CELL)
-        self.quarantine = Table(spark, f"{path}/quarantine", RATING_UPDATES)
+        self.quarantine = DistinctLog(
+            spark, f"{path}/quarantine", RATING_UPDATES, ["update_id"], time="updated_at"
+        )
 
     def seed(self, ratings: DataFrame) -> DataFrame:
         """Store the starting ratings, unless that has been done, and return them."""
@@ -49,10 +51,14 @@ class RatingStore:
         written, _ = in_parallel(
             self.table.spark,
             lambda: self.table.write(winners, step),
-            lambda: self.quarantine.write(updates.where(~is_usable()), step),
+            lambda: self.quarantine.add(updates.where(~is_usable()), step),
         )
         return written
 
+    def next_step(self) -> int:
+        """The first step that neither table holds any part of."""
+        return max(self.table.next_step(), self.quarantine.next_step())
+
     def changed(self, step: int) -> DataFrame:
         """The cells that a step added or gave another value."""
         written = self.table.written(step)
@@ -74,14 +80,18 @@ class PlayCountStore:
         self.table = Table(spark, f"{path}/ratings", schema, key=COUNT_KEY)
 
     def add(self, counts: DataFrame, step: int) -> DataFrame:
-        """Add new play counts, and return the rows whose count or rating changed.
+        """Add new play counts, and return the rows whose count or rating changed."""
+        if self.table.has(step):
+            return self.table.written(step)
+        return self.table.write(self.changes_from(counts), step)
+
+    def changes_from(self, counts: DataFrame) -> DataFrame:
+        """The rows whose count or rating would change if new play counts were added.
 
         New plays can move a listener's extremes, so all of that listener's rows are rated again.
         Listeners without new plays are not touched.
         """
-        if self.table.has(step):
-            return self.table.written(step)
-        stored = self.table.read(before=step, matching=counts.select("user_key"))
+        stored = self.table.read(matching=counts.select("user_key"))
         totals = (
             stored.selectExpr(*COUNT_KEY, "play_count", "rating")
             .union(counts.selectExpr(*COUNT_KEY, "play_count", "NULL AS rating"))
@@ -92,8 +102,7 @@ class PlayCountStore:
                 F.expr("max(rating IS NULL) AS played"),
             )
         )
-        rated = bin_ratings(checkpoint(totals))
-        return self.table.write(rated.where("played OR rating != old_rating"), step)
+        return bin_ratings(materialize(totals)).where("played OR rating != old_rating")
 
 
 class SimilarityStore:
@@ -127,28 +136,19 @@ class SimilarityStore:
         touched = self.table.written(step).join(old, key, "left")
         return touched.select(*key, "old_similarity", "similarity", "n_common")
 
-    def edges(self, users: DataFrame, step: int) -> DataFrame:
-        """The given listeners' pairs after a step, each as ``user_id`` and ``neighbor_id``."""
-
-        def seen_from(own: str, other: str) -> DataFrame:
-            pairs = self.table.read(step + 1, matching=users.selectExpr(f"user_id AS {own}"))
-            return pairs.withColumnsRenamed({own: "user_id", other: "neighbor_id"})
-
-        return seen_from("user_a", "user_b").unionByName(seen_from("user_b", "user_a"))
-
 
 class IdDictionaries:
     """The ids of listener and track keys. An id, once given, never changes."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = Table(spark, path, "kind string, raw_key string, id bigint, load_no int")
+        self.table = Log(spark, path, "kind string, raw_key string, id bigint, load_no int")
 
     def extend(self, plays: DataFrame) -> int:
         """Continue each kind's numbering with the keys that are new, and return this load's number.
 
         Loading the same plays again adds nothing.
         """
-        load_no = self.table.versions.next_number()
+        load_no = self.table.next_step()
         stored = self.table.read()
         sizes = dict(stored.groupBy("kind").count().collect())
         new_keys = distinct_keys(plays).join(stored, ["kind", "raw_key"], "left_anti")

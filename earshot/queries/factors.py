@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import als, factors
 from earshot.operators.ratings import apply_updates, attach_names, is_usable, track_names
-from earshot.operators.search import closest_directions
-from earshot.plans import recommend, training
+from earshot.operators.search import RECALL, closest_directions
+from earshot.plans import answering, recommend, release, training
 from earshot.queries import inputs
 from earshot.runtime import materialize, new_folder
 from earshot.sources.datasets import read_table
@@ -27,6 +27,21 @@ def play_log_to_als_recs(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommend.recommend_from_play_log(spark, logs, new_folder(spark, "log-to-als"), "als")
 
 
+def train_and_answer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store both recommenders, then answer the listeners who asked from the store."""
+    output = new_folder(spark, "recommenders")
+    answering.train_recommenders(read_table(spark, data_dir, "ratings"), output)
+    stored = answering.Recommenders.load(spark, output)
+    return stored.answer(read_table(spark, data_dir, "rec_requests"))
+
+
+def release_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a new model, and put it in service if it foresees more later ratings than the old."""
+    ratings, updates = inputs.ratings(spark, data_dir), inputs.updates(spark, data_dir)
+    saved = inputs.saved_model(spark, data_dir)
+    return release.release_model(saved, ratings, updates, new_folder(spark, "releases"))
+
+
 def init_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seeded vector that each rated track starts training from."""
     rated = read_table(spark, data_dir, "ratings").where(is_usable())
@@ -94,11 +109,17 @@ def als_recommend_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_names(best.selectExpr("user_id", "track_id", "score", "int(seen) AS seen"), names)
 
 
+def als_explain_best_track(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three tracks of each listener's history that do most for their best track's score."""
+    tracks = inputs.saved_model(spark, data_dir).tracks
+    return factors.explain_best_tracks(inputs.ratings(spark, data_dir), tracks, als.REG)
+
+
 def approx_als_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated tracks for each listener, from a quick search of the saved model."""
     ratings = materialize(inputs.ratings(spark, data_dir))
     model = inputs.saved_model(spark, data_dir)
-    return factors.als_recommend_new(model, ratings, thoroughness=0.5).drop("rank")
+    return factors.als_recommend_new(model, ratings, recall=RECALL).drop("rank")
 
 
 def approx_similar_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

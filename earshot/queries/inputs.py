@@ -10,7 +10,7 @@ from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ratings import Split, current_ratings, split_ratings
 from earshot.runtime import materialize
 from earshot.sources.datasets import read_table
-from earshot.sources.replay import replay_lines, restore_lines
+from earshot.sources.replay import restore_lines
 
 # Backtests learn from the plays before this time and are scored on those from then on.
 BACKTEST_START = "TIMESTAMP_NTZ '2024-06-01 00:00:00'"
@@ -69,4 +69,4 @@ def log_files(spark: SparkSession, data_dir: str) -> str:
 
 def ratings_files(spark: SparkSession, data_dir: str) -> str:
     """A folder with the archived lines of the ratings file as text files."""
-    return replay_lines(read_table(spark, data_dir, "rating_lines")).folder
+    return restore_lines(read_table(spark, data_dir, "rating_lines").orderBy("line_no"))

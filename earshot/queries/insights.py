@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import segments, sketches
+from earshot.operators import segments, sessions, sketches
 from earshot.operators.knn import top_neighbors
 from earshot.operators.spectrum import singular_values
 from earshot.plans.training import tag_tracks
 from earshot.queries import inputs
 from earshot.runtime import new_folder
 from earshot.sources.datasets import read_table
-from earshot.sources.table import publish
+from earshot.sources.versions import publish
 
 
 def approx_dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +29,13 @@ def approx_play_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.approx_skew_quantiles(read_table(spark, data_dir, "plays"))
 
 
+def session_next_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the listening sessions, and name the five tracks that most often follow each track."""
+    listening = sessions.cut_into_sessions(read_table(spark, data_dir, "plays"))
+    publish(listening.sessions, new_folder(spark, "sessions"))
+    return sessions.next_tracks(listening.transitions)
+
+
 def rating_matrix_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating matrix's 15 leading singular values: what each further factor could explain."""
     return singular_values(inputs.rating_matrix(spark, data_dir))

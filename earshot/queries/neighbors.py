@@ -11,7 +11,7 @@ from earshot.plans import recommend, refresh
 from earshot.queries import inputs
 from earshot.runtime import new_folder
 from earshot.sources.datasets import read_table
-from earshot.sources.table import publish
+from earshot.sources.versions import publish
 
 HYBRID_CANDIDATES = 50
 

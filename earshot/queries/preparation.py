@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from earshot.operators import plays
+from earshot.operators import plays, repair
 from earshot.plans import ingest, refresh
 from earshot.plans.stores import IdDictionaries
 from earshot.queries import inputs
@@ -12,7 +12,7 @@ from earshot.runtime import materialize, new_folder
 from earshot.sources.datasets import read_table
 from earshot.sources.play_log import parse_play_lines
 from earshot.sources.ratings_file import read_exported_ratings
-from earshot.sources.table import publish
+from earshot.sources.versions import publish
 
 
 def load_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,14 @@ def prepare_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_exported_ratings(spark, report.ratings_folder)
 
 
+def recover_track_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the plays with missing track keys filled in by name, and return the keys chosen."""
+    log = read_table(spark, data_dir, "plays")
+    recovered = materialize(repair.recovered_keys(log))
+    publish(repair.fill_in_keys(log, recovered), new_folder(spark, "repaired-plays"))
+    return recovered
+
+
 def drop_incomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays that have a listener, a track and both names, with the names as typed."""
     return plays.drop_incomplete(read_table(spark, data_dir, "plays"))

@@ -75,3 +75,14 @@ MONTHLY_RATING_CHANGES = query(
            rating
     FROM rated QUALIFY rating IS DISTINCT FROM old_rating""",
 )
+
+_LOWER = "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'"
+
+RECOVERED_KEYS = f"""
+SELECT translate(trim(artist_name, ' '), {_LOWER}) AS artist,
+       translate(trim(track_name, ' '), {_LOWER}) AS title,
+       count(*) - count(plays.track_key) AS n_plays,
+       count(DISTINCT plays.track_key) AS n_candidates,
+       CASE n_candidates WHEN 0 THEN 'name:' || md5(artist || chr(9) || title)
+                         WHEN 1 THEN min(plays.track_key) END AS track_key
+FROM plays WHERE artist != '' AND title != '' GROUP BY artist, title HAVING n_plays > 0"""

@@ -11,8 +11,8 @@ from earshot.queries import inputs
 from earshot.runtime import in_parallel, new_folder
 from earshot.sources.datasets import read_table
 from earshot.sources.ratings_file import as_records, read_exported_ratings, write_ratings
-from earshot.sources.replay import replay_rows
-from earshot.sources.table import publish
+from earshot.sources.replay import in_batches
+from earshot.sources.versions import publish
 
 
 def load_ratings_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +78,6 @@ def split_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the update feed into the stored ratings batch by batch, the latest rating winning."""
-    batches = replay_rows(inputs.updates(spark, data_dir)).batches()
+    batches = in_batches(inputs.updates(spark, data_dir))
     stored = inputs.ratings(spark, data_dir)
     return refresh.upsert_ratings(stored, batches, new_folder(spark, "upsert"))

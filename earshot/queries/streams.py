@@ -9,82 +9,84 @@ from earshot.operators.factors import vector_entries
 from earshot.queries import inputs
 from earshot.runtime import new_folder
 from earshot.sources.datasets import read_table
-from earshot.sources.lines import watch_lines
-from earshot.sources.replay import replay_in_order, replay_lines, replay_rows
+from earshot.sources.lines import append_lines, watch_lines
+from earshot.sources.replay import in_batches, in_periods
 from earshot.streaming import plays, ratings, serving
 
 
-def _replayed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return replay_rows(read_table(spark, data_dir, table)).stream()
+def _batches(spark: SparkSession, data_dir: str, table: str) -> list[DataFrame]:
+    return in_batches(read_table(spark, data_dir, table))
 
 
 def stream_ingest_play_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load log files as they arrive into a table of clean, labelled plays."""
-    feed = replay_lines(read_table(spark, data_dir, "play_log_lines"))
     job = plays.PlayLogIngest(spark, new_folder(spark, "ingest"))
-    return job.run(watch_lines(spark, feed.folder, feed.files_per_batch))
+    for lines in _batches(spark, data_dir, "play_log_lines"):
+        append_lines(lines, f"{job.output}/inbox")
+        job.run(watch_lines(spark, f"{job.output}/inbox"))
+    return job.result()
 
 
 def stream_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep play counts and ratings current while plays arrive."""
     job = plays.LiveRatings(spark, new_folder(spark, "live-ratings"))
-    return job.run(_replayed(spark, data_dir, "plays"))
+    return job.backfill(_batches(spark, data_dir, "plays"))
 
 
 def stream_dedupe_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each play once, so that resubmitted ones don't inflate the counts."""
     job = plays.PlayDeduplicator(spark, new_folder(spark, "distinct-plays"))
-    return job.run(_replayed(spark, data_dir, "plays")).select(*plays.PLAY_KEY)
+    return job.backfill(_batches(spark, data_dir, "plays")).select(*plays.PLAY_KEY)
 
 
 def stream_weekly_top_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a chart of each week's ten most played tracks."""
     job = plays.WeeklyChart(spark, new_folder(spark, "weekly-chart"))
-    return job.run(_replayed(spark, data_dir, "plays"))
+    return job.backfill(_batches(spark, data_dir, "plays"))
 
 
 def stream_user_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each listener's mean rating current while updates arrive."""
     job = ratings.LiveUserMeans(inputs.ratings(spark, data_dir), new_folder(spark, "live-means"))
-    return job.run(_replayed(spark, data_dir, "rating_updates"))
+    return job.backfill(_batches(spark, data_dir, "rating_updates"))
 
 
 def stream_fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh listeners' vectors as their ratings change, ahead of the next training."""
     stored, tracks = inputs.ratings(spark, data_dir), inputs.saved_model(spark, data_dir).tracks
     job = ratings.LiveUserVectors(stored, tracks, new_folder(spark, "live-vectors"))
-    return vector_entries(job.run(_replayed(spark, data_dir, "rating_updates")))
+    return vector_entries(job.backfill(_batches(spark, data_dir, "rating_updates")))
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the saved model's daily error on incoming ratings."""
     model = inputs.saved_model(spark, data_dir)
     job = ratings.ModelErrorMonitor(model, new_folder(spark, "monitor"))
-    return job.run(_replayed(spark, data_dir, "rating_updates"))
+    return job.backfill(_batches(spark, data_dir, "rating_updates"))
 
 
 def stream_serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with the listener's best track from the saved model."""
     model, stored = inputs.saved_model(spark, data_dir), inputs.ratings(spark, data_dir)
     job = serving.RequestServer(model, stored, new_folder(spark, "answers"))
-    return job.run(_replayed(spark, data_dir, "rec_requests"))
+    return job.backfill(_batches(spark, data_dir, "rec_requests"))
 
 
 def stream_recommendation_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve five new tracks for each request, and mark those that are rated within a week."""
     model, stored = inputs.saved_model(spark, data_dir), inputs.ratings(spark, data_dir)
-    feeds = [_replayed(spark, data_dir, table) for table in ("rec_requests", "rating_updates")]
+    feeds = [_batches(spark, data_dir, table) for table in ("rec_requests", "rating_updates")]
     job = serving.UptakeTracker(model, stored, new_folder(spark, "uptake"))
-    return job.run(serving.merge_feeds(*feeds))
+    return job.backfill(map(serving.merge_feeds, *feeds))
 
 
-def stream_live_knn_recs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_live_knn_recs(spark: SparkSession, data_dir: str, period: str = "week") -> DataFrame:
     """Answer each request with five unrated tracks from neighbourhoods that updates keep current.
 
-    Both feeds are replayed together in order of time, in three batches of equal size. An answer
-    reflects the updates of its own batch and of earlier ones.
+    Both feeds are streamed in one calendar ``period`` of event time after another. An answer
+    reflects all updates made before its request's period, and none made later.
     """
     feeds = [read_table(spark, data_dir, table) for table in ("rec_requests", "rating_updates")]
-    events = serving.merge_feeds(*feeds).withColumn("at", F.coalesce("requested_at", "updated_at"))
+    events, time = serving.merge_feeds(*feeds), F.coalesce("requested_at", "updated_at")
     job = serving.LiveNeighborServer(inputs.ratings(spark, data_dir), new_folder(spark, "live-knn"))
-    return job.run(replay_in_order(events, ["at", "request_id", "update_id"]).stream())
+    return job.backfill(in_periods(events, time, period))

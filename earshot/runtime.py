@@ -65,6 +65,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scoped_folder.reset(token)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path on shared storage that is freed with the current scope or the application."""
+    return f"{_scoped_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet on shared storage, kept until the application ends.
 
@@ -72,7 +77,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     column by column. Use it for large results with several readers.
     """
     spark = rows.sparkSession
-    path = f"{_scoped_folder.get() or _scratch_folder(spark)}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

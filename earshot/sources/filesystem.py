@@ -38,6 +38,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
 
 
+def write_text_at_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text to a new file that appears whole or not at all."""
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    system, location = _open(spark, path)
+    if system.exists(location) or not system.rename(_open(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a short text file."""
     system, location = _open(spark, path)
@@ -66,12 +75,6 @@ def temporary_subfolder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
-    """Set a file's modification time."""
-    system, location = _open(spark, path)
-    system.setTimes(location, milliseconds, -1)
-
-
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files at ``path``. None is opened."""
     files = spark.read.format("binaryFile").load(path)

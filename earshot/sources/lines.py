@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from earshot.operators.numbering import number_runs
-from earshot.runtime import materialize
 
 _LINE = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line"
 
@@ -18,6 +17,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n").selectExpr(_LINE)
 
 
+def append_lines(lines: DataFrame, folder: str) -> None:
+    """Add each ``line`` to new files. They end in CRLF, so that a line's own last CR is read back."""
+    lines.select("line").write.mode("append").text(folder, lineSep="\r\n")
+
+
 def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the lines of every file that appears in ``folder``."""
     reader = spark.readStream
@@ -38,11 +42,8 @@ def read_numbered_lines(
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         _LINE, "_metadata.file_path AS _file", "_metadata.file_block_start AS _offset"
     )
-    numbered = number_runs(parse(lines), split, "line_no", _reading_order, store=materialize)
+    # Numbers within names are padded to one width, so that part 10 follows part 9.
+    padded = F.regexp_replace("_file", "[0-9]+", "0" * 20 + "$0")
+    order = [F.regexp_replace(padded, "0*([0-9]{20,})", "$1"), *map(F.col, split)]
+    numbered = number_runs(parse(lines), split, "line_no", order)
     return numbered.select("line_no", *numbered.drop("line_no", *split).columns)
-
-
-def _reading_order(split: Row) -> tuple:
-    """Compare the numbers within names by value, so that part 10 follows part 9."""
-    padded = re.sub(r"[0-9]+", lambda digits: digits[0].zfill(20), split["_file"])
-    return padded, split["_file"], split["_offset"]

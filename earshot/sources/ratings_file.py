@@ -11,7 +11,7 @@ from earshot.functions.text import strict_integer
 from earshot.operators.ratings import is_usable
 from earshot.sources.lines import read_numbered_lines
 from earshot.sources.schemas import RATINGS
-from earshot.sources.versions import Versions, current_folder
+from earshot.sources.versions import add_version, current_folder
 
 # The file's header line. Its first column, the row index, has no name.
 HEADER = ",song,Count,user_id,track_id,Rating"
@@ -68,7 +68,7 @@ def write_ratings(rated: DataFrame, path: str) -> str:
     """
     rows = rated.select(*StructType.fromDDL(RATINGS).names).toDF(*HEADER.split(","))
     writer = rows.write.format("csv").options(header="true", encoding="UTF-8", **_DIALECT)
-    return Versions(rated.sparkSession, path).replace(writer)
+    return add_version(rated.sparkSession, path, writer)
 
 
 def read_exported_ratings(spark: SparkSession, path: str) -> DataFrame:

@@ -1,96 +1,34 @@
-"""Replaying archived tables as the files and feeds that they were captured from.
+"""Running jobs over history: archived rows as the batches and files that they were captured from.
 
-Jobs read files and streams. To run one over history, for a backfill or a comparison, the archived
-rows are laid out unchanged in a new folder on shared storage and the job is pointed at that.
+Every cut depends on the archive alone, so it is the same on every run.
 """
 
 from __future__ import annotations
 
-import math
-import time
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from earshot.operators.numbering import number_rows
-from earshot.runtime import new_folder
-from earshot.sources import filesystem
-
-BATCHES = 3
-
 
-@dataclass(frozen=True)
-class Feed:
-    """A folder of files that are taken in order, ``files_per_batch`` at a time."""
+from earshot.runtime import scratch_path
+from earshot.sources.lines import append_lines
 
-    spark: SparkSession
-    folder: str
-    schema: StructType | str
-    files_per_batch: int
 
-    def stream(self) -> DataFrame:
-        """A stream of the rows of every Parquet file that appears in the folder."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
+def in_batches(archive: DataFrame, n_batches: int = 3) -> list[DataFrame]:
+    """Cut a table read from Parquet files into batches that advance through all files together."""
+    place = F.col("_metadata.row_index")
+    (last,) = archive.select(place.alias("place")).agg(F.max("place")).first()
+    size = (last or 0) // n_batches + 1
+    return [archive.where(place.between(n * size, (n + 1) * size - 1)) for n in range(n_batches)]
 
-    def batches(self) -> list[DataFrame]:
-        """The Parquet files now in the folder, as one DataFrame for each batch."""
-        files, size = _data_files(self.spark, self.folder), self.files_per_batch
-        reader = self.spark.read.schema(self.schema)
-        return [reader.parquet(*files[i : i + size]) for i in range(0, len(files), size)]
 
-
-def replay_lines(lines: DataFrame, batches: int = BATCHES) -> Feed:
-    """Write each archived ``line`` back to text files whose names follow ``line_no``."""
-    feed = _new_feed(lines, batches)
-    ordered = lines.repartitionByRange(batches * feed.files_per_batch, "line_no")
-    ordered.sortWithinPartitions("line_no").select("line").write.text(feed.folder)
-    return feed
+def in_periods(events: DataFrame, time: Column, period: str) -> list[DataFrame]:
+    """One batch, in order, for each calendar ``period`` with events, such as ``"hour"``."""
+    start = F.unix_seconds(F.date_trunc(period, time)).alias("start")
+    starts = events.select(start).distinct().orderBy("start").collect()
+    return [events.where(start.eqNullSafe(row.start)) for row in starts]
 
 
 def restore_lines(lines: DataFrame) -> str:
-    """Write each archived ``line`` back to text files in any order, and return their folder."""
-    folder = new_folder(lines.sparkSession, "replay")
-    lines.select("line").write.text(folder)
+    """Write each archived ``line`` back to text files, in order, and return their folder."""
+    folder = scratch_path(lines.sparkSession)
+    append_lines(lines, folder)
     return folder
-
-
-def replay_rows(rows: DataFrame, batches: int = BATCHES) -> Feed:
-    """Write archived rows back as a feed of about equal batches, in the order they are stored."""
-    feed = _new_feed(rows, batches)
-    stamped = rows.withColumn("_arrival", F.monotonically_increasing_id())
-    cut = stamped.repartitionByRange(batches * feed.files_per_batch, "_arrival")
-    return _deliver(cut.drop("_arrival"), feed)
-
-
-def replay_in_order(rows: DataFrame, order_by: list[str], batches: int = BATCHES) -> Feed:
-    """Like `replay_rows` in a given order, with batches that are cut the same way on every run."""
-    feed = _new_feed(rows, batches)
-    n_files = batches * feed.files_per_batch
-    numbered = number_rows(rows, order_by, "_arrival")
-    file = F.expr(f"int(_arrival * {n_files} DIV {max(1, numbered.count())})")
-    return _deliver(numbered.repartitionById(n_files, file).drop("_arrival"), feed)
-
-
-def _new_feed(rows: DataFrame, batches: int) -> Feed:
-    """Plan for at least as many files as the archive has splits, so that none grows large."""
-    spark = rows.sparkSession
-    files_per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
-    return Feed(spark, new_folder(spark, "replay"), rows.schema, files_per_batch)
-
-
-def _deliver(rows: DataFrame, feed: Feed) -> Feed:
-    """Write the files and date them in order, since a file stream takes the oldest first."""
-    rows.write.parquet(feed.folder)
-    files = _data_files(feed.spark, feed.folder)
-    first = int(time.time()) - len(files)
-    for index, file in enumerate(files):
-        filesystem.set_modified(feed.spark, file, 1000 * (first + index))
-    return feed
-
-
-def _data_files(spark: SparkSession, folder: str) -> list[str]:
-    names = filesystem.children(spark, folder)
-    return [f"{folder}/{name}" for name in names if not name.startswith(("_", "."))]

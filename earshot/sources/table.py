@@ -1,121 +1,253 @@
-"""Parquet tables that jobs replace, append to or merge into, one atomic version at a time."""
+"""Parquet tables that change in numbered steps, such as micro-batches or monthly loads.
+
+A step writes new folders and then one commit record that names them. Until then readers see none
+of it. Writing a committed step again has no effect, so a job that updates several tables can repeat
+a step after a stop. Nothing is ever changed or removed, and one job at a time may write.
+"""
 
 from __future__ import annotations
 
 import functools
 import json
-from collections.abc import Mapping, Sequence
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from earshot.operators.skew import keep_matching
 from earshot.runtime import small_frame
 from earshot.sources import filesystem
-from earshot.sources.versions import TEXT_FILE, Version, Versions, current_folder
 
+BUCKETS_SETTING = "spark.earshot.tableBuckets"
+
+
+class Commits(Sequence):
+    """A table's commit records, oldest first. They are numbered without gaps and never listed."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+        self._count = 0
+        self._read = functools.lru_cache(32)(functools.partial(filesystem.read_text, spark))
+
+    def __len__(self) -> int:
+        count, stride = self._count, 1
+        while stride:
+            if filesystem.exists(self.spark, self._file(count + stride - 1)):
+                count, stride = count + stride, 2 * stride
+            else:
+                stride //= 2
+        self._count = count
+        return count
+
+    def __getitem__(self, number: int) -> dict:
+        return json.loads(self._read(self._file(range(len(self))[number])))
+
+    def latest(self, before: int | None = None) -> dict:
+        """The record of the last step, or of the last before a given one; empty if there is none."""
+        end = len(self) if before is None else bisect_left(self, before, key=lambda c: c["step"])
+        return self[end - 1] if end else {}
+
+    def of(self, step: int) -> dict:
+        """The record of one step; empty if it was not committed."""
+        commit = self.latest(before=step + 1)
+        return commit if commit.get("step") == step else {}
+
+    def add(self, step: int, **facts: object) -> None:
+        """Commit a step, which must come after all others."""
+        if step <= self.latest().get("step", -1):
+            raise ValueError(f"{self.path} is already past step {step}.")
+        record = json.dumps({"step": step, **facts})
+        filesystem.write_text_at_once(self.spark, self._file(len(self)), record)
+
+    def _file(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:08d}.json"
+
+
+class _Steps:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = StructType.fromDDL(schema)
+        self.commits = Commits(spark, self.path)
+
+    def has(self, step: int) -> bool:
+        """Whether the step has been written."""
+        return bool(self.commits.of(step))
+
+    def next_step(self) -> int:
+        """The step after the last one written; 0 for a new table."""
+        return self.commits.latest().get("step", -1) + 1
+
+    def written(self, step: int) -> DataFrame:
+        """The rows that one step wrote."""
+        return self._scan(self.commits.of(step).get("written", []))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def _scan_all_steps(self) -> DataFrame:
+        return self._scan(folder for commit in self.commits for folder in commit["written"])
+
+
+def _attempt_name(step: int) -> str:
+    return f"{step:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def _week(time: str) -> Column:
+    return F.coalesce(F.trunc(time, "week").cast("string"), F.lit("undated"))
+
+
+def _partitions_of(rows: DataFrame, partition: Column) -> set[str]:
+    return {name for (name,) in rows.select(partition).distinct().collect()}
 
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the whole content of the table at ``path`` and return them as stored."""
-    spark = rows.sparkSession
-    folder = Versions(spark, path).replace(rows.write.format("parquet"))
-    return spark.read.schema(rows.schema).parquet(folder)
 
+class Log(_Steps):
+    """A table that each step appends its rows to, without reading anything."""
 
-def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """Read what was last published at ``path``."""
-    return spark.read.parquet(current_folder(spark, path))
+    def write(self, rows: DataFrame, step: int) -> DataFrame:
+        """Append the rows of a step and return them as stored."""
+        if not self.has(step):
+            folder = f"step-{_attempt_name(step)}"
+            rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
+            self.commits.add(step, written=[folder])
+        return self.written(step)
 
+    def read(self) -> DataFrame:
+        """The rows of all steps."""
+        return self._scan_all_steps()
 
-def publish_record(spark: SparkSession, path: str, record: Mapping[str, object]) -> None:
-    """Publish a few values, such as a job's report or a model's settings, as one line of JSON."""
-    Versions(spark, path).replace(json.dumps(record))
 
+class DistinctLog(_Steps):
+    """A table that holds each ``key`` once, however late or often it arrives.
 
-def read_record(spark: SparkSession, path: str) -> dict | None:
-    """The record last published at ``path``, if any."""
-    live = Versions(spark, path).live()
-    if not live:
-        return None
-    return json.loads(filesystem.read_text(spark, f"{live[0].folder}/{TEXT_FILE}"))
+    Rows with equal keys must have an equal ``time``. The table is partitioned by its week, so a
+    step looks for repeats only in the weeks that it touches, and no state grows with the keys seen.
+    """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str):
+        super().__init__(spark, path, schema)
+        self.key = list(key)
+        self.time = time
+        self._written_by = functools.lru_cache(1 << 16)(
+            lambda step: frozenset(self.commits.of(step).get("written", []))
+        )
 
-class Table:
-    """A table that grows in numbered steps, such as micro-batches or monthly loads.
+    def add(self, rows: DataFrame, step: int) -> DataFrame:
+        """Append one row for each key that is new, and return those rows as stored."""
+        if not self.has(step):
+            weeks = sorted(_partitions_of(rows, _week(self.time)))
+            known = self._scan(folder for week in weeks for folder in self._folders(week, step))
+            new = rows.to(self.schema).dropDuplicates(self.key).join(known, self.key, "left_anti")
+
+            attempt = _attempt_name(step)
+            placed = new.withColumns({"week": _week(self.time), "step": F.lit(attempt)})
+            writer = placed.hint("rebalance", "week").write.mode("append")
+            writer.partitionBy("week", "step").parquet(self.path)
+            folders = [f"week={week}/step={attempt}" for week in weeks]
+            made = [name for name in folders if filesystem.exists(self.spark, f"{self.path}/{name}")]
+            self.commits.add(step, written=made)
+        return self.written(step)
+
+    def read(self) -> DataFrame:
+        """The rows of all steps."""
+        return self._scan_all_steps()
+
+    def _folders(self, week: str, before: int) -> Iterable[str]:
+        for name in filesystem.children(self.spark, f"{self.path}/week={week}"):
+            step, folder = int(name.removeprefix("step=").split("-")[0]), f"week={week}/{name}"
+            if step < before and folder in self._written_by(step):
+                yield folder
 
-    Without a ``key``, each step appends its rows. With one, a step writes only the rows that it
-    adds or changes, and reading keeps the newest row of each key; a row for which the SQL
-    condition ``deleted_when`` holds removes its key. After ``compact_after`` steps the content is
-    rewritten in full, which bounds the work of a read.
 
-    Writing a step twice has no effect, and ``read(before=step)`` shows the table as that step
-    first saw it. Together these let a job that updates several tables repeat a step safely.
+class Table(_Steps):
+    """A table with one row for each ``key``. A step reads and replaces only partitions it touches.
+
+    The first key column decides the partition: by its week if it is a date or time, and else by its
+    hash. There are as many hash buckets as ``spark.earshot.tableBuckets`` says, by default one for
+    each core; if that has grown, the next step deals the rows out anew. A row for which the SQL
+    condition ``deleted_when`` holds removes its key.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
-        key: Sequence[str] = (),
-        deleted_when: str | None = None,
-        compact_after: int = 16,
+        schema: str,
+        key: Sequence[str],
+        deleted_when: str = "false",
     ):
-        self.spark = spark
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        super().__init__(spark, path, schema)
         self.key = list(key)
-        self.deleted_when = deleted_when
-        self.compact_after = compact_after
-        self.versions = Versions(spark, path)
+        self._is_live = f"({deleted_when}) IS NOT TRUE"
+        self._by_week = isinstance(self.schema[key[0]].dataType, DateType | TimestampNTZType)
 
-    def has(self, step: int) -> bool:
-        """Whether the step has been written."""
-        return self.versions.has(step)
+    def write(self, rows: DataFrame, step: int, note: object = None) -> DataFrame:
+        """Add or change rows, at most one for each key, and return them as stored.
 
-    def write(self, rows: DataFrame, step: int) -> DataFrame:
-        """Store the rows of a step, at most one for each key, and return them as stored."""
-        if not self.has(step):
-            self._save(rows, step, full=False)
-            if self.key and len(self.versions.live()) > self.compact_after:
-                self._save(self.read(), self.versions.next_number() - 1, full=True)
-        return self.written(step)
+        A ``note`` of JSON values is committed together with them.
+        """
+        return self._commit(rows, step, note, self.commits.latest())
 
-    def written(self, step: int) -> DataFrame:
-        """The rows that one step wrote."""
-        return self._scan([v for v in self.versions.all() if v.number == step and not v.full])
+    def replace(self, rows: DataFrame, step: int, note: object = None) -> DataFrame:
+        """Like `write`, but drop all other rows."""
+        return self._commit(rows, step, note, {})
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table's content, optionally as it stood before a step.
 
-        ``matching`` holds values of some key columns. Rows are narrowed to these before versions
-        are compared, so a lookup shuffles only what it asks for.
+        ``matching`` holds the wanted values of some key columns. If the first is among them, only
+        the partitions of those values are read.
         """
-        live = self.versions.live(before)
-        needs_merge = bool(self.key) and len(live) > 1
-        rows = self._scan_with_steps(live) if needs_merge else self._scan(live)
-        if matching is not None:
-            rows = keep_matching(rows, matching)
-        if needs_merge:
-            rows = self._newest(rows)
-        if self.deleted_when:
-            rows = rows.where(f"({self.deleted_when}) IS NOT TRUE")
-        return rows.select(*self.schema.names)
-
-    def _save(self, rows: DataFrame, step: int, full: bool) -> None:
-        self.versions.write(rows.to(self.schema).write.format("parquet"), step, full)
-
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[v.folder for v in versions])
-
-    def _scan_with_steps(self, versions: Sequence[Version]) -> DataFrame:
-        parts = [self._scan([v]).selectExpr("*", f"{v.number}L AS _step") for v in versions]
-        return functools.reduce(DataFrame.union, parts)
+        commit = self.commits.latest(before)
+        folders = commit.get("partitions", {})
+        if folders and matching is not None and self.key[0] in matching.columns:
+            wanted = _partitions_of(matching, self._partition(commit["buckets"]))
+            folders = {name: folders[name] for name in wanted & folders.keys()}
+        rows = self._scan(sorted(folders.values())).where(self._is_live)
+        return rows if matching is None else keep_matching(rows, matching)
+
+    def note(self) -> object:
+        """The note of the last step."""
+        return self.commits.latest().get("note")
+
+    def _commit(self, rows: DataFrame, step: int, note: object, base: dict) -> DataFrame:
+        if self.has(step):
+            return self.written(step)
+        n_buckets = 0 if self._by_week else max(base.get("buckets", 1), self._buckets_wanted())
+        changed, folders = self._save(rows, step, n_buckets), base.get("partitions", {})
+        outdated = folders.keys() & (changed if base.get("buckets") == n_buckets else folders)
+
+        merged = changed
+        if outdated:
+            new, old = self._scan(changed.values()), self._scan(map(folders.pop, outdated))
+            both = old.join(new, self.key, "left_anti").unionByName(new)
+            merged = self._save(both.where(self._is_live), step, n_buckets)
+        facts = {"buckets": n_buckets, "partitions": folders | merged, "note": note}
+        self.commits.add(step, written=list(changed.values()), **facts)
+        return self.written(step)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self.schema.names if name not in self.key]
-        newest = [F.expr(f"max_by({name}, _step) AS {name}") for name in values]
-        # A lookup leaves rows partitioned by part of the key, with a hot listener all in one task.
-        return rows.repartition(*self.key).groupBy(*self.key).agg(*newest)
+    def _buckets_wanted(self) -> int:
+        cores = self.spark.sparkContext.defaultParallelism
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
+
+    def _partition(self, n_buckets: int) -> Column:
+        if self._by_week:
+            return _week(self.key[0])
+        value = F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("string")
+
+    def _save(self, rows: DataFrame, step: int, n_buckets: int) -> dict[str, str]:
+        """Write rows to a new folder, and return the subfolder of each partition."""
+        folder = f"step-{_attempt_name(step)}"
+        placed = rows.to(self.schema).withColumn("part", self._partition(n_buckets))
+        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
+        names = filesystem.children(self.spark, f"{self.path}/{folder}")
+        parts = [name for name in names if name.startswith("part=")]
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}

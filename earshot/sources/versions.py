@@ -8,85 +8,68 @@ One job at a time may write to an output.
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from earshot.sources import filesystem
 
-TEXT_FILE = "record.json"
-
+_TEXT_FILE = "record.json"
 _MARKER = "_SUCCESS"
-_VERSION_NAME = re.compile(r"v(\d{8,})-(full|delta)-[0-9a-f]{8}")
-
-
-class Version(NamedTuple):
-    """A finished write. A full one stands alone; a delta adds to the versions before it."""
-
-    number: int
-    full: bool
-    folder: str
-
-
-class Versions:
-    """The finished versions of the output at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self._finished: dict[str, Version] = {}
-
-    def all(self) -> list[Version]:
-        """Every finished version, oldest first."""
-        for name in filesystem.children(self.spark, self.path):
-            match = _VERSION_NAME.fullmatch(name)
-            if not match or name in self._finished:
-                continue
-            folder = f"{self.path}/{name}"
-            if filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
-                self._finished[name] = Version(int(match[1]), match[2] == "full", folder)
-        return sorted(self._finished.values())
-
-    def live(self, before: int | None = None) -> list[Version]:
-        """The last full version and the deltas after it, among those numbered below ``before``."""
-        versions = [v for v in self.all() if before is None or v.number < before]
-        start = max((index for index, v in enumerate(versions) if v.full), default=0)
-        return versions[start:]
-
-    def obsolete(self) -> list[Version]:
-        """The versions that neither a reader nor a repeat of the latest write needs any more."""
-        latest = self.next_number() - 1
-        needed = self.live(before=latest)
-        return [v for v in self.all() if v not in needed and v.number < latest]
-
-    def has(self, number: int) -> bool:
-        """Whether this version has been written."""
-        return any(version.number == number for version in self.all())
-
-    def next_number(self) -> int:
-        """The number after the latest finished version; 0 for a new output."""
-        return max((version.number for version in self.all()), default=-1) + 1
-
-    def write(self, content: DataFrameWriter | str, number: int, full: bool) -> str:
-        """Save a version, either a DataFrame or a short text, and return its folder."""
-        kind = "full" if full else "delta"
-        folder = f"{self.path}/v{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        if isinstance(content, str):
-            filesystem.write_text(self.spark, f"{folder}/{TEXT_FILE}", content)
-        else:
-            content.save(folder)
-        if not filesystem.exists(self.spark, f"{folder}/{_MARKER}"):
-            filesystem.write_text(self.spark, f"{folder}/{_MARKER}", "")
-        return folder
-
-    def replace(self, content: DataFrameWriter | str) -> str:
-        """Save a version that supersedes all earlier ones and return its folder."""
-        return self.write(content, self.next_number(), full=True)
+_VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the whole content of the table at ``path`` and return them as stored."""
+    spark = rows.sparkSession
+    folder = add_version(spark, path, rows.write.format("parquet"))
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """Read what was last published at ``path``."""
+    return spark.read.parquet(current_folder(spark, path))
+
+
+def publish_record(spark: SparkSession, path: str, record: Mapping[str, object]) -> None:
+    """Publish a few values, such as a job's report or a model's settings, as one line of JSON."""
+    add_version(spark, path, json.dumps(record))
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """The record last published at ``path``, if any."""
+    _, folder = _latest(spark, path)
+    return json.loads(filesystem.read_text(spark, f"{folder}/{_TEXT_FILE}")) if folder else None
+
+
+def add_version(spark: SparkSession, path: str, content: DataFrameWriter | str) -> str:
+    """Save a DataFrame or a short text as the output's next version, and return its folder."""
+    number = _latest(spark, path)[0] + 1
+    folder = f"{path.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:8]}"
+    if isinstance(content, str):
+        filesystem.write_text(spark, f"{folder}/{_TEXT_FILE}", content)
+    else:
+        content.save(folder)
+    _mark_complete(spark, folder)
+    return folder
 
 
 def current_folder(spark: SparkSession, path: str) -> str:
-    """The folder of an output's latest full version, or ``path`` itself if it has no versions."""
-    live = Versions(spark, path).live()
-    return live[0].folder if live else path
+    """The folder of an output's latest version, or ``path`` itself if it has no versions."""
+    return _latest(spark, path)[1] or path
+
+
+def _mark_complete(spark: SparkSession, folder: str) -> None:
+    if not filesystem.exists(spark, f"{folder}/{_MARKER}"):
+        filesystem.write_text(spark, f"{folder}/{_MARKER}", "")
+
+
+def _latest(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    for name in reversed(filesystem.children(spark, path)):
+        match, folder = _VERSION_NAME.fullmatch(name), f"{path.rstrip('/')}/{name}"
+        if match and filesystem.exists(spark, f"{folder}/{_MARKER}"):
+            return int(match[1]), folder
+    return -1, None

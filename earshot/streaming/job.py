@@ -2,20 +2,13 @@
 
 from __future__ import annotations
 
-import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from earshot.runtime import materialize, scratch_scope
-from earshot.session import session_settings
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-_starting = threading.Lock()
+from earshot.runtime import scratch_scope
 
 
 class StreamJob(ABC):
@@ -24,17 +17,16 @@ class StreamJob(ABC):
     The stream's checkpoint lies beside the tables. After a stop Spark delivers the unfinished
     batch again under the same number, and the tables ignore whatever part of it they already hold.
 
-    No job sets a watermark, because a row counts however late it arrives.
+    A row counts however late it arrives, which no watermark allows. So jobs keep no streaming
+    state: what they must remember is in their tables, of which a batch reads the parts it touches.
     """
 
-    stateful = False
-
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         self.output = output
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Streaming operators that run ahead of `process`. Set `stateful` if they keep state."""
+        """Stateless streaming operators that run ahead of `process`."""
         return stream
 
     @abstractmethod
@@ -45,37 +37,29 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def start(
-        self, stream: DataFrame, every: str | None = None, state_partitions: int | None = None
-    ) -> StreamingQuery:
-        """Run at an interval such as ``"1 minute"``, or else until the input is used up.
-
-        State is divided for good at the first start, by default into one partition for each core.
-        """
-        writer = (
+    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run at an interval such as ``"1 minute"``, or else until the input is used up."""
+        return (
             self.transform(stream)
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.output}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.output}/checkpoint")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .foreachBatch(self._on_batch)
+            .start()
         )
-        if not self.stateful:
-            return writer.start()
-        # A stream copies its session's settings as it starts, and offers no other way to set these.
-        spark = stream.sparkSession
-        settings = {
-            _STATE_STORE: spark.conf.get(_STATE_STORE, _ROCKSDB),
-            _PARTITIONS: str(state_partitions or spark.sparkContext.defaultParallelism),
-        }
-        with _starting, session_settings(spark, settings):
-            return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Work through all input that is available, then return `result`."""
         self.start(stream).awaitTermination()
         return self.result()
 
+    def backfill(self, batches: Iterable[DataFrame]) -> DataFrame:
+        """Deliver batches of archived rows to ``<output>/inbox`` and stream each in from there."""
+        inbox = f"{self.output}/inbox"
+        for batch in batches:
+            batch.write.mode("append").parquet(inbox)
+            self.start(self.spark.readStream.schema(batch.schema).parquet(inbox)).awaitTermination()
+        return self.result()
+
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            # State is committed only by computing the batch, which a repeated step would skip.
-            self.process(materialize(batch) if self.stateful else batch, batch_id + 1)
+            self.process(batch, batch_id + 1)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,10 @@ from earshot.functions.text import strict_utc_time
 from earshot.operators.plays import clean_plays, line_outcome, play_counts
 from earshot.operators.ranking import first_n
 from earshot.plans.stores import PlayCountStore
-from earshot.runtime import checkpoint, in_parallel
+from earshot.runtime import in_parallel, materialize
 from earshot.sources.play_log import parse_play_lines
 from earshot.sources.schemas import PLAYS
-from earshot.sources.table import Table
+from earshot.sources.table import DistinctLog, Log, Table
 from earshot.streaming.job import StreamJob
 
 PLAY_KEY = ["user_key", "played_at", "track_key"]
@@ -22,19 +20,6 @@ PLAY_KEY = ["user_key", "played_at", "track_key"]
 _IS_IDENTIFIED = " AND ".join(f"{name} IS NOT NULL" for name in PLAY_KEY)
 
 
-def _not_yet_stored(
-    rows: DataFrame, table: Table, step: int, key: Sequence[str], date: str
-) -> DataFrame:
-    """The rows whose key the table did not hold before this step.
-
-    Plays are too many to remember in streaming state, so the table itself is asked. Equal keys
-    have equal dates, which lets the scan skip all files outside the batch's range of dates.
-    """
-    first, last = rows.agg(F.min(date), F.max(date)).collect()[0]
-    stored = table.read(before=step).where(F.col(date).between(first, last))
-    return rows.join(stored, list(key), "left_anti")
-
-
 class PlayLogIngest(StreamJob):
     """Appends the clean, labelled plays in a stream of log lines to ``plays``.
 
@@ -44,8 +29,8 @@ class PlayLogIngest(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "user_key string, played_at timestamp_ntz, track_key string, song string"
-        self.plays = Table(spark, f"{output}/plays", schema)
-        self.quarantine = Table(spark, f"{output}/quarantine", "line string, outcome string")
+        self.plays = Log(spark, f"{output}/plays", schema)
+        self.quarantine = Log(spark, f"{output}/quarantine", "line string, outcome string")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_play_lines(stream).withColumn("outcome", line_outcome())
@@ -71,21 +56,18 @@ class PlayDeduplicator(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.plays = Table(spark, f"{output}/plays", f"{PLAYS}, day date")
-        self.quarantine = Table(spark, f"{output}/quarantine", PLAYS)
+        self.plays = DistinctLog(spark, f"{output}/plays", PLAYS, PLAY_KEY, time="played_at")
+        self.quarantine = Log(spark, f"{output}/quarantine", PLAYS)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        identified = batch.where(_IS_IDENTIFIED).withColumn("day", F.to_date("played_at"))
-        distinct = identified.dropDuplicates([*PLAY_KEY, "day"])
-        new = _not_yet_stored(distinct, self.plays, step, PLAY_KEY, "day")
         in_parallel(
             self.spark,
-            lambda: self.plays.write(new.sortWithinPartitions("day"), step),
+            lambda: self.plays.add(batch.where(_IS_IDENTIFIED), step),
             lambda: self.quarantine.write(batch.where(f"NOT ({_IS_IDENTIFIED})"), step),
         )
 
     def result(self) -> DataFrame:
-        return self.plays.read().drop("day")
+        return self.plays.read()
 
 
 class LiveRatings(StreamJob):
@@ -96,7 +78,7 @@ class LiveRatings(StreamJob):
         self.store = PlayCountStore(spark, output)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        self.store.add(checkpoint(play_counts(clean_plays(batch))), step)
+        self.store.add(materialize(play_counts(clean_plays(batch))), step)
 
     def result(self) -> DataFrame:
         return self.store.table.read().drop("old_rating")
@@ -112,7 +94,13 @@ class WeeklyChart(StreamJob):
         self.length = length
         track_week = "week_start date, track_key string"
         counts = "n_plays bigint, n_listeners bigint"
-        self.listeners = Table(spark, f"{output}/listeners", f"{track_week}, user_key string")
+        self.listeners = DistinctLog(
+            spark,
+            f"{output}/listeners",
+            f"{track_week}, user_key string",
+            key=[*self._TRACK_WEEK, "user_key"],
+            time="week_start",
+        )
         self.totals = Table(spark, f"{output}/totals", f"{track_week}, {counts}", self._TRACK_WEEK)
         self.chart = Table(
             spark,
@@ -122,12 +110,9 @@ class WeeklyChart(StreamJob):
         )
 
     def process(self, batch: DataFrame, step: int) -> None:
-        key = [*self._TRACK_WEEK, "user_key"]
         weekly = batch.withColumn("week_start", F.trunc("played_at", "week"))
-        counts = checkpoint(play_counts(weekly, key))
-        new_listeners = _not_yet_stored(counts, self.listeners, step, key, "week_start")
-        new_listeners = self.listeners.write(new_listeners, step)
-        self._rank(self._add_up(counts, new_listeners, step), step)
+        counts = materialize(play_counts(weekly, self.listeners.key))
+        self._rank(self._add_up(counts, self.listeners.add(counts, step), step), step)
 
     def _add_up(self, counts: DataFrame, new_listeners: DataFrame, step: int) -> DataFrame:
         key = self._TRACK_WEEK

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.functions.scores import root_mean_square
 from earshot.operators.als import REG
 from earshot.operators.factors import RANK, FactorModel, RidgeSolver, als_predict
 from earshot.operators.ratings import is_usable
 from earshot.plans.stores import RatingStore
-from earshot.sources.schemas import TABLES
-from earshot.sources.table import Table
+from earshot.sources.schemas import RATING_UPDATES, TABLES
+from earshot.sources.table import DistinctLog, Table
 from earshot.streaming.job import StreamJob
 
 
@@ -73,32 +72,31 @@ class LiveUserVectors(StreamJob):
 class ModelErrorMonitor(StreamJob):
     """Keeps a model's error on each day's updates in ``daily_error``.
 
-    Spark's state holds the update ids seen and each day's running sums, so a late update corrects
-    its own day and a repeated one is ignored.
+    Updates are logged in ``updates``, which tells repeats from new ones. The new ones are scored
+    and added to their day's sums, so a late update corrects its own day.
     """
 
-    stateful = True
+    _SUMS = ["n_updates", "n_scored", "squared_error"]
 
     def __init__(self, model: FactorModel, output: str):
         super().__init__(model.users.sparkSession, output)
-        schema = "day date, n_updates bigint, n_scored bigint, rmse double"
+        schema = "day date, n_updates bigint, n_scored bigint, squared_error double, rmse double"
         self.model = model
-        self.days = Table(self.spark, f"{output}/daily_error", schema, key=["day"])
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        updates = stream.where(is_usable()).dropDuplicates(["update_id"])
-        return (
-            als_predict(self.model, updates, how="left")
-            .groupBy(F.to_date("updated_at").alias("day"))
-            .agg(
-                F.count("*").alias("n_updates"),
-                F.count("prediction").alias("n_scored"),
-                root_mean_square(F.col("rating") - F.col("prediction")).alias("rmse"),
-            )
+        self.updates = DistinctLog(
+            self.spark, f"{output}/updates", RATING_UPDATES, ["update_id"], time="updated_at"
         )
+        self.days = Table(self.spark, f"{output}/daily_error", schema, key=["day"])
 
     def process(self, batch: DataFrame, step: int) -> None:
-        self.days.write(batch, step)
+        new = self.updates.add(batch.where(is_usable()), step)
+        new = new.withColumn("day", F.to_date("updated_at"))
+        errors = als_predict(self.model, new, how="left").selectExpr(
+            "day", "1", "int(prediction IS NOT NULL)", "pow(rating - prediction, 2)"
+        )
+        stored = self.days.read(before=step, matching=new.select("day")).drop("rmse")
+        sums = stored.union(errors).groupBy("day").agg(*(F.sum(c).alias(c) for c in self._SUMS))
+        rmse = F.expr("sqrt(try_divide(squared_error, n_scored))")
+        self.days.write(sums.withColumn("rmse", rmse), step)
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().drop("squared_error")

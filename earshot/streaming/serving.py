@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.factors import FactorModel, als_recommend, als_recommend_new
-from earshot.operators.knn import knn_recommend, nearest
+from earshot.operators.knn import knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ratings import CELL, is_usable
 from earshot.operators.skew import attach
-from earshot.plans.stores import RatingStore, SimilarityStore
+from earshot.plans.stores import RatingStore
 from earshot.runtime import in_parallel, materialize
 from earshot.sources.schemas import REQUESTS
-from earshot.sources.table import Table
+from earshot.sources.table import DistinctLog, Log, Table
 from earshot.streaming.job import StreamJob
 
 
@@ -28,36 +28,32 @@ def _updates(events: DataFrame) -> DataFrame:
     return events.where("update_id IS NOT NULL")
 
 
-def _log_new_requests(events: DataFrame, log: Table, step: int) -> DataFrame:
-    """Add the batch's requests to the log, once each, and return those that were new."""
-    requests = events.where("request_id IS NOT NULL").select(*log.schema.names).distinct()
-    known = log.read(before=step, matching=requests.select("request_id"))
-    return log.write(requests.join(known, "request_id", "left_anti"), step)
+def _requests(events: DataFrame) -> DataFrame:
+    return events.where("request_id IS NOT NULL")
+
+
+def _request_log(job: StreamJob, name: str, schema: str) -> DistinctLog:
+    return DistinctLog(job.spark, f"{job.output}/{name}", schema, ["request_id"], "requested_at")
 
 
 def _precomputed(job: StreamJob, recommend: Callable[[], DataFrame]) -> DataFrame:
     """Every listener's list. The model stands still, so a request needs only a lookup."""
     schema = "user_id bigint, rank int, track_id bigint, score double"
-    lists = Table(job.spark, f"{job.output}/lists", schema)
+    lists = Log(job.spark, f"{job.output}/lists", schema)
     return lists.written(0) if lists.has(0) else lists.write(recommend(), 0)
 
 
 class RequestServer(StreamJob):
     """Answers each request once, into ``answers``, with the listener's best track from a model."""
 
-    stateful = True
-
     def __init__(self, model: FactorModel, ratings: DataFrame, output: str):
         super().__init__(ratings.sparkSession, output)
         schema = f"{REQUESTS}, track_id bigint, score double"
-        self.answers = Table(self.spark, f"{output}/answers", schema)
+        self.answers = _request_log(self, "answers", schema)
         self._best = _precomputed(self, lambda: als_recommend(model, materialize(ratings)))
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.dropDuplicates(["request_id"]).join(self._best, "user_id", "left")
-
     def process(self, batch: DataFrame, step: int) -> None:
-        self.answers.write(batch, step)
+        self.answers.add(batch.join(self._best, "user_id", "left"), step)
 
     def result(self) -> DataFrame:
         return self.answers.read()
@@ -77,7 +73,7 @@ class UptakeTracker(StreamJob):
     def __init__(self, model: FactorModel, ratings: DataFrame, output: str, days: int = 7):
         super().__init__(ratings.sparkSession, output)
         self.days = days
-        self.requests = Table(self.spark, f"{output}/requests", REQUESTS)
+        self.requests = _request_log(self, "requests", REQUESTS)
         self.periods = Table(
             self.spark,
             f"{output}/update_periods",
@@ -89,14 +85,14 @@ class UptakeTracker(StreamJob):
             self.spark,
             f"{output}/served",
             f"{REQUESTS}, rank int, track_id bigint, taken_up boolean",
-            key=["request_id", "rank", *CELL],
+            key=[*CELL, "request_id", "rank"],
         )
         self._lists = _precomputed(self, lambda: als_recommend_new(model, materialize(ratings)))
 
     def process(self, batch: DataFrame, step: int) -> None:
         requests, updated = in_parallel(
             self.spark,
-            lambda: _log_new_requests(batch, self.requests, step),
+            lambda: self.requests.add(_requests(batch), step),
             lambda: self._note_updates(_updates(batch), step),
         )
         waiting = self.served.read(step, matching=updated.select(*CELL)).where("NOT taken_up")
@@ -136,30 +132,34 @@ class UptakeTracker(StreamJob):
 class LiveNeighborServer(StreamJob):
     """Answers requests from neighbourhoods that rating updates keep current.
 
-    It reads the stream of `merge_feeds`. A batch's updates are merged into ``ratings`` and the
-    pairs they touch into ``similar_users``; then each new request gets up to five unrated tracks
-    in ``answers``. A listener for whom there is nothing to offer gets one row without a track.
+    It reads the stream of `merge_feeds`. Each new request gets up to five unrated tracks in
+    ``answers``, or one row without a track. Answers come from the ``ratings`` as they stood when
+    the batch began, so they wait for no update and never use one made after the request. Meanwhile
+    the batch's updates are merged in. Neighbours are found for just the listeners who ask.
     """
 
     def __init__(self, ratings: DataFrame, output: str):
         super().__init__(ratings.sparkSession, output)
         schema = f"{REQUESTS}, rank int, track_id bigint, score double"
-        self.requests = Table(self.spark, f"{output}/requests", REQUESTS)
-        self.answers = Table(self.spark, f"{output}/answers", schema)
+        self.requests = _request_log(self, "requests", REQUESTS)
+        self.answers = Log(self.spark, f"{output}/answers", schema)
         self.ratings = RatingStore(self.spark, output)
-        self.pairs = SimilarityStore(self.spark, output)
-        self.pairs.seed(self.ratings.seed(ratings))
+        self.ratings.seed(ratings)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        requests, _ = in_parallel(
+        in_parallel(
             self.spark,
-            lambda: _log_new_requests(batch, self.requests, step),
+            lambda: self._answer(self.requests.add(_requests(batch), step), step),
             lambda: self.ratings.apply(_updates(batch), step),
         )
-        self.pairs.refresh(self.ratings, step)
-        neighbors = materialize(nearest(self.pairs.edges(requests, step)))
+
+    def _answer(self, requests: DataFrame, step: int) -> None:
+        askers = requests.select("user_id")
+        their_tracks = self.ratings.after(step - 1, matching=askers).select("track_id")
+        audiences = SparseMatrix.of(self.ratings.after(step - 1, matching=their_tracks))
+        neighbors = materialize(top_neighbors(audiences, only=askers))
         involved = neighbors.selectExpr("explode(array(user_id, neighbor_id)) AS user_id")
-        histories = SparseMatrix.of(self.ratings.after(step, matching=involved))
+        histories = SparseMatrix.of(self.ratings.after(step - 1, matching=involved))
         lists = knn_recommend(histories, neighbors, exclude_seen=True)
         self.answers.write(attach(requests, lists, "user_id", "left"), step)
 

@@ -15,6 +15,7 @@ def spark():
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.earshot.tableBuckets": "3",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("earshot tests", settings)

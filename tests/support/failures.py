@@ -5,23 +5,29 @@ from contextlib import contextmanager
 
 import pytest
 
-from earshot.sources.versions import Versions
+from earshot.sources import versions
+from earshot.sources.table import Commits
 
 
 @contextmanager
 def stop_at(table, number):
-    """Expect the block to die while writing a version, which is left there without its marker."""
-    write = Versions.write
+    """Expect the block to die with a version or step of the table written but not committed."""
+    mark_complete, add_commit = versions._mark_complete, Commits.add
 
-    def dying_write(versions, writer, version, full):
-        folder = write(versions, writer, version, full)
-        if f"/{table}/" in f"{versions.path}/" and version == number:
-            pathlib.Path(folder, "_SUCCESS").unlink()
+    def dying_mark(spark, folder):
+        if f"/{table}/v{number:08d}-" in folder:
+            pathlib.Path(folder, "_SUCCESS").unlink(missing_ok=True)
             raise RuntimeError("stopped on purpose")
-        return folder
+        mark_complete(spark, folder)
+
+    def dying_commit(commits, step, **facts):
+        if commits.path.endswith(f"/{table}") and step == number:
+            raise RuntimeError("stopped on purpose")
+        add_commit(commits, step, **facts)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
-        patch.setattr(Versions, "write", dying_write)
+        patch.setattr(versions, "_mark_complete", dying_mark)
+        patch.setattr(Commits, "add", dying_commit)
         yield
 
 

@@ -85,7 +85,7 @@ def _plays(rng):
 
 def _log_lines(rng, plays):
     lines = ["", "\t\t\t\t\t", "a\tb", "a\tb\tc\td\te\tf\tg"]
-    lines += ['"\t"\t"\t"\t"\t"', "u\t\t\tA\rB\tt\tC"]
+    lines += ['"\t"\t"\t"\t"\t"', "u\t\t\tA\rB\tt\tC", "u\t\t\tA\tt\tNA\r"]
     for user, time, *rest in plays:
         written = f"{time:%Y-%m-%dT%H:%M:%SZ}" if time else rng.choice(TIMES)
         lines.append("\t".join(value or "" for value in (user, written, *rest)))

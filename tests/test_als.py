@@ -9,8 +9,17 @@ from earshot.operators.als import AlsSettings, als_fit
 from earshot.operators.factors import als_recommend
 from earshot.operators.linalg import Multiplier
 from earshot.operators.matrix import SparseMatrix
+from earshot.plans.recommend import recommend_from_play_log
 from earshot.plans.training import train_zero_filled
-from earshot.queries import evaluation, factors, inputs_sql, neighbors_sql, ratings_sql, streams
+from earshot.queries import (
+    evaluation,
+    factors,
+    inputs,
+    inputs_sql,
+    neighbors_sql,
+    ratings_sql,
+    streams,
+)
 from earshot.runtime import checkpoint, small_frame
 from earshot.sources.models import load_model
 from tests.support import dense
@@ -102,6 +111,29 @@ def test_a_stopped_fit_resumes_and_other_ratings_start_afresh(spark, tmp_path):
     assert_allclose(train_zero_filled(other, str(tmp_path), settings).errors, errors, rtol=1e-7)
 
 
+def test_a_stopped_warm_start_resumes(spark, tmp_path, monkeypatch):
+    # So few tasks may report their own sums that these are added up on the cluster.
+    monkeypatch.setattr("earshot.operators.linalg._REPORTING_TASKS", 1)
+    cells, settings = small_frame(spark, TWO_BY_THREE, CELLS), AlsSettings(rank=1, iterations=2)
+    first = np.array([[1.0], [-2.0], [0.0]])
+    arguments = cells, str(tmp_path), settings, vectors(spark, "track_id", range(2), first)
+    with stop_at("tracks", 1):
+        train_zero_filled(*arguments)
+    errors = dense.als(dense.matrix(cells.toArrow().to_pandas()).ratings, first, 2)[-1]
+    assert_allclose(train_zero_filled(*arguments).errors, errors, rtol=1e-9)
+    assert len(finished_writes(*tmp_path.glob("progress/*/tracks"))) == 2
+
+
+def test_a_stopped_chain_keeps_its_ratings_file_and_its_iterations(spark, odd_dir, tmp_path):
+    arguments = spark, inputs.log_files(spark, odd_dir), str(tmp_path), "als"
+    with stop_at("tracks", 4):
+        recommend_from_play_log(*arguments)
+    prepared = finished_writes(tmp_path / "prepared")
+    assert_answers_the_logs(recommend_from_play_log(*arguments), odd_dir)
+    assert finished_writes(tmp_path / "prepared") == prepared
+    assert len(finished_writes(*tmp_path.glob("als/progress/*/tracks"))) == 10
+
+
 def test_a_repeated_task_is_counted_once(spark):
     def fail_first_attempt(batches):
         yield from batches
@@ -126,6 +158,23 @@ def test_solving_for_listeners(result, data_dir):
     assert_entries(result, "user_id", matrix.users, expected)
 
 
+@result_of(factors.als_explain_best_track)
+def test_explanations(result, data_dir):
+    tracks, y = dense.saved_vectors(data_dir, "track")
+    matrix = dense.matrix(dense.view(data_dir, "cells"), tracks=tracks)
+    influence = y @ np.linalg.inv(y.T @ y + 0.001 * len(matrix.users) * np.eye(15)) @ y.T
+    best = dense.best_columns(matrix.ratings @ influence - 5 * (matrix.ratings >= 1), 1)[:, 0]
+    shares = matrix.ratings * influence[best]
+    expected = [
+        (matrix.users[row], tracks[best[row]], rank, tracks[own], shares[row].sum(), shares[row, own])
+        for row, sources in enumerate(dense.best_columns(np.where(matrix.rated, shares, -np.inf), 3))
+        for rank, own in enumerate(sources[matrix.rated[row, sources]], start=1)
+    ]
+    found = rows(result, "user_id", "track_id", "rank", "source_track_id", "score", "contribution")
+    assert [row[:4] for row in found] == [row[:4] for row in expected]
+    assert_allclose([row[4:] for row in found], [row[4:] for row in expected], atol=1e-9)
+
+
 @result_of(factors.fold_in_new_tracks)
 def test_folding_in_tracks(result, data_dir):
     users, x = dense.saved_vectors(data_dir, "user")
@@ -164,6 +213,10 @@ def test_job_from_a_ratings_file(result, data_dir):
 
 @result_of(factors.play_log_to_als_recs, on=["sample"])
 def test_chain_from_play_logs(result, data_dir):
+    assert_answers_the_logs(result, data_dir)
+
+
+def assert_answers_the_logs(result, data_dir):
     definitions = inputs_sql.PARSED_LOG, inputs_sql.numbered("logged")
     users, tracks, scores = best_named_tracks(data_dir, *definitions)
     found = rows(result)

@@ -9,6 +9,7 @@ FIXED_ROWS = {
     "reconstruction_rmse": 1,
     "holdout_rmse": 1,
     "blend_predictions": 1,
+    "release_model_job": 2,
     "compare_models_holdout": 3,
     "als_parameter_sweep": 4,
     "knn_support_sweep": 4,

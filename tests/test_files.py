@@ -4,6 +4,7 @@ import csv
 import gzip
 import pathlib
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -72,7 +73,9 @@ def test_which_rating_lines_are_valid(spark):
     assert {row.line: row[1:-1] if row.valid else None for row in parsed} == verdicts
 
 
-def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+@pytest.mark.parametrize("gathered", [2, 1000], ids=["on the cluster", "on the driver"])
+def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, monkeypatch, gathered):
+    monkeypatch.setattr("earshot.operators.numbering._GATHERED_RUNS", gathered)
     lengths, start = {"part-2": 700, "part-9": 30, "part-10": 1500}, 0
     for name, length in lengths.items():
         (tmp_path / name).write_text("".join(f"{i}\n" for i in range(start, start + length)))

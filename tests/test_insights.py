@@ -6,10 +6,11 @@ from numpy.testing import assert_allclose
 
 from earshot.operators.genres import genre_accuracy
 from earshot.operators.matrix import SparseMatrix
-from earshot.operators.segments import communities
+from earshot.operators.segments import communities, taste_clusters
 from earshot.operators.spectrum import singular_values
 from earshot.queries import inputs, inputs_sql, insights
 from earshot.runtime import small_frame
+from earshot.sources.versions import read_published
 from tests.support import dense
 from tests.support.batch import result_of
 from tests.support.frames import CELLS, rows, sql_result
@@ -134,3 +135,19 @@ def test_inferred_genres_beat_the_commonest_genre(spark, result, data_dir):
     assert accuracy >= np.mean([commonest in genres for genres in held_out.genres]) + 0.4
     reported = genre_accuracy(result, inputs.genres(spark, data_dir))
     assert rows(reported) == [(len(held_out), pytest.approx(accuracy))]
+
+
+def test_the_stored_centres_are_the_means_of_their_clusters(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(insights, "new_folder", lambda *_: str(tmp_path))
+    members = dict(rows(insights.taste_clusters(spark, odd_dir)))
+    x = dense.aligned(*dense.saved_vectors(odd_dir, "user"), members)
+    x, clusters = x / np.linalg.norm(x, axis=1, keepdims=True), np.array([*members.values()])
+    centres = [centre for _, centre in rows(read_published(spark, str(tmp_path)))]
+    assert_allclose(centres, [x[clusters == n].mean(axis=0) for n in range(10)], atol=1e-3)
+
+
+def test_iterations_that_do_not_settle_fail_loudly(spark, sample_dir):
+    with pytest.raises(RuntimeError, match="did not settle"):
+        singular_values(inputs.rating_matrix(spark, sample_dir), max_iterations=1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        taste_clusters(inputs.saved_model(spark, sample_dir).users, 15, max_iterations=1)

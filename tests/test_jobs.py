@@ -1,8 +1,7 @@
 """What the batch jobs write, and how they behave when stopped or repeated."""
 
-from datetime import datetime
-
 import pytest
+from numpy.testing import assert_allclose
 
 from earshot import cli
 from earshot.operators.knn import knn_recommend, top_neighbors
@@ -10,14 +9,21 @@ from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ratings import apply_updates
 from earshot.operators.similarity import similar_pairs
 from earshot.plans import ingest, recommend, refresh, training
-from earshot.plans.stores import IdDictionaries, RatingStore, SimilarityStore
-from earshot.queries import inputs, neighbors_sql, preparation_sql, ratings_sql
+from earshot.plans.stores import IdDictionaries, PlayCountStore, RatingStore, SimilarityStore
+from earshot.queries import (
+    evaluation_sql,
+    inputs,
+    inputs_sql,
+    neighbors_sql,
+    preparation_sql,
+    ratings_sql,
+)
 from earshot.runtime import small_frame
 from earshot.sources.datasets import read_table
 from earshot.sources.ratings_file import HEADER, read_ratings
-from earshot.sources.replay import replay_rows
-from earshot.sources.schemas import PLAYS
-from earshot.sources.table import read_published, read_record
+from earshot.sources.replay import in_batches
+from earshot.sources.versions import read_published, read_record
+from tests.support import dense
 from tests.support.failures import finished_writes, stop_at
 from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows, sql_result
 
@@ -66,7 +72,6 @@ def test_the_chain_skips_finished_stages(spark, odd_dir, tmp_path):
     prepared = finished_writes(tmp_path / "prepared")
     run()
     assert finished_writes(tmp_path / "prepared") == prepared
-    assert read_published(spark, f"{tmp_path}/knn/holdout_error").count() == 12
 
     everything = finished_writes(tmp_path)
     assert_same_rows(run(), sql_result(neighbors_sql.NAMED_LISTS_FROM_LOG, odd_dir))
@@ -74,16 +79,24 @@ def test_the_chain_skips_finished_stages(spark, odd_dir, tmp_path):
 
 
 @pytest.mark.parametrize("user", [0, 12345])
-def test_recommending_for_one_listener(spark, odd_dir, tmp_path, user):
+def test_recommending_for_one_listener(spark, odd_dir, tmp_path, capsys, user):
     files = inputs.ratings_files(spark, odd_dir)
     cli.main(["knn", files, f"{tmp_path}/knn", "--user", str(user)])
     expected = sql_result(f"{neighbors_sql.NAMED_LISTS_FROM_FILE} WHERE user_id = {user}", odd_dir)
     assert_same_rows(read_published(spark, f"{tmp_path}/knn/recommendations"), expected)
+    from_file = evaluation_sql.ERROR_BY_NEIGHBORS.replace(inputs_sql.USABLE, ratings_sql.FILE_ROWS)
+    stored = read_published(spark, f"{tmp_path}/knn/holdout_error")
+    assert_same_rows(stored, sql_result(from_file, odd_dir))
+    assert "rmse" in capsys.readouterr().out
 
     cli.main(["als", files, f"{tmp_path}/als", "--user", str(user), "--iterations", "2"])
     answered = rows(read_published(spark, f"{tmp_path}/als/recommendations"), "user_id")
     assert answered == ([(0,)] if user == 0 else [])
-    assert read_published(spark, f"{tmp_path}/als/training_error").count() == 2
+    matrix = dense.matrix(dense.view(odd_dir, "cells", ratings_sql.FILE_ROWS, inputs_sql.LAST_WINS))
+    errors = dense.als(matrix.ratings, dense.start(matrix.tracks), iterations=2)[-1]
+    stored = rows(read_published(spark, f"{tmp_path}/als/training_error"))
+    assert_allclose(stored, [(n, error, sum(errors) / 2) for n, error in enumerate(errors, 1)])
+    assert "mean_rmse" in capsys.readouterr().out
     valid = sql_result(ratings_sql.LOADED_RATINGS, odd_dir).to_pandas()
     assert read_record(spark, f"{tmp_path}/als/report") == {
         "n_rows": len(valid),
@@ -100,30 +113,37 @@ def test_running_a_query_from_the_command_line(spark, odd_dir, tmp_path, capsys)
     assert_same_rows(read_published(spark, str(tmp_path)), expected)
 
 
-def test_upserts_resume_and_ignore_order_and_redelivery(spark, odd_dir, tmp_path):
+def test_upserts_resume_with_another_cut_and_take_a_second_feed(spark, odd_dir, tmp_path):
     ratings, updates = inputs.ratings(spark, odd_dir), read_table(spark, odd_dir, "rating_updates")
-    first, second = replay_rows(updates, batches=2).batches()
+    first_feed, second_feed = updates.where("update_id >= 200"), updates.where("update_id < 200")
     with stop_at("ratings", 2):
-        refresh.upsert_ratings(ratings, [second, first], str(tmp_path))
-    refresh.upsert_ratings(ratings, [second, first], str(tmp_path))
-    quarantined = RatingStore(spark, str(tmp_path)).quarantine.read()
-    assert rows(quarantined) == [row for row in rows(updates) if None in row]
+        refresh.upsert_ratings(ratings, in_batches(first_feed, 5), str(tmp_path))
+    resumed = refresh.upsert_ratings(ratings, in_batches(first_feed, 2)[::-1], str(tmp_path))
+    assert rows(resumed, *ratings.columns) == rows(apply_updates(ratings, first_feed))
 
-    result = refresh.upsert_ratings(ratings, [second, first, second], str(tmp_path))
+    result = refresh.upsert_ratings(ratings, [second_feed], str(tmp_path))
     assert_same_rows(result, sql_result(ratings_sql.UPSERTED_RATINGS, odd_dir))
+    quarantined = RatingStore(spark, str(tmp_path)).quarantine.read()
+    assert rows(quarantined) == [row for row in rows(updates.distinct()) if None in row]
 
 
-def test_monthly_refresh_resumes_and_counts_a_month_once(spark, odd_dir, tmp_path):
+def test_monthly_refresh_resumes_and_redoes_a_month_that_has_grown(spark, odd_dir, tmp_path):
     plays = read_table(spark, odd_dir, "plays")
-    with stop_at("changes", 202405):
-        refresh.refresh_ratings_by_month(plays, str(tmp_path))
-    refresh.refresh_ratings_by_month(plays, str(tmp_path))
-    changes = refresh.refresh_ratings_by_month(plays.where("month(played_at) = 5"), str(tmp_path))
-    assert_same_rows(changes, sql_result(preparation_sql.MONTHLY_RATING_CHANGES, odd_dir))
 
-    skipped = small_frame(spark, [("u", datetime(2024, 2, 1), "a", "A", "t", "T")], PLAYS)
-    with pytest.raises(ValueError, match="2024-02"):
-        refresh.refresh_ratings_by_month(skipped, str(tmp_path))
+    def load(condition):
+        return refresh.refresh_ratings_by_month(plays.where(condition), str(tmp_path))
+
+    load("month(played_at) != 5 OR day(played_at) < 20")
+    with stop_at("ratings", 5):
+        load("month(played_at) = 5")
+    load("false")
+    written = finished_writes(tmp_path)
+    assert_same_rows(load("true"), sql_result(preparation_sql.MONTHLY_RATING_CHANGES, odd_dir))
+    assert finished_writes(tmp_path) == written
+
+    dated = preparation_sql.BINNED_COUNTS.replace("FROM plays", "FROM plays WHERE played_at NOTNULL")
+    stored = PlayCountStore(spark, str(tmp_path)).table.read().drop("old_rating")
+    assert_same_rows(stored, sql_result(dated, odd_dir))
 
 
 def test_loading_the_same_keys_again_adds_no_ids(spark, tmp_path):
@@ -166,4 +186,4 @@ def test_folding_in_twice_adds_nothing(spark, tmp_path):
     ratings = small_frame(spark, [(1, 1, 5), (1, 2, 4)], CELLS)
     assert rows(training.fold_in_tracks(model, ratings, str(tmp_path), reg=0)) == [(2, [2.0])]
     assert rows(training.fold_in_tracks(model, ratings, str(tmp_path), reg=0)) == []
-    assert rows(spark.read.parquet(f"{tmp_path}/track_factors/*")) == [(1, [7.0]), (2, [2.0])]
+    assert rows(spark.read.parquet(f"{tmp_path}/track_factors/step-*")) == [(1, [7.0]), (2, [2.0])]

@@ -5,12 +5,14 @@ from unittest import mock
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
-from earshot.operators import voting
+from earshot.operators import candidates, voting
+from earshot.operators.candidates import Hits, nearby_pairs
 from earshot.operators.evaluation import blend_weights, holdout_rmse, knn_sweep
 from earshot.operators.knn import knn_predict, knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
-from earshot.operators.similarity import similar_pairs
+from earshot.operators.similarity import likely_pairs, similar_pairs
 from earshot.queries import evaluation, factors_sql, neighbors, neighbors_sql
 from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
@@ -93,22 +95,54 @@ def test_setting_hits_aside_loses_no_pair(spark, either_plan, min_common):
     assert_allclose(rows(similar_pairs(matrix, min_common)), expected)
 
 
-def test_approximate_pairs_miss_only_those_with_nothing_but_hits_in_common(spark, at_scale):
+@pytest.mark.parametrize("most, width", [(8, 3), (12, 1)])
+def test_combining_hits_loses_no_pair_between_any_kinds_of_listener(spark, most, width):
     ratings, rated = skewed_ratings()
-    niche = rated[:, rated.sum(axis=0) <= 24]
-    meet = niche @ niche.T
-    expected = all_pairs(ratings, rated, lambda common: np.triu((common >= 8) & meet, 1))
-    assert_allclose(rows(similar_pairs(as_matrix(spark, ratings, rated), 8, exact=False)), expected)
+    with session_settings(spark, {"spark.earshot.laneRows": "24"}):
+        matrix = as_matrix(spark, ratings, rated)
+    with mock.patch.object(candidates, "_cheapest", return_value=(most, width)):
+        found = similar_pairs(matrix, 6)
+    assert_allclose(rows(found), all_pairs(ratings, rated, lambda common: np.triu(common >= 6, 1)))
 
 
-@pytest.mark.parametrize("hit_from", ["150", "8"])
-def test_approximate_neighbours_hold_most_true_ones(spark, sample_dir, hit_from):
+@pytest.fixture(scope="module")
+def mainstream(spark):
+    """12,000 listeners who each rate 11 of 34 hits, and the pairs of them that share ten."""
+    rated = np.random.default_rng(8).permuted(np.tile(np.arange(34) < 11, (12_000, 1)), axis=1)
+    bits = rated @ (1 << np.arange(34))
+    true = [
+        (a, a + 1 + later)
+        for a, own in enumerate(bits)
+        for later in np.flatnonzero(np.bitwise_count(own & bits[a + 1 :]) >= 10)
+    ]
+    return as_matrix(spark, rated.astype(int), rated), true
+
+
+def test_listeners_of_nothing_but_hits_are_not_all_paired(mainstream):
+    matrix, true = mainstream
+    hits = Hits.of(matrix, 10)
+    assert hits.set_aside().count() == matrix.n_cells
+    met = hits.pairs(matrix.cells.select("user_id"), F.expr("user_a < user_b"))
+    assert met.count() < 12_000**2 / 2 / 1000
+    assert rows(similar_pairs(matrix), "user_a", "user_b") == true
+
+
+def test_approximate_pairs_among_listeners_of_nothing_but_hits(mainstream):
+    matrix, true = mainstream
+    assert nearby_pairs(matrix, 10, 64).count() < 12_000**2 / 2 / 50
+    found = set(rows(likely_pairs(matrix, 10, 64), "user_a", "user_b"))
+    assert found <= set(true) and len(found) >= 0.8 * len(true)
+
+
+def test_approximate_neighbours_hold_most_true_ones_whatever_the_plan(spark, sample_dir):
     true = sql_result(neighbors_sql.USER_NEIGHBORS, sample_dir).to_pandas()
-    with session_settings(spark, {"spark.earshot.laneRows": hit_from}):
-        found = neighbors.approx_top_neighbors(spark, sample_dir).toArrow().to_pandas()
-    both = true.merge(found, on=["user_id", "neighbor_id", "n_common"])
-    assert len(both) >= 0.8 * len(true)
+    found = neighbors.approx_top_neighbors(spark, sample_dir).toArrow()
+    both = true.merge(found.to_pandas(), on=["user_id", "neighbor_id", "n_common"])
+    assert 0.9 * len(true) <= len(both) < len(true)
     assert_allclose(both.similarity_x, both.similarity_y)
+    for lane_rows in ("150", "60"):
+        with session_settings(spark, {"spark.earshot.laneRows": lane_rows}):
+            assert_same_rows(neighbors.approx_top_neighbors(spark, sample_dir), found)
 
 
 @result_of(evaluation.blend_predictions)
@@ -163,3 +197,5 @@ def test_giant_rows_are_cut_short_without_changing_any_list(
     with mock.patch.object(voting, "_giant_votes", wraps=voting._giant_votes) as short_cut:
         assert_same_rows(query(spark, giants_dir), sql_result(definition, giants_dir))
     short_cut.assert_called_once()
+    several_giants = short_cut.call_args.args[1].where("size(_votes) > 1")
+    assert several_giants.isEmpty() == (query is neighbors.item_knn_recommend)

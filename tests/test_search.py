@@ -13,6 +13,7 @@ from earshot.functions.batches import best_columns, to_directions
 from earshot.operators.search import best_products, closest_directions
 from earshot.queries import factors
 from earshot.runtime import small_frame
+from earshot.session import session_settings
 from tests.support import dense, odd_tables
 from tests.support.batch import result_of
 from tests.support.frames import rows, vectors
@@ -97,6 +98,13 @@ def test_quick_search_copes_with_vectors_of_equal_length(spark, tmp_path):
     assert_mostly_best(found.toArrow().to_pandas(), x @ y.T, *ids, n=5, share=0.95)
 
 
+@result_of(factors.approx_als_recommend, factors.approx_similar_tracks, on=["sample"])
+def test_approximate_searches_find_the_same_whatever_the_plan(spark, result, query, data_dir):
+    with session_settings(spark, {"spark.earshot.laneRows": "5"}):
+        again = query(spark, data_dir)
+        assert rows(again, *again.columns[:2]) == rows(result, *again.columns[:2])
+
+
 def assert_mostly_best(found, scores, row_ids, column_ids, n, share):
     row, column, score = (found[name] for name in found.columns)
     row, column = np.searchsorted(row_ids, row), np.searchsorted(column_ids, column)

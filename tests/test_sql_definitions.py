@@ -23,6 +23,8 @@ DEFINITIONS = {
     preparation.load_play_log: preparation_sql.LOADED_PLAYS,
     preparation.play_log_quality_report: preparation_sql.LINE_OUTCOMES,
     preparation.prepare_ratings_job: preparation_sql.RATINGS_FROM_LOG,
+    preparation.recover_track_keys: preparation_sql.RECOVERED_KEYS,
+    insights.session_next_tracks: insights_sql.NEXT_TRACKS,
     preparation.drop_incomplete: preparation_sql.COMPLETE_PLAYS,
     preparation.clean_plays: preparation_sql.CLEAN_PLAYS,
     preparation.play_counts: preparation_sql.PLAY_COUNTS,

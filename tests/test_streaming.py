@@ -1,6 +1,8 @@
 """Each streaming job is stopped within a batch and restarted, and must lose or double nothing."""
 
+import pathlib
 from datetime import datetime, timedelta
+from unittest import mock
 
 import pytest
 from numpy.testing import assert_allclose
@@ -9,8 +11,8 @@ from earshot.operators.factors import vector_entries
 from earshot.queries import inputs, inputs_sql, preparation_sql, streams, streams_sql
 from earshot.runtime import small_frame
 from earshot.sources.datasets import read_table
-from earshot.sources.lines import watch_lines
-from earshot.sources.replay import replay_in_order, replay_lines, replay_rows
+from earshot.sources.lines import append_lines, watch_lines
+from earshot.sources.replay import in_batches
 from earshot.sources.schemas import RATING_UPDATES, REQUESTS
 from earshot.streaming.plays import LiveRatings, PlayDeduplicator, PlayLogIngest, WeeklyChart
 from earshot.streaming.ratings import LiveUserMeans, LiveUserVectors, ModelErrorMonitor
@@ -28,23 +30,33 @@ from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows,
 
 @pytest.fixture
 def feed(spark, odd_dir):
-    return lambda table: replay_rows(read_table(spark, odd_dir, table), batches=2).stream()
+    return lambda table: in_batches(read_table(spark, odd_dir, table), 2)
 
 
-def restarted(new_job, stream, table):
-    """Run a job until it dies writing the second batch to ``table``, then run a new one."""
+def restarted(new_job, batches, table):
+    """Run a job until it dies writing the second batch to ``table``, then run a new one.
+
+    No batch may leave streaming state or a checkpoint of a DataFrame behind.
+    """
+    stopped = new_job()
     with stop_at(table, 2):
-        new_job().run(stream)
+        stopped.backfill(batches)
     job = new_job()
-    job.run(stream)
+    with mock.patch.object(type(batches[0]), "checkpoint", side_effect=AssertionError):
+        job.run(job.spark.readStream.schema(batches[0].schema).parquet(f"{job.output}/inbox"))
+    assert not pathlib.Path(job.output, "checkpoint", "state").exists()
     return job
 
 
 def test_ingest(spark, odd_dir, tmp_path):
     lines = read_table(spark, odd_dir, "play_log_lines")
-    stream = watch_lines(spark, replay_lines(lines).folder, files_per_batch=1)
-    job = restarted(lambda: PlayLogIngest(spark, str(tmp_path)), stream, "quarantine")
-    assert_same_rows(job.result(), sql_result(streams_sql.INGESTED_PLAYS, odd_dir))
+    for batch in in_batches(lines):
+        append_lines(batch, f"{tmp_path}/inbox")
+    stream = watch_lines(spark, f"{tmp_path}/inbox", files_per_batch=1)
+    with stop_at("quarantine", 2):
+        PlayLogIngest(spark, str(tmp_path)).run(stream)
+    job = PlayLogIngest(spark, str(tmp_path))
+    assert_same_rows(job.run(stream), sql_result(streams_sql.INGESTED_PLAYS, odd_dir))
     assert job.result().count() + job.quarantine.read().count() == lines.count()
 
 
@@ -121,49 +133,49 @@ def test_uptake_window_includes_both_ends(spark, tmp_path, arrives_last):
         small_frame(spark, [(i, asked, 1 if i == 0 else None) for i in range(4)], REQUESTS),
         small_frame(spark, [(i, time, 1, i, 3) for i, time in enumerate(times)], RATING_UPDATES),
     )
-    stream = replay_in_order(events, [arrives_last, "request_id", "update_id"], 2).stream()
+    batches = [events.where(f"{arrives_last} {test}") for test in ("IS NULL", "IS NOT NULL")]
     model = rank_one_model(spark, {1: 1}, dict.fromkeys(range(4), 1))
     arguments = model, small_frame(spark, [], CELLS), str(tmp_path)
 
-    job = restarted(lambda: UptakeTracker(*arguments), stream, "served")
+    job = restarted(lambda: UptakeTracker(*arguments), batches, "served")
     assert rows(job.result(), "track_id", "taken_up") == list(enumerate([False, True, True, False]))
 
 
-def live_answers(data_dir, ratings, requests):
-    """What the given requests get from lists rebuilt in full from ``cells`` or ``updated``."""
+def live_answers(data_dir, updates, requests):
+    """What the given requests get from lists that are rebuilt in full after the given updates."""
     return sql_result(
         inputs_sql.query(
             inputs_sql.CELLS,
-            inputs_sql.UPDATED,
-            inputs_sql.lists(ratings, unrated=True),
+            inputs_sql.UPDATED.replace("rating_updates WHERE", f"rating_updates WHERE {updates} AND"),
+            inputs_sql.lists("updated", unrated=True),
             f"""SELECT DISTINCT r.*, rank, track_id, score FROM rec_requests r
-                LEFT JOIN {ratings}_lists USING (user_id) WHERE {requests}""",
+                LEFT JOIN updated_lists USING (user_id) WHERE {requests}""",
         ),
         data_dir,
     )
 
 
-def test_live_answers_follow_the_updates_so_far(spark, odd_dir, tmp_path):
+def test_live_answers_follow_the_updates_of_earlier_batches_only(spark, odd_dir, tmp_path):
     feeds = [read_table(spark, odd_dir, table) for table in ("rec_requests", "rating_updates")]
     events = merge_feeds(*feeds)
-    stream = spark.readStream.schema(events.schema).parquet(f"{tmp_path}/inbox/*")
 
     def new_job():
         return LiveNeighborServer(inputs.ratings(spark, odd_dir), f"{tmp_path}/out")
 
-    events.where("request_id < 30").write.parquet(f"{tmp_path}/inbox/early")
-    new_job().run(stream)
-    events.write.parquet(f"{tmp_path}/inbox/late")
-    answers = restarted(new_job, stream, "answers").result()
+    batches = [events.where("request_id < 30 OR update_id IS NOT NULL"), events]
+    answers = restarted(new_job, batches, "answers").result()
 
-    for ratings, requests in [("cells", "request_id < 30"), ("updated", "request_id >= 30")]:
-        assert_same_rows(answers.where(requests), live_answers(odd_dir, ratings, requests))
+    for updates, requests in [("false", "request_id < 30"), ("true", "request_id >= 30")]:
+        assert_same_rows(answers.where(requests), live_answers(odd_dir, updates, requests))
 
 
-@result_of(streams.stream_live_knn_recs, on=["odd"])
-def test_live_query_answers_every_request_once(spark, result, data_dir):
+@result_of(streams.stream_live_knn_recs, on=["sample"])
+def test_live_query_answers_once_and_as_if_no_later_event_existed(spark, result, data_dir):
     requests = read_table(spark, data_dir, "rec_requests").distinct()
     assert rows(result.where("coalesce(rank, 1) = 1"), *requests.columns) == rows(requests)
 
-    in_last_batch = "requested_at >= '2024-07-18'"
-    assert_same_rows(result.where(in_last_batch), live_answers(data_dir, "updated", in_last_batch))
+    for monday in range(1, 28, 7):
+        start, end = (f"'2024-07-{day:02d}'" for day in (monday, monday + 7))
+        in_week = f"requested_at >= {start} AND requested_at < {end}"
+        expected = live_answers(data_dir, f"updated_at < {start}", in_week)
+        assert_same_rows(result.where(in_week), expected)

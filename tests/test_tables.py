@@ -1,13 +1,18 @@
 """Versioned tables, and the shared storage that intermediate results go to."""
 
 import pathlib
+from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 
 from earshot.runtime import in_parallel, materialize, scratch_scope, shared_folder, small_frame
-from earshot.sources.table import Table, publish, publish_record, read_published, read_record
+from earshot.session import session_settings
+from earshot.sources import filesystem
+from earshot.sources.table import BUCKETS_SETTING, DistinctLog, Log, Table
+from earshot.sources.versions import publish, publish_record, read_published, read_record
 from tests.support.failures import stop_at
 from tests.support.frames import rows
 
@@ -43,28 +48,63 @@ def test_records(spark, tmp_path):
 
 
 def test_a_repeated_step_is_appended_once(spark, frame, tmp_path):
-    table = Table(spark, str(tmp_path), SCHEMA)
+    table = Log(spark, str(tmp_path), SCHEMA)
     assert rows(table.read()) == []
     for step, value in [(1, "a"), (2, "b"), (2, "again")]:
         table.write(frame((1, value)), step)
     assert rows(table.read()) == [(1, "a"), (1, "b")]
 
 
-@pytest.mark.parametrize("compact_after", [1, 2, 16])
-def test_merging_with_and_without_compaction(spark, frame, tmp_path, compact_after):
-    table = Table(spark, str(tmp_path), SCHEMA, ["id"], "value = 'gone'", compact_after)
-    table.write(frame((1, "a"), (2, "b"), (3, "c")), 0)
-    table.write(frame((2, None), (3, "gone")), 1)
-    table.write(frame((1, "z"), (4, "d")), 2)
-    table.write(frame((4, "gone"), (3, "back")), 3)
+@pytest.mark.parametrize("buckets", [(1, 1, 1, 1), (2, 5, 2, 9)], ids=["one bucket", "growing"])
+def test_merging(spark, frame, tmp_path, buckets):
+    table = Table(spark, str(tmp_path), SCHEMA, ["id"], "value = 'gone'")
+    steps = [
+        frame((1, "a"), (2, "b"), (3, "c")),
+        frame((2, None), (3, "gone")),
+        frame((1, "z"), (4, "d")),
+        frame((4, "gone"), (3, "back")),
+    ]
+    for step, changes in enumerate(steps):
+        with session_settings(spark, {BUCKETS_SETTING: str(buckets[step])}):
+            table.write(changes, step)
 
     assert rows(table.read()) == [(1, "z"), (2, None), (3, "back")]
     assert rows(table.read(before=2)) == [(1, "a"), (2, None)]
     assert rows(table.read(matching=frame((1, ""), (4, "")).select("id"))) == [(1, "z")]
     assert rows(table.written(2)) == [(1, "z"), (4, "d")]
-    assert len(table.versions.live()) <= compact_after
-    obsolete = {version.number for version in table.versions.obsolete()}
-    assert obsolete == (set() if compact_after == 16 else {0, 1, 2})
+
+
+def test_a_step_costs_what_it_touches_however_long_the_history(spark, frame, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA, ["id"])
+    with session_settings(spark, {BUCKETS_SETTING: "8"}):
+        table.write(frame(*((n, "old") for n in range(100))), 0)
+    first = table.commits.latest()
+    for step in range(1, 60):
+        table.commits.add(**{**first, "step": step, "written": []})
+
+    table, change = Table(spark, str(tmp_path), SCHEMA, ["id"]), frame((7, "new"))
+    with mock.patch.object(filesystem, "children", wraps=filesystem.children) as listing:
+        table.write(change, 60)
+        assert len(table.read(matching=change.select("id")).inputFiles()) == 1
+    assert all("step-00000060" in call.args[1] for call in listing.call_args_list)
+    assert len(table.commits.latest()["partitions"].items() - first["partitions"].items()) == 1
+    assert len(table.read().inputFiles()) == 8 and table.read().count() == 100
+
+
+def test_a_key_is_logged_once_and_sought_only_in_its_week(spark, tmp_path):
+    schema = "id int, day date"
+    early, late, lost = (1, date(2020, 1, 1)), (2, date(2024, 1, 1)), (3, date(2024, 1, 2))
+    log = DistinctLog(spark, f"{tmp_path}/log", schema, ["id"], time="day")
+    log.add(small_frame(spark, [early, early, (4, None)], schema), 1)
+    with stop_at("log", 2):
+        log.add(small_frame(spark, [lost], schema), 2)
+    log.add(small_frame(spark, [late], schema), 2)
+
+    with mock.patch.object(filesystem, "children", wraps=filesystem.children) as listing:
+        assert rows(log.add(small_frame(spark, [late, lost], schema), 3)) == [lost]
+    listing.assert_called_once_with(spark, f"{tmp_path}/log/week=2024-01-01")
+    assert rows(log.add(small_frame(spark, [early, (4, None)], schema), 4)) == []
+    assert rows(log.read()) == [early, late, lost, (4, None)]
 
 
 def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope(spark, frame):

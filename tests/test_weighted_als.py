@@ -1,14 +1,59 @@
 """The rated-cells and implicit-feedback models: their fit and held-out accuracy."""
 
 import numpy as np
+import pytest
+from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from earshot.operators.als import AlsSettings
+from earshot.operators.least_squares import RowSolver
+from earshot.operators.matrix import SparseMatrix
 from earshot.operators.weighted_als import Baseline, BiasedModel
-from earshot.queries import factors
-from earshot.runtime import small_frame
+from earshot.plans.training import train_observed, train_tuned
+from earshot.queries import factors, inputs
+from earshot.runtime import materialize, small_frame
+from earshot.session import session_settings
+from earshot.sources.models import load_model
+from earshot.sources.versions import read_published
 from tests.support import dense
 from tests.support.batch import result_of
-from tests.support.frames import CELLS, rows, sql_result
+from tests.support.frames import CELLS, rows, sql_result, vectors
+
+
+@pytest.mark.parametrize("confidence", [None, 2.0], ids=["ratings", "implicit"])
+def test_a_track_with_a_third_of_all_ratings_is_solved_in_even_tasks(spark, confidence):
+    cells = spark.range(30_000).selectExpr(
+        "id DIV 3 AS user_id", "IF(id % 3 = 0, 0, 1 + id % 500) AS track_id", "1 + id % 5 AS rating"
+    )
+    with session_settings(spark, {"spark.earshot.laneRows": "100", "spark.earshot.taskRows": "5000"}):
+        solver = RowSolver(SparseMatrix.of(cells).transposed(), 3, 0.1, confidence)
+    x = np.random.default_rng(0).normal(size=(10_000, 3))
+    users = materialize(vectors(spark, "user_id", range(len(x)), x))
+    loads = rows(solver.dealt_cells(users).groupBy(F.spark_partition_id()).count(), "count")
+    assert len(loads) == 6 and loads[-1][0] < 1.5 * 5000
+
+    matrix, expected = dense.matrix(cells.toArrow().to_pandas()), []
+    for values, rated in zip(matrix.ratings.T, matrix.rated.T):
+        weights, targets = (1 + confidence * values, rated) if confidence else (1.0 * rated, values)
+        root = np.sqrt(weights)
+        expected.append(dense.ridge(root * targets, root[:, None] * x, 0.1 * rated.sum()))
+    assert_allclose([vector for _, vector in rows(solver(users))], expected, atol=1e-10)
+
+
+def test_models_are_stored_with_their_settings_and_validation_errors(spark, odd_dir, tmp_path):
+    ratings = materialize(inputs.ratings(spark, odd_dir))
+    grid = [AlsSettings(rank=6, iterations=1, reg=1e-6), AlsSettings(rank=1, iterations=1, reg=5.0)]
+    tuned = train_tuned(ratings, f"{tmp_path}/tuned", grid)
+    damped, overfitted = rows(read_published(spark, f"{tmp_path}/tuned/validation"))
+    assert (damped[:2], damped[3], overfitted[:2], overfitted[3]) == ((1, 5), True, (6, 1e-6), False)
+    assert damped[2] == pytest.approx(dense.view(odd_dir, "cells").rating.std(), rel=0.2)
+    assert damped[2] < overfitted[2]
+
+    plain = train_observed(ratings, f"{tmp_path}/plain", grid[0])
+    for name, model, settings in ("tuned", tuned.factors, grid[1]), ("plain", plain, grid[0]):
+        stored, stored_settings = load_model(spark, f"{tmp_path}/{name}/model")
+        assert stored_settings.items() >= vars(settings).items()
+        assert rows(stored.entries()) == rows(model.entries())
 
 
 @result_of(factors.als_fit_observed)
