@@ -6,10 +6,9 @@ anchors are chained by source, and each chain is aligned word by word. Seeds can
 partial sources and past a whole one, so an exact check follows: any window of a passage's minimum
 length that is still uncovered and consists of shared seeds is compared with all others like it.
 
-Earlier means a lower ``doc_id``, or at least a passage's length before in the same document. Words
-are split at ASCII white space, with A-Z lower-cased. Null, empty and short texts have no passages.
-A row without an id is left as it is. Rows that share an id are one document, with the greatest of
-their texts.
+Earlier means a lower ``doc_id``. Words are split at ASCII white space, with A-Z lower-cased. Null,
+empty and short texts have no passages. A row without an id is left as it is. Rows that share an id
+are one document, with the greatest of their texts. Other columns are only carried along.
 """
 
 from __future__ import annotations
@@ -54,7 +53,8 @@ class PassageSearch:
 
     One seed of ``seed_words`` is taken from every ``window`` consecutive ones. In a chain, each
     word skipped in either text costs ``gap_cost`` where a matched word gains 1. A passage bridges
-    at most ``max_gap`` unmatched words in a row.
+    at most ``max_gap`` unmatched words in a row. With ``within_documents``, a passage may also
+    repeat one that starts at least ``min_words`` before it in its own document.
     """
 
     min_words: int = 50
@@ -63,6 +63,7 @@ class PassageSearch:
     window: int = 12
     gap_cost: float = 0.05
     max_gap: int = 20
+    within_documents: bool = False
 
     def __post_init__(self):
         if self.min_words < self.seed_words + self.window - 1:
@@ -91,7 +92,7 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text").dropna(subset="doc_id")
     texts = one_row_per_id(texts, "doc_id", "text")
-    shared = _shared_seeds(map_texts(texts, partial(_minimizers, search=search), _SEEDS))
+    shared = _shared_seeds(map_texts(texts, partial(_minimizers, search=search), _SEEDS), search)
 
     # In a verbatim passage, shared seeds follow each other without a break over this many words.
     # Edits destroy seeds, so a chain is aligned if it reaches half as far.
@@ -197,17 +198,18 @@ def _minimizers(batch: pa.RecordBatch, search: PassageSearch) -> dict:
 
 
 @stores_result
-def _shared_seeds(seeds: DataFrame) -> DataFrame:
-    """For each document, in order, its seeds that occur twice or more and where each came first."""
+def _shared_seeds(seeds: DataFrame, search: PassageSearch) -> DataFrame:
+    """For each document, in order, its seeds that occur elsewhere too and where each came first."""
     occurrences = store(seeds).selectExpr(
         "doc_id", "inline(arrays_zip(seeds, positions)) AS (seed, position)"
     )
+    recurs = "count(*) > 1" if search.within_documents else "min(doc_id) < max(doc_id)"
     firsts = occurrences.groupBy("seed").agg(
-        F.expr("min(struct(doc_id, position)) AS first"), F.expr("count(*) AS n")
+        F.expr("min(struct(doc_id, position)) AS first"), F.expr(f"{recurs} AS recurs")
     )
     anchor = "struct(position, first.doc_id AS source_id, first.position AS source_position)"
     return (
-        attach(occurrences, firsts.where("n > 1"), "seed")
+        attach(occurrences, firsts.where("recurs"), "seed")
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(F.expr(f"sort_array(collect_list({anchor})) AS seeds"))
@@ -240,7 +242,9 @@ def _matches(
     return by_source
 
 
-def _chains(doc_id: int, *anchors: np.ndarray, search: PassageSearch, least: int) -> Iterator[tuple]:
+def _chains(
+    doc_id: int, *anchors: np.ndarray, search: PassageSearch, least: int
+) -> Iterator[tuple]:
     """A document's chains whose seeds reach over at least ``least`` words."""
 
     def is_long(matches: list[Match]) -> bool:
@@ -352,4 +356,4 @@ def _verbatim_rest(
                 yield doc_id, source_id, at, at + n_words, source_at, source_at + n_words, 0
 
     rest = stretches.join(words, "doc_id").join(passages_by_document(aligned), "doc_id", "left")
-    return map_rows(_shared_seeds(map_rows(rest, windows, _SEEDS)), runs, _PASSAGES)
+    return map_rows(_shared_seeds(map_rows(rest, windows, _SEEDS), search), runs, _PASSAGES)

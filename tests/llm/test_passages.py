@@ -75,7 +75,7 @@ def test_planted_passages_are_found_and_nothing_else(spark, either_plan):
         new(400),
     ]
     documents = frame(spark, enumerate(texts(lists)))
-    passages = repeated_passages(documents)
+    passages = repeated_passages(documents, PassageSearch(within_documents=True))
     assert rows(passages, "doc_id", "source_id", "start", "end") == [
         (1, 0, 7, 127),
         (2, 0, 20, 20 + len(fuzzy)),
@@ -133,7 +133,7 @@ def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_sca
 def test_odd_rows(spark):
     writer = Writer()
     passage, long = texts([writer.words(60), writer.words(200_000)])
-    unchanged = [(None, passage), (-5, passage), (1, None), (2, ""), (3, "la " * 40), (4, long)]
+    unchanged = [(None, passage), (-5, passage), (1, None), (2, ""), (3, "la di da " * 400), (4, long)]
     repeats = [(5, f" Ünï\xa0x\t{passage.upper()}\n\nend\r\n")] * 2 + [(2**40, f"{long} more")]
     documents = frame(spark, unchanged + repeats)
     cut = drop_repeated_passages(documents)
