@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.decontamination import drop_contaminated
-from earshot.llm.frames import store
+from earshot.llm.frames import prefer_small_batches, store
 from earshot.llm.jaccard import JaccardJoin, drop_near_duplicates
 from earshot.llm.language import drop_rejected, fit_languages
 from earshot.llm.passages import drop_repeated_passages
@@ -19,6 +19,7 @@ from earshot.llm.queries import read_corpus_table, sequence_layout
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that the documents are labelled with, and drop texts in none of them."""
+    prefer_small_batches(spark)
     return drop_rejected(docs, fit_languages(docs))
 
 
@@ -29,6 +30,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that repeat earlier text, and drop texts left wordless."""
+    prefer_small_batches(spark)
     cut = drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cut.where(F.col("text").rlike(r"[^ \t-\r]"))
 

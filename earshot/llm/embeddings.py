@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from earshot.functions.batches import row_blocks, to_directions, to_matrix, to_vectors
 from earshot.llm.arrays import Lists, offsets_of
 from earshot.llm.components import connected_components, least_connected
-from earshot.llm.frames import broadcast_if_small, one_row_per_id, store, stores_result, tiled
-from earshot.operators.skew import Sizing, attach
+from earshot.llm.frames import broadcast_if_small, one_row_per_id, store, stores_result
+from earshot.operators.skew import Sizing, attach, tiled
 
 _ROUNDING = 1e-9
 _PLACED = (

@@ -19,18 +19,28 @@ from earshot.operators.skew import Sizing
 from earshot.runtime import materialize, scratch_scope
 from earshot.session import session_settings
 
-_WHILE_STORING = {
-    # Once a result is on shared storage, the shuffle files behind it are never read again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
-    # Rows hold whole documents, so the default of 4,096 rows can be hundreds of megabytes.
+# Rows hold whole documents, so batches of Spark's usual sizes can take hundreds of megabytes.
+_SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(6 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
+# Once a result is on shared storage, the shuffle files behind it are never read again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session batch sizes that suit documents, unless it has its own.
+
+    This is for results that an operator leaves to its caller to compute.
+    """
+    for name, value in _SMALL_BATCHES.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
 
 def while_storing(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, writes work in small batches and free their shuffle files when done."""
-    return session_settings(spark, _WHILE_STORING)
+    return session_settings(spark, _SMALL_BATCHES | _FREE_SHUFFLES)
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -119,22 +129,3 @@ def text_function(compute: Callable[[pa.Array], pa.Array], returns: str, text: C
         return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
 
     return apply(text_of(text))
-
-
-def tiled(left: DataFrame, right: DataFrame, by: str, side: int) -> tuple[DataFrame, DataFrame]:
-    """Deal both sides of each group into tiles, so that any two rows meet in exactly one.
-
-    Rows carry the sizes of their group's sides as ``n_left`` and ``n_right``. A tile, named by
-    ``tile_row`` and ``tile_column``, gets about ``side`` rows of each however large the group is.
-    """
-    n_rows, n_columns = (F.expr(f"greatest(1, ceil({n} / {side}))") for n in ("n_left", "n_right"))
-
-    def deal(rows: DataFrame, own: str, n_own: Column, other: str, n_other: Column) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(by), n_own))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), n_other - 1)))
-        return copied.drop("n_left", "n_right")
-
-    return (
-        deal(left, "tile_row", n_rows, "tile_column", n_columns),
-        deal(right, "tile_column", n_columns, "tile_row", n_rows),
-    )

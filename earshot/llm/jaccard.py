@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from earshot.llm.arrays import mix
 from earshot.llm.components import connected_components
-from earshot.llm.frames import map_texts, one_row_per_id, store, stores_result, tiled, with_ids
+from earshot.llm.frames import map_texts, one_row_per_id, store, stores_result, with_ids
 from earshot.llm.words import shingle_sets
-from earshot.operators.skew import Sizing, attach
+from earshot.operators.skew import Sizing, attach, tiled
 
 # The sieve counts this many times the share of shingles that a linked set may have to itself.
 _SIEVE_MARGIN = 1.6
