@@ -26,7 +26,7 @@ _SORT_DEPTH = 4
 class Hits:
     """Each listener's hot tracks, and the cheapest exact way to find who shares enough of them.
 
-    ``lists`` holds a listener's most widely heard ``hits``, the rarest of those first. Two listeners
+    ``lists`` holds a listener's most widely heard ``hits``, the rarest first. Two listeners
     with ``min_common`` hits in common share a combination of ``width`` among their rarer ones, and
     far fewer people share a combination than a track. Listeners with at most ``most`` hits are
     matched in that way. The others have too many combinations, and walk audiences instead.
@@ -73,8 +73,9 @@ class Hits:
             return None
         user, track = self.matrix.rows.key, self.matrix.columns.key
         combining = self.lists.where(F.size("hits").between(self.min_common, self.most))
+        walkers = self.lists.where(F.size("hits") > self.most).select(user)
         walked = (
-            keep_matching(self.matrix.cells, self.lists.where(F.size("hits") > self.most).select(user))
+            keep_matching(self.matrix.cells, walkers)
             .join(self.matrix.columns.hot.counts, track, "left_semi")
             .join(self.set_aside(), [user, track], "left_anti")
         )

@@ -194,7 +194,9 @@ def knn_predict_variants(
     return attach(shifted, small(means), "user_id", "left").selectExpr(*cells.columns, *results)
 
 
-def _plausible(matrix: SparseMatrix, neighbors: DataFrame, asked: DataFrame, tasks: int) -> DataFrame:
+def _plausible(
+    matrix: SparseMatrix, neighbors: DataFrame, asked: DataFrame, tasks: int
+) -> DataFrame:
     """Each asked cell with those of its listener's neighbours who may have rated the track.
 
     Where these rows must be shuffled, a summary of each history weeds out most of the others first.

@@ -46,8 +46,9 @@ def gram(vectors: DataFrame, length: int, column: Column | str = "features") ->
         yield pa.record_batch({"total": to_vectors(total.reshape(1, -1))})
 
     partials = vectors.select(column).mapInArrow(partial_sum, "total array<double>")
+    sums = partials.selectExpr("posexplode(total)").groupBy("pos").sum("col")
     total = np.zeros((length, length))
-    for place, value in partials.selectExpr("posexplode(total)").groupBy("pos").sum("col").collect():
+    for place, value in sums.collect():
         total.flat[place] = value
     return total
 

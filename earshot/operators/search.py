@@ -131,7 +131,8 @@ def _candidates(scored: DataFrame, index: VectorIndex | None, seen: DataFrame, n
         return scored.selectExpr("query_id AS user_id", "inline(picks)")
     scored = checkpoint(scored)
     n_seen = seen.join(index.members, "track_id").groupBy("user_id", "shard").count()
-    probes = _probes(scored).join(n_seen.toDF("query_id", "shard", "n"), ["query_id", "shard"], "left")
+    n_seen = n_seen.toDF("query_id", "shard", "n")
+    probes = _probes(scored).join(n_seen, ["query_id", "shard"], "left")
     found = index.search(probes.withColumn("keep", F.expr(f"{n} + coalesce(n, 0)")))
     found = found.withColumnRenamed("query_id", "user_id")
     found = found.join(seen.selectExpr(*CELL, "true AS seen"), CELL, "left").fillna(False)

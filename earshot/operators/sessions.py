@@ -52,13 +52,13 @@ def cut_into_sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES)
         F.max("tail.played_at").alias("last_played_at"),
         F.sum("n_plays").alias("n_plays"),
     )
-    between_slots = slots.where("NOT opens").select("user_key", "before.track_key", "head.track_key")
-    steps = ordered.select("user_key", *_STEP).union(between_slots)
+    across = slots.where("NOT opens").select("user_key", "before.track_key", "head.track_key")
+    steps = ordered.select("user_key", *_STEP).union(across)
     return Listening(sessions, steps.where("track_key != next_track_key"))
 
 
 def next_tracks(transitions: DataFrame, n: int = 5) -> DataFrame:
-    """For each track, the ``n`` that most listeners went on to, with their ``share`` of its exits."""
+    """For each track, the ``n`` that most listeners went on to, and their ``share`` of it all."""
     by_listener = transitions.groupBy(*_STEP, "user_key").count()
     steps = materialize(
         by_listener.groupBy(*_STEP).agg(
@@ -67,6 +67,5 @@ def next_tracks(transitions: DataFrame, n: int = 5) -> DataFrame:
     )
     exits = steps.groupBy("track_key").agg(F.sum("n_transitions").alias("n_exits"))
     best = first_n(steps, "track_key", n, F.desc("n_users"), F.desc("n_transitions"), _STEP[1])
-    return best.join(exits, "track_key").selectExpr(
-        "track_key", "rank", _STEP[1], "n_users", "n_transitions", "n_transitions / n_exits AS share"
-    )
+    shares = best.join(exits, "track_key").withColumn("share", F.expr("n_transitions / n_exits"))
+    return shares.select("track_key", "rank", "next_track_key", "n_users", "n_transitions", "share")

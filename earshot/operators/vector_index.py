@@ -175,7 +175,8 @@ def _fit_cones(tracks: DataFrame, length: int, n_tracks: int) -> tuple[np.ndarra
         centres = _central_directions(shuffled, math.ceil(len(region) / _SAMPLE_PER_CONE))
         return pa.table({"centre": to_vectors(centres), "norm": np.full(len(centres), norms.max())})
 
-    sample = drawn.where(F.col("turn") <= max(n_cones * _SAMPLE_PER_CONE, first["turn"][-1].as_py()))
+    last_turn = max(n_cones * _SAMPLE_PER_CONE, first["turn"][-1].as_py())
+    sample = drawn.where(F.col("turn") <= last_turn)
     regions = _place(sample, coarse, 0.0, 1).groupBy("cell")
     fitted = regions.applyInArrow(refine, "centre array<double>, norm double").toArrow()
     return np.unique(to_matrix(fitted["centre"], length), axis=0), np.max(fitted["norm"].to_numpy())

@@ -18,7 +18,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def append_lines(lines: DataFrame, folder: str) -> None:
-    """Add each ``line`` to new files. They end in CRLF, so that a line's own last CR is read back."""
+    """Add each ``line`` to new files. They end in CRLF, so that a line's own last CR survives."""
     lines.select("line").write.mode("append").text(folder, lineSep="\r\n")
 
 

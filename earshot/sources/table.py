@@ -47,7 +47,7 @@ class Commits(Sequence):
         return json.loads(self._read(self._file(range(len(self))[number])))
 
     def latest(self, before: int | None = None) -> dict:
-        """The record of the last step, or of the last before a given one; empty if there is none."""
+        """The record of the last step, or of the last before a given one; else empty."""
         end = len(self) if before is None else bisect_left(self, before, key=lambda c: c["step"])
         return self[end - 1] if end else {}
 
@@ -150,8 +150,8 @@ class DistinctLog(_Steps):
             placed = new.withColumns({"week": _week(self.time), "step": F.lit(attempt)})
             writer = placed.hint("rebalance", "week").write.mode("append")
             writer.partitionBy("week", "step").parquet(self.path)
-            folders = [f"week={week}/step={attempt}" for week in weeks]
-            made = [name for name in folders if filesystem.exists(self.spark, f"{self.path}/{name}")]
+            names = [f"week={week}/step={attempt}" for week in weeks]
+            made = [name for name in names if filesystem.exists(self.spark, f"{self.path}/{name}")]
             self.commits.add(step, written=made)
         return self.written(step)
 

@@ -14,6 +14,8 @@ def spark():
         # A second attempt for each task lets a test fail the first.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "6g",
+        # Tests run many small plans once each, for which the quick compiler alone is faster.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.earshot.tableBuckets": "3",
         "spark.ui.showConsoleProgress": "false",

@@ -165,9 +165,10 @@ def test_explanations(result, data_dir):
     influence = y @ np.linalg.inv(y.T @ y + 0.001 * len(matrix.users) * np.eye(15)) @ y.T
     best = dense.best_columns(matrix.ratings @ influence - 5 * (matrix.ratings >= 1), 1)[:, 0]
     shares = matrix.ratings * influence[best]
+    largest = dense.best_columns(np.where(matrix.rated, shares, -np.inf), 3)
     expected = [
-        (matrix.users[row], tracks[best[row]], rank, tracks[own], shares[row].sum(), shares[row, own])
-        for row, sources in enumerate(dense.best_columns(np.where(matrix.rated, shares, -np.inf), 3))
+        (user, tracks[best[row]], rank, tracks[own], shares[row].sum(), shares[row, own])
+        for row, (user, sources) in enumerate(zip(matrix.users, largest))
         for rank, own in enumerate(sources[matrix.rated[row, sources]], start=1)
     ]
     found = rows(result, "user_id", "track_id", "rank", "source_track_id", "score", "contribution")

@@ -141,7 +141,8 @@ def test_monthly_refresh_resumes_and_redoes_a_month_that_has_grown(spark, odd_di
     assert_same_rows(load("true"), sql_result(preparation_sql.MONTHLY_RATING_CHANGES, odd_dir))
     assert finished_writes(tmp_path) == written
 
-    dated = preparation_sql.BINNED_COUNTS.replace("FROM plays", "FROM plays WHERE played_at NOTNULL")
+    rebuilt = preparation_sql.BINNED_COUNTS
+    dated = rebuilt.replace("FROM plays", "FROM plays WHERE played_at IS NOT NULL")
     stored = PlayCountStore(spark, str(tmp_path)).table.read().drop("old_rating")
     assert_same_rows(stored, sql_result(dated, odd_dir))
 

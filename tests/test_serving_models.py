@@ -51,7 +51,8 @@ def test_one_listener_is_answered_without_training(spark, odd_dir, tmp_path, cap
     rated = read_table(spark, odd_dir, "ratings")
     stored = train_recommenders(rated, str(tmp_path), settings=AlsSettings(iterations=1))
     written = finished_writes(tmp_path)
-    assert_same_rows(stored.holdout_errors(), sql_result(evaluation_sql.ERROR_BY_NEIGHBORS, odd_dir))
+    errors = sql_result(evaluation_sql.ERROR_BY_NEIGHBORS, odd_dir)
+    assert_same_rows(stored.holdout_errors(), errors)
     assert_same_rows(stored.answer([5]).where("model = 'knn'"), neighbor_answers(odd_dir, "5"))
 
     cli.main(["answer", str(tmp_path), "5", "12345"])

@@ -146,7 +146,7 @@ def live_answers(data_dir, updates, requests):
     return sql_result(
         inputs_sql.query(
             inputs_sql.CELLS,
-            inputs_sql.UPDATED.replace("rating_updates WHERE", f"rating_updates WHERE {updates} AND"),
+            inputs_sql.UPDATED.replace("rating_updates", f"(FROM rating_updates WHERE {updates})"),
             inputs_sql.lists("updated", unrated=True),
             f"""SELECT DISTINCT r.*, rank, track_id, score FROM rec_requests r
                 LEFT JOIN updated_lists USING (user_id) WHERE {requests}""",

@@ -25,7 +25,8 @@ def test_a_track_with_a_third_of_all_ratings_is_solved_in_even_tasks(spark, conf
     cells = spark.range(30_000).selectExpr(
         "id DIV 3 AS user_id", "IF(id % 3 = 0, 0, 1 + id % 500) AS track_id", "1 + id % 5 AS rating"
     )
-    with session_settings(spark, {"spark.earshot.laneRows": "100", "spark.earshot.taskRows": "5000"}):
+    small_tasks = {"spark.earshot.laneRows": "100", "spark.earshot.taskRows": "5000"}
+    with session_settings(spark, small_tasks):
         solver = RowSolver(SparseMatrix.of(cells).transposed(), 3, 0.1, confidence)
     x = np.random.default_rng(0).normal(size=(10_000, 3))
     users = materialize(vectors(spark, "user_id", range(len(x)), x))
@@ -45,7 +46,8 @@ def test_models_are_stored_with_their_settings_and_validation_errors(spark, odd_
     grid = [AlsSettings(rank=6, iterations=1, reg=1e-6), AlsSettings(rank=1, iterations=1, reg=5.0)]
     tuned = train_tuned(ratings, f"{tmp_path}/tuned", grid)
     damped, overfitted = rows(read_published(spark, f"{tmp_path}/tuned/validation"))
-    assert (damped[:2], damped[3], overfitted[:2], overfitted[3]) == ((1, 5), True, (6, 1e-6), False)
+    assert damped[:2] == (1, 5) and overfitted[:2] == (6, 1e-6)
+    assert damped[3] and not overfitted[3]
     assert damped[2] == pytest.approx(dense.view(odd_dir, "cells").rating.std(), rel=0.2)
     assert damped[2] < overfitted[2]
 
