@@ -32,17 +32,15 @@ def least_connected(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFrame:
     """Each linked ``node`` with its ``component``, the least id that links ``a - b`` reach from it.
 
-    A pass deals the links out by node, about ``task_links`` to a task. Every node takes the name of
-    the first node, in a fresh random order, that its task can connect it to, and nodes of one name
-    merge. The graph shrinks by a constant factor whatever its shape. The links of a hub are taken
-    in portions, so no task holds more than a bounded number at once.
+    A pass deals the links out evenly, ``task_links`` to a task, so a hub is no hot key. Every node
+    takes the name of the first node, in a fresh random order, that any task can connect it to, and
+    nodes of one name merge. The graph shrinks by a constant factor whatever its shape.
     """
     links = store(links.where("a != b").select("a", "b"))
     renamings = []
     while n_links := links.count():
-        both_ways = links.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-        dealt = both_ways.repartition(math.ceil(2 * n_links / task_links), "a")
-        propose = partial(_propose_names, seed=len(renamings), portion=2 * task_links)
+        dealt = links.repartition(math.ceil(n_links / task_links))
+        propose = partial(_propose_names, seed=len(renamings))
         proposals = dealt.mapInArrow(propose, "node long, label long, turn long")
         renaming = store(proposals.groupBy("node").agg(F.expr("min_by(label, turn) AS label")))
         renamed = links.join(renaming.toDF("a", "x"), "a").join(renaming.toDF("b", "y"), "b")
@@ -59,24 +57,12 @@ def connected_components(links: DataFrame, task_links: int = 500_000) -> DataFra
     return attach(labels, least, "label").select("node", "component")
 
 
-def _propose_names(
-    batches: Iterator[pa.RecordBatch], seed: int, portion: int
-) -> Iterator[pa.RecordBatch]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= portion:
-            yield _name_nodes(pa.concat_batches(held), seed)
-            held = []
-    if held:
-        yield _name_nodes(pa.concat_batches(held), seed)
-
-
-def _name_nodes(links: pa.RecordBatch, seed: int) -> pa.RecordBatch:
+def _propose_names(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
+    if not (held := list(batches)):
+        return
+    links = pa.concat_batches(held)
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
     shuffled = mix(mix(ends.view(np.uint64)) + seed).view(np.int64)
     turns, first, numbers = np.unique(shuffled, return_index=True, return_inverse=True)
-    nodes, (a, b) = ends[first], numbers.reshape(2, -1)
-    own = np.unique(a)
-    root = least_connected(len(nodes), a, b)[own]
-    return pa.record_batch({"node": nodes[own], "label": nodes[root], "turn": turns[root]})
+    nodes, root = ends[first], least_connected(len(turns), *numbers.reshape(2, -1))
+    yield pa.record_batch({"node": nodes, "label": nodes[root], "turn": turns[root]})
