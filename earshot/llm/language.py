@@ -33,7 +33,7 @@ UNDETERMINED = "und"
 
 _SPACE = ord(" ")
 _CALIBRATION_SHARE = 0.1
-_MERGE_ROWS = 1_000_000
+_MERGE_ROWS = 400_000
 
 # Cross-entropy varies twice as much, in variance, over this many characters as over very many.
 _SHORT_TEXT = 64

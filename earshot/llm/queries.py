@@ -14,6 +14,7 @@ from earshot.llm import warc
 from earshot.llm.archive import PAGE_ID_FIELD, REFERS_TO_PAGE_FIELD, Archive
 from earshot.llm.decontamination import benchmark_matches
 from earshot.llm.embeddings import CellSearch, near_duplicate_vectors
+from earshot.llm.frames import store
 from earshot.llm.jaccard import JaccardJoin, near_duplicate_groups
 from earshot.llm.language import fit_languages
 from earshot.llm.packing import cut_into_pieces, pack_pieces
@@ -86,14 +87,15 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = documents.select(
         "doc_id", held_out.alias("held_out"), model.score("text").alias("score")
     )
-    return scored.withColumn("predicted", F.expr("int(score >= 0.5)"))
+    return store(scored).withColumn("predicted", F.expr("int(score >= 0.5)"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from two thirds of the corpus."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
     guess = fit_languages(documents.where(~held_out)).identify("text")
-    return documents.select("doc_id", held_out.alias("held_out"), guess.alias("guess")).selectExpr(
+    guesses = documents.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
+    return store(guesses).selectExpr(
         "doc_id",
         "held_out",
         "guess.lang AS lang_pred",
