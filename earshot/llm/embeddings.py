@@ -119,8 +119,9 @@ def fit_centres(vectors: DataFrame, search: CellSearch) -> np.ndarray:
     is_sampled = F.col("turn") <= max(n_sampled, first["turn"][-1].as_py())
     sample = store(drawn.where(is_sampled).repartition(n_tasks))
     for _ in range(search.iterations):
+        add_up = partial(_sum_by_cell, centres=centres)
         sums = (
-            sample.mapInArrow(partial(_sum_by_cell, centres=centres), "cell long, sum array<double>")
+            sample.mapInArrow(add_up, "cell long, sum array<double>")
             .selectExpr("cell", "posexplode(sum) AS (axis, part)")
             .groupBy("cell", "axis")
             .agg(F.sum("part").alias("sum"))
@@ -157,7 +158,9 @@ def _apart(centres: np.ndarray, threshold: float) -> np.ndarray:
     return centres[np.concatenate(is_new)]
 
 
-def _sum_by_cell(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _sum_by_cell(
+    batches: Iterator[pa.RecordBatch], centres: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = to_matrix(batch["vector"], centres.shape[1])
         blocks = row_blocks(len(vectors), len(centres))
@@ -212,7 +215,8 @@ def _links_in_tiles(placed: DataFrame, threshold: float) -> DataFrame:
     sizes = placed.groupBy("cell").agg(
         F.count_if(is_resident).alias("n_left"), F.count_if(is_probe).alias("n_right")
     )
-    sized = placed.join(broadcast_if_small(store(sizes.where("n_left > 0 AND n_right > 0"))), "cell")
+    sizes = store(sizes.where("n_left > 0 AND n_right > 0"))
+    sized = placed.join(broadcast_if_small(sizes), "cell")
     side = Sizing.of(placed.sparkSession).lane_rows
     residents, probes = tiled(sized.where(is_resident), sized.where(is_probe), "node", side)
     tile = "cell", "tile_row", "tile_column"
@@ -245,5 +249,4 @@ def _compare_tile(residents: pa.Table, probes: pa.Table, threshold: float) -> pa
             np.add.at(n_links, a, copies[b])
             np.add.at(n_links, b, copies[a])
             root = least_connected(len(nodes), root[a], root[b])[root]
-    linked = np.flatnonzero(n_links)
-    return pa.table({"node": nodes[linked], "n_links": n_links[linked], "root": nodes[root[linked]]})
+    return pa.table({"node": nodes, "n_links": n_links, "root": nodes[root]}).filter(n_links > 0)

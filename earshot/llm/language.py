@@ -152,7 +152,9 @@ def drop_rejected(documents: DataFrame, models: LanguageModels) -> DataFrame:
     return documents.where(~models.identify("text")["rejected"])
 
 
-def _calibrated(models: LanguageModels, guesses: DataFrame, false_rejection: float) -> LanguageModels:
+def _calibrated(
+    models: LanguageModels, guesses: DataFrame, false_rejection: float
+) -> LanguageModels:
     """Set the thresholds from guesses that were made while the usual cross-entropies were 0."""
     medians = guesses.rollup("lang").agg(F.percentile_approx("cross_entropy", 0.5))
     medians = dict(medians.collect())
@@ -167,7 +169,9 @@ def _calibrated(models: LanguageModels, guesses: DataFrame, false_rejection: flo
 
 def _kneser_ney(counts: DataFrame, order: int, max_ngrams: int) -> LanguageModels:
     """Estimate all languages' models from the counts ``n`` of their longest n-grams."""
-    sizes = dict(counts.groupBy("lang").sum("n").limit(max_ngrams).collect())
+    sizes = dict(counts.groupBy("lang").sum("n").take(max_ngrams // order + 1))
+    if len(sizes) * order > max_ngrams:
+        raise ValueError(f"There are too many languages for models of {max_ngrams} n-grams.")
     suffixes = (
         counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
         .groupBy("lang", F.expr("right(gram, length) AS gram"))
@@ -200,7 +204,8 @@ def _kneser_ney(counts: DataFrame, order: int, max_ngrams: int) -> LanguageModel
     models = {}
     for name in sorted(sizes):
         own = kept.filter(pc.field("lang") == name)
-        models[name] = CharacterModel.of(own["gram"].to_pylist(), own["discounted"].to_numpy(), order)
+        grams, discounted = own["gram"].to_pylist(), own["discounted"].to_numpy()
+        models[name] = CharacterModel.of(grams, discounted, order)
     return LanguageModels(order, models, usual={})
 
 

@@ -112,7 +112,7 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of the documents lies in the sequences, with a checksum of its ids."""
     pieces = cut_into_pieces(documents, TokenizerFile.load("word_bpe_49k.json"), SEQUENCE_TOKENS)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 

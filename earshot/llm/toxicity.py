@@ -4,8 +4,8 @@ Besides a weight, each term has a short vector, and the dot product of two terms
 whenever both occur (Rendle, "Factorization Machines", 2010). The model can thus learn that an
 insult together with the mention of a group is worse than the sum of the two.
 
-A text's terms are its distinct words, as lower-case runs of letters and digits, and their stems. One
-that is prominent, being repeated and a fair share of the text, also counts as a term of its own.
+A text's terms are its distinct words, as lower-case runs of letters and digits, and their stems.
+One that is prominent, being repeated and a fair share of the text, counts as a further term.
 Only the text enters a score. A null or empty text has no terms and is scored by the bias alone.
 """
 
@@ -85,8 +85,9 @@ class FactorizationMachine:
 def hashed_terms(texts: pa.Array, n_buckets: int) -> Lists:
     """The distinct hash buckets of each text's terms."""
     words = Words.alphanumeric(texts)
-    hashes = [words.hashes().values, *(mix(words.stems(n).hashes().values + n) for n in _STEM_BYTES)]
-    cells = words.starts.owners * n_buckets + (np.array(hashes) % n_buckets).astype(np.int64)
+    stems = [mix(words.stems(n).hashes().values + n) for n in _STEM_BYTES]
+    hashes = np.array([words.hashes().values, *stems])
+    cells = words.starts.owners * n_buckets + (hashes % n_buckets).astype(np.int64)
     cells, counts = np.unique(cells, return_counts=True)
 
     owners, buckets = np.divmod(cells, n_buckets)
@@ -236,6 +237,7 @@ def _gradient(
         return np.bincount(places, parts, len(touched))
 
     pull = errors[owners] * values
-    gradient = np.array([per_slot(pull), *(per_slot(pull * total[owners]) for total in sums)], float)
+    of_factors = [per_slot(pull * total[owners]) for total in sums]
+    gradient = np.array([per_slot(pull), *of_factors], float)
     gradient[1:] += model.factors[:, touched] * per_slot((_FACTOR_DECAY * values - pull) * values)
     return touched, gradient, float(errors.sum())

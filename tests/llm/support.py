@@ -22,7 +22,8 @@ def words_of(text):
 def frame(spark, records, schema=DOCUMENTS):
     """The records in three partitions, with extra columns of clashing names."""
     rows = small_frame(spark, list(records), schema).repartition(3)
-    return rows.selectExpr("*", *(f"'x' AS {name}" for name in CLASHING if name not in rows.columns))
+    extra = [f"'x' AS {name}" for name in CLASHING if name not in rows.columns]
+    return rows.selectExpr("*", *extra)
 
 
 def by_id(rows, column=None):

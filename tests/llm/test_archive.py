@@ -92,8 +92,9 @@ def test_an_altered_or_missing_payload_is_noticed(spark, tmp_path, damage):
 
 def test_different_payloads_under_one_address_are_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("earshot.llm.archive._ADDRESS", "substring(payload, 1, 1)")
+    pages = frame(spark, [(1, "", "a"), (2, "", "ab")], PAGES)
     with pytest.raises(Exception, match="Different payloads"):
-        Archive(spark, str(tmp_path)).write_pages(frame(spark, [(1, "", "a"), (2, "", "ab")], PAGES))
+        Archive(spark, str(tmp_path)).write_pages(pages)
 
 
 def test_a_file_that_was_cut_short_fails_the_job(spark, tmp_path):

@@ -23,7 +23,8 @@ SYLLABLES = {
 
 
 def prose(syllables, n_words, random):
-    return " ".join("".join(random.choice(syllables, random.integers(1, 4))) for _ in range(n_words))
+    words = (random.choice(syllables, random.integers(1, 4)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def corpus(n, seed):
@@ -79,7 +80,8 @@ def test_held_out_texts_are_named_and_foreign_ones_rejected(spark, models):
     foreign = [(-1 - n, prose("zu wy kra tho ni".split(), 30, random), None) for n in range(20)]
     documents = frame(spark, corpus(100, 1) + foreign, LABELLED)
     guesses = documents.select("lang", models.identify("text").alias("guess")).dropna().collect()
-    assert np.mean([lang == guess.lang and 0.5 < guess.score <= 1 for lang, guess in guesses]) > 0.99
+    right = [lang == guess.lang and 0.5 < guess.score <= 1 for lang, guess in guesses]
+    assert np.mean(right) > 0.99
 
     kept = drop_rejected(documents, models)
     assert kept.columns == documents.columns
@@ -88,7 +90,7 @@ def test_held_out_texts_are_named_and_foreign_ones_rejected(spark, models):
 
 def test_odd_rows(spark, models):
     long = "kari tomu " * 1000 + "дани коля " * 300_000
-    records = [(None, "kari"), (1, None), (2, ""), (3, "12 ?! ́"), (4, "KARI"), (4, "KARI")]
+    records = [(None, "kari"), (1, None), (2, ""), (3, "12 ?! \u0301"), (4, "KARI"), (4, "KARI")]
     documents = frame(spark, [*records, (5, long), (6, "漢字" * 30)])
     found = documents.select("doc_id", models.identify("text").alias("guess"))
     assert rows(found, "doc_id", "guess.lang", "guess.rejected")[:-1] == [

@@ -128,7 +128,8 @@ def test_leaked_items_are_reported_and_other_texts_are_not(with_documents, table
     found = with_documents(queries.benchmark_leaks)
     assert found.contaminated.any()
     for row in found.itertuples():
-        assert windows(row.text, 3) & short if row.contaminated else not windows(row.text, 13) & long
+        assert row.contaminated or not windows(row.text, 13) & long
+        assert not row.contaminated or windows(row.text, 3) & short
 
 
 def test_held_out_toxicity(with_documents, table):

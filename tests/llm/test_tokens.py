@@ -30,7 +30,8 @@ from tests.support.frames import rows
 BYTES, WORDS, PIECES = "byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"
 
 # Pieces of text at which tokenizers are apt to differ from splitting at spaces.
-AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0 　́\0'sSa1.,-<ÉİΣßÿ×Ёй漢😀", "  ", "<|endoftext|>"]
+AWKWARD = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000\u0301\0'sSa1.,-<ÉİΣßÿ×Ёй漢😀"]
+AWKWARD += ["  ", "<|endoftext|>"]
 
 
 def library_encoder(name):
@@ -71,7 +72,7 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
 
 def test_only_distinct_misses_are_encoded_and_appended(spark, either_plan, tmp_path):
     tokenizer, encode, cache = TokenizerFile.load(BYTES), library_encoder(BYTES), str(tmp_path)
-    records = [(None, "é b"), (1, None), (2, ""), (3, "é b"), (3, "é b"), (4, "long one " * 200_000)]
+    records = [(None, "é b"), (1, None), (2, ""), (3, "é b"), (3, "é b"), (4, "long " * 400_000)]
 
     def expected(cached):
         sizes = [(i, len((t or "").encode()), len(encode(t or ""))) for i, t in records]
