@@ -9,7 +9,7 @@ from earshot.operators.factors import als_predict
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.plays import bin_ratings
 from earshot.operators.similarity import similar_pairs
-from earshot.operators.skew import HotKeys, Sizing
+from earshot.operators.skew import HotKeys, Sizing, tiled
 from earshot.queries import evaluation, factors, neighbors, preparation, ratings
 from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
@@ -88,6 +88,14 @@ def test_lanes_widen_on_huge_input_so_that_few_keys_are_split(spark):
     assert rows(hot.replicate(counts.select("track_id"))) == [(1, 0), (2, 0), (2, 1), (2, 2)]
 
 
+def test_any_two_rows_meet_in_one_small_tile(spark):
+    group = spark.range(200).selectExpr("id", "200 AS n_left", "200 AS n_right")
+    left, right = tiled(group, group, "id", side=20)
+    met = left.join(right.withColumnRenamed("id", "other"), ["tile_row", "tile_column"])
+    assert met.count() == met.select("id", "other").distinct().count() == 200**2
+    assert max(rows(left.groupBy("tile_row", "tile_column").count(), "count"))[0] < 40
+
+
 def test_a_universal_hit_does_not_pair_its_audience(spark):
     """Pairing 200,000 listeners would take twenty billion rows."""
     fans = spark.range(200_000).selectExpr("id AS user_id", "0L AS track_id", "1 AS rating")
