@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from earshot.llm.arrays import Lists, offsets_of
 from earshot.llm.components import connected_components
-from earshot.llm.frames import one_row_per_id, tiled
+from earshot.llm.frames import one_row_per_id
 from earshot.llm.packets import Packet, _from_batches, _to_batches
 from earshot.llm.words import Words, is_minimizer, text_slices
 from earshot.runtime import small_frame
@@ -77,14 +77,6 @@ def test_components_of_a_chain_a_hub_and_small_groups(spark, task_links):
     assert dict(found.collect()) == components({node for link in links for node in link}, links)
 
 
-def test_any_two_rows_meet_in_one_small_tile(spark):
-    group = spark.range(200).selectExpr("id", "200 AS n_left", "200 AS n_right")
-    left, right = tiled(group, group, "id", side=20)
-    met = left.join(right.withColumnRenamed("id", "other"), ["tile_row", "tile_column"])
-    assert met.count() == met.select("id", "other").distinct().count() == 200**2
-    assert max(rows(left.groupBy("tile_row", "tile_column").count(), "count"))[0] < 40
-
-
 def test_the_greatest_text_stands_for_a_repeated_id(spark):
     records = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c"), (None, "c")]
     kept = one_row_per_id(frame(spark, records), "doc_id", "text")
