@@ -160,7 +160,8 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         return pa.array(map(_without, texts.to_pylist(), spans.to_pylist()), pa.string())
 
     affected = F.when(F.col("spans").isNotNull(), F.make_valid_utf8("row.text"))
-    text = F.coalesce(cut(affected, "spans"), "row.text")
+    # Otherwise a later filter on the text would have it cut twice, by two Python workers.
+    text = F.coalesce(cut.asNondeterministic()(affected, "spans"), "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
