@@ -13,8 +13,9 @@ from earshot.llm.decontamination import drop_contaminated
 from earshot.llm.frames import prefer_small_batches, store
 from earshot.llm.jaccard import JaccardJoin, drop_near_duplicates
 from earshot.llm.language import drop_rejected, fit_languages
+from earshot.llm.packing import pack_pieces
 from earshot.llm.passages import drop_repeated_passages
-from earshot.llm.queries import read_corpus_table, sequence_layout
+from earshot.llm.queries import SEQUENCE_TOKENS, read_corpus_table, token_pieces
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +42,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 2,048 tokens, with one row for each piece."""
-    return sequence_layout(docs)
+    """Pack the documents into sequences of 2,048 tokens: each piece with its ids and its place."""
+    return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [

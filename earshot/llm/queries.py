@@ -111,15 +111,15 @@ def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(embeddings, CellSearch(threshold=0.95))
 
 
-def sequence_layout(documents: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the sequences, with a checksum of its ids."""
-    pieces = cut_into_pieces(documents, TokenizerFile.load("word_bpe_49k.json"), SEQUENCE_TOKENS)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+def token_pieces(documents: DataFrame) -> DataFrame:
+    """The documents as token ids, in pieces that fit into a sequence."""
+    return cut_into_pieces(documents, TokenizerFile.load("word_bpe_49k.json"), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The layout of all documents in sequences of 2,048 tokens."""
-    return sequence_layout(read_corpus_table(spark, data_dir, "documents"))
+    """Where each piece of a document lies in sequences of 2,048 tokens, with a checksum of it."""
+    pieces = token_pieces(read_corpus_table(spark, data_dir, "documents"))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
