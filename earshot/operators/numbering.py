@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from earshot.runtime import checkpoint, materialize, small_frame
 
-# So many runs are added up on the driver and broadcast. More are added up on the cluster.
+# So many runs are gathered, added up and broadcast. More are added up on the cluster.
 _GATHERED_RUNS = 20_000
 _RANGES_OF_RUNS = 200
 

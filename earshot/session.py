@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting in use: its own value, then that of every block still open.
+_layers: dict[tuple[SparkSession, str], list[tuple[object, str | None]]] = {}
+_changing = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the recommended settings, overridden by ``settings``."""
@@ -29,15 +34,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings within a block, then put back what was there."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+    """Apply settings within a block, then put back what was there. Threads' blocks may overlap."""
+    block = object()
+    with _changing:
+        for key, value in settings.items():
+            layers = _layers.setdefault((spark, key), [(None, spark.conf.get(key, None))])
+            layers.append((block, value))
     try:
         for key, value in settings.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _changing:
+            for key in settings:
+                left = [layer for layer in _layers.pop((spark, key)) if layer[0] is not block]
+                if len(left) > 1:
+                    _layers[spark, key] = left
+                if (value := left[-1][1]) is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

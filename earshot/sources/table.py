@@ -44,7 +44,9 @@ class Commits(Sequence):
         return count
 
     def __getitem__(self, number: int) -> dict:
-        return json.loads(self._read(self._file(range(len(self))[number])))
+        if not 0 <= number < self._count:
+            number = range(len(self))[number]
+        return json.loads(self._read(self._file(number)))
 
     def latest(self, before: int | None = None) -> dict:
         """The record of the last step, or of the last before a given one; else empty."""
@@ -224,12 +226,12 @@ class Table(_Steps):
         changed, folders = self._save(rows, step, n_buckets), base.get("partitions", {})
         outdated = folders.keys() & (changed if base.get("buckets") == n_buckets else folders)
 
-        merged = changed
+        kept, merged = {name: folders[name] for name in folders.keys() - outdated}, changed
         if outdated:
-            new, old = self._scan(changed.values()), self._scan(map(folders.pop, outdated))
+            new, old = self._scan(changed.values()), self._scan(folders[name] for name in outdated)
             both = old.join(new, self.key, "left_anti").unionByName(new)
             merged = self._save(both.where(self._is_live), step, n_buckets)
-        facts = {"buckets": n_buckets, "partitions": folders | merged, "note": note}
+        facts = {"buckets": n_buckets, "partitions": kept | merged, "note": note}
         self.commits.add(step, written=list(changed.values()), **facts)
         return self.written(step)
 

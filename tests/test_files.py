@@ -73,7 +73,7 @@ def test_which_rating_lines_are_valid(spark):
     assert {row.line: row[1:-1] if row.valid else None for row in parsed} == verdicts
 
 
-@pytest.mark.parametrize("gathered", [2, 1000], ids=["on the cluster", "on the driver"])
+@pytest.mark.parametrize("gathered", [2, 1000], ids=["on the cluster", "gathered"])
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path, monkeypatch, gathered):
     monkeypatch.setattr("earshot.operators.numbering._GATHERED_RUNS", gathered)
     lengths, start = {"part-2": 700, "part-9": 30, "part-10": 1500}, 0

@@ -1,8 +1,10 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
 import re
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from earshot.operators.factors import als_predict
@@ -45,7 +47,11 @@ def one_hot_listener(spark):
     ids=lambda query: query.__name__,
 )
 def test_no_cross_join_single_task_or_row_wise_python(spark, odd_dir, at_scale, query):
-    plan = executed_plan(query(spark, odd_dir))
+    write = DataFrameWriter.parquet
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=write) as writes:
+        plan = executed_plan(query(spark, odd_dir))
+    for call in writes.call_args_list:
+        plan += call.args[0]._df._jdf.queryExecution().executedPlan().toString()
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython|SinglePartition", plan)
 
 

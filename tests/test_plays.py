@@ -1,6 +1,8 @@
 """Cleaning, counting, binning and numbering plays."""
 
+import hashlib
 import math
+from datetime import datetime, timedelta
 from fractions import Fraction
 
 import pytest
@@ -9,6 +11,8 @@ from earshot.functions.text import strict_utc_time
 from earshot.operators.numbering import number_rows
 from earshot.operators.plays import bin_ratings, clean_plays, prepare_ratings
 from earshot.operators.ratings import audit_ratings, current_ratings, split_ratings, track_names
+from earshot.operators.repair import fill_in_keys, recovered_keys
+from earshot.operators.sessions import cut_into_sessions
 from earshot.runtime import small_frame
 from earshot.session import session_settings
 from earshot.sources.schemas import PLAYS, RATINGS
@@ -89,3 +93,26 @@ def test_only_real_times_in_the_exact_form_are_read(spark):
     frame = small_frame(spark, [(text,) for text in texts], "text string")
     parsed = frame.select(strict_utc_time(frame.text).cast("string")).collect()
     assert [row[0] for row in parsed] == ["2024-02-29 23:59:59", *[None] * 8]
+
+
+def test_a_session_ends_only_after_more_than_half_an_hour(spark):
+    times = [datetime(2024, 1, 1, 23, 20) + timedelta(seconds=s) for s in (0, 1800, 3600, 5401)]
+    plays = [("u", time, track) for time, track in zip([times[0], *times], "baccd")]
+    schema = "user_key string, played_at timestamp_ntz, track_key string"
+    listening = cut_into_sessions(small_frame(spark, [*plays, *plays, ("u", None, "e")], schema))
+    assert rows(listening.sessions) == [
+        ("u", 1, times[0], times[2], 4), ("u", 2, times[3], times[3], 1),
+    ]
+    assert rows(listening.transitions) == [("u", "a", "b"), ("u", "b", "c")]
+
+
+def test_repairing_fills_in_keys_and_changes_nothing_else(spark):
+    def plays(*keys):
+        titles = ["Run", " RUN ", "Two", "Two", "two", "New", " ", None]
+        records = [(str(n), None, None, "Ann", *play) for n, play in enumerate(zip(keys, titles))]
+        return small_frame(spark, records, PLAYS)
+
+    new_key = "name:" + hashlib.md5(b"ann\tnew").hexdigest()
+    repaired = plays("t1", "t1", "t2", "t3", None, new_key, None, None)
+    for given in plays("t1", None, "t2", "t3", None, None, None, None), repaired:
+        assert rows(fill_in_keys(given, recovered_keys(given))) == rows(repaired)

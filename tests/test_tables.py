@@ -1,6 +1,7 @@
 """Versioned tables, and the shared storage that intermediate results go to."""
 
 import pathlib
+from contextlib import ExitStack
 from datetime import date
 from types import SimpleNamespace
 from unittest import mock
@@ -119,6 +120,15 @@ def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope
     assert lasting.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_settings_are_put_back_after_blocks_that_overlap(spark):
+    first, second = (session_settings(spark, {"spark.earshot.test": value}) for value in "ab")
+    with ExitStack() as ends_last:
+        with first:
+            ends_last.enter_context(second)
+        assert spark.conf.get("spark.earshot.test") == "b"
+    assert spark.conf.get("spark.earshot.test", None) is None
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
