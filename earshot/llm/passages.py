@@ -40,6 +40,7 @@ from earshot.operators.skew import attach
 
 _WORD_AND_SPACE = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 _SEEDS = "doc_id long, seeds array<long>, positions array<int>"
+_WORDS = "doc_id long, words array<int>"
 _STRETCHES = "doc_id long, starts array<int>, ends array<int>"
 _CHAINS = "doc_id long, source_id long, chain array<struct<start int, source_start int, span int>>"
 _PASSAGES = (
@@ -103,7 +104,7 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
 
     involved = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
     involved = store(involved.union(stretches.select("doc_id")).distinct())
-    words = store(map_texts(with_ids(texts, involved), _word_hashes, "doc_id long, words binary"))
+    words = store(map_texts(with_ids(texts, involved), _word_hashes, _WORDS))
 
     aligned = store(_align_chains(chains, words, search))
     return aligned.union(_verbatim_rest(stretches, aligned, words, search))
@@ -184,8 +185,10 @@ def _without(text: str | None, spans: list[dict] | None) -> str | None:
 
 
 def _word_hashes(batch: pa.RecordBatch) -> dict:
+    """Short hashes, enough to compare two words. An array can be sliced without being copied."""
     words = Words.between_spaces(batch["text"]).hashes()
-    return {"doc_id": batch["doc_id"], "words": words.to_binary()}
+    short = words.holding(words.values.astype(np.int32))
+    return {"doc_id": batch["doc_id"], "words": short.to_arrow()}
 
 
 def _minimizers(batch: pa.RecordBatch, search: PassageSearch) -> dict:
@@ -229,7 +232,8 @@ def _matches(
     """For each source, the runs of anchors on one diagonal that are at most ``step`` apart."""
     positions, source_ids, source_positions = anchors
     shifts = source_positions - positions
-    earlier = np.flatnonzero((source_ids != doc_id) | (shifts <= -search.min_words))
+    repeats_itself = search.within_documents & (shifts <= -search.min_words)
+    earlier = np.flatnonzero((source_ids != doc_id) | repeats_itself)
     order = earlier[np.lexsort((shifts[earlier], source_ids[earlier]))]
     positions, source_ids, shifts = positions[order], source_ids[order], shifts[order]
 
@@ -267,7 +271,7 @@ def _align_chains(chains: DataFrame, words: DataFrame, search: PassageSearch) ->
         chains = chains.join(words.toDF(owner, "words"), owner).selectExpr(
             *chains.columns,
             f"{first} AS {side}_offset",
-            f"substring(words, 4 * {first} + 1, 4 * ({end} - {first})) AS {side}_words",
+            f"slice(words, {first} + 1, {end} - {first}) AS {side}_words",
         )
     return map_rows(chains, partial(_align_chain, search=search), _PASSAGES)
 
@@ -277,13 +281,13 @@ def _align_chain(
     source_id: int,
     chain: list[dict],
     source_offset: int,
-    source_words: bytes,
+    source_words: np.ndarray,
     offset: int,
-    own_words: bytes,
+    own_words: np.ndarray,
     search: PassageSearch,
 ) -> Iterator[tuple]:
     """Extend both ways from each match not yet covered, and join the pieces across short gaps."""
-    own, source = (np.frombuffer(words, "<u4").tolist() for words in (own_words, source_words))
+    own, source = own_words.tolist(), source_words.tolist()
     backwards = own[::-1], source[::-1]
     pieces: list[_Passage] = []
     for match in chain:
@@ -339,15 +343,17 @@ def _verbatim_rest(
 ) -> DataFrame:
     """The verbatim passages among the windows that no aligned passage covers."""
 
-    def windows(doc_id, starts, ends, words: bytes, spans: list[dict] | None) -> Iterator[tuple]:
-        hashes = np.frombuffer(words, "<u4")
+    def windows(
+        doc_id: int, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, spans: list | None
+    ) -> Iterator[tuple]:
         wanted = np.zeros(max(0, len(hashes) - search.min_words + 1), dtype=bool)
         for start, end in zip(starts, ends):
             wanted[start : max(0, end - search.min_words + 1)] = True
         for span in spans or ():
             wanted[span["start"] : span["end"] - search.min_words + 1] = False
         if wanted.any():
-            seeds = ngrams(Lists(hashes, offsets_of([len(hashes)])), search.min_words).values
+            text = Lists(hashes.view(np.uint32), offsets_of([len(hashes)]))
+            seeds = ngrams(text, search.min_words).values
             yield doc_id, seeds[wanted].view(np.int64), np.flatnonzero(wanted).astype(np.int32)
 
     def runs(doc_id: int, *anchors: np.ndarray) -> Iterator[tuple]:

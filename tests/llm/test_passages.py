@@ -130,6 +130,12 @@ def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_sca
     assert rows(found) == [(doc_id, 0, 20, 80, 20, 80, 0) for doc_id in range(1, 2000)]
 
 
+def test_a_copy_of_a_long_text_that_repeats_itself_is_cut_whole(spark):
+    refrains = texts([Writer().words(20) * 2000, ["la"] * 20_000])
+    cut = drop_repeated_passages(frame(spark, enumerate(refrains * 2)))
+    assert rows(cut, "doc_id", "text") == list(enumerate([*refrains, "", ""]))
+
+
 def test_odd_rows(spark):
     writer = Writer()
     passage, long = texts([writer.words(60), writer.words(200_000)])
