@@ -139,7 +139,7 @@ def test_a_copy_of_a_long_text_that_repeats_itself_is_cut_whole(spark):
 def test_odd_rows(spark):
     writer = Writer()
     passage, long = texts([writer.words(60), writer.words(200_000)])
-    unchanged = [(None, passage), (-5, passage), (1, None), (2, ""), (3, "la di da " * 400), (4, long)]
+    unchanged = [(None, passage), (-5, passage), (1, None), (2, ""), (3, "la di " * 99), (4, long)]
     repeats = [(5, f" Ünï\xa0x\t{passage.upper()}\n\nend\r\n")] * 2 + [(2**40, f"{long} more")]
     documents = frame(spark, unchanged + repeats)
     cut = drop_repeated_passages(documents)

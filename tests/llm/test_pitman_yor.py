@@ -8,7 +8,7 @@ import pytest
 
 from earshot.llm import pitman_yor, seating
 from earshot.llm.pitman_yor import fit_pitman_yor, score_documents
-from tests.llm.support import by_id, frame, texts, words_of
+from tests.llm.support import frame, texts, words_of
 from tests.support.frames import rows
 
 VOCABULARY = [f"w{number}" for number in range(30)]
