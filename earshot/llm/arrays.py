@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -38,11 +39,12 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
-def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def factorize(*parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values and each value's place among them. Quick if many repeat."""
-    encoded = pa.array(values).dictionary_encode()
-    distinct, places = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
-    return distinct, places[encoded.indices.to_numpy()]
+    # Sharing NumPy's allocator lets either reuse what the other has freed.
+    encoded = pc.dictionary_encode(pa.chunked_array(parts), memory_pool=pa.system_memory_pool())
+    distinct, places = np.unique(encoded.chunks[-1].dictionary.to_numpy(), return_inverse=True)
+    return distinct, places.astype(np.int32)[np.concatenate([c.indices for c in encoded.chunks])]
 
 
 def find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm import seating
-from earshot.llm.arrays import Lists, factorize, find, mix, offsets_of, opens_run
+from earshot.llm.arrays import Lists, factorize, find, offsets_of, opens_run
 from earshot.llm.frames import store, stores_result, text_of
 from earshot.llm.packets import (
     RESIDENT,
@@ -40,7 +40,7 @@ from earshot.llm.packets import (
     scatter,
     shard_of,
 )
-from earshot.llm.words import Words, small_batches
+from earshot.llm.words import ODD_MULTIPLIER, Words, small_batches
 from earshot.runtime import scratch_scope
 
 _END = 0x5851F42D4C957F2D
@@ -48,6 +48,10 @@ _BLOCK_TOKENS = 1_400_000
 _SHARD_TEXT_BYTES = 10 << 20
 _MIN_SHARDS = 16
 _MERGE_ROWS = 600_000
+_SCORED_AT_ONCE = 1 << 16
+
+# Few pairs repeat, so a task of a sweep has time for several shards.
+_SHARDS_PER_SWEEP_TASK = 3
 
 # Pairs are looked up for one part of the shards after another, which divides the peak disk use.
 _LOOKUP_PARTS = 2
@@ -194,7 +198,7 @@ def _concatenated(parts: list[dict]) -> dict:
 
 
 def _pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
-    return mix(mix(contexts) + dishes)
+    return contexts * ODD_MULTIPLIER + dishes
 
 
 def _token_pairs(block: Packet) -> np.ndarray:
@@ -231,14 +235,13 @@ def _tally(places: np.ndarray, counts: np.ndarray, n_places: int) -> np.ndarray:
 
 def _send_pairs(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[Packet]:
     for block in _blocks(batches):
-        words, tokens = block["words"], block["tokens"]
-        codes, counts = np.unique(np.roll(tokens, 1) * len(words) + tokens, return_counts=True)
-        shards = shard_of(_pair_keys(*words[np.stack(np.divmod(codes, len(words)))]), n_shards)
+        words, tokens, n_words = block["words"], block["tokens"], np.int64(len(block["words"]))
+        codes, counts = np.unique(np.roll(tokens, 1) * n_words + tokens, return_counts=True)
+        shards = shard_of(_pair_keys(words[codes // n_words], words[codes % n_words]), n_shards)
         order = np.argsort(shards, kind="stable")
         for shard, part in runs_of(shards[order]):
             own = order[part]
-            both = np.divmod(codes[own], len(words))
-            used, (context, dish) = np.unique(both, return_inverse=True)
+            used, (context, dish) = np.unique(np.divmod(codes[own], n_words), return_inverse=True)
             arrays = {"words": words[used], "context": context.astype(np.uint64), "dish": dish}
             yield Packet("pairs", shard, {**arrays, "count": counts[own]}, block.shard)
 
@@ -255,7 +258,7 @@ def _count_pairs(shard: int, packets: Iterator[Packet], n_shards: int) -> Iterat
         return {"keys": keys, "context": context, "dish": dish, "count": packet["count"]}
 
     pairs = _merged(map(spelled_out, packets))
-    words, places = factorize(np.concatenate([pairs.pop("context"), pairs.pop("dish")]))
+    words, places = factorize(pairs.pop("context"), pairs.pop("dish"))
     count, places = pairs["count"], places.reshape(2, -1)
     yield Packet("pairs", shard, pairs, totals=[np.sum(count == 1), np.sum(count == 2)])
     yield from scatter(
@@ -287,13 +290,13 @@ def _sample(
 ) -> tuple[Parameters, list[DataFrame]]:
     """Run the sweeps. Return the final parameters and the arrays that the samples add to shards."""
     n_shards, parent_discount, n_sweeps = model.n_shards, model.parent_discount, burn_in + samples
-    random = np.random.default_rng(seed)
+    random, n_tasks = np.random.default_rng(seed), math.ceil(n_shards / _SHARDS_PER_SWEEP_TASK)
     parent, drawn = ParentSample(model.n_words, model.n_words, strength=1.0), []
     for sweep in range(n_sweeps):
         rate = seating.draw_table_rates(parent.tables, parent_discount, parent.strength, random)
         reports = map_packets(seats, partial(_report_tables, n_shards=n_shards))
         reseat = partial(_reseat_parent, model=model, rate=rate, seed=(seed, sweep, 0))
-        parent_seats = store(reduce_shards(words.union(reports), n_shards, reseat))
+        parent_seats = store(reduce_shards(words.union(reports), n_tasks, reseat))
 
         totals = np.resize(add_totals(parent_seats), 2 + len(seating.STRENGTHS))
         evidence = seating.strength_evidence(totals[:1], totals[1:2], parent_discount)
@@ -310,7 +313,7 @@ def _sample(
             draw = partial(_draw_rates, model=model, parent=parent, seed=(seed, sweep, 1))
             reseat = partial(_reseat_pairs, model=model, tally=is_sample, seed=(seed, sweep, 2))
             rates = map_packets(parent_seats, draw)
-            seats = store(reduce_shards(seats.union(rates), n_shards, reseat))
+            seats = store(reduce_shards(seats.union(rates), n_tasks, reseat))
     return model, [*drawn, map_packets(seats, _extra_tables)]
 
 
@@ -415,33 +418,46 @@ def _answer(shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
 
 
 def _score_block(_: int, packets: Iterator[Packet], model: Parameters) -> Iterator[pa.RecordBatch]:
-    block, *replies = packets
+    block = next(packets)
+    pairs, replies = _places_in_order(_token_pairs(block)), list(packets)
 
     def told(kind: str, name: str) -> np.ndarray:
-        own = [reply for reply in replies if reply.kind == kind]
+        own = [reply.arrays for reply in replies if reply.kind == kind]
         values = np.concatenate([reply["known"] for reply in own])
-        values[values > 0] = np.concatenate([reply.arrays.get(name, values[:0]) for reply in own])
+        values[values > 0] = np.concatenate([reply.pop(name, values[:0]) for reply in own])
         return values
 
-    dishes, contexts = block["tokens"], np.roll(block["tokens"], 1)
-    count, pair_count = told("words", "count"), told("pairs", "count")
-    tables = (pair_count > 0) + told("pairs", "extra") / len(model.parents)
-    pairs = np.unique(_token_pairs(block), return_inverse=True)[1]
-    mass = (pair_count - model.discount * tables)[pairs]
+    count, own_mass = told("words", "count"), told("pairs", "count").astype(np.float64)
+    own_mass -= model.discount * ((own_mass > 0) + told("pairs", "extra") / len(model.parents))
+    for_new_tables, in_parent = np.empty((2, len(count), len(model.parents)))
     for sample, parent in enumerate(model.parents):
         own_tables, customers, tables = (told("words", f"{name} {sample}") for name in _SAMPLED)
-        in_parent = model.parent_probability(customers - model.parent_discount * tables, parent)
-        for_new_tables = (model.strength + model.discount * own_tables) / len(model.parents)
-        mass += for_new_tables[contexts] * in_parent[dishes]
+        seated = customers - model.parent_discount * tables
+        in_parent[:, sample] = model.parent_probability(seated, parent)
+        for_new_tables[:, sample] = model.strength + model.discount * own_tables
+
+    tokens = Lists(block["tokens"], offsets_of(block["n_tokens"]))
+    scores = np.empty(len(pairs))
+    for part in np.array_split(np.arange(len(pairs)), math.ceil(len(pairs) / _SCORED_AT_ONCE)):
+        dishes, contexts = tokens.values[part], tokens.values[part - 1]
+        inherited = np.einsum("ij,ij->i", for_new_tables[contexts], in_parent[dishes])
+        mass = own_mass[pairs[part]] + inherited / len(model.parents)
+        scores[part] = np.log10(mass / (model.strength + count[contexts]))
 
-    tokens = Lists(dishes, offsets_of(block["n_tokens"]))
     add_one = np.log10((count + 1) / (model.n_tokens + model.n_words + 1))
     yield pa.record_batch(
         {
             "doc_id": pa.array(block["doc_id"].view(np.int64), mask=block["no_id"] > 0),
             "n_tokens": block["n_tokens"],
-            "n_known": tokens.where((count > 0)[dishes]).lengths,
-            "base_score": tokens.holding(add_one[dishes]).sums(),
-            "score": tokens.holding(np.log10(mass / (model.strength + count)[contexts])).sums(),
+            "n_known": tokens.where((count > 0)[tokens.values]).lengths,
+            "base_score": tokens.holding(add_one[tokens.values]).sums(),
+            "score": tokens.holding(scores).sums(),
         }
     )
+
+
+def _places_in_order(keys: np.ndarray) -> np.ndarray:
+    """Each key's place among the sorted distinct ones, in half the memory that NumPy would take."""
+    order, places = np.argsort(keys), np.empty(len(keys), dtype=np.int32)
+    places[order] = np.cumsum(opens_run(keys[order]), dtype=np.int32) - 1
+    return places

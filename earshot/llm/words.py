@@ -15,7 +15,9 @@ from earshot.llm.arrays import Lists, mix, offsets_of, opens_run, ranges
 # Texts are worked through in slices of about this size, which bounds a task's memory.
 SLICE_BYTES = 1 << 20
 
-_ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+# Hashes are combined in order as the digits of a number with this base.
+ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _BLANK_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 _NON_ASCII_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
@@ -93,7 +95,7 @@ def ngrams(words: Lists, n: int) -> Lists:
     counts = np.maximum(words.lengths - n + 1, 0)
     rolling = words.values[: max(0, len(words.values) - n + 1)].astype(np.uint64)
     for step in range(1, n):
-        rolling *= _ODD_MULTIPLIER
+        rolling *= ODD_MULTIPLIER
         rolling += words.values[step : step + len(rolling)]
     return Lists(mix(rolling[ranges(words.offsets[:-1], counts)]), offsets_of(counts))
 
