@@ -357,10 +357,27 @@ def _verbatim_rest(
             yield doc_id, seeds[wanted].view(np.int64), np.flatnonzero(wanted).astype(np.int32)
 
     def runs(doc_id: int, *anchors: np.ndarray) -> Iterator[tuple]:
-        for source_id, matches in _matches(doc_id, anchors, 1, search).items():
-            for at, source_at, span in matches:
-                n_words = span + search.min_words - 1
-                yield doc_id, source_id, at, at + n_words, source_at, source_at + n_words, 0
+        found = sorted(
+            (at, at + span + search.min_words - 1, source_id, source_at)
+            for source_id, matches in _matches(doc_id, anchors, 1, search).items()
+            for at, source_at, span in matches
+        )
+        for start, end, source_id, source_start in _fewest_covering(found):
+            yield doc_id, source_id, start, end, source_start, source_start + end - start, 0
 
     rest = stretches.join(words, "doc_id").join(passages_by_document(aligned), "doc_id", "left")
     return map_rows(_shared_seeds(map_rows(rest, windows, _SEEDS), search), runs, _PASSAGES)
+
+
+def _fewest_covering(spans: list[tuple]) -> list[tuple]:
+    """Of sorted spans, each a start and an end first, as few as cover the same words.
+
+    In a text that repeats itself, nearly every window is a passage of its own.
+    """
+    kept = []
+    for span in spans:
+        if not kept or span[1] > kept[-1][1]:
+            if len(kept) > 1 and span[0] <= kept[-2][1]:
+                kept.pop()
+            kept.append(span)
+    return kept
