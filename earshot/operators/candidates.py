@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +57,21 @@ class Hits:
 
         Someone who walks sets aside one hit fewer than a pair must share, and so misses no partner.
         """
-        n = f"IF(size(hits) <= {self.most}, size(hits), {self.min_common - 1})"
+        return self._most_heard(f"IF(size(hits) <= {self.most}, size(hits), {self.min_common - 1})")
+
+    def split_most_heard(self) -> tuple[SparseMatrix, DataFrame]:
+        """The matrix of the cells that a walk must reach, and the rest with their ``n_set_aside``.
+
+        A listener's ``min_common - 1`` most widely heard hits are never the rarest track that they
+        share with a partner. So anyone with no more hits than that is in no hit's audience at all.
+        """
+        keys = [self.matrix.rows.key, self.matrix.columns.key]
+        hidden = self._most_heard(f"least(size(hits), {self.min_common - 1})")
+        cells = materialize(self.matrix.cells.join(hidden, keys, "left"))
+        reachable = cells.where("n_set_aside IS NULL").drop("n_set_aside")
+        return replace(self.matrix, cells=reachable), cells.where("n_set_aside IS NOT NULL")
+
+    def _most_heard(self, n: str) -> DataFrame:
         return self.lists.selectExpr(
             self.matrix.rows.key,
             f"explode(slice(hits, size(hits) - {n} + 1, {n})) AS {self.matrix.columns.key}",
@@ -96,6 +110,14 @@ class Hits:
         return rows.select(self.matrix.rows.key, "signature")
 
 
+def count_steps(walked: DataFrame, matrix: SparseMatrix) -> float:
+    """How many cells of the matrix the ``walked`` cells meet on their tracks, all told."""
+    track = matrix.columns.key
+    walkers, audiences = (cells.groupBy(track).count() for cells in (walked, matrix.cells))
+    sizes = walkers.toDF(track, "n_walkers").join(audiences.toDF(track, "n_met"), track)
+    return sizes.selectExpr("coalesce(sum(double(n_walkers) * n_met), 0)").first()[0]
+
+
 def _cheapest(lists: DataFrame, min_common: int) -> tuple[int, int]:
     """Up to how many hits listeners should combine them, and how many at a time.
 

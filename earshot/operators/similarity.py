@@ -4,11 +4,12 @@ The wording is for listeners and tracks, but a transposed matrix compares tracks
 
 Partners are found by walking the audience of each track a listener rated. For a hit that would
 pair its whole audience, nearly always in vain. So each listener *sets aside* their most widely
-heard hot tracks, up to one fewer than a pair must share. Every pair that qualifies still meets on
-a track that was walked, and the tracks set aside are then looked up for just the pairs that could
-qualify. The result is exact. (This is the prefix filter of Chaudhuri, Ganti and Kaushik, "A
-Primitive Operator for Similarity Joins in Data Cleaning", 2006.) Listeners with somewhat more hits
-than that set all of them aside, and find partners by their combinations; see `Hits`.
+heard hot tracks, up to one fewer than a pair must share: they neither walk those audiences nor are
+met in them. Every pair that qualifies still meets on its rarest common track, and the tracks set
+aside are then looked up for just the pairs that could qualify. The result is exact. (This is the
+prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data
+Cleaning", 2006.) Listeners with somewhat more hits than that set all of them aside, and find
+partners by their combinations; see `Hits`.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.scores import cosine
-from earshot.operators.candidates import Hits, nearby_pairs
+from earshot.operators.candidates import Hits, count_steps, nearby_pairs
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.skew import attach, keep_matching
 from earshot.runtime import materialize
@@ -27,11 +28,11 @@ MIN_COMMON = 10
 
 _PAIR = ["user_a", "user_b"]
 _SUMS = {
-    "n_common": "count(rating_b)",
+    "n_common": "count(rating_a * rating_b)",
     "n_marked": "count(IF(marked, rating_b, NULL))",
     "dot": "sum(rating_a * rating_b)",
     "squares_a": "sum(IF(rating_b IS NULL, 0D, rating_a * rating_a))",
-    "squares_b": "sum(rating_b * rating_b)",
+    "squares_b": "sum(IF(rating_a IS NULL, 0D, rating_b * rating_b))",
 }
 
 
@@ -96,15 +97,25 @@ def _compare(matrix: SparseMatrix, own: DataFrame, is_wanted: Column, min_common
     hits = Hits.of(matrix, min_common)
     own = materialize(own.join(hits.set_aside(), [user, track], "left"))
     walked = own.where("n_set_aside IS NULL").drop("n_set_aside")
-    (n_on_hits,) = walked.join(audiences, track).selectExpr("sum(double(n_rows))").first()
-    sums = _walk(matrix, walked, is_wanted, matrix.columns.overlap + (n_on_hits or 0))
+    walked_hits = walked.join(audiences, track, "left_semi")
+    reachable, hidden, n_steps = matrix, None, matrix.columns.overlap
+    if not walked_hits.isEmpty():
+        reachable, hidden = hits.split_most_heard()
+        n_steps += count_steps(walked_hits, reachable)
+    sums = _walk(reachable, walked, is_wanted, n_steps)
 
     by_hits = hits.pairs(own.select(user), is_wanted)
     if by_hits is not None:
         both = sums.unionByName(by_hits.withColumns(dict.fromkeys(_SUMS, F.lit(0))))
         sums = both.groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in _SUMS))
-    set_aside = own.where("n_set_aside IS NOT NULL")
-    return _qualifying(_add_set_aside(matrix, sums, set_aside, min_common), min_common)
+
+    set_aside = _as_side(matrix, own.where("n_set_aside IS NOT NULL"), "a")
+    on_hits = _as_side(matrix, matrix.cells.join(audiences, track, "left_semi"), "b")
+    sums = _add_set_aside(matrix, sums, set_aside, on_hits, min_common)
+    if hidden is not None:
+        hidden, walked_hits = _as_side(matrix, hidden, "b"), _as_side(matrix, walked_hits, "a")
+        sums = _add_set_aside(matrix, sums, hidden, walked_hits, min_common)
+    return _qualifying(sums, min_common)
 
 
 def _add_up(common: DataFrame, *also_by: str) -> DataFrame:
@@ -134,17 +145,19 @@ def _walk(matrix: SparseMatrix, own: DataFrame, is_wanted: Column, n_steps: floa
 
 
 def _add_set_aside(
-    matrix: SparseMatrix, sums: DataFrame, set_aside: DataFrame, min_common: int
+    matrix: SparseMatrix, sums: DataFrame, set_aside: DataFrame, others: DataFrame, min_common: int
 ) -> DataFrame:
-    """Complete the sums of the pairs that the tracks set aside could carry to ``min_common``."""
+    """Add the tracks that one side has set aside and that are among the cells of the ``others``.
+
+    Pairs that those tracks could not carry to ``min_common`` are dropped without a lookup.
+    """
     track, small = matrix.columns.key, matrix.broadcast_if_small
-    own = _as_side(matrix, set_aside, "a")
-    theirs = _as_side(matrix, matrix.cells.join(matrix.columns.hot.counts, track, "left_semi"), "b")
+    owner, other = _PAIR if "user_a" in set_aside.columns else reversed(_PAIR)
     totals = [f"first({name}) + coalesce({total}, 0) AS {name}" for name, total in _SUMS.items()]
     return (
-        sums.join(small(own), "user_a", "left")
+        sums.join(small(set_aside), owner, "left")
         .where(f"n_common + coalesce(n_set_aside, 0) >= {min_common}")
-        .join(small(theirs), ["user_b", track], "left")
+        .join(small(others), [other, track], "left")
         .groupBy(*_PAIR)
         .agg(*map(F.expr, totals))
     )

@@ -8,11 +8,11 @@ from numpy.testing import assert_allclose
 from pyspark.sql import functions as F
 
 from earshot.operators import candidates, voting
-from earshot.operators.candidates import Hits, nearby_pairs
+from earshot.operators.candidates import Hits, count_steps, nearby_pairs
 from earshot.operators.evaluation import blend_weights, holdout_rmse, knn_sweep
 from earshot.operators.knn import knn_predict, knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
-from earshot.operators.similarity import likely_pairs, similar_pairs
+from earshot.operators.similarity import likely_pairs, similar_pairs, touched_pairs
 from earshot.queries import evaluation, factors_sql, neighbors, neighbors_sql
 from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
@@ -105,6 +105,37 @@ def test_combining_hits_loses_no_pair_between_any_kinds_of_listener(spark, most,
     assert_allclose(rows(found), all_pairs(ratings, rated, lambda common: np.triu(common >= 6, 1)))
 
 
+@pytest.fixture(scope="module")
+def collectors(spark):
+    """Every 25th listener rates nearly all of 60 hits, and the others a handful of them."""
+    rng = np.random.default_rng(6)
+    rated = rng.random((500, 60)) < np.where(np.arange(500) % 25, 0.12, 0.9)[:, None]
+    ratings = rated * rng.integers(1, 6, rated.shape)
+    with session_settings(spark, {"spark.earshot.laneRows": "40"}):
+        return as_matrix(spark, ratings, rated), ratings, rated
+
+
+def test_collectors_of_hits_do_not_meet_casual_listeners(collectors):
+    matrix, ratings, rated = collectors
+    reachable, hidden = Hits.of(matrix, 10).split_most_heard()
+    assert reachable.cells.count() + hidden.count() == matrix.n_cells
+    walked = matrix.cells.where("user_id % 25 = 0")
+    assert count_steps(walked, reachable) < count_steps(walked, matrix) / 3
+    met = rows(reachable.cells.select("user_id").distinct())
+    assert met == [(user,) for user in np.flatnonzero(rated.sum(axis=1) >= 10)]
+    expected = all_pairs(ratings, rated, lambda common: np.triu(common >= 10, 1))
+    assert_allclose(rows(similar_pairs(matrix)), expected)
+
+
+def test_a_change_touches_partners_who_set_that_track_aside(spark, collectors):
+    matrix, ratings, rated = collectors
+    track = int(min(np.flatnonzero(rated[0]), key=lambda track: rated[:, track].sum()))
+    changed = small_frame(spark, [(0, track)], "user_id long, track_id long")
+    pairs = all_pairs(ratings, rated, lambda common: np.triu(common >= 10, 1))
+    expected = [pair for pair in pairs if pair[0] == 0 and rated[pair[1], track]]
+    assert_allclose(rows(touched_pairs(matrix, changed)), expected)
+
+
 @pytest.fixture(scope="module")
 def mainstream(spark):
     """12,000 listeners who each rate 11 of 34 hits, and the pairs of them that share ten."""
