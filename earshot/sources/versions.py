@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -62,14 +62,22 @@ def current_folder(spark: SparkSession, path: str) -> str:
     return _latest(spark, path)[1] or path
 
 
+def version_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of all complete versions, the latest first."""
+    return [folder for _, folder in _complete(spark, path)]
+
+
 def _mark_complete(spark: SparkSession, folder: str) -> None:
     if not filesystem.exists(spark, f"{folder}/{_MARKER}"):
         filesystem.write_text(spark, f"{folder}/{_MARKER}", "")
 
 
 def _latest(spark: SparkSession, path: str) -> tuple[int, str | None]:
+    return next(_complete(spark, path), (-1, None))
+
+
+def _complete(spark: SparkSession, path: str) -> Iterator[tuple[int, str]]:
     for name in reversed(filesystem.children(spark, path)):
         match, folder = _VERSION_NAME.fullmatch(name), f"{path.rstrip('/')}/{name}"
         if match and filesystem.exists(spark, f"{folder}/{_MARKER}"):
-            return int(match[1]), folder
-    return -1, None
+            yield int(match[1]), folder
