@@ -9,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm import warc
-from earshot.llm.frames import store, while_storing
-from earshot.operators.skew import attach
+from earshot.llm.frames import broadcast_if_small, store, while_storing
+from earshot.operators.skew import attach, keep_matching
+from earshot.runtime import scratch_scope
+from earshot.sources import filesystem
+from earshot.sources.versions import add_version, version_folders
 
 PAGE_ID_FIELD = "Earshot-Page-ID"
 REFERS_TO_PAGE_FIELD = "Earshot-Refers-To-Page-ID"
@@ -19,14 +22,19 @@ _HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nCon
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ADDRESS = "unhex(sha2(payload, 256))"
 
+# An independent hash tells whether the payloads under one address are really the same.
+_CHECKSUM = "xxhash64(payload)"
+_COLLISION = "raise_error('Different payloads have the address ' || hex(address))"
+
 
 @dataclass(frozen=True)
 class Archive:
-    """Two Parquet tables in a new folder, written once.
+    """Two Parquet tables in a folder, to which one job at a time adds a crawl.
 
-    ``payloads`` holds each distinct payload under its ``address``, the SHA-256 digest of its bytes.
-    ``heads`` holds each record's exact header bytes and the address of its payload; it is written
-    last, so it never refers to a payload that is not there. Addresses are verified: writing fails
+    ``payloads`` holds each distinct payload under its ``address``, the SHA-256 digest of its bytes,
+    so a crawl stores only what no earlier one had. ``heads`` holds each record's exact header bytes
+    and the address of its payload. A crawl's heads are written last and appear all at once: a write
+    that was stopped shows no record, and can be made again. Addresses are verified: writing fails
     if two payloads under one address differ, and reading if a payload is missing or altered.
     """
 
@@ -42,9 +50,11 @@ class Archive:
         """Archive a record for each row of ``page_id``, ``url`` and ``html``, by default as of now.
 
         Of the pages with equal payloads the one with the least id is a response, and the others
-        revisit it. Null ids come last, and of repeated rows one is the response. A null ``html`` is
-        empty and a null ``url`` is ``about:blank``. Other columns play no part.
+        revisit it. If an earlier crawl has a response with that payload, all revisit that one. Null
+        ids come last, and of repeated rows one is the response. A null ``html`` is empty and a null
+        ``url`` is ``about:blank``. Other columns play no part.
         """
+        date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         captures = pages.selectExpr(
             "page_id",
             "coalesce(url, 'about:blank') AS url",
@@ -55,22 +65,28 @@ class Archive:
                 "address",
                 "octet_length(payload) AS size",
                 "sha1(payload) AS sha1",
-                "struct(page_id IS NULL AS unnamed, page_id, url, uuid() AS uuid) AS own",
+                "struct(true AS is_new, page_id IS NULL AS unnamed, bigint(page_id) AS page_id,"
+                f" url, '<urn:uuid:' || uuid() || '>' AS record_id, '{date}' AS date) AS own",
             )
         )
-        originals = described.groupBy("address").agg(F.min("own").alias("original"))
+        contenders = described.select("address", "own")
+        if (earlier := self._heads()) is not None:
+            contenders = contenders.union(
+                _responses(keep_matching(earlier, described.select("address")))
+            )
+        originals = contenders.groupBy("address").agg(F.min("own").alias("original"))
         heads = attach(described, originals, "address")
-        heads = heads.withColumn("has_payload", F.expr("own.uuid = original.uuid"))
-        head = _page_head((captured_at or datetime.now(UTC)).astimezone(UTC))
-        self._write(heads.select(head.alias("head"), "address", "has_payload"), captures)
+        heads = heads.withColumn("has_payload", F.expr("own.record_id = original.record_id"))
+        self._write(heads.select(_page_head().alias("head"), "address", "has_payload"), captures)
 
     def read(self) -> DataFrame:
-        """Each ``record`` exactly as it was written, and its full ``payload``.
+        """Each ``record`` of every crawl exactly as it was written, and its full ``payload``.
 
         A revisit written by `write_pages` has no payload in its record, and gets its original's.
         """
-        heads = self._table("heads", "head binary, address binary, has_payload boolean")
-        payloads = self._table("payloads", "address binary, payload binary")
+        if (heads := self._heads()) is None:
+            raise FileNotFoundError(f"No crawl has been archived at {self.path}")
+        payloads = self._payloads().drop("checksum")
         verified = (
             f"IF({_ADDRESS} = address, payload,"
             " raise_error('The payload ' || hex(address) || ' is missing or altered.'))"
@@ -81,37 +97,70 @@ class Archive:
         )
         return joined.select(record.alias("record"), "payload")
 
-    def _table(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
+    def _heads(self) -> DataFrame | None:
+        crawls = version_folders(self.spark, f"{self.path}/heads")
+        reader = self.spark.read.schema("head binary, address binary, has_payload boolean")
+        return reader.parquet(*crawls) if crawls else None
+
+    def _payloads(self) -> DataFrame:
+        reader = self.spark.read.schema("address binary, checksum long, payload binary")
+        return reader.parquet(f"{self.path}/payloads")
 
     def _write(self, heads: DataFrame, payloads: DataFrame) -> None:
-        # An independent hash tells whether the payloads under one address are really the same.
-        distinct = payloads.groupBy("address").agg(
-            F.expr(
-                "IF(min(xxhash64(payload)) = max(xxhash64(payload)), first(payload),"
-                " raise_error('Different payloads have the address ' || hex(address))) AS payload"
+        with scratch_scope(self.spark), while_storing(self.spark):
+            if filesystem.exists(self.spark, f"{self.path}/payloads"):
+                payloads = payloads.join(self._known_addresses(payloads), "address", "left_anti")
+            agree = f"min({_CHECKSUM}) = max({_CHECKSUM})"
+            distinct = payloads.groupBy("address").agg(
+                F.expr(f"min({_CHECKSUM}) AS checksum"),
+                F.expr(f"IF({agree}, first(payload), {_COLLISION}) AS payload"),
             )
+            distinct.write.mode("append").parquet(f"{self.path}/payloads")
+            add_version(self.spark, f"{self.path}/heads", heads.write.format("parquet"))
+
+    def _known_addresses(self, payloads: DataFrame) -> DataFrame:
+        """Those that are stored already, verified without reading or moving a stored payload."""
+        offered = payloads.selectExpr("address", f"{_CHECKSUM} AS offered").distinct()
+        known = offered.join(self._payloads(), "address").selectExpr(
+            f"IF(offered = checksum, address, {_COLLISION}) AS address"
         )
-        with while_storing(self.spark):
-            distinct.write.parquet(f"{self.path}/payloads")
-            heads.write.parquet(f"{self.path}/heads")
+        return broadcast_if_small(store(known), 96)
+
+
+def _responses(heads: DataFrame) -> DataFrame:
+    """What a revisit needs to know of each archived response that it can refer to."""
+
+    def field(name: str) -> Column:
+        return warc.field(warc.leading_header(F.col("head")), name)
+
+    page_id, record_id = field(PAGE_ID_FIELD).try_cast("long"), field("WARC-Record-ID")
+    own = F.struct(
+        F.lit(False).alias("is_new"),
+        page_id.isNull().alias("unnamed"),
+        page_id.alias("page_id"),
+        field("WARC-Target-URI").alias("url"),
+        record_id.alias("record_id"),
+        field("WARC-Date").alias("date"),
+    )
+    is_response = F.col("has_payload") & (field("WARC-Type") == "response") & record_id.isNotNull()
+    return heads.where(is_response).select("address", own.alias("own"))
 
 
-def _page_head(captured_at: datetime) -> Column:
+def _page_head() -> Column:
     """The WARC and HTTP headers of a captured page."""
-    is_response, date = F.col("has_payload"), F.lit(f"{captured_at:%Y-%m-%dT%H:%M:%SZ}")
+    is_response = F.col("has_payload")
     http = F.format_string(_HTTP_HEADER + warc.BLANK_LINE, "size")
     of_revisits = {
         "WARC-Profile": F.lit(_REVISIT_PROFILE),
-        "WARC-Refers-To": F.expr("'<urn:uuid:' || original.uuid || '>'"),
+        "WARC-Refers-To": F.col("original.record_id"),
         "WARC-Refers-To-Target-URI": F.col("original.url"),
-        "WARC-Refers-To-Date": date,
+        "WARC-Refers-To-Date": F.col("original.date"),
         REFERS_TO_PAGE_FIELD: F.col("original.page_id"),
     }
     fields = {
         "WARC-Type": F.when(is_response, "response").otherwise("revisit"),
-        "WARC-Record-ID": F.expr("'<urn:uuid:' || own.uuid || '>'"),
-        "WARC-Date": date,
+        "WARC-Record-ID": F.col("own.record_id"),
+        "WARC-Date": F.col("own.date"),
         "WARC-Target-URI": F.col("own.url"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), warc.base32_digest(F.col("sha1"))),
         PAGE_ID_FIELD: F.col("own.page_id"),

@@ -8,7 +8,9 @@ import pytest
 
 from earshot.llm.archive import Archive
 from earshot.llm.warc import read_warc_files, write_warc_files
+from earshot.sources.versions import publish, read_published
 from tests.llm.support import frame
+from tests.support.failures import stop_at
 from tests.support.frames import rows
 
 PAGES = "page_id long, url string, html string"
@@ -79,10 +81,31 @@ def test_pages_become_responses_and_revisits(spark, at_scale, tmp_path):
     ]
 
 
+def test_a_later_crawl_revisits_the_first_and_survives_a_stop(spark, either_plan, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    may, june = (datetime(2024, month, 1, tzinfo=UTC) for month in (5, 6))
+    archive.write_pages(frame(spark, [(8, "a", "same"), (9, "b", "same")], PAGES), may)
+    later = frame(spark, [(1, "c", "same"), (2, "d", "new"), (3, "e", "new")], PAGES)
+    with stop_at("heads", 1):
+        archive.write_pages(later, june)
+    assert archive.read().count() == 2
+
+    archive.write_pages(later, june)
+    assert rows(spark.read.parquet(f"{tmp_path}/payloads"), "payload") == [(b"new",), (b"same",)]
+    records = [parsed(data) for data, _ in archive.read().collect()]
+    by_url = {fields["WARC-Target-URI"]: fields for fields, _ in records}
+    assert sorted(body for _, body in records) == [b"", b"", b"", b"new", b"same"]
+    for url, original in {"b": "a", "c": "a", "e": "d"}.items():
+        assert by_url[url]["WARC-Refers-To"] == by_url[original]["WARC-Record-ID"]
+        assert by_url[url]["WARC-Refers-To-Date"] == by_url[original]["WARC-Date"]
+        assert by_url[url]["WARC-Refers-To-Target-URI"] == original
+    assert by_url["c"]["WARC-Date"] == "2024-06-01T00:00:00Z" != by_url["a"]["WARC-Date"]
+
+
 @pytest.mark.parametrize("damage", ["X'00' AS payload, address", "payload, X'00' AS address"])
 def test_an_altered_or_missing_payload_is_noticed(spark, tmp_path, damage):
     Archive(spark, f"{tmp_path}/good").write_pages(frame(spark, [(1, "u", "text")], PAGES))
-    spark.read.parquet(f"{tmp_path}/good/heads").write.parquet(f"{tmp_path}/bad/heads")
+    publish(read_published(spark, f"{tmp_path}/good/heads"), f"{tmp_path}/bad/heads")
     # The damage is made up for the test.
     payloads = spark.read.parquet(f"{tmp_path}/good/payloads").selectExpr(*damage.split(", "))
     payloads.write.parquet(f"{tmp_path}/bad/payloads")
@@ -96,6 +119,11 @@ def test_different_payloads_under_one_address_are_refused(spark, tmp_path, monke
     with pytest.raises(Exception, match="Different payloads"):
         Archive(spark, str(tmp_path)).write_pages(pages)
 
+    archive = Archive(spark, f"{tmp_path}/two crawls")
+    archive.write_pages(pages.where("page_id = 1"))
+    with pytest.raises(Exception, match="Different payloads"):
+        archive.write_pages(pages.where("page_id = 2"))
+
 
 def test_a_file_that_was_cut_short_fails_the_job(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(b"some text", b"text/plain")[:-7])
