@@ -31,6 +31,7 @@ _ARROW_SCHEMA = pa.schema(
     }
 )
 _BATCH_BYTES = 4 << 20
+_MERGE_ROWS = 600_000
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,34 @@ def scatter(kind: str, sender: int, n_shards: int, **arrays: np.ndarray) -> Iter
         yield Packet(kind, shard, {name: values[part] for name, values in arrays.items()}, sender)
 
 
+def joined(parts: list[dict]) -> dict:
+    """Join arrays of the same name, emptying the parts to free their memory."""
+    return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
+
+
+def merged(parts: Iterable[dict]) -> dict:
+    """One entry for each of the ``keys``, in order. Counts are summed and hashes are kept."""
+
+    def merge(held: list[dict]) -> dict:
+        arrays = joined(held)
+        order = np.argsort(arrays["keys"])
+        starts = np.flatnonzero(opens_run(arrays["keys"][order]))
+        for name, values in arrays.items():
+            is_hash = values.dtype == np.uint64
+            arrays[name] = (
+                values[order[starts]] if is_hash else np.add.reduceat(values[order], starts)
+            )
+        return arrays
+
+    held, n_rows = [], 0
+    for part in parts:
+        if n_rows >= _MERGE_ROWS:
+            held, n_rows = [merge(held)], 0
+        held.append(part)
+        n_rows += len(part["keys"])
+    return merge(held)
+
+
 def make_packets(
     rows: DataFrame, make: Callable[[Iterator[pa.RecordBatch]], Iterable[Packet]]
 ) -> DataFrame:

@@ -33,13 +33,16 @@ from earshot.llm.packets import (
     RESIDENT,
     Packet,
     add_totals,
+    joined,
     make_packets,
     map_packets,
+    merged,
     reduce_shards,
     runs_of,
     scatter,
     shard_of,
 )
+from earshot.llm.routes import Route
 from earshot.llm.words import ODD_MULTIPLIER, Words, small_batches
 from earshot.runtime import scratch_scope
 
@@ -47,7 +50,6 @@ _END = 0x5851F42D4C957F2D
 _BLOCK_TOKENS = 1_400_000
 _SHARD_TEXT_BYTES = 10 << 20
 _MIN_SHARDS = 16
-_MERGE_ROWS = 600_000
 _SCORED_AT_ONCE = 1 << 16
 
 # Few pairs repeat, so a task of a sweep has time for several shards.
@@ -111,16 +113,20 @@ def fit_pitman_yor(
         raise ValueError("At least one sample is needed, after a burn-in of zero sweeps or more.")
     texts = _texts(documents)
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_shards = max(_MIN_SHARDS, math.ceil(n_bytes / _SHARD_TEXT_BYTES))
+    route = Route.to(max(_MIN_SHARDS, math.ceil(n_bytes / _SHARD_TEXT_BYTES)))
+    n_shards, n_ranges = route.n_shards, route.n_ranges
 
     outside = copy_context()
     with scratch_scope(documents.sparkSession):
-        sent = make_packets(texts, partial(_send_pairs, n_shards=n_shards))
-        counted = store(reduce_shards(sent, n_shards, partial(_count_pairs, n_shards=n_shards)))
+        sent = make_packets(texts, partial(_send_pairs, n_ranges=n_ranges))
+        if route.span > 1:
+            # A task that is run again may cut other blocks, and those would take other relays.
+            sent = route.send(store(sent), n_shards, _relay_pairs)
+        counted = store(reduce_shards(sent, n_shards, partial(_count_pairs, n_ranges=n_ranges)))
         pairs, seats, word_counts = (
             counted.where(F.col("kind") == kind) for kind in ("pairs", "seats", "words")
         )
-        words = store(reduce_shards(word_counts, n_shards, _count_words))
+        words = store(reduce_shards(route.send(word_counts, n_shards), n_shards, _count_words))
 
         n_tokens, n_words, *rare_words = np.resize(add_totals(words), 4)
         parameters = Parameters(
@@ -145,18 +151,20 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     For comparison, ``n_known`` counts the tokens seen in training, and ``base_score`` is the log10
     probability under add-one word frequencies.
     """
-    n_shards = model.parameters.n_shards
+    route = Route.to(model.parameters.n_shards)
     blocks = store(make_packets(_texts(documents), _blocks))
-    answered = blocks
+    answered, n_blocks = blocks, max(1, blocks.count())
     for part in range(_LOOKUP_PARTS):
-        own = range(part, n_shards, _LOOKUP_PARTS)
-        questions = map_packets(blocks, partial(_ask, n_shards=n_shards, only=own))
-        shards = model.shards.where(F.col("shard") % _LOOKUP_PARTS == part)
-        answered = answered.union(store(reduce_shards(shards.union(questions), n_shards, _answer)))
+        own = range(part, route.n_ranges, _LOOKUP_PARTS)
+        asked = map_packets(blocks, partial(_ask, n_ranges=route.n_ranges, only=own))
+        questions, hand_back = route.ask(asked, n_blocks)
+        shards = model.shards.where(f"shard div {route.span} % {_LOOKUP_PARTS} = {part}")
+        answers = reduce_shards(shards.union(questions), route.n_shards, _answer)
+        answered = answered.union(store(hand_back(answers)))
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     score = partial(_score_block, model=model.parameters)
-    scores = reduce_shards(answered, max(1, blocks.count()), score, schema)
+    scores = reduce_shards(answered, n_blocks, score, schema)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -187,16 +195,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
 
 
 def _block(number: int, parts: list[dict]) -> Packet:
-    arrays = _concatenated(parts)
+    arrays = joined(parts)
     arrays["words"], arrays["tokens"] = factorize(arrays["tokens"])
     return Packet("block", number, arrays)
 
 
-def _concatenated(parts: list[dict]) -> dict:
-    """Join arrays of the same name, emptying the parts to free their memory."""
-    return {name: np.concatenate([part.pop(name) for part in parts]) for name in list(parts[0])}
-
-
 def _pair_keys(contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
     return contexts * ODD_MULTIPLIER + dishes
 
@@ -206,65 +209,58 @@ def _token_pairs(block: Packet) -> np.ndarray:
     return _pair_keys(np.roll(hashes, 1), hashes)
 
 
-def _merged(parts: Iterable[dict]) -> dict:
-    """One entry for each of the ``keys``, in order. Counts are summed and hashes are kept."""
-
-    def merge(held: list[dict]) -> dict:
-        arrays = _concatenated(held)
-        order = np.argsort(arrays["keys"])
-        starts = np.flatnonzero(opens_run(arrays["keys"][order]))
-        for name, values in arrays.items():
-            is_hash = values.dtype == np.uint64
-            arrays[name] = (
-                values[order[starts]] if is_hash else np.add.reduceat(values[order], starts)
-            )
-        return arrays
-
-    held, n_rows = [], 0
-    for part in parts:
-        if n_rows >= _MERGE_ROWS:
-            held, n_rows = [merge(held)], 0
-        held.append(part)
-        n_rows += len(part["keys"])
-    return merge(held)
-
-
 def _tally(places: np.ndarray, counts: np.ndarray, n_places: int) -> np.ndarray:
     return np.bincount(places, counts, n_places).astype(np.int64)
 
 
-def _send_pairs(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[Packet]:
+def _send_pairs(batches: Iterator[pa.RecordBatch], n_ranges: int) -> Iterator[Packet]:
     for block in _blocks(batches):
         words, tokens, n_words = block["words"], block["tokens"], np.int64(len(block["words"]))
         codes, counts = np.unique(np.roll(tokens, 1) * n_words + tokens, return_counts=True)
-        shards = shard_of(_pair_keys(words[codes // n_words], words[codes % n_words]), n_shards)
-        order = np.argsort(shards, kind="stable")
-        for shard, part in runs_of(shards[order]):
-            own = order[part]
-            used, (context, dish) = np.unique(np.divmod(codes[own], n_words), return_inverse=True)
-            arrays = {"words": words[used], "context": context.astype(np.uint64), "dish": dish}
-            yield Packet("pairs", shard, {**arrays, "count": counts[own]}, block.shard)
+        yield from _scatter_pairs(block.shard, n_ranges, words, codes, counts)
+
+
+def _relay_pairs(relay: int, packets: Iterator[Packet], n_shards: int) -> Iterator[Packet]:
+    pairs = merged(map(_spelled_out, packets))
+    words, places = factorize(pairs.pop("context"), pairs.pop("dish"))
+    codes = np.ravel_multi_index(places.reshape(2, -1), (len(words), len(words)))
+    order = np.argsort(codes)
+    return _scatter_pairs(relay, n_shards, words, codes[order], pairs["count"][order])
+
+
+def _scatter_pairs(
+    sender: int, n_shards: int, words: np.ndarray, codes: np.ndarray, counts: np.ndarray
+) -> Iterator[Packet]:
+    """Address pairs, given as sorted cells of a table of ``words`` by words, to their shards."""
+    n_words = np.int64(len(words))
+    shards = shard_of(_pair_keys(words[codes // n_words], words[codes % n_words]), n_shards)
+    order = np.argsort(shards, kind="stable")
+    for shard, part in runs_of(shards[order]):
+        own = order[part]
+        used, (context, dish) = np.unique(np.divmod(codes[own], n_words), return_inverse=True)
+        arrays = {"words": words[used], "context": context.astype(np.uint64), "dish": dish}
+        yield Packet("pairs", shard, {**arrays, "count": counts[own]}, sender)
 
 
-def _count_pairs(shard: int, packets: Iterator[Packet], n_shards: int) -> Iterator[Packet]:
+def _spelled_out(packet: Packet) -> dict:
+    context, dish = packet["words"][packet["context"]], packet["words"][packet["dish"]]
+    keys = _pair_keys(context, dish)
+    return {"keys": keys, "context": context, "dish": dish, "count": packet["count"]}
+
+
+def _count_pairs(shard: int, packets: Iterator[Packet], n_ranges: int) -> Iterator[Packet]:
     """A shard's pair counts, the first seating of its repeated pairs, and its share of each word.
 
     A pair that occurs once sits alone in every seating, so it is reported to its words just once.
     """
-
-    def spelled_out(packet: Packet) -> dict:
-        context, dish = packet["words"][packet["context"]], packet["words"][packet["dish"]]
-        keys = _pair_keys(context, dish)
-        return {"keys": keys, "context": context, "dish": dish, "count": packet["count"]}
-
-    pairs = _merged(map(spelled_out, packets))
+    pairs = merged(map(_spelled_out, packets))
     words, places = factorize(pairs.pop("context"), pairs.pop("dish"))
     count, places = pairs["count"], places.reshape(2, -1)
     yield Packet("pairs", shard, pairs, totals=[np.sum(count == 1), np.sum(count == 2)])
     yield from scatter(
         "words",
         shard,
-        n_shards,
+        n_ranges,
         keys=words,
         count=_tally(places[1], count, len(words)),
         own_tables=_tally(places[0], count == 1, len(words)),
@@ -279,7 +275,7 @@ def _count_pairs(shard: int, packets: Iterator[Packet], n_shards: int) -> Iterat
 
 
 def _count_words(shard: int, packets: Iterator[Packet]) -> Iterator[Packet]:
-    words = _merged(packet.arrays for packet in packets)
+    words = merged(packet.arrays for packet in packets)
     count = words["count"]
     totals = [count.sum(), len(count), np.sum(count == 1), np.sum(count == 2)]
     yield Packet("words", shard, words, totals=totals)
@@ -292,9 +288,11 @@ def _sample(
     n_shards, parent_discount, n_sweeps = model.n_shards, model.parent_discount, burn_in + samples
     random, n_tasks = np.random.default_rng(seed), math.ceil(n_shards / _SHARDS_PER_SWEEP_TASK)
     parent, drawn = ParentSample(model.n_words, model.n_words, strength=1.0), []
+    route = Route.to(n_shards)
     for sweep in range(n_sweeps):
         rate = seating.draw_table_rates(parent.tables, parent_discount, parent.strength, random)
-        reports = map_packets(seats, partial(_report_tables, n_shards=n_shards))
+        reported = map_packets(seats, partial(_report_tables, n_ranges=route.n_ranges))
+        reports, hand_back = route.ask(reported, n_shards)
         reseat = partial(_reseat_parent, model=model, rate=rate, seed=(seed, sweep, 0))
         parent_seats = store(reduce_shards(words.union(reports), n_tasks, reseat))
 
@@ -312,7 +310,7 @@ def _sample(
         if sweep + 1 < n_sweeps:
             draw = partial(_draw_rates, model=model, parent=parent, seed=(seed, sweep, 1))
             reseat = partial(_reseat_pairs, model=model, tally=is_sample, seed=(seed, sweep, 2))
-            rates = map_packets(parent_seats, draw)
+            rates = hand_back(map_packets(parent_seats, draw))
             seats = store(reduce_shards(seats.union(rates), n_tasks, reseat))
     return model, [*drawn, map_packets(seats, _extra_tables)]
 
@@ -321,12 +319,12 @@ def _renamed(packet: Packet, names: dict[str, str]) -> Iterator[Packet]:
     yield Packet(packet.kind, packet.shard, {new: packet[old] for old, new in names.items()})
 
 
-def _report_tables(seats: Packet, n_shards: int) -> Iterator[Packet]:
+def _report_tables(seats: Packet, n_ranges: int) -> Iterator[Packet]:
     words, tables = seats["words"], seats["tables"]
     return scatter(
         "tables",
         seats.shard,
-        n_shards,
+        n_ranges,
         keys=words,
         own_tables=_tally(seats["context"], tables, len(words)),
         parent_customers=_tally(seats["dish"], tables, len(words)),
@@ -371,7 +369,7 @@ def _draw_rates(
     reported = Lists(words["reported"], offsets_of(words["n_reported"]))
     for index, sender in enumerate(words["senders"].tolist()):
         own = reported[index]
-        yield Packet("rates", sender, {"rate": rates[own], "weight": weights[own]}, words.shard)
+        yield Packet("tables", sender, {"rate": rates[own], "weight": weights[own]}, words.shard)
 
 
 def _reseat_pairs(
@@ -382,7 +380,7 @@ def _reseat_pairs(
     if not replies:
         yield seats
         return
-    told = _concatenated([reply.arrays for reply in replies])
+    told = joined([reply.arrays for reply in replies])
     rates = told["rate"][seats["context"]].astype(np.float64) * told["weight"][seats["dish"]]
     random = np.random.default_rng([*seed, shard])
     tables = seating.draw_tables(seats["count"], rates, model.discount, random)
@@ -396,10 +394,10 @@ def _extra_tables(seats: Packet) -> Iterator[Packet]:
     yield Packet("pairs", seats.shard, {"extra": extra})
 
 
-def _ask(block: Packet, n_shards: int, only: range) -> Iterator[Packet]:
+def _ask(block: Packet, n_ranges: int, only: range) -> Iterator[Packet]:
     pairs = np.sort(_token_pairs(block))
     for kind, keys in ("words", block["words"]), ("pairs", pairs[opens_run(pairs)]):
-        questions = scatter(kind, block.shard, n_shards, keys=keys)
+        questions = scatter(kind, block.shard, n_ranges, keys=keys)
         yield from (question for question in questions if question.shard in only)
 
 

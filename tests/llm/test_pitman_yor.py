@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from earshot.llm import pitman_yor, seating
+from earshot.llm import packets, routes, seating
 from earshot.llm.pitman_yor import fit_pitman_yor, score_documents
 from tests.llm.support import frame, texts, words_of
 from tests.support.frames import rows
@@ -117,6 +117,14 @@ def test_odd_rows_and_the_baseline(spark, training, model):
 def test_the_model_does_not_depend_on_partitions_or_blocks(spark, training, model, monkeypatch):
     documents = frame(spark, enumerate(training))
     expected = rows(score_documents(documents, model))
-    monkeypatch.setattr(pitman_yor, "_MERGE_ROWS", 10)
+    monkeypatch.setattr(packets, "_MERGE_ROWS", 10)
     again = fit_pitman_yor(documents.repartition(7), burn_in=2, samples=2)
     assert rows(score_documents(documents.coalesce(1), again)) == expected
+
+
+def test_relays_change_no_score(spark, training, model, monkeypatch):
+    probes = frame(spark, enumerate([*markov_texts(40, 2), "w1 new w2", "unseen", None]))
+    expected = rows(score_documents(probes, model))
+    monkeypatch.setattr(routes, "_DIRECT_SHARDS", 1)
+    again = fit_pitman_yor(frame(spark, enumerate(training)).repartition(7), burn_in=2, samples=2)
+    assert rows(score_documents(probes.repartition(9), again)) == expected
