@@ -131,7 +131,8 @@ def fit_languages(
     that make up ``k / max_ngrams`` of their kind. The probability of any other backs off.
 
     For calibration, models are also built without a tenth of the texts, and the tolerance is set to
-    reject the share ``false_rejection`` of that tenth.
+    reject the share ``false_rejection`` of the distinct texts in that tenth. Each is judged by the
+    models that fit it worse, since many copies of one text in the tenth skew the final ones.
     """
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
     rows = rows.withColumn("calibrates", F.abs(F.xxhash64("text") / 2.0**63) < _CALIBRATION_SHARE)
@@ -143,7 +144,13 @@ def fit_languages(
         trial = _kneser_ney(counts.where("NOT calibrates"), order, max_ngrams)
 
         held_out = rows.where(F.col("calibrates") & F.col("lang").isin(list(trial.models)))
-        guesses = store(held_out.select(trial.identify("text").alias("guess")))
+        both = held_out.select(
+            F.xxhash64("text").alias("digest"),
+            trial.identify("text").alias("trial"),
+            final.identify("text").alias("final"),
+        )
+        worse = "IF(final.cross_entropy > trial.cross_entropy, final, trial) AS guess"
+        guesses = store(store(both).dropDuplicates(["digest"]).selectExpr(worse))
         return _calibrated(final, guesses.select("guess.*").dropna(), false_rejection)
 
 

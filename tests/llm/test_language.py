@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from earshot.llm.language import drop_rejected, fit_languages
 from tests.llm.support import by_id, frame
@@ -112,3 +113,13 @@ def test_odd_rows(spark, models):
 def test_odd_training(spark, training, expected):
     guess = fit_languages(frame(spark, training, LABELLED)).identify("text")
     assert rows(frame(spark, [(1, "kari")]).select(guess["lang"], guess["score"])) == [expected]
+
+
+def test_a_much_copied_text_does_not_push_its_language_towards_rejection(spark, sample_dir):
+    documents = spark.read.parquet(f"{sample_dir}/documents.parquet").select("text", "lang")
+    spanish = documents.where("lang = 'es'")
+    calibrating = spanish.where(F.abs(F.xxhash64("text") / 2.0**63) < 0.1)
+    copied = calibrating.orderBy(F.length("text").desc()).first()
+    copies = spark.range(documents.count() // 2, numPartitions=2).select(*map(F.lit, copied))
+    guess = fit_languages(documents.union(copies)).identify("text")
+    assert abs(spanish.select(F.median(guess["excess"])).first()[0]) < 0.15
