@@ -30,6 +30,7 @@ from earshot.llm.frames import broadcast_if_small, one_row_per_id, store, stores
 from earshot.operators.skew import Sizing, attach, tiled
 
 _ROUNDING = 1e-9
+_SPARE_DRAWS = 64
 _PLACED = (
     "node long, copies long, vector array<double>, cell long, home long, in_core boolean,"
     " cells array<long>"
@@ -111,7 +112,9 @@ def fit_centres(vectors: DataFrame, search: CellSearch) -> np.ndarray:
     n_cells = max(1, min(math.isqrt(n_vectors), search.max_centre_bytes // (8 * length)))
     turn = F.abs(F.xxhash64(F.lit(search.seed), "digest") / 2.0**63) * n_vectors
     drawn = vectors.where(F.size("vector") == length).select("vector", turn.alias("turn"))
-    first = drawn.orderBy("turn").limit(n_cells).toArrow()
+    # Without the filter, every task would send its own first vectors to be compared in one place.
+    early = drawn.where(F.col("turn") <= 2 * n_cells + _SPARE_DRAWS)
+    first = early.orderBy("turn").limit(n_cells).toArrow()
     centres = _apart(to_matrix(first["vector"], length), search.threshold)
 
     n_sampled = n_cells * search.sample_per_cell
