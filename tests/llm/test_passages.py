@@ -123,9 +123,9 @@ def test_every_verbatim_repeat_is_covered_even_if_its_seeds_came_from_elsewhere(
 
 
 def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_scale):
-    writer = Writer()
-    passage = writer.words(60)
-    corpus = texts(writer.words(20) + passage + writer.words(20) for _ in range(2000))
+    # Among so many random neighbours of the passage some would be equal, and repeat along with it.
+    passage, own = Writer().words(60), [[f"d{i}w{j}" for j in range(40)] for i in range(2000)]
+    corpus = texts(words[:20] + passage + words[20:] for words in own)
     found = repeated_passages(frame(spark, enumerate(corpus)))
     assert rows(found) == [(doc_id, 0, 20, 80, 20, 80, 0) for doc_id in range(1, 2000)]
 
