@@ -39,6 +39,7 @@ class LeakSearch:
     An n-gram of ``seed_words`` is rare if at most ``rare_share`` of the documents have it. A
     passage is aligned if it has ``min_seeds``. So that an item is still found when it has leaked
     into very many documents, any ``min_words`` of it have that many seeds: their rarest n-grams.
+    So has an edited copy that keeps as many of the item's n-grams as those words hold, whichever.
     """
 
     seed_words: int = 3
@@ -166,15 +167,20 @@ def _rare_seeds(items: DataFrame, documents: DataFrame, search: LeakSearch) -> D
     frequencies = present.selectExpr("explode(seeds) AS seed").groupBy("seed").count()
     counted = attach(all_seeds, frequencies, "seed", "left").fillna(0, "count")
 
-    span = max(1, (search.min_words - search.seed_words + 1) // search.min_seeds)
+    n_grams = search.min_words - search.seed_words + 1
+    span = max(1, n_grams // search.min_seeds)
     in_item = Window.partitionBy("item")
     ahead, behind = (in_item.orderBy("place").rowsBetween(n, n + span - 1) for n in (0, 1 - span))
-    rarest = F.when(F.expr(f"place = 0 OR place + {span} <= n"), F.min("count").over(ahead))
+    occurring = F.expr("min(nullif(count, 0))").over(ahead)
+    rarest = F.when(F.expr(f"place = 0 OR place + {span} <= n"), occurring)
+    # What the edits of a widespread copy broke may still occur elsewhere, and is then the rarest.
+    commonness = F.row_number().over(in_item.orderBy(F.desc("count"), "place"))
     limit = F.greatest(F.max("rarest").over(behind), F.lit(search.rare_share * documents.count()))
     return (
         counted.withColumn("rarest", rarest)
         .withColumn("limit", limit)
-        .where("count <= limit")
+        .withColumn("commonness", commonness)
+        .where(f"count <= limit OR commonness > {n_grams - search.min_seeds}")
         .withColumn("n_needed", F.least(F.count("*").over(in_item), F.lit(search.min_seeds)))
         .where("count > 0")
         .select("item", "seed", "n_needed")

@@ -1,6 +1,7 @@
 """Seeded alignment against aligning every document with every item."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -65,6 +66,22 @@ def test_a_widely_leaked_item_is_found_but_a_common_phrase_is_no_leak(spark, at_
     assert rows(kept, "doc_id") == [(n,) for n in range(900) if n % 3]
 
 
+@pytest.mark.parametrize("n_verbatim", [0, 1])
+def test_an_edited_copy_in_a_third_of_all_rows_is_found(spark, n_verbatim):
+    writer = Writer()
+    item = writer.words(40)
+    # The item and this copy, with every fifth word changed, are made up for the test.
+    copy = [f"changed{at}" if at % 5 == 4 else word for at, word in enumerate(item)]
+    lists = [writer.words(40) if n % 3 else copy for n in range(90)] + [item] * n_verbatim
+    benchmark = frame(spark, enumerate(texts([item])), ITEMS)
+    found = benchmark_matches(frame(spark, enumerate(texts(lists))), benchmark)
+    assert rows(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "score") == [
+        (doc_id, score)
+        for doc_id, words in enumerate(lists)
+        if (score := local_score(item, words)) >= 26
+    ]
+
+
 def test_odd_rows(spark):
     item, long = "Which émigré wrote first?", " ".join(Writer().words(300_000))
     items = [(4, item), (3, item.upper()), (3, item), (5, None), (6, ""), (7, "wrote")]
