@@ -4,7 +4,7 @@ Minimizers of word k-mers are the seeds. Each occurrence of a seed is anchored t
 a passage in many documents costs one alignment for each, not one for each pair. A document's
 anchors are chained by source, and each chain is aligned word by word. Seeds can lead to several
 partial sources and past a whole one, so an exact check follows: any window of a passage's minimum
-length that is still uncovered and consists of shared seeds is compared with all others like it.
+length that consists of shared seeds and is no known verbatim copy is compared with all like it.
 
 Earlier means a lower ``doc_id``. Words are split at ASCII white space, with A-Z lower-cased. Null,
 empty and short texts have no passages. A row without an id is left as it is. Rows that share an id
@@ -341,7 +341,10 @@ def _stretches(
 def _verbatim_rest(
     stretches: DataFrame, aligned: DataFrame, words: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """The verbatim passages among the windows that no aligned passage covers."""
+    """The verbatim passages that lie within no aligned one.
+
+    The windows of an edited passage may be the first of their kind, so they stay in as sources.
+    """
 
     def windows(
         doc_id: int, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, spans: list | None
@@ -365,8 +368,14 @@ def _verbatim_rest(
         for start, end, source_id, source_start in _fewest_covering(found):
             yield doc_id, source_id, start, end, source_start, source_start + end - start, 0
 
-    rest = stretches.join(words, "doc_id").join(passages_by_document(aligned), "doc_id", "left")
-    return map_rows(_shared_seeds(map_rows(rest, windows, _SEEDS), search), runs, _PASSAGES)
+    copies = passages_by_document(aligned.where("edits = 0"))
+    rest = stretches.join(words, "doc_id").join(copies, "doc_id", "left")
+    return (
+        map_rows(_shared_seeds(map_rows(rest, windows, _SEEDS), search), runs, _PASSAGES)
+        .join(passages_by_document(aligned), "doc_id", "left")
+        .where("spans IS NULL OR NOT exists(spans, s -> s.start <= start AND s.end >= `end`)")
+        .drop("spans")
+    )
 
 
 def _fewest_covering(spans: list[tuple]) -> list[tuple]:

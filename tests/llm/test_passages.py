@@ -122,6 +122,14 @@ def test_every_verbatim_repeat_is_covered_even_if_its_seeds_came_from_elsewhere(
                 assert covered[doc_id][at : at + 30].all()
 
 
+def test_a_verbatim_repeat_of_an_edited_copy_is_found(spark):
+    writer = Writer()
+    passage = writer.words(120)
+    edited = passage[:45] + writer.words(15) + passage[45:90]
+    found = repeated_passages(frame(spark, enumerate(texts([passage, edited, edited[:54]]))))
+    assert rows(found) == [(1, 0, 0, 105, 0, 90, 15), (2, 1, 0, 54, 0, 54, 0)]
+
+
 def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_scale):
     # Among so many random neighbours of the passage some would be equal, and repeat along with it.
     passage, own = Writer().words(60), [[f"d{i}w{j}" for j in range(40)] for i in range(2000)]
