@@ -1,0 +1,114 @@
+"""Which occurrences of one seed have surroundings alike enough to be worth aligning."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+from earshot.llm.arrays import Lists, mix, offsets_of, opens_run, ranges
+from earshot.llm.words import ngrams
+
+_SOURCES_AT_ONCE = 64
+
+
+def alike_contexts(
+    contexts: Lists, centres: np.ndarray, asks: np.ndarray, n_bigrams: int, n_trigrams: int
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each context that ``asks``, with the earlier ones it may be an edited copy of, best first.
+
+    The seed lies at ``centres``. A pair must share ``n_bigrams`` and ``n_trigrams``, and one of
+    the trigrams must lie outside the verbatim run through the seed, since fewer than three words
+    never pay for an edit. So texts that have only a line in common are not aligned.
+    """
+    trigrams = ngrams(contexts, 3)
+    order = np.argsort(trigrams.values, kind="stable")
+    keys = trigrams.values[order]
+    if not len(keys) or np.count_nonzero(keys[1:] == keys[:-1]) < n_trigrams:
+        return
+
+    owners = trigrams.owners[order]
+    entries = np.flatnonzero(opens_run(keys, owners))
+    paths = np.add.reduceat(_paths(trigrams, centres)[order], entries)
+    times, keys, owners = np.diff(entries, append=len(keys)), keys[entries], owners[entries]
+    firsts = np.maximum.accumulate(np.where(opens_run(keys), np.arange(len(keys)), 0))
+    recurring = np.flatnonzero(firsts < np.arange(len(keys)))
+    recurring = recurring[np.argsort(owners[recurring], kind="stable")]
+    own = Lists(recurring, offsets_of(np.bincount(owners[recurring], minlength=len(contexts))))
+
+    n_paths = np.cumsum(opens_run(paths))
+    varies = n_paths > n_paths[firsts]
+    n_recurring, n_varying = (
+        np.bincount(owners[recurring], each[recurring], len(contexts)) for each in (times, varies)
+    )
+    bigrams = ngrams(contexts, 2)
+    for index in np.flatnonzero(asks & (n_recurring >= n_trigrams) & (n_varying > 0)).tolist():
+        mine = own[index]
+        n_earlier = mine - firsts[mine]
+        theirs, mine = ranges(firsts[mine], n_earlier), np.repeat(mine, n_earlier)
+        shared = np.bincount(owners[theirs], np.minimum(times[mine], times[theirs]))
+        others = np.unique(owners[theirs[paths[theirs] != paths[mine]]])
+        others = others[shared[others] >= n_trigrams]
+        if len(others):
+            shared = _n_shared(bigrams[index], bigrams.take(others))
+            best = np.argsort(-shared, kind="stable")
+            yield index, others[best[shared[best] >= n_bigrams]]
+
+
+def within_edits(
+    contexts: Lists, index: int, centre: int, others: np.ndarray, min_words: int, identity: float
+) -> Iterator[int]:
+    """Those ``others`` for which a lower bound on the edits allows a passage through ``centre``."""
+    own = contexts[index]
+    for at in range(0, len(others), _SOURCES_AT_ONCE):
+        some = others[at : at + _SOURCES_AT_ONCE]
+        some = some[_n_shared(own, contexts.take(some)) >= min_words * identity - 1e-9]
+        if not len(some):
+            continue
+        sources = contexts.take(some)
+        padded = np.zeros((len(some), sources.lengths.max()), dtype=own.dtype)
+        padded[sources.owners, sources.positions().values] = sources.values
+        ahead = _excess_edits(own[centre:], padded, identity)
+        back = _excess_edits(own[:centre][::-1], padded[:, ::-1], identity)
+        at_least = np.minimum.accumulate(ahead[::-1])[::-1]
+        missing = np.maximum(0, min_words - np.arange(len(back)))
+        fits = missing < len(ahead)
+        yield from some[(back[fits] + at_least[missing[fits]] < 0.01).any(axis=0)].tolist()
+
+
+def _excess_edits(words: np.ndarray, sources: np.ndarray, identity: float) -> np.ndarray:
+    """For each prefix of the words and each source, the fewest edits less those it is allowed.
+
+    A word that only the source has may lengthen the passage, and so costs just ``identity``.
+    An extension stops on three matched words, so only alignments that end in that way count.
+    """
+    skips = (identity * np.arange(sources.shape[1] + 1)).astype(np.float32)
+    row = np.zeros((len(sources), len(skips)), dtype=np.float32)
+    fewest = np.zeros((len(words) + 1, len(sources)))
+    matched = np.zeros(row.shape, dtype=np.int32)
+    for n_words, word in enumerate(words, 1):
+        same = sources == word
+        matched[:, 1:] = (matched[:, :-1] + 1) * same
+        row[:, 1:] = np.minimum(row[:, :-1] + ~same, row[:, 1:] + 1)
+        row[:, 0] = n_words
+        row = np.minimum.accumulate(row - skips, axis=1) + skips
+        fewest[n_words] = row.min(axis=1, where=matched >= min(3, n_words), initial=np.inf)
+    return fewest - (1 - identity) * np.arange(len(fewest))[:, None]
+
+
+def _n_shared(own: np.ndarray, others: Lists) -> np.ndarray:
+    """How many values each list has in common with ``own``, each as often as both have it."""
+    known, times = np.unique(own, return_counts=True)
+    places = np.searchsorted(known[:-1], others.values)
+    cells = (others.owners * len(known) + places)[known[places] == others.values]
+    counts = np.bincount(cells, minlength=len(others) * len(known))
+    return np.minimum(counts.reshape(len(others), -1), times).sum(axis=1)
+
+
+def _paths(trigrams: Lists, centres: np.ndarray) -> np.ndarray:
+    """For each trigram, a hash of the text between it and the seed."""
+    owners = trigrams.owners
+    seeds = (trigrams.offsets[:-1] + np.minimum(centres, trigrams.lengths - 1))[owners]
+    distances = (np.arange(len(owners)) - seeds).astype(np.uint64)
+    totals = np.cumsum(mix(trigrams.values + distances))
+    return totals - totals[seeds]

@@ -6,6 +6,9 @@ anchors are chained by source, and each chain is aligned word by word. Seeds can
 partial sources and past a whole one, so an exact check follows: any window of a passage's minimum
 length that consists of shared seeds and is no known verbatim copy is compared with all like it.
 
+Last, the text that is still uncovered is searched for edited copies. There every k-mer is a seed,
+one is enough, and any earlier occurrence of it with similar words around it may be the source.
+
 Earlier means a lower ``doc_id``. Words are split at ASCII white space, with A-Z lower-cased. Null,
 empty and short texts have no passages. A row without an id is left as it is. Rows that share an id
 are one document, with the greatest of their texts. Other columns are only carried along.
@@ -25,7 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.llm.alignment import Match, collinear_chains, extend
-from earshot.llm.arrays import Lists, offsets_of, opens_run
+from earshot.llm.arrays import Lists, mix, offsets_of, opens_run
+from earshot.llm.contexts import alike_contexts, within_edits
 from earshot.llm.frames import (
     broadcast_if_small,
     map_rows,
@@ -46,6 +50,10 @@ _CHAINS = "doc_id long, source_id long, chain array<struct<start int, source_sta
 _PASSAGES = (
     "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int"
 )
+_KMERS = "doc_id long, seed array<long>, position array<int>, before array<int>, asks array<byte>"
+
+# The occurrences of a seed are dealt into blocks of about this many. Any two blocks meet in a task.
+_BLOCK_CONTEXTS = 2048
 
 
 @dataclass(frozen=True)
@@ -70,6 +78,17 @@ class PassageSearch:
         if self.min_words < self.seed_words + self.window - 1:
             raise ValueError("A passage must be long enough to hold a window of seeds.")
 
+    @property
+    def flank(self) -> int:
+        """How many words on either side of its seeds an alignment is given."""
+        return 2 * self.min_words
+
+    def intact(self, n: int) -> int:
+        """How many ``n``-grams any passage shares with its source, as an edit breaks only ``n``."""
+        lengths = np.arange(self.min_words, 2 * self.min_words)
+        edits = np.floor(lengths * (1 - self.min_identity) + 1e-9)
+        return int((lengths - n + 1 - n * edits).min())
+
 
 class _Passage(NamedTuple):
     start: int
@@ -107,7 +126,8 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     words = store(map_texts(with_ids(texts, involved), _word_hashes, _WORDS))
 
     aligned = store(_align_chains(chains, words, search))
-    return aligned.union(_verbatim_rest(stretches, aligned, words, search))
+    found = aligned.union(store(_verbatim_rest(stretches, aligned, words, search)))
+    return found.union(_edited_rest(texts, found, search))
 
 
 def passages_by_document(passages: DataFrame) -> DataFrame:
@@ -264,7 +284,7 @@ def _chains(
 
 def _align_chains(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
     """Give each chain the words around it in both texts, and no others, and align them."""
-    flank = 2 * search.min_words
+    flank = search.flank
     for owner, start, side in ("source_id", "source_start", "source"), ("doc_id", "start", "own"):
         first = f"greatest(0, chain[0].{start} - {flank})"
         end = f"element_at(chain, -1).{start} + element_at(chain, -1).span + {flank}"
@@ -378,6 +398,162 @@ def _verbatim_rest(
     )
 
 
+def _edited_rest(texts: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The edited passages through the k-mers that those already ``found`` leave uncovered."""
+    k = search.seed_words
+    places = _open_seeds(texts, found, k, search)
+    words = map_texts(with_ids(texts, places.select("doc_id")), _word_hashes, _WORDS)
+    first = f"greatest(0, position - {search.flank})"
+    context = f"slice(words, {first} + 1, position + {k + search.flank} - {first}) AS words"
+    tiles = (
+        places.join(words, "doc_id")
+        .selectExpr("doc_id", "words", "inline(places)")
+        .selectExpr(
+            "seed",
+            "n_blocks",
+            "pmod(xxhash64(doc_id, position), n_blocks) AS block",
+            f"struct(doc_id, position, before, asks, {context}) AS member",
+        )
+        .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
+        .where("other != block OR n_blocks = 1")
+        .groupBy("seed", F.least("block", "other"), F.greatest("block", "other"))
+        .agg(F.expr("sort_array(collect_list(member)) AS members"))
+        .selectExpr(
+            *(f"members.{name}" for name in ("doc_id", "position", "before", "asks")),
+            "transform(members, member -> size(member.words)) AS lengths",
+            "flatten(members.words) AS words",
+        )
+    )
+    align = partial(_align_tile, k=k, least=(search.intact(2), search.intact(3)), search=search)
+
+    def fewest(doc_id: int, passages: list[dict]) -> Iterator[tuple]:
+        spans = sorted((tuple(p.values()) for p in passages), key=lambda s: (s[0], -s[1], s[2:]))
+        for start, end, edits, source_id, *in_source in _fewest_covering(spans):
+            yield doc_id, source_id, start, end, *in_source, edits
+
+    passage = F.struct("start", "end", "edits", "source_id", "source_start", "source_end")
+    by_document = map_rows(tiles, align, _PASSAGES).groupBy("doc_id")
+    return map_rows(by_document.agg(F.collect_set(passage).alias("passages")), fewest, _PASSAGES)
+
+
+@stores_result
+def _open_seeds(texts: DataFrame, found: DataFrame, k: int, search: PassageSearch) -> DataFrame:
+    """Each document's ``places`` of the k-mers with which uncovered text starts to repeat other.
+
+    An uncovered occurrence ``asks`` for a source. Two occurrences with the same word ``before``
+    them also meet one word earlier, so a k-mer that always follows the same word is left out.
+    """
+
+    def kmers(batch: pa.RecordBatch) -> dict:
+        words = Words.between_spaces(batch["text"]).hashes()
+        seeds = ngrams(words, k)
+        positions, owners = seeds.positions(), seeds.owners
+        asks, needed = (seeds.holding(np.ones(len(owners), dtype=bool)) for _ in range(2))
+        for row, spans in enumerate(batch["spans"].to_pylist()):
+            for start, end, edits in map(dict.values, spans or ()):
+                asks[row][start : end - k + 1] = False
+                if not edits:
+                    # Away from the ends of a verbatim copy, its source offers the same context.
+                    last = end - k + 1 - (search.flank if end < len(words[row]) else 0)
+                    needed[row][start + (search.flank if start else 0) : max(0, last)] = False
+        before = words.values[words.offsets[owners] + positions.values - 1]
+        opens = (positions.values == 0) | (asks.values & ~np.roll(asks.values, 1))
+        ids = batch["doc_id"].to_numpy()[owners[opens]].view(np.uint64)
+        before[opens] = mix(mix(ids) + positions.values[opens].astype(np.uint64))
+        # A passage that reaches into a run of one word holds one of its ends or a regular place.
+        same = seeds.values == np.roll(seeds.values, 1)
+        regular = positions.values % (search.min_words - k + 1) == 0
+        needed.values[same & np.roll(same & ~opens, -1) & ~opens & ~regular] = False
+        columns = {
+            "seed": seeds,
+            "position": positions,
+            "before": seeds.holding(before.astype(np.int32)),
+            "asks": seeds.holding(asks.values.view(np.int8)),
+        }
+        lists = {name: each.where(needed.values).to_arrow() for name, each in columns.items()}
+        return {"doc_id": batch["doc_id"], **lists}
+
+    spans = F.expr("collect_list(struct(start, end, edits)) AS spans")
+    known = broadcast_if_small(store(found.groupBy("doc_id").agg(spans)), 64 + 40 * F.size("spans"))
+    occurrences = map_texts(texts.join(known, "doc_id", "left"), kmers, _KMERS).selectExpr(
+        "doc_id", "inline(arrays_zip(seed, position, before, asks))"
+    )
+    order = "<=" if search.within_documents else "<"
+    is_open = f"min(doc_id) {order} max(IF(asks = 1, doc_id, NULL)) AND min(before) < max(before)"
+    seeds = store(
+        # Most k-mers occur once, so adding them up before the shuffle would save nothing.
+        occurrences.repartition("seed")
+        .groupBy("seed")
+        .agg(F.expr(f"IF({is_open}, ceil(count(*) / {_BLOCK_CONTEXTS}), 0) AS n_blocks"))
+        .where("n_blocks > 0")
+    )
+    return (
+        occurrences.join(broadcast_if_small(seeds), "seed")
+        .groupBy("doc_id")
+        .agg(F.expr("collect_list(struct(seed, n_blocks, position, before, asks)) AS places"))
+    )
+
+
+def _align_tile(
+    doc_ids: np.ndarray,
+    positions: np.ndarray,
+    before: np.ndarray,
+    asks: np.ndarray,
+    lengths: np.ndarray,
+    words: np.ndarray,
+    k: int,
+    least: tuple[int, int],
+    search: PassageSearch,
+) -> Iterator[tuple]:
+    """Try the sources of each occurrence of a seed until none is left that matches further."""
+    contexts = Lists(words.view(np.uint32), offsets_of(lengths))
+    centres = np.minimum(positions, search.flank)
+    offsets = (positions - centres).tolist()
+    for own, others in alike_contexts(contexts, centres, asks > 0, *least):
+        far_back = positions[others] <= positions[own] - search.min_words
+        earlier = (doc_ids[others] < doc_ids[own]) | (search.within_documents & far_back)
+        covered = contexts[own][:0]
+        others = others[earlier & (before[others] != before[own])]
+        limits = search.min_words, search.min_identity
+        for other in within_edits(contexts, own, int(centres[own]), others, *limits):
+            if not np.array_equal(contexts[other][centres[other] :][: len(covered)], covered):
+                continue
+            seed = Match(int(centres[own]), int(centres[other]), 1)
+            sides = offsets[other], contexts[other], offsets[own], contexts[own]
+            ids = int(doc_ids[own]), int(doc_ids[other])
+            if passage := _passage_through(seed, k, ids, *sides, search):
+                yield passage
+                end = passage[3] - offsets[own]
+                if end == lengths[own]:
+                    break
+                covered = contexts[own][centres[own] : end + 1]
+
+
+def _passage_through(
+    seed: Match,
+    k: int,
+    ids: tuple[int, int],
+    source_offset: int,
+    source: np.ndarray,
+    offset: int,
+    own: np.ndarray,
+    search: PassageSearch,
+) -> tuple | None:
+    """The passage that holds a seed, from a chain of the k-mers around it or else from it alone."""
+    kmers = ngrams(Lists(np.concatenate([own, source]), offsets_of([len(own), len(source)])), k)
+    at, source_at = np.nonzero(kmers[0][:, None] == kmers[1])
+    anchors = at + offset, np.full(len(at), ids[1]), source_at + source_offset
+    matches = _matches(ids[0], anchors, 1, search)[ids[1]]
+    seed = Match(seed.start + offset, seed.source_start + source_offset, 1)
+    for chain in (*collinear_chains(matches, k - 1, search.gap_cost), [seed]):
+        if chain[0].start <= seed.start < chain[-1].start + chain[-1].span:
+            links = [match._asdict() for match in chain]
+            for passage in _align_chain(*ids, links, source_offset, source, offset, own, search):
+                if passage[2] <= seed.start <= passage[3] - k:
+                    return passage
+    return None
+
+
 def _fewest_covering(spans: list[tuple]) -> list[tuple]:
     """Of sorted spans, each a start and an end first, as few as cover the same words.
 

@@ -130,6 +130,17 @@ def test_a_verbatim_repeat_of_an_edited_copy_is_found(spark):
     assert rows(found) == [(1, 0, 0, 105, 0, 90, 15), (2, 1, 0, 54, 0, 54, 0)]
 
 
+@pytest.mark.parametrize("block", [3, 2048])
+def test_an_edited_copy_is_found_though_its_parts_came_earlier(spark, monkeypatch, block):
+    monkeypatch.setattr("earshot.llm.passages._BLOCK_CONTEXTS", block)
+    writer = Writer()
+    new, passage = writer.words, writer.words(60)
+    lists = [new(9) + half + new(9) for half in (passage[:30], passage[30:]) * 5]
+    lists += [passage, passage[:30] + new(1) + passage[31:]]
+    found = repeated_passages(frame(spark, enumerate(texts(lists))))
+    assert rows(found) == [(11, 10, 0, 60, 0, 60, 1)]
+
+
 def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_scale):
     # Among so many random neighbours of the passage some would be equal, and repeat along with it.
     passage, own = Writer().words(60), [[f"d{i}w{j}" for j in range(40)] for i in range(2000)]
