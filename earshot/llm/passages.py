@@ -8,6 +8,7 @@ length that consists of shared seeds and is no known verbatim copy is compared w
 
 Last, the text that is still uncovered is searched for edited copies. There every k-mer is a seed,
 one is enough, and any earlier occurrence of it with similar words around it may be the source.
+These k-mers are so short that the edits which a passage may have cannot break them all.
 
 Earlier means a lower ``doc_id``. Words are split at ASCII white space, with A-Z lower-cased. Null,
 empty and short texts have no passages. A row without an id is left as it is. Rows that share an id
@@ -89,6 +90,11 @@ class PassageSearch:
         edits = np.floor(lengths * (1 - self.min_identity) + 1e-9)
         return int((lengths - n + 1 - n * edits).min())
 
+    @property
+    def sure_seed_words(self) -> int:
+        """The longest run of words that every passage keeps, wherever its edits fall."""
+        return max((n for n in range(1, self.min_words + 1) if self.intact(n) > 0), default=1)
+
 
 class _Passage(NamedTuple):
     start: int
@@ -400,7 +406,7 @@ def _verbatim_rest(
 
 def _edited_rest(texts: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
     """The edited passages through the k-mers that those already ``found`` leave uncovered."""
-    k = search.seed_words
+    k = search.sure_seed_words
     places = _open_seeds(texts, found, k, search)
     words = map_texts(with_ids(texts, places.select("doc_id")), _word_hashes, _WORDS)
     first = f"greatest(0, position - {search.flank})"

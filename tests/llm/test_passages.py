@@ -141,6 +141,36 @@ def test_an_edited_copy_is_found_though_its_parts_came_earlier(spark, monkeypatc
     assert rows(found) == [(11, 10, 0, 60, 0, 60, 1)]
 
 
+def extends_to_a_passage(own, source):
+    """The words from which aligning with an equal one gives 50 words at 80% identity."""
+    for at, source_at in np.argwhere(np.array(own)[:, None] == np.array(source)).tolist():
+        ahead = extend(own, source, at, source_at, len(own))
+        back = extend(own[:at][::-1], source[:source_at][::-1], 0, 0, at)
+        n_own, n_source, edits = np.add(ahead, back)
+        if n_own >= 50 and 5 * edits <= max(n_own, n_source):
+            yield at
+
+
+def test_heavily_edited_copies_are_found_as_by_extending_every_seed(spark, at_scale):
+    writer, lists, expected = Writer(), [], set()
+    shapes = [(60, 6), (60, 9), (60, 12), (100, 20)] * 25
+    cases = [(size, writer.random.choice(size, n, replace=False)) for size, n in shapes]
+    for size, changed in [(54, range(4, 54, 5)), *cases]:
+        source = writer.words(size)
+        # Made up for the test: a copy with other words at the chosen places.
+        copy = [writer.words(1)[0] if at in changed else word for at, word in enumerate(source)]
+        starts = [at for at in extends_to_a_passage(copy, source) if at + 4 <= size]
+        if any(copy[at : at + 4] == source[at : at + 4] for at in starts):
+            expected.add((len(lists) + 1, len(lists)))
+        lists += [source, copy]
+
+    found = repeated_passages(frame(spark, enumerate(texts(lists)))).collect()
+    assert (1, 0) in expected and expected <= {passage[:2] for passage in found}
+    for doc_id, source_id, start, end, source_start, source_end, edits in found:
+        own, source = lists[doc_id][start:end], lists[source_id][source_start:source_end]
+        assert len(own) >= 50 and edit_distance(own, source) <= edits <= len(own) / 5
+
+
 def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_scale):
     # Among so many random neighbours of the passage some would be equal, and repeat along with it.
     passage, own = Writer().words(60), [[f"d{i}w{j}" for j in range(40)] for i in range(2000)]
