@@ -27,6 +27,10 @@ NEIGHBORS = 200
 TRACK_NEIGHBORS = 20
 LIST_LENGTH = 5
 
+# Approximate neighbours hold this share of the true ones of about this many random listeners.
+RECALL = 0.9
+TRIALS = 400
+
 # A history is summed up as this many words of 64 bits, with one bit set for each of its tracks.
 _SUMMARY_WORDS = 4
 
@@ -55,14 +59,42 @@ def top_neighbors(
 
 
 def approx_neighbors(
-    matrix: SparseMatrix, k: int = NEIGHBORS, min_common: int = MIN_COMMON, group_size: int = 64
+    matrix: SparseMatrix,
+    k: int = NEIGHBORS,
+    min_common: int = MIN_COMMON,
+    group_size: int = 64,
+    recall: float = RECALL,
+    n_trials: int = TRIALS,
 ) -> DataFrame:
     """Most of `top_neighbors`, from comparing listeners only within small groups of each audience.
 
-    A larger ``group_size`` finds more of the true neighbours and costs in proportion.
+    Larger groups find more of the true neighbours and cost in proportion. From ``group_size`` on,
+    they are doubled until they hold the share ``recall`` of the exact neighbours of ``n_trials``
+    random listeners. That always ends, since groups as large as the audiences hold every pair.
     """
+    if not 0 <= recall <= 1 or min(group_size, n_trials) < 1:
+        raise ValueError("recall must be from 0 to 1, and group_size and n_trials positive")
+    key, true = matrix.rows.key, _trial_pairs(matrix, k, min_common, n_trials)
+    n_wanted = recall * true.count()
+
+    def suffice(candidates: DataFrame) -> bool:
+        return candidates.join(true, true.columns).count() >= n_wanted
+
+    return nearest(symmetrize(likely_pairs(matrix, min_common, group_size, suffice), key), k, key)
+
+
+def _trial_pairs(matrix: SparseMatrix, k: int, min_common: int, n_trials: int) -> DataFrame:
+    """The exact neighbours of about ``n_trials`` listeners, or more to get as many pairs."""
     key = matrix.rows.key
-    return nearest(symmetrize(likely_pairs(matrix, min_common, group_size), key), k, key)
+    eligible = materialize(matrix.cells.groupBy(key).count().where(f"count >= {min_common}"))
+    share = n_trials / max(1, eligible.count())
+    pair = f"least({key}, neighbor_id) AS user_a", f"greatest({key}, neighbor_id) AS user_b"
+    while True:
+        trials = eligible.where(F.abs(F.xxhash64(key) / 2.0**63) <= share)
+        true = materialize(top_neighbors(matrix, k, min_common, only=trials).selectExpr(*pair))
+        if share >= 1 or true.count() >= n_trials:
+            return true
+        share *= 4
 
 
 def track_neighbors(

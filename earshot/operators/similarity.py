@@ -14,6 +14,8 @@ partners by their combinations; see `Hits`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -53,12 +55,20 @@ def similar_pairs(
     return _compare(matrix, own, is_wanted, min_common).drop("n_marked")
 
 
-def likely_pairs(matrix: SparseMatrix, min_common: int, group_size: int) -> DataFrame:
-    """Most rows of `similar_pairs`, in time linear in the ratings: those of `nearby_pairs`.
+def likely_pairs(
+    matrix: SparseMatrix,
+    min_common: int,
+    group_size: int,
+    suffice: Callable[[DataFrame], bool] | None = None,
+) -> DataFrame:
+    """The rows of `similar_pairs` among `nearby_pairs`, at a cost of ratings times group size.
 
-    The values returned are exact.
+    The groups are doubled until the candidate pairs ``suffice``. The values returned are exact.
     """
     candidates = materialize(nearby_pairs(matrix, min_common, group_size))
+    while suffice and not suffice(candidates):
+        group_size *= 2
+        candidates = materialize(nearby_pairs(matrix, min_common, group_size))
     common = _common_tracks(matrix, candidates).selectExpr(
         *_PAIR, "double(rating_a) rating_a", "double(rating_b) rating_b", "false AS marked"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from earshot.operators import candidates, voting
 from earshot.operators.candidates import Hits, count_steps, nearby_pairs
 from earshot.operators.evaluation import blend_weights, holdout_rmse, knn_sweep
-from earshot.operators.knn import knn_predict, knn_recommend, top_neighbors
+from earshot.operators.knn import approx_neighbors, knn_predict, knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.similarity import likely_pairs, similar_pairs, touched_pairs
 from earshot.queries import evaluation, factors_sql, neighbors, neighbors_sql
@@ -165,6 +165,14 @@ def test_approximate_pairs_among_listeners_of_nothing_but_hits(mainstream):
     assert found <= set(true) and len(found) >= 0.8 * len(true)
 
 
+def test_groups_too_small_for_the_audiences_grow_until_most_neighbours_are_found(spark):
+    rated = np.random.default_rng(8).permuted(np.tile(np.arange(20) < 11, (1500, 1)), axis=1)
+    matrix = as_matrix(spark, rated.astype(int), rated)
+    true = {(a, b) for a, b in np.argwhere(rated.astype(int) @ rated.T >= 10) if a != b}
+    found = set(rows(approx_neighbors(matrix, group_size=8), "user_id", "neighbor_id"))
+    assert found <= true and len(found) >= 0.85 * len(true)
+
+
 def test_approximate_neighbours_hold_most_true_ones_whatever_the_plan(spark, sample_dir):
     true = sql_result(neighbors_sql.USER_NEIGHBORS, sample_dir).to_pandas()
     found = neighbors.approx_top_neighbors(spark, sample_dir).toArrow()
