@@ -44,6 +44,13 @@ def concatenated(texts: pa.Array, ending: bytes = b"") -> tuple[bytes, np.ndarra
     return joined.buffers()[2][: offsets[-1]].to_pybytes(), offsets
 
 
+def code_points(texts: pa.Array) -> Lists:
+    """The characters of each text as numbers."""
+    data = concatenated(texts)[0].decode().encode("utf-32-le")
+    lengths = pc.utf8_length(texts).fill_null(0).to_numpy()
+    return Lists(np.frombuffer(data, "<u4"), offsets_of(lengths))
+
+
 @dataclass(frozen=True)
 class Words:
     """Where the words of some texts lie in ``data``."""
