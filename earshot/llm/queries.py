@@ -19,6 +19,7 @@ from earshot.llm.jaccard import JaccardJoin, near_duplicate_groups
 from earshot.llm.language import fit_languages
 from earshot.llm.packing import cut_into_pieces, pack_pieces
 from earshot.llm.passages import passage_report, repeated_passages
+from earshot.llm.personal_data import KINDS, fit_tagger, personal_data
 from earshot.llm.pitman_yor import fit_pitman_yor, score_documents
 from earshot.llm.token_counts import count_tokens
 from earshot.llm.tokenizer import TokenizerFile
@@ -143,3 +144,25 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         warc.field(F.col("header"), "WARC-Type").alias("record_type"),
         warc.field(F.col("header"), REFERS_TO_PAGE_FIELD).cast("long").alias("refers_to"),
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data, by the patterns and by a tagger that learns from them.
+
+    The counts and ``base_sha256`` cover what the patterns find, and ``spans`` lists everything.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    tagger = fit_tagger(documents.select("text", personal_data("text").alias("spans")))
+    found = store(documents.select("doc_id", personal_data("text", tagger).alias("spans")))
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+
+    return found.withColumn("base", F.expr("filter(spans, s -> NOT s.learned)")).selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in KINDS),
+        f"sha2({listed('base')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+        "bigint(size(spans) - size(base)) AS n_learned",
+        "size(spans) > 0 AS has_personal_data",
+    )

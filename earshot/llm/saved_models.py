@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from earshot.llm.frames import while_storing
 from earshot.llm.language import CharacterModel, LanguageModels
 from earshot.llm.pitman_yor import Parameters, ParentSample, PitmanYorModel
+from earshot.llm.tagger import Tagger, Weights
 from earshot.llm.toxicity import FactorizationMachine
 from earshot.runtime import small_frame
 from earshot.sources.versions import add_version, publish_record, read_record
@@ -73,6 +74,17 @@ def load_languages(spark: SparkSession, path: str) -> LanguageModels:
     return LanguageModels(models=models, **values)
 
 
+def save_tagger(spark: SparkSession, tagger: Tagger, path: str) -> None:
+    """Save a tagger of personal data."""
+    _save(path, "tagger", _to_chunks(spark, tagger.weights._asdict()), {"kinds": tagger.kinds})
+
+
+def load_tagger(spark: SparkSession, path: str) -> Tagger:
+    """The tagger that `save_tagger` last saved at ``path``."""
+    chunks, values = _load(spark, path, "tagger")
+    return Tagger(tuple(values["kinds"]), Weights(**_from_chunks(chunks)))
+
+
 def _save(path: str, kind: str, table: DataFrame, values: Mapping[str, object]) -> None:
     spark = table.sparkSession
     with while_storing(spark):
