@@ -2,114 +2,18 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from dataclasses import dataclass, replace
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.numbering import number_rows
-from earshot.operators.ranking import first_n
-from earshot.operators.skew import attach, keep_matching, tiled
+from earshot.operators.skew import attach
 from earshot.runtime import materialize
 
-# A listener with this many hits more than a pair must share has too many combinations of them.
-_TOO_MANY_SPARE = 32
-
 _MIN_HASHES = 16
 _SORT_DEPTH = 4
 
 
-@dataclass(frozen=True)
-class Hits:
-    """Each listener's hot tracks, and the cheapest exact way to find who shares enough of them.
-
-    ``lists`` holds a listener's most widely heard ``hits``, the rarest first. Two listeners
-    with ``min_common`` hits in common share a combination of ``width`` among their rarer ones, and
-    far fewer people share a combination than a track. Listeners with at most ``most`` hits are
-    matched in that way. The others have too many combinations, and walk audiences instead.
-    """
-
-    matrix: SparseMatrix
-    min_common: int
-    lists: DataFrame
-    most: int
-    width: int
-
-    @classmethod
-    def of(cls, matrix: SparseMatrix, min_common: int) -> Hits:
-        """List the hits of a matrix that has hot columns, and choose the method by cost."""
-        user, track = matrix.rows.key, matrix.columns.key
-        on_hits = matrix.cells.select(user, track).join(matrix.columns.hot.counts, track)
-        ranked = first_n(on_hits, user, min_common + _TOO_MANY_SPARE, F.desc("n_rows"), track)
-        lists = materialize(
-            ranked.groupBy(user).agg(
-                F.expr(f"sort_array(collect_list(struct(rank, {track})), false).{track} AS hits"),
-                F.expr(f"sum(IF(rank >= {min_common}, n_rows, 0)) AS n_walked"),
-            )
-        )
-        return cls(matrix, min_common, lists, *_cheapest(lists, min_common))
-
-    def set_aside(self) -> DataFrame:
-        """The cells that are not walked, each with its listener's number ``n_set_aside`` of them.
-
-        Someone who walks sets aside one hit fewer than a pair must share, and so misses no partner.
-        """
-        return self._most_heard(f"IF(size(hits) <= {self.most}, size(hits), {self.min_common - 1})")
-
-    def split_most_heard(self) -> tuple[SparseMatrix, DataFrame]:
-        """The matrix of the cells that a walk must reach, and the rest with their ``n_set_aside``.
-
-        A listener's ``min_common - 1`` most widely heard hits are never the rarest track that they
-        share with a partner. So anyone with no more hits than that is in no hit's audience at all.
-        """
-        keys = [self.matrix.rows.key, self.matrix.columns.key]
-        hidden = self._most_heard(f"least(size(hits), {self.min_common - 1})")
-        cells = materialize(self.matrix.cells.join(hidden, keys, "left"))
-        reachable = cells.where("n_set_aside IS NULL").drop("n_set_aside")
-        return replace(self.matrix, cells=reachable), cells.where("n_set_aside IS NOT NULL")
-
-    def _most_heard(self, n: str) -> DataFrame:
-        return self.lists.selectExpr(
-            self.matrix.rows.key,
-            f"explode(slice(hits, size(hits) - {n} + 1, {n})) AS {self.matrix.columns.key}",
-            f"{n} AS n_set_aside",
-        )
-
-    def pairs(self, listeners: DataFrame, is_wanted: Column) -> DataFrame | None:
-        """For each of the ``listeners`` who does not walk, all who may share enough hits with them.
-
-        A pair of ``user_a`` and ``user_b`` may come more than once. None means that all walk.
-        """
-        if self.most < self.min_common:
-            return None
-        user, track = self.matrix.rows.key, self.matrix.columns.key
-        combining = self.lists.where(F.size("hits").between(self.min_common, self.most))
-        walkers = self.lists.where(F.size("hits") > self.most).select(user)
-        walked = (
-            keep_matching(self.matrix.cells, walkers)
-            .join(self.matrix.columns.hot.counts, track, "left_semi")
-            .join(self.set_aside(), [user, track], "left_anti")
-        )
-        own = keep_matching(combining, listeners)
-        askers = self._combinations(own, self.width, 0).union(self._combinations(own, 1, 1))
-        others = self._combinations(combining, self.width, 0).union(
-            walked.selectExpr(user, f"xxhash64(1L, {track})")
-        )
-        return _meet(self.matrix, materialize(askers), materialize(others)).where(is_wanted)
-
-    def _combinations(self, lists: DataFrame, width: int, seed: int) -> DataFrame:
-        """A ``signature`` for each choice of hits that could be the rarest that a pair shares."""
-        rows = lists.selectExpr("*", f"{seed}L AS signature", "-1 AS place")
-        for taken in range(width):
-            last = f"size(hits) - {self.min_common - taken}"
-            rows = rows.withColumn("place", F.expr(f"explode(sequence(place + 1, {last}))"))
-            rows = rows.withColumn("signature", F.expr("xxhash64(signature, hits[place])"))
-        return rows.select(self.matrix.rows.key, "signature")
-
-
 def count_steps(walked: DataFrame, matrix: SparseMatrix) -> float:
     """How many cells of the matrix the ``walked`` cells meet on their tracks, all told."""
     track = matrix.columns.key
@@ -118,62 +22,34 @@ def count_steps(walked: DataFrame, matrix: SparseMatrix) -> float:
     return sizes.selectExpr("coalesce(sum(double(n_walkers) * n_met), 0)").first()[0]
 
 
-def _cheapest(lists: DataFrame, min_common: int) -> tuple[int, int]:
-    """Up to how many hits listeners should combine them, and how many at a time.
+def nearby_pairs(
+    matrix: SparseMatrix, min_common: int, group_size: int, seed: int = 0
+) -> DataFrame:
+    """The pairs ``user_a < user_b`` who are in the same group of listeners for two tracks or more.
 
-    A combination costs a row, and a lookup of all hits for each partner that it turns up. Partners
-    are estimated from how many listeners have the same rarest hits.
+    Every audience is sorted by some MinHashes of its members' histories, other ones for each track
+    and ``seed``, which puts listeners of like taste next to each other. It is then cut into groups
+    of at most ``group_size``. So a rating meets fewer than that many others, however popular its
+    track is. Listeners of the same tracks are sorted by MinHashes of their ratings.
     """
-    eligible = lists.where(F.size("hits").between(min_common, min_common + _TOO_MANY_SPARE - 1))
-    firsts = eligible.withColumn("width", F.expr(f"explode(sequence(1, {min_common}))")).selectExpr(
-        "width", "size(hits) AS n_hits", "n_walked", "xxhash64(slice(hits, 1, width)) AS signature"
-    )
-    figures = (
-        attach(firsts, firsts.groupBy("signature").count(), "signature")
-        .groupBy("width", "n_hits")
-        .agg(F.count("*"), F.expr("sum(count - 1D)"), F.expr("sum(double(n_walked))"))
-    )
-    best, saved = (0.0, min_common - 1, 1), defaultdict(float)
-    for width, n_hits, n_listeners, n_alike, n_walked in sorted(figures.collect()):
-        each = math.comb(n_hits - min_common + width, width)
-        saved[width] += n_walked - each * (n_listeners + each * n_alike * n_hits)
-        best = max(best, (saved[width], n_hits, width))
-    return best[1:]
-
+    user, track, first = matrix.rows.key, matrix.columns.key, seed * _MIN_HASHES
 
-def _meet(matrix: SparseMatrix, askers: DataFrame, others: DataFrame) -> DataFrame:
-    """Join listeners on their signatures, in tiles, with tasks for the counted number of pairs."""
-    sizing, sides = matrix.sizing, [rows.toDF("user", "signature") for rows in (askers, others)]
-    left, right = (rows.groupBy("signature").count() for rows in sides)
-    sizes = left.toDF("signature", "n_left").join(right.toDF("signature", "n_right"), "signature")
-    sizes = materialize(sizes)
-    (n_pairs,) = sizes.selectExpr("coalesce(sum(double(n_left) * n_right), 0)").first()
+    def sketch(length: int, *columns: str) -> Column:
+        return F.array(*(F.min(F.xxhash64(F.lit(first + n), *columns)) for n in range(length)))
 
-    tile = ["signature", "tile_row", "tile_column"]
-    tiles = tiled(*(rows.join(sizes, "signature") for rows in sides), "user", sizing.lane_rows)
-    left, right = (
-        rows.withColumnRenamed("user", name).repartition(sizing.tasks(n_pairs), *tile)
-        for rows, name in zip(tiles, ("user_a", "user_b"))
+    sketches = matrix.cells.groupBy(user).agg(
+        sketch(_MIN_HASHES, track).alias("sketch"),
+        sketch(_SORT_DEPTH, track, matrix.value).alias("ratings"),
+        F.count("*").alias("n"),
     )
-    return left.join(right, tile).select("user_a", "user_b")
-
-
-def nearby_pairs(matrix: SparseMatrix, min_common: int, group_size: int) -> DataFrame:
-    """The pairs ``user_a < user_b`` who are in the same group of listeners for two tracks or more.
-
-    Every audience is sorted by some MinHashes of its members' histories, other ones for each track,
-    which puts listeners of like taste next to each other. It is then cut into groups of at most
-    ``group_size``. So a rating meets fewer than that many others, however popular its track is.
-    """
-    user, track = matrix.rows.key, matrix.columns.key
-    sketch = F.array(*(F.min(F.xxhash64(F.lit(seed), track)) for seed in range(_MIN_HASHES)))
-    sketches = matrix.cells.groupBy(user).agg(sketch.alias("sketch"), F.count("*").alias("n"))
     sketches = matrix.broadcast_if_small(sketches.where(f"n >= {min_common}"))
-    keys = {
-        f"key_{depth}": F.expr(f"sketch[int(pmod(xxhash64({depth}, {track}), {_MIN_HASHES}))]")
+    keys = (
+        f"sketch[int(pmod(xxhash64({first + depth}, {track}), {_MIN_HASHES}))] AS key_{depth}"
         for depth in range(_SORT_DEPTH)
-    }
-    keyed = attach(matrix.cells, sketches, user).withColumns(keys).select(track, *keys, user)
+    )
+    keyed = attach(matrix.cells, sketches, user).selectExpr(
+        track, *keys, "ratings", f"xxhash64({seed}, {user}) AS turn", user
+    )
     return (
         number_rows(keyed, keyed.columns, "place", store=materialize)
         .groupBy(track, F.expr(f"place DIV {group_size}"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -18,11 +19,21 @@ from earshot.operators.plays import (
 )
 from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, user_means
-from earshot.operators.similarity import MIN_COMMON, likely_pairs, similar_pairs, symmetrize
+from earshot.operators.similarity import (
+    MIN_COMMON,
+    PAIR,
+    both_ways,
+    keep_nearest,
+    likely_pairs,
+    nearest_pairs,
+)
 from earshot.operators.skew import attach
+from earshot.operators.twins import Twins
 from earshot.operators.voting import Rule, Turnout, tally
 from earshot.runtime import materialize
 
+log = logging.getLogger(__name__)
+
 NEIGHBORS = 200
 TRACK_NEIGHBORS = 20
 LIST_LENGTH = 5
@@ -31,16 +42,15 @@ LIST_LENGTH = 5
 RECALL = 0.9
 TRIALS = 400
 
+# The trials are at most this share of the listeners, and are trusted alone from this many pairs.
+_TRIAL_SHARE = 0.1
+_TELLING_PAIRS = 100
+_MAX_PASSES = 16
+
 # A history is summed up as this many words of 64 bits, with one bit set for each of its tracks.
 _SUMMARY_WORDS = 4
 
 
-def nearest(edges: DataFrame, k: int = NEIGHBORS, key: str = "user_id") -> DataFrame:
-    """Keep the ``k`` most similar neighbours of each ``key`` among directed edges."""
-    ranked = top_n(edges, key, k, score="similarity", tie="neighbor_id")
-    return ranked.select(key, "rank", "neighbor_id", "similarity", "n_common")
-
-
 def top_neighbors(
     matrix: SparseMatrix,
     k: int = NEIGHBORS,
@@ -51,11 +61,18 @@ def top_neighbors(
 
     ``only`` limits whose neighbours are wanted; they are still drawn from everyone.
     """
-    key = matrix.rows.key
-    pairs = similar_pairs(matrix, min_common, only)
-    if only is None:
-        return nearest(symmetrize(pairs, key), k, key)
-    return nearest(pairs.withColumnsRenamed({"user_a": key, "user_b": "neighbor_id"}), k, key)
+    # A class of equal histories is no larger than the audiences of its tracks.
+    twins = None if matrix.columns.hot.counts is None else Twins.of(matrix, min_common)
+    if twins is None:
+        return _as_neighbors(matrix, nearest_pairs(matrix, k, min_common, only))
+    best = nearest_pairs(twins.distinct, k, min_common, twins.leaders_of(only))
+    return _as_neighbors(matrix, twins.share_out(best, k, only))
+
+
+def _as_neighbors(matrix: SparseMatrix, best: DataFrame) -> DataFrame:
+    return best.selectExpr(
+        f"user_a AS {matrix.rows.key}", "rank", "user_b AS neighbor_id", "similarity", "n_common"
+    )
 
 
 def approx_neighbors(
@@ -68,33 +85,45 @@ def approx_neighbors(
 ) -> DataFrame:
     """Most of `top_neighbors`, from comparing listeners only within small groups of each audience.
 
-    Larger groups find more of the true neighbours and cost in proportion. From ``group_size`` on,
-    they are doubled until they hold the share ``recall`` of the exact neighbours of ``n_trials``
-    random listeners. That always ends, since groups as large as the audiences hold every pair.
-    """
-    if not 0 <= recall <= 1 or min(group_size, n_trials) < 1:
-        raise ValueError("recall must be from 0 to 1, and group_size and n_trials positive")
-    key, true = matrix.rows.key, _trial_pairs(matrix, k, min_common, n_trials)
-    n_wanted = recall * true.count()
-
-    def suffice(candidates: DataFrame) -> bool:
-        return candidates.join(true, true.columns).count() >= n_wanted
+    Each pass draws new groups of ``group_size`` and adds what it finds. Passes end once the share
+    ``recall`` of some trial listeners' exact neighbours is found. The trials are drawn once: about
+    ``n_trials``, and at most a tenth of those who can have neighbours. If they have too few to
+    tell, that share of a pass's pairs must also be known already.
 
-    return nearest(symmetrize(likely_pairs(matrix, min_common, group_size, suffice), key), k, key)
+    Where sixteen passes do not get there, as in a huge crowd of equally likely neighbours, groups
+    cannot help. A warning is logged, and the exact neighbours are returned instead of poor ones.
+    """
+    if not 0 <= recall <= 1 or group_size < 2 or n_trials < 1:
+        raise ValueError("recall must be from 0 to 1, group_size above 1 and n_trials positive")
+    twins = Twins.of(matrix, min_common)
+    distinct = twins.distinct if twins else matrix
+    true = materialize(_trial_pairs(distinct, k, min_common, n_trials))
+    is_telling, best = true.count() >= _TELLING_PAIRS, None
+
+    def mostly_known(pairs: DataFrame) -> bool:
+        return pairs.join(best, PAIR, "left_semi").count() >= recall * pairs.count()
+
+    for seed in range(_MAX_PASSES):
+        pairs = both_ways(likely_pairs(distinct, min_common, group_size, seed))
+        found = materialize(keep_nearest(pairs, k))
+        is_settled = is_telling or (best is not None and mostly_known(found))
+        if best is not None:
+            found = materialize(keep_nearest(best.union(found).dropDuplicates(PAIR), k))
+        best = found
+        if is_settled and mostly_known(true):
+            break
+    else:
+        log.warning("Groups of %d miss too many neighbours; finding them exactly.", group_size)
+        best = nearest_pairs(distinct, k, min_common)
+    return _as_neighbors(matrix, twins.share_out(best, k) if twins else best)
 
 
 def _trial_pairs(matrix: SparseMatrix, k: int, min_common: int, n_trials: int) -> DataFrame:
-    """The exact neighbours of about ``n_trials`` listeners, or more to get as many pairs."""
     key = matrix.rows.key
     eligible = materialize(matrix.cells.groupBy(key).count().where(f"count >= {min_common}"))
-    share = n_trials / max(1, eligible.count())
-    pair = f"least({key}, neighbor_id) AS user_a", f"greatest({key}, neighbor_id) AS user_b"
-    while True:
-        trials = eligible.where(F.abs(F.xxhash64(key) / 2.0**63) <= share)
-        true = materialize(top_neighbors(matrix, k, min_common, only=trials).selectExpr(*pair))
-        if share >= 1 or true.count() >= n_trials:
-            return true
-        share *= 4
+    share = min(_TRIAL_SHARE, n_trials / max(1, eligible.count()))
+    trials = eligible.where(F.abs(F.xxhash64(key) / 2.0**63) <= share)
+    return nearest_pairs(matrix, k, min_common, only=trials).select(*PAIR)
 
 
 def track_neighbors(

@@ -47,10 +47,15 @@ class SparseMatrix:
 
     @classmethod
     def of(
-        cls, cells: DataFrame, row: str = "user_id", column: str = "track_id", value: str = "rating"
+        cls,
+        cells: DataFrame,
+        row: str = "user_id",
+        column: str = "track_id",
+        value: str = "rating",
+        sizing: Sizing | None = None,
     ) -> SparseMatrix:
         """Store the cells, which must be free of nulls and repeats, and find their hot keys."""
-        sizing = Sizing.of(cells.sparkSession)
+        sizing = sizing or Sizing.of(cells.sparkSession)
         cells = materialize(cells.select(row, column, value))
         degrees = cells.groupingSets([[row], [column]], row, column).agg(F.expr("count(*) n_rows"))
         measured = degrees.agg(*[_measure(key, sizing) for key in (row, column)]).collect()[0]
@@ -67,6 +72,10 @@ class SparseMatrix:
         axes = map(axis, (row, column), measured)
         return cls(cells, *axes, value, measured[0].n_cells, cell_bytes, sizing)
 
+    def restricted(self, cells: DataFrame) -> SparseMatrix:
+        """A matrix of some of these cells, stored and measured anew."""
+        return self.of(cells, self.rows.key, self.columns.key, self.value, self.sizing)
+
     def transposed(self) -> SparseMatrix:
         """The same cells with rows and columns swapped."""
         return replace(self, rows=self.columns, columns=self.rows)
@@ -88,20 +97,29 @@ class SparseMatrix:
         hashed = cells.repartition(tasks, *on).hint("shuffle_hash")
         return probes.repartition(tasks, *on).join(hashed, on)
 
-    def expand(self, requests: DataFrame, gather_by: Sequence[str], n_results: float) -> DataFrame:
+    def expand(
+        self,
+        requests: DataFrame,
+        gather_by: Sequence[str],
+        n_results: float,
+        after: str | None = None,
+    ) -> DataFrame:
         """Join ``requests`` to the cells of the matrix rows that they name.
 
         This equals ``requests.join(cells, row key)``, with equal values of ``gather_by`` kept
         together in enough tasks for about ``n_results`` rows. A matrix row travels as arrays, one
         for each lane, and is unpacked only on arrival. An aggregate keyed by ``gather_by`` and its
         `gathering` thus consumes the joined rows in the task that makes them.
+
+        If ``after`` names a column of the requests, each gets only the cells with a greater key.
         """
         hot, column = self.rows.hot, self.columns.key
         tasks = self.sizing.tasks(n_results)
+        cells = F.collect_list(F.struct(column, self.value))
         packed = (
             hot.salt(self.cells, by=column)
             .groupBy(*hot.columns)
-            .agg(F.expr(f"collect_list(struct({column}, {self.value})) AS _cells"))
+            .agg((F.sort_array(cells) if after else cells).alias("_cells"))
             .selectExpr(*hot.columns, f"_cells.{column} _keys", f"_cells.{self.value} _values")
         )
         requests = hot.replicate(requests)
@@ -110,8 +128,13 @@ class SparseMatrix:
         else:
             requests = self._in_blocks(materialize(requests), gather_by, tasks)
             joined = self._join_within_blocks(requests, packed, tasks)
-        unpacked = joined.selectExpr("*", f"posexplode(_keys) AS (_index, {column})")
-        return unpacked.selectExpr(*requests.columns, column, f"_values[_index] AS {self.value}")
+        keys, value = "_keys", "_values[_index]"
+        if after:
+            joined = joined.withColumn("_skip", F.expr(f"int(array_position(_keys, {after}))"))
+            keys, value = "slice(_keys, _skip + 1, size(_keys))", "_values[_skip + _index]"
+        unpacked = joined.selectExpr("*", f"posexplode({keys}) AS (_index, {column})")
+        unpacked = unpacked.selectExpr(*requests.columns, column, f"{value} AS {self.value}")
+        return unpacked.where(f"{column} > {after}") if after else unpacked
 
     def gathering(self, gather_by: Sequence[str]) -> list[str]:
         """Columns of `expand` that follow from the first of ``gather_by`` and decide the task."""

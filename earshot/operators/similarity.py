@@ -3,38 +3,42 @@
 The wording is for listeners and tracks, but a transposed matrix compares tracks in the same way.
 
 Partners are found by walking the audience of each track a listener rated. For a hit that would
-pair its whole audience, nearly always in vain. So each listener *sets aside* their most widely
-heard hot tracks, up to one fewer than a pair must share: they neither walk those audiences nor are
-met in them. Every pair that qualifies still meets on its rarest common track, and the tracks set
-aside are then looked up for just the pairs that could qualify. The result is exact. (This is the
-prefix filter of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins in Data
-Cleaning", 2006.) Listeners with somewhat more hits than that set all of them aside, and find
-partners by their combinations; see `Hits`.
+pair its whole audience, nearly always in vain, so hits are not walked. A pair that meets on other
+tracks has its common hits counted from bitmaps, and a pair that shares only hits is found by the
+overlap join of `Buckets`. Ratings of hits are looked at only for pairs that may qualify. Just the
+giants, whose histories do not fit in a row, walk their hits. The result is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.functions.scores import cosine
-from earshot.operators.candidates import Hits, count_steps, nearby_pairs
+from earshot.operators.candidates import count_steps, nearby_pairs
+from earshot.operators.crowds import Crowds
+from earshot.operators.hits import Hits
 from earshot.operators.matrix import SparseMatrix
+from earshot.operators.overlap import Buckets
+from earshot.operators.ranking import top_n
 from earshot.operators.skew import attach, keep_matching
 from earshot.runtime import materialize
 
 # One common track always gives a similarity of 1, so a pair must share this many to count.
 MIN_COMMON = 10
 
-_PAIR = ["user_a", "user_b"]
-_SUMS = {
-    "n_common": "count(rating_a * rating_b)",
-    "n_marked": "count(IF(marked, rating_b, NULL))",
-    "dot": "sum(rating_a * rating_b)",
-    "squares_a": "sum(IF(rating_b IS NULL, 0D, rating_a * rating_a))",
-    "squares_b": "sum(IF(rating_a IS NULL, 0D, rating_b * rating_b))",
+PAIR = ["user_a", "user_b"]
+
+_LOWER_FIRST = ["least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b"]
+
+# What one common track adds to each of a pair's sums.
+_TERMS = {
+    "n_common": "1L",
+    "dot": "{a} * {b}",
+    "squares_a": "{a} * {a}",
+    "squares_b": "{b} * {b}",
 }
 
 
@@ -44,143 +48,197 @@ def similar_pairs(
     """``similarity`` and ``n_common`` of the pairs that share at least ``min_common`` tracks.
 
     Each pair comes once, with ``user_a < user_b``. Given ``only``, a table of listeners, the result
-    instead holds every partner ``user_b`` of each such ``user_a``, and costs in proportion.
+    instead holds every partner ``user_b`` of each such ``user_a``, and no other pair is compared.
     """
-    if only is None:
-        matrix = _without_short_histories(matrix, min_common)
-    own, is_wanted = matrix.cells.withColumn("marked", F.lit(False)), F.expr("user_a < user_b")
-    if only is not None:
-        own = keep_matching(own, only.select(matrix.rows.key))
-        is_wanted = F.expr("user_a != user_b")
-    return _compare(matrix, own, is_wanted, min_common).drop("n_marked")
+    pairs, crowds = _compare(matrix, min_common, only)
+    if crowds is None:
+        return pairs
+    return pairs.union(crowds.pairs(lower_first=only is None)).dropDuplicates(PAIR)
 
 
-def likely_pairs(
-    matrix: SparseMatrix,
-    min_common: int,
-    group_size: int,
-    suffice: Callable[[DataFrame], bool] | None = None,
+def nearest_pairs(
+    matrix: SparseMatrix, k: int, min_common: int = MIN_COMMON, only: DataFrame | None = None
 ) -> DataFrame:
-    """The rows of `similar_pairs` among `nearby_pairs`, at a cost of ratings times group size.
+    """The ``k`` most similar partners ``user_b`` of each ``user_a``, with their ``rank``.
 
-    The groups are doubled until the candidate pairs ``suffice``. The values returned are exact.
+    This equals cutting `similar_pairs`, but the pairs within a crowd are cut before they are made.
     """
-    candidates = materialize(nearby_pairs(matrix, min_common, group_size))
-    while suffice and not suffice(candidates):
-        group_size *= 2
-        candidates = materialize(nearby_pairs(matrix, min_common, group_size))
-    common = _common_tracks(matrix, candidates).selectExpr(
-        *_PAIR, "double(rating_a) rating_a", "double(rating_b) rating_b", "false AS marked"
-    )
-    return _qualifying(_add_up(common), min_common).drop("n_marked")
+    pairs, crowds = _compare(matrix, min_common, only)
+    best = keep_nearest(both_ways(pairs) if only is None else pairs, k)
+    return best if crowds is None else crowds.improve(best, k)
+
+
+def keep_nearest(pairs: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most similar of each ``user_a``'s pairs, with their ``rank``."""
+    return top_n(pairs, "user_a", k, score="similarity", tie="user_b")
+
+
+def likely_pairs(
+    matrix: SparseMatrix, min_common: int, group_size: int, seed: int = 0
+) -> DataFrame:
+    """The rows of `similar_pairs` among `nearby_pairs`, at a cost of ratings times group size."""
+    candidates = materialize(nearby_pairs(matrix, min_common, group_size, seed))
+    return _qualifying(_add_up(_common_tracks(matrix, candidates)), min_common)
 
 
 def touched_pairs(
     matrix: SparseMatrix, changed: DataFrame, min_common: int = MIN_COMMON
 ) -> DataFrame:
     """The rows of `similar_pairs` for which one of the ``changed`` cells is on a common track."""
-    keys = [matrix.rows.key, matrix.columns.key]
-    marks = matrix.broadcast_if_small(changed.selectExpr(*keys, "true AS marked"))
-    own = keep_matching(matrix.cells, changed.select(matrix.rows.key)).join(marks, keys, "left")
-    touched = _compare(matrix, own, F.expr("user_a != user_b"), min_common).where("n_marked > 0")
-    return touched.selectExpr(
-        "least(user_a, user_b) user_a", "greatest(user_a, user_b) user_b", "similarity", "n_common"
-    ).distinct()
+    user, track = matrix.rows.key, matrix.columns.key
+    theirs = similar_pairs(matrix, min_common, only=changed)
+    theirs = theirs.selectExpr(*_LOWER_FIRST, "similarity", "n_common").dropDuplicates(PAIR)
+    theirs = materialize(theirs)
+    common = _common_tracks(matrix, theirs).withColumn(user, F.explode(F.array(*PAIR)))
+    marks = matrix.broadcast_if_small(changed.select(user, track))
+    return keep_matching(theirs, common.join(marks, [user, track], "left_semi").select(*PAIR))
 
 
 def _without_short_histories(matrix: SparseMatrix, min_common: int) -> SparseMatrix:
     """Leave out the rows too short to be in any pair, if they are common enough for that to pay."""
     if matrix.n_cells >= 2 * min_common * matrix.rows.size:
         return matrix
-    user, track = matrix.rows.key, matrix.columns.key
+    user = matrix.rows.key
     long_enough = matrix.cells.groupBy(user).count().where(f"count >= {min_common}").select(user)
-    return SparseMatrix.of(keep_matching(matrix.cells, long_enough), user, track, matrix.value)
+    return matrix.restricted(keep_matching(matrix.cells, long_enough))
 
 
-def _compare(matrix: SparseMatrix, own: DataFrame, is_wanted: Column, min_common: int) -> DataFrame:
-    """Compare the whole histories in ``own`` with everyone's, counting ``marked`` tracks too."""
-    audiences = matrix.columns.hot.counts
-    if audiences is None:
-        return _qualifying(_walk(matrix, own, is_wanted, matrix.columns.overlap), min_common)
+def _compare(
+    matrix: SparseMatrix, min_common: int, only: DataFrame | None
+) -> tuple[DataFrame, Crowds | None]:
+    """Rows of `similar_pairs`, and the crowds that hold the rest. A pair may be in both."""
+    user = matrix.rows.key
+    if only is None:
+        matrix = _without_short_histories(matrix, min_common)
+    own = matrix.cells if only is None else keep_matching(matrix.cells, only.select(user))
+    n_steps, lower_first = matrix.columns.overlap, only is None
+    if matrix.columns.hot.counts is None:
+        return _qualifying(_walk(matrix, own, n_steps, lower_first), min_common), None
+
+    hits = Hits.of(matrix)
+    niche = replace(matrix, cells=hits.among(matrix.cells, "left_anti"))
+    sums = _walk(niche, hits.among(own, "left_anti"), n_steps, lower_first)
+    by_hits, crowds = _sharing_hits(hits, min_common, only)
+    for pairs in by_hits:
+        sums = sums.unionByName(pairs.withColumns(dict.fromkeys(_TERMS, F.lit(0))))
+    if by_hits:
+        sums = sums.groupBy(*PAIR).agg(*(F.sum(name).alias(name) for name in _TERMS))
+    return _qualifying(_add_hits(hits, sums, min_common), min_common), crowds
+
+
+def _sharing_hits(
+    hits: Hits, min_common: int, only: DataFrame | None
+) -> tuple[list[DataFrame], Crowds | None]:
+    """Tables of pairs, and crowds, that hold all who have enough in common by hits alone."""
+    askers = None if only is None else only.selectExpr(f"{hits.matrix.rows.key} AS user")
+    eligible = hits.profiles.where(f"n_hits >= {min_common}")
+    n_giants, n_others = eligible.selectExpr("count_if(is_giant)", "count_if(NOT is_giant)").first()
+    found = [_met_by_giants(hits, eligible, min_common, askers)] if n_giants else []
+    if n_others < 2:
+        return found, None
+    buckets = Buckets.of(hits, min_common, askers)
+    pairs = buckets.pairs() if only is None else both_ways(buckets.pairs(), when="both_ask")
+    return [*found, pairs.select(*PAIR)], Crowds.of(buckets)
+
+
+def _met_by_giants(
+    hits: Hits, eligible: DataFrame, min_common: int, askers: DataFrame | None
+) -> DataFrame:
+    """The pairs with a giant that may share enough hits. Only ``eligible`` listeners are met.
+
+    Any pair that does meets on its rarest common hit, which is never among the ``min_common - 1``
+    most heard of either (Chaudhuri, Ganti and Kaushik, 2006). Only giants walk those too.
+    """
+    matrix, user = hits.matrix, hits.matrix.rows.key
+    last = f"IF(is_giant, NULL, element_at(map_keys(ratings), -{min_common})) AS last"
+
+    def cells_of(listeners: DataFrame) -> DataFrame:
+        numbered = matrix.cells.join(hits.numbers, matrix.columns.key)
+        own = numbered.join(listeners.selectExpr(f"user AS {user}", last), user)
+        return materialize(own.where("(hit > last) IS NOT TRUE").select(*matrix.cells.columns))
+
+    def meet(some: DataFrame, others: DataFrame) -> DataFrame:
+        own, audiences = cells_of(some), replace(matrix, cells=cells_of(others))
+        return _walk(audiences, own, count_steps(own, audiences), lower_first=False).select(*PAIR)
+
+    giants = eligible.where("is_giant")
+    if askers is None:
+        return meet(giants, eligible).selectExpr(*_LOWER_FIRST)
+    asking = keep_matching(eligible, askers)
+    of_giants = meet(asking.where("is_giant"), eligible)
+    return of_giants.union(meet(asking.where("NOT is_giant"), giants))
+
+
+def _add_hits(hits: Hits, sums: DataFrame, min_common: int) -> DataFrame:
+    """Complete the sums over other tracks, for the pairs that hits could carry far enough."""
+    summary = "is_giant", "n_hits", "bitmap", "n_folded"
+    most = hits.most_shared(lambda side, n: f"bitmap_{side}[{n}]", lambda side: f"n_folded_{side}")
+    possible = (
+        sums.join(hits.as_side("a", *summary), "user_a", "left")
+        .where(f"n_common + coalesce(n_hits_a, 0) >= {min_common}")
+        .join(hits.as_side("b", *summary, "ratings"), "user_b", "left")
+        .withColumn("most", F.expr(f"coalesce({most}, 0)"))
+        .where(f"n_common + most >= {min_common}")
+        .selectExpr(*sums.columns, "ratings_b", "most > 0 AND (is_giant_a OR is_giant_b) unlisted")
+    )
+    if hits.matrix.rows.hot.counts is None:
+        return _add_listed_hits(hits, possible)
+    possible = materialize(possible)
+    looked_up = _add_up(_common_tracks(hits.matrix, possible.where("unlisted").select(*PAIR)))
+    return looked_up.union(_add_listed_hits(hits, possible.where("NOT unlisted")))
 
-    user, track = matrix.rows.key, matrix.columns.key
-    hits = Hits.of(matrix, min_common)
-    own = materialize(own.join(hits.set_aside(), [user, track], "left"))
-    walked = own.where("n_set_aside IS NULL").drop("n_set_aside")
-    walked_hits = walked.join(audiences, track, "left_semi")
-    reachable, hidden, n_steps = matrix, None, matrix.columns.overlap
-    if not walked_hits.isEmpty():
-        reachable, hidden = hits.split_most_heard()
-        n_steps += count_steps(walked_hits, reachable)
-    sums = _walk(reachable, walked, is_wanted, n_steps)
-
-    by_hits = hits.pairs(own.select(user), is_wanted)
-    if by_hits is not None:
-        both = sums.unionByName(by_hits.withColumns(dict.fromkeys(_SUMS, F.lit(0))))
-        sums = both.groupBy(*_PAIR).agg(*(F.sum(name).alias(name) for name in _SUMS))
-
-    set_aside = _as_side(matrix, own.where("n_set_aside IS NOT NULL"), "a")
-    on_hits = _as_side(matrix, matrix.cells.join(audiences, track, "left_semi"), "b")
-    sums = _add_set_aside(matrix, sums, set_aside, on_hits, min_common)
-    if hidden is not None:
-        hidden, walked_hits = _as_side(matrix, hidden, "b"), _as_side(matrix, walked_hits, "a")
-        sums = _add_set_aside(matrix, sums, hidden, walked_hits, min_common)
-    return _qualifying(sums, min_common)
+
+def _add_listed_hits(hits: Hits, pairs: DataFrame) -> DataFrame:
+    side_by_side = "map_values(map_zip_with(ratings_a, ratings_b, (hit, a, b) -> array(a, b)))"
+    added = (f"sums.{name} + {t.format(a='r[0]', b='r[1]')} {name}" for name, t in _TERMS.items())
+    total = f"""aggregate(
+        coalesce({side_by_side}, array()),
+        struct({", ".join(_TERMS)}),
+        (sums, r) -> IF(r[0] + r[1] IS NULL, sums, struct({", ".join(added)}))
+    )"""
+    listed = pairs.join(hits.as_side("a", "ratings"), "user_a", "left")
+    return listed.selectExpr(*PAIR, f"inline(array({total}))")
 
 
 def _add_up(common: DataFrame, *also_by: str) -> DataFrame:
-    sums = [F.expr(f"{total} AS {name}") for name, total in _SUMS.items()]
-    return common.groupBy(*_PAIR, *also_by).agg(*sums).drop(*also_by)
+    ratings = {side: f"double(rating_{side})" for side in "ab"}
+    sums = [F.expr(f"sum({term.format(**ratings)}) AS {name}") for name, term in _TERMS.items()]
+    return common.groupBy(*PAIR, *also_by).agg(*sums).drop(*also_by)
 
 
 def _qualifying(sums: DataFrame, min_common: int) -> DataFrame:
     similarity = cosine(F.col("dot"), F.col("squares_a"), F.col("squares_b"))
     qualifying = sums.where(f"n_common >= {min_common}")
-    return qualifying.select(*_PAIR, similarity.alias("similarity"), "n_common", "n_marked")
+    return qualifying.select(*PAIR, similarity.alias("similarity"), "n_common")
 
 
 def _as_side(matrix: SparseMatrix, cells: DataFrame, side: str) -> DataFrame:
     user, value = matrix.rows.key, matrix.value
-    rest = [name for name in cells.columns if name not in (user, value)]
-    return cells.selectExpr(f"{user} AS user_{side}", f"double({value}) AS rating_{side}", *rest)
+    return cells.withColumnsRenamed({user: f"user_{side}", value: f"rating_{side}"})
 
 
-def _walk(matrix: SparseMatrix, own: DataFrame, is_wanted: Column, n_steps: float) -> DataFrame:
+def _walk(matrix: SparseMatrix, own: DataFrame, n_steps: float, lower_first: bool) -> DataFrame:
     """Each pair's sums over the tracks in ``own``, whose audiences add up to about ``n_steps``."""
     hot, audiences = matrix.rows.hot, matrix.transposed()
     requests = _as_side(matrix, hot.salt(own, by=matrix.columns.key), "a")
-    gather_by = ["user_a", *hot.lane]
-    met = _as_side(matrix, audiences.expand(requests, gather_by, n_steps), "b")
-    return _add_up(met.where(is_wanted), *audiences.gathering(gather_by))
-
-
-def _add_set_aside(
-    matrix: SparseMatrix, sums: DataFrame, set_aside: DataFrame, others: DataFrame, min_common: int
-) -> DataFrame:
-    """Add the tracks that one side has set aside and that are among the cells of the ``others``.
-
-    Pairs that those tracks could not carry to ``min_common`` are dropped without a lookup.
-    """
-    track, small = matrix.columns.key, matrix.broadcast_if_small
-    owner, other = _PAIR if "user_a" in set_aside.columns else reversed(_PAIR)
-    totals = [f"first({name}) + coalesce({total}, 0) AS {name}" for name, total in _SUMS.items()]
-    return (
-        sums.join(small(set_aside), owner, "left")
-        .where(f"n_common + coalesce(n_set_aside, 0) >= {min_common}")
-        .join(small(others), [other, track], "left")
-        .groupBy(*_PAIR)
-        .agg(*map(F.expr, totals))
+    gather_by, after = ["user_a", *hot.lane], "user_a" if lower_first else None
+    met = _as_side(matrix, audiences.expand(requests, gather_by, n_steps, after), "b")
+    return _add_up(met.where("user_a != user_b"), *audiences.gathering(gather_by))
+
+
+def both_ways(pairs: DataFrame, when: str = "true") -> DataFrame:
+    """Each pair, and ``when`` a condition holds also its mirror image. The pairs are read once."""
+    forward = F.expr(f"explode(IF({when}, array(true, false), array(true)))")
+    return pairs.withColumn("_forward", forward).selectExpr(
+        "IF(_forward, user_a, user_b) AS user_a",
+        "IF(_forward, user_b, user_a) AS user_b",
+        *[name for name in pairs.columns if name not in PAIR],
     )
 
 
 def symmetrize(pairs: DataFrame, key: str = "user_id") -> DataFrame:
-    """Each pair in both directions, as ``key`` and ``neighbor_id``. The pairs are read once."""
-    directions = pairs.withColumn("_forward", F.explode(F.array(F.lit(True), F.lit(False))))
-    return directions.selectExpr(
-        f"IF(_forward, user_a, user_b) AS {key}",
-        "IF(_forward, user_b, user_a) AS neighbor_id",
-        *[name for name in pairs.columns if name not in _PAIR],
-    )
+    """Each pair in both directions, as ``key`` and ``neighbor_id``."""
+    return both_ways(pairs).withColumnsRenamed({"user_a": key, "user_b": "neighbor_id"})
 
 
 def co_ratings(matrix: SparseMatrix, min_common: int = MIN_COMMON) -> DataFrame:
@@ -188,7 +246,7 @@ def co_ratings(matrix: SparseMatrix, min_common: int = MIN_COMMON) -> DataFrame:
 
     The qualifying pairs are found first, so a hit does not multiply the work.
     """
-    return _common_tracks(matrix, materialize(similar_pairs(matrix, min_common).select(*_PAIR)))
+    return _common_tracks(matrix, materialize(similar_pairs(matrix, min_common).select(*PAIR)))
 
 
 def _common_tracks(matrix: SparseMatrix, pairs: DataFrame) -> DataFrame:
@@ -200,7 +258,9 @@ def _common_tracks(matrix: SparseMatrix, pairs: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = attach(pairs, small(lengths.toDF(f"user_{side}", f"n_{side}")), f"user_{side}")
     oriented = pairs.selectExpr(
-        "IF(n_a <= n_b, user_a, user_b) AS shorter", "IF(n_a <= n_b, user_b, user_a) AS longer"
+        "n_a <= n_b AS a_is_shorter",
+        "IF(n_a <= n_b, user_a, user_b) AS shorter",
+        "IF(n_a <= n_b, user_b, user_a) AS longer",
     )
 
     def history(role: str) -> DataFrame:
@@ -209,9 +269,9 @@ def _common_tracks(matrix: SparseMatrix, pairs: DataFrame) -> DataFrame:
     probes = oriented.join(small(history("shorter")), "shorter")
     common = matrix.look_up(probes, history("longer"), ["longer", track], n_probes)
     return common.selectExpr(
-        "least(shorter, longer) AS user_a",
-        "greatest(shorter, longer) AS user_b",
+        "IF(a_is_shorter, shorter, longer) AS user_a",
+        "IF(a_is_shorter, longer, shorter) AS user_b",
         track,
-        "IF(shorter < longer, of_shorter, of_longer) AS rating_a",
-        "IF(shorter < longer, of_longer, of_shorter) AS rating_b",
+        "IF(a_is_shorter, of_shorter, of_longer) AS rating_a",
+        "IF(a_is_shorter, of_longer, of_shorter) AS rating_b",
     )
