@@ -1,7 +1,7 @@
 """Stored state that is kept current step by step, by batch jobs and streams alike.
 
-Every update is numbered, reads the state as it stood before that number, and writes only the rows
-it changes. Repeating an update therefore changes nothing. Step 0 is the starting state.
+Every update is numbered and writes only the rows it changes. A table ignores a number that it has
+reached, so repeating an update changes nothing. Step 0 is the starting state.
 """
 
 from __future__ import annotations
@@ -37,12 +37,14 @@ class RatingStore:
 
     def seed(self, ratings: DataFrame) -> DataFrame:
         """Store the starting ratings, unless that has been done, and return them."""
-        return self.table.write(ratings.selectExpr(*CELL, "rating", "rating AS old_rating"), 0)
+        self.table.write(ratings.selectExpr(*CELL, "rating", "rating AS old_rating"), 0)
+        starting = self.table.read().where("old_rating IS NOT NULL")
+        return starting.selectExpr(*CELL, "old_rating AS rating", "int(NULL) AS previous_rating")
 
     def apply(self, updates: DataFrame, step: int) -> DataFrame:
         """Merge a batch of updates and return the rows it wrote. A late, older update loses."""
         latest = latest_updates(updates)
-        stored = self.table.read(before=step, matching=latest.select(*CELL)).selectExpr(
+        stored = self.table.read(matching=latest.select(*CELL)).selectExpr(
             *CELL, "old_rating", "rating previous_rating", "struct(updated_at, update_id) as_of"
         )
         winners = latest.join(stored, CELL, "left").where(
@@ -59,14 +61,13 @@ class RatingStore:
         """The first step that neither table holds any part of."""
         return max(self.table.next_step(), self.quarantine.next_step())
 
-    def changed(self, step: int) -> DataFrame:
-        """The cells that a step added or gave another value."""
-        written = self.table.written(step)
-        return written.where("rating IS DISTINCT FROM previous_rating").select(*CELL)
+    def changed(self) -> DataFrame:
+        """The cells that the last step added or gave another value."""
+        return self.table.changes().where("rating IS DISTINCT FROM previous_rating").select(*CELL)
 
-    def after(self, step: int, matching: DataFrame | None = None) -> DataFrame:
-        """The ratings as a step left them, optionally of the given listeners or tracks only."""
-        return self.table.read(step + 1, matching).select(*CELL, "rating")
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current ratings, optionally of the given listeners or tracks only."""
+        return self.table.read(matching).select(*CELL, "rating")
 
 
 class PlayCountStore:
@@ -82,7 +83,7 @@ class PlayCountStore:
     def add(self, counts: DataFrame, step: int) -> DataFrame:
         """Add new play counts, and return the rows whose count or rating changed."""
         if self.table.has(step):
-            return self.table.written(step)
+            return self.table.changes()
         return self.table.write(self.changes_from(counts), step)
 
     def changes_from(self, counts: DataFrame) -> DataFrame:
@@ -109,7 +110,10 @@ class SimilarityStore:
     """The similar pairs ``user_a < user_b``. Ratings are never removed, so neither are pairs."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = "user_a bigint, user_b bigint, similarity double, n_common bigint"
+        schema = (
+            "user_a bigint, user_b bigint, "
+            "old_similarity double, similarity double, n_common bigint"
+        )
         self.table = Table(spark, f"{path}/similar_users", schema, key=["user_a", "user_b"])
 
     def seed(self, ratings: DataFrame) -> None:
@@ -118,23 +122,23 @@ class SimilarityStore:
             self.table.write(similar_pairs(SparseMatrix.of(ratings)), 0)
 
     def refresh(self, ratings: RatingStore, step: int) -> DataFrame:
-        """Recompute and return the pairs that a step of the ratings touched.
+        """Recompute and return the pairs that the ratings' last step touched.
 
-        Only the tracks of the listeners whose ratings changed can matter, so only they are read.
+        Each has its ``old_similarity`` if it had one. Only the tracks of the listeners whose
+        ratings changed can matter, so only they are compared.
         """
         if self.table.has(step):
-            return self.table.written(step)
-        changed = ratings.changed(step)
-        their_ratings = ratings.after(step, matching=changed.select("user_id"))
-        relevant = ratings.after(step, matching=their_ratings.select("track_id"))
-        return self.table.write(touched_pairs(SparseMatrix.of(relevant), changed), step)
-
-    def changes(self, step: int) -> DataFrame:
-        """The pairs that a step touched, each with its ``old_similarity`` if it had one."""
-        key = self.table.key
-        old = self.table.read(before=step).selectExpr(*key, "similarity AS old_similarity")
-        touched = self.table.written(step).join(old, key, "left")
-        return touched.select(*key, "old_similarity", "similarity", "n_common")
+            return self.table.changes()
+        changed, key = ratings.changed(), self.table.key
+        their_ratings = ratings.read(matching=changed.select("user_id"))
+        relevant = ratings.read(matching=their_ratings.select("track_id"))
+        touched = materialize(touched_pairs(SparseMatrix.of(relevant), changed))
+        old = self.table.read(touched.select(*key)).selectExpr(*key, "similarity AS old_similarity")
+        return self.table.write(touched.join(old, key, "left"), step)
+
+    def read(self) -> DataFrame:
+        """All pairs as they stand."""
+        return self.table.read().drop("old_similarity")
 
 
 class IdDictionaries:

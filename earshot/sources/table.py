@@ -1,8 +1,7 @@
-"""Parquet tables that change in numbered steps, such as micro-batches or monthly loads.
+"""Parquet tables that take their rows in numbered batches, called steps, each exactly once.
 
-A step writes new folders and then one commit record that names them. Until then readers see none
-of it. Writing a committed step again has no effect, so a job that updates several tables can repeat
-a step after a stop. Nothing is ever changed or removed, and one job at a time may write.
+A step's rows are one version of the output; see `earshot.sources.versions`. Writing a step again
+has no effect, so a job that updates several tables can repeat its last step after a stop.
 """
 
 from __future__ import annotations
@@ -10,246 +9,141 @@ from __future__ import annotations
 import functools
 import json
 import uuid
-from bisect import bisect_left
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from earshot.operators.skew import keep_matching
-from earshot.runtime import small_frame
-from earshot.sources import filesystem
+from earshot.sources.partitions import Layout, partitions_in, read_folders
+from earshot.sources.versions import add_version, complete_versions, read_record
 
 BUCKETS_SETTING = "spark.earshot.tableBuckets"
 
 
-class Commits(Sequence):
-    """A table's commit records, oldest first. They are numbered without gaps and never listed."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._count = 0
-        self._read = functools.lru_cache(32)(functools.partial(filesystem.read_text, spark))
-
-    def __len__(self) -> int:
-        count, stride = self._count, 1
-        while stride:
-            if filesystem.exists(self.spark, self._file(count + stride - 1)):
-                count, stride = count + stride, 2 * stride
-            else:
-                stride //= 2
-        self._count = count
-        return count
-
-    def __getitem__(self, number: int) -> dict:
-        if not 0 <= number < self._count:
-            number = range(len(self))[number]
-        return json.loads(self._read(self._file(number)))
-
-    def latest(self, before: int | None = None) -> dict:
-        """The record of the last step, or of the last before a given one; else empty."""
-        end = len(self) if before is None else bisect_left(self, before, key=lambda c: c["step"])
-        return self[end - 1] if end else {}
-
-    def of(self, step: int) -> dict:
-        """The record of one step; empty if it was not committed."""
-        commit = self.latest(before=step + 1)
-        return commit if commit.get("step") == step else {}
-
-    def add(self, step: int, **facts: object) -> None:
-        """Commit a step, which must come after all others."""
-        if step <= self.latest().get("step", -1):
-            raise ValueError(f"{self.path} is already past step {step}.")
-        record = json.dumps({"step": step, **facts})
-        filesystem.write_text_at_once(self.spark, self._file(len(self)), record)
-
-    def _file(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:08d}.json"
-
-
-class _Steps:
+class Log:
+    """A table that each step appends its rows to, without reading anything."""
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema)
-        self.commits = Commits(spark, self.path)
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
+        self._folders = dict(complete_versions(spark, path))
 
     def has(self, step: int) -> bool:
         """Whether the step has been written."""
-        return bool(self.commits.of(step))
+        return step in self._folders
 
     def next_step(self) -> int:
         """The step after the last one written; 0 for a new table."""
-        return self.commits.latest().get("step", -1) + 1
-
-    def written(self, step: int) -> DataFrame:
-        """The rows that one step wrote."""
-        return self._scan(self.commits.of(step).get("written", []))
-
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if not paths:
-            return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _scan_all_steps(self) -> DataFrame:
-        return self._scan(folder for commit in self.commits for folder in commit["written"])
-
-
-def _attempt_name(step: int) -> str:
-    return f"{step:08d}-{uuid.uuid4().hex[:8]}"
-
-
-def _week(time: str) -> Column:
-    return F.coalesce(F.trunc(time, "week").cast("string"), F.lit("undated"))
+        return max(self._folders, default=-1) + 1
 
-
-def _partitions_of(rows: DataFrame, partition: Column) -> set[str]:
-    return {name for (name,) in rows.select(partition).distinct().collect()}
-
-
-class Log(_Steps):
-    """A table that each step appends its rows to, without reading anything."""
-
-    def write(self, rows: DataFrame, step: int) -> DataFrame:
+    def write(self, rows: DataFrame, step: int, layout: Layout | None = None) -> DataFrame:
         """Append the rows of a step and return them as stored."""
         if not self.has(step):
-            folder = f"step-{_attempt_name(step)}"
-            rows.to(self.schema).write.parquet(f"{self.path}/{folder}")
-            self.commits.add(step, written=[folder])
+            rows = rows.to(self.schema)
+            writer = layout.writer(rows) if layout else rows.write.format("parquet")
+            self._folders[step] = add_version(self.spark, self.path, writer, step)
         return self.written(step)
 
+    def written(self, step: int) -> DataFrame:
+        """The rows of one step; none if it has not been written."""
+        folders = [self._folders[step]] if self.has(step) else []
+        return read_folders(self.spark, folders, self.schema)
+
     def read(self) -> DataFrame:
         """The rows of all steps."""
-        return self._scan_all_steps()
+        return read_folders(self.spark, self._folders.values(), self.schema)
 
 
-class DistinctLog(_Steps):
-    """A table that holds each ``key`` once, however late or often it arrives.
+class DistinctLog(Log):
+    """A log that holds each ``key`` once, however late or often it arrives.
 
-    Rows with equal keys must have an equal ``time``. The table is partitioned by its week, so a
-    step looks for repeats only in the weeks that it touches, and no state grows with the keys seen.
+    Rows with equal keys must have an equal ``time``, so repeats are sought only in its week.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], time: str):
         super().__init__(spark, path, schema)
-        self.key = list(key)
-        self.time = time
-        self._written_by = functools.lru_cache(1 << 16)(
-            lambda step: frozenset(self.commits.of(step).get("written", []))
-        )
+        self.key, self._by_week = list(key), Layout(time)
+        self._weeks_in = functools.cache(functools.partial(partitions_in, spark))
 
     def add(self, rows: DataFrame, step: int) -> DataFrame:
         """Append one row for each key that is new, and return those rows as stored."""
-        if not self.has(step):
-            weeks = sorted(_partitions_of(rows, _week(self.time)))
-            known = self._scan(folder for week in weeks for folder in self._folders(week, step))
-            new = rows.to(self.schema).dropDuplicates(self.key).join(known, self.key, "left_anti")
-
-            attempt = _attempt_name(step)
-            placed = new.withColumns({"week": _week(self.time), "step": F.lit(attempt)})
-            writer = placed.hint("rebalance", "week").write.mode("append")
-            writer.partitionBy("week", "step").parquet(self.path)
-            names = [f"week={week}/step={attempt}" for week in weeks]
-            made = [name for name in names if filesystem.exists(self.spark, f"{self.path}/{name}")]
-            self.commits.add(step, written=made)
-        return self.written(step)
+        weeks, earlier = self._by_week.partitions_of(rows), self._folders.values()
+        folders = (f"{path}/{week}" for path in earlier for week in weeks & self._weeks_in(path))
+        known = read_folders(self.spark, folders, self.schema)
+        new = rows.to(self.schema).dropDuplicates(self.key).join(known, self.key, "left_anti")
+        return self.write(new, step, self._by_week)
 
-    def read(self) -> DataFrame:
-        """The rows of all steps."""
-        return self._scan_all_steps()
-
-    def _folders(self, week: str, before: int) -> Iterable[str]:
-        for name in filesystem.children(self.spark, f"{self.path}/week={week}"):
-            step, folder = int(name.removeprefix("step=").split("-")[0]), f"week={week}/{name}"
-            if step < before and folder in self._written_by(step):
-                yield folder
 
+class Table:
+    """A table with one row for each ``key``. A step reads and rewrites only partitions it touches.
 
-class Table(_Steps):
-    """A table with one row for each ``key``. A step reads and replaces only partitions it touches.
-
-    The first key column decides the partition: by its week if it is a date or time, and else by its
-    hash. There are as many hash buckets as ``spark.earshot.tableBuckets`` says, by default one for
-    each core; if that has grown, the next step deals the rows out anew. A row for which the SQL
-    condition ``deleted_when`` holds removes its key.
+    A first key column that is a date or time partitions the table by week. Any other is hashed into
+    as many buckets as suit the first step's rows, and at least ``spark.earshot.tableBuckets``. One
+    record names the last step and the folder of each partition.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        deleted_when: str = "false",
-    ):
-        super().__init__(spark, path, schema)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str]):
+        self.spark, self.path, self.schema = spark, path, StructType.fromDDL(schema)
         self.key = list(key)
-        self._is_live = f"({deleted_when}) IS NOT TRUE"
-        self._by_week = isinstance(self.schema[key[0]].dataType, DateType | TimestampNTZType)
+        self._last = read_record(spark, path) or {"step": -1, "changes": [], "partitions": {}}
 
-    def write(self, rows: DataFrame, step: int, note: object = None) -> DataFrame:
-        """Add or change rows, at most one for each key, and return them as stored.
-
-        A ``note`` of JSON values is committed together with them.
-        """
-        return self._commit(rows, step, note, self.commits.latest())
-
-    def replace(self, rows: DataFrame, step: int, note: object = None) -> DataFrame:
-        """Like `write`, but drop all other rows."""
-        return self._commit(rows, step, note, {})
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table's content, optionally as it stood before a step.
+    def has(self, step: int) -> bool:
+        """Whether the table has reached this step."""
+        return step <= self._last["step"]
 
-        ``matching`` holds the wanted values of some key columns. If the first is among them, only
-        the partitions of those values are read.
-        """
-        commit = self.commits.latest(before)
-        folders = commit.get("partitions", {})
-        if folders and matching is not None and self.key[0] in matching.columns:
-            wanted = _partitions_of(matching, self._partition(commit["buckets"]))
-            folders = {name: folders[name] for name in wanted & folders.keys()}
-        rows = self._scan(sorted(folders.values())).where(self._is_live)
-        return rows if matching is None else keep_matching(rows, matching)
+    def next_step(self) -> int:
+        """The step after the last one written; 0 for a new table."""
+        return self._last["step"] + 1
 
     def note(self) -> object:
         """The note of the last step."""
-        return self.commits.latest().get("note")
+        return json.loads(self._last.get("note", "null"))
+
+    def changes(self) -> DataFrame:
+        """The rows that the last step wrote."""
+        return read_folders(self.spark, self._last["changes"], self.schema)
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those with the values of some key columns that ``matching`` holds."""
+        names = self._last["partitions"].keys()
+        if names and matching is not None and self.key[0] in matching.columns:
+            names &= Layout(*self._last["layout"]).partitions_of(matching)
+        rows = self._partitions(names)
+        return rows if matching is None else keep_matching(rows, matching)
 
-    def _commit(self, rows: DataFrame, step: int, note: object, base: dict) -> DataFrame:
-        if self.has(step):
-            return self.written(step)
-        n_buckets = 0 if self._by_week else max(base.get("buckets", 1), self._buckets_wanted())
-        changed, folders = self._save(rows, step, n_buckets), base.get("partitions", {})
-        outdated = folders.keys() & (changed if base.get("buckets") == n_buckets else folders)
-
-        kept, merged = {name: folders[name] for name in folders.keys() - outdated}, changed
-        if outdated:
-            new, old = self._scan(changed.values()), self._scan(folders[name] for name in outdated)
-            both = old.join(new, self.key, "left_anti").unionByName(new)
-            merged = self._save(both.where(self._is_live), step, n_buckets)
-        facts = {"buckets": n_buckets, "partitions": kept | merged, "note": note}
-        self.commits.add(step, written=list(changed.values()), **facts)
-        return self.written(step)
+    def write(
+        self, rows: DataFrame, step: int, note: object = None, replace: bool = False
+    ) -> DataFrame:
+        """Add or change rows, at most one for each key, and return the table's `changes`.
 
-    def _buckets_wanted(self) -> int:
-        cores = self.spark.sparkContext.defaultParallelism
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(cores)))
-
-    def _partition(self, n_buckets: int) -> Column:
-        if self._by_week:
-            return _week(self.key[0])
-        value = F.col(self.key[0]).cast(self.schema[self.key[0]].dataType)
-        return F.pmod(F.xxhash64(value), F.lit(n_buckets)).cast("string")
-
-    def _save(self, rows: DataFrame, step: int, n_buckets: int) -> dict[str, str]:
-        """Write rows to a new folder, and return the subfolder of each partition."""
-        folder = f"step-{_attempt_name(step)}"
-        placed = rows.to(self.schema).withColumn("part", self._partition(n_buckets))
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self.path}/{folder}")
-        names = filesystem.children(self.spark, f"{self.path}/{folder}")
-        parts = [name for name in names if name.startswith("part=")]
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in parts}
+        A ``note`` of JSON values is kept with them. With ``replace``, all other rows go.
+        """
+        if self.has(step):
+            return self.changes()
+        folder = f"{self.path}/rows/{uuid.uuid4().hex}"
+        rows.to(self.schema).write.parquet(f"{folder}/changes")
+        changes = read_folders(self.spark, [f"{folder}/changes"], self.schema)
+
+        kept, merged = {} if replace else self._last["partitions"], changes
+        layout = Layout(*self._last["layout"]) if kept else self._layout_for(changes)
+        if kept:
+            touched = self._partitions(kept.keys() & layout.partitions_of(changes))
+            merged = touched.join(changes, self.key, "left_anti").unionByName(changes)
+        layout.writer(merged).save(f"{folder}/merged")
+
+        rewritten = dict.fromkeys(partitions_in(self.spark, f"{folder}/merged"), f"{folder}/merged")
+        last = {"step": step, "layout": layout, "note": json.dumps(note)}
+        last |= {"changes": [f"{folder}/changes"], "partitions": kept | rewritten}
+        add_version(self.spark, self.path, json.dumps(last), step)
+        self._last = last
+        return changes
+
+    def _partitions(self, names: set[str]) -> DataFrame:
+        folders = (f"{self._last['partitions'][name]}/{name}" for name in names)
+        return read_folders(self.spark, folders, self.schema)
+
+    def _layout_for(self, rows: DataFrame) -> Layout:
+        if isinstance(self.schema[self.key[0]].dataType, DateType | TimestampNTZType):
+            return Layout(self.key[0])
+        return Layout.fitting(rows, self.key[0], int(self.spark.conf.get(BUCKETS_SETTING, "1")))

@@ -45,9 +45,11 @@ def read_record(spark: SparkSession, path: str) -> dict | None:
     return json.loads(filesystem.read_text(spark, f"{folder}/{_TEXT_FILE}")) if folder else None
 
 
-def add_version(spark: SparkSession, path: str, content: DataFrameWriter | str) -> str:
-    """Save a DataFrame or a short text as the output's next version, and return its folder."""
-    number = _latest(spark, path)[0] + 1
+def add_version(
+    spark: SparkSession, path: str, content: DataFrameWriter | str, number: int | None = None
+) -> str:
+    """Save a DataFrame or a short text as a version, by default the next; return its folder."""
+    number = _latest(spark, path)[0] + 1 if number is None else number
     folder = f"{path.rstrip('/')}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     if isinstance(content, str):
         filesystem.write_text(spark, f"{folder}/{_TEXT_FILE}", content)
@@ -64,7 +66,7 @@ def current_folder(spark: SparkSession, path: str) -> str:
 
 def version_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of all complete versions, the latest first."""
-    return [folder for _, folder in _complete(spark, path)]
+    return [folder for _, folder in complete_versions(spark, path)]
 
 
 def _mark_complete(spark: SparkSession, folder: str) -> None:
@@ -73,10 +75,11 @@ def _mark_complete(spark: SparkSession, folder: str) -> None:
 
 
 def _latest(spark: SparkSession, path: str) -> tuple[int, str | None]:
-    return next(_complete(spark, path), (-1, None))
+    return next(complete_versions(spark, path), (-1, None))
 
 
-def _complete(spark: SparkSession, path: str) -> Iterator[tuple[int, str]]:
+def complete_versions(spark: SparkSession, path: str) -> Iterator[tuple[int, str]]:
+    """The number and folder of each complete version, the latest first."""
     for name in reversed(filesystem.children(spark, path)):
         match, folder = _VERSION_NAME.fullmatch(name), f"{path.rstrip('/')}/{name}"
         if match and filesystem.exists(spark, f"{folder}/{_MARKER}"):

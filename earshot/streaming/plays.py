@@ -117,7 +117,7 @@ class WeeklyChart(StreamJob):
     def _add_up(self, counts: DataFrame, new_listeners: DataFrame, step: int) -> DataFrame:
         key = self._TRACK_WEEK
         parts = (
-            self.totals.read(before=step, matching=counts.select(*key))
+            self.totals.read(matching=counts.select(*key))
             .union(counts.selectExpr(*key, "play_count", "0"))
             .union(new_listeners.selectExpr(*key, "0", "1"))
         )
@@ -126,7 +126,7 @@ class WeeklyChart(StreamJob):
 
     def _rank(self, risen: DataFrame, step: int) -> None:
         """Totals only grow, so a week's new chart comes from its old one and the risen tracks."""
-        charted = self.chart.read(before=step, matching=risen.select("week_start"))
+        charted = self.chart.read(matching=risen.select("week_start"))
         standing = charted.drop("rank").join(risen, self._TRACK_WEEK, "left_anti")
         contenders = standing.unionByName(risen)
         ranked = first_n(contenders, "week_start", self.length, F.desc("n_plays"), "track_key")

@@ -29,7 +29,7 @@ class LiveUserMeans(StreamJob):
 
     def _adjust_means(self, written: DataFrame, step: int) -> None:
         """Move each listener's exact count and sum by what was written. No history is read."""
-        stored = self.means.read(before=step, matching=written.select("user_id"))
+        stored = self.means.read(matching=written.select("user_id"))
         moves = written.selectExpr(
             "user_id",
             "IF(previous_rating IS NULL, 1, 0) AS n_ratings",
@@ -63,7 +63,7 @@ class LiveUserVectors(StreamJob):
 
     def process(self, batch: DataFrame, step: int) -> None:
         touched = self.ratings.apply(batch, step).select("user_id")
-        self.vectors.write(self._solve(self.ratings.after(step, matching=touched)), step)
+        self.vectors.write(self._solve(self.ratings.read(matching=touched)), step)
 
     def result(self) -> DataFrame:
         return self.vectors.read()
@@ -93,7 +93,7 @@ class ModelErrorMonitor(StreamJob):
         errors = als_predict(self.model, new, how="left").selectExpr(
             "day", "1", "int(prediction IS NOT NULL)", "pow(rating - prediction, 2)"
         )
-        stored = self.days.read(before=step, matching=new.select("day")).drop("rmse")
+        stored = self.days.read(matching=new.select("day")).drop("rmse")
         sums = stored.union(errors).groupBy("day").agg(*(F.sum(c).alias(c) for c in self._SUMS))
         rmse = F.expr("sqrt(try_divide(squared_error, n_scored))")
         self.days.write(sums.withColumn("rmse", rmse), step)

@@ -95,7 +95,7 @@ class UptakeTracker(StreamJob):
             lambda: self.requests.add(_requests(batch), step),
             lambda: self._note_updates(_updates(batch), step),
         )
-        waiting = self.served.read(step, matching=updated.select(*CELL)).where("NOT taken_up")
+        waiting = self.served.read(matching=updated.select(*CELL)).where("NOT taken_up")
         new = requests.join(self._lists, "user_id").drop("score")
         self._decide(materialize(waiting.drop("taken_up").unionByName(new)), step)
 
@@ -107,7 +107,7 @@ class UptakeTracker(StreamJob):
         times = updates.where(is_usable()).selectExpr(
             *CELL, f"{period} AS period", "updated_at AS earliest", "updated_at AS latest"
         )
-        stored = self.periods.read(before=step, matching=times.select(*self._PERIOD_KEY))
+        stored = self.periods.read(matching=times.select(*self._PERIOD_KEY))
         extremes = F.min("earliest").alias("earliest"), F.max("latest").alias("latest")
         merged = stored.union(times).groupBy(self._PERIOD_KEY).agg(*extremes)
         return self.periods.write(merged, step)
@@ -115,7 +115,7 @@ class UptakeTracker(StreamJob):
     def _decide(self, served: DataFrame, step: int) -> None:
         own = self._period("requested_at")
         lookups = served.selectExpr("*", f"explode(array({own}, {own} + 1)) AS period")
-        periods = self.periods.read(step + 1, matching=served.select(*CELL))
+        periods = self.periods.read(matching=served.select(*CELL))
         deadline = f"requested_at + INTERVAL {self.days} DAY"
         in_window = f"latest >= requested_at AND earliest <= {deadline}"
         decided = (
@@ -134,8 +134,9 @@ class LiveNeighborServer(StreamJob):
 
     It reads the stream of `merge_feeds`. Each new request gets up to five unrated tracks in
     ``answers``, or one row without a track. Answers come from the ``ratings`` as they stood when
-    the batch began, so they wait for no update and never use one made after the request. Meanwhile
-    the batch's updates are merged in. Neighbours are found for just the listeners who ask.
+    the batch began, so they wait for no update and never use one made after the request. Then
+    the batch's updates are merged in. Neighbours are found for just the listeners who ask, from a
+    second copy of the ratings that is partitioned by track.
     """
 
     def __init__(self, ratings: DataFrame, output: str):
@@ -144,22 +145,22 @@ class LiveNeighborServer(StreamJob):
         self.requests = _request_log(self, "requests", REQUESTS)
         self.answers = Log(self.spark, f"{output}/answers", schema)
         self.ratings = RatingStore(self.spark, output)
-        self.ratings.seed(ratings)
+        cells = "track_id bigint, user_id bigint, rating int"
+        self.audiences = Table(self.spark, f"{output}/audiences", cells, ["track_id", "user_id"])
+        self.audiences.write(self.ratings.seed(ratings), 0)
 
     def process(self, batch: DataFrame, step: int) -> None:
-        in_parallel(
-            self.spark,
-            lambda: self._answer(self.requests.add(_requests(batch), step), step),
-            lambda: self.ratings.apply(_updates(batch), step),
-        )
+        if not self.answers.has(step):
+            self._answer(self.requests.add(_requests(batch), step), step)
+        self.audiences.write(self.ratings.apply(_updates(batch), step), step)
 
     def _answer(self, requests: DataFrame, step: int) -> None:
         askers = requests.select("user_id")
-        their_tracks = self.ratings.after(step - 1, matching=askers).select("track_id")
-        audiences = SparseMatrix.of(self.ratings.after(step - 1, matching=their_tracks))
+        their_tracks = self.ratings.read(matching=askers).select("track_id")
+        audiences = SparseMatrix.of(self.audiences.read(matching=their_tracks))
         neighbors = materialize(top_neighbors(audiences, only=askers))
         involved = neighbors.selectExpr("explode(array(user_id, neighbor_id)) AS user_id")
-        histories = SparseMatrix.of(self.ratings.after(step - 1, matching=involved))
+        histories = SparseMatrix.of(self.ratings.read(matching=involved))
         lists = knn_recommend(histories, neighbors, exclude_seen=True)
         self.answers.write(attach(requests, lists, "user_id", "left"), step)
 

@@ -6,13 +6,12 @@ from contextlib import contextmanager
 import pytest
 
 from earshot.sources import versions
-from earshot.sources.table import Commits
 
 
 @contextmanager
 def stop_at(table, number):
     """Expect the block to die with a version or step of the table written but not committed."""
-    mark_complete, add_commit = versions._mark_complete, Commits.add
+    mark_complete = versions._mark_complete
 
     def dying_mark(spark, folder):
         if f"/{table}/v{number:08d}-" in folder:
@@ -20,14 +19,8 @@ def stop_at(table, number):
             raise RuntimeError("stopped on purpose")
         mark_complete(spark, folder)
 
-    def dying_commit(commits, step, **facts):
-        if commits.path.endswith(f"/{table}") and step == number:
-            raise RuntimeError("stopped on purpose")
-        add_commit(commits, step, **facts)
-
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="on purpose"):
         patch.setattr(versions, "_mark_complete", dying_mark)
-        patch.setattr(Commits, "add", dying_commit)
         yield
 
 

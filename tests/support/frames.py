@@ -1,8 +1,12 @@
 """Building, inspecting and comparing small DataFrames."""
 
+from contextlib import contextmanager
+from unittest import mock
+
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrameReader
 
 from earshot.operators.factors import FactorModel
 from earshot.runtime import small_frame
@@ -44,6 +48,19 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def opened_folders():
+    """Collect every path that is read as Parquet within the block."""
+    opened, read = set(), DataFrameReader.parquet
+
+    def noting(reader, *paths):
+        opened.update(paths)
+        return read(reader, *paths)
+
+    with mock.patch.object(DataFrameReader, "parquet", noting):
+        yield opened
+
+
 def sql_result(sql, data_dir):
     with duckdb.connect() as connection:
         for table in TABLES:

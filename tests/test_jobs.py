@@ -163,7 +163,7 @@ def test_refreshed_similarity_equals_a_rebuild(spark, odd_dir, tmp_path):
     assert rows(refresh.refresh_user_similarity(ratings, updates, str(tmp_path))) == touched
     assert finished_writes(tmp_path) == written
 
-    stored = SimilarityStore(spark, str(tmp_path)).table.read()
+    stored = SimilarityStore(spark, str(tmp_path)).read()
     assert rows(stored) == rows(similar_pairs(SparseMatrix.of(apply_updates(ratings, updates))))
 
 
@@ -171,15 +171,15 @@ def test_published_lists_are_all_old_or_all_new(spark, odd_dir, tmp_path):
     ratings = inputs.ratings(spark, odd_dir)
     updated = apply_updates(ratings, read_table(spark, odd_dir, "rating_updates"))
     lists = refresh.PublishedLists(spark, f"{tmp_path}/lists")
-    old = rows(lists.refresh(ratings, 0))
+    old = rows(lists.refresh(ratings, 0).drop("old_rank"))
     with stop_at("lists", 1):
         lists.refresh(updated, 1)
-    assert rows(lists.table.read()) == old
+    assert rows(lists.read()) == old
 
     lists.refresh(updated, 1)
     matrix, columns = SparseMatrix.of(updated), ["user_id", "track_id", "rank"]
     rebuilt = knn_recommend(matrix, top_neighbors(matrix), exclude_seen=True)
-    assert rows(lists.table.read(), *columns) == rows(rebuilt, *columns)
+    assert rows(lists.read(), *columns) == rows(rebuilt, *columns)
 
 
 def test_folding_in_twice_adds_nothing(spark, tmp_path):
@@ -187,4 +187,4 @@ def test_folding_in_twice_adds_nothing(spark, tmp_path):
     ratings = small_frame(spark, [(1, 1, 5), (1, 2, 4)], CELLS)
     assert rows(training.fold_in_tracks(model, ratings, str(tmp_path), reg=0)) == [(2, [2.0])]
     assert rows(training.fold_in_tracks(model, ratings, str(tmp_path), reg=0)) == []
-    assert rows(spark.read.parquet(f"{tmp_path}/track_factors/step-*")) == [(1, [7.0]), (2, [2.0])]
+    assert rows(spark.read.parquet(f"{tmp_path}/track_factors/v*")) == [(1, [7.0]), (2, [2.0])]

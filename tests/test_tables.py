@@ -12,10 +12,11 @@ import pytest
 from earshot.runtime import in_parallel, materialize, scratch_scope, shared_folder, small_frame
 from earshot.session import session_settings
 from earshot.sources import filesystem
+from earshot.sources.partitions import BUCKET_ROWS_SETTING, LookupTable
 from earshot.sources.table import BUCKETS_SETTING, DistinctLog, Log, Table
 from earshot.sources.versions import publish, publish_record, read_published, read_record
 from tests.support.failures import stop_at
-from tests.support.frames import rows
+from tests.support.frames import opened_folders, rows
 
 SCHEMA = "id int, value string"
 
@@ -56,40 +57,40 @@ def test_a_repeated_step_is_appended_once(spark, frame, tmp_path):
     assert rows(table.read()) == [(1, "a"), (1, "b")]
 
 
-@pytest.mark.parametrize("buckets", [(1, 1, 1, 1), (2, 5, 2, 9)], ids=["one bucket", "growing"])
+@pytest.mark.parametrize("buckets", ["1", "5"])
 def test_merging(spark, frame, tmp_path, buckets):
-    table = Table(spark, str(tmp_path), SCHEMA, ["id"], "value = 'gone'")
-    steps = [
-        frame((1, "a"), (2, "b"), (3, "c")),
-        frame((2, None), (3, "gone")),
-        frame((1, "z"), (4, "d")),
-        frame((4, "gone"), (3, "back")),
-    ]
-    for step, changes in enumerate(steps):
-        with session_settings(spark, {BUCKETS_SETTING: str(buckets[step])}):
-            table.write(changes, step)
-
-    assert rows(table.read()) == [(1, "z"), (2, None), (3, "back")]
-    assert rows(table.read(before=2)) == [(1, "a"), (2, None)]
-    assert rows(table.read(matching=frame((1, ""), (4, "")).select("id"))) == [(1, "z")]
-    assert rows(table.written(2)) == [(1, "z"), (4, "d")]
-
-
-def test_a_step_costs_what_it_touches_however_long_the_history(spark, frame, tmp_path):
+    def reopened():
+        return Table(spark, f"{tmp_path}/table", SCHEMA, ["id"])
+
+    with session_settings(spark, {BUCKETS_SETTING: buckets}):
+        reopened().write(frame((1, "a"), (2, "b"), (3, "c")), 0)
+    reopened().write(frame((2, None)), 1)
+    with stop_at("table", 2):
+        reopened().write(frame((3, "lost")), 2)
+    assert rows(reopened().read()) == [(1, "a"), (2, None), (3, "c")]
+
+    for changes in frame((1, "z"), (4, "d")), frame((3, "again")):
+        assert rows(reopened().write(changes, 2, note=[7])) == [(1, "z"), (4, "d")]
+    table = reopened()
+    assert rows(table.read()) == [(1, "z"), (2, None), (3, "c"), (4, "d")] and table.note() == [7]
+    assert rows(table.read(matching=frame((1, ""), (5, "")).select("id"))) == [(1, "z")]
+    table.write(frame((9, "only")), 3, replace=True)
+    assert rows(table.read()) == [(9, "only")]
+
+
+def test_a_small_step_rewrites_a_small_share_and_lists_no_history(spark, frame, tmp_path):
     table = Table(spark, str(tmp_path), SCHEMA, ["id"])
-    with session_settings(spark, {BUCKETS_SETTING: "8"}):
-        table.write(frame(*((n, "old") for n in range(100))), 0)
-    first = table.commits.latest()
-    for step in range(1, 60):
-        table.commits.add(**{**first, "step": step, "written": []})
-
-    table, change = Table(spark, str(tmp_path), SCHEMA, ["id"]), frame((7, "new"))
+    with session_settings(spark, {BUCKET_ROWS_SETTING: "100"}):
+        table.write(frame(*((n, "old") for n in range(3000))), 0)
+    before, change = set(table.read().inputFiles()), frame((7, "new"))
     with mock.patch.object(filesystem, "children", wraps=filesystem.children) as listing:
-        table.write(change, 60)
+        table.write(change, 1)
         assert len(table.read(matching=change.select("id")).inputFiles()) == 1
-    assert all("step-00000060" in call.args[1] for call in listing.call_args_list)
-    assert len(table.commits.latest()["partitions"].items() - first["partitions"].items()) == 1
-    assert len(table.read().inputFiles()) == 8 and table.read().count() == 100
+    assert [call.args[1].rsplit("/")[-1] for call in listing.call_args_list] == ["merged"]
+
+    (rewritten,) = set(table.read().inputFiles()) - before
+    assert len(before) == 30 and spark.read.parquet(rewritten).count() < 150
+    assert table.read().count() == 3000
 
 
 def test_a_key_is_logged_once_and_sought_only_in_its_week(spark, tmp_path):
@@ -101,13 +102,26 @@ def test_a_key_is_logged_once_and_sought_only_in_its_week(spark, tmp_path):
         log.add(small_frame(spark, [lost], schema), 2)
     log.add(small_frame(spark, [late], schema), 2)
 
-    with mock.patch.object(filesystem, "children", wraps=filesystem.children) as listing:
+    with opened_folders() as opened:
         assert rows(log.add(small_frame(spark, [late, lost], schema), 3)) == [lost]
-    listing.assert_called_once_with(spark, f"{tmp_path}/log/week=2024-01-01")
+    (searched,) = (path for path in opened if "/v00000003" not in path)
+    assert searched.endswith("/part=2024-01-01")
     assert rows(log.add(small_frame(spark, [early, (4, None)], schema), 4)) == []
     assert rows(log.read()) == [early, late, lost, (4, None)]
 
 
+def test_a_lookup_opens_only_the_partitions_of_its_keys(spark, tmp_path):
+    with session_settings(spark, {BUCKET_ROWS_SETTING: "500"}):
+        written = LookupTable.write(spark.range(10_000), str(tmp_path), "id")
+    table = LookupTable.open(spark, written.record())
+    with opened_folders() as opened:
+        assert rows(table.look_up([7, 7, None, -1])) == [(7,)]
+    assert len(opened) <= 2 and len(table.read().inputFiles()) == 20
+    assert rows(table.look_up([])) == []
+    many = spark.range(-3000, 3000).selectExpr("int(id) AS id")
+    assert rows(table.look_up(many)) == [(n,) for n in range(3000)]
+
+
 def test_intermediate_results_go_to_the_shared_folder_and_leave_with_their_scope(spark, frame):
     def stored_at():
         return pathlib.Path(urlparse(materialize(frame((1, "a"))).inputFiles()[0]).path)
