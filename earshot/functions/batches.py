@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,19 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_arrays(table: pa.Table, length: int) -> list[np.ndarray]:
+    """Each column as an array, and a column of vectors as a matrix."""
+    return [
+        to_matrix(column, length) if pa.types.is_list(column.type) else column.to_numpy()
+        for column in table.columns
+    ]
+
+
+def to_table(arrays: Mapping[str, np.ndarray]) -> pa.Table:
+    """The reverse of `to_arrays`."""
+    return pa.table({name: to_vectors(a) if a.ndim > 1 else a for name, a in arrays.items()})
+
+
 def to_directions(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows scaled to length 1, and their lengths. A zero row points along the first axis."""
     # Dividing by the largest entry first keeps the squares of extreme values in range.

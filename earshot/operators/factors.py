@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from earshot.functions.vectors import dot, is_vector, weighted_sum
 from earshot.operators.linalg import gram, times
 from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, for_users, seen_tracks
-from earshot.operators.search import best_products
+from earshot.operators.search import TrackIndex, best_products
 from earshot.runtime import in_parallel, materialize
 
 RANK = 15
@@ -29,17 +29,25 @@ def valid_vectors(vectors: DataFrame, rank: int = RANK) -> DataFrame:
 
 @dataclass(frozen=True)
 class FactorModel:
-    """The ``features`` of each ``user_id`` and each ``track_id``. Their dot product is a score."""
+    """The ``features`` of each ``user_id`` and each ``track_id``. Their dot product is a score.
+
+    A model that carries an ``index`` of its tracks recommends without building one each time.
+    """
 
     users: DataFrame
     tracks: DataFrame
     rank: int = RANK
+    index: TrackIndex | None = None
 
     @classmethod
     def from_tables(cls, users: DataFrame, tracks: DataFrame, rank: int = RANK) -> FactorModel:
         """A model from stored vectors, ignoring the damaged ones."""
         return cls(valid_vectors(users, rank), valid_vectors(tracks, rank), rank)
 
+    def indexed(self) -> FactorModel:
+        """The same model with an index, which is saved and loaded along with it."""
+        return self if self.index else replace(self, index=TrackIndex.of(self.tracks, self.rank))
+
     def with_vectors(self, cells: DataFrame, how: str = "inner") -> DataFrame:
         """Join each listener-track cell to its ``user_vector`` and ``track_vector``."""
         users = self.users.selectExpr("user_id", "features AS user_vector")
@@ -81,7 +89,7 @@ def als_recommend(
     The ``score`` returned is without the penalty, and ``seen`` tells whether it applied.
     """
     listeners, seen = for_users(model.users, users), for_users(seen_tracks(ratings), users)
-    return best_products(listeners, model.tracks, model.rank, n, seen, seen_penalty)
+    return best_products(listeners, model.index or model.tracks, model.rank, n, seen, seen_penalty)
 
 
 def als_recommend_new(
@@ -91,9 +99,8 @@ def als_recommend_new(
 
     A ``recall`` below 1 trades exactness for speed; see `best_products`.
     """
-    seen = history.select(*CELL)
-    best = best_products(model.users, model.tracks, model.rank, n, seen, math.inf, recall)
-    return best.drop("seen")
+    tracks, seen = model.index or model.tracks, history.select(*CELL)
+    return best_products(model.users, tracks, model.rank, n, seen, math.inf, recall).drop("seen")
 
 
 def rerank(candidates: DataFrame, model: FactorModel, n: int = 5) -> DataFrame:

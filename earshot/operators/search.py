@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.functions.batches import (
@@ -28,24 +29,47 @@ from earshot.operators.skew import Sizing
 from earshot.operators.vector_index import Cells, VectorIndex
 from earshot.runtime import checkpoint, in_parallel, materialize
 
-# Widens cones a little, so that rounding in the arc cosine cannot hide a track.
-_ANGLE_MARGIN = 1e-6
+# A listener who would probe more shards than this first tries the most promising cell alone.
+_SHARDS_AT_ONCE = 8
 
 # An approximate search is tuned to find this share of the true results of this many random queries.
 RECALL = 0.97
 TRIALS = 400
 
+_ROUTED = "query_id bigint, features array<double>, floor double, shards array<bigint>"
 
-class _Shortlist(NamedTuple):
+
+class Shortlist(NamedTuple):
     """A bounded set of likely winners, in order of id."""
 
     ids: np.ndarray
     vectors: np.ndarray
 
 
+@dataclass(frozen=True)
+class TrackIndex:
+    """All that a search needs of a catalogue: a ``shortlist``, and the ``others`` if there are any."""
+
+    shortlist: Shortlist
+    others: VectorIndex | None
+
+    @classmethod
+    def of(cls, tracks: DataFrame, length: int, shard_rows: int | None = None) -> TrackIndex:
+        """Index the vectors in shards of ``shard_rows``, by default a lane's worth."""
+        spark = tracks.sparkSession
+        shard_rows = shard_rows or Sizing.of(spark).lane_rows
+        shortlist, n_tracks = in_parallel(
+            spark, lambda: _shortlist(tracks, length, shard_rows), tracks.count
+        )
+        if not (n_others := n_tracks - len(shortlist.ids)):
+            return cls(shortlist, None)
+        others = tracks.join(_listed(spark, shortlist), "track_id", "left_anti")
+        return cls(shortlist, VectorIndex.of(others, length, n_others, shard_rows))
+
+
 def best_products(
     users: DataFrame,
-    tracks: DataFrame,
+    tracks: DataFrame | TrackIndex,
     length: int,
     n: int,
     seen: DataFrame,
@@ -59,48 +83,53 @@ def best_products(
     ``rank``, the unpenalised ``score`` and whether the track was ``seen``.
 
     Every listener first scores a short list of likely winners, which sets a score to beat. They
-    then probe only the cells of a `VectorIndex` whose length and angle leave room to beat it. The
-    result is exact, ties included.
+    then probe only the cells of a `VectorIndex` whose bounds leave room to beat it. If those are
+    many, the most promising goes first and raises that score. The result is exact, ties included.
+    ``tracks`` that come as a table are indexed first.
 
     With a ``recall`` below 1, cones are taken to be narrower than they are, which probes less and
     may miss tracks near their rims. They are narrowed as far as still finds that share of the
     exact results of ``n_trials`` random listeners.
     """
     spark, sizing = users.sparkSession, Sizing.of(users.sparkSession)
-    # What an approximate search finds must depend on the data alone, not on the session.
-    shard_rows = sizing.lane_rows if recall >= 1 else _shard_rows(tracks.count())
-    shortlist, n_tracks, n_users = in_parallel(
-        spark, lambda: _shortlist(tracks, length, shard_rows), tracks.count, users.count
-    )
-    places = pa.table({"track_id": shortlist.ids, "place": np.arange(len(shortlist.ids))})
-    listed = F.broadcast(spark.createDataFrame(places))
-    queries = _queries(users, seen, listed)
-
-    n_others = n_tracks - len(shortlist.ids)
-    others = tracks.join(listed, "track_id", "left_anti")
-    index = VectorIndex.of(others, length, n_others, shard_rows) if n_others else None
-    cells = index.cells if index else None
+    if isinstance(tracks, DataFrame):
+        # What an approximate search finds must depend on the data alone, not on the session.
+        tracks = TrackIndex.of(tracks, length, None if recall >= 1 else _shard_rows(tracks.count()))
+    shortlist, index = tracks.shortlist, tracks.others
+    queries = _queries(users, seen, _listed(spark, shortlist))
+    cells, at_once = index and index.cells, _SHARDS_AT_ONCE if recall >= 1 else math.inf
 
     def first_pass(batch: pa.RecordBatch, width: float) -> Iterator[pa.RecordBatch]:
-        return _score_shortlist(batch, shortlist, cells, n, penalty, width)
+        return _score_shortlist(batch, shortlist, cells, n, penalty, width, at_once)
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        merit = F.col("score") - F.when(F.col("seen"), penalty).otherwise(0.0)
+        eligible = candidates.withColumn("merit", merit).where(F.col("merit") > -math.inf)
+        return top_n(eligible, "user_id", n, score="merit", tie="track_id")
 
     def search(some: DataFrame, width: float) -> DataFrame:
         scored = some.mapInArrow(
             lambda batches: (rows for batch in batches for rows in first_pass(batch, width)),
-            "query_id bigint, features array<double>, floor double, shards array<bigint>, "
+            f"{_ROUTED}, goes_on boolean, "
             "picks array<struct<track_id bigint, score double, seen boolean>>",
         )
-        candidates = _candidates(scored, index, seen, n)
-        merit = F.col("score") - F.when(F.col("seen"), penalty).otherwise(0.0)
-        eligible = candidates.withColumn("merit", merit).where(F.col("merit") > -math.inf)
-        return top_n(eligible, "user_id", n, score="merit", tie="track_id")
+        if index is None:
+            return best_of(_picks(scored))
+        scored = checkpoint(scored)
+        best = best_of(_picks(scored).unionByName(_probe(scored, index, seen, n)))
+        if cells.n_shards <= at_once or scored.where("goes_on").isEmpty():
+            return best
+        best = materialize(best)
+        routed = _route_again(scored.where("goes_on"), best.where(f"rank = {n}"), cells)
+        found = _probe(checkpoint(routed), index, seen, n)
+        return best_of(best.select(*found.columns).union(found))
 
     width = 1.0
     if recall < 1 and index:
         trials = materialize(queries.orderBy(F.xxhash64("query_id")).limit(n_trials))
-        exact = search(trials, 1.0).join(index.members, "track_id", "left")
+        exact = search(trials, 1.0).join(index.hosting(), "track_id", "left")
         width = _narrowest(trials, exact, first_pass, recall)
-    best = search(queries.repartition(sizing.tasks(n_users * length)), width)
+    best = search(queries.repartition(sizing.tasks(users.count() * length)), width)
     return best.select("user_id", "rank", "track_id", "score", "seen")
 
 
@@ -121,25 +150,53 @@ def _narrowest(trials: DataFrame, exact: DataFrame, first_pass: Callable, recall
     return 1.0
 
 
-def _candidates(scored: DataFrame, index: VectorIndex | None, seen: DataFrame, n: int) -> DataFrame:
-    """The picks from the shortlist, and what the probes find.
+def _picks(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr("query_id AS user_id", "inline(picks)")
+
+
+def _probe(routed: DataFrame, index: VectorIndex, seen: DataFrame, n: int) -> DataFrame:
+    """What each query finds in its ``shards``.
 
     A shard is searched without knowing which of its tracks were seen, so a probe keeps as many more
     than ``n`` as its listener has seen in that shard.
     """
-    if index is None:
-        return scored.selectExpr("query_id AS user_id", "inline(picks)")
-    scored = checkpoint(scored)
-    n_seen = seen.join(index.members, "track_id").groupBy("user_id", "shard").count()
-    n_seen = n_seen.toDF("query_id", "shard", "n")
-    probes = _probes(scored).join(n_seen, ["query_id", "shard"], "left")
+    probes = _probes(routed)
+    n_seen = seen.join(index.hosting(probes), "track_id").groupBy("user_id", "shard").count()
+    probes = probes.join(n_seen.toDF("query_id", "shard", "n"), ["query_id", "shard"], "left")
     found = index.search(probes.withColumn("keep", F.expr(f"{n} + coalesce(n, 0)")))
     found = found.withColumnRenamed("query_id", "user_id")
-    found = found.join(seen.selectExpr(*CELL, "true AS seen"), CELL, "left").fillna(False)
-    return scored.selectExpr("query_id AS user_id", "inline(picks)").unionByName(found)
+    return found.join(seen.selectExpr(*CELL, "true AS seen"), CELL, "left").fillna(False)
+
+
+def _route_again(routed: DataFrame, last_placed: DataFrame, cells: Cells) -> DataFrame:
+    """The shards not yet probed that could still beat each query's ``last_placed`` track."""
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in row_blocks(len(batch), len(cells.size)):
+                rows = batch[block]
+                queries = to_matrix(rows["features"], cells.direction.shape[1])
+                floor = rows["floor"].to_numpy(), rows["floor_id"].to_numpy()
+                probes = cells.shards_for(_promising_cells(queries, *floor, cells, 1.0))
+                yield rows.append_column("shards", to_lists(*probes, len(rows)))
+
+    floors = last_placed.select("user_id", "track_id", ranking_key("merit"))
+    return (
+        routed.selectExpr("query_id", "features", "shards AS probed")
+        .join(floors.toDF("query_id", "floor_id", "floor"), "query_id", "left")
+        .fillna({"floor": -math.inf, "floor_id": 0})
+        .select("probed", "floor_id", "query_id", "features", "floor")
+        .mapInArrow(route, f"probed array<bigint>, floor_id bigint, {_ROUTED}")
+        .withColumn("shards", F.array_except("shards", "probed"))
+    )
+
+
+def _listed(spark: SparkSession, shortlist: Shortlist) -> DataFrame:
+    places = pa.table({"track_id": shortlist.ids, "place": np.arange(len(shortlist.ids))})
+    return F.broadcast(spark.createDataFrame(places))
 
 
-def _shortlist(tracks: DataFrame, length: int, size: int) -> _Shortlist:
+def _shortlist(tracks: DataFrame, length: int, size: int) -> Shortlist:
     """The longest vectors, which tend to score highest, and the lowest ids, which win ties.
 
     Some random ones are added in case the longest all point the same way.
@@ -151,7 +208,7 @@ def _shortlist(tracks: DataFrame, length: int, size: int) -> _Shortlist:
     varied = tracks.orderBy(F.xxhash64("track_id")).limit(size // 8)
     chosen = longest.union(lowest).union(varied).toArrow()
     ids, first = np.unique(chosen["track_id"].to_numpy(), return_index=True)
-    return _Shortlist(ids, to_matrix(chosen["features"], length)[first])
+    return Shortlist(ids, to_matrix(chosen["features"], length)[first])
 
 
 def _queries(users: DataFrame, seen: DataFrame, listed: DataFrame) -> DataFrame:
@@ -169,13 +226,17 @@ def _probes(routed: DataFrame) -> DataFrame:
 
 def _score_shortlist(
     batch: pa.RecordBatch,
-    shortlist: _Shortlist,
+    shortlist: Shortlist,
     cells: Cells | None,
     n: int,
     penalty: float,
     width: float,
+    at_once: float,
 ) -> Iterator[pa.RecordBatch]:
-    """Add each query's ``picks`` from the shortlist, its ``floor`` and the ``shards`` to probe."""
+    """Add each query's ``picks`` from the shortlist, its ``floor`` and the ``shards`` to probe.
+
+    A query with more shards than may be probed ``at_once`` gets one cell's, and ``goes_on`` later.
+    """
     n_columns = max(len(shortlist.ids), len(cells.radius) if cells else 0)
     for block in row_blocks(len(batch), n_columns):
         rows = batch[block]
@@ -189,7 +250,10 @@ def _score_shortlist(
         floor, floor_id = np.zeros(len(rows)), np.zeros(len(rows), dtype=np.int64)
         floor[query], floor_id[query] = keys[query, place], shortlist.ids[place]
         floor[np.bincount(query, minlength=len(rows)) < n] = -np.inf
-        probes = _promising_shards(queries, floor, floor_id, cells, width)
+        probes, goes_on = (np.arange(0), np.arange(0)), np.zeros(len(rows), dtype=bool)
+        if cells:
+            visit = _promising_cells(queries, floor, floor_id, cells, width)
+            *probes, goes_on = _first_probes(queries, visit, cells, at_once)
 
         picks = pa.StructArray.from_arrays(
             [shortlist.ids[place], scores[query, place], is_seen[query, place]],
@@ -197,32 +261,31 @@ def _score_shortlist(
         )
         rows = rows.drop_columns("seen_places").append_column("floor", pa.array(floor))
         rows = rows.append_column("shards", to_lists(*probes, len(rows)))
+        rows = rows.append_column("goes_on", pa.array(goes_on))
         yield rows.append_column("picks", to_lists(query, picks, len(rows)))
 
 
-def _promising_shards(
-    queries: np.ndarray,
-    floor: np.ndarray,
-    floor_id: np.ndarray,
-    cells: Cells | None,
-    width: float,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The (query, shard) pairs where a track could outscore the floor, or tie with a lower id."""
-    if cells is None:
-        return np.arange(0), np.arange(0)
-    ceiling = np.rint(_highest_scores(queries, cells, width) * RANKING_SCALE)
+def _promising_cells(
+    queries: np.ndarray, floor: np.ndarray, floor_id: np.ndarray, cells: Cells, width: float
+) -> np.ndarray:
+    """Mark the cells where a track could outscore a query's floor, or tie with a lower id."""
+    highest = cells.highest_scores(queries, (floor - 1) / RANKING_SCALE, width)
+    ceiling = np.rint(highest * RANKING_SCALE)
     wins_tie = (ceiling == floor[:, None]) & (cells.lowest_id < floor_id[:, None])
-    return cells.shards_for((ceiling > floor[:, None]) | wins_tie)
-
-
-def _highest_scores(queries: np.ndarray, cells: Cells, width: float) -> np.ndarray:
-    """For each query and cell, a score that no track in the cell exceeds."""
-    directions, norms = to_directions(queries)
-    cosine = np.clip(directions @ cells.direction.T, -1, 1)
-    radius = np.minimum(np.pi, width * cells.radius + _ANGLE_MARGIN)
-    to_rim = cosine * np.cos(radius) + np.sqrt(1 - cosine**2) * np.sin(radius)
-    closest = np.where(cosine >= np.cos(radius), 1, to_rim) + 1e-12
-    return norms[:, None] * closest * np.where(closest > 0, cells.longest, cells.shortest)
+    return (ceiling > floor[:, None]) | wins_tie
+
+
+def _first_probes(
+    queries: np.ndarray, visit: np.ndarray, cells: Cells, at_once: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (query, shard) pairs to start with, and which queries leave some of ``visit`` over."""
+    query, shard = cells.shards_for(visit)
+    goes_on = np.bincount(query, minlength=len(queries)) > at_once
+    if goes_on.any():
+        promise = np.where(visit, queries @ cells.direction.T * cells.longest, -np.inf)
+        likeliest = np.arange(visit.shape[1]) == promise.argmax(axis=1, keepdims=True)
+        query, shard = cells.shards_for(np.where(goes_on[:, None], likeliest, visit))
+    return query, shard, goes_on
 
 
 def unit_vectors(vectors: DataFrame, length: int) -> DataFrame:

@@ -5,6 +5,9 @@ band of lengths. Cells are laid end to end and divided into *shards* of even siz
 share a shard and a crowded one spans many. A search sends *probes* to the shards worth visiting,
 through an ordinary shuffle on the shard number.
 
+What a cell can score is bounded twice: by the angle of its cone, and by the range of each
+coordinate within it. The ranges also tell cells apart whose vectors are all equally long.
+
 There are as many cones as the square root of the number of vectors. The vectors stay distributed,
 and the directions are fitted on the cluster. Only they and a summary of each cell are gathered.
 """
@@ -25,6 +28,7 @@ from earshot.functions.batches import (
     best_columns,
     row_blocks,
     ship_with_tasks,
+    to_arrays,
     to_directions,
     to_matrix,
     to_vectors,
@@ -33,6 +37,7 @@ from earshot.functions.scores import RANKING_SCALE
 from earshot.operators.ranking import top_n
 from earshot.operators.skew import HotKeys, Sizing
 from earshot.runtime import checkpoint
+from earshot.sources.partitions import LookupTable
 
 _SAMPLE_PER_CONE = 32
 _REFINEMENTS = 8
@@ -44,9 +49,20 @@ _N_BANDS = 12
 # A shard is split into lanes once it draws this many probes for each track it may hold.
 _PROBES_PER_TRACK = 16
 
+# Widens cones a little, so that rounding in the arc cosine cannot hide a track.
+_ANGLE_MARGIN = 1e-6
+_ROUNDING = 1e-12
+
+# Each of these weights gives a valid bound by coordinates, and the least is used.
+_LENGTH_WEIGHTS = (0.15, 0.35)
+
 
 class Cells(NamedTuple):
-    """What is known about each occupied cell, as parallel arrays."""
+    """What is known about each occupied cell, as parallel arrays.
+
+    The directions of its vectors lie within ``radius`` of its own, and in each coordinate between
+    ``low`` and ``high``.
+    """
 
     direction: np.ndarray
     size: np.ndarray
@@ -54,24 +70,67 @@ class Cells(NamedTuple):
     longest: np.ndarray
     shortest: np.ndarray
     lowest_id: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     first_shard: np.ndarray
     last_shard: np.ndarray
 
+    @property
+    def n_shards(self) -> int:
+        """How many shards the cells fill."""
+        return int(self.last_shard.max(initial=0)) + 1
+
+    def highest_scores(self, queries: np.ndarray, needed: np.ndarray, width: float) -> np.ndarray:
+        """For each query and cell, a score that no track in the cell exceeds.
+
+        Coordinates are looked at only where the angle allows a query's ``needed`` score. With a
+        ``width`` below 1, cones count as that much narrower than they are.
+        """
+        directions, norms = to_directions(queries)
+
+        def scores(cosine: np.ndarray) -> np.ndarray:
+            cosine = cosine + _ROUNDING
+            return norms[:, None] * cosine * np.where(cosine > 0, self.longest, self.shortest)
+
+        cosine = np.clip(directions @ self.direction.T, -1, 1)
+        radius = np.minimum(np.pi, width * self.radius + _ANGLE_MARGIN)
+        to_rim = cosine * np.cos(radius) + np.sqrt(1 - cosine**2) * np.sin(radius)
+        closest = np.where(cosine >= np.cos(radius), 1, to_rim)
+        query, cell = np.nonzero(scores(closest) >= needed[:, None])
+        in_box = _closest_in_box(directions[query], self.low[cell], self.high[cell])
+        closest[query, cell] = np.minimum(closest[query, cell], in_box)
+        return scores(closest)
+
     def shards_for(self, visit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The distinct (query, shard) pairs that cover a mask of queries by cells."""
         query, cell = np.nonzero(visit)
         spans = (self.last_shard - self.first_shard + 1)[cell]
         within = np.arange(spans.sum()) - np.repeat(np.cumsum(spans) - spans, spans)
         shard = np.repeat(self.first_shard[cell], spans) + within
-        n_shards = self.last_shard.max(initial=0) + 1
-        return np.divmod(np.unique(np.repeat(query, spans) * n_shards + shard), n_shards)
+        return np.divmod(np.unique(np.repeat(query, spans) * self.n_shards + shard), self.n_shards)
+
+
+def _closest_in_box(directions: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """For each row, a cosine that no unit vector between ``low`` and ``high`` exceeds.
+
+    For a unit vector ``p`` and any weight ``w``, ``q·p = w + Σ (q_i p_i - w p_i²)``. Each term of
+    that sum can be maximised within its own coordinate's range.
+    """
+    bounds = []
+    for weight in _LENGTH_WEIGHTS:
+        best = np.clip(directions / (2 * weight), low, high)
+        bounds.append(weight + np.einsum("ij,ij->i", best, directions - weight * best))
+    return np.min(bounds, axis=0)
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``members`` holds each track's ``features``, its ``shard`` and its ``place`` in ``cells``."""
+    """``members`` holds each track's ``features``, its ``shard`` and its ``place`` in ``cells``.
 
-    members: DataFrame
+    In a saved index they are stored by shard, and a search opens only the shards that it probes.
+    """
+
+    members: DataFrame | LookupTable
     cells: Cells
 
     @classmethod
@@ -84,15 +143,21 @@ class VectorIndex:
         spread = tracks.repartition(Sizing.of(tracks.sparkSession).tasks(n_tracks * length))
         placed = checkpoint(_place(spread, centres, top_norm, n_bands))
 
+        def extremes(which: str) -> str:
+            axes = (f"coalesce({which}(try_divide(features[{i}], norm)), 0)" for i in range(length))
+            return f"array({', '.join(axes)})"
+
         summary = placed.groupBy("cell").agg(
             F.expr("count(*) AS size"),
             F.expr("acos(greatest(-1, least(1, min(alignment)))) AS radius"),
             F.expr("max(norm) AS longest"),
             F.expr("min(norm) AS shortest"),
             F.expr("min(track_id) AS lowest_id"),
+            F.expr(f"{extremes('min')} AS low"),
+            F.expr(f"{extremes('max')} AS high"),
         )
         summary = summary.toArrow().sort_by("cell")
-        cell, size, *extents = (column.to_numpy() for column in summary.columns)
+        cell, size, *extents = to_arrays(summary, length)
         offset = np.cumsum(size) - size
         shards = offset // shard_rows, (offset + size - 1) // shard_rows
         layout = tracks.sparkSession.createDataFrame(
@@ -107,6 +172,12 @@ class VectorIndex:
         cells = Cells(centres[cell % len(centres)], size, *extents, *shards)
         return cls(members, cells)
 
+    def hosting(self, probes: DataFrame | None = None) -> DataFrame:
+        """At least the members in the shards that some probes name; by default all."""
+        if isinstance(self.members, DataFrame):
+            return self.members
+        return self.members.read() if probes is None else self.members.look_up(probes)
+
     def cells_needed(self, trials: np.ndarray, n: int, recall: float) -> int:
         """How many of a direction's nearest cells hold the share ``recall`` of its ``n`` closest.
 
@@ -123,7 +194,8 @@ class VectorIndex:
                 yield pa.record_batch({**found, "trial": trial, "cosine": cosines[trial, track]})
 
         schema = "track_id bigint, place bigint, trial bigint, cosine double"
-        closest = top_n(self.members.mapInArrow(compare, schema), "trial", n, "cosine", "track_id")
+        compared = self.hosting().mapInArrow(compare, schema)
+        closest = top_n(compared, "trial", n, "cosine", "track_id")
         positions = []
         for trial, places in closest.groupBy("trial").agg(F.collect_list("place")).collect():
             alignment = directions @ trials[trial]
@@ -149,7 +221,7 @@ class VectorIndex:
             tasks = sizing.tasks(n_probes * length)
             return rows.repartition(tasks, *hot.columns).groupBy(*hot.columns)
 
-        visitors, hosts = hot.salt(probes, by="query_id"), hot.replicate(self.members)
+        visitors, hosts = hot.salt(probes, by="query_id"), hot.replicate(self.hosting(probes))
         return grouped(visitors).cogroup(grouped(hosts)).applyInArrow(
             lambda queries, tracks: _search_shard(queries, tracks, length),
             "query_id bigint, track_id bigint, score double",

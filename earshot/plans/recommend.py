@@ -75,7 +75,7 @@ def als_recommend_job(
     """Name the best track for every listener, or for one, from a factor model of all ratings.
 
     Under ``output`` it publishes the sizes of the input as ``report``, then ``training_error``,
-    ``model`` and ``recommendations``. Training resumes where a stopped run left off.
+    the indexed ``model`` and ``recommendations``. Training resumes where a stopped run left off.
     """
     rated = read_ratings(spark, ratings_path)
     matrix = SparseMatrix.of(current_ratings(rated, "line_no"))
@@ -84,11 +84,12 @@ def als_recommend_job(
     log.info("Read %(n_rows)d ratings by %(n_users)d listeners of %(n_tracks)d tracks", sizes)
 
     fit = als_fit(matrix, settings, progress_path=f"{output}/progress")
+    model = fit.model.indexed()
     best, _, _ = in_parallel(
         spark,
-        lambda: als_recommend(fit.model, matrix.cells, _selection(user_id)),
+        lambda: als_recommend(model, matrix.cells, _selection(user_id)),
         lambda: publish(training_curve(spark, fit).drop("converged"), f"{output}/training_error"),
-        lambda: save_model(fit.model, f"{output}/model", dataclasses.asdict(settings)),
+        lambda: save_model(model, f"{output}/model", dataclasses.asdict(settings)),
     )
     named = attach_names(
         best.select("user_id", "track_id", "score"), track_names(rated, "first", "line_no")

@@ -1,6 +1,7 @@
 """Vector search against scoring every pair."""
 
 import math
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,13 +11,16 @@ from hypothesis.extra.numpy import arrays
 from numpy.testing import assert_allclose
 
 from earshot.functions.batches import best_columns, to_directions
-from earshot.operators.search import best_products, closest_directions
+from earshot.operators import search, vector_index
+from earshot.operators.factors import FactorModel, als_recommend
+from earshot.operators.search import TrackIndex, best_products, closest_directions
 from earshot.queries import factors
 from earshot.runtime import small_frame
 from earshot.session import session_settings
+from earshot.sources.models import load_model, save_model
 from tests.support import dense, odd_tables
 from tests.support.batch import result_of
-from tests.support.frames import rows, vectors
+from tests.support.frames import CELLS, opened_folders, rows, vectors
 
 
 def catalogues():
@@ -60,6 +64,51 @@ def test_best_products_are_exact(spark, at_scale, catalogue, penalty):
     assert_allclose(rows(found), expected, atol=1e-12)
 
 
+@pytest.fixture(scope="module")
+def equally_long(spark):
+    """Queries, and an index of unit vectors whose first few factors carry most of the variance."""
+    rng = np.random.default_rng(3)
+    x, y = (to_directions(rng.normal(size=(n, 8)) / 2 ** np.arange(8))[0] for n in (100, 20_000))
+    return x, y, TrackIndex.of(vectors(spark, "track_id", range(len(y)), y), 8, shard_rows=48)
+
+
+def test_coordinates_rule_out_cells_that_the_angle_cannot(equally_long):
+    x, y, index = equally_long
+    cells, best = index.others.cells, (x @ y.T).max(axis=1)
+    bounds, by_angle = (cells.highest_scores(x, best + need, 1.0) for need in (-math.inf, math.inf))
+    track, place = np.array(rows(index.others.members, "track_id", "place")).T
+    assert (x @ y[track].T <= bounds[:, place]).all()
+    assert np.sum(bounds >= best[:, None]) < 0.9 * np.sum(by_angle >= best[:, None])
+
+
+def test_the_likeliest_cell_raises_the_score_to_beat(spark, equally_long, monkeypatch):
+    x, y, index = equally_long
+    users, nothing = vectors(spark, "user_id", range(len(x)), x), small_frame(spark, [], CELLS)
+    n_probes = []
+    for at_once in 8, math.inf:
+        monkeypatch.setattr(search, "_SHARDS_AT_ONCE", at_once)
+        with mock.patch.object(search, "_probes", wraps=search._probes) as probing:
+            found = rows(best_products(users, index, 8, 1, nothing, 5.0), "user_id", "track_id")
+        assert found == list(enumerate(dense.best_columns(x @ y.T, 1).ravel()))
+        n_probes.append(sum(search._probes(*call.args).count() for call in probing.call_args_list))
+    assert n_probes[0] < 0.7 * n_probes[1]
+
+
+def test_a_saved_index_is_not_fitted_again_and_opens_few_shards(spark, equally_long, tmp_path):
+    x, y, index = equally_long
+    sides = [vectors(spark, key, range(len(v)), v) for key, v in (("user_id", x), ("track_id", y))]
+    with session_settings(spark, {"spark.earshot.bucketRows": "100"}):
+        save_model(FactorModel(*sides, 8, index), str(tmp_path), {})
+
+    first, second = dense.best_columns(x[[4]] @ y.T, 2)[0].tolist()
+    with mock.patch.object(vector_index, "_fit_cones") as fitting, opened_folders() as opened:
+        model, _ = load_model(spark, str(tmp_path))
+        best = als_recommend(model, small_frame(spark, [(4, first, 3)], CELLS), users=[4])
+        assert rows(best, "user_id", "track_id") == [(4, second)]
+    fitting.assert_not_called()
+    assert 0 < sum("/members/" in path for path in opened) < 200 / 4
+
+
 @result_of(factors.approx_als_recommend)
 def test_quick_search_finds_nearly_all_best_tracks(result, data_dir):
     (users, x), (tracks, y) = (dense.saved_vectors(data_dir, side) for side in ("user", "track"))
