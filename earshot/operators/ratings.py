@@ -12,6 +12,7 @@ from earshot.functions.hashing import DEFAULT_SEED, seeded_bucket
 from earshot.functions.scores import RATING_BINS
 from earshot.operators.plays import bin_ratings
 from earshot.operators.skew import attach, keep_matching
+from earshot.sources.partitions import LookupTable
 
 CELL = ["user_id", "track_id"]
 
@@ -71,8 +72,13 @@ def split_ratings(
     return Split(ratings.where(is_training), ratings.where(~is_training))
 
 
-def for_users(rows: DataFrame, users: DataFrame | Iterable[int] | None) -> DataFrame:
-    """Keep the rows of the given listeners: a table with ``user_id``, some ids, or None for all."""
+def for_users(rows: DataFrame | LookupTable, users: DataFrame | Iterable[int] | None) -> DataFrame:
+    """Keep the rows of the given listeners: a table with ``user_id``, some ids, or None for all.
+
+    Of a table that is stored by listener, only their partitions are opened.
+    """
+    if isinstance(rows, LookupTable):
+        return rows.read() if users is None else rows.look_up(users)
     if users is None:
         return rows
     if isinstance(users, DataFrame):

@@ -1,27 +1,36 @@
-"""Training both recommenders once, and answering single listeners from what was stored."""
+"""Training both recommenders once, and answering single listeners from what was stored.
+
+The store is laid out for the answer. Neighbours, ratings and vectors are partitioned by listener,
+names by track, and the search index by shard. One listener's answer opens their own partitions,
+those of their neighbours' ratings, and those of the few shards and names it needs.
+"""
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.als import AlsSettings, als_fit, training_curve
 from earshot.operators.evaluation import SWEEP_SIZES, knn_sweep
-from earshot.operators.factors import FactorModel, als_recommend
+from earshot.operators.factors import SEEN_PENALTY
 from earshot.operators.knn import NEIGHBORS, knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ratings import (
     attach_names,
     current_ratings,
     for_users,
+    seen_tracks,
     split_ratings,
     track_names,
 )
+from earshot.operators.search import TrackIndex, best_products
 from earshot.runtime import in_parallel, materialize
+from earshot.sources.models import load_index, save_index
+from earshot.sources.partitions import LookupTable
 from earshot.sources.versions import add_version, publish_record, read_record
 
 
@@ -42,41 +51,50 @@ class Recommenders:
 
     def holdout_errors(self) -> DataFrame:
         """The neighbour model's ``rmse`` on held-out ratings, for ``k`` from 10 to 120."""
-        return self._table("holdout_error").where(F.col("k").isin(list(SWEEP_SIZES)))
+        return self._report("holdout_error").where(F.col("k").isin(list(SWEEP_SIZES)))
 
     def training_errors(self) -> DataFrame:
         """The factor model's ``rmse`` after each ``iteration``, and the mean of these."""
-        return self._table("training_error")
+        return self._report("training_error")
 
     def answer(self, users: DataFrame | Sequence[int]) -> DataFrame:
         """Each model's named tracks for the given listeners, with the model's ``rmse``.
 
-        Nothing is trained, and only these listeners are scored. Unknown ones get no rows.
+        Nothing is trained or indexed; only these listeners are scored. Unknown ones get no rows.
         """
-        by_neighbors, by_factors = in_parallel(
-            self.spark, lambda: self._by_neighbors(users), lambda: self._by_factors(users)
-        )
-        knn_error = self._table("holdout_error").where(F.col("k") == NEIGHBORS).select("rmse")
+        knn_error = self._report("holdout_error").where(F.col("k") == NEIGHBORS).select("rmse")
         als_error = self.training_errors().select(F.max_by("rmse", "iteration"))
-        return self._named(by_neighbors, "knn", knn_error).union(
-            self._named(by_factors, "als", als_error)
+        by_neighbors, by_factors = in_parallel(
+            self.spark,
+            lambda: self._named(self._by_neighbors(users), "knn", knn_error),
+            lambda: self._named(self._by_factors(users), "als", als_error),
         )
+        return by_neighbors.union(by_factors)
 
-    def _table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.manifest["tables"][name])
+    @cached_property
+    def _index(self) -> TrackIndex:
+        return load_index(self.spark, self.manifest["index"], self.manifest["rank"])
+
+    def _report(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self.manifest[name])
+
+    def _table(self, name: str) -> LookupTable:
+        return LookupTable.open(self.spark, self.manifest[name])
 
     def _by_neighbors(self, users: DataFrame | Sequence[int]) -> DataFrame:
-        neighbors = materialize(for_users(self._table("neighbors"), users))
+        neighbors = for_users(self._table("neighbors"), users)
         voters = for_users(self._table("ratings"), neighbors.selectExpr("neighbor_id AS user_id"))
         return knn_recommend(SparseMatrix.of(split_ratings(voters).train), neighbors)
 
     def _by_factors(self, users: DataFrame | Sequence[int]) -> DataFrame:
-        model = FactorModel(self._table("users"), self._table("tracks"), self.manifest["rank"])
-        return als_recommend(model, self._table("ratings"), users)
+        vectors, ratings = (for_users(self._table(name), users) for name in ("users", "ratings"))
+        rank, seen = self.manifest["rank"], seen_tracks(ratings)
+        return best_products(vectors, self._index, rank, 1, seen, SEEN_PENALTY)
 
     def _named(self, lists: DataFrame, model: str, error: DataFrame) -> DataFrame:
-        rows = lists.selectExpr("user_id", f"'{model}' AS model", "rank", "track_id", "score")
-        named = attach_names(rows, self._table(f"{model}_names"))
+        columns = "user_id", f"'{model}' AS model", "rank", "track_id", "score"
+        rows = materialize(lists.selectExpr(*columns))
+        named = attach_names(rows, self._table(f"{model}_names").look_up(rows))
         return named.withColumn("rmse", error.scalar())
 
 
@@ -91,35 +109,37 @@ def train_recommenders(
     matrix = SparseMatrix.of(current_ratings(rated, order_by))
     labelled = rated.where("song IS NOT NULL")
 
-    def save(**tables: DataFrame) -> dict[str, str]:
-        def write(name: str, rows: DataFrame) -> str:
-            # Sorted by their first column, the files let a lookup skip most of their row groups.
-            writer = rows.sortWithinPartitions(rows.columns[0]).write.format("parquet")
-            return add_version(spark, f"{output}/{name}", writer)
+    def by_key(name: str, key: str, rows: DataFrame) -> dict:
+        return {name: LookupTable.write(rows, f"{output}/{name}", key).record()}
+
+    def report(name: str, rows: DataFrame) -> dict:
+        return {name: add_version(spark, f"{output}/{name}", rows.write.format("parquet"))}
 
-        return dict(zip(tables, in_parallel(spark, *(partial(write, *t) for t in tables.items()))))
+    def save_all(*steps: Callable[[], dict]) -> dict:
+        return dict(entry for saved in in_parallel(spark, *steps) for entry in saved.items())
 
-    def train_neighbors() -> dict[str, str]:
+    def train_neighbors() -> dict:
         train, test = split_ratings(matrix.cells)
         train = SparseMatrix.of(train)
         neighbors = materialize(top_neighbors(train))
-        return save(
-            neighbors=neighbors,
-            holdout_error=knn_sweep(train, neighbors, test, [*SWEEP_SIZES, NEIGHBORS]),
-            knn_names=track_names(labelled, "last", order_by),
-            ratings=matrix.cells,
+        errors = knn_sweep(train, neighbors, test, [*SWEEP_SIZES, NEIGHBORS])
+        return save_all(
+            partial(by_key, "neighbors", "user_id", neighbors),
+            partial(by_key, "ratings", "user_id", matrix.cells),
+            partial(by_key, "knn_names", "track_id", track_names(labelled, "last", order_by)),
+            partial(report, "holdout_error", errors),
         )
 
-    def train_factors() -> dict[str, str]:
+    def train_factors() -> dict:
         fit = als_fit(matrix, settings)
-        return save(
-            users=fit.model.users,
-            tracks=fit.model.tracks,
-            training_error=training_curve(spark, fit).drop("converged"),
-            als_names=track_names(labelled, "first", order_by),
+        return save_all(
+            lambda: {"index": save_index(spark, fit.model.indexed().index, f"{output}/index")},
+            partial(by_key, "users", "user_id", fit.model.users),
+            partial(by_key, "tracks", "track_id", fit.model.tracks),
+            partial(by_key, "als_names", "track_id", track_names(labelled, "first", order_by)),
+            partial(report, "training_error", training_curve(spark, fit).drop("converged")),
         )
 
-    of_neighbors, of_factors = in_parallel(spark, train_neighbors, train_factors)
-    manifest = {**dataclasses.asdict(settings), "tables": of_neighbors | of_factors}
+    manifest = dataclasses.asdict(settings) | save_all(train_neighbors, train_factors)
     publish_record(spark, f"{output}/manifest", manifest)
     return Recommenders(spark, manifest)
