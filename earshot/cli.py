@@ -11,11 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators.als import AlsSettings
 from earshot.operators.knn import LIST_LENGTH, NEIGHBORS
+from earshot.operators.pruning import CORE_MINIMUM
 from earshot.plans.answering import Recommenders, train_recommenders
 from earshot.plans.ingest import prepare_ratings_job
+from earshot.plans.lists import ListenerLists, publish_listener_lists
+from earshot.plans.pruning import prune_ratings_job
 from earshot.plans.recommend import als_recommend_job, knn_recommend_job, recommend_from_play_log
 from earshot.queries import evaluation, factors, insights, neighbors, preparation, ratings, streams
+from earshot.queries.inputs import saved_model
 from earshot.session import build_session
+from earshot.sources.datasets import read_table
 from earshot.sources.ratings_file import read_ratings
 from earshot.sources.versions import publish, read_published
 
@@ -37,6 +42,10 @@ def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Wrote {report.n_rows} ratings to {report.ratings_folder}")
 
 
+def _prune(spark: SparkSession, args: argparse.Namespace) -> None:
+    _preview(prune_ratings_job(spark, args.ratings, args.output, args.minimum))
+
+
 def _knn(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview(knn_recommend_job(spark, args.ratings, args.output, args.user, args.neighbors))
     _show_errors(read_published(spark, f"{args.output}/holdout_error"))
@@ -60,6 +69,16 @@ def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     _show_errors(stored.holdout_errors(), stored.training_errors())
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    rated, requests = (read_table(spark, args.tables, name) for name in ("ratings", "rec_requests"))
+    model = saved_model(spark, args.tables)
+    _preview(publish_listener_lists(rated, requests, model, args.output).read())
+
+
+def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
+    _preview(ListenerLists.load(spark, args.lists).of(args.user).orderBy("rank"))
+
+
 def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
     _preview(recommend_from_play_log(spark, args.logs, args.output, args.method))
 
@@ -91,6 +110,9 @@ def _parser() -> argparse.ArgumentParser:
 
     job("prepare", _prepare, "logs", "turn play logs into a ratings file")
 
+    prune = job("prune", _prune, "ratings", "cut ratings to their dense core")
+    prune.add_argument("--minimum", type=int, default=CORE_MINIMUM, help="ratings that all need")
+
     knn = job("knn", _knn, "ratings", "recommend five tracks from nearest neighbours")
     knn.add_argument("--user", type=int, help="recommend for this listener only")
     knn.add_argument("--neighbors", type=int, default=NEIGHBORS, help="neighbourhood size")
@@ -108,6 +130,13 @@ def _parser() -> argparse.ArgumentParser:
     answer.add_argument("models", help="the folder that the train command wrote")
     answer.add_argument("users", type=int, nargs="+", help="the ids of the listeners")
 
+    job("publish", _publish, "tables", "store five new tracks for every listener")
+
+    lookup = commands.add_parser("lookup", help="show one listener's published list")
+    lookup.set_defaults(run=_lookup)
+    lookup.add_argument("lists", help="the folder that the publish command wrote")
+    lookup.add_argument("user", type=int, help="the id of the listener")
+
     chain = job("recommend", _recommend, "logs", "prepare ratings, then recommend from them")
     chain.add_argument("--method", choices=["knn", "als"], default="knn")
 

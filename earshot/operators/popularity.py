@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.knn import LIST_LENGTH
+from earshot.operators.numbering import number_rows
 from earshot.operators.ranking import first_n
-from earshot.operators.ratings import CELL, audiences
+from earshot.operators.ratings import CELL, audiences, for_users
 from earshot.operators.similarity import MIN_COMMON
+from earshot.runtime import materialize
+
+# The chart is walked in pages of this many places, so that a long walk spreads over tasks.
+_PAGE = 4096
 
 
 def cold_users(ratings: DataFrame, requests: DataFrame, min_ratings: int = MIN_COMMON) -> DataFrame:
@@ -36,3 +41,29 @@ def popular_fallback(
     )
     best = first_n(unrated, "user_id", n, *by_audience)
     return best.select("user_id", "rank", "track_id", "n_users")
+
+
+def chart(ratings: DataFrame) -> DataFrame:
+    """Every rated track with its ``n_users`` and its ``place``, from 0 for the most widely rated."""
+    keyed = audiences(ratings).withColumn("fewer", -F.col("n_users"))
+    placed = number_rows(keyed, ["fewer", "track_id"], "place", store=materialize)
+    return materialize(placed.drop("fewer"))
+
+
+def most_popular_unrated(
+    ratings: DataFrame, places: DataFrame, listeners: DataFrame, n: int = LIST_LENGTH
+) -> DataFrame:
+    """For listeners with any number of ratings, the first ``n`` unrated tracks of a `chart`.
+
+    Someone with ``m`` ratings finds them among the first ``m + n``, so the work is that of reading
+    their ratings.
+    """
+    rated = for_users(ratings, listeners).select(*CELL)
+    lengths = listeners.join(rated.groupBy("user_id").count(), "user_id", "left").fillna(0)
+    last = f"count + {n - 1}"
+    pages = lengths.selectExpr("*", f"explode(sequence(0, {last}, {_PAGE})) AS start")
+    offers = pages.repartition("user_id", "start").selectExpr(
+        "user_id", f"explode(sequence(start, least(start + {_PAGE - 1}, {last}))) AS place"
+    )
+    unrated = offers.join(places, "place").join(rated, CELL, "left_anti")
+    return first_n(unrated, "user_id", n, "place").select("user_id", "rank", "track_id", "n_users")

@@ -8,6 +8,7 @@ from earshot.operators import knn, popularity, similarity
 from earshot.operators.factors import rerank
 from earshot.operators.ratings import apply_updates, attach_names, track_names
 from earshot.plans import recommend, refresh
+from earshot.plans.lists import publish_listener_lists
 from earshot.queries import inputs
 from earshot.runtime import new_folder
 from earshot.sources.datasets import read_table
@@ -113,6 +114,13 @@ def popular_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     return popularity.popular_fallback(inputs.ratings(spark, data_dir), requests)
 
 
+def publish_listener_lists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store five new, named tracks for everyone: from neighbours, the factor model or the chart."""
+    rated, requests = (read_table(spark, data_dir, name) for name in ("ratings", "rec_requests"))
+    model = inputs.saved_model(spark, data_dir)
+    return publish_listener_lists(rated, requests, model, new_folder(spark, "lists")).read()
+
+
 def refresh_user_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored similar pairs up to date with the update feed; return those it touched."""
     ratings, updates = inputs.ratings(spark, data_dir), inputs.updates(spark, data_dir)

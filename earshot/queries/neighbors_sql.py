@@ -166,3 +166,37 @@ LIST_CHANGES = query(
     FROM cells_lists was FULL JOIN updated_lists now USING (user_id, track_id)
     WHERE was.rank IS DISTINCT FROM now.rank""",
 )
+
+FILLED_LISTS = query(
+    CELLS,
+    VECTORS,
+    lists("cells", unrated=True),
+    "names AS (SELECT track_id, arg_max(song, row_id) AS song FROM usable GROUP BY ALL)",
+    "tastes AS (FROM user_vectors WHERE len([v FOR v IN x IF v != 0]) > 0)",
+    """
+    everyone AS (
+        SELECT user_id FROM cells UNION SELECT user_id FROM tastes
+        UNION SELECT user_id FROM rec_requests WHERE user_id IS NOT NULL
+    )""",
+    f"""
+    offers AS (
+        SELECT user_id, track_id, 1 AS turn, 'knn' AS source, score FROM cells_lists
+        UNION ALL
+        SELECT user_id, track_id, 2, 'als', {DOT}
+        FROM tastes, track_vectors WHERE len([v FOR v IN y IF v != 0]) > 0
+        UNION ALL
+        SELECT user_id, track_id, 3, 'popular', n
+        FROM everyone, (SELECT track_id, count(*) AS n FROM cells GROUP BY ALL)
+    )""",
+    """
+    first_offers AS (
+        FROM offers ANTI JOIN cells USING (user_id, track_id)
+        QUALIFY turn = min(turn) OVER (PARTITION BY user_id, track_id)
+    )""",
+    """
+    SELECT user_id,
+           row_number() OVER (
+               PARTITION BY user_id ORDER BY turn, round(score, 9) DESC, track_id)::INT AS rank,
+           track_id, song, source, score
+    FROM first_offers LEFT JOIN names USING (track_id) QUALIFY rank <= 5""",
+)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators import ratings
-from earshot.plans import ingest, refresh
+from earshot.plans import ingest, pruning, refresh
 from earshot.queries import inputs
 from earshot.runtime import in_parallel, new_folder
 from earshot.sources.datasets import read_table
@@ -27,6 +27,12 @@ def export_ratings_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_records(read_exported_ratings(spark, folder))
 
 
+def prune_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ratings file in which every listener and track has ten ratings; return its rows."""
+    source = f"{data_dir}/ratings.parquet"
+    return pruning.prune_ratings_job(spark, source, new_folder(spark, "core"))
+
+
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every problem found in the ratings table, as a check before training."""
     findings = ratings.audit_ratings(read_table(spark, data_dir, "ratings"))

@@ -104,3 +104,19 @@ SPLIT_RATINGS = query(
 )
 
 UPSERTED_RATINGS = query(CELLS, UPDATED, "SELECT * FROM updated")
+
+DENSE_CORE = query(
+    USABLE,
+    """
+    passes (pass, row_id, user_id, track_id, shrank) AS (
+        SELECT 0, max(row_id), user_id, track_id, true FROM usable GROUP BY user_id, track_id
+        UNION ALL
+        SELECT pass + 1, row_id, user_id, track_id, bool_or(is_short) OVER ()
+        FROM (
+            SELECT *, least(count(*) OVER (PARTITION BY user_id),
+                            count(*) OVER (PARTITION BY track_id)) < 10 AS is_short
+            FROM passes WHERE shrank)
+        QUALIFY NOT is_short
+    )""",
+    "FROM ratings WHERE row_id IN (SELECT row_id FROM passes WHERE NOT shrank)",
+)

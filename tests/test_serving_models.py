@@ -1,19 +1,33 @@
 """Answering from stored models, and releasing new ones."""
 
+from unittest import mock
+
 import numpy as np
 from numpy.testing import assert_allclose
 
 from earshot import cli
 from earshot.operators.als import AlsSettings
-from earshot.plans.answering import train_recommenders
+from earshot.operators.search import TrackIndex
+from earshot.plans.answering import Recommenders, train_recommenders
+from earshot.plans.lists import ListenerLists, publish_listener_lists
 from earshot.plans.release import model_in_service, release_model
 from earshot.queries import evaluation_sql, factors, inputs_sql
 from earshot.runtime import small_frame
+from earshot.session import session_settings
 from earshot.sources.datasets import read_table
+from earshot.sources.partitions import BUCKET_ROWS_SETTING, LookupTable
+from earshot.sources.schemas import RATINGS
 from tests.support import dense
 from tests.support.batch import result_of
 from tests.support.failures import finished_writes, stop_at
-from tests.support.frames import CELLS, assert_same_rows, rank_one_model, rows, sql_result
+from tests.support.frames import (
+    CELLS,
+    assert_same_rows,
+    opened_folders,
+    rank_one_model,
+    rows,
+    sql_result,
+)
 
 
 def neighbor_answers(data_dir, askers):
@@ -62,6 +76,69 @@ def test_one_listener_is_answered_without_training(spark, odd_dir, tmp_path, cap
     assert finished_writes(tmp_path) == written
 
 
+def test_an_answer_opens_only_the_listener_s_and_the_neighbours_partitions(
+    spark, sample_dir, tmp_path
+):
+    rated = read_table(spark, sample_dir, "ratings")
+    with session_settings(spark, {BUCKET_ROWS_SETTING: "100", "spark.earshot.laneRows": "400"}):
+        train_recommenders(rated, str(tmp_path), settings=AlsSettings(iterations=1))
+    stored = Recommenders.load(spark, str(tmp_path))
+    tables = {
+        name: LookupTable.open(spark, stored.manifest[name])
+        for name in ("neighbors", "ratings", "users", "tracks", "knn_names", "als_names")
+    }
+    edges = tables["neighbors"].read().toArrow().to_pandas()
+    user = int(edges.groupby("user_id").size().sub(5).abs().idxmin())
+
+    with mock.patch.object(TrackIndex, "of") as indexing, opened_folders() as opened:
+        answer = stored.answer([user])
+    indexing.assert_not_called()
+    assert_same_rows(answer.where("model = 'knn'"), neighbor_answers(sample_dir, user))
+    matrix = dense.matrix(dense.view(sample_dir, "cells"))
+    x, y, _ = dense.als(matrix.ratings, dense.start(matrix.tracks), iterations=1)
+    best = dense.best_columns(x @ y.T - 5 * (matrix.ratings >= 1), 1)[matrix.users == user]
+    assert rows(answer.where("model = 'als'"), "track_id") == [(matrix.tracks[best.item()],)]
+
+    keys = {
+        "neighbors": [user],
+        "users": [user],
+        "ratings": [user, *edges.neighbor_id[edges.user_id == user]],
+        "tracks": [],
+        "knn_names": [row.track_id for row in answer.where("model = 'knn'").collect()],
+        "als_names": [matrix.tracks[best.item()]],
+    }
+    for name, table in tables.items():
+        wanted = small_frame(spark, [(key,) for key in keys[name]], f"{table.layout.key} bigint")
+        partitions = {f"{table.folder}/{part}" for part in table.layout.partitions_of(wanted)}
+        assert {path for path in opened if path.startswith(table.folder)} == partitions
+        assert len(partitions) < table.layout.n_buckets
+
+
+def test_published_lists_are_filled_in_turn_and_looked_up_alone(spark, tmp_path, capsys):
+    cells = [(1, 10), (2, 10), (2, 11), (3, 10), (3, 11), (3, 12)]
+    records = [(n, f"song {track}", 1, user, track, 3) for n, (user, track) in enumerate(cells)]
+    rated, path = small_frame(spark, records, RATINGS), str(tmp_path)
+    requests = small_frame(spark, [(None,), (4,), (4,)], "user_id bigint")
+    model = rank_one_model(spark, {1: 2, 2: 0}, {10: 9, 12: -1, 13: 0.5, 14: 0})
+    with session_settings(spark, {BUCKET_ROWS_SETTING: "2"}):
+        publish_listener_lists(rated, requests, model, path)
+    with stop_at("manifest", 1):
+        publish_listener_lists(rated.limit(1), requests, model, path)
+
+    lists = ListenerLists.load(spark, path)
+    with opened_folders() as opened:
+        assert rows(lists.of(1).drop("user_id")) == [
+            (1, 13, None, "als", 1),
+            (2, 12, "song 12", "als", -2),
+            (3, 11, "song 11", "popular", 2),
+        ]
+    assert len(opened) == 1 and "/part=" in opened.pop()
+    assert rows(lists.of(2), "track_id", "source") == [(12, "popular")] and rows(lists.of(3)) == []
+    assert rows(lists.of(99)) == [(99, *row[1:]) for row in rows(lists.of(4))]
+    cli.main(["lookup", path, "99"])
+    assert capsys.readouterr().out.count("popular") == 3
+
+
 @result_of(factors.release_model_job, on=["sample"])
 def test_release_counts_the_later_ratings_that_each_model_lists(result, data_dir):
     cells, later = dense.view(data_dir, "cells"), dense.view(data_dir, "updated")

@@ -35,6 +35,7 @@ DEFINITIONS = {
     preparation.refresh_ratings_by_month: preparation_sql.MONTHLY_RATING_CHANGES,
     ratings.load_ratings_file: ratings_sql.LOADED_RATINGS,
     ratings.export_ratings_file: ratings_sql.EXPORTED_RECORDS,
+    ratings.prune_ratings_job: ratings_sql.DENSE_CORE,
     ratings.validate_ratings: ratings_sql.RATING_PROBLEMS,
     ratings.dedupe_ratings: ratings_sql.DEDUPED_RATINGS,
     ratings.track_catalog: ratings_sql.TRACK_CATALOG,
@@ -59,6 +60,7 @@ DEFINITIONS = {
     neighbors.artist_recommend: neighbors_sql.ARTIST_LISTS,
     neighbors.hybrid_recommend: neighbors_sql.HYBRID_LISTS,
     neighbors.popular_fallback: neighbors_sql.POPULAR_LISTS,
+    neighbors.publish_listener_lists_job: neighbors_sql.FILLED_LISTS,
     neighbors.refresh_user_similarity: neighbors_sql.TOUCHED_PAIRS,
     neighbors.publish_recommendation_changes: neighbors_sql.LIST_CHANGES,
     factors.init_factors: factors_sql.STARTING_FACTORS,
