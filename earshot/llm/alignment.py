@@ -109,6 +109,31 @@ def extend(
     return best
 
 
+def reaches(
+    a: Sequence[int], b: Sequence[int], from_a: int, from_b: int, max_edits: int
+) -> list[tuple[int, int, int]]:
+    """Ever longer alignments of ``a[from_a:]`` with ``b[from_b:]``: words of each, and edits.
+
+    Each ends on a matched word or where both texts end, and gets further than any with fewer edits.
+    """
+    found, front = [(0, 0, 0)], {from_b - from_a: from_a}
+    for edits in range(max_edits + 1):
+        following = {}
+        for shift, start in front.items():
+            at, end = start, min(len(a), len(b) - shift)
+            if at > end:
+                continue
+            while at < end and a[at] == b[at + shift]:
+                at += 1
+            if (at > start or at == len(a) == len(b) - shift) and at - from_a > found[-1][0]:
+                found.append((at - from_a, at + shift - from_b, edits))
+            for next_shift, next_at in (shift, at + 1), (shift - 1, at + 1), (shift + 1, at):
+                if following.get(next_shift, -1) < next_at:
+                    following[next_shift] = next_at
+        front = following
+    return found
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The score of the best local alignment, and where it starts and ends in the passage.
 

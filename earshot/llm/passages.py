@@ -1,112 +1,44 @@
 """Finding and cutting passages that repeat earlier text, verbatim or with edits.
 
-Minimizers of word k-mers are the seeds. Each occurrence of a seed is anchored to its first one, so
-a passage in many documents costs one alignment for each, not one for each pair. A document's
-anchors are chained by source, and each chain is aligned word by word. Seeds can lead to several
-partial sources and past a whole one, so an exact check follows: any window of a passage's minimum
-length that consists of shared seeds and is no known verbatim copy is compared with all like it.
+Every word k-mer is a seed, and k is so small that the edits which a passage may have cannot break
+them all. Each seed is joined to its first occurrence only (`earshot.llm.seeds`), so a passage or a
+phrase in many documents costs the same for each of them. A document's matches are grouped into
+bands (`earshot.llm.bands`), and each band is chained and aligned once, beside its source's words.
 
-Last, the text that is still uncovered is searched for edited copies. There every k-mer is a seed,
-one is enough, and any earlier occurrence of it with similar words around it may be the source.
-These k-mers are so short that the edits which a passage may have cannot break them all.
+Long bands go first, and account for most repeated text. The short ones follow where text is still
+uncovered, together with those that compound seeds add. Every verbatim repeat of the minimum length
+is found. An edited copy is found if it keeps three k-mers that were new in its source, or a
+sequence of older parts that its source was the first to have.
 
 Earlier means a lower ``doc_id``. Words are split at ASCII white space, with A-Z lower-cased. Null,
-empty and short texts have no passages. A row without an id is left as it is. Rows that share an id
-are one document, with the greatest of their texts. Other columns are only carried along.
+empty and short texts have no passages, texts of any length are searched whole, and a table without
+rows gives none. A row without an id is left as it is. Rows that share an id are one document, with
+the greatest of their texts. Other columns are only carried along.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import partial
-from typing import NamedTuple
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.alignment import Match, collinear_chains, extend
-from earshot.llm.arrays import Lists, mix, offsets_of, opens_run
-from earshot.llm.contexts import alike_contexts, within_edits
-from earshot.llm.frames import (
-    broadcast_if_small,
-    map_rows,
-    map_texts,
-    one_row_per_id,
-    store,
-    stores_result,
-    with_ids,
-)
-from earshot.llm.words import Words, is_minimizer, ngrams
-from earshot.operators.skew import attach
+from earshot.llm.alignment import Match
+from earshot.llm.arrays import Lists
+from earshot.llm.bands import BANDS, COMPOUND_SEEDS, compound_seeds, long_bands, open_bands
+from earshot.llm.frames import broadcast_if_small, map_rows, one_row_per_id, store, stores_result
+from earshot.llm.passage_rule import Passage, PassageSearch, fewest_covering, passages_between
+from earshot.llm.seeds import BLOCK_WORDS, Block, Corpus
+from earshot.operators.skew import HotKeys, attach
 
 _WORD_AND_SPACE = re.compile(r"[^ \t-\r]+[ \t-\r]*")
-_SEEDS = "doc_id long, seeds array<long>, positions array<int>"
-_WORDS = "doc_id long, words array<int>"
-_STRETCHES = "doc_id long, starts array<int>, ends array<int>"
-_CHAINS = "doc_id long, source_id long, chain array<struct<start int, source_start int, span int>>"
 _PASSAGES = (
     "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int"
 )
-_KMERS = "doc_id long, seed array<long>, position array<int>, before array<int>, asks array<byte>"
-
-# The occurrences of a seed are dealt into blocks of about this many. Any two blocks meet in a task.
-_BLOCK_CONTEXTS = 2048
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """A passage has ``min_words`` or more, of which ``min_identity`` need no edit.
-
-    One seed of ``seed_words`` is taken from every ``window`` consecutive ones. In a chain, each
-    word skipped in either text costs ``gap_cost`` where a matched word gains 1. A passage bridges
-    at most ``max_gap`` unmatched words in a row. With ``within_documents``, a passage may also
-    repeat one that starts at least ``min_words`` before it in its own document.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 5
-    window: int = 12
-    gap_cost: float = 0.05
-    max_gap: int = 20
-    within_documents: bool = False
-
-    def __post_init__(self):
-        if self.min_words < self.seed_words + self.window - 1:
-            raise ValueError("A passage must be long enough to hold a window of seeds.")
-
-    @property
-    def flank(self) -> int:
-        """How many words on either side of its seeds an alignment is given."""
-        return 2 * self.min_words
-
-    def intact(self, n: int) -> int:
-        """How many ``n``-grams any passage shares with its source, as an edit breaks only ``n``."""
-        lengths = np.arange(self.min_words, 2 * self.min_words)
-        edits = np.floor(lengths * (1 - self.min_identity) + 1e-9)
-        return int((lengths - n + 1 - n * edits).min())
-
-    @property
-    def sure_seed_words(self) -> int:
-        """The longest run of words that every passage keeps, wherever its edits fall."""
-        return max((n for n in range(1, self.min_words + 1) if self.intact(n) > 0), default=1)
-
-
-class _Passage(NamedTuple):
-    start: int
-    end: int
-    source_start: int
-    source_end: int
-    edits: int
-
-    @property
-    def identity(self) -> float:
-        length = max(1, self.end - self.start, self.source_end - self.source_start)
-        return (length - self.edits) / length
 
 
 @stores_result
@@ -114,26 +46,29 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     """One row for each passage that repeats an earlier one. Passages of a document may overlap.
 
     The words from ``start`` up to ``end`` of ``doc_id``, counted from 0, are within so many
-    ``edits`` of those from ``source_start`` up to ``source_end`` of ``source_id``.
+    ``edits`` of those from ``source_start`` up to ``source_end`` of ``source_id``. A passage that
+    others cover is left out. Of sources found for the same words, the one with the fewest edits is
+    named, and then the earliest.
     """
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text").dropna(subset="doc_id")
-    texts = one_row_per_id(texts, "doc_id", "text")
-    shared = _shared_seeds(map_texts(texts, partial(_minimizers, search=search), _SEEDS), search)
+    corpus = Corpus.of(one_row_per_id(texts, "doc_id", "text"))
+    k = search.seed_words
+    matches = corpus.first_matches(k, least=search.intact(k), within=search.flank)
 
-    # In a verbatim passage, shared seeds follow each other without a break over this many words.
-    # Edits destroy seeds, so a chain is aligned if it reaches half as far.
-    stretch = search.min_words - 2 * (search.window - 1)
-    find_stretches = partial(_stretches, search=search, least=stretch)
-    stretches = store(map_rows(shared.select("doc_id", "positions"), find_stretches, _STRETCHES))
-    chains = store(map_rows(shared, partial(_chains, search=search, least=stretch // 2), _CHAINS))
+    bands = corpus.by_block(matches, partial(long_bands, search=search), BANDS)
+    found = _align(bands, corpus, search)
+    compound = _compound_matches(_by_kind(match=matches, passage=found), corpus, search)
+    known = _by_kind(match=matches, passage=found, compound=compound)
+    rest = _align(corpus.by_block(known, partial(open_bands, search=search), BANDS), corpus, search)
 
-    involved = chains.selectExpr("explode(array(doc_id, source_id)) AS doc_id")
-    involved = store(involved.union(stretches.select("doc_id")).distinct())
-    words = store(map_texts(with_ids(texts, involved), _word_hashes, _WORDS))
+    def fewest(doc_id: int, passages: list[dict]) -> Iterator[tuple]:
+        spans = fewest_covering([tuple(passage.values()) for passage in passages])
+        for start, end, edits, source_id, *in_source in spans:
+            yield doc_id, source_id, start, end, *in_source, edits
 
-    aligned = store(_align_chains(chains, words, search))
-    found = aligned.union(store(_verbatim_rest(stretches, aligned, words, search)))
-    return found.union(_edited_rest(texts, found, search))
+    passage = F.struct("start", "end", "edits", "source_id", "source_start", "source_end")
+    by_document = found.union(rest).groupBy("doc_id").agg(F.collect_list(passage).alias("passages"))
+    return map_rows(by_document, fewest, _PASSAGES)
 
 
 def passages_by_document(passages: DataFrame) -> DataFrame:
@@ -210,365 +145,65 @@ def _without(text: str | None, spans: list[dict] | None) -> str | None:
     return "".join(kept + words[at:])
 
 
-def _word_hashes(batch: pa.RecordBatch) -> dict:
-    """Short hashes, enough to compare two words. An array can be sliced without being copied."""
-    words = Words.between_spaces(batch["text"]).hashes()
-    short = words.holding(words.values.astype(np.int32))
-    return {"doc_id": batch["doc_id"], "words": short.to_arrow()}
-
-
-def _minimizers(batch: pa.RecordBatch, search: PassageSearch) -> dict:
-    kmers = ngrams(Words.between_spaces(batch["text"]).hashes(), search.seed_words)
-    chosen = is_minimizer(kmers, search.window)
-    return {
-        "doc_id": batch["doc_id"],
-        "seeds": kmers.where(chosen).to_arrow(),
-        "positions": kmers.positions().where(chosen).to_arrow(),
-    }
+def _by_kind(**tables: DataFrame) -> DataFrame:
+    marked = (rows.withColumn("kind", F.lit(kind)) for kind, rows in tables.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
 
 
 @stores_result
-def _shared_seeds(seeds: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each document, in order, its seeds that occur elsewhere too and where each came first."""
-    occurrences = store(seeds).selectExpr(
-        "doc_id", "inline(arrays_zip(seeds, positions)) AS (seed, position)"
-    )
-    recurs = "count(*) > 1" if search.within_documents else "min(doc_id) < max(doc_id)"
-    firsts = occurrences.groupBy("seed").agg(
-        F.expr("min(struct(doc_id, position)) AS first"), F.expr(f"{recurs} AS recurs")
-    )
-    anchor = "struct(position, first.doc_id AS source_id, first.position AS source_position)"
-    return (
-        attach(occurrences, firsts.where("recurs"), "seed")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(F.expr(f"sort_array(collect_list({anchor})) AS seeds"))
-        .selectExpr(
-            "doc_id",
-            "seeds.position AS positions",
-            "seeds.source_id AS source_ids",
-            "seeds.source_position AS source_positions",
-        )
-    )
-
-
-def _matches(
-    doc_id: int, anchors: tuple[np.ndarray, ...], step: int, search: PassageSearch
-) -> dict[int, list[Match]]:
-    """For each source, the runs of anchors on one diagonal that are at most ``step`` apart."""
-    positions, source_ids, source_positions = anchors
-    shifts = source_positions - positions
-    repeats_itself = search.within_documents & (shifts <= -search.min_words)
-    earlier = np.flatnonzero((source_ids != doc_id) | repeats_itself)
-    order = earlier[np.lexsort((shifts[earlier], source_ids[earlier]))]
-    positions, source_ids, shifts = positions[order], source_ids[order], shifts[order]
-
-    opens = opens_run(source_ids, shifts)
-    opens[1:] |= np.diff(positions) > step
-    starts, lasts = positions[opens], positions[np.roll(opens, -1)]
-    columns = source_ids[opens], starts, starts + shifts[opens], lasts - starts + 1
-    by_source = {}
-    for source_id, *match in zip(*(column.tolist() for column in columns)):
-        by_source.setdefault(source_id, []).append(Match(*match))
-    return by_source
-
-
-def _chains(
-    doc_id: int, *anchors: np.ndarray, search: PassageSearch, least: int
-) -> Iterator[tuple]:
-    """A document's chains whose seeds reach over at least ``least`` words."""
-
-    def is_long(matches: list[Match]) -> bool:
-        end = max(match.start + match.span for match in matches) + search.seed_words - 1
-        return end - min(matches).start >= least
-
-    for source_id, matches in _matches(doc_id, anchors, search.window, search).items():
-        if is_long(matches):
-            chains = collinear_chains(matches, search.seed_words - 1, search.gap_cost)
-            yield from ((doc_id, source_id, chain) for chain in chains if is_long(chain))
-
-
-def _align_chains(chains: DataFrame, words: DataFrame, search: PassageSearch) -> DataFrame:
-    """Give each chain the words around it in both texts, and no others, and align them."""
-    flank = search.flank
-    for owner, start, side in ("source_id", "source_start", "source"), ("doc_id", "start", "own"):
-        first = f"greatest(0, chain[0].{start} - {flank})"
-        end = f"element_at(chain, -1).{start} + element_at(chain, -1).span + {flank}"
-        chains = chains.join(words.toDF(owner, "words"), owner).selectExpr(
-            *chains.columns,
-            f"{first} AS {side}_offset",
-            f"slice(words, {first} + 1, {end} - {first}) AS {side}_words",
-        )
-    return map_rows(chains, partial(_align_chain, search=search), _PASSAGES)
-
-
-def _align_chain(
-    doc_id: int,
-    source_id: int,
-    chain: list[dict],
-    source_offset: int,
-    source_words: np.ndarray,
-    offset: int,
-    own_words: np.ndarray,
-    search: PassageSearch,
-) -> Iterator[tuple]:
-    """Extend both ways from each match not yet covered, and join the pieces across short gaps."""
-    own, source = own_words.tolist(), source_words.tolist()
-    backwards = own[::-1], source[::-1]
-    pieces: list[_Passage] = []
-    for match in chain:
-        done = pieces[-1].end if pieces else 0
-        skipped = max(0, done - (match["start"] - offset))
-        if skipped >= match["span"]:
-            continue
-        at = match["start"] - offset + skipped
-        source_at = match["source_start"] - source_offset + skipped
-        ahead, source_ahead, edits = extend(own, source, at, source_at, len(own))
-        back, source_back, more_edits = extend(
-            *backwards, len(own) - at, len(source) - source_at, len(own) - done
-        )
-        in_source = source_at - source_back, source_at + source_ahead
-        piece = _Passage(at - back, at + ahead, *in_source, edits + more_edits)
-        if pieces and (joined := _bridged(pieces[-1], piece, search)):
-            pieces[-1] = joined
-        else:
-            pieces.append(piece)
-
-    for piece in pieces:
-        if piece.end - piece.start >= search.min_words and piece.identity >= search.min_identity:
-            in_own = piece.start + offset, piece.end + offset
-            in_source = piece.source_start + source_offset, piece.source_end + source_offset
-            yield doc_id, source_id, *in_own, *in_source, piece.edits
-
-
-def _bridged(first: _Passage, second: _Passage, search: PassageSearch) -> _Passage | None:
-    gap, source_gap = second.start - first.end, second.source_start - first.source_end
-    edits = max(gap, source_gap, gap - source_gap)
-    joined = first._replace(
-        end=second.end, source_end=second.source_end, edits=first.edits + edits + second.edits
+def _compound_matches(known: DataFrame, corpus: Corpus, search: PassageSearch) -> DataFrame:
+    """A match from each later occurrence of a compound seed to its first one."""
+    make = partial(compound_seeds, search=search)
+    seeds = store(corpus.by_block(known, make, COMPOUND_SEEDS, with_words=False))
+    firsts = seeds.groupBy("seed").agg(
+        F.expr("min(struct(block, start, origin, span)) AS first"), F.expr("count(*) AS n")
     )
-    advances = second.source_end > first.source_end
-    fits = edits <= search.max_gap and joined.identity >= search.min_identity
-    return joined if advances and fits else None
-
-
-def _stretches(
-    doc_id: int, positions: np.ndarray, search: PassageSearch, least: int
-) -> Iterator[tuple]:
-    """The ranges of words in which a verbatim repeat could lie, going by the shared seeds."""
-    opens = np.diff(positions, prepend=-search.window - 1) > search.window
-    starts, ends = positions[opens], positions[np.roll(opens, -1)] + search.seed_words
-    long = ends - starts >= least
-    if long.any():
-        margin = search.window - 1
-        yield doc_id, np.maximum(0, starts[long] - margin).tolist(), (ends[long] + margin).tolist()
-
-
-def _verbatim_rest(
-    stretches: DataFrame, aligned: DataFrame, words: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """The verbatim passages that lie within no aligned one.
-
-    The windows of an edited passage may be the first of their kind, so they stay in as sources.
-    """
-
-    def windows(
-        doc_id: int, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray, spans: list | None
-    ) -> Iterator[tuple]:
-        wanted = np.zeros(max(0, len(hashes) - search.min_words + 1), dtype=bool)
-        for start, end in zip(starts, ends):
-            wanted[start : max(0, end - search.min_words + 1)] = True
-        for span in spans or ():
-            wanted[span["start"] : span["end"] - search.min_words + 1] = False
-        if wanted.any():
-            text = Lists(hashes.view(np.uint32), offsets_of([len(hashes)]))
-            seeds = ngrams(text, search.min_words).values
-            yield doc_id, seeds[wanted].view(np.int64), np.flatnonzero(wanted).astype(np.int32)
-
-    def runs(doc_id: int, *anchors: np.ndarray) -> Iterator[tuple]:
-        found = sorted(
-            (at, at + span + search.min_words - 1, source_id, source_at)
-            for source_id, matches in _matches(doc_id, anchors, 1, search).items()
-            for at, source_at, span in matches
-        )
-        for start, end, source_id, source_start in _fewest_covering(found):
-            yield doc_id, source_id, start, end, source_start, source_start + end - start, 0
-
-    copies = passages_by_document(aligned.where("edits = 0"))
-    rest = stretches.join(words, "doc_id").join(copies, "doc_id", "left")
     return (
-        map_rows(_shared_seeds(map_rows(rest, windows, _SEEDS), search), runs, _PASSAGES)
-        .join(passages_by_document(aligned), "doc_id", "left")
-        .where("spans IS NULL OR NOT exists(spans, s -> s.start <= start AND s.end >= `end`)")
-        .drop("spans")
-    )
-
-
-def _edited_rest(texts: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """The edited passages through the k-mers that those already ``found`` leave uncovered."""
-    k = search.sure_seed_words
-    places = _open_seeds(texts, found, k, search)
-    words = map_texts(with_ids(texts, places.select("doc_id")), _word_hashes, _WORDS)
-    first = f"greatest(0, position - {search.flank})"
-    context = f"slice(words, {first} + 1, position + {k + search.flank} - {first}) AS words"
-    tiles = (
-        places.join(words, "doc_id")
-        .selectExpr("doc_id", "words", "inline(places)")
-        .selectExpr(
-            "seed",
-            "n_blocks",
-            "pmod(xxhash64(doc_id, position), n_blocks) AS block",
-            f"struct(doc_id, position, before, asks, {context}) AS member",
-        )
-        .withColumn("other", F.expr("explode(sequence(0, n_blocks - 1))"))
-        .where("other != block OR n_blocks = 1")
-        .groupBy("seed", F.least("block", "other"), F.greatest("block", "other"))
-        .agg(F.expr("sort_array(collect_list(member)) AS members"))
+        attach(seeds, firsts.where("n > 1"), "seed")
+        .where("block != first.block OR start != first.start")
+        .withColumn("common", F.greatest("origin", "first.origin"))
         .selectExpr(
-            *(f"members.{name}" for name in ("doc_id", "position", "before", "asks")),
-            "transform(members, member -> size(member.words)) AS lengths",
-            "flatten(members.words) AS words",
+            "block",
+            "start + common - origin AS start",
+            "first.block AS source_block",
+            "first.start + common - first.origin AS source_start",
+            "least(origin + span, first.origin + first.span) - common AS span",
         )
+        .where("span > 0")
     )
-    align = partial(_align_tile, k=k, least=(search.intact(2), search.intact(3)), search=search)
-
-    def fewest(doc_id: int, passages: list[dict]) -> Iterator[tuple]:
-        spans = sorted((tuple(p.values()) for p in passages), key=lambda s: (s[0], -s[1], s[2:]))
-        for start, end, edits, source_id, *in_source in _fewest_covering(spans):
-            yield doc_id, source_id, start, end, *in_source, edits
-
-    passage = F.struct("start", "end", "edits", "source_id", "source_start", "source_end")
-    by_document = map_rows(tiles, align, _PASSAGES).groupBy("doc_id")
-    return map_rows(by_document.agg(F.collect_set(passage).alias("passages")), fewest, _PASSAGES)
 
 
 @stores_result
-def _open_seeds(texts: DataFrame, found: DataFrame, k: int, search: PassageSearch) -> DataFrame:
-    """Each document's ``places`` of the k-mers with which uncovered text starts to repeat other.
-
-    An uncovered occurrence ``asks`` for a source. Two occurrences with the same word ``before``
-    them also meet one word earlier, so a k-mer that always follows the same word is left out.
-    """
-
-    def kmers(batch: pa.RecordBatch) -> dict:
-        words = Words.between_spaces(batch["text"]).hashes()
-        seeds = ngrams(words, k)
-        positions, owners = seeds.positions(), seeds.owners
-        asks, needed = (seeds.holding(np.ones(len(owners), dtype=bool)) for _ in range(2))
-        for row, spans in enumerate(batch["spans"].to_pylist()):
-            for start, end, edits in map(dict.values, spans or ()):
-                asks[row][start : end - k + 1] = False
-                if not edits:
-                    # Away from the ends of a verbatim copy, its source offers the same context.
-                    last = end - k + 1 - (search.flank if end < len(words[row]) else 0)
-                    needed[row][start + (search.flank if start else 0) : max(0, last)] = False
-        before = words.values[words.offsets[owners] + positions.values - 1]
-        opens = (positions.values == 0) | (asks.values & ~np.roll(asks.values, 1))
-        ids = batch["doc_id"].to_numpy()[owners[opens]].view(np.uint64)
-        before[opens] = mix(mix(ids) + positions.values[opens].astype(np.uint64))
-        # A passage that reaches into a run of one word holds one of its ends or a regular place.
-        same = seeds.values == np.roll(seeds.values, 1)
-        regular = positions.values % (search.min_words - k + 1) == 0
-        needed.values[same & np.roll(same & ~opens, -1) & ~opens & ~regular] = False
-        columns = {
-            "seed": seeds,
-            "position": positions,
-            "before": seeds.holding(before.astype(np.int32)),
-            "asks": seeds.holding(asks.values.view(np.int8)),
-        }
-        lists = {name: each.where(needed.values).to_arrow() for name, each in columns.items()}
-        return {"doc_id": batch["doc_id"], **lists}
-
-    spans = F.expr("collect_list(struct(start, end, edits)) AS spans")
-    known = broadcast_if_small(store(found.groupBy("doc_id").agg(spans)), 64 + 40 * F.size("spans"))
-    occurrences = map_texts(texts.join(known, "doc_id", "left"), kmers, _KMERS).selectExpr(
-        "doc_id", "inline(arrays_zip(seed, position, before, asks))"
+def _align(bands: DataFrame, corpus: Corpus, search: PassageSearch) -> DataFrame:
+    """The passages of some bands. A block that many copy from serves them in several tasks."""
+    bands = store(bands)
+    demand = bands.groupBy("block").agg(F.expr("sum(length(words)) DIV 4 AS n_rows"))
+    lanes = HotKeys("block", BLOCK_WORDS // 2, corpus.n_words, store(demand))
+    align = partial(_align_with_block, search=search)
+    return corpus.by_block(bands, align, f"block long, {_PASSAGES}", lanes)
+
+
+def _align_with_block(block: Block, bands: pa.Table, search: PassageSearch) -> dict:
+    starts, source_starts, spans = (
+        Lists.from_arrow(bands[name].chunk(0)) for name in ("starts", "source_starts", "spans")
     )
-    order = "<=" if search.within_documents else "<"
-    is_open = f"min(doc_id) {order} max(IF(asks = 1, doc_id, NULL)) AND min(before) < max(before)"
-    seeds = store(
-        # Most k-mers occur once, so adding them up before the shuffle would save nothing.
-        occurrences.repartition("seed")
-        .groupBy("seed")
-        .agg(F.expr(f"IF({is_open}, ceil(count(*) / {_BLOCK_CONTEXTS}), 0) AS n_blocks"))
-        .where("n_blocks > 0")
-    )
-    return (
-        occurrences.join(broadcast_if_small(seeds), "seed")
-        .groupBy("doc_id")
-        .agg(F.expr("collect_list(struct(seed, n_blocks, position, before, asks)) AS places"))
-    )
-
-
-def _align_tile(
-    doc_ids: np.ndarray,
-    positions: np.ndarray,
-    before: np.ndarray,
-    asks: np.ndarray,
-    lengths: np.ndarray,
-    words: np.ndarray,
-    k: int,
-    least: tuple[int, int],
-    search: PassageSearch,
-) -> Iterator[tuple]:
-    """Try the sources of each occurrence of a seed until none is left that matches further."""
-    contexts = Lists(words.view(np.uint32), offsets_of(lengths))
-    centres = np.minimum(positions, search.flank)
-    offsets = (positions - centres).tolist()
-    for own, others in alike_contexts(contexts, centres, asks > 0, *least):
-        far_back = positions[others] <= positions[own] - search.min_words
-        earlier = (doc_ids[others] < doc_ids[own]) | (search.within_documents & far_back)
-        covered = contexts[own][:0]
-        others = others[earlier & (before[others] != before[own])]
-        limits = search.min_words, search.min_identity
-        for other in within_edits(contexts, own, int(centres[own]), others, *limits):
-            if not np.array_equal(contexts[other][centres[other] :][: len(covered)], covered):
-                continue
-            seed = Match(int(centres[own]), int(centres[other]), 1)
-            sides = offsets[other], contexts[other], offsets[own], contexts[own]
-            ids = int(doc_ids[own]), int(doc_ids[other])
-            if passage := _passage_through(seed, k, ids, *sides, search):
-                yield passage
-                end = passage[3] - offsets[own]
-                if end == lengths[own]:
-                    break
-                covered = contexts[own][centres[own] : end + 1]
-
-
-def _passage_through(
-    seed: Match,
-    k: int,
-    ids: tuple[int, int],
-    source_offset: int,
-    source: np.ndarray,
-    offset: int,
-    own: np.ndarray,
-    search: PassageSearch,
-) -> tuple | None:
-    """The passage that holds a seed, from a chain of the k-mers around it or else from it alone."""
-    kmers = ngrams(Lists(np.concatenate([own, source]), offsets_of([len(own), len(source)])), k)
-    at, source_at = np.nonzero(kmers[0][:, None] == kmers[1])
-    anchors = at + offset, np.full(len(at), ids[1]), source_at + source_offset
-    matches = _matches(ids[0], anchors, 1, search)[ids[1]]
-    seed = Match(seed.start + offset, seed.source_start + source_offset, 1)
-    for chain in (*collinear_chains(matches, k - 1, search.gap_cost), [seed]):
-        if chain[0].start <= seed.start < chain[-1].start + chain[-1].span:
-            links = [match._asdict() for match in chain]
-            for passage in _align_chain(*ids, links, source_offset, source, offset, own, search):
-                if passage[2] <= seed.start <= passage[3] - k:
-                    return passage
-    return None
-
-
-def _fewest_covering(spans: list[tuple]) -> list[tuple]:
-    """Of sorted spans, each a start and an end first, as few as cover the same words.
-
-    In a text that repeats itself, nearly every window is a passage of its own.
-    """
-    kept = []
-    for span in spans:
-        if not kept or span[1] > kept[-1][1]:
-            if len(kept) > 1 and span[0] <= kept[-2][1]:
-                kept.pop()
-            kept.append(span)
-    return kept
+    owners = block.owners(source_starts.values)
+    in_source = source_starts.values - block.words.offsets[owners]
+    all_matches = starts.holding(np.column_stack([owners, starts.values, in_source, spans.values]))
+
+    found, margin = [], search.flank + search.max_gap + search.seed_words
+    described = bands.select(["own_block", "doc_id", "offset", "words"]).to_pydict().values()
+    for index, (own_block, doc_id, offset, words) in enumerate(zip(*described)):
+        by_source = {}
+        for owner, *match in all_matches[index].tolist():
+            by_source.setdefault(owner, []).append(match)
+        for owner, matches in by_source.items():
+            first = max(0, min(source_at for _, source_at, _ in matches) - margin)
+            stop = max(source_at + span for _, source_at, span in matches) + margin
+            own, source = np.frombuffer(words, "<u4"), block.words[owner][first:stop]
+            moved = [Match(at, source_at - first, span) for at, source_at, span in matches]
+            for passage in passages_between(own, source, moved, search):
+                placed = np.add(passage, (offset, offset, first, first, 0))
+                found.append((own_block, doc_id, block.doc_ids[owner], *placed))
+    names = "block", "doc_id", "source_id", *Passage._fields
+    return dict(zip(names, np.array(found, dtype=np.int64).reshape(-1, len(names)).T))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,9 +99,14 @@ class Words:
 
 def ngrams(words: Lists, n: int) -> Lists:
     """A hash of every run of ``n`` consecutive hashes within each list, in order."""
-    counts = np.maximum(words.lengths - n + 1, 0)
-    rolling = words.values[: max(0, len(words.values) - n + 1)].astype(np.uint64)
-    for step in range(1, n):
+    return spaced_grams(words, range(n))
+
+
+def spaced_grams(words: Lists, pattern: Sequence[int]) -> Lists:
+    """Like `ngrams`, for the hashes that lie so many places on from each. The first is at 0."""
+    counts = np.maximum(words.lengths - pattern[-1], 0)
+    rolling = words.values[: max(0, len(words.values) - pattern[-1])].astype(np.uint64)
+    for step in pattern[1:]:
         rolling *= ODD_MULTIPLIER
         rolling += words.values[step : step + len(rolling)]
     return Lists(mix(rolling[ranges(words.offsets[:-1], counts)]), offsets_of(counts))
@@ -113,22 +118,3 @@ def shingle_sets(texts: pa.Array, n: int) -> Lists:
     missing = np.where(words.lengths > 0, np.maximum(n - words.lengths, 0), 0)
     padded = np.insert(words.values, np.repeat(words.offsets[1:], missing), 0)
     return ngrams(Lists(padded, offsets_of(words.lengths + missing)), n).distinct()
-
-
-def is_minimizer(hashes: Lists, window: int) -> np.ndarray:
-    """True for each hash that is the least of some ``window`` consecutive ones in its list.
-
-    The choice depends only on the window's content, so two texts that share a window share a
-    chosen hash (Schleimer, Wilkerson and Aiken, "Winnowing", 2003).
-    """
-    values = hashes.values
-    least = values[: max(0, len(values) - window + 1)].copy()
-    for step in range(1, window):
-        np.minimum(least, values[step : step + len(least)], out=least)
-    owners = hashes.owners
-    within_list = owners[: len(least)] == owners[window - 1 :]
-
-    chosen = np.zeros(len(values), dtype=bool)
-    for step in range(window):
-        chosen[step : step + len(least)] |= within_list & (values[step:][: len(least)] == least)
-    return chosen

@@ -6,11 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from earshot.llm.arrays import Lists, offsets_of
 from earshot.llm.components import connected_components
 from earshot.llm.frames import one_row_per_id
 from earshot.llm.packets import Packet, _from_batches, _to_batches
-from earshot.llm.words import Words, is_minimizer, text_slices
+from earshot.llm.words import Words, text_slices
 from earshot.runtime import small_frame
 from tests.llm.support import components, frame, words_of
 from tests.support.frames import rows
@@ -43,21 +42,6 @@ def test_slices_cover_all_texts_and_cut_none():
     assert slices == [slice(0, 1), slice(1, 4), slice(4, 5)]
 
 
-@quick
-@given(st.lists(st.lists(st.integers(0, 9), max_size=15)), st.integers(1, 6))
-def test_minimizers_are_the_least_of_each_window(lists, window):
-    values = np.array([value for own in lists for value in own], np.uint64)
-    chosen = is_minimizer(Lists(values, offsets_of([len(own) for own in lists])), window)
-    assert chosen.tolist() == [
-        any(
-            start <= at < start + window and value == min(own[start : start + window])
-            for start in range(len(own) - window + 1)
-        )
-        for own in lists
-        for at, value in enumerate(own)
-    ]
-
-
 @quick
 @given(st.lists(st.integers(0, 2**64 - 1)), st.lists(st.integers(0, 2**63 - 1)))
 def test_packets_survive_the_round_trip(keys, counts):

@@ -1,10 +1,13 @@
 """Chaining and alignment against plain dynamic programming, and passages against planted ones."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from earshot.llm import passage_rule
 from earshot.llm.alignment import Match, collinear_chains, extend
 from earshot.llm.passages import (
     PassageSearch,
@@ -13,6 +16,7 @@ from earshot.llm.passages import (
     passage_report,
     repeated_passages,
 )
+from earshot.llm.seeds import Corpus
 from tests.llm.support import Writer, by_id, frame, texts
 from tests.support.frames import rows
 
@@ -106,7 +110,7 @@ def test_every_verbatim_repeat_is_covered_even_if_its_seeds_came_from_elsewhere(
         [word for line in writer.random.integers(5, size=2 + n // 12) for word in lines[line]]
         for n in range(70)
     ]
-    search = PassageSearch(min_words=30, window=6)
+    search = PassageSearch(min_words=30)
     covered = [np.zeros(len(words), dtype=bool) for words in lists]
     for passage in repeated_passages(frame(spark, enumerate(texts(lists))), search).collect():
         own = lists[passage.doc_id][passage.start : passage.end]
@@ -130,9 +134,9 @@ def test_a_verbatim_repeat_of_an_edited_copy_is_found(spark):
     assert rows(found) == [(1, 0, 0, 105, 0, 90, 15), (2, 1, 0, 54, 0, 54, 0)]
 
 
-@pytest.mark.parametrize("block", [3, 2048])
+@pytest.mark.parametrize("block", [3, 1 << 20])
 def test_an_edited_copy_is_found_though_its_parts_came_earlier(spark, monkeypatch, block):
-    monkeypatch.setattr("earshot.llm.passages._BLOCK_CONTEXTS", block)
+    monkeypatch.setattr("earshot.llm.seeds.BLOCK_WORDS", block)
     writer = Writer()
     new, passage = writer.words, writer.words(60)
     lists = [new(9) + half + new(9) for half in (passage[:30], passage[30:]) * 5]
@@ -171,6 +175,65 @@ def test_heavily_edited_copies_are_found_as_by_extending_every_seed(spark, at_sc
         assert len(own) >= 50 and edit_distance(own, source) <= edits <= len(own) / 5
 
 
+def holds_a_passage(changed):
+    """Whether 50 words or more, from one unchanged word to another, have under a fifth changed."""
+    kept, n_changed = np.flatnonzero(~changed), np.cumsum(changed)
+    spans = ((b - a + 1, n_changed[b] - n_changed[a]) for a in kept for b in kept)
+    return any(length >= 50 and 5 * edits <= length for length, edits in spans)
+
+
+def test_short_copies_with_as_many_edits_as_allowed_are_all_found(spark):
+    writer, lists, expected = Writer(), [], []
+    shapes = [(50, 2), (50, 5), (50, 10), (55, 11), (60, 6), (60, 12), (100, 20), (60, 16)]
+    for size, n_edits in shapes * 60:
+        source, changed = writer.words(size), writer.random.permutation(size) < n_edits
+        # Made up for the test: a copy with other words at random places, alone or within a text.
+        copy = np.where(changed, writer.words(size), source).tolist()
+        is_whole_text = 5 * n_edits <= size and writer.random.random() < 0.5
+        if is_whole_text or holds_a_passage(changed):
+            expected.append((len(lists) + 1, len(lists)))
+        margin = 0 if is_whole_text else 40
+        lists += [writer.words(margin) + own + writer.words(margin) for own in (source, copy)]
+
+    found = repeated_passages(frame(spark, enumerate(texts(lists))))
+    assert rows(found.select("doc_id", "source_id").distinct()) == expected
+
+
+def test_an_edited_copy_of_stock_lines_is_traced_to_the_text_that_combined_them(spark):
+    writer = Writer(3)
+    lines, lists = [writer.words(14) for _ in range(80)], []
+    lists += [writer.words(30) + line + writer.words(30) for line in lines * 2]
+    for first in range(0, 80, 4):
+        own = lines[first : first + 4]
+        # Made up for the test: the copy has a word put in wherever two lines meet.
+        lists += [sum(own, []), sum((line + writer.words(1) for line in own), [])]
+    found = repeated_passages(frame(spark, enumerate(texts(lists))))
+    assert rows(found, "doc_id", "source_id") == [(n + 1, n) for n in range(160, 200, 2)]
+
+
+def test_a_common_phrase_or_a_stutter_costs_one_band_for_each_document(spark):
+    phrases = [Writer().words(4), Writer(1).words(12), ["la"] * 30, "to and fro".split() * 10]
+    own = [[f"d{i}w{j}" for j in range(80)] for i in range(4000)]
+    corpus = texts(words[:40] + phrases[n % 4] + words[40:] for n, words in enumerate(own))
+    n_bands, by_block = [], Corpus.by_block
+
+    def counting(corpus, rows, *rest, **options):
+        n_bands.append(rows.count() if "own_block" in rows.columns else 0)
+        return by_block(corpus, rows, *rest, **options)
+
+    with mock.patch.object(Corpus, "by_block", counting):
+        assert repeated_passages(frame(spark, enumerate(corpus))).isEmpty()
+    assert sum(n_bands) == 3 * 999
+
+
+def test_a_long_stutter_is_extended_from_its_two_ends_only():
+    matches = [Match(at, 0, 1) for at in range(5000)]
+    own, source = np.zeros(5003, np.uint32), np.zeros(10, np.uint32)
+    with mock.patch.object(passage_rule, "extend", wraps=extend) as extensions:
+        assert passage_rule.passages_between(own, source, matches, PassageSearch()) == []
+    assert extensions.call_count == 4
+
+
 def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_scale):
     # Among so many random neighbours of the passage some would be equal, and repeat along with it.
     passage, own = Writer().words(60), [[f"d{i}w{j}" for j in range(40)] for i in range(2000)]
