@@ -1,11 +1,14 @@
 """Finding benchmark items in training documents, also where they were reworded or edited.
 
-Each item's rarer n-grams are its seeds. Where a document holds some of them close together, that
-passage is aligned with the item by Smith-Waterman, which forgives changed, added and missing words.
+An item's n-grams are its seeds, also with one word skipped, so that evenly spread edits leave some
+intact. Where a document holds a rare one and another close together, that passage is aligned with
+the item by Smith-Waterman, which forgives changed, added and missing words.
 
 Words are runs of letters and digits, in lower case, so punctuation and layout don't matter. Null
-and empty texts match nothing, nor does an item shorter than a seed. Equal texts are aligned once,
-and ids are only carried along: a row whose id is null or repeated is treated like any other.
+and empty texts match nothing, nor does an item shorter than a seed. Texts of any length are
+searched whole. Without items no document is contaminated, and without documents there are no rows.
+Equal texts are aligned once. Ids and other columns are only carried along: a row whose id is null
+or repeated is treated like any other.
 """
 
 from __future__ import annotations
@@ -19,8 +22,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from earshot.llm.alignment import MATCH, smith_waterman
+from earshot.llm.arrays import Lists
 from earshot.llm.frames import broadcast_if_small, map_rows, map_texts, store, stores_result
-from earshot.llm.words import Words, ngrams
+from earshot.llm.words import Words, spaced_grams
 from earshot.operators.skew import attach
 
 _MAX_FILTER_BITS = 1 << 27
@@ -36,14 +40,18 @@ class LeakSearch:
     as much as ``min_share`` of the item verbatim. That is never less than ``min_words``, or all of
     a shorter item, and never more than ``enough_words``.
 
-    An n-gram of ``seed_words`` is rare if at most ``rare_share`` of the documents have it. A
-    passage is aligned if it has ``min_seeds``. So that an item is still found when it has leaked
-    into very many documents, any ``min_words`` of it have that many seeds: their rarest n-grams.
-    So has an edited copy that keeps as many of the item's n-grams as those words hold, whichever.
+    An n-gram of ``seed_words`` is rare if at most ``rare_share`` of the documents have it, or at
+    most ``few`` do. A passage is aligned if it has ``min_seeds``, of which one is rare. Common
+    seeds alone must be as many as ``min_words`` verbatim would hold, so that an item is still found
+    when it has leaked into very many documents.
+
+    An n-gram that more than ``few`` items share, as in a prompt, leads only to the shortest of them
+    and to those that have nothing more distinctive.
     """
 
     seed_words: int = 3
     rare_share: float = 0.001
+    few: int = 16
     min_seeds: int = 2
     min_share: float = 0.5
     min_words: int = 8
@@ -85,20 +93,22 @@ def _digest(text: Column) -> Column:
 @stores_result
 def _matches_by_text(documents: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     items = store(_items(benchmark, search))
-    seeds = store(_rare_seeds(items, documents, search))
-    suspects = store(_suspects(documents, _SeedFilter.of(seeds), search))
-
-    hits = suspects.selectExpr("digest", "inline(arrays_zip(seeds, positions)) AS (seed, position)")
-    candidates = (
-        hits.join(broadcast_if_small(seeds, 128), "seed")
-        .groupBy("digest", "item", "n_needed")
-        .agg(F.expr("sort_array(collect_list(position)) AS positions"))
-        .where("size(positions) >= n_needed")
-        .join(broadcast_if_small(items.select("item", "words"), 128 + F.length("words")), "item")
-        .join(suspects.selectExpr("digest", "words AS text"), "digest")
-        .select("digest", "item", "words", "text", "positions", "n_needed")
+    seeds = store(_seeds(items, documents, search))
+    suspects = store(_suspects(documents, seeds, search))
+    passages = (
+        _windows(suspects, seeds, search)
+        .join(suspects.select("digest", "words"), "digest")
+        .selectExpr("digest", "item", "first", "substr(words, 4 * first + 1, 4 * size) AS passage")
+    )
+    spelled = broadcast_if_small(items.select("item", "words"), 128 + F.length("words"))
+    pairs = passages.join(spelled, "item").select("digest", "item", "words", "passage", "first")
+    best = F.max_by(F.struct("start", "end", "score"), F.struct("score", -F.col("start")))
+    aligned = (
+        map_rows(pairs, _align, _ALIGNED)
+        .groupBy("digest", "item", "item_words")
+        .agg(best.alias("best"))
+        .select("*", "best.*")
     )
-    aligned = map_rows(candidates, _best_alignment, _ALIGNED)
 
     least = F.least("item_words", F.lit(search.min_words))
     needed = F.least(
@@ -137,71 +147,84 @@ class _SeedFilter:
         return (self.bits[places >> 3] >> (places & 7).astype(np.uint8)) & 1 > 0
 
 
+def _grams(words: Lists, n: int, wanted: _SeedFilter | None = None) -> tuple[Lists, Lists]:
+    """Each text's ``n``-grams and their positions: whole, and skipping the word before the last."""
+    found = []
+    for pattern in range(n), (*range(n - 1), n):
+        grams = spaced_grams(words, pattern)
+        at = np.flatnonzero(wanted.passes(grams.values)) if wanted else np.arange(grams.offsets[-1])
+        owners = np.searchsorted(grams.offsets, at, side="right") - 1
+        found.append((owners, grams.values[at], (at - grams.offsets[owners]).astype(np.int32)))
+    owners, hashes, positions = map(np.concatenate, zip(*found))
+    order = np.argsort(owners, kind="stable")
+    offsets = np.searchsorted(owners[order], np.arange(len(words) + 1))
+    return Lists(hashes[order], offsets), Lists(positions[order], offsets)
+
+
 def _items(benchmark: DataFrame, search: LeakSearch) -> DataFrame:
     """Each distinct sequence of ``words``, its digest ``item``, its n-grams and its least id."""
 
     def describe(batch: pa.RecordBatch) -> dict:
         words = Words.alphanumeric(batch["text"]).hashes()
-        seeds = ngrams(words, search.seed_words)
-        return {"item_id": batch["item_id"], "words": words.to_binary(), "seeds": seeds.to_arrow()}
+        seeds, places = _grams(words, search.seed_words)
+        lists = {"words": words.to_binary(), "seeds": seeds.to_arrow(), "places": places.to_arrow()}
+        return {"item_id": batch["item_id"], **lists}
 
     texts = benchmark.selectExpr("CAST(item_id AS long) AS item_id", "text")
+    schema = "item_id long, words binary, seeds array<long>, places array<int>"
     return (
-        map_texts(texts, describe, "item_id long, words binary, seeds array<long>")
-        .groupBy("words", "seeds")
+        map_texts(texts, describe, schema)
+        .groupBy("words", "seeds", "places")
         .agg(F.min("item_id").alias("item_id"))
         .withColumn("item", _digest(F.col("words")))
     )
 
 
-def _rare_seeds(items: DataFrame, documents: DataFrame, search: LeakSearch) -> DataFrame:
-    """Each item's seeds, by their frequency in all documents, and how many a passage needs."""
-    all_seeds = items.selectExpr("item", "size(seeds) AS n", "posexplode(seeds) AS (place, seed)")
+def _seeds(items: DataFrame, documents: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each item's seeds that occur, whether one ``is_rare``, and the ``n_places`` that have any."""
+    all_seeds = items.selectExpr(
+        "item", "int(length(words) / 4) n_words", "inline(arrays_zip(seeds, places)) (seed, place)"
+    )
     in_benchmark = _SeedFilter.of(all_seeds)
 
     def possible_seeds(batch: pa.RecordBatch) -> dict:
-        grams = ngrams(Words.alphanumeric(batch["text"]).hashes(), search.seed_words)
-        return {"seeds": grams.where(in_benchmark.passes(grams.values)).distinct().to_arrow()}
+        words = Words.alphanumeric(batch["text"]).hashes()
+        grams, _ = _grams(words, search.seed_words, in_benchmark)
+        return {"seeds": grams.distinct().to_arrow()}
 
     present = map_texts(documents.select("text"), possible_seeds, "seeds array<long>")
     frequencies = present.selectExpr("explode(seeds) AS seed").groupBy("seed").count()
-    counted = attach(all_seeds, frequencies, "seed", "left").fillna(0, "count")
-
-    n_grams = search.min_words - search.seed_words + 1
-    span = max(1, n_grams // search.min_seeds)
+    sharing = all_seeds.groupBy("seed").agg(
+        F.expr("count(DISTINCT item) AS n_items"), F.expr("min(struct(n_words, item)) AS shortest")
+    )
     in_item = Window.partitionBy("item")
-    ahead, behind = (in_item.orderBy("place").rowsBetween(n, n + span - 1) for n in (0, 1 - span))
-    occurring = F.expr("min(nullif(count, 0))").over(ahead)
-    rarest = F.when(F.expr(f"place = 0 OR place + {span} <= n"), occurring)
-    # What the edits of a widespread copy broke may still occur elsewhere, and is then the rarest.
-    commonness = F.row_number().over(in_item.orderBy(F.desc("count"), "place"))
-    limit = F.greatest(F.max("rarest").over(behind), F.lit(search.rare_share * documents.count()))
+    limit = max(search.few, search.rare_share * documents.count())
     return (
-        counted.withColumn("rarest", rarest)
-        .withColumn("limit", limit)
-        .withColumn("commonness", commonness)
-        .where(f"count <= limit OR commonness > {n_grams - search.min_seeds}")
-        .withColumn("n_needed", F.least(F.count("*").over(in_item), F.lit(search.min_seeds)))
-        .where("count > 0")
-        .select("item", "seed", "n_needed")
+        attach(all_seeds, sharing, "seed")
+        .withColumn("turn", F.row_number().over(in_item.orderBy("n_items", "seed", "place")))
+        .where(f"n_items <= {search.few} OR item = shortest.item OR turn <= {search.min_seeds}")
+        .withColumn("number", F.dense_rank().over(in_item.orderBy("place")))
+        .withColumn("n_places", F.max("number").over(in_item))
+        .join(frequencies, "seed")
+        .selectExpr("item", "seed", "n_words", "n_places", f"count <= {limit} AS is_rare")
         .distinct()
     )
 
 
-def _suspects(documents: DataFrame, seeds: _SeedFilter, search: LeakSearch) -> DataFrame:
-    """The distinct texts that may hold a seed, with their words and where those seeds are."""
+def _suspects(documents: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
+    """The distinct texts that may hold enough seeds, with their words and where those seeds are."""
+    wanted, (fewest,) = _SeedFilter.of(seeds), seeds.agg(F.min("n_places")).first()
+    n_needed = min(search.min_seeds, fewest or 1)
 
     def scan(batch: pa.RecordBatch) -> dict:
         words = Words.alphanumeric(batch["text"]).hashes()
-        grams = ngrams(words, search.seed_words)
-        passes = seeds.passes(grams.values)
-        hits = grams.where(passes)
-        rows = np.flatnonzero(hits.lengths)
+        hits, positions = _grams(words, search.seed_words, wanted)
+        rows = np.flatnonzero(hits.lengths >= n_needed)
         return {
             "digest": batch["digest"].take(rows),
             "words": words.take(rows).to_binary(),
             "seeds": hits.take(rows).to_arrow(),
-            "positions": grams.positions().where(passes).take(rows).to_arrow(),
+            "positions": positions.take(rows).to_arrow(),
         }
 
     texts = documents.select(_digest(F.col("text")).alias("digest"), "text")
@@ -209,19 +232,30 @@ def _suspects(documents: DataFrame, seeds: _SeedFilter, search: LeakSearch) -> D
     return map_texts(texts, scan, schema).dropDuplicates(["digest"])
 
 
-def _best_alignment(
-    digest: bytes, item: bytes, words: bytes, text: bytes, positions: np.ndarray, n_needed: int
-) -> Iterator[tuple]:
-    """Align an item with the passage around each cluster of its seeds, and keep the best."""
-    item_words, text_words = np.frombuffer(words, "<u4"), np.frombuffer(text, "<u4")
+def _windows(suspects: DataFrame, seeds: DataFrame, search: LeakSearch) -> DataFrame:
+    """For each cluster of an item's seeds that is worth aligning, ``size`` words from ``first``."""
     # Gaps would use up the whole score of an alignment that reached any further.
-    reach = (MATCH + 1) * len(item_words)
-    best = 0, 0, 0
-    for cluster in np.split(positions, np.flatnonzero(np.diff(positions) > reach) + 1):
-        if len(cluster) >= n_needed:
-            first = max(0, int(cluster[0]) - reach)
-            score, start, end = smith_waterman(item_words, text_words[first : cluster[-1] + reach])
-            if score > best[2]:
-                best = first + start, first + end, score
-    if best[2]:
-        yield digest, item, len(item_words), *best
+    reach = f"{MATCH + 1} * n_words"
+    in_order = "OVER (PARTITION BY digest, item ORDER BY position)"
+    n_common = search.min_words - search.seed_words + 1
+    return (
+        suspects.selectExpr("digest", "inline(arrays_zip(seeds, positions)) AS (seed, position)")
+        .join(broadcast_if_small(seeds, 128), "seed")
+        .withColumn("is_apart", F.expr(f"position - lag(position) {in_order} > {reach}"))
+        .withColumn("cluster", F.expr(f"count_if(is_apart) {in_order}"))
+        .groupBy("digest", "item", "cluster", "n_words", "n_places")
+        .agg(
+            F.expr("count(DISTINCT position) AS n"),
+            F.expr(f"IF(max(is_rare), {search.min_seeds}, {n_common}) AS n_needed"),
+            F.expr(f"greatest(0, min(position) - {reach}) AS first"),
+            F.expr(f"max(position) + {reach} AS stop"),
+        )
+        .where("n >= least(n_needed, n_places)")
+        .selectExpr("digest", "item", "first", "stop - first AS size")
+    )
+
+
+def _align(digest: bytes, item: bytes, words: bytes, passage: bytes, first: int) -> Iterator[tuple]:
+    item_words = np.frombuffer(words, "<u4")
+    score, start, end = smith_waterman(item_words, np.frombuffer(passage, "<u4"))
+    yield digest, item, len(item_words), first + start, first + end, score

@@ -1,5 +1,7 @@
 """Seeded alignment against aligning every document with every item."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -82,6 +84,39 @@ def test_an_edited_copy_in_a_third_of_all_rows_is_found(spark, n_verbatim):
     ]
 
 
+def test_copies_with_every_third_word_changed_added_or_left_out_are_found(spark):
+    writer = Writer()
+    items, lists = [writer.words(40) for _ in range(21)], []
+    for number, item in enumerate(items):
+        # Made up for the test: two words of the item at a time, with or without one between them.
+        step, n_new = [(3, 1), (2, 1), (3, 0)][number % 3]
+        pieces = (item[at : at + 2] + writer.words(n_new) for at in range(0, 40, step))
+        lists.append(sum(pieces, []))
+    benchmark = frame(spark, enumerate(texts(items)), ITEMS)
+    found = benchmark_matches(frame(spark, enumerate(texts(lists))), benchmark)
+    assert rows(found.selectExpr("doc_id", "inline(matches)"), "doc_id", "item_id", "score") == [
+        (n, n, local_score(item, words)) for n, (item, words) in enumerate(zip(items, lists))
+    ]
+
+
+def test_a_prompt_that_all_items_and_documents_share_does_not_pair_them_all(spark):
+    writer = Writer()
+    prompt = writer.words(9)
+    items = [prompt + writer.words(30) for _ in range(300)]
+    lists = [writer.words(20) + prompt + writer.words(20) for _ in range(3000)] + items[:5]
+    benchmark = frame(spark, enumerate(texts(items)), ITEMS)
+    n_aligned, map_rows = [], decontamination.map_rows
+
+    def counting(pairs, *rest):
+        n_aligned.append(pairs.count())
+        return map_rows(pairs, *rest)
+
+    with mock.patch.object(decontamination, "map_rows", counting):
+        found = benchmark_matches(frame(spark, enumerate(texts(lists))), benchmark)
+    leaks = rows(found.where("contaminated"), "doc_id", "matches.item_id")
+    assert leaks == [(3000 + n, [n]) for n in range(5)] and sum(n_aligned) < 300 * 3000 / 250
+
+
 def test_odd_rows(spark):
     item, long = "Which émigré wrote first?", " ".join(Writer().words(300_000))
     items = [(4, item), (3, item.upper()), (3, item), (5, None), (6, ""), (7, "wrote")]
