@@ -5,7 +5,8 @@ rejected if even that is unusually high, by a threshold calibrated on held-out d
 
 Letters and their marks are lower-cased, and any run of other characters is one space. Rows are
 treated alike whatever their ids; repeated rows count each time. Only ``text`` and, in training,
-``lang`` are read. Of equally good languages the first by name wins.
+``lang`` are read. Texts of any length are read whole, and a table without rows teaches no language.
+Of equally good languages the first by name wins.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import math
 import sys
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -34,6 +35,7 @@ UNDETERMINED = "und"
 _SPACE = ord(" ")
 _CALIBRATION_SHARE = 0.1
 _MERGE_ROWS = 400_000
+_MAX_LANGUAGES = 10_000
 
 # Cross-entropy varies twice as much, in variance, over this many characters as over very many.
 _SHORT_TEXT = 64
@@ -41,38 +43,56 @@ _SHORT_TEXT = 64
 # However alike the calibration texts are, no text within this many bits of them is rejected.
 _LEAST_TOLERANCE = 1.0
 
+# Where the models stay on the cluster, texts fetch what they need in batches of this size.
+_BATCH_BYTES = 8 << 20
+
+_NUMBERS = ("discounted", "backoff")
 _GUESS = "struct<lang string, score double, cross_entropy double, excess double, rejected boolean>"
 
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """One language's model: sorted hashes of n-grams and of contexts, and a number for each."""
+    """One language's model: the sorted hashes of its n-grams, and two numbers for each.
+
+    They are the n-gram's ``discounted`` probability, and the share that it leaves as ``backoff`` to
+    shorter contexts when it is the context itself.
+    """
 
     grams: np.ndarray
     discounted: np.ndarray
-    contexts: np.ndarray
     backoff: np.ndarray
 
     @classmethod
-    def of(cls, grams: list[str], discounted: np.ndarray, order: int) -> CharacterModel:
-        """Index n-grams with their discounted probabilities; the rest of a context backs off."""
-        padded = "".join(gram.rjust(order, "\0") for gram in grams)
-        characters = _code_points(padded).reshape(-1, order)
-        keys = _hash(characters)
+    def of(cls, entries: pa.Table, order: int) -> CharacterModel:
+        """Index rows that have a ``gram`` and its two numbers."""
+        padded = "".join(gram.rjust(order, "\0") for gram in entries["gram"].to_pylist())
+        keys = _hash(_code_points(padded).reshape(-1, order))
         by_key = np.argsort(keys)
-        contexts, places = np.unique(_hash(characters[by_key, :-1]), return_inverse=True)
-        discounted = discounted[by_key]
-        return cls(keys[by_key], discounted, contexts, 1 - np.bincount(places, discounted))
+        return cls(keys[by_key], *(entries[name].to_numpy()[by_key] for name in _NUMBERS))
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A model for each language, their ``usual`` cross-entropies and the ``tolerance`` above."""
+    """A model for each language, their ``usual`` cross-entropies and the ``tolerance`` above.
+
+    Models that are too large to send to every task are None. Their n-grams are then in ``table``.
+    """
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel | None]
     usual: dict[str, float]
     tolerance: float = math.inf
+    table: DataFrame | None = None
+
+    def with_guesses(self, rows: DataFrame, name: str = "guess") -> DataFrame:
+        """Add a column with what `identify` says of each ``text``, for models of any size."""
+        if self.table is None:
+            return rows.withColumn(name, self.identify("text"))
+        digest = F.unhex(F.sha2(text_of(), 256)).alias("digest")
+        texts = store(rows.select(digest, text_of().alias("text")).dropDuplicates(["digest"]))
+        wrapped = rows.select(F.struct("*").alias("row"), digest)
+        extended = F.col("row").withField(name, F.col("guess")).alias("row")
+        return wrapped.join(self._by_join(texts), "digest").select(extended).select("row.*")
 
     def identify(self, text: Column | str) -> Column:
         """A struct with the ``lang`` of a whole text and whether it is ``rejected``.
@@ -82,6 +102,8 @@ class LanguageModels:
         share of the likelihood, tempered by length. A text without a letter, or any text if no
         language was learned, is ``und``, scores 0 and is rejected.
         """
+        if self.table is not None:
+            raise ValueError("These models are too large for a column; use with_guesses.")
         return text_function(self._identify, _GUESS, text)
 
     def probabilities(self, grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -91,12 +113,32 @@ class LanguageModels:
         keys, places = np.unique(parts, return_inverse=True)
         for model in self.models.values():
             discounted = look_up(model.grams, model.discounted, keys, 0)
-            backoff = look_up(model.contexts, model.backoff, keys, 1)
+            backoff = look_up(model.grams, model.backoff, keys, 1)
             probability = 1 / (sys.maxunicode + 1)
             for gram, context in places.reshape(self.order, 2, len(grams)):
                 probability = discounted[gram] + backoff[context] * probability
             yield probability
 
+    def _by_join(self, texts: DataFrame) -> DataFrame:
+        """Each ``digest``'s guess, from just the n-grams that its batch of texts has."""
+        (n_bytes,) = texts.selectExpr("coalesce(sum(octet_length(text) + 64), 1)").first()
+        batch = F.pmod(F.xxhash64("digest"), F.lit(math.ceil(n_bytes / _BATCH_BYTES)))
+        batches, outline = texts.withColumn("batch", batch), replace(self, table=None)
+
+        def needed(own: pa.Table) -> pa.Table:
+            grams = _grams_needed(own["text"].combine_chunks(), outline.order)
+            return pa.table({"batch": pa.repeat(own["batch"][0], len(grams)), "gram": grams})
+
+        def guess(own: pa.Table, entries: pa.Table) -> pa.Table:
+            models = replace(outline, models=_indexed(entries, outline.models, outline.order))
+            text = own["text"].combine_chunks()
+            guesses = [models._identify(text[rows]) for rows in text_slices(text)]
+            return pa.table({"digest": own["digest"], "guess": pa.concat_arrays(guesses)})
+
+        wanted = store(batches.groupBy("batch").applyInArrow(needed, "batch long, gram string"))
+        both = batches.groupBy("batch").cogroup(wanted.join(self.table, "gram").groupBy("batch"))
+        return store(both.applyInArrow(guess, f"digest binary, guess {_GUESS}"))
+
     def _identify(self, texts: pa.Array) -> pa.Array:
         characters, known = _characters(texts, self.order)
         lengths = np.maximum(1, characters.lengths - self.order + 1)
@@ -126,9 +168,9 @@ def fit_languages(
 ) -> LanguageModels:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
-    Counts, continuation counts and discounts come from all those texts. So that the models can go
-    to every task, they keep at most ``max_ngrams``: with ``k`` languages and orders, the n-grams
-    that make up ``k / max_ngrams`` of their kind. The probability of any other backs off.
+    Counts, continuation counts and discounts come from all those texts, and every n-gram is kept.
+    Models of up to ``max_ngrams`` are gathered and go to every task. Larger ones stay in a table
+    and are looked up by a join, with the same results.
 
     For calibration, models are also built without a tenth of the texts, and the tolerance is set to
     reject the share ``false_rejection`` of the distinct texts in that tenth. Each is judged by the
@@ -136,27 +178,29 @@ def fit_languages(
     """
     rows = labelled.select(F.col("lang").cast("string"), text_of().alias("text")).dropna()
     rows = rows.withColumn("calibrates", F.abs(F.xxhash64("text") / 2.0**63) < _CALIBRATION_SHARE)
+    schema = "lang string, calibrates boolean, gram string, count long"
+    counts = rows.mapInArrow(partial(_count_grams, order=order), schema)
+    counts = store(counts.groupBy("lang", "calibrates", "gram").agg(F.sum("count").alias("n")))
+    final = _kneser_ney(counts, order, max_ngrams)
     with scratch_scope(labelled.sparkSession):
-        schema = "lang string, calibrates boolean, gram string, count long"
-        counts = rows.mapInArrow(partial(_count_grams, order=order), schema)
-        counts = store(counts.groupBy("lang", "calibrates", "gram").agg(F.sum("count").alias("n")))
-        final = _kneser_ney(counts, order, max_ngrams)
         trial = _kneser_ney(counts.where("NOT calibrates"), order, max_ngrams)
-
         held_out = rows.where(F.col("calibrates") & F.col("lang").isin(list(trial.models)))
-        both = held_out.select(
-            F.xxhash64("text").alias("digest"),
-            trial.identify("text").alias("trial"),
-            final.identify("text").alias("final"),
-        )
+        both = final.with_guesses(trial.with_guesses(held_out, "trial"), "final")
+        both = both.select(F.xxhash64("text").alias("digest"), "trial", "final")
         worse = "IF(final.cross_entropy > trial.cross_entropy, final, trial) AS guess"
         guesses = store(store(both).dropDuplicates(["digest"]).selectExpr(worse))
         return _calibrated(final, guesses.select("guess.*").dropna(), false_rejection)
 
 
 def drop_rejected(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """The documents that are in one of the learned languages, with all their columns."""
-    return documents.where(~models.identify("text")["rejected"])
+    """The documents that are in one of the learned languages, with all their columns.
+
+    If no language was learned there is nothing to judge by, and all documents stay.
+    """
+    if not models.models:
+        return documents
+    guessed = models.with_guesses(documents.select(F.struct("*").alias("document"), "text"))
+    return guessed.where("NOT guess.rejected").select("document.*")
 
 
 def _calibrated(
@@ -176,9 +220,9 @@ def _calibrated(
 
 def _kneser_ney(counts: DataFrame, order: int, max_ngrams: int) -> LanguageModels:
     """Estimate all languages' models from the counts ``n`` of their longest n-grams."""
-    sizes = dict(counts.groupBy("lang").sum("n").take(max_ngrams // order + 1))
-    if len(sizes) * order > max_ngrams:
-        raise ValueError(f"There are too many languages for models of {max_ngrams} n-grams.")
+    names = sorted(name for (name,) in counts.select("lang").distinct().take(_MAX_LANGUAGES + 1))
+    if len(names) > _MAX_LANGUAGES:
+        raise ValueError(f"The labels name more than {_MAX_LANGUAGES} languages.")
     suffixes = (
         counts.withColumn("length", F.explode(F.sequence(F.lit(1), F.lit(order))))
         .groupBy("lang", F.expr("right(gram, length) AS gram"))
@@ -198,22 +242,37 @@ def _kneser_ney(counts: DataFrame, order: int, max_ngrams: int) -> LanguageModel
     )
 
     levels = entries.groupBy("lang", "length").agg(
-        F.expr("(count_if(count = 1) + 1) / (sum(IF(count <= 2, count, 0)) + 2) AS discount"),
-        F.expr(f"sum(n) * {len(sizes) * order / max_ngrams}D AS least"),
+        F.expr("(count_if(count = 1) + 1) / (sum(IF(count <= 2, count, 0)) + 2) AS discount")
     )
     totals = entries.groupBy("lang", "context").agg(F.sum("count").alias("total"))
-    frequent = attach(entries, levels, ["lang", "length"]).where("n >= least")
-    kept = (
-        attach(frequent, totals, ["lang", "context"])
-        .selectExpr("lang", "gram", "(count - discount) / total AS discounted")
-        .toArrow()
+    discounted = attach(attach(entries, levels, ["lang", "length"]), totals, ["lang", "context"])
+    roles = "stack(2, gram, share, 0D, context, 0D, share) AS (gram, own, handed_on)"
+    table = store(
+        discounted.withColumn("share", F.expr("(count - discount) / total"))
+        .selectExpr("lang", roles)
+        .groupBy("lang", "gram")
+        .agg(F.expr("sum(own) AS discounted"), F.expr("1 - sum(handed_on) AS backoff"))
     )
-    models = {}
-    for name in sorted(sizes):
-        own = kept.filter(pc.field("lang") == name)
-        grams, discounted = own["gram"].to_pylist(), own["discounted"].to_numpy()
-        models[name] = CharacterModel.of(grams, discounted, order)
-    return LanguageModels(order, models, usual={})
+    if table.count() > max_ngrams:
+        return LanguageModels(order, dict.fromkeys(names), usual={}, table=table)
+    return LanguageModels(order, _indexed(table.toArrow(), names, order), usual={})
+
+
+def _indexed(entries: pa.Table, names: Iterable[str], order: int) -> dict[str, CharacterModel]:
+    lang = pc.field("lang")
+    return {name: CharacterModel.of(entries.filter(lang == name), order) for name in names}
+
+
+def _grams_needed(texts: pa.Array, order: int) -> pa.Array:
+    """Every n-gram that scoring these texts looks up, as itself or as a context."""
+    found = [pa.array([""])]
+    for rows in text_slices(texts):
+        for grams, _ in _distinct_grams(_characters(texts[rows], order)[0], order):
+            spelled = pa.array(grams.view(f"<U{order}").ravel(), pa.string())
+            for stop in order - 1, order:
+                found += (pc.utf8_slice_codeunits(spelled, start, stop) for start in range(stop))
+            found = [pa.chunked_array(found).unique()]
+    return found[0]
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:

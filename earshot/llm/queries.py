@@ -94,9 +94,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likeliest language, learned from two thirds of the corpus."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(1, 3)
-    guess = fit_languages(documents.where(~held_out)).identify("text")
-    guesses = documents.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
-    return store(guesses).selectExpr(
+    guesses = fit_languages(documents.where(~held_out)).with_guesses(documents)
+    return store(guesses.select("doc_id", held_out.alias("held_out"), "guess")).selectExpr(
         "doc_id",
         "held_out",
         "guess.lang AS lang_pred",

@@ -57,16 +57,19 @@ def save_languages(spark: SparkSession, languages: LanguageModels, path: str) ->
     arrays = {
         f"{lang} {name}": values
         for lang, model in languages.models.items()
-        for name, values in vars(model).items()
+        for name, values in (vars(model) if model else {}).items()
     }
-    values = {**vars(languages), "models": list(languages.models)}
-    _save(path, "languages", _to_chunks(spark, arrays), values)
+    is_table = languages.table is not None
+    values = {**vars(languages), "models": list(languages.models), "table": is_table}
+    _save(path, "languages", languages.table if is_table else _to_chunks(spark, arrays), values)
 
 
 def load_languages(spark: SparkSession, path: str) -> LanguageModels:
     """The models that `save_languages` last saved at ``path``."""
-    chunks, values = _load(spark, path, "languages")
-    arrays = _from_chunks(chunks)
+    rows, values = _load(spark, path, "languages")
+    if values.pop("table"):
+        return LanguageModels(models=dict.fromkeys(values.pop("models")), table=rows, **values)
+    arrays = _from_chunks(rows)
     models = {
         lang: CharacterModel(*(arrays[f"{lang} {part.name}"] for part in fields(CharacterModel)))
         for lang in values.pop("models")

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.llm.language import drop_rejected, fit_languages
+from earshot.llm.saved_models import load_languages, save_languages
 from tests.llm.support import by_id, frame
 from tests.support.frames import rows
 
@@ -68,9 +69,31 @@ def test_cross_entropy_is_that_of_interpolated_kneser_ney(spark):
         assert found[number].cross_entropy == pytest.approx(min(entropies.values()))
 
 
-def test_pruned_models_keep_their_bound_and_add_up_to_one(spark):
-    models = fit_languages(frame(spark, corpus(30, 0), LABELLED), order=2, max_ngrams=150)
-    assert 30 < sum(len(model.grams) for model in models.models.values()) <= 150
+def test_an_n_gram_seen_once_in_a_large_corpus_keeps_its_own_probability(spark):
+    training, probe = [(0, "kari tomu nase " * 80_000 + "zyq", "aa")], "zyq kari"
+    guess = fit_languages(frame(spark, training, LABELLED), order=3).identify("text")
+    counts = Counter(trigrams(training[0][1]))
+    expected = -np.mean([math.log2(kneser_ney(counts, gram)) for gram in trigrams(probe)])
+    found = frame(spark, [(0, probe)]).select(guess["cross_entropy"])
+    assert rows(found) == [(pytest.approx(expected),)]
+
+
+def test_models_beyond_their_bound_stay_on_the_cluster_and_guess_the_same(spark, models, tmp_path):
+    large = fit_languages(frame(spark, corpus(200, 0), LABELLED), max_ngrams=150)
+    assert set(large.models.values()) == {None}
+    save_languages(spark, large, str(tmp_path))
+
+    odd = [(-1, None, None), (-2, "", None), (-3, "zu wy kra " * 20, None), (-3, "kari", None)]
+    documents = frame(spark, corpus(20, 1) + odd, LABELLED)
+    gathered, joined = (
+        rows(own.with_guesses(documents), "doc_id", "text", "guess.*")
+        for own in (models, load_languages(spark, str(tmp_path)))
+    )
+    assert joined == [pytest.approx(row) for row in gathered]
+
+
+def test_probabilities_add_up_to_one(spark):
+    models = fit_languages(frame(spark, corpus(30, 0), LABELLED), order=2)
     following = np.arange(1, sys.maxunicode + 1, dtype=np.uint32)
     grams = np.column_stack([np.full_like(following, ord("a")), following])
     assert [p.sum() for p in models.probabilities(grams)] == pytest.approx([1, 1, 1], abs=1e-5)
