@@ -1,18 +1,20 @@
 """Near duplicates among embeddings: spherical k-means, then cosines within each cell.
 
 This follows Abbas et al., "SemDeDup", 2023, with two additions. A vector close to the border of
-another cell also visits that cell, so few pairs are lost to a border. And the vectors within half
-the linking angle of a centre, its *core*, all link by the triangle inequality and are counted
-without being compared, so a clump of near copies takes linear time.
+another cell also visits that cell, where "close" is measured so that few pairs are lost. And the
+vectors within half the linking angle of a centre, its *core*, all link by the triangle inequality
+and are counted without being compared, so a clump of near copies takes linear time.
 
 Vectors that are null, empty or zero, or hold a null or non-finite component, link with nothing, and
 neither does a row without an id. Vectors of different lengths never link. Rows that share an id are
-one vector, the greatest of them. Columns other than ``vec_id`` and ``embedding`` play no part.
+one vector, the greatest of them. A table without rows gives none. Columns other than ``vec_id`` and
+``embedding`` play no part.
 """
 
 from __future__ import annotations
 
 import hashlib
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -29,7 +31,10 @@ from earshot.llm.components import connected_components, least_connected
 from earshot.llm.frames import broadcast_if_small, one_row_per_id, store, stores_result
 from earshot.operators.skew import Sizing, attach, tiled
 
+log = logging.getLogger(__name__)
+
 _ROUNDING = 1e-9
+_BORDER_STEPS = 64
 _SPARE_DRAWS = 64
 _PLACED = (
     "node long, copies long, vector array<double>, cell long, home long, in_core boolean,"
@@ -45,13 +50,16 @@ class CellSearch:
     their centres fit in ``max_centre_bytes``; a cell of any size is compared in full, tile by tile.
     The centres are fitted in ``iterations`` on a sample of ``sample_per_cell`` vectors for each.
 
-    A vector visits the cells whose border is within ``reach`` standard deviations of the step that
-    a partner at the threshold takes along one axis. At the default, under one in a hundred such
-    pairs is lost; half the square root of the dimension loses none.
+    A vector visits the cells whose border is near. That is at least ``reach`` standard deviations
+    of the step that a partner at the threshold takes across it, given how the vectors are spread.
+    And about ``n_trials`` vectors are compared with all others: borders are widened until they hold
+    the share ``recall`` of those true links, counted by link and by trial.
     """
 
     threshold: float = 0.95
     reach: float = 1.5
+    recall: float = 0.97
+    n_trials: int = 2000
     iterations: int = 4
     sample_per_cell: int = 64
     max_centre_bytes: int = 256 << 20
@@ -61,6 +69,11 @@ class CellSearch:
         if not 0 < self.threshold <= 1:
             raise ValueError("The threshold must be above 0 and at most 1.")
 
+    @property
+    def core(self) -> float:
+        """Two vectors link if both have at least this cosine with one centre."""
+        return math.sqrt((1 + self.threshold) / 2) + _ROUNDING
+
 
 @stores_result
 def near_duplicate_vectors(embeddings: DataFrame, search: CellSearch = CellSearch()) -> DataFrame:
@@ -79,7 +92,9 @@ def near_duplicate_vectors(embeddings: DataFrame, search: CellSearch = CellSearc
         )
     )
 
-    place = partial(_place, centres=fit_centres(distinct, search), search=search)
+    centres = fit_centres(distinct, search)
+    border = border_width(distinct, centres, search)
+    place = partial(_place, centres=centres, border=border, search=search)
     placed = store(distinct.mapInArrow(place, _PLACED))
     links = store(_links_in_tiles(placed, search.threshold).union(_links_in_cores(placed)))
     components = connected_components(links.selectExpr("node AS a", "root AS b"))
@@ -128,14 +143,77 @@ def fit_centres(vectors: DataFrame, search: CellSearch) -> np.ndarray:
             .selectExpr("cell", "posexplode(sum) AS (axis, part)")
             .groupBy("cell", "axis")
             .agg(F.sum("part").alias("sum"))
+            .groupBy("cell")
+            .agg(F.expr("sort_array(collect_list(struct(axis, sum))).sum AS sum"))
             .toArrow()
         )
-        moved = np.zeros_like(centres)
-        moved[sums["cell"].to_numpy(), sums["axis"].to_numpy()] = sums["sum"].to_numpy()
-        centres = _apart(to_directions(moved[np.unique(sums["cell"])])[0], search.threshold)
+        moved = to_matrix(sums.sort_by("cell")["sum"], length)
+        centres = _apart(to_directions(moved)[0], search.threshold)
     return centres
 
 
+def border_width(vectors: DataFrame, centres: np.ndarray, search: CellSearch) -> float:
+    """How far from another cell a vector may be and still visit it; see `CellSearch`."""
+    length, step = centres.shape[1], math.sqrt(2 - 2 * search.threshold)
+    vectors = vectors.where(F.size("vector") == length).select("node", "digest", "vector")
+    turn = F.abs(F.xxhash64(F.lit(search.seed), "digest", F.lit("trial")) / 2.0**63)
+    trials = vectors.where(turn * vectors.count() <= search.n_trials).toArrow()
+    if not len(trials) or not step:
+        return step / 2
+    nodes, trials = trials["node"].to_numpy(), to_matrix(trials["vector"], length)
+    centred = to_directions(trials - trials.mean(axis=0))[0]
+    n_dimensions = min(length, len(trials) ** 2 / np.sum((centred @ centred.T) ** 2))
+
+    # Of two linked vectors, one is within half a step of the border between them.
+    widths = np.linspace(0, step / 2, _BORDER_STEPS + 1)
+    measure = partial(_widths_needed, nodes, trials, centres, widths, search)
+    links = vectors.mapInArrow(measure, "trial long, width long, n long")
+    by_trial = links.groupBy("trial", "width").sum("n").toArrow()
+    trial, width, n_links = (column.to_numpy() for column in by_trial.columns)
+    border = min(step / 2, search.reach * step / math.sqrt(n_dimensions))
+    if len(n_links):
+        weights = n_links, n_links / np.bincount(trial, n_links)[trial]
+        found = np.min([np.bincount(width, w, len(widths)).cumsum() / w.sum() for w in weights], 0)
+        border = max(border, widths[np.searchsorted(found[:-1], search.recall - _ROUNDING)])
+        share = found[np.searchsorted(widths, border, side="right") - 1]
+        log.info("Borders of %.3f hold %.3f of %d trial links", border, share, n_links.sum())
+    return border
+
+
+def _widths_needed(
+    nodes: np.ndarray,
+    trials: np.ndarray,
+    centres: np.ndarray,
+    widths: np.ndarray,
+    search: CellSearch,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """How many of each trial's links need each width. Those within a core are never at risk."""
+
+    def homes_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        blocks = row_blocks(len(vectors), len(centres))
+        homes = np.concatenate([(vectors[rows] @ centres.T).argmax(axis=1) for rows in blocks])
+        return homes, np.einsum("ij,ij->i", vectors, centres[homes])
+
+    trial_homes, trial_best = homes_of(trials)
+    for batch in (batch[rows] for batch in batches for rows in row_blocks(len(batch), len(trials))):
+        vectors = to_matrix(batch["vector"], centres.shape[1])
+        linked = vectors @ trials.T >= search.threshold
+        linked &= batch["node"].to_numpy()[:, None] != nodes
+        if not linked.any():
+            continue
+        vectors, linked = vectors[linked.any(axis=1)], linked[linked.any(axis=1)]
+        homes, best = homes_of(vectors)
+        own, others = centres[homes], centres[trial_homes]
+        lead = np.minimum(best[:, None] - vectors @ others.T, trial_best - own @ trials.T)
+        apart = np.sqrt(np.maximum(_ROUNDING, 2 - 2 * own @ others.T))
+        same_cell = homes[:, None] == trial_homes
+        linked &= ~same_cell | (np.minimum(best[:, None], trial_best) < search.core)
+        needed = np.searchsorted(widths[:-1], np.where(same_cell, 0, lead / apart)[linked])
+        kinds, counts = np.unique(np.nonzero(linked)[1] * len(widths) + needed, return_counts=True)
+        yield pa.record_batch([*np.divmod(kinds, len(widths)), counts], ["trial", "width", "n"])
+
+
 def _directions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Scale vectors to length 1. One that can link gets a digest, which equal ones share."""
     for batch in batches:
@@ -175,7 +253,7 @@ def _sum_by_cell(
 
 
 def _place(
-    batches: Iterator[pa.RecordBatch], centres: np.ndarray, search: CellSearch
+    batches: Iterator[pa.RecordBatch], centres: np.ndarray, border: float, search: CellSearch
 ) -> Iterator[pa.RecordBatch]:
     """A row for each of the ``cells`` that a vector is in: its ``home`` and those it visits.
 
@@ -188,8 +266,6 @@ def _place(
         return pa.record_batch(own).take(cells.owners).add_column(3, "cell", pa.array(cells.values))
 
     length = centres.shape[1]
-    border = search.reach * math.sqrt((2 - 2 * search.threshold) / max(1, length))
-    core = math.sqrt((1 + search.threshold) / 2) + _ROUNDING
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy().astype(np.int64)
         odd = -lengths[lengths != length]
@@ -203,7 +279,7 @@ def _place(
             apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
             near = best[:, None] - cosines <= border * apart + _ROUNDING
             cells = Lists(np.nonzero(near)[1], offsets_of(near.sum(axis=1)))
-            yield rows_for(batch[rows], cells, home, best >= core)
+            yield rows_for(batch[rows], cells, home, best >= search.core)
 
 
 def _links_in_cores(placed: DataFrame) -> DataFrame:

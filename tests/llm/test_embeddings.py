@@ -4,6 +4,7 @@ import math
 from unittest import mock
 
 import numpy as np
+import pytest
 
 from earshot.functions.batches import to_directions
 from earshot.llm import embeddings
@@ -45,6 +46,19 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert (found <= true).all() and found.sum() >= 0.98 * true.sum()
 
 
+@pytest.mark.parametrize("spread, reach", [("latent", 1.5), ("falling", 1.5), ("latent", 0)])
+def test_recall_holds_where_vectors_are_unevenly_spread(spark, spread, reach):
+    random = np.random.default_rng(3)
+    latent = np.linalg.qr(random.normal(size=(768, 16)))[0].T
+    basis = latent if spread == "latent" else np.diag(np.arange(1, 385) ** -0.5)
+    a, steps = (to_directions(random.normal(size=(2500, len(basis))) @ basis)[0] for _ in range(2))
+    sideways = to_directions(steps - a * (a * steps).sum(axis=1, keepdims=True))[0]
+    vectors = np.vstack([a, 0.96 * a + 0.28 * sideways])
+    true = true_links(vectors).sum(axis=1)
+    found = np.array([row[1] for row in search(spark, vectors, reach=reach)])
+    assert (found <= true).all() and found.sum() >= 0.95 * true.sum()
+
+
 def test_a_clump_of_near_copies_is_counted_without_being_compared(spark):
     random = np.random.default_rng(2)
     vectors = random.normal(size=(9000, 32))
