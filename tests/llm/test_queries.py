@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline, on the sample tables and on tables without rows."""
 
+import hashlib
 import math
 import zlib
 from collections import Counter
@@ -15,9 +16,10 @@ import pytest
 import corpus_pipeline
 from earshot.llm import queries, queries_sql
 from earshot.runtime import materialize
-from tests.llm.support import words_of
+from tests.llm.support import DOCUMENTS, frame, words_of
+from tests.llm.test_personal_data import plain_spans
 from tests.llm.test_tokens import BYTES, WORDS, library_encoder
-from tests.support.frames import assert_same_rows
+from tests.support.frames import assert_same_rows, rows
 
 TABLES = ["documents", "labels", "benchmark", "embeddings", "pages"]
 QUERIES = [
@@ -31,6 +33,7 @@ QUERIES = [
     queries.packed_documents,
     queries.document_token_counts,
     queries.archived_pages,
+    queries.personal_data_spans,
 ]
 
 
@@ -162,6 +165,18 @@ def test_token_counts_are_the_library_s(with_documents):
     assert found.over_limit.equals(found.n_tokens > 1024)
 
 
+def test_personal_data_is_what_the_patterns_find_and_hardly_more(with_documents):
+    found = with_documents(queries.personal_data_spans)
+    for row in found.itertuples():
+        spans = plain_spans(row.text)
+        listed = [":".join(map(str, span)) for span in spans]
+        assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
+        assert set(listed) <= set(row.spans.split(","))
+        counts = Counter(email=row.n_email, ip=row.n_ip, card=row.n_card, phone=row.n_phone)
+        assert counts == Counter(kind for kind, *_ in spans)
+    assert found.has_personal_data.any() and found.n_learned.mean() < 0.005
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, table):
     documents = queries.read_corpus_table(spark, sample_dir, "documents")
     # Two made-up rows in no language of the corpus.
@@ -183,3 +198,24 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir, table):
         leaks = [item in text for item in table("benchmark").text for text in stage.text]
         assert any(leaks) == has_leaks
     assert set(pieces.doc_id) == set(clean.doc_id) and len(clean) > 0.7 * documents.count()
+
+
+def test_each_stage_copes_with_odd_rows(spark, sample_dir, table):
+    long, leak = " ".join(f"w{n}" for n in range(60_000)), table("benchmark").text[0]
+    records = [(None, "no id"), (1, None), (2, ""), *[(3, "twice")] * 2, (4, long), (5, long)]
+    unlabelled = [(*record, None, "made up", -1) for record in [*records, (6, leak)]]
+    docs = frame(spark, unlabelled, f"{DOCUMENTS}, lang string, source string, n_chars long")
+    _, stages = zip(*corpus_pipeline.STAGES)
+    with ThreadPoolExecutor(5) as pool:
+        *filtered, pieces = pool.map(lambda run: materialize(run(spark, docs, sample_dir)), stages)
+
+    assert all(result.dtypes == docs.dtypes for result in filtered)
+    assert [[doc_id for (doc_id,) in rows(result, "doc_id")] for result in filtered] == [
+        [None, 1, 2, 3, 3, 4, 5, 6],
+        [None, 1, 2, 3, 4, 6],
+        [None, 3, 4, 6],
+        [None, 1, 2, 3, 3, 4, 5],
+    ]
+    assert filtered[2].where("n_chars != length(text)").isEmpty()
+    assert rows(pieces.where("doc_id < 3"), "doc_id", "length") == [(1, 1), (2, 1)]
+    assert rows(pieces.where("piece = 0"), "doc_id") == rows(docs, "doc_id")
