@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the stage before it
-kept. All but the last return the columns of the documents.
+kept. All but the last return the columns of the documents, with any further ones as they were.
+
+Every stage reads texts of any length whole, and turns a table without rows into another.
 """
 
 from __future__ import annotations
@@ -19,30 +21,50 @@ from earshot.llm.queries import SEQUENCE_TOKENS, read_corpus_table, token_pieces
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the documents are labelled with, and drop texts in none of them."""
+    """Learn the languages that the documents are labelled with, and drop texts in none of them.
+
+    Null and empty texts have no language and go. Repeated rows are each judged alike, and a tie
+    between languages does not matter. If no row has a ``lang``, nothing is learned and all stay.
+    """
     prefer_small_batches(spark)
     return drop_rejected(docs, fit_languages(docs))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their 5-word shingles."""
+    """Keep the first of each group of documents that share 80% of their 5-word shingles.
+
+    The lowest id is the first. Null and empty texts resemble nothing and stay, as do rows without
+    an id. Of rows that share an id, one with the greatest text stays.
+    """
     return drop_near_duplicates(docs, JaccardJoin(shingle_words=5, threshold=0.8))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that repeat earlier text, and drop texts left wordless."""
+    """Cut passages of 50 words or more that repeat earlier text, and drop texts left wordless.
+
+    The lowest id keeps a passage, and ``n_chars`` is counted anew. Null and empty texts go, a row
+    without an id stays whole, and of rows that share an id, one with the greatest text stays.
+    """
     prefer_small_batches(spark)
     cut = drop_repeated_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
     return cut.where(F.col("text").rlike(r"[^ \t-\r]"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a copy of an item of the ``benchmark`` table."""
+    """Drop the documents that hold a copy of an item of the ``benchmark`` table.
+
+    Each row is judged by its text alone, so repeated rows stay or go together, whichever item fits
+    best. Null and empty texts stay.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 2,048 tokens: each piece with its ids and its place."""
+    """Pack the documents into sequences of 2,048 tokens: each piece with its ids and its place.
+
+    A null or empty text is just the closing token, and repeated rows are each packed. Pieces of
+    equal length are placed in order of their ids. Other columns are left behind.
+    """
     return pack_pieces(token_pieces(docs), SEQUENCE_TOKENS)
 
 
