@@ -52,7 +52,8 @@ class Archive:
         Of the pages with equal payloads the one with the least id is a response, and the others
         revisit it. If an earlier crawl has a response with that payload, all revisit that one. Null
         ids come last, and of repeated rows one is the response. A null ``html`` is empty and a null
-        ``url`` is ``about:blank``. Other columns play no part.
+        ``url`` is ``about:blank``. Pages of any length are stored whole, and a table without rows
+        makes a crawl without records. Other columns play no part.
         """
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
         captures = pages.selectExpr(

@@ -8,7 +8,8 @@ are few and much more selective. The size that divides the two is the one of lea
 Words are split at ASCII white space, with A-Z lower-cased, and shingles are compared by 64-bit
 hashes. A text with fewer words than a shingle is one shingle. A null or blank text has none and,
 like a row without an id, links with nothing. Rows that share an id are one document, with the
-greatest of their texts. Columns other than ``doc_id`` and ``text`` play no part.
+greatest of their texts. Texts of any length are read whole, and a table without rows gives none.
+Columns other than ``doc_id`` and ``text`` play no part.
 """
 
 from __future__ import annotations

@@ -31,8 +31,8 @@ def cut_into_pieces(
 
     A piece has its ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its range of
     the document's ids, and those ``ids`` as little-endian 32-bit numbers. A null or empty text is
-    the end id alone. Every row is a document, also if its id is null or repeated. Other columns
-    play no part.
+    the end id alone. Every row is a document, also if its id is null or repeated, and a table
+    without rows gives no pieces. Other columns play no part.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

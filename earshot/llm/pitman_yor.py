@@ -8,7 +8,8 @@ is spread over all shards, and a block of text sends each of its words and pairs
 
 A text's tokens are its words, split at ASCII white space with A-Z lower-cased and compared by
 64-bit hashes, and then an end token, which is also the context of the first. A null text is empty.
-Every row is a document, also if its id is null or repeated. Other columns play no part.
+Texts of any length are read whole. Every row is a document, also if its id is null or repeated, and
+a table without rows gives no scores. Other columns play no part.
 """
 
 from __future__ import annotations

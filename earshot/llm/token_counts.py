@@ -32,7 +32,7 @@ def count_tokens(
 
     Content is normalised to valid UTF-8, with null as the empty text, and then by ``normalize``;
     what results is digested and counted. Every row gets a result, also if its id is null or
-    repeated. Other columns play no part.
+    repeated, and a table without rows gives none. No text is cut. Other columns play no part.
     """
     spark = documents.sparkSession
     folder = f"{cache_path}/tokenizer={tokenizer.digest}"
