@@ -90,13 +90,17 @@ def knn_support_sweep(
 ) -> DataFrame:
     """Hold-out ``rmse`` and ``n_covered`` for each required number of common tracks.
 
-    Similarities are computed once, at the lowest minimum.
+    Without hits, pairs are few and are computed once, at the lowest minimum. With hits they may be
+    too many to list, so each minimum gets a search of its own.
     """
-    edges = symmetrize(similar_pairs(train, min(minimums)))
-    options = edges.withColumn("minimum", F.explode(F.lit(list(minimums))))
-    chosen = top_n(
-        options.where("n_common >= minimum"), ["user_id", "minimum"], k, "similarity", "neighbor_id"
-    )
+    if train.columns.hot.counts is None:
+        edges = symmetrize(similar_pairs(train, min(minimums)))
+        options = edges.withColumn("minimum", F.explode(F.lit(list(minimums))))
+        options = options.where("n_common >= minimum")
+        chosen = top_n(options, ["user_id", "minimum"], k, "similarity", "neighbor_id")
+    else:
+        each = (top_neighbors(train, k, m).withColumn("minimum", F.lit(m)) for m in minimums)
+        chosen = functools.reduce(DataFrame.union, each)
     neighbors = chosen.groupBy("user_id", "neighbor_id", "similarity").agg(
         *[F.expr(f"max(minimum = {m}) AS chosen_at_{m}") for m in minimums]
     )
