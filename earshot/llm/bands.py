@@ -103,15 +103,18 @@ def compound_seeds(block: Block, rows: pa.Table, search: PassageSearch) -> dict:
     """
     matches = Matches.of(_of_kind(rows, "match"))
     merged, n_open = matches.merged(search.seed_words), _open_words(block, rows)
-    parts = _from_earlier(block, merged, search)
+    parts = merged.take(_is_earlier(block, merged, search))
     parts = parts.take(n_open[parts.start] < n_open[parts.end(search.seed_words)])
-    found = [_old_windows(block, matches, merged, search), *_sequences(block, parts, search)]
-    seed, start, origin, span = map(np.concatenate, zip(*found))
+    windows = _old_windows(block, matches, merged, n_open, search)
+    sequences = _sequences(block, parts, search)
+    seed, start, origin, span = map(np.concatenate, zip(windows, *sequences))
     columns = {"seed": seed.view(np.int64), "start": start, "origin": origin, "span": span}
     return {"block": np.full(len(seed), block.name), **columns}
 
 
-def _old_windows(block: Block, matches: Matches, merged: Matches, search: PassageSearch) -> tuple:
+def _old_windows(
+    block: Block, matches: Matches, merged: Matches, n_open: np.ndarray, search: PassageSearch
+) -> tuple:
     """Seeds for the windows of a passage's length that have too few new k-mers to make a band.
 
     A window within one match is left out, since its source has it too. So every verbatim repeat of
@@ -122,7 +125,7 @@ def _old_windows(block: Block, matches: Matches, merged: Matches, search: Passag
     n_old = offsets_of(np.bincount(old, minlength=n_places))
     wanted = n_old[n:] - n_old[: max(0, len(n_old) - n)] > n - LEAST_SEEDS
     wanted[ranges(merged.start, np.maximum(0, merged.span - n + 1))] = False
-    starts = np.flatnonzero(wanted)
+    starts = np.flatnonzero(wanted[: max(0, n_places - search.min_words + 1)])
 
     # A k-mer is known by the place where it came first.
     names = _hash(np.array([block.name])) + np.arange(n_places, dtype=np.uint64)
@@ -131,7 +134,15 @@ def _old_windows(block: Block, matches: Matches, merged: Matches, search: Passag
     seeds = np.zeros(len(starts), dtype=np.uint64)
     for step in range(n):
         seeds = seeds * ODD_MULTIPLIER + names[starts + step]
-    return seeds, starts, np.zeros_like(starts), np.full(len(starts), n)
+
+    # As a source, a window is needed once. Its repeats matter only if they could gain a source.
+    owns = ~_is_earlier(block, matches, search)
+    n_own = offsets_of(np.bincount(old[np.repeat(owns, matches.span)], minlength=n_places))
+    is_open = n_open[starts] < n_open[starts + search.min_words]
+    kept = is_open & (n_own[starts] == n_own[starts + n])
+    kept[np.unique(seeds, return_index=True)[1]] = True
+    starts = starts[kept]
+    return seeds[kept], starts, np.zeros_like(starts), np.full(len(starts), n)
 
 
 def _sequences(block: Block, parts: Matches, search: PassageSearch) -> Iterator[tuple]:
@@ -177,15 +188,15 @@ def _cluster_starts(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return np.flatnonzero(groups * _APART + starts >= np.append(0, reached)[:-1])
 
 
-def _from_earlier(block: Block, matches: Matches, search: PassageSearch) -> Matches:
+def _is_earlier(block: Block, matches: Matches, search: PassageSearch) -> np.ndarray:
     own_start = block.words.offsets[block.owners(matches.start)]
     is_other = (matches.source_block != block.name) | (matches.source_start < own_start)
-    return matches.take(is_other | search.within_documents & (matches.shift <= -search.min_words))
+    return is_other | search.within_documents & (matches.shift <= -search.min_words)
 
 
 def _in_bands(block: Block, matches: Matches, search: PassageSearch) -> tuple[Matches, Lists]:
     """The matches with earlier text, ordered by band and start, and each band's share of them."""
-    matches = _from_earlier(block, matches, search).merged(search.seed_words)
+    matches = matches.take(_is_earlier(block, matches, search)).merged(search.seed_words)
     matches = matches.take(
         np.lexsort((matches.shift, matches.source_block, block.owners(matches.start)))
     )

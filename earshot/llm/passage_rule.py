@@ -55,16 +55,19 @@ class PassageSearch:
     @cached_property
     def seed_words(self) -> int:
         """The longest k-mers, up to eight words, of which every passage keeps three intact."""
-        return max(n for n in range(1, 9) if self.intact(n) >= 3)
+        return max(n for n in range(1, 9) if min(self.intact(n)) >= 3)
 
     def allowed_edits(self, n_words: int) -> int:
         """The most edits that a passage of this length may have."""
         return int(n_words * (1 - self.min_identity) + 1e-9)
 
-    def intact(self, n: int) -> int:
-        """How many ``n``-grams any passage shares with its source, as an edit breaks only ``n``."""
+    def intact(self, n: int) -> dict[int, int]:
+        """How many ``n``-grams a short passage keeps at least, each with the most places for them.
+
+        An edit breaks only ``n``. A longer passage has a part that is as dense as one of these.
+        """
         lengths = range(self.min_words, 2 * self.min_words)
-        return min(length - n + 1 - n * self.allowed_edits(length) for length in lengths)
+        return {size - n + 1 - n * self.allowed_edits(size): size - n + 1 for size in lengths}
 
     def accepts(self, passage: Passage) -> bool:
         """Whether an alignment is long and close enough."""
@@ -104,7 +107,7 @@ def passages_between(
             for match in filter(lies_open, chain):
                 keep(aligner.stretched(match))
     for match in matches if is_open.any() else ():
-        if lies_open(match, search.min_words):
+        if aligner.may_be_verbatim(match) and lies_open(match, search.min_words):
             keep(aligner.verbatim(match))
     return fewest_covering(found)
 
@@ -166,6 +169,14 @@ class _Aligner:
         passages = filter(self.search.accepts, options)
         return sorted(passages, key=lambda own: (own.edits, own.start - own.end))[:1]
 
+    def may_be_verbatim(self, match: Match) -> bool:
+        """Whether half a passage is unedited on one side of a match's start."""
+        (at, source_at, _), half = match, self.search.min_words // 2
+        return self.own[at : at + half] == self.source[source_at : source_at + half] or (
+            min(at, source_at) >= half
+            and self.own[at - half : at] == self.source[source_at - half : source_at]
+        )
+
     def verbatim(self, match: Match) -> list[Passage]:
         """The unedited run that a match is in."""
         at, source_at = match[:2]

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import partial, reduce
 
 import numpy as np
@@ -52,8 +53,7 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     """
     texts = documents.selectExpr("CAST(doc_id AS long) AS doc_id", "text").dropna(subset="doc_id")
     corpus = Corpus.of(one_row_per_id(texts, "doc_id", "text"))
-    k = search.seed_words
-    matches = corpus.first_matches(k, least=search.intact(k), within=search.flank)
+    matches = corpus.first_matches(search.seed_words, search.intact(search.seed_words))
 
     bands = corpus.by_block(matches, partial(long_bands, search=search), BANDS)
     found = _align(bands, corpus, search)
@@ -175,12 +175,23 @@ def _compound_matches(known: DataFrame, corpus: Corpus, search: PassageSearch) -
 
 @stores_result
 def _align(bands: DataFrame, corpus: Corpus, search: PassageSearch) -> DataFrame:
-    """The passages of some bands. A block that many copy from serves them in several tasks."""
+    """The passages of some bands. A block that many copy from serves them in several tasks.
+
+    If the bands hold much text, the blocks take turns, which bounds the shuffle files on disk.
+    """
     bands = store(bands)
-    demand = bands.groupBy("block").agg(F.expr("sum(length(words)) DIV 4 AS n_rows"))
-    lanes = HotKeys("block", BLOCK_WORDS // 2, corpus.n_words, store(demand))
-    align = partial(_align_with_block, search=search)
-    return corpus.by_block(bands, align, f"block long, {_PASSAGES}", lanes)
+    demand = store(bands.groupBy("block").agg(F.expr("sum(length(words)) DIV 4 AS n_rows")))
+    (n_words,) = demand.selectExpr("coalesce(sum(n_rows), 0)").first()
+    lanes = HotKeys("block", BLOCK_WORDS, n_words, demand)
+    align, schema = partial(_align_with_block, search=search), f"block long, {_PASSAGES}"
+    n_turns = 1 + 2 * n_words // (corpus.n_words + 1)
+
+    def take_turn(turn: int) -> DataFrame:
+        is_due = F.pmod(F.xxhash64("block"), F.lit(n_turns)) == turn
+        sources = replace(corpus, blocks=corpus.blocks.where(is_due))
+        return store(sources.by_block(bands.where(is_due), align, schema, lanes))
+
+    return reduce(DataFrame.union, map(take_turn, range(n_turns)))
 
 
 def _align_with_block(block: Block, bands: pa.Table, search: PassageSearch) -> dict:

@@ -85,14 +85,14 @@ class Corpus:
         length = F.element_at("offsets", -1)
         return cls(blocks, *blocks.agg(F.sum(length), F.max(length)).fillna(0).first())
 
-    def first_matches(self, k: int, least: int, within: int) -> DataFrame:
+    def first_matches(self, k: int, densities: dict[int, int]) -> DataFrame:
         """The runs of ``span`` k-mers from ``start`` on that first occur from ``source_start`` on.
 
-        Repeated k-mers count only where ``least`` of them lie ``within`` so many places.
+        Repeated k-mers count only where ``densities`` has so many of them in so many places.
         """
-        return stores_result(self._exchange)(self.blocks, k, least, within)
+        return stores_result(self._exchange)(self.blocks, k, densities)
 
-    def _exchange(self, blocks: DataFrame, k: int, least: int, within: int) -> DataFrame:
+    def _exchange(self, blocks: DataFrame, k: int, densities: dict[int, int]) -> DataFrame:
         n_shards = max(self._n_tasks, math.ceil(self.n_words / _TURNS / _SHARD_SEEDS))
         place_bits = self.longest.bit_length()
 
@@ -106,7 +106,7 @@ class Corpus:
             replies.append(store(shards.groupBy("shard").applyInArrow(answer, _REPLIES)))
         by_block = reduce(DataFrame.union, replies).repartition(self._n_tasks, "block")
         return by_block.groupBy("block").applyInArrow(
-            lambda own: _to_matches(own, least, within), MATCHES
+            lambda own: _to_matches(own, densities), MATCHES
         )
 
     def by_block(
@@ -223,7 +223,7 @@ def _as_replies(blocks: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> p
     return pa.table({"block": blocks[later[starts]], **columns})
 
 
-def _to_matches(replies: pa.Table, least: int, within: int) -> pa.Table:
+def _to_matches(replies: pa.Table, densities: dict[int, int]) -> pa.Table:
     name = replies["block"][0].as_py()
     columns = [pc.list_flatten(lists).to_numpy().astype(np.int64) for lists in replies.columns[1:]]
     order = np.argsort(columns[0])
@@ -235,11 +235,11 @@ def _to_matches(replies: pa.Table, least: int, within: int) -> pa.Table:
     for column in source_blocks, source_places:
         column[local[found]] = column[onward]
 
-    ends = places[least - 1 :]
-    clustered = np.flatnonzero(ends - places[: len(ends)] < within)
-    kept = np.zeros(len(places), dtype=bool)
-    for step in range(least):
-        kept[clustered + step] = True
+    indices, n_dense = np.arange(len(places)), np.zeros(len(places), dtype=np.int64)
+    for count, n_places in sorted(densities.items()):
+        lasts = places[count - 1 :]
+        n_dense[: len(lasts)][lasts - places[: len(lasts)] < n_places] = count
+    kept = np.maximum.accumulate(indices + n_dense) > indices
     places, source_blocks, source_places = places[kept], source_blocks[kept], source_places[kept]
 
     opens = opens_run(source_blocks, source_places - places, places - np.arange(len(places)))
