@@ -5,13 +5,15 @@ products. A pair may be in several crowds, and counts only in that of its first
 
 Where only the nearest neighbours are wanted, tiles are taken in waves of growing size. Listeners
 carry the score of their last-placed neighbour so far into each wave, and only pairs that beat it
-become rows. So a listener's rows grow with the logarithm of the crowd, and not with its size.
+become rows. So a listener's rows grow with the logarithm of the crowd, and not with its size. The
+lowest ids are met first. They win ties, so whoever finds enough perfect matches there is finished.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,12 +25,15 @@ from pyspark.sql import functions as F
 from earshot.functions.batches import row_blocks, ship_with_tasks
 from earshot.functions.scores import RANKING_SCALE, ranking_key
 from earshot.operators.overlap import Buckets, Groups
-from earshot.operators.ranking import top_n
-from earshot.operators.skew import keep_matching
-from earshot.runtime import materialize
+from earshot.operators.ranking import first_n, top_n
+from earshot.operators.skew import attach, keep_matching
+from earshot.runtime import in_parallel, materialize
 
 _WAVE_GROWTH = 4
 
+# Everyone first meets this many of the lowest ids for each neighbour that is wanted.
+_HEADS_PER_NEIGHBOR = 4
+
 # A track that under this share of a tile's pairs have in common is added up pair by pair.
 _SPARSE_SHARE = 0.005
 
@@ -45,75 +50,123 @@ class _Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class Crowds:
-    """The ``members`` of the crowded buckets, each in a ``block`` and with their whole history.
+    """The ``members`` of the crowded buckets, and the whole ``histories`` of those listeners.
 
-    The largest crowd has ``n_blocks``.
+    Members who have the same first hits count as pairs in the bucket of those. In any other bucket
+    they need not meet each other, and each of the largest such party there ``is_guest``.
     """
 
     buckets: Buckets
     members: DataFrame
-    n_blocks: int
+    histories: DataFrame
 
     @classmethod
     def of(cls, buckets: Buckets) -> Crowds | None:
-        """The crowds among some buckets, if there are any. Those who ask get the first blocks."""
+        """The crowds among some buckets, if there are any."""
         if buckets.largest <= buckets.crowd_size:
             return None
-        matrix = buckets.hits.matrix
-        track, side = matrix.columns.key, matrix.sizing.lane_rows
-        members = buckets.members.where(f"n_members > {buckets.crowd_size}").selectExpr(
-            *("user", "asks", "bucket", "depth", "last"),
-            f"ceil(n_asking / {side}) AS n_front",
-            f"ceil((n_members - n_asking) / {side}) AS n_back",
+        hits, (n_groups, depth) = buckets.hits, Groups.of(buckets.min_common)
+        in_group = f"slice(filter(map_keys(ratings), hit -> hit % {n_groups} = g), 1, {depth})"
+        by_group = f"transform(sequence(0, {n_groups - 1}), g -> {in_group})"
+        first_hits = f"get(filter({by_group}, own -> size(own) = {depth}), 0) AS first_hits"
+        members = materialize(
+            buckets.members.where(f"n_members > {buckets.crowd_size}")
+            .join(hits.profiles.selectExpr("user", first_hits), "user")
+            .withColumn("party", F.expr("IF(first_hits[depth - 1] = last, NULL, first_hits)"))
+            .select("user", "asks", "bucket", "depth", "last", "party")
+        )
+        parties = members.dropna(subset="party").groupBy("bucket", "party").count()
+        largest = parties.groupBy("bucket").agg(F.expr("max(struct(count, party)).party AS guests"))
+        marked = attach(members, largest, "bucket", "left").selectExpr(
+            *members.columns[:-1], "(party = guests) IS TRUE AS is_guest"
         )
-        block = "IF(asks, pmod(xxhash64(user), n_front), n_front + pmod(xxhash64(user), n_back))"
-        members = materialize(members.withColumn("block", F.expr(block)))
 
+        matrix, track = hits.matrix, hits.matrix.columns.key
         cells = matrix.cells.withColumnRenamed(matrix.rows.key, "user")
         cell = f"xxhash64({track}) track, coalesce(hit, -1) hit, double({matrix.value}) rating"
         histories = (
             keep_matching(cells, members.select("user"))
-            .join(buckets.hits.numbers, track, "left")
+            .join(hits.numbers, track, "left")
             .groupBy("user")
             .agg(F.expr(f"collect_list(struct({cell})) AS cells"))
             .selectExpr("user", "cells.track", "cells.hit", "cells.rating")
         )
-        (n_blocks,) = members.selectExpr("max(n_front + n_back)").first()
-        return cls(buckets, materialize(members.join(histories, "user")), n_blocks)
+        steps = (partial(materialize, rows) for rows in (marked, histories))
+        return cls(buckets, *in_parallel(cells.sparkSession, *steps))
 
     def pairs(self, lower_first: bool) -> DataFrame:
         """Every qualifying partner ``user_b`` of each asking ``user_a``, or only higher ones."""
-        return self._compare(self.members, range(self.n_blocks), None, lower_first)
+        dealt, n_blocks = self._deal(_with_least_front(self.members))
+        return self._compare(dealt, range(n_blocks), None, lower_first)
 
     def improve(self, best: DataFrame, k: int) -> DataFrame:
         """Merge the crowds' pairs into ``best``, the ranked ``k`` nearest found outside them."""
+        members = self.members
+        if self.buckets.largest > 2 * self._side:
+            best, members = self._meet_lowest_ids(best, k)
+        dealt, n_blocks = self._deal(_with_least_front(members))
         distances = range(1)
-        while distances.start < self.n_blocks:
-            best = materialize(best)
-            both = best.drop("rank").unionByName(self.challengers(best, k, distances))
-            merged = both.repartition("user_a").dropDuplicates(["user_a", "user_b"])
-            best = top_n(merged, "user_a", k, score="similarity", tie="user_b")
+        while distances.start < n_blocks:
+            best = self._merge(best, k, dealt, distances)
             distances = range(distances.stop, _WAVE_GROWTH * distances.stop)
         return best
 
-    def challengers(self, best: DataFrame, k: int, distances: range) -> DataFrame:
+    def challengers(self, best: DataFrame, k: int, dealt: DataFrame, distances: range) -> DataFrame:
         """From blocks that lie so far apart, the pairs that could enter a listener's ``best``."""
-        floors = best.where(f"rank = {k}").select("user_a", ranking_key("similarity"), "user_b")
-        members = self.members.join(floors.toDF("user", "floor", "floor_id"), "user", "left")
-        filled = members.withColumn("floor_id", F.coalesce("floor_id", "user"))
-        return self._compare(filled.fillna(-math.inf, "floor"), distances, k, False)
+        return self._compare(_with_floors(dealt, best, k), distances, k, False)
+
+    @property
+    def _side(self) -> int:
+        return self.buckets.hits.matrix.sizing.lane_rows
+
+    def _meet_lowest_ids(self, best: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+        """The lists after that, and the other members. Those who can gain no more stop asking."""
+        heads = first_n(self.members, "bucket", _HEADS_PER_NEIGHBOR * k, "user")
+        limits = materialize(heads.groupBy("bucket").agg(F.max("user").alias("last_head")))
+        members = self.members.join(limits, "bucket")
+        dealt, n_blocks = self._deal(members.withColumn("in_front", F.expr("user <= last_head")))
+        best = materialize(self._merge(best, k, dealt, range(n_blocks)))
+
+        may_gain = F.expr(f"asks AND (floor < {RANKING_SCALE} OR floor_id > last_head)")
+        rest = _with_floors(members.where("user > last_head"), best, k).withColumn("asks", may_gain)
+        return best, materialize(rest.select(*self.members.columns))
+
+    def _merge(self, best: DataFrame, k: int, dealt: DataFrame, distances: range) -> DataFrame:
+        best = materialize(best)
+        both = best.drop("rank").unionByName(self.challengers(best, k, dealt, distances))
+        merged = both.repartition("user_a").dropDuplicates(["user_a", "user_b"])
+        return top_n(merged, "user_a", k, score="similarity", tie="user_b")
+
+    def _deal(self, members: DataFrame) -> tuple[DataFrame, int]:
+        """Give each member a ``block``, and tell how many the largest crowd has.
+
+        Those ``in_front`` fill the first blocks and meet everyone. The others meet only them.
+        """
+        sizes = members.groupBy("bucket").agg(
+            F.expr(f"ceil(count_if(in_front) / {self._side}) AS n_front"),
+            F.expr(f"ceil(count_if(NOT in_front) / {self._side}) AS n_back"),
+            F.expr("every(is_guest) AS only_guests"),
+        )
+        sizes = materialize(sizes.where("n_front > 0 AND NOT only_guests"))
+        (n_blocks,) = sizes.selectExpr("coalesce(max(n_front + n_back), 0)").first()
+        block = "IF(in_front, 0, n_front) + pmod(xxhash64(user), IF(in_front, n_front, n_back))"
+        dealt = members.join(sizes, "bucket").selectExpr(
+            "user", "asks", "bucket", "depth", "last", "n_front", "n_back", f"{block} AS block"
+        )
+        return dealt, n_blocks
 
     def _compare(
-        self, members: DataFrame, distances: range, k: int | None, lower_first: bool
+        self, dealt: DataFrame, distances: range, k: int | None, lower_first: bool
     ) -> DataFrame:
-        buckets, reach = self.buckets, distances[-1]
+        buckets, reach = self.buckets, distances.stop - 1
         rule = _Rule(buckets.min_common, *Groups.of(buckets.min_common), k, lower_first)
-        highest = f"least(block + {reach}, n_front + IF(asks, n_back, 0) - 1)"
+        highest = f"least(block + {reach}, n_front + IF(block < n_front, n_back, 0) - 1)"
         others = f"sequence(greatest(0, block - {reach}), {highest})"
         tile = ["bucket", "low_block", "high_block"]
-        user = members.schema["user"].dataType.simpleString()
+        user = dealt.schema["user"].dataType.simpleString()
         return (
-            members.where(f"block - {reach} <= {highest}")
+            dealt.where(f"block - {reach} <= {highest}")
+            .join(self.histories, "user")
             .withColumn("other", F.expr(f"explode({others})"))
             .where(f"abs(other - block) >= {distances.start}")
             .selectExpr("*", "least(block, other) low_block", "greatest(block, other) high_block")
@@ -126,6 +179,20 @@ class Crowds:
         )
 
 
+def _with_least_front(members: DataFrame) -> DataFrame:
+    """A wanted pair has someone who asks and someone who is no guest. The fewer go in front."""
+    fewer = members.groupBy("bucket").agg(F.expr("count_if(asks) < count_if(NOT is_guest) askers"))
+    in_front = F.expr("IF(askers, asks, NOT is_guest)")
+    return materialize(attach(members, fewer, "bucket").withColumn("in_front", in_front))
+
+
+def _with_floors(members: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the score and id of each listener's last-placed neighbour, once they have ``k``."""
+    floors = best.where(f"rank = {k}").select("user_a", ranking_key("similarity"), "user_b")
+    joined = members.join(floors.toDF("user", "floor", "floor_id"), "user", "left")
+    return joined.withColumn("floor_id", F.coalesce("floor_id", "user")).fillna(-math.inf, "floor")
+
+
 class _Cells(NamedTuple):
     """The ratings of a block's listeners, ordered by track."""
 
@@ -206,7 +273,7 @@ def _compare_tile(tile: pa.Table, rule: _Rule) -> pa.Table:
     views = [(left, right, wanted, similarity, n_common)]
     if tile["low_block"][0] == tile["high_block"][0]:
         np.fill_diagonal(wanted, False)
-    elif right["asks"][0].as_py():
+    else:
         views.append((right, left, wanted.T, similarity.T, n_common.T))
     for own, others, allowed, scores, counts in views:
         chosen = _chosen(own, others, allowed, scores, rule)
@@ -219,8 +286,9 @@ def _chosen(
 ) -> np.ndarray:
     """Which of the allowed pairs the rule wants. Both blocks are in order of their ids."""
     ids, places = others["user"].to_numpy(), np.arange(len(others))
+    allowed = allowed & own["asks"].to_numpy()[:, None]
     if rule.lower_first:
-        allowed = allowed & (places >= np.searchsorted(ids, own["user"].to_numpy())[:, None])
+        allowed &= places >= np.searchsorted(ids, own["user"].to_numpy())[:, None]
     if rule.k is None:
         return allowed
     # One number orders the partners: their score first, and then the lower id.

@@ -181,7 +181,18 @@ def test_a_crowd_makes_rows_only_for_pairs_that_beat_the_last_placed(spark):
         found = rows(top_neighbors(as_matrix(spark, ratings, rated, lane_rows=190), k=5))
     assert_allclose(found, all_nearest(ratings, rated, 5))
     # Without the scores to beat, each of a listener's sixteen tiles would give five rows.
-    assert len(waves) == 3 and sum(wave.count() for wave in waves) < 3000 * 16 * 5 / 1.8
+    assert len(waves) == 4 and sum(wave.count() for wave in waves) < 3000 * 16 * 5 / 1.8
+
+
+def test_listeners_with_enough_perfect_matches_are_compared_no_further(spark):
+    cells = spark.range(20_000 * 13).selectExpr(
+        "id DIV 13 AS user_id", "IF(id % 13 = 12, id, id % 13) AS track_id", "3 AS rating"
+    )
+    with results_of(Crowds, "challengers", keep=materialize) as waves:
+        found = top_neighbors(SparseMatrix.of(cells), k=5)
+    assert [wave.count() for wave in waves] == [pytest.approx(100_000, rel=0.02)]
+    is_right = "neighbor_id = rank - int(rank <= user_id) AND n_common = 12"
+    assert rows(found.selectExpr("count(*)", f"count_if({is_right})")) == [(100_000, 100_000)]
 
 
 @pytest.fixture(scope="module")
