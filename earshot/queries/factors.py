@@ -5,12 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import als, factors
-from earshot.operators.ratings import apply_updates, attach_names, is_usable, track_names
+from earshot.operators.ratings import (
+    apply_updates,
+    attach_names,
+    for_users,
+    is_usable,
+    track_names,
+)
 from earshot.operators.search import RECALL, closest_directions
 from earshot.plans import answering, recommend, release, training
 from earshot.queries import inputs
 from earshot.runtime import materialize, new_folder
 from earshot.sources.datasets import read_table
+from earshot.sources.models import load_model, save_model
 
 UNTIL_CONVERGED = als.AlsSettings(iterations=30, tolerance=1e-4)
 
@@ -109,6 +116,16 @@ def als_recommend_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_names(best.selectExpr("user_id", "track_id", "score", "int(seen) AS seen"), names)
 
 
+def als_recommend_requested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the saved model with a search index, and from it answer just those who asked."""
+    path = new_folder(spark, "indexed-model")
+    save_model(inputs.saved_model(spark, data_dir).indexed(), path, settings={})
+    model, _ = load_model(spark, path)
+    askers = read_table(spark, data_dir, "rec_requests")
+    ratings = materialize(for_users(inputs.ratings(spark, data_dir), askers))
+    return factors.als_recommend(model, ratings, askers).select("user_id", "track_id", "score")
+
+
 def als_explain_best_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three tracks of each listener's history that do most for their best track's score."""
     tracks = inputs.saved_model(spark, data_dir).tracks

@@ -47,3 +47,10 @@ NAMED_BEST_TRACKS = query(
     "names AS (SELECT track_id, arg_min(song, row_id) AS song FROM usable GROUP BY ALL)",
     "SELECT user_id, track_id, song, score, seen FROM best_tracks LEFT JOIN names USING (track_id)",
 )
+
+REQUESTED_BEST_TRACKS = query(
+    CELLS,
+    VECTORS,
+    BEST_TRACKS,
+    "SELECT user_id, track_id, score FROM best_tracks SEMI JOIN rec_requests USING (user_id)",
+)

@@ -67,6 +67,7 @@ DEFINITIONS = {
     factors.als_predict: factors_sql.MODEL_PREDICTIONS,
     factors.reconstruction_rmse: factors_sql.RECONSTRUCTION_ERROR,
     factors.als_recommend_saved_model: factors_sql.NAMED_BEST_TRACKS,
+    factors.als_recommend_requested: factors_sql.REQUESTED_BEST_TRACKS,
     evaluation.holdout_rmse: evaluation_sql.HOLDOUT_ERROR,
     evaluation.knn_sweep: evaluation_sql.ERROR_BY_NEIGHBORS,
     evaluation.knn_support_sweep: evaluation_sql.ERROR_BY_SUPPORT,
