@@ -44,7 +44,7 @@ def popular_fallback(
 
 
 def chart(ratings: DataFrame) -> DataFrame:
-    """Every rated track with its ``n_users`` and its ``place``, from 0 for the most widely rated."""
+    """Every rated track with its ``n_users`` and its ``place``, from 0 for the most rated."""
     keyed = audiences(ratings).withColumn("fewer", -F.col("n_users"))
     placed = number_rows(keyed, ["fewer", "track_id"], "place", store=materialize)
     return materialize(placed.drop("fewer"))

@@ -48,7 +48,7 @@ class Shortlist(NamedTuple):
 
 @dataclass(frozen=True)
 class TrackIndex:
-    """All that a search needs of a catalogue: a ``shortlist``, and the ``others`` if there are any."""
+    """All that a search needs of a catalogue: a ``shortlist``, and any ``others``."""
 
     shortlist: Shortlist
     others: VectorIndex | None

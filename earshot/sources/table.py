@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType, TimestampNTZType
 
 from earshot.operators.skew import keep_matching

@@ -5,7 +5,6 @@ from unittest import mock
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
-from pyspark.sql import functions as F
 
 from earshot.operators import voting
 from earshot.operators.evaluation import blend_weights, holdout_rmse, knn_sweep

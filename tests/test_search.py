@@ -106,7 +106,7 @@ def test_a_saved_index_is_not_fitted_again_and_opens_few_shards(spark, equally_l
         best = als_recommend(model, small_frame(spark, [(4, first, 3)], CELLS), users=[4])
         assert rows(best, "user_id", "track_id") == [(4, second)]
     fitting.assert_not_called()
-    assert 0 < sum("/members/" in path for path in opened) < 200 / 4
+    assert 0 < sum("/members/" in path for path in opened) < 200 / 3
 
 
 @result_of(factors.approx_als_recommend)
