@@ -13,6 +13,7 @@ from earshot.functions.scores import root_mean_square
 from earshot.functions.vectors import dot
 from earshot.operators.als import AlsSettings, als_fit, als_fit_many
 from earshot.operators.factors import FactorModel, als_predict
+from earshot.operators.hits import has_hits
 from earshot.operators.knn import (
     LIST_LENGTH,
     NEIGHBORS,
@@ -93,7 +94,7 @@ def knn_support_sweep(
     Without hits, pairs are few and are computed once, at the lowest minimum. With hits they may be
     too many to list, so each minimum gets a search of its own.
     """
-    if train.columns.hot.counts is None:
+    if not has_hits(train):
         edges = symmetrize(similar_pairs(train, min(minimums)))
         options = edges.withColumn("minimum", F.explode(F.lit(list(minimums))))
         options = options.where("n_common >= minimum")

@@ -1,4 +1,8 @@
-"""The hits that each listener rated, as a bitmap and as a list. A hit is a hot track."""
+"""The hits that each listener rated, as a bitmap and as a list.
+
+A hit is a track whose audience would cost too much to pair up. Every hot track is one. Smaller
+audiences are cheap only while they are rare, so where they are the rule, they count as well.
+"""
 
 from __future__ import annotations
 
@@ -16,27 +20,52 @@ from earshot.runtime import materialize
 # A bitmap has at most this many words of 64 bits. Where there are more hits, they share bits.
 _MAX_WORDS = 16
 
+# If the average rating meets more listeners than this, every track with more of them is a hit.
+_BUSY_AUDIENCE = 512
+
+
+def has_hits(matrix: SparseMatrix) -> bool:
+    """Whether any track is a hit."""
+    return matrix.columns.hot.counts is not None or _is_busy(matrix)
+
+
+def _is_busy(matrix: SparseMatrix) -> bool:
+    return matrix.columns.overlap > _BUSY_AUDIENCE * matrix.n_cells
+
+
+def _audiences(matrix: SparseMatrix) -> DataFrame:
+    """Each hit with its ``n_rows``."""
+    if not _is_busy(matrix):
+        return matrix.columns.hot.counts
+    sizes = matrix.cells.groupBy(matrix.columns.key).agg(F.count("*").alias("n_rows"))
+    return materialize(sizes.where(f"n_rows > {_BUSY_AUDIENCE}"))
+
 
 @dataclass(frozen=True)
 class Hits:
-    """``numbers`` gives each hot track its number ``hit``, from 0 for the least heard.
+    """``numbers`` gives each of the ``count`` hits its number ``hit``, from 0 for the least heard.
 
     ``profiles`` has a row for each ``user`` with any hit: their ``n_hits``, a ``bitmap`` of them,
     the ``n_folded`` that fell on a bit already set, and their ``ratings`` by hit in order. Someone
     whose history is too long for one row ``is_giant``, and their ratings are left out.
+
+    The hits hold ``n_cells`` of the matrix, and so much of its columns' ``overlap``.
     """
 
     matrix: SparseMatrix
     numbers: DataFrame
     profiles: DataFrame
+    count: int
     n_words: int
     n_cells: int
+    overlap: float
 
     @classmethod
     def of(cls, matrix: SparseMatrix) -> Hits:
-        """Describe the listeners of a matrix that has hot columns."""
-        user, track, audiences = matrix.rows.key, matrix.columns.key, matrix.columns.hot.counts
-        n_hits, n_cells = audiences.selectExpr("count(*)", "sum(n_rows)").first()
+        """Describe the listeners of a matrix that `has_hits`."""
+        user, track, audiences = matrix.rows.key, matrix.columns.key, _audiences(matrix)
+        met = f"sum(double(n_rows) * least(n_rows, {matrix.sizing.lane_rows}))"
+        n_hits, n_cells, overlap = audiences.selectExpr("count(*)", "sum(n_rows)", met).first()
         numbers = number_rows(audiences, ["n_rows", track], "hit", store=materialize).drop("n_rows")
         if matrix.sizing.can_broadcast(n_hits, matrix.cell_bytes):
             numbers = F.broadcast(numbers)
@@ -59,7 +88,12 @@ class Hits:
         )
         n_bits = " + ".join(f"bit_count(bitmap[{word}])" for word in range(n_words))
         profiles = materialize(profiles.withColumn("n_folded", F.expr(f"n_hits - ({n_bits})")))
-        return cls(matrix, numbers, profiles, n_words, n_cells)
+        return cls(matrix, numbers, profiles, n_hits, n_words, n_cells, overlap)
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether every hit has a bit of its own."""
+        return self.count <= 64 * self.n_words
 
     def among(self, cells: DataFrame, how: str = "left_semi") -> DataFrame:
         """The cells that are on hits, or with ``left_anti`` those that are not."""

@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.hits import has_hits
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.plays import (
     bin_ratings,
@@ -62,7 +63,7 @@ def top_neighbors(
     ``only`` limits whose neighbours are wanted; they are still drawn from everyone.
     """
     # A class of equal histories is no larger than the audiences of its tracks.
-    twins = None if matrix.columns.hot.counts is None else Twins.of(matrix, min_common)
+    twins = Twins.of(matrix, min_common) if has_hits(matrix) else None
     if twins is None:
         return _as_neighbors(matrix, nearest_pairs(matrix, k, min_common, only))
     best = nearest_pairs(twins.distinct, k, min_common, twins.leaders_of(only))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.hits import Hits
@@ -101,9 +101,11 @@ class Buckets:
         return _CROWD_SHARE * self.hits.matrix.sizing.lane_rows
 
     def pairs(self) -> DataFrame:
-        """Outside crowds, the pairs whose bitmaps allow enough common hits, some repeatedly.
+        """Outside crowds, the pairs whose bitmaps allow enough common hits.
 
         ``user_a`` asks. If ``user_b`` does too, ``both_ask`` is true and ``user_a`` is the lower.
+        Close listeners meet in many buckets. Exact bitmaps show which is that of their first common
+        hits, so a pair comes at most once for each group. Otherwise it comes from all of them.
         """
         hits, width = self.hits, self.hits.n_words
         bitmaps = hits.as_side("a", "bitmap", "n_folded").withColumnRenamed("user_a", "user")
@@ -113,9 +115,9 @@ class Buckets:
         most_shared = hits.most_shared(
             lambda side, word: f"words[{width} * {side} + {word}]", lambda side: f"n_folded[{side}]"
         )
-        return (
+        passed = (
             members.repartition(tasks, "bucket")
-            .groupBy("bucket")
+            .groupBy("bucket", "depth", "last")
             .agg(
                 F.expr(f"{in_order}.user AS users"),
                 F.expr(f"{in_order}.n_folded_a AS n_folded"),
@@ -125,8 +127,26 @@ class Buckets:
             .withColumn("a", F.expr("explode(sequence(0, least(n_asking, size(users) - 1) - 1))"))
             .withColumn("b", F.expr("explode(sequence(a + 1, size(users) - 1))"))
             .where(f"{most_shared} >= {self.min_common}")
-            .selectExpr("users[a] AS user_a", "users[b] AS user_b", "b < n_asking AS both_ask")
+            .selectExpr(
+                *("users[a] user_a", "users[b] user_b", "b < n_asking both_ask", "depth", "last"),
+                *(f"slice(words, {width} * {side} + 1, {width}) AS bitmap_{side}" for side in "ab"),
+            )
         )
+        if hits.is_exact:
+            # As a plain condition, this would be merged into the loop above and keep it uncompiled.
+            n_so_far = F.explode(F.array(self._n_shared_so_far()))
+            passed = passed.withColumn("n_so_far", n_so_far).where("n_so_far = depth")
+        return passed.select("user_a", "user_b", "both_ask")
+
+    def _n_shared_so_far(self) -> Column:
+        """How many hits two exact bitmaps share in a bucket's group, up to the bucket's last."""
+        n_groups = Groups.of(self.min_common).count
+        from_top = sum(1 << bit for bit in range(63, -1, -n_groups)) - (1 << 64)
+        above = f"int(greatest(64 * word + 63 - last, pmod(64 * word + 63 - last, {n_groups})))"
+        mask = f"IF({above} > 63, 0L, shiftrightunsigned({from_top}L, {above}))"
+        n_bits = f"bit_count(bitmap_a[word] & bitmap_b[word] & {mask})"
+        words = f"sequence(0, {self.hits.n_words - 1})"
+        return F.expr(f"aggregate({words}, 0, (n, word) -> n + {n_bits})")
 
 
 class _Level(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from earshot.functions.scores import cosine
 from earshot.operators.candidates import count_steps, nearby_pairs
 from earshot.operators.crowds import Crowds
-from earshot.operators.hits import Hits
+from earshot.operators.hits import Hits, has_hits
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.overlap import Buckets
 from earshot.operators.ranking import top_n
@@ -112,12 +112,12 @@ def _compare(
         matrix = _without_short_histories(matrix, min_common)
     own = matrix.cells if only is None else keep_matching(matrix.cells, only.select(user))
     n_steps, lower_first = matrix.columns.overlap, only is None
-    if matrix.columns.hot.counts is None:
+    if not has_hits(matrix):
         return _qualifying(_walk(matrix, own, n_steps, lower_first), min_common), None
 
     hits = Hits.of(matrix)
     niche = replace(matrix, cells=hits.among(matrix.cells, "left_anti"))
-    sums = _walk(niche, hits.among(own, "left_anti"), n_steps, lower_first)
+    sums = _walk(niche, hits.among(own, "left_anti"), n_steps - hits.overlap, lower_first)
     by_hits, crowds = _sharing_hits(hits, min_common, only)
     for pairs in by_hits:
         sums = sums.unionByName(pairs.withColumns(dict.fromkeys(_TERMS, F.lit(0))))
@@ -148,9 +148,13 @@ def _met_by_giants(
 
     Any pair that does meets on its rarest common hit, which is never among the ``min_common - 1``
     most heard of either (Chaudhuri, Ganti and Kaushik, 2006). Only giants walk those too.
+
+    Where hits share bits, a giant's bitmap is full and rules nobody out. Then only half as many are
+    set aside, and a pair must meet on the rest of its minimum (Wang, Li and Feng, 2012).
     """
     matrix, user = hits.matrix, hits.matrix.rows.key
-    last = f"IF(is_giant, NULL, element_at(map_keys(ratings), -{min_common})) AS last"
+    n_aside = min_common - 1 if hits.is_exact else (min_common - 1) // 2
+    last = f"IF(is_giant, NULL, element_at(map_keys(ratings), -{n_aside + 1})) AS last"
 
     def cells_of(listeners: DataFrame) -> DataFrame:
         numbered = matrix.cells.join(hits.numbers, matrix.columns.key)
@@ -159,7 +163,8 @@ def _met_by_giants(
 
     def meet(some: DataFrame, others: DataFrame) -> DataFrame:
         own, audiences = cells_of(some), replace(matrix, cells=cells_of(others))
-        return _walk(audiences, own, count_steps(own, audiences), lower_first=False).select(*PAIR)
+        met = _walk(audiences, own, count_steps(own, audiences), lower_first=False)
+        return met.where(f"n_common >= {min_common - n_aside}").select(*PAIR)
 
     giants = eligible.where("is_giant")
     if askers is None:

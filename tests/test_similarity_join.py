@@ -12,10 +12,16 @@ from earshot.operators import hits, knn, overlap, similarity
 from earshot.operators.candidates import count_steps, nearby_pairs
 from earshot.operators.crowds import Crowds
 from earshot.operators.hits import Hits
-from earshot.operators.knn import approx_neighbors, top_neighbors
+from earshot.operators.knn import approx_neighbors, knn_predict, knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.overlap import Buckets, Groups
-from earshot.operators.similarity import likely_pairs, similar_pairs, touched_pairs
+from earshot.operators.similarity import (
+    co_ratings,
+    likely_pairs,
+    similar_pairs,
+    symmetrize,
+    touched_pairs,
+)
 from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
 from tests.support import dense
@@ -152,6 +158,77 @@ def test_nearest_neighbours_of_all_kinds_of_listener_are_exact(spark, all_kinds,
     assert_allclose(rows(found), expected)
 
 
+def test_lists_and_predictions_of_all_kinds_of_listener_are_exact(spark, all_kinds):
+    matrix, ratings, rated = all_kinds
+    neighbors, weights = materialize(top_neighbors(matrix, k=7)), np.zeros((900, 900))
+    for a, _, b, score, _ in all_nearest(ratings, rated, 7):
+        weights[a, b] = score
+    has_votes = weights @ rated > 0
+    total = np.where(has_votes, weights @ rated, 1)
+
+    scores = np.where(has_votes & ~rated, weights @ ratings / total, -np.inf)
+    lists = [
+        (a, rank, track, scores[a, track])
+        for a, best in enumerate(dense.best_columns(scores, 5))
+        for rank, track in enumerate(best, 1)
+        if scores[a, track] > -np.inf
+    ]
+    found = knn_recommend(matrix, neighbors, exclude_seen=True)
+    assert_allclose(rows(found, "user_id", "rank", "track_id", "score"), lists)
+
+    means = ratings.sum(axis=1, keepdims=True) / rated.sum(axis=1, keepdims=True)
+    predictions = means + weights @ ((ratings - means) * rated) / total
+    asked = spark.range(900 * 40).selectExpr("id DIV 40 AS user_id", "id % 40 * 10 AS track_id")
+    found = rows(knn_predict(matrix, neighbors, asked), "user_id", "track_id", "prediction")
+    assert_allclose(np.array(found)[:, 2], predictions[:, ::10].ravel(), atol=1e-9)
+
+
+@pytest.fixture(scope="module")
+def busy(spark):
+    """No audience fills a lane, yet all are large. Thirty listeners also share forty tracks."""
+    rated = some_of_the_hits(8000, 25, 300)
+    rated[:30, 3:283:7] = True
+    ratings = rated * np.random.default_rng(2).integers(1, 6, rated.shape)
+    return as_matrix(spark, ratings, rated), ratings, sharing_ten(rated)
+
+
+def test_audiences_that_are_large_as_a_rule_are_not_walked(busy):
+    matrix, _, true = busy
+    assert matrix.columns.hot.counts is None
+    with results_of(Buckets, "of") as made:
+        found = rows(symmetrize(similar_pairs(matrix)), "user_id", "neighbor_id")
+    assert found == sorted(true + [(b, a) for a, b in true])
+    assert made[0].n_rows < count_steps(matrix.cells, matrix) / 50
+
+
+def test_close_listeners_come_once_for_each_group_however_many_buckets_they_share(busy):
+    matrix, _, true = busy
+    repeats = rows(Buckets.of(Hits.of(matrix), 10).pairs().groupBy("user_a", "user_b").count())
+    assert [(a, b) for a, b, _ in repeats] == true
+    assert max(n for _, _, n in repeats) == Groups.of(10).count
+
+
+def test_co_ratings_on_hits_are_listed_for_the_qualifying_pairs_only(busy):
+    matrix, ratings, true = busy
+    assert rows(co_ratings(matrix)) == [
+        (a, b, track, ratings[a, track], ratings[b, track])
+        for a, b in true
+        for track in np.flatnonzero(ratings[a] * ratings[b])
+    ]
+
+
+def test_giants_with_full_bitmaps_pass_on_few_of_those_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(hits, "_MAX_WORDS", 1)
+    rated = some_of_the_hits(3000, 20, 400)
+    rated[:4] = some_of_the_hits(4, 90, 400)
+    matrix = as_matrix(spark, rated.astype(int), rated, lane_rows=80)
+    with results_of(similarity, "_met_by_giants", keep=materialize) as passed:
+        found = rows(similar_pairs(matrix, only=listeners(spark, range(4))), "user_a", "user_b")
+    common = rated[:4].astype(int) @ rated.T
+    assert found == [(a, b) for a, b in np.argwhere(common >= 10) if a != b]
+    assert passed[0].count() < np.count_nonzero(common) / 5
+
+
 def test_listeners_with_dozens_of_hits_cost_a_fraction_of_a_walk(spark):
     rated = some_of_the_hits(40_000, 25, 300)
     matrix = as_matrix(spark, rated.astype(int), rated)
