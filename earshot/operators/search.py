@@ -25,7 +25,7 @@ from earshot.functions.batches import (
 from earshot.functions.scores import RANKING_SCALE, ranking_key
 from earshot.operators.ranking import first_n, top_n
 from earshot.operators.ratings import CELL
-from earshot.operators.skew import Sizing
+from earshot.operators.skew import Sizing, local_table
 from earshot.operators.vector_index import Cells, VectorIndex
 from earshot.runtime import checkpoint, in_parallel, materialize
 
@@ -193,7 +193,7 @@ def _route_again(routed: DataFrame, last_placed: DataFrame, cells: Cells) -> Dat
 
 def _listed(spark: SparkSession, shortlist: Shortlist) -> DataFrame:
     places = pa.table({"track_id": shortlist.ids, "place": np.arange(len(shortlist.ids))})
-    return F.broadcast(spark.createDataFrame(places))
+    return local_table(spark, places)
 
 
 def _shortlist(tracks: DataFrame, length: int, size: int) -> Shortlist:

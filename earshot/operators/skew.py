@@ -6,11 +6,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MIN_TASK_ROWS = 20_000
 _MAX_TASKS = 200_000
+_ROW_OVERHEAD_BYTES = 24
 
 # At most this many keys are split into lanes, so their list can always be broadcast.
 _MAX_SPLIT_KEYS = 1_000_000
@@ -100,6 +102,13 @@ class HotKeys:
         return joined.select(*rows.columns, lane.alias(*self.lane))
 
 
+def local_table(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A table of numbers from the driver, marked for broadcast if it is small enough."""
+    rows = spark.createDataFrame(table)
+    fits = Sizing.of(spark).can_broadcast(len(table), 8 * table.num_columns + _ROW_OVERHEAD_BYTES)
+    return F.broadcast(rows) if fits else rows
+
+
 def attach(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how="inner") -> DataFrame:
     """Join an aggregate back to rows whose keys may be skewed.
 

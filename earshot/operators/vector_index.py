@@ -35,7 +35,7 @@ from earshot.functions.batches import (
 )
 from earshot.functions.scores import RANKING_SCALE
 from earshot.operators.ranking import top_n
-from earshot.operators.skew import HotKeys, Sizing
+from earshot.operators.skew import HotKeys, Sizing, local_table
 from earshot.runtime import checkpoint
 from earshot.sources.partitions import LookupTable
 
@@ -160,10 +160,9 @@ class VectorIndex:
         cell, size, *extents = to_arrays(summary, length)
         offset = np.cumsum(size) - size
         shards = offset // shard_rows, (offset + size - 1) // shard_rows
-        layout = tracks.sparkSession.createDataFrame(
-            pa.table({"cell": cell, "size": size, "offset": offset, "place": np.arange(len(cell))})
-        )
-        members = placed.join(F.broadcast(layout), "cell").selectExpr(
+        layout = {"cell": cell, "size": size, "offset": offset, "place": np.arange(len(cell))}
+        members = placed.join(local_table(tracks.sparkSession, pa.table(layout)), "cell")
+        members = members.selectExpr(
             "track_id",
             "features",
             "place",
