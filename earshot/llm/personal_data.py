@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import map_rows, store, text_function, text_of
+from earshot.llm.frames import broadcast_if_small, map_rows, store, text_function, text_of
 from earshot.llm.tagger import Tagger, to_symbols, train
 from earshot.llm.words import code_points
 from earshot.operators.ranking import first_n
@@ -117,8 +117,7 @@ def fit_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSettings())
     rows = labelled.select(text_of().alias("text"), "spans")
     windows = map_rows(rows, _examples, f"about string, text string, spans {_SPANS}").distinct()
     with scratch_scope(labelled.sparkSession):
-        at_random = F.xxhash64("text", "spans")
-        sample = store(first_n(windows, "about", settings.max_examples, at_random))
+        sample = store(_drawn(store(windows), settings.max_examples))
         if sample.select(F.explode("spans.kind")).distinct().count() > _MAX_KINDS:
             raise ValueError(f"A tagger tells at most {_MAX_KINDS} kinds apart.")
         drawn = sorted(sample.select("text", "spans").collect())
@@ -137,6 +136,13 @@ def fit_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSettings())
     return Tagger(tuple(kinds), weights)
 
 
+def _drawn(windows: DataFrame, n: int) -> DataFrame:
+    """``n`` random windows ``about`` each thing. They are thinned first, so that few must meet."""
+    luck, sizes = F.xxhash64("text", "spans"), store(windows.groupBy("about").count())
+    likely = (luck / 2.0**64 + 0.5) * F.col("count") <= 2 * n + 50
+    return first_n(windows.join(broadcast_if_small(sizes), "about").where(likely), "about", n, luck)
+
+
 def _spans(texts: pa.Array, tagger: Tagger | None) -> list[list[_Span]]:
     found = [[] for _ in texts]
     for row in pc.indices_nonzero(pc.match_substring_regex(texts, "[0-9@]")).to_pylist():
