@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,18 @@ _WINDOWS_AT_ONCE = 1280
 _BATCH = 96
 
 
+class _Step(NamedTuple):
+    """One step's values by direction, unit and window, from what it ``read`` to its ``state``."""
+
+    read: np.ndarray
+    before: np.ndarray
+    keep: np.ndarray
+    show: np.ndarray
+    new: np.ndarray
+    shown: np.ndarray
+    state: np.ndarray
+
+
 class Weights(NamedTuple):
     """All that is learned. ``gates`` has a matrix for each direction, with the bias last."""
 
@@ -45,14 +58,25 @@ class Weights(NamedTuple):
         parts = [random.normal(0, 0.3, shape) for shape in shapes] + [np.zeros((n_tags, n_tags))]
         return cls(*(part.astype(np.float32) for part in parts))
 
-    def emissions(self, symbols: np.ndarray) -> np.ndarray:
-        """Scores by place, tag and window, for ``symbols`` by place and window."""
-        return self.output @ self._states(symbols)
+    def emissions(self, symbols: np.ndarray, margin: int = 0) -> np.ndarray:
+        """Scores by place, tag and window, for ``symbols`` by place and window.
+
+        The ``margin`` at either end is only context and gets none. States are turned into scores as
+        they come, so the network's own arrays stay small enough for the processor's cache.
+        """
+        output, n_places = np.stack(np.hsplit(self.output, 2)), len(symbols) - 2 * margin
+        scores = np.zeros((n_places, len(self.output), symbols.shape[1]), output.dtype)
+        for place, step in enumerate(islice(self._steps(symbols), margin, margin + n_places)):
+            forward, backward = output @ step.state
+            scores[place] += forward
+            scores[~place] += backward
+        return scores
 
     def loss_and_gradients(self, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
         """The negative log-likelihood of some windows' tags, and its gradient through time."""
-        width, trace = len(self.embedding), []
-        states = self._states(symbols, trace)
+        width, steps = len(self.embedding), list(self._steps(symbols))
+        states = np.array([step.state for step in steps])
+        states = np.concatenate([states[:, 0], states[::-1, 1]], axis=1)
         emissions = (self.output @ states).transpose(0, 2, 1)
         loss, by_emission, by_transition = crf.loss_and_gradients(emissions, self.transitions, tags)
         by_emission = by_emission.astype(states.dtype).transpose(0, 2, 1)
@@ -61,7 +85,7 @@ class Weights(NamedTuple):
         by_states = np.stack([by_states[:, :width], by_states[::-1, width:]], axis=1)
 
         by_gates, by_inputs, by_state, by_cell = np.zeros_like(self.gates), [], 0, 0
-        for direct, (read, before, keep, show, new, shown) in zip(by_states[::-1], trace[::-1]):
+        for direct, (read, before, keep, show, new, shown, _) in zip(by_states[::-1], steps[::-1]):
             by_state = by_state + direct
             by_cell = by_cell + by_state * show * (1 - shown**2)
             by_sums = np.concatenate(
@@ -82,29 +106,28 @@ class Weights(NamedTuple):
         by_embedding = [np.bincount(symbols.ravel(), axis.ravel(), _N_SYMBOLS) for axis in by_axis]
         return loss, Weights(np.array(by_embedding), by_gates, by_output, by_transition)
 
-    def _states(self, symbols: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """Run both directions at once. Each step's intermediate values go to ``trace``."""
-        (length, n_windows), width, dtype = symbols.shape, len(self.embedding), self.gates.dtype
-        inputs = self.embedding.take(symbols, axis=1)
-        states = np.empty((length, 2 * width, n_windows), dtype)
-        read = np.zeros((2, 2 * width + 1, n_windows), dtype)
-        read[:, -1] = 1
-        state, cell = read[:, width:-1], np.zeros((2, width, n_windows), dtype)
-        for place in range(length):
-            read[0, :width], read[1, :width] = inputs[:, place], inputs[:, ~place]
+    def _steps(self, symbols: np.ndarray) -> Iterator[_Step]:
+        """Run both directions at once, one from the first place and one from the last."""
+        width, symbols = len(self.embedding), np.ascontiguousarray(symbols)
+        state = cell = np.zeros((2, width, symbols.shape[1]), self.gates.dtype)
+        for both in zip(symbols, symbols[::-1]):
+            read = np.empty((2, 2 * width + 1, symbols.shape[1]), state.dtype)
+            for inputs, own in zip(read[:, :width], both):
+                self.embedding.take(own, axis=1, out=inputs, mode="wrap")
+            read[:, width:-1], read[:, -1] = state, 1
             sums = self.gates @ read
             np.tanh(sums, out=sums)
             # The logistic function of the two gates is a scaled hyperbolic tangent.
-            sums[:, : 2 * width] += 1
-            sums[:, : 2 * width] *= 0.5
+            for gates in sums[:, : 2 * width]:
+                gates += 1
+                gates *= 0.5
             keep, show, new = sums[:, :width], sums[:, width : 2 * width], sums[:, 2 * width :]
-            before, cell = cell, (cell - new) * keep + new
+            before, cell = cell, cell - new
+            cell *= keep
+            cell += new
             shown = np.tanh(cell)
-            if trace is not None:
-                trace.append((read.copy(), before, keep, show, new, shown))
-            np.multiply(shown, show, out=state)
-            states[place, :width], states[~place, width:] = state
-        return states
+            state = shown * show
+            yield _Step(read, before, keep, show, new, shown, state)
 
 
 def to_symbols(codes: np.ndarray) -> np.ndarray:
@@ -181,7 +204,7 @@ class Tagger:
         starts = windows.starts[wanted]
         views = np.lib.stride_tricks.sliding_window_view(windows.symbols, STRIDE + 2 * MARGIN)
         for some in np.array_split(starts, -(-len(starts) // _WINDOWS_AT_ONCE)):
-            yield self.weights.emissions(views[some].T)[MARGIN:-MARGIN]
+            yield self.weights.emissions(views[some].T, MARGIN)
 
 
 class _Windows(NamedTuple):

@@ -83,6 +83,25 @@ def test_the_loss_sums_over_all_paths():
     assert loss == pytest.approx(total - score((0, 2, 2, 1)))
 
 
+def test_emissions_are_those_of_a_plain_bidirectional_lstm():
+    random = np.random.default_rng(4)
+    weights, symbols = Weights.random(3, 4, random), random.integers(288, size=(20, 5))
+
+    def states(gates, window):
+        state = cell = np.zeros(4)
+        for symbol in window:
+            keep, show, new = np.split(gates @ [*weights.embedding[:, symbol], *state, 1], 3)
+            keep, show = 1 / (1 + np.exp(-2 * keep)), 1 / (1 + np.exp(-2 * show))
+            cell = keep * cell + (1 - keep) * np.tanh(new)
+            state = show * np.tanh(cell)
+            yield state
+
+    for window, found in zip(symbols.T, weights.emissions(symbols, margin=3).T):
+        forward, backward = map(list, map(states, weights.gates, [window, window[::-1]]))
+        expected = weights.output @ np.hstack([forward, backward[::-1]]).T
+        assert found == pytest.approx(expected[:, 3:-3], abs=1e-5)
+
+
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(2)
     weights = Weights(*(part.astype(float) for part in Weights.random(3, 4, random)))
