@@ -11,14 +11,18 @@ reseated at once on different machines.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 
+from earshot.llm.stirling import log_gamma, log_stirling, log_stirling_at
+
 # The strengths among which a level of restaurants chooses, all equally likely beforehand.
 STRENGTHS = np.logspace(-1, 9, 81)
 
-_EXACT_CUSTOMERS = 128
+# With up to this many customers, weighing every number of tables is quicker than rejection.
+_FEW_CUSTOMERS = 128
+
+# Stirling numbers are tabulated for up to this many customers, and integrated for more.
+_TABULATED = 512
 
 
 def estimate_discount(n_once: float, n_twice: float) -> float:
@@ -26,18 +30,6 @@ def estimate_discount(n_once: float, n_twice: float) -> float:
     return min(0.95, max(0.05, (n_once + 1) / (n_once + 2 * n_twice + 2)))
 
 
-def log_stirling(n_customers: int, discount: float) -> np.ndarray:
-    """The table of ``log S(c, t)`` for up to ``n_customers``."""
-    table = np.full((n_customers + 1, n_customers + 1), -np.inf)
-    table[0, 0] = 0
-    for seated in range(n_customers):
-        open_tables = np.arange(1, seated + 1)
-        joins = table[seated, open_tables] + np.log(seated - discount * open_tables)
-        table[seated + 1, 1:] = table[seated, :-1]
-        table[seated + 1, open_tables] = np.logaddexp(table[seated + 1, open_tables], joins)
-    return table
-
-
 def draw_table_rates(
     n_tables: np.ndarray | float, discount: float, strength: float, random: np.random.Generator
 ) -> np.ndarray:
@@ -51,43 +43,99 @@ def draw_tables(
     """A number of tables ``t`` for each dish, with probability in proportion to ``S(c, t) rate^t``.
 
     A dish's rate is its restaurant's table rate times its probability in the parent. Draws are
-    exact for up to 128 customers. Beyond that they have the mean and variance of the saddle point.
+    exact for any number of customers.
     """
     tables = np.minimum(customers, 1)
-    stirling = log_stirling(min(_EXACT_CUSTOMERS, int(customers.max(initial=0))), discount)
+    stirling = log_stirling(min(_TABULATED, int(customers.max(initial=0))), discount)
     pending = np.flatnonzero(customers > 1)
-    for count in range(2, len(stirling)):
+    for count in range(2, min(_FEW_CUSTOMERS + 1, len(stirling))):
         has_count = customers[pending] == count
         dishes, pending = pending[has_count], pending[~has_count]
         options = np.arange(1, count + 1)
         log_weights = stirling[count, options] + np.outer(np.log(rates[dishes]), options)
         weights = np.exp(log_weights - log_weights.max(axis=1, keepdims=True)).cumsum(axis=1)
         tables[dishes] = 1 + (weights < random.random((len(dishes), 1)) * weights[:, -1:]).sum(1)
-    tables[pending] += _draw_more_tables(customers[pending] - 1, rates[pending], discount, random)
+    if len(pending):
+        crowded = customers[pending], rates[pending]
+        tables[pending] = _draw_by_rejection(*crowded, discount, stirling, random)
     return tables
 
 
-def _draw_more_tables(
-    customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
+def _draw_by_rejection(
+    customers: np.ndarray,
+    rates: np.ndarray,
+    discount: float,
+    stirling: np.ndarray,
+    random: np.random.Generator,
 ) -> np.ndarray:
-    """The tables that many customers open beside the first one's.
+    """Propose from four geometric pieces that lie above the weights, and accept or try again.
+
+    The log weights are concave in the number of tables (Kurtz, "A note on concavity properties of
+    triangular arrays of numbers", 1972), so beyond its ends a chord lies above them. Two chords
+    that meet near the mean therefore bound them everywhere: each its own tail and the other's span.
+    """
+
+    def log_weight(dishes: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        weights, counts = tables * np.log(rates[dishes]), customers[dishes]
+        listed = counts < len(stirling)
+        weights[listed] += stirling[counts[listed], tables[listed]]
+        if not listed.all():
+            weights[~listed] += log_stirling_at(counts[~listed], tables[~listed], discount)
+        return weights
+
+    (mean, spread), everyone = _rough_moments(customers, rates, discount), np.arange(len(rates))
+    middle = np.clip(np.rint(mean).astype(np.int64), 2, customers - 1)
+    top = log_weight(everyone, middle)
+
+    def chord(outward: int) -> tuple[np.ndarray, np.ndarray]:
+        """The far end and the slope of a chord that is long enough to fall."""
+        reach, drop, dishes = spread.astype(np.int64) + 1, np.empty(len(rates)), everyone
+        while len(dishes):
+            end = np.clip(middle + outward * reach, 1, customers)
+            drop[dishes] = top[dishes] - log_weight(dishes, end[dishes])
+            dishes = np.flatnonzero((drop < 0.125) & (1 < end) & (end < customers))
+            reach[dishes] *= 2
+        return end, drop / (middle - end)
+
+    (low, left), (high, right) = chord(-1), chord(1)
+    edges = np.stack([np.ones_like(low), low + 1, middle + 1, high, customers + 1])
+    slopes, lengths = np.stack([left, right, left, right]), np.diff(edges, axis=0)
+    peaks, falls = np.where(slopes > 0, edges[1:] - 1, edges[:-1]), -np.abs(slopes) - 1e-100
+    heights = slopes * (peaks - middle)
+    masses = np.exp(heights - heights.max(axis=0)) * np.expm1(falls * lengths) / np.expm1(falls)
+    shares = masses.cumsum(axis=0)[:-1] / masses.sum(axis=0)
+
+    tables, dishes = np.empty_like(customers), everyone
+    while len(dishes):
+        choice, place, luck = random.random((3, len(dishes)))
+        piece = (shares[:, dishes] <= choice).sum(axis=0), dishes
+        steps = np.log1p(place * np.expm1(falls[piece] * lengths[piece])) // falls[piece]
+        steps = np.minimum(steps.astype(np.int64), lengths[piece] - 1)
+        tables[dishes] = peaks[piece] + np.where(slopes[piece] > 0, -steps, steps)
+        bound = top[dishes] + slopes[piece] * (tables - middle)[dishes]
+        dishes = dishes[luck >= np.exp(log_weight(dishes, tables[dishes]) - bound)]
+    return tables
+
+
+def _rough_moments(
+    customers: np.ndarray, rates: np.ndarray, discount: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """About the mean and the standard deviation of the number of tables.
 
-    The saddle point ``z`` solves ``rate z (1 - z)^(d - 1) = customers``; its logit is bisected.
+    The saddle point ``z`` solves ``rate z (1 - z)^(d - 1) = customers - 1``; its logit is bisected.
     """
-    logit, target = np.zeros(len(customers)), np.log(customers / rates)
+    logit, target = np.zeros(len(customers)), np.log((customers - 1) / rates)
     for step in 256 / 2 ** np.arange(40):
         reached = (1 - discount) * np.logaddexp(0, logit) - np.logaddexp(0, -logit)
         logit += np.where(reached < target, step, -step)
     log_rest = -np.logaddexp(0, logit)
-    mean = np.minimum(customers, -rates / discount * np.expm1(discount * log_rest))
-    mean_less_variance = customers / (discount + (1 - discount) * np.exp(-log_rest))
-    trials = np.clip(np.rint(mean**2 / mean_less_variance), np.ceil(mean), 1e15).astype(np.int64)
-    return np.minimum(customers, random.binomial(trials, mean / trials))
+    n_further = -rates / discount * np.expm1(discount * log_rest)
+    variance = n_further - (customers - 1) / (discount + (1 - discount) * np.exp(-log_rest))
+    return 1 + n_further, np.sqrt(np.maximum(variance, 0))
 
 
 def strength_evidence(customers: np.ndarray, n_tables: np.ndarray, discount: float) -> np.ndarray:
     """The log-likelihood of each of `STRENGTHS`, up to a constant, given some restaurants."""
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
     def log_rising(start: np.ndarray, steps: np.ndarray) -> np.ndarray:
         distinct, repeats = np.unique(steps, return_counts=True)

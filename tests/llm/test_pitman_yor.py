@@ -1,13 +1,16 @@
 """The seating sampler against exact distributions, and the model against what it must satisfy."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pytest
 
 from earshot.llm import packets, routes, seating
 from earshot.llm.pitman_yor import fit_pitman_yor, score_documents
+from earshot.llm.stirling import log_stirling, log_stirling_at
 from tests.llm.support import frame, texts, words_of
 from tests.support.frames import rows
 
@@ -28,14 +31,37 @@ def seating_weights(n_customers, discount):
 
 
 def test_stirling_numbers_add_up_all_seatings():
-    assert np.exp(seating.log_stirling(7, 0.6)[7]) == pytest.approx(seating_weights(7, 0.6))
+    assert np.exp(log_stirling(7, 0.6)[7]) == pytest.approx(seating_weights(7, 0.6))
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.95])
+def test_large_stirling_numbers_obey_the_recurrence(discount):
+    def at(customers, tables):
+        return log_stirling_at(np.full(len(tables), customers), tables, discount)
+
+    expected = log_stirling(2000, discount)[-1, 1:]
+    assert at(2000, np.arange(1, 2001)) == pytest.approx(expected, abs=1e-9)
+
+    c, few = 10**7, np.geomspace(2, 10**7 / 2, 50).astype(int)
+    t = np.append(few, c + 2 - few)
+    opened_or_joined = np.logaddexp(at(c, t - 1), at(c, t) + np.log(c - discount * t))
+    assert at(c + 1, t) == pytest.approx(opened_or_joined, abs=1e-6)
+
+
+def test_any_crowd_of_customers_can_be_seated_at_any_rate():
+    random = np.random.default_rng(2)
+    customers, rates = 10 ** random.uniform([0, -8], [11, 13], size=(2000, 2)).T
+    tables = seating.draw_tables(customers.astype(int), rates, 0.8, random)
+    assert np.all((tables >= 1) & (tables <= customers))
 
 
 @pytest.mark.parametrize("rate", [0.01, 2.0, 80.0, 1e4])
-@pytest.mark.parametrize("customers, discount", [(6, 0.3), (100, 0.8), (129, 0.8), (900, 0.5)])
+@pytest.mark.parametrize(
+    "customers, discount", [(6, 0.3), (100, 0.8), (129, 0.8), (900, 0.5), (1500, 0.95)]
+)
 def test_table_counts_follow_their_distribution(customers, discount, rate):
     options = np.arange(customers + 1)
-    log_weights = seating.log_stirling(customers, discount)[-1] + options * math.log(rate)
+    log_weights = log_stirling(customers, discount)[-1] + options * math.log(rate)
     weights = np.exp(log_weights - log_weights.max())
     mean = np.average(options, weights=weights)
     spread = math.sqrt(np.average((options - mean) ** 2, weights=weights))
@@ -45,6 +71,8 @@ def test_table_counts_follow_their_distribution(customers, discount, rate):
     assert 1 <= drawn.min() and drawn.max() <= customers
     assert drawn.mean() == pytest.approx(mean, rel=0.02)
     assert drawn.std() == pytest.approx(spread, rel=0.15)
+    seen = np.bincount(drawn, minlength=len(options)) / len(drawn)
+    assert seen.cumsum() == pytest.approx(weights.cumsum() / weights.sum(), abs=0.013)
 
 
 def test_gibbs_sweeps_reach_the_posterior_of_a_restaurant():
@@ -88,6 +116,62 @@ def test_held_out_text_is_predicted_almost_as_well_as_is_possible(spark, model):
     assert perplexity < 4 and base > 25
 
 
+class Restaurant:
+    """The textbook process, which keeps every table and moves one customer at a time."""
+
+    def __init__(self, discount, strength, parent, random):
+        self.discount, self.strength, self.parent, self.random = discount, strength, parent, random
+        self.tables, self.n_customers, self.n_tables = defaultdict(list), 0, 0
+
+    def weights(self, dish):
+        inherited = self.parent if isinstance(self.parent, float) else self.parent.probability(dish)
+        new = (self.strength + self.discount * self.n_tables) * inherited
+        return [*(size - self.discount for size in self.tables[dish]), new]
+
+    def probability(self, dish):
+        return sum(self.weights(dish)) / (self.strength + self.n_customers)
+
+    def move(self, dish, change):
+        """Seat a customer if ``change`` is 1, and take a random one away if it is -1."""
+        sizes = self.tables[dish]
+        weights = self.weights(dish) if change > 0 else sizes
+        (at,) = self.random.choices(range(len(weights)), weights)
+        moved = [size + change * (place == at) for place, size in enumerate([*sizes, 0])]
+        self.tables[dish] = [size for size in moved if size]
+        self.n_customers += change
+        if len(self.tables[dish]) != len(sizes):
+            self.n_tables += change
+            if not isinstance(self.parent, float):
+                self.parent.move(dish, change)
+
+
+def plain_scores(training, probes, known, burn_in=20, samples=40):
+    def pairs(text):
+        return list(pairwise([None, *words_of(text), None]))
+
+    random, base = Random(0), 1 / (known.n_words + 1)
+    parent = Restaurant(known.parent_discount, known.parents[0].strength, base, random)
+    after = defaultdict(lambda: Restaurant(known.discount, known.strength, parent, random))
+    totals = [np.zeros(len(pairs(text))) for text in probes]
+    for sweep in range(burn_in + samples):
+        for context, dish in (pair for text in training for pair in pairs(text)):
+            if sweep:
+                after[context].move(dish, -1)
+            after[context].move(dish, 1)
+        for total, text in zip(totals, probes if sweep >= burn_in else ()):
+            total += [after[context].probability(dish) for context, dish in pairs(text)]
+    return [np.log10(total / samples).sum() for total in totals]
+
+
+def test_scores_agree_with_a_sampler_that_moves_one_customer_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(seating, "draw_strength", lambda evidence, random: 2.0)
+    training, probes = markov_texts(60, 3), [*markov_texts(20, 4), "w1 new w9 w3 w3 w20 w7 w0"]
+    fitted = fit_pitman_yor(frame(spark, enumerate(training)))
+    found = rows(score_documents(frame(spark, enumerate(probes)), fitted), "doc_id", "score")
+    expected = plain_scores(training, probes, fitted.parameters)
+    assert [score for _, score in found] == pytest.approx(expected, rel=0.02)
+
+
 def test_all_texts_together_have_probability_one(spark):
     """With one known word, a few texts fix the whole chain of contexts up to a change of basis."""
     corpus = frame(spark, enumerate(["a a a", "a", "", "a a", "a a a a"] * 3))
