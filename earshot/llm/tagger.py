@@ -3,7 +3,8 @@
 The design is that of Lample et al., "Neural Architectures for Named Entity Recognition", 2016,
 made small enough to read every character of a corpus. Its input and forget gates are coupled (Greff
 et al., "LSTM: A Search Space Odyssey", 2017), which keeps a cell's state from drifting on texts
-that are longer than those it was trained on.
+that are longer than those it was trained on. The gates are hard sigmoids, which cost a fraction of
+the logistic function.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ _N_SYMBOLS = 288
 _LATIN = 256
 _PADDING = ord(" ")
 
+# A gate is half open at zero, and follows this slope until it is shut or fully open.
+_GATE_SLOPE = 0.4
+
 _WINDOWS_AT_ONCE = 1280
 _BATCH = 96
 
@@ -90,8 +94,8 @@ class Weights(NamedTuple):
             by_cell = by_cell + by_state * show * (1 - shown**2)
             by_sums = np.concatenate(
                 [
-                    by_cell * (before - new) * 2 * keep * (1 - keep),
-                    by_state * shown * 2 * show * (1 - show),
+                    by_cell * (before - new) * _slope_at(keep),
+                    by_state * shown * _slope_at(show),
                     by_cell * (1 - keep) * (1 - new**2),
                 ],
                 axis=1,
@@ -110,17 +114,18 @@ class Weights(NamedTuple):
         """Run both directions at once, one from the first place and one from the last."""
         width, symbols = len(self.embedding), np.ascontiguousarray(symbols)
         state = cell = np.zeros((2, width, symbols.shape[1]), self.gates.dtype)
+        matrix = self.gates.copy()
+        matrix[:, : 2 * width] *= _GATE_SLOPE
+        matrix[:, : 2 * width, -1] += 0.5
         for both in zip(symbols, symbols[::-1]):
             read = np.empty((2, 2 * width + 1, symbols.shape[1]), state.dtype)
             for inputs, own in zip(read[:, :width], both):
                 self.embedding.take(own, axis=1, out=inputs, mode="wrap")
             read[:, width:-1], read[:, -1] = state, 1
-            sums = self.gates @ read
-            np.tanh(sums, out=sums)
-            # The logistic function of the two gates is a scaled hyperbolic tangent.
-            for gates in sums[:, : 2 * width]:
-                gates += 1
-                gates *= 0.5
+            sums = matrix @ read
+            for gates, offered in zip(sums[:, : 2 * width], sums[:, 2 * width :]):
+                np.clip(gates, 0, 1, out=gates)
+                np.tanh(offered, out=offered)
             keep, show, new = sums[:, :width], sums[:, width : 2 * width], sums[:, 2 * width :]
             before, cell = cell, cell - new
             cell *= keep
@@ -130,6 +135,10 @@ class Weights(NamedTuple):
             yield _Step(read, before, keep, show, new, shown, state)
 
 
+def _slope_at(gate: np.ndarray) -> np.ndarray:
+    return gate.dtype.type(_GATE_SLOPE) * ((gate > 0) & (gate < 1))
+
+
 def to_symbols(codes: np.ndarray) -> np.ndarray:
     """The symbol of each code point."""
     symbols = codes.astype(np.int16)

@@ -91,7 +91,7 @@ def test_emissions_are_those_of_a_plain_bidirectional_lstm():
         state = cell = np.zeros(4)
         for symbol in window:
             keep, show, new = np.split(gates @ [*weights.embedding[:, symbol], *state, 1], 3)
-            keep, show = 1 / (1 + np.exp(-2 * keep)), 1 / (1 + np.exp(-2 * show))
+            keep, show = np.clip([0.5 + 0.4 * keep, 0.5 + 0.4 * show], 0, 1)
             cell = keep * cell + (1 - keep) * np.tanh(new)
             state = show * np.tanh(cell)
             yield state
