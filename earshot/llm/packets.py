@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from earshot.llm.arrays import opens_run
 
@@ -112,17 +113,21 @@ def reduce_shards(
     n_tasks: int,
     reduce: Callable[[int, Iterator[Packet]], Iterable],
     schema: str | None = None,
+    number: str = "shard",
 ) -> DataFrame:
     """Stream each shard's packets through ``reduce``, in order of their senders.
 
-    It yields packets, or batches of ordinary rows if their ``schema`` is given.
+    It yields packets, or batches of ordinary rows if their ``schema`` is given. Tasks take the
+    shards in turn, by a ``number`` in SQL that counts them. Hashing would leave a third of the
+    tasks idle and give others many shards.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator:
         for shard, own in groupby(_from_batches(batches), attrgetter("shard")):
             yield from reduce(shard, own)
 
-    dealt = packets.repartition(n_tasks, "shard").sortWithinPartitions("shard", "sender")
+    task = F.expr(f"int(pmod({number}, {n_tasks}))")
+    dealt = packets.repartitionById(n_tasks, task).sortWithinPartitions("shard", "sender")
     return dealt.mapInArrow(run, schema) if schema else make_packets(dealt, run)
 
 

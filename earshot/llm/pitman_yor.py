@@ -49,6 +49,7 @@ from earshot.runtime import scratch_scope
 
 _END = 0x5851F42D4C957F2D
 _BLOCK_TOKENS = 1_400_000
+_BLOCKS_PER_TASK = 1 << 24
 _SHARD_TEXT_BYTES = 10 << 20
 _MIN_SHARDS = 16
 _SCORED_AT_ONCE = 1 << 16
@@ -154,18 +155,23 @@ def score_documents(documents: DataFrame, model: PitmanYorModel) -> DataFrame:
     """
     route = Route.to(model.parameters.n_shards)
     blocks = store(make_packets(_texts(documents), _blocks))
-    answered, n_blocks = blocks, max(1, blocks.count())
+    task, place = f"shard div {_BLOCKS_PER_TASK}", f"shard % {_BLOCKS_PER_TASK}"
+    counts = blocks.selectExpr("greatest(1, count(*))", f"greatest(1, count_if({place} = 0))")
+    answered, (n_blocks, n_makers) = blocks, counts.first()
+    in_part = f"shard div {_LOOKUP_PARTS * route.span} * {route.span} + shard % {route.span}"
     for part in range(_LOOKUP_PARTS):
         own = range(part, route.n_ranges, _LOOKUP_PARTS)
         asked = map_packets(blocks, partial(_ask, n_ranges=route.n_ranges, only=own))
         questions, hand_back = route.ask(asked, n_blocks)
         shards = model.shards.where(f"shard div {route.span} % {_LOOKUP_PARTS} = {part}")
-        answers = reduce_shards(shards.union(questions), route.n_shards, _answer)
+        n_shards = len(own) * route.span
+        answers = reduce_shards(shards.union(questions), n_shards, _answer, number=in_part)
         answered = answered.union(store(hand_back(answers)))
 
     schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
     score = partial(_score_block, model=model.parameters)
-    scores = reduce_shards(answered, n_blocks, score, schema)
+    number = f"{task} * {n_blocks} div {n_makers} + {place}"
+    scores = reduce_shards(answered, n_blocks, score, schema, number)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
 
@@ -175,7 +181,7 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Packet]:
     """A task's documents in blocks, each with its distinct ``words`` and ``tokens`` among them."""
-    held, n_tokens, number = [], 0, TaskContext.get().partitionId() << 24
+    held, n_tokens, number = [], 0, TaskContext.get().partitionId() * _BLOCKS_PER_TASK
     for batch in small_batches(batches):
         words = Words.between_spaces(batch["text"]).hashes()
         ids = batch["doc_id"]

@@ -5,7 +5,15 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from earshot.llm.frames import store
-from earshot.llm.packets import Packet, add_totals, make_packets, map_packets, scatter, shard_of
+from earshot.llm.packets import (
+    Packet,
+    add_totals,
+    make_packets,
+    map_packets,
+    reduce_shards,
+    scatter,
+    shard_of,
+)
 from earshot.llm.routes import Route
 from tests.support.frames import rows
 
@@ -20,6 +28,15 @@ def test_every_shard_lies_in_one_range(wanted):
     assert np.array_equal(ranges, shard_of(KEYS, route.n_ranges))
 
 
+def test_every_task_takes_as_many_shards(spark):
+    def send(batches):
+        return (Packet("words", n, {}) for batch in batches for n in batch["id"].to_pylist())
+
+    reduced = reduce_shards(make_packets(spark.range(60), send), 20, lambda _, packets: packets)
+    by_task = reduced.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert rows(by_task) == [(task, 3) for task in range(20)]
+
+
 def test_keys_that_everyone_sends_reach_a_shard_once_for_each_group(spark):
     route, keys = Route(n_ranges=10, span=10), KEYS
 
