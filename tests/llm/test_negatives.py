@@ -58,5 +58,7 @@ def test_odd_rows(spark):
     overflowing, repeated = [(16, [1e15, 1e15], 1)], [usable[2], (2, [0.85], 2)]
     table = frame(spark, usable + unusable + overflowing + repeated, VECTORS)
     found = rows(hard_negatives(table, F.expr("vec_id IN (0, 4, 10, 11)")))
-    assert found == all_triples(usable, [0, 4]) and len(found) == 16
+    # The huge row overflows only against the first anchor. Against the empty one it scores 0.
+    assert found == all_triples(usable, [0]) + all_triples(usable + overflowing, [4])
+    assert len(found) == 20
     assert hard_negatives(table.limit(0), F.lit(True)).isEmpty()
