@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from earshot.llm import warc
 from earshot.llm.frames import broadcast_if_small, store, while_storing
-from earshot.operators.skew import attach, keep_matching
+from earshot.operators.skew import HotKeys, Sizing, attach, keep_matching
 from earshot.runtime import scratch_scope
 from earshot.sources import filesystem
 from earshot.sources.versions import add_version, version_folders
@@ -84,15 +84,17 @@ class Archive:
         """Each ``record`` of every crawl exactly as it was written, and its full ``payload``.
 
         A revisit written by `write_pages` has no payload in its record, and gets its original's.
+        A payload is verified once, before it meets its records. If it has very many, they are dealt
+        into lanes, so that no task rebuilds them all.
         """
         if (heads := self._heads()) is None:
             raise FileNotFoundError(f"No crawl has been archived at {self.path}")
-        payloads = self._payloads().drop("checksum")
-        verified = (
-            f"IF({_ADDRESS} = address, payload,"
-            " raise_error('The payload ' || hex(address) || ' is missing or altered.'))"
-        )
-        joined = heads.join(payloads, "address", "left").withColumn("payload", F.expr(verified))
+        intact = self._payloads().where(f"{_ADDRESS} = address").drop("checksum")
+        hot = _much_copied(heads)
+        placed = heads.selectExpr("*", "struct(_metadata.file_name, _metadata.row_index) AS place")
+        lost = "raise_error('The payload ' || hex(address) || ' is missing or altered.')"
+        joined = hot.salt(placed, by="place").join(hot.replicate(intact), hot.columns, "left")
+        joined = joined.withColumn("payload", F.expr(f"coalesce(payload, {lost})"))
         record = F.concat(
             "head", F.expr("IF(has_payload, payload, X'')"), F.lit(warc.BLANK_LINE.encode())
         )
@@ -128,6 +130,14 @@ class Archive:
         return broadcast_if_small(store(known), 96)
 
 
+def _much_copied(heads: DataFrame) -> HotKeys:
+    """The addresses that have more records than a lane holds."""
+    lane_rows = Sizing.of(heads.sparkSession).lane_rows
+    counts = heads.groupBy("address").agg(F.count("*").alias("n_rows"))
+    hot = store(counts.where(f"n_rows > {lane_rows}"))
+    return HotKeys("address", lane_rows, heads.count(), None if hot.isEmpty() else hot)
+
+
 def _responses(heads: DataFrame) -> DataFrame:
     """What a revisit needs to know of each archived response that it can refer to."""
 

@@ -8,6 +8,7 @@ import pytest
 
 from earshot.llm.archive import Archive
 from earshot.llm.warc import read_warc_files, write_warc_files
+from earshot.session import session_settings
 from earshot.sources.versions import publish, read_published
 from tests.llm.support import frame
 from tests.support.failures import stop_at
@@ -102,6 +103,17 @@ def test_a_later_crawl_revisits_the_first_and_survives_a_stop(spark, either_plan
     assert by_url["c"]["WARC-Date"] == "2024-06-01T00:00:00Z" != by_url["a"]["WARC-Date"]
 
 
+def test_the_records_of_a_much_copied_payload_are_rebuilt_by_many_tasks(spark, at_scale, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    pages = [(n, "u", "same" if n % 3 else f"page {n}") for n in range(3000)]
+    archive.write_pages(frame(spark, pages, PAGES))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        read = rows(archive.read().selectExpr("string(payload) html", "spark_partition_id() task"))
+    assert [html for html, _ in read] == sorted(html for _, _, html in pages)
+    tasks = [task for html, task in read if html == "same"]
+    assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
+
+
 @pytest.mark.parametrize("damage", ["X'00' AS payload, address", "payload, X'00' AS address"])
 def test_an_altered_or_missing_payload_is_noticed(spark, tmp_path, damage):
     Archive(spark, f"{tmp_path}/good").write_pages(frame(spark, [(1, "u", "text")], PAGES))
