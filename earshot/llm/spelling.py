@@ -12,6 +12,7 @@ any length. Every row counts, also one whose id is null or repeated. Other colum
 
 from __future__ import annotations
 
+import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,6 +29,9 @@ from earshot.llm.words import code_points
 from earshot.operators.skew import attach
 
 _LETTER = r"[A-Za-zÀ-ÿ]"
+_RUN = re.compile(f"{_LETTER}+")
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+_UPPER = str.maketrans(string.ascii_lowercase, string.ascii_uppercase)
 
 _GRAM = 2
 _PIVOTS = 2
@@ -103,6 +107,49 @@ def spelling_variants(occurrences: DataFrame, rule: VariantRule = VariantRule())
     )
 
 
+@stores_result
+def unify_spelling(documents: DataFrame, variants: DataFrame) -> DataFrame:
+    """The documents with each word of their ``text`` replaced by its ``root`` in ``variants``.
+
+    A word in capitals, or with a capital first, passes that on to its root as far as A-Z go. Texts
+    without a variant, null and empty ones among them, stay as they are, and so do all other columns
+    and repeated rows. Each text is sent only the roots that it needs, so there may be any number.
+    """
+    changes = store(variants.where("word != root").select("word", "root"))
+    (shortest,) = changes.selectExpr("coalesce(min(length(word)), 1)").first()
+    changes = broadcast_if_small(changes, F.expr("64 + octet_length(word || root)"))
+    digest = F.unhex(F.sha2(text_of(), 256))
+    used = word_occurrences(documents.select(digest.alias("doc_id"), "text"), shortest)
+    needed = store(
+        used.join(changes, "word")
+        .groupBy(F.col("doc_id").alias("digest"))
+        .agg(F.expr("map_from_entries(collect_set(struct(word, root))) AS roots"))
+    )
+    needed = broadcast_if_small(needed, F.expr("96 + 32 * size(roots) + 2 * len(string(roots))"))
+
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array, roots: pa.Array) -> pa.Array:
+        return pa.array(map(_with_roots, texts.to_pylist(), roots.to_pylist()), pa.string())
+
+    rewritten = rewrite(F.when(needed["roots"].isNotNull(), text_of()), needed["roots"])
+    joined = documents.join(needed, digest == needed["digest"], "left")
+    unified = joined.withColumn("text", F.coalesce(rewritten, "text"))
+    return unified.drop(needed["digest"], needed["roots"])
+
+
+def _with_roots(text: str | None, pairs: list[tuple[str, str]] | None) -> str | None:
+    roots = dict(pairs or ())
+
+    def spelled(run: re.Match) -> str:
+        word = run[0]
+        if (root := roots.get(word.translate(_LOWER))) is None:
+            return word
+        n_capitals = len(root) if word.isupper() else int(word[0].isupper())
+        return root[:n_capitals].translate(_UPPER) + root[n_capitals:]
+
+    return text and _RUN.sub(spelled, text)
+
+
 @stores_result
 def near_words(words: DataFrame) -> DataFrame:
     """The pairs ``a < b`` that differ by one inserted, deleted or replaced code point.

@@ -11,6 +11,7 @@ from earshot.llm.spelling import (
     lightest_disjoint,
     near_words,
     spelling_variants,
+    unify_spelling,
     word_occurrences,
 )
 from tests.llm.support import frame
@@ -84,3 +85,28 @@ def test_odd_rows(spark):
         (long, 2, 1), (f"{long}c", 2, 1), ("ÉlÉphant", 2, 0), ("éléphant", 2, 0),
     ]
     assert spelling_variants(word_occurrences(documents.limit(0))).isEmpty()
+
+
+def test_variants_give_way_to_their_roots_and_all_else_stays(spark, either_plan):
+    groups = [("listner", "listener"), ("listener", "listener"), ("écouteus", "écouteurs")]
+    variants = frame(spark, groups, "word string, root string")
+    long = "la " * 100_000
+    cases = [
+        (None, "Listner, LISTNER; listners 😀listner9", "Listener, LISTENER; listners 😀listener9"),
+        *[(1, "des  écouteus\n", "des  écouteurs\n")] * 2,
+        (1, "a LiStEnEr", "a LiStEnEr"),
+        (2, None, None),
+        (3, "", ""),
+        (4, f"{long}listner", f"{long}listener"),
+    ]
+    documents = frame(spark, cases, "doc_id long, text string, roots string")
+    unified = unify_spelling(documents, variants)
+    assert unified.columns == documents.columns
+    assert rows(unified, "doc_id", "text") == rows(documents, "doc_id", "roots")
+
+
+def test_unifying_without_documents_or_variants_changes_nothing(spark):
+    documents = frame(spark, [(1, "a listner")])
+    variants = frame(spark, [("listner", "listener")], "word string, root string")
+    assert unify_spelling(documents.limit(0), variants).isEmpty()
+    assert rows(unify_spelling(documents, variants.limit(0))) == rows(documents)
