@@ -25,7 +25,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from earshot.llm.frames import broadcast_if_small, map_rows, store, text_function, text_of
+from earshot.llm.frames import (
+    broadcast_if_small,
+    map_rows,
+    store,
+    stores_result,
+    text_function,
+    text_of,
+)
 from earshot.llm.tagger import Tagger, to_symbols, train
 from earshot.llm.words import code_points
 from earshot.operators.ranking import first_n
@@ -136,6 +143,34 @@ def fit_tagger(labelled: DataFrame, settings: TaggerSettings = TaggerSettings())
     return Tagger(tuple(kinds), weights)
 
 
+@stores_result
+def span_accuracy(labelled: DataFrame, tagger: Tagger | None = None) -> DataFrame:
+    """How well `personal_data` finds the ``spans`` of held-out rows, for each ``kind``.
+
+    Of ``n_labelled`` and ``n_found`` spans, ``n_right`` agree in kind and both ends. That gives the
+    ``precision`` and ``recall``, which are null without a span to divide by. A label that a row
+    repeats counts once, and those that `fit_tagger` ignores do not count.
+    """
+    found = personal_data("text", tagger).alias("found")
+    rows = store(labelled.select(F.length(text_of()).alias("n_chars"), "spans", found))
+
+    def names(spans: str) -> str:
+        is_valid = "s.kind IS NOT NULL AND 0 <= s.start AND s.start < s.end AND s.end <= n_chars"
+        name = "concat_ws(':', s.start, s.end, s.kind)"
+        return f"array_distinct(transform(filter({spans}, s -> {is_valid}), s -> {name})) {spans}"
+
+    sets = {"n_labelled": "spans", "n_found": "found", "n_right": "array_intersect(spans, found)"}
+    return (
+        rows.selectExpr(names("spans"), names("found"))
+        .selectExpr(f"posexplode(array({', '.join(sets.values())})) AS (number, names)")
+        .selectExpr("number", "explode(names) AS name")
+        .groupBy(F.expr("split(name, ':', 3)[2]").alias("kind"))
+        .agg(*(F.expr(f"count_if(number = {n}) AS {name}") for n, name in enumerate(sets)))
+        .withColumn("precision", F.try_divide("n_right", "n_found"))
+        .withColumn("recall", F.try_divide("n_right", "n_labelled"))
+    )
+
+
 def _drawn(windows: DataFrame, n: int) -> DataFrame:
     """``n`` random windows ``about`` each thing. They are thinned first, so that few must meet."""
     luck, sizes = F.xxhash64("text", "spans"), store(windows.groupBy("about").count())

@@ -13,7 +13,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot.llm import crf
-from earshot.llm.personal_data import _spans, fit_tagger, mask_personal_data, personal_data
+from earshot.llm.personal_data import (
+    _spans,
+    fit_tagger,
+    mask_personal_data,
+    personal_data,
+    span_accuracy,
+)
 from earshot.llm.saved_models import load_tagger, save_tagger
 from earshot.llm.tagger import STRIDE, Weights
 from earshot.llm.words import code_points
@@ -153,6 +159,23 @@ def test_the_tagger_adds_what_the_patterns_miss_also_after_being_saved(spark, ta
     }
 
 
+def test_accuracy_shows_what_the_tagger_adds_for_each_kind(spark, tagger):
+    records = [
+        ("tell it to rosa.17[at]mail.example.org at noon", [("email", 11, 38)]),
+        *[("a@b.c", [("email", 0, 5)] * 2)] * 2,
+        ("1.2.3.4", None),
+        ("rosa", [("name:first", 0, 4), ("name:first", 2, 9), (None, 0, 1), None]),
+        (None, [("email", 0, 1)]),
+        ("", []),
+    ]
+    schema = "text string, spans array<struct<kind string, start int, end int>>"
+    labelled = frame(spark, records, schema)
+    others = [("ip", 0, 1, 0, 0.0, None), ("name:first", 1, 0, 0, None, 0.0)]
+    assert rows(span_accuracy(labelled)) == [("email", 3, 2, 2, 1.0, 2 / 3), *others]
+    assert rows(span_accuracy(labelled, tagger)) == [("email", 3, 3, 3, 1.0, 1.0), *others]
+    assert span_accuracy(labelled.limit(0), tagger).isEmpty()
+
+
 def test_odd_rows(spark, tagger):
     long = "a" * 200_000 + " " + "7" * 100_000 + " 😀 "
     records = [(None, "a@b.c"), (1, None), (2, ""), *[(3, "+1 000 000 000 008.")] * 2]
