@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from earshot.functions.batches import row_blocks, ship_with_tasks
 from earshot.functions.scores import RANKING_SCALE, ranking_key
-from earshot.operators.overlap import Buckets, Groups
+from earshot.operators.overlap import OTHER_GROUP, Buckets, Groups
 from earshot.operators.ranking import first_n, top_n
 from earshot.operators.skew import attach, keep_matching
 from earshot.runtime import in_parallel, materialize
@@ -37,6 +37,8 @@ _HEADS_PER_NEIGHBOR = 4
 # A track that under this share of a tile's pairs have in common is added up pair by pair.
 _SPARSE_SHARE = 0.005
 
+_MEMBER = "user", "asks", "bucket", "depth", "last", "anchor"
+
 
 class _Rule(NamedTuple):
     """Which of a tile's pairs are wanted: each listener's best ``k``, or all if that is None."""
@@ -69,11 +71,12 @@ class Crowds:
         in_group = f"slice(filter(map_keys(ratings), hit -> hit % {n_groups} = g), 1, {depth})"
         by_group = f"transform(sequence(0, {n_groups - 1}), g -> {in_group})"
         first_hits = f"get(filter({by_group}, own -> size(own) = {depth}), 0) AS first_hits"
+        is_home = f"first_hits[least(depth, {depth}) - 1] = anchor"
         members = materialize(
             buckets.members.where(f"n_members > {buckets.crowd_size}")
             .join(hits.profiles.selectExpr("user", first_hits), "user")
-            .withColumn("party", F.expr("IF(first_hits[depth - 1] = last, NULL, first_hits)"))
-            .select("user", "asks", "bucket", "depth", "last", "party")
+            .withColumn("party", F.expr(f"IF({is_home}, NULL, first_hits)"))
+            .select(*_MEMBER, "party")
         )
         parties = members.dropna(subset="party").groupBy("bucket", "party").count()
         largest = parties.groupBy("bucket").agg(F.expr("max(struct(count, party)).party AS guests"))
@@ -150,10 +153,8 @@ class Crowds:
         sizes = materialize(sizes.where("n_front > 0 AND NOT only_guests"))
         (n_blocks,) = sizes.selectExpr("coalesce(max(n_front + n_back), 0)").first()
         block = "IF(in_front, 0, n_front) + pmod(xxhash64(user), IF(in_front, n_front, n_back))"
-        dealt = members.join(sizes, "bucket").selectExpr(
-            "user", "asks", "bucket", "depth", "last", "n_front", "n_back", f"{block} AS block"
-        )
-        return dealt, n_blocks
+        sized = members.join(sizes, "bucket")
+        return sized.selectExpr(*_MEMBER, "n_front", "n_back", f"{block} AS block"), n_blocks
 
     def _compare(
         self, dealt: DataFrame, distances: range, k: int | None, lower_first: bool
@@ -254,9 +255,10 @@ def _compare_tile(tile: pa.Table, rule: _Rule) -> pa.Table:
     def n_shared(counted: np.ndarray) -> np.ndarray:
         return _sum_over_common(a, b, counted, np.ones(len(b.row), dtype=np.float32), shape)
 
-    last = tile["last"][0].as_py()
-    own_group, group = last % rule.n_groups, np.where(a.hit < 0, -1, a.hit % rule.n_groups)
-    wanted = n_shared((group == own_group) & (a.hit <= last)) == tile["depth"][0].as_py()
+    depth, last, anchor = (tile[name][0].as_py() for name in ("depth", "last", "anchor"))
+    own_group, group = anchor % rule.n_groups, np.where(a.hit < 0, -1, a.hit % rule.n_groups)
+    place = np.where(group == own_group, a.hit, a.hit + OTHER_GROUP)
+    wanted = n_shared((a.hit >= 0) & (place <= last)) == depth
     for number in range(own_group + 1):
         if wanted.any():
             wanted &= (n_shared(group == number) >= rule.group_depth) == (number == own_group)
@@ -265,6 +267,9 @@ def _compare_tile(tile: pa.Table, rule: _Rule) -> pa.Table:
 
     n_common = n_shared(np.ones(len(a.row), dtype=bool))
     wanted &= n_common >= rule.min_common
+    if not wanted.any():
+        return found[0]
+
     lengths = np.sqrt(_sum_over_common(a, b, a.rating**2, np.ones(len(b.row)), shape))
     lengths *= np.sqrt(_sum_over_common(a, b, np.ones(len(a.row)), b.rating**2, shape))
     similarity = _sum_over_common(a, b, a.rating, b.rating, shape)

@@ -3,7 +3,8 @@
 The hits are dealt into a few groups. Two listeners who share ten hits share four within one of
 three groups, so it is enough to compare those who do. Listeners first go into a *bucket* for each
 hit that could be the first of those four. Where it saves work, a bucket is split by the hit that
-could be the second, and so on. Buckets therefore stay small as audiences grow.
+could be the second, and so on. From the fifth to the tenth, the hits of the other groups serve as
+well, in order after the group's own. Buckets therefore stay small as audiences grow.
 
 Within a bucket, each pair's bitmaps are compared once by counting bits, and only the pairs that
 pass become rows. A bucket that stays large is a crowd of much the same taste; see `Crowds`.
@@ -27,9 +28,15 @@ _DEPTH = 4
 # Putting a listener into a bucket costs about as much as this many comparisons.
 _ROW_COST = 16
 
+# Beyond a group's own hits, fewer comparisons than this cost less than the jobs of another split.
+_LEAST_WORK = 300_000
+
 # A bucket is a crowd if it fills more than this share of a lane.
 _CROWD_SHARE = 0.25
 
+# Added to the number of a hit from another group, which puts it after all of a bucket's own.
+OTHER_GROUP = 1 << 40
+
 
 class Groups(NamedTuple):
     """Hit ``h`` is in group ``h % count``. A pair with enough hits shares ``depth`` in one."""
@@ -43,6 +50,12 @@ class Groups(NamedTuple):
         count = max(1, (min_common - 1) // (_DEPTH - 1))
         return cls(count, (min_common - 1) // count + 1)
 
+    def n_choices(self, depth: int) -> str:
+        """SQL for how many of a member's ``onward`` hits could follow ``depth`` common ones."""
+        if depth >= self.depth:
+            return "n_spare + 1"
+        return f"least(n_spare, size(onward) - {self.depth - depth}) + 1"
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -50,6 +63,8 @@ class Buckets:
 
     A row of ``members`` has a ``user``, whether that user ``asks`` for partners, and a ``bucket``.
     All ``n_members`` of a bucket share ``depth`` hits, up to its ``last``, and ``n_asking`` ask.
+    The ``anchor`` is the last of those hits that had to be in the bucket's group. A member has
+    ``skipped`` their other hits up to the last, and must share ``n_missing`` of those ``onward``.
 
     ``n_rows`` rows were made to arrive at this. Comparing all who share a bucket takes
     ``n_comparisons``, and the fullest bucket has ``largest`` members.
@@ -73,80 +88,90 @@ class Buckets:
             askers = only.selectExpr("user", "true AS asks").distinct()
             listeners = listeners.join(askers, "user", "left").fillna(False, "asks")
         by_group = listeners.selectExpr("*", f"explode(sequence(0L, {groups.count - 1})) AS bucket")
-        onward = F.expr(f"filter(map_keys(ratings), hit -> hit % {groups.count} = bucket)")
+        unsplit = by_group.selectExpr(
+            *("user", "asks", "bucket", "xxhash64(map_keys(ratings)) AS taste"),
+            f"int(n_hits - {min_common}) AS n_spare",
+            "CAST(array() AS array<long>) AS skipped",
+            f"filter(map_keys(ratings), hit -> hit % {groups.count} = bucket) AS onward",
+        )
         tasks = hits.matrix.sizing.tasks
-        level = _Level.below(by_group.withColumn("onward", onward), 0, groups, tasks(hits.n_cells))
+        level = _Level.below(unsplit, 0, groups, tasks(hits.n_cells))
 
         settled, n_rows = [], level.members.count()
-        while level.depth < groups.depth:
-            tempting = level.sizes.where(f"{_ROW_COST} * n_onward < n_comparisons")
-            (n_onward,) = tempting.agg(F.sum("n_onward")).first()
-            if not n_onward:
+        while level.depth < min_common:
+            tempting = level.worth_trying()
+            n_onward, work = tempting.agg(F.sum("n_onward"), F.sum("n_comparisons")).first()
+            if not n_onward or (level.depth >= groups.depth and work < _LEAST_WORK):
                 break
             parents = level.members.join(tempting, "bucket", "left_semi")
+            if level.depth == groups.depth:
+                parents = _with_other_groups(parents, hits, groups)
             finer = _Level.below(parents, level.depth, groups, tasks(n_onward))
-            stays, level = level.split_where_cheaper(finer)
+            stays, level = level.split_where_cheaper(finer, _crowd_size(hits))
             settled.append(stays)
             n_rows += n_onward
 
         settled.append(level)
-        sizes = reduce(DataFrame.unionByName, (level.sizes for level in settled))
+        sizes = materialize(reduce(DataFrame.unionByName, (level.sizes for level in settled)))
         totals = sizes.selectExpr("sum(n_comparisons)", "max(n_members)").fillna(0).first()
-        members = reduce(DataFrame.union, (level.sized_members() for level in settled))
+        members = reduce(DataFrame.union, (level.members for level in settled))
+        members = members.join(sizes, "bucket").selectExpr(
+            *("user", "asks", "bucket", "n_members", "n_asking", "depth"),
+            *("last", "anchor", "skipped", "onward"),
+            f"IF(depth > {groups.depth}, {min_common}, {groups.depth}) - depth AS n_missing",
+        )
         return cls(hits, min_common, members, n_rows, *totals)
 
     @property
     def crowd_size(self) -> float:
         """A bucket with more members than this is a crowd."""
-        return _CROWD_SHARE * self.hits.matrix.sizing.lane_rows
+        return _crowd_size(self.hits)
 
     def pairs(self) -> DataFrame:
         """Outside crowds, the pairs whose bitmaps allow enough common hits.
 
         ``user_a`` asks. If ``user_b`` does too, ``both_ask`` is true and ``user_a`` is the lower.
-        Close listeners meet in many buckets. Exact bitmaps show which is that of their first common
-        hits, so a pair comes at most once for each group. Otherwise it comes from all of them.
+        Close listeners meet in many buckets, but count only where they skipped no common hit. So a
+        pair comes at most once for each group, however many hits there are. Where hits share bits,
+        long histories pass every count of bits, so their lists of hits are compared as well.
         """
         hits, width = self.hits, self.hits.n_words
-        bitmaps = hits.as_side("a", "bitmap", "n_folded").withColumnRenamed("user_a", "user")
+        bitmaps = hits.as_side("a", "bitmap", "n_folded").toDF("user", "bitmap", "n_folded")
         members = self.members.where(f"n_members <= {self.crowd_size}").join(bitmaps, "user")
         tasks = hits.matrix.sizing.tasks(self.n_rows + self.n_comparisons / _ROW_COST)
-        in_order = "sort_array(collect_list(struct(NOT asks, user, n_folded_a, bitmap_a)))"
         most_shared = hits.most_shared(
             lambda side, word: f"words[{width} * {side} + {word}]", lambda side: f"n_folded[{side}]"
         )
-        passed = (
+        listed, may_qualify = ["user", "n_folded", "skipped"], f"{most_shared} >= {self.min_common}"
+        if not hits.is_exact:
+            listed.append("onward")
+            may_qualify += " AND size(array_intersect(onward[a], onward[b])) >= n_missing"
+        in_order = f"sort_array(collect_list(struct(NOT asks, {', '.join(listed)}, bitmap)))"
+        return (
             members.repartition(tasks, "bucket")
-            .groupBy("bucket", "depth", "last")
+            .groupBy("bucket", "n_missing")
             .agg(
-                F.expr(f"{in_order}.user AS users"),
-                F.expr(f"{in_order}.n_folded_a AS n_folded"),
-                F.expr(f"flatten({in_order}.bitmap_a) AS words"),
+                *(F.expr(f"{in_order}.{name} AS {name}") for name in listed),
+                F.expr(f"flatten({in_order}.bitmap) AS words"),
                 F.expr("int(count_if(asks)) AS n_asking"),
             )
-            .withColumn("a", F.expr("explode(sequence(0, least(n_asking, size(users) - 1) - 1))"))
-            .withColumn("b", F.expr("explode(sequence(a + 1, size(users) - 1))"))
-            .where(f"{most_shared} >= {self.min_common}")
-            .selectExpr(
-                *("users[a] user_a", "users[b] user_b", "b < n_asking both_ask", "depth", "last"),
-                *(f"slice(words, {width} * {side} + 1, {width}) AS bitmap_{side}" for side in "ab"),
-            )
+            .withColumn("a", F.expr("explode(sequence(0, least(n_asking, size(user) - 1) - 1))"))
+            .withColumn("b", F.expr("explode(sequence(a + 1, size(user) - 1))"))
+            .where(f"{may_qualify} AND NOT arrays_overlap(skipped[a], skipped[b])")
+            .selectExpr("user[a] AS user_a", "user[b] AS user_b", "b < n_asking AS both_ask")
         )
-        if hits.is_exact:
-            # As a plain condition, this would be merged into the loop above and keep it uncompiled.
-            n_so_far = F.explode(F.array(self._n_shared_so_far()))
-            passed = passed.withColumn("n_so_far", n_so_far).where("n_so_far = depth")
-        return passed.select("user_a", "user_b", "both_ask")
-
-    def _n_shared_so_far(self) -> Column:
-        """How many hits two exact bitmaps share in a bucket's group, up to the bucket's last."""
-        n_groups = Groups.of(self.min_common).count
-        from_top = sum(1 << bit for bit in range(63, -1, -n_groups)) - (1 << 64)
-        above = f"int(greatest(64 * word + 63 - last, pmod(64 * word + 63 - last, {n_groups})))"
-        mask = f"IF({above} > 63, 0L, shiftrightunsigned({from_top}L, {above}))"
-        n_bits = f"bit_count(bitmap_a[word] & bitmap_b[word] & {mask})"
-        words = f"sequence(0, {self.hits.n_words - 1})"
-        return F.expr(f"aggregate({words}, 0, (n, word) -> n + {n_bits})")
+
+
+def _crowd_size(hits: Hits) -> float:
+    return _CROWD_SHARE * hits.matrix.sizing.lane_rows
+
+
+def _with_other_groups(members: DataFrame, hits: Hits, groups: Groups) -> DataFrame:
+    """Once enough hits of the group are common, the next may be any that was not skipped."""
+    place = f"IF((hit - anchor) % {groups.count} = 0, hit, hit + {OTHER_GROUP})"
+    places = f"sort_array(transform(map_keys(ratings), hit -> {place}))"
+    known = members.join(hits.as_side("a", "ratings").toDF("user", "ratings"), "user")
+    return known.withColumn("onward", F.expr(f"filter({places}, place -> place > last)"))
 
 
 class _Level(NamedTuple):
@@ -158,42 +183,55 @@ class _Level(NamedTuple):
 
     @classmethod
     def below(cls, members: DataFrame, depth: int, groups: Groups, tasks: int) -> _Level:
-        """Split buckets by each ``onward`` hit that leaves a member enough further ones."""
-        n_further = groups.depth - depth - 1
+        """Split buckets by each ``onward`` hit that leaves a member enough further ones.
+
+        A member can skip ``n_spare`` more hits and still have enough in common with someone.
+        """
+        n_choices, is_in_group = groups.n_choices(depth), depth < groups.depth
+        n_kept = 0 if depth + 1 == groups.depth else "size(onward)"
         members = materialize(
-            members.select("user", "asks", "bucket", "onward")
-            .where(f"size(onward) > {n_further}")
-            .repartition(tasks, "user")
-            .selectExpr("*", f"posexplode(slice(onward, 1, size(onward) - {n_further})) (at, last)")
+            members.where(f"{n_choices} > 0")
+            .repartition(tasks, "user", "bucket")
+            .selectExpr("*", f"posexplode(slice(onward, 1, {n_choices})) AS (at, next)")
             .selectExpr(
-                *("user", "asks", "last"),
-                "bucket AS parent",
-                "xxhash64(bucket, last) AS bucket",
-                f"slice(onward, at + 2, {'size(onward)' if n_further else 0}) AS onward",
+                *("user", "asks", "taste", "next AS last", "bucket AS parent"),
+                f"{'next' if is_in_group else 'anchor'} AS anchor",
+                "xxhash64(bucket, next) AS bucket",
+                "n_spare - at AS n_spare",
+                "skipped || slice(onward, 1, at) AS skipped",
+                f"slice(onward, at + 2, {n_kept}) AS onward",
             )
         )
         sizes = members.groupBy("parent", "bucket").agg(
+            F.lit(depth + 1).alias("depth"),
             F.expr("count(*) AS n_members"),
             F.expr("count_if(asks) AS n_asking"),
-            F.expr(f"sum(size(onward) - {n_further} + 1) AS n_onward"),
+            F.expr("min(taste) < max(taste) AS is_mixed"),
+            F.expr(f"sum({groups.n_choices(depth + 1)}) AS n_onward"),
         )
         sizes = sizes.selectExpr("*", "n_asking * (n_members - (n_asking + 1) / 2) n_comparisons")
         return cls(depth + 1, members, materialize(sizes.where("n_comparisons > 0")))
 
-    def split_where_cheaper(self, finer: _Level) -> tuple[_Level, _Level]:
-        """The buckets that are best left whole, and the parts of the others."""
+    def worth_trying(self) -> DataFrame:
+        """The sizes of the buckets whose comparisons cost more than the rows of a split.
+
+        No split can part members who all have the same hits.
+        """
+        return self.sizes.where(f"is_mixed AND {_ROW_COST} * n_onward < n_comparisons")
+
+    def split_where_cheaper(self, finer: _Level, crowd_size: float) -> tuple[_Level, _Level]:
+        """The buckets that are best left whole, and the parts of the others.
+
+        A crowd is also split if that copies no member. All who have a group's four top hits stay
+        together for those four steps, and can be told apart only after them.
+        """
         costs = finer.sizes.groupBy(F.col("parent").alias("bucket")).agg(
             F.expr(f"sum(n_comparisons + {_ROW_COST} * n_members) AS cost")
         )
-        least_cost = F.expr(f"greatest(cost, {_ROW_COST} * n_onward)")
-        costed = self.sizes.join(costs, "bucket", "left")
-        split = materialize(costed.where(least_cost < F.col("n_comparisons")).select("bucket"))
+        is_free = f"n_onward = n_members AND n_members > {crowd_size}"
+        costed = self.worth_trying().join(costs, "bucket", "left").fillna(0, "cost")
+        split = materialize(costed.where(f"cost < n_comparisons OR {is_free}").select("bucket"))
         return (
             self._replace(sizes=self.sizes.join(split, "bucket", "left_anti")),
             finer._replace(sizes=finer.sizes.join(split.toDF("parent"), "parent", "left_semi")),
         )
-
-    def sized_members(self) -> DataFrame:
-        return self.members.join(self.sizes, "bucket").selectExpr(
-            "user", "asks", "bucket", "n_members", "n_asking", f"{self.depth} AS depth", "last"
-        )
