@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.numbering import number_rows
-from earshot.operators.skew import attach
+from earshot.operators.ranking import first_n
+from earshot.operators.skew import HotKeys, attach
 from earshot.runtime import materialize
 
 _MIN_HASHES = 16
 _SORT_DEPTH = 4
 
+# A listener borrows the lists of this many neighbours at a time.
+_LENDERS = 4
+
 
 def count_steps(walked: DataFrame, matrix: SparseMatrix) -> float:
     """How many cells of the matrix the ``walked`` cells meet on their tracks, all told."""
@@ -65,6 +69,30 @@ def nearby_pairs(
     )
 
 
+def borrowed_pairs(matrix: SparseMatrix, best: DataFrame, seed: int = 0) -> DataFrame:
+    """New pairs ``user_a < user_b`` of a listener and someone on a neighbour's list in ``best``.
+
+    A neighbour's neighbours are likely neighbours (Dong, Charikar and Li, 2011). Each listener
+    draws a few lenders from their own stored, ranked list, the nearer the likelier. So there are
+    at most a few pairs for each row of ``best``, even if everyone borrows the same list.
+    """
+    luck = F.expr(f"rank * abs(double(xxhash64({seed}, user_a, user_b)))")
+    drawn = first_n(best, "user_a", _LENDERS, luck, "user_b")
+    loans = materialize(drawn.selectExpr("user_a", "user_b AS lender"))
+    sizes, n_listed = loans.groupBy("lender").agg(F.count("*").alias("n_rows")), best.count()
+    hot = HotKeys("lender", matrix.sizing.lane_rows, n_listed, sizes)
+    lanes = hot.salt(loans, by="user_a"), hot.replicate(best.selectExpr("user_a lender", "user_b"))
+    tasks = matrix.sizing.tasks(_LENDERS * n_listed)
+    loans, lists = (rows.repartition(tasks, *hot.columns) for rows in lanes)
+    return (
+        loans.join(lists, hot.columns)
+        .where("user_a != user_b")
+        .selectExpr("least(user_a, user_b) AS user_a", "greatest(user_a, user_b) AS user_b")
+        .distinct()
+        .join(best, ["user_a", "user_b"], "left_anti")
+    )
+
+
 def _lane(matrix: SparseMatrix) -> list[Column]:
     """What spreads a hot listener's groups over several tasks, if there is such a listener."""
     return [F.expr("get(later, 0)")] if matrix.rows.hot.lane else []

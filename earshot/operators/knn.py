@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from earshot.operators.candidates import borrowed_pairs
 from earshot.operators.hits import has_hits
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.plays import (
@@ -27,6 +28,7 @@ from earshot.operators.similarity import (
     keep_nearest,
     likely_pairs,
     nearest_pairs,
+    pairs_among,
 )
 from earshot.operators.skew import attach
 from earshot.operators.twins import Twins
@@ -86,13 +88,15 @@ def approx_neighbors(
 ) -> DataFrame:
     """Most of `top_neighbors`, from comparing listeners only within small groups of each audience.
 
-    Each pass draws new groups of ``group_size`` and adds what it finds. Passes end once the share
-    ``recall`` of some trial listeners' exact neighbours is found. The trials are drawn once: about
-    ``n_trials``, and at most a tenth of those who can have neighbours. If they have too few to
-    tell, that share of a pass's pairs must also be known already.
+    Each pass draws new groups of ``group_size`` and adds what it finds. From the second on,
+    listeners also try their neighbours' neighbours, which leads them through a crowd far larger
+    than the groups. Passes end once the share ``recall`` of some trial listeners' exact neighbours
+    is found. The trials are drawn once: about ``n_trials``, and at most a tenth of those who can
+    have neighbours. If they have too few to tell, that share of what a pass's groups find must
+    also be known already.
 
-    Where sixteen passes do not get there, as in a huge crowd of equally likely neighbours, groups
-    cannot help. A warning is logged, and the exact neighbours are returned instead of poor ones.
+    Where sixteen passes do not get there, a warning is logged, and the exact neighbours are
+    returned instead of poor ones.
     """
     if not 0 <= recall <= 1 or group_size < 2 or n_trials < 1:
         raise ValueError("recall must be from 0 to 1, group_size above 1 and n_trials positive")
@@ -109,7 +113,9 @@ def approx_neighbors(
         found = materialize(keep_nearest(pairs, k))
         is_settled = is_telling or (best is not None and mostly_known(found))
         if best is not None:
-            found = materialize(keep_nearest(best.union(found).dropDuplicates(PAIR), k))
+            borrowed = pairs_among(distinct, borrowed_pairs(distinct, best, seed), min_common)
+            merged = best.union(found).drop("rank").unionByName(both_ways(borrowed))
+            found = materialize(keep_nearest(merged.dropDuplicates(PAIR), k))
         best = found
         if is_settled and mostly_known(true):
             break

@@ -77,8 +77,12 @@ def likely_pairs(
     matrix: SparseMatrix, min_common: int, group_size: int, seed: int = 0
 ) -> DataFrame:
     """The rows of `similar_pairs` among `nearby_pairs`, at a cost of ratings times group size."""
-    candidates = materialize(nearby_pairs(matrix, min_common, group_size, seed))
-    return _qualifying(_add_up(_common_tracks(matrix, candidates)), min_common)
+    return pairs_among(matrix, nearby_pairs(matrix, min_common, group_size, seed), min_common)
+
+
+def pairs_among(matrix: SparseMatrix, candidates: DataFrame, min_common: int) -> DataFrame:
+    """The rows of `similar_pairs` among some distinct ``candidates``."""
+    return _qualifying(_add_up(_common_tracks(matrix, materialize(candidates))), min_common)
 
 
 def touched_pairs(

@@ -134,6 +134,7 @@ def test_buckets_lose_no_pair_between_any_kinds_of_listener(
 ):
     matrix, ratings, rated = all_kinds
     monkeypatch.setattr(overlap, "_ROW_COST", row_cost)
+    monkeypatch.setattr(overlap, "_LEAST_WORK", 0)
     monkeypatch.setattr(hits, "_MAX_WORDS", n_words)
     with results_of(Buckets, "of") as made:
         found = rows(similar_pairs(matrix, min_common))
@@ -208,6 +209,46 @@ def test_close_listeners_come_once_for_each_group_however_many_buckets_they_shar
     assert max(n for _, _, n in repeats) == Groups.of(10).count
 
 
+def test_hits_that_share_bits_give_a_row_only_where_a_group_really_has_enough(spark, monkeypatch):
+    monkeypatch.setattr(hits, "_MAX_WORDS", 1)
+    monkeypatch.setattr(hits, "_BUSY_AUDIENCE", 0)
+    rated = some_of_the_hits(1000, 60, 1500)
+    rated[:20, :200:4] = True
+    all_hits = Hits.of(as_matrix(spark, rated.astype(int), rated))
+    group = np.array(rows(all_hits.numbers, "track_id", "hit"))[:, 1] % 3
+    parts = (rated[:, group == number].astype(float) for number in range(3))
+    n_groups = np.triu(sum(part @ part.T >= 4 for part in parts), 1)
+
+    repeats = rows(Buckets.of(all_hits, 10).pairs().groupBy("user_a", "user_b").count())
+    assert repeats == [(a, b, n_groups[a, b]) for a, b in np.argwhere(n_groups)]
+    assert n_groups.sum() < np.count_nonzero(np.triu(rated @ rated.T, 1)) / 20
+
+
+@pytest.fixture(scope="module")
+def chart_followers():
+    """Everyone rates about half of twelve top hits, and twelve of 600 lesser ones."""
+    rng = np.random.default_rng(5)
+    rated = np.hstack([rng.random((4000, 12)) < 0.6, some_of_the_hits(4000, 12, 600)])
+    return rated * rng.integers(1, 6, rated.shape), rated
+
+
+@pytest.mark.parametrize("n_words", [16, 1])
+def test_buckets_of_the_top_hits_are_split_by_the_hits_of_other_groups(
+    spark, chart_followers, monkeypatch, n_words
+):
+    monkeypatch.setattr(hits, "_MAX_WORDS", n_words)
+    monkeypatch.setattr(overlap, "_CROWD_SHARE", 0.8)
+    matrix = as_matrix(spark, *chart_followers, lane_rows=40)
+    with results_of(Buckets, "of") as made:
+        found = rows(similar_pairs(matrix))
+    assert_allclose(found, all_pairs(*chart_followers, lambda common: np.triu(common >= 10, 1)))
+
+    # About 520 listeners have all four top hits of a group.
+    (buckets,) = made
+    sizes = rows(buckets.members.where("depth > 4").select("n_members").distinct())
+    assert min(sizes)[0] <= buckets.crowd_size < max(sizes)[0] and buckets.largest < 260
+
+
 def test_co_ratings_on_hits_are_listed_for_the_qualifying_pairs_only(busy):
     matrix, ratings, true = busy
     assert rows(co_ratings(matrix)) == [
@@ -330,13 +371,15 @@ def test_the_whole_approximate_search_compares_a_small_share_of_pairs(mainstream
     with (
         results_of(Buckets, "of") as exact,
         results_of(similarity, "nearby_pairs", keep=materialize) as passes,
+        results_of(knn, "borrowed_pairs", keep=materialize) as borrowed,
     ):
         neighbors = approx_neighbors(matrix)
     found = rows(neighbors.where("user_id < neighbor_id"), "user_id", "neighbor_id")
     assert set(found) <= set(true) and len(found) >= 0.8 * len(true)
     (trials,) = exact
     assert trials.members.where("asks").select("user").distinct().count() < 450
-    assert trials.n_comparisons + sum(pairs.count() for pairs in passes) < 12_000**2 / 2 / 15
+    n_candidates = sum(pairs.count() for pairs in passes + borrowed)
+    assert trials.n_comparisons + n_candidates < 12_000**2 / 2 / 15
 
 
 def test_groups_too_small_for_the_audiences_are_drawn_until_most_neighbours_are_found(spark):
@@ -345,3 +388,19 @@ def test_groups_too_small_for_the_audiences_are_drawn_until_most_neighbours_are_
     true = {(a, b) for a, b in np.argwhere(rated.astype(int) @ rated.T >= 10) if a != b}
     found = set(rows(approx_neighbors(matrix, group_size=8), "user_id", "neighbor_id"))
     assert found < true and len(found) >= 0.85 * len(true)
+
+
+def test_borrowed_lists_lead_through_a_crowd_without_the_exact_join(spark):
+    rated = np.ones((2000, 10), dtype=bool)
+    ratings = np.random.default_rng(3).integers(1, 6, rated.shape)
+    with (
+        results_of(knn, "nearest_pairs") as exact,
+        results_of(knn, "likely_pairs", keep=materialize) as in_groups,
+    ):
+        neighbors = approx_neighbors(as_matrix(spark, ratings, rated), k=30, group_size=8)
+    true = {(a, b) for a, _, b, _, _ in all_nearest(ratings, rated, 30)}
+    assert len(true & set(rows(neighbors, "user_id", "neighbor_id"))) >= 0.85 * len(true)
+
+    # Only the trials were joined exactly, and the groups alone found few.
+    met = {pair for pairs in in_groups for pair in rows(pairs, "user_a", "user_b")}
+    assert len(exact) == 1 and sum(tuple(sorted(pair)) in met for pair in true) < len(true) / 3
