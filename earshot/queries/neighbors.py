@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from earshot.operators import knn, popularity, similarity
 from earshot.operators.factors import rerank
+from earshot.operators.rating_index import RatingIndex
 from earshot.operators.ratings import apply_updates, attach_names, track_names
 from earshot.plans import recommend, refresh
 from earshot.plans.lists import publish_listener_lists
 from earshot.queries import inputs
-from earshot.runtime import new_folder
+from earshot.runtime import materialize, new_folder
 from earshot.sources.datasets import read_table
 from earshot.sources.versions import publish
 
@@ -89,6 +90,15 @@ def knn_recommend_requested(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_names(lists, track_names(labelled, "last"))
 
 
+def knn_recommend_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five new tracks for each listener who asked, from stored ratings and the updates since."""
+    ratings = materialize(inputs.ratings(spark, data_dir))
+    stored = RatingIndex.write(ratings, new_folder(spark, "rating-index"))
+    current = stored.after(inputs.updates(spark, data_dir))
+    matrix, nearest = current.neighborhoods(read_table(spark, data_dir, "rec_requests"))
+    return knn.knn_recommend(matrix, nearest, exclude_seen=True).drop("seen")
+
+
 def item_knn_recommend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five unrated tracks for each listener that resemble those they rate highly."""
     matrix = inputs.rating_matrix(spark, data_dir)

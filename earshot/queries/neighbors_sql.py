@@ -89,6 +89,13 @@ REQUESTED_LISTS = query(
     WHERE user_id IN (SELECT user_id FROM rec_requests)""",
 )
 
+REQUESTED_LISTS_AFTER_UPDATES = query(
+    CELLS,
+    UPDATED,
+    lists("updated", unrated=True),
+    "SELECT * FROM updated_lists WHERE user_id IN (SELECT user_id FROM rec_requests)",
+)
+
 ITEM_BASED_LISTS = query(
     CELLS,
     _FLIPPED,

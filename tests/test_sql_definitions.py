@@ -56,6 +56,7 @@ DEFINITIONS = {
     neighbors.knn_recommend_two_neighbors: neighbors_sql.TWO_NEIGHBOR_LISTS,
     neighbors.knn_recommend_unseen: neighbors_sql.UNSEEN_LISTS,
     neighbors.knn_recommend_requested: neighbors_sql.REQUESTED_LISTS,
+    neighbors.knn_recommend_updated: neighbors_sql.REQUESTED_LISTS_AFTER_UPDATES,
     neighbors.item_knn_recommend: neighbors_sql.ITEM_BASED_LISTS,
     neighbors.artist_recommend: neighbors_sql.ARTIST_LISTS,
     neighbors.hybrid_recommend: neighbors_sql.HYBRID_LISTS,
