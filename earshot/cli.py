@@ -19,6 +19,7 @@ from earshot.plans.pruning import prune_ratings_job
 from earshot.plans.recommend import als_recommend_job, knn_recommend_job, recommend_from_play_log
 from earshot.queries import evaluation, factors, insights, neighbors, preparation, ratings, streams
 from earshot.queries.inputs import saved_model
+from earshot.runtime import small_frame
 from earshot.session import build_session
 from earshot.sources.datasets import read_table
 from earshot.sources.ratings_file import read_ratings
@@ -64,11 +65,18 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _answer(spark: SparkSession, args: argparse.Namespace) -> None:
     stored = Recommenders.load(spark, args.models)
-    answers = stored.answer(args.users).orderBy("user_id", "model", "rank")
+    updates = spark.read.parquet(args.updates) if args.updates else None
+    answers = stored.answer(args.users, updates).orderBy("user_id", "model", "rank")
     answers.show((LIST_LENGTH + 1) * len(args.users), truncate=60)
     _show_errors(stored.holdout_errors(), stored.training_errors())
 
 
+def _predict(spark: SparkSession, args: argparse.Namespace) -> None:
+    pairs = [(args.user, track) for track in args.tracks]
+    cells = small_frame(spark, pairs, "user_id bigint, track_id bigint")
+    Recommenders.load(spark, args.models).predict(cells).orderBy("track_id").show(len(pairs))
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     rated, requests = (read_table(spark, args.tables, name) for name in ("ratings", "rec_requests"))
     model = saved_model(spark, args.tables)
@@ -129,6 +137,13 @@ def _parser() -> argparse.ArgumentParser:
     answer.set_defaults(run=_answer)
     answer.add_argument("models", help="the folder that the train command wrote")
     answer.add_argument("users", type=int, nargs="+", help="the ids of the listeners")
+    answer.add_argument("--updates", help="a Parquet table of the rating updates since training")
+
+    predict = commands.add_parser("predict", help="predict ratings with the stored recommenders")
+    predict.set_defaults(run=_predict)
+    predict.add_argument("models", help="the folder that the train command wrote")
+    predict.add_argument("user", type=int, help="the id of the listener")
+    predict.add_argument("tracks", type=int, nargs="+", help="the ids of the tracks")
 
     job("publish", _publish, "tables", "store five new tracks for every listener")
 

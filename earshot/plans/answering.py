@@ -2,7 +2,8 @@
 
 The store is laid out for the answer. Neighbours, ratings and vectors are partitioned by listener,
 names by track, and the search index by shard. One listener's answer opens their own partitions,
-those of their neighbours' ratings, and those of the few shards and names it needs.
+those of their neighbours' ratings, and those of the few shards and names it needs. Ratings made
+since the training can be taken into account in the same way, through a `RatingIndex`.
 """
 
 from __future__ import annotations
@@ -11,15 +12,25 @@ import dataclasses
 from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.operators.als import AlsSettings, als_fit, training_curve
 from earshot.operators.evaluation import SWEEP_SIZES, knn_sweep
-from earshot.operators.factors import SEEN_PENALTY
-from earshot.operators.knn import NEIGHBORS, knn_recommend, top_neighbors
+from earshot.operators.factors import (
+    SEEN_PENALTY,
+    FactorModel,
+    RidgeSolver,
+    als_predict,
+    ridge_inverse,
+)
+from earshot.operators.knn import NEIGHBORS, knn_predict, knn_recommend, top_neighbors
+from earshot.operators.linalg import gram
 from earshot.operators.matrix import SparseMatrix
+from earshot.operators.rating_index import RatingIndex
 from earshot.operators.ratings import (
+    CELL,
     attach_names,
     current_ratings,
     for_users,
@@ -28,7 +39,7 @@ from earshot.operators.ratings import (
     track_names,
 )
 from earshot.operators.search import TrackIndex, best_products
-from earshot.runtime import in_parallel, materialize
+from earshot.runtime import in_parallel, materialize, small_frame
 from earshot.sources.models import load_index, save_index
 from earshot.sources.partitions import LookupTable
 from earshot.sources.versions import add_version, publish_record, read_record
@@ -57,20 +68,50 @@ class Recommenders:
         """The factor model's ``rmse`` after each ``iteration``, and the mean of these."""
         return self._report("training_error")
 
-    def answer(self, users: DataFrame | Sequence[int]) -> DataFrame:
+    def answer(
+        self, users: DataFrame | Sequence[int], updates: DataFrame | None = None
+    ) -> DataFrame:
         """Each model's named tracks for the given listeners, with the model's ``rmse``.
 
         Nothing is trained or indexed; only these listeners are scored. Unknown ones get no rows.
+
+        Given the feed of rating ``updates`` since the training, the neighbour lists are those that
+        a new training would give. Listeners with an update, new ones too, have their vector solved
+        again from the stored track vectors. Tracks that are new have no name and no vector.
         """
+        if not isinstance(users, DataFrame):
+            users = small_frame(self.spark, [(user,) for user in users], "user_id bigint")
+        ratings = self._ratings if updates is None else self._ratings.after(updates)
         knn_error = self._report("holdout_error").where(F.col("k") == NEIGHBORS).select("rmse")
         als_error = self.training_errors().select(F.max_by("rmse", "iteration"))
         by_neighbors, by_factors = in_parallel(
             self.spark,
-            lambda: self._named(self._by_neighbors(users), "knn", knn_error),
-            lambda: self._named(self._by_factors(users), "als", als_error),
+            lambda: self._named(self._by_neighbors(users, ratings), "knn", knn_error),
+            lambda: self._named(self._by_factors(users, ratings), "als", als_error),
         )
         return by_neighbors.union(by_factors)
 
+    def predict(self, cells: DataFrame) -> DataFrame:
+        """Both models' ratings for each distinct listener and track, from their partitions alone.
+
+        ``knn_prediction`` and ``n_raters`` are those of `knn_predict`. ``als_prediction`` is null
+        where the listener or the track has no vector. Cells with a null id are left out.
+        """
+        cells = materialize(cells.select(*CELL).dropna().distinct())
+        neighbors = for_users(self._table("neighbors"), cells)
+        involved = cells.select("user_id").union(neighbors.select("neighbor_id"))
+        histories = SparseMatrix.of(_learned(self._ratings.histories(involved)))
+        predicted = knn_predict(histories, neighbors, cells)
+
+        vectors = (self._table(name).look_up(cells) for name in ("users", "tracks"))
+        model = FactorModel(*vectors, self.manifest["rank"])
+        both = als_predict(model, predicted, "left", "als_prediction")
+        return both.withColumnRenamed("prediction", "knn_prediction")
+
+    @cached_property
+    def _ratings(self) -> RatingIndex:
+        return RatingIndex.open(self.spark, self.manifest)
+
     @cached_property
     def _index(self) -> TrackIndex:
         return load_index(self.spark, self.manifest["index"], self.manifest["rank"])
@@ -81,16 +122,28 @@ class Recommenders:
     def _table(self, name: str) -> LookupTable:
         return LookupTable.open(self.spark, self.manifest[name])
 
-    def _by_neighbors(self, users: DataFrame | Sequence[int]) -> DataFrame:
+    def _by_neighbors(self, users: DataFrame, ratings: RatingIndex) -> DataFrame:
+        if ratings.changes is not None:
+            return knn_recommend(*ratings.neighborhoods(users, counted=_learned))
         neighbors = for_users(self._table("neighbors"), users)
-        voters = for_users(self._table("ratings"), neighbors.selectExpr("neighbor_id AS user_id"))
-        return knn_recommend(SparseMatrix.of(split_ratings(voters).train), neighbors)
-
-    def _by_factors(self, users: DataFrame | Sequence[int]) -> DataFrame:
-        vectors, ratings = (for_users(self._table(name), users) for name in ("users", "ratings"))
-        rank, seen = self.manifest["rank"], seen_tracks(ratings)
+        voters = ratings.histories(neighbors.selectExpr("neighbor_id AS user_id"))
+        return knn_recommend(SparseMatrix.of(_learned(voters)), neighbors)
+
+    def _by_factors(self, users: DataFrame, ratings: RatingIndex) -> DataFrame:
+        vectors, histories = for_users(self._table("users"), users), ratings.histories(users)
+        if ratings.changes is not None:
+            histories = materialize(histories)
+            solved = materialize(self._solved(for_users(histories, ratings.changes)))
+            vectors = vectors.join(solved, "user_id", "left_anti").unionByName(solved)
+        rank, seen = self.manifest["rank"], seen_tracks(histories)
         return best_products(vectors, self._index, rank, 1, seen, SEEN_PENALTY)
 
+    def _solved(self, histories: DataFrame) -> DataFrame:
+        """The vector of each listener who has rated a track that has one."""
+        tracks = self._table("tracks").look_up(histories)
+        solve = RidgeSolver(tracks, "user_id", np.array(self.manifest["ridge_inverse"]))
+        return solve(histories.join(tracks, "track_id", "left_semi"))
+
     def _named(self, lists: DataFrame, model: str, error: DataFrame) -> DataFrame:
         columns = "user_id", f"'{model}' AS model", "rank", "track_id", "score"
         rows = materialize(lists.selectExpr(*columns))
@@ -98,6 +151,11 @@ class Recommenders:
         return named.withColumn("rmse", error.scalar())
 
 
+def _learned(ratings: DataFrame) -> DataFrame:
+    """The ratings that the neighbour model learns from."""
+    return split_ratings(ratings).train
+
+
 def train_recommenders(
     rated: DataFrame, output: str, order_by: str = "row_id", settings: AlsSettings = AlsSettings()
 ) -> Recommenders:
@@ -125,14 +183,15 @@ def train_recommenders(
         errors = knn_sweep(train, neighbors, test, [*SWEEP_SIZES, NEIGHBORS])
         return save_all(
             partial(by_key, "neighbors", "user_id", neighbors),
-            partial(by_key, "ratings", "user_id", matrix.cells),
+            lambda: RatingIndex.write(matrix.cells, output).record(),
             partial(by_key, "knn_names", "track_id", track_names(labelled, "last", order_by)),
             partial(report, "holdout_error", errors),
         )
 
     def train_factors() -> dict:
         fit = als_fit(matrix, settings)
-        return save_all(
+        inverse = ridge_inverse(gram(fit.model.tracks, settings.rank), settings.reg * fit.n_users)
+        return {"ridge_inverse": inverse.tolist()} | save_all(
             lambda: {"index": save_index(spark, fit.model.indexed().index, f"{output}/index")},
             partial(by_key, "users", "user_id", fit.model.users),
             partial(by_key, "tracks", "track_id", fit.model.tracks),

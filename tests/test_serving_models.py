@@ -1,9 +1,12 @@
 """Answering from stored models, and releasing new ones."""
 
+from pathlib import Path
 from unittest import mock
 
 import numpy as np
+import pytest
 from numpy.testing import assert_allclose
+from pyspark.sql import functions as F
 
 from earshot import cli
 from earshot.operators.als import AlsSettings
@@ -12,7 +15,7 @@ from earshot.plans.answering import Recommenders, train_recommenders
 from earshot.plans.lists import ListenerLists, publish_listener_lists
 from earshot.plans.release import model_in_service, release_model
 from earshot.queries import evaluation_sql, factors, inputs_sql
-from earshot.runtime import small_frame
+from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
 from earshot.sources.datasets import read_table
 from earshot.sources.partitions import BUCKET_ROWS_SETTING, LookupTable
@@ -114,6 +117,60 @@ def test_an_answer_opens_only_the_listener_s_and_the_neighbours_partitions(
         assert len(partitions) < table.layout.n_buckets
 
 
+@pytest.fixture(scope="module")
+def trained(spark, sample_dir, tmp_path_factory):
+    """The folder of both models after one iteration, and the same factors fitted densely."""
+    path, rated = str(tmp_path_factory.mktemp("models")), read_table(spark, sample_dir, "ratings")
+    train_recommenders(rated, path, settings=AlsSettings(iterations=1))
+    matrix = dense.matrix(dense.view(sample_dir, "cells"))
+    return path, matrix, *dense.als(matrix.ratings, dense.start(matrix.tracks), iterations=1)[:2]
+
+
+def test_answers_follow_later_ratings_without_training(spark, sample_dir, trained):
+    path, before, x, y = trained
+    updates, written = read_table(spark, sample_dir, "rating_updates"), finished_writes(Path(path))
+    cells = dense.view(sample_dir, "updated")
+    users = np.unique(cells.user_id)
+    answer = Recommenders.load(spark, path).answer([*users.tolist(), None, -7], updates)
+    assert finished_writes(Path(path)) == written
+
+    learned = f"train AS (SELECT * FROM updated WHERE {inputs_sql.CELL_HASH} % 10 < 7)"
+    parts = inputs_sql.CELLS, inputs_sql.UPDATED, learned, inputs_sql.lists("train")
+    sql = inputs_sql.query(*parts, "SELECT user_id, rank, track_id, score FROM train_lists")
+    by_neighbors = answer.where("model = 'knn'").drop("model", "song", "rmse")
+    assert_same_rows(by_neighbors, sql_result(sql, sample_dir))
+
+    now = dense.matrix(cells, users, before.tracks)
+    is_solved = np.isin(users, cells.user_id[cells.updated_at.notna()]) & now.rated.any(axis=1)
+    is_known = np.isin(users, before.users)
+    assert (is_solved & ~is_known).any() and (is_known & ~is_solved).any()
+    solved = dense.ridge(now.ratings, y, 0.001 * len(before.users))
+    scores = np.where(is_solved[:, None], solved, dense.aligned(before.users, x, users)) @ y.T
+    best = dense.best_columns(scores - 5 * (now.ratings >= 1), 1)[:, 0]
+    answered = np.flatnonzero(is_solved | is_known)
+    found = rows(answer.where("model = 'als'"), "user_id", "track_id", "score")
+    assert [row[:2] for row in found] == list(zip(users[answered], before.tracks[best[answered]]))
+    assert_allclose([row[2] for row in found], scores[answered, best[answered]], atol=1e-10)
+
+
+def test_stored_models_predict_given_cells(spark, sample_dir, trained, capsys):
+    path, matrix, x, y = trained
+    parts = inputs_sql.SPLIT, inputs_sql.neighbors("train"), inputs_sql.predictions()
+    columns = "user_id, track_id, prediction AS knn_prediction, n_raters"
+    sql = inputs_sql.query(inputs_sql.CELLS, *parts, f"SELECT {columns} FROM predictions")
+    expected = sql_result(sql, sample_dir)
+    asked = spark.createDataFrame(expected)
+    repeated = asked.union(asked).union(asked.withColumn("track_id", F.lit(None)))
+    predicted = materialize(Recommenders.load(spark, path).predict(repeated))
+    assert_same_rows(predicted.drop("als_prediction"), expected)
+    users, tracks, scores = zip(*rows(predicted, "user_id", "track_id", "als_prediction"))
+    vectors = dense.aligned(matrix.users, x, users), dense.aligned(matrix.tracks, y, tracks)
+    assert_allclose(scores, np.multiply(*vectors).sum(axis=1), atol=1e-10)
+
+    cli.main(["predict", path, "987654321", str(tracks[0])])
+    assert f"|987654321|{tracks[0]}|0.0|0|NULL|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_published_lists_are_filled_in_turn_and_looked_up_alone(spark, tmp_path, capsys):
     cells = [(1, 10), (2, 10), (2, 11), (3, 10), (3, 11), (3, 12)]
     records = [(n, f"song {track}", 1, user, track, 3) for n, (user, track) in enumerate(cells)]
