@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from earshot.llm.arrays import Lists
 from earshot.llm.frames import one_row_per_id, store, stores_result
 from earshot.operators.ranking import first_n
-from earshot.operators.skew import Sizing, tiled
+from earshot.operators.skew import Sizing, attach, tiled
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 _COLUMNS_PER_STEP = 8
@@ -39,6 +39,13 @@ _BATCH_ANCHORS = 1024
 _BLOCKS = "vec_id long, ids array<long>, labels array<long>, dtype string, columns binary"
 _FOUND = ("anchor_id", "window", "high", "vec_id", "score")
 
+# Of `vector` and `other`, the shorter padded with zeros; null where it exceeds 64 bits.
+_INNER_PRODUCT = """try_cast(aggregate(
+    zip_with(vector, other, (x, y) -> coalesce(CAST(x AS decimal(19, 0)) * y, 0)),
+    CAST(0 AS decimal(38, 0)),
+    (total, term) -> try_add(total, term)
+) AS long)"""
+
 
 @dataclass(frozen=True)
 class NegativeSearch:
@@ -76,12 +83,52 @@ def hard_negatives(
 
     anything = F.array(F.array(F.lit(0), F.lit(_LOWEST), F.lit(_HIGHEST)))
     positives = _scan(blocks, anchors.withColumn("windows", anything), search.n_positives, True)
-    low = f"bigint(ceil(CAST(score AS decimal(20, 0)) * {search.min_percent} / 100))"
     windows = positives.groupBy(F.col("anchor_id")).agg(
-        F.expr(f"collect_list(array(vec_id, {low}, score)) AS windows")
+        F.collect_list(_window_below("vec_id", search)).alias("windows")
     )
     asking = store(anchors.join(windows.withColumnRenamed("anchor_id", "vec_id"), "vec_id"))
-    return _scan(blocks, asking, search.n_negatives, False).selectExpr(
+    return _as_triples(_scan(blocks, asking, search.n_negatives, False))
+
+
+@stores_result
+def negatives_for_pairs(
+    embeddings: DataFrame, pairs: DataFrame, search: NegativeSearch = NegativeSearch()
+) -> DataFrame:
+    """As `hard_negatives`, for known ``pairs`` of an ``anchor_id`` and a ``positive_id``.
+
+    Such pairs come from clicks or judgements, and need not be the anchor's best rows. Each is
+    scanned on its own, so an anchor may have any number. A repeated pair counts once. One gives no
+    rows unless its ids are those of two different rows that take part and have the same label.
+    """
+    rows = store(_quantized(embeddings, F.lit(False), search.scale))
+    blocks = store(rows.mapInArrow(_to_blocks, _BLOCKS))
+    given = pairs.selectExpr("bigint(anchor_id) anchor_id", "bigint(positive_id) positive_id")
+    given = store(given.where("anchor_id != positive_id").distinct())
+    anchors = rows.selectExpr("vec_id AS anchor_id", "label", "vector")
+    positives = rows.selectExpr("vec_id AS positive_id", "label", "vector AS other")
+    scored = attach(attach(given, anchors, "anchor_id"), positives, ["positive_id", "label"])
+
+    # A pair asks under a number of its own, which spreads an anchor's pairs over the batches.
+    asking = store(
+        scored.withColumn("score", F.expr(_INNER_PRODUCT))
+        .where("score IS NOT NULL")
+        .withColumn("windows", F.array(_window_below("positive_id", search)))
+        .withColumn("vec_id", F.monotonically_increasing_id())
+        .select("vec_id", "anchor_id", "label", "vector", "windows")
+    )
+    found = _scan(blocks, asking.drop("anchor_id"), search.n_negatives, False)
+    numbers = asking.selectExpr("vec_id AS pair", "anchor_id")
+    return _as_triples(found.withColumnRenamed("anchor_id", "pair").join(numbers, "pair"))
+
+
+def _window_below(name: str, search: NegativeSearch) -> Column:
+    """A positive's id, and the lowest and highest score of its negatives, given its ``score``."""
+    low = f"bigint(ceil(CAST(score AS decimal(20, 0)) * {search.min_percent} / 100))"
+    return F.expr(f"array({name}, {low}, score)")
+
+
+def _as_triples(found: DataFrame) -> DataFrame:
+    return found.selectExpr(
         "anchor_id",
         "window AS positive_id",
         "rank",
@@ -218,7 +265,8 @@ def _best(anchor: dict, blocks: list[VerticalBlock], n: int, same_label: bool) -
     vector, windows = np.array(anchor["vector"], dtype=np.int64), np.array(anchor["windows"])
     leaders = [np.empty((0, 2), dtype=np.int64) for _ in windows]
     for block in blocks:
-        wanted = ((block.labels == anchor["label"]) == same_label) & (block.ids != anchor["vec_id"])
+        is_alike = block.labels == anchor["label"]
+        wanted = is_alike & (block.ids != anchor["vec_id"]) if same_label else ~is_alike
         *_, (rows, scores) = block.contenders(vector, wanted, windows[:, 1:], n)
         new = np.column_stack([block.ids[rows], scores.astype(np.int64)])
         for index, (_, low, high) in enumerate(windows):

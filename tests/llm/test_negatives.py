@@ -6,21 +6,22 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from earshot.llm import negatives
-from earshot.llm.negatives import VerticalBlock, hard_negatives
+from earshot.llm.negatives import VerticalBlock, hard_negatives, negatives_for_pairs
 from earshot.session import session_settings
 from tests.llm.support import frame
 from tests.support.frames import rows
 
 VECTORS = "vec_id long, embedding array<double>, label int"
+PAIRS = "anchor_id long, positive_id long"
 
 
-def all_triples(records, anchors):
+def all_triples(records, anchors, n_positives=5):
     whole = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector, _ in records}
     labels, found = {vec_id: label for vec_id, _, label in records}, []
     for anchor in anchors:
         scores = {n: sum(a * b for a, b in zip(whole[anchor], own)) for n, own in whole.items()}
         ranked = sorted(whole.keys() - {anchor}, key=lambda n: (-scores[n], n))
-        for positive in [n for n in ranked if labels[n] == labels[anchor]][:5]:
+        for positive in [n for n in ranked if labels[n] == labels[anchor]][:n_positives]:
             top = scores[positive]
             hard = [n for n in ranked if 80 * top <= 100 * scores[n] <= 100 * top]
             for rank, n in enumerate([n for n in hard if labels[n] != labels[anchor]][:5], 1):
@@ -39,6 +40,27 @@ def test_triples_are_exact_across_many_blocks_and_tiles(spark, monkeypatch):
     assert rows(found) == all_triples(records, range(0, 900, 20))
 
 
+def test_known_pairs_get_exact_negatives_however_many_an_anchor_has(spark, monkeypatch):
+    monkeypatch.setattr(negatives, "_STRIPE_BYTES", 8000)
+    vectors = np.random.default_rng(2).normal(0.05, 0.1, size=(600, 12))
+    vectors[::7] = vectors[1]
+    records = [(n, vector, n % 3) for n, vector in enumerate(vectors.tolist())]
+    pairs = [(anchor, positive) for anchor in (0, 4) for positive in range(600)]
+    found = negatives_for_pairs(frame(spark, records, VECTORS), frame(spark, pairs, PAIRS))
+    expected = all_triples(records, [0, 4], n_positives=None)
+    assert rows(found) == expected and len(expected) > 500
+
+
+def test_odd_pairs(spark):
+    usable = [(0, [1.0, 1.0], 1), (1, [1.0], 1), (2, [0.9], 2), (3, [], 1), (4, [0.0, 0.0], 2)]
+    table = frame(spark, [*usable, (5, None, 1), (6, [1e15, 1e15], 1)], VECTORS)
+    useless = [(0, None), (None, 1), (0, 0), (0, 2), (0, 5), (0, 6), (0, 99), (99, 1)]
+    pairs = frame(spark, [(0, 1), (0, 1), (0, 3), *useless], PAIRS)
+    found = rows(negatives_for_pairs(table, pairs))
+    assert found == all_triples(usable, [0]) and len(found) == 2
+    assert negatives_for_pairs(table.limit(0), pairs.limit(0)).isEmpty()
+
+
 def test_most_rows_are_struck_out_before_most_columns_are_read():
     columns = np.random.default_rng(1).normal(0, 100 * 0.85 ** np.arange(64)[:, None], (64, 5000))
     block = VerticalBlock(np.arange(5000), np.zeros(5000), columns.astype(np.int16)[::-1])
