@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 import string
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -103,14 +104,21 @@ def personal_data(text: Column | str, tagger: Tagger | None = None) -> Column:
     return text_function(find, _SPANS, text)
 
 
-def mask_personal_data(documents: DataFrame, tagger: Tagger | None = None) -> DataFrame:
+def mask_personal_data(
+    documents: DataFrame, tagger: Tagger | None = None, numbered: bool = False
+) -> DataFrame:
     """The documents with each span of their ``text`` replaced by its kind, as in ``<email>``.
 
     Spans that overlap are replaced together, by the first kind. A null text stays null.
+
+    If ``numbered``, a text's different values of a kind become ``<email_1>``, ``<email_2>`` and so
+    on, so that it still tells who is who. Values are the same if they are spelled alike but for
+    case and, in cards and phone numbers, separators. Numbers start anew in each text.
     """
 
     def mask(texts: pa.Array) -> pa.Array:
-        return pa.array(map(_masked, texts.to_pylist(), _spans(texts, tagger)), pa.string())
+        pairs = zip(texts.to_pylist(), _spans(texts, tagger))
+        return pa.array((_masked(text, spans, numbered) for text, spans in pairs), pa.string())
 
     masked = text_function(mask, "string", F.col("text"))
     return documents.withColumn("text", F.when(F.col("text").isNotNull(), masked))
@@ -225,15 +233,21 @@ def _luhn_sum(digits: str) -> int:
     return sum(value // 10 + value % 10 for value in weighted)
 
 
-def _masked(text: str, spans: list[_Span]) -> str:
-    parts, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            parts += text[done : span.start], f"<{span.kind}>"
-        done = max(done, span.end)
+def _masked(text: str, spans: list[_Span], numbered: bool) -> str:
+    parts, done, numbers = [], 0, defaultdict(dict)
+    for kind, start, end, _ in spans:
+        if start >= done:
+            known = numbers[kind]
+            number = known.setdefault(_value_of(kind, text[start:end]), len(known) + 1)
+            parts += text[done:start], f"<{kind}_{number}>" if numbered else f"<{kind}>"
+        done = max(done, end)
     return "".join([*parts, text[done:]])
 
 
+def _value_of(kind: str, spelled: str) -> str:
+    return "".join(_DIGITS.findall(spelled)) if kind in ("card", "phone") else spelled.casefold()
+
+
 def _examples(text: str, labels: list[dict] | None) -> Iterator[tuple]:
     """A window around each span, one around some other digit, and one from anywhere."""
     fields = ([label[name] for name in ("kind", "start", "end")] for label in labels or () if label)

@@ -188,6 +188,21 @@ def test_odd_rows(spark, tagger):
     assert mask_personal_data(documents.limit(0), tagger).isEmpty()
 
 
+def test_numbered_masks_tell_a_text_s_values_apart(spark):
+    first = "a@b.c wrote to d@b.c (+1 000 000 0008), and A@B.c rang +1-000-000-0008 from 1.11.1.1"
+    documents = frame(spark, [(1, f"{first}, not 11.1.1.1"), (2, "d@b.c"), (3, None), (4, "")])
+    assert rows(mask_personal_data(documents, numbered=True), "doc_id", "text") == [
+        (
+            1,
+            "<email_1> wrote to <email_2> (<phone_1>), and <email_1> rang <phone_1> from <ip_1>,"
+            " not <ip_2>",
+        ),
+        (2, "<email_1>"),
+        (3, None),
+        (4, ""),
+    ]
+
+
 def test_useless_labels_give_a_tagger_that_adds_nothing(spark):
     labels = [None, [], [None], [("x", 2, 1)], [("x", 0, 99)], [(None, 0, 1)]]
     schema = "text string, spans array<struct<kind string, start int, end int>>"
