@@ -33,7 +33,7 @@ from earshot.operators.similarity import (
 from earshot.operators.skew import attach
 from earshot.operators.twins import Twins
 from earshot.operators.voting import Rule, Turnout, tally
-from earshot.runtime import materialize
+from earshot.runtime import freeing_shuffles, materialize
 
 log = logging.getLogger(__name__)
 
@@ -109,13 +109,14 @@ def approx_neighbors(
         return pairs.join(best, PAIR, "left_semi").count() >= recall * pairs.count()
 
     for seed in range(_MAX_PASSES):
-        pairs = both_ways(likely_pairs(distinct, min_common, group_size, seed))
-        found = materialize(keep_nearest(pairs, k))
-        is_settled = is_telling or (best is not None and mostly_known(found))
-        if best is not None:
-            borrowed = pairs_among(distinct, borrowed_pairs(distinct, best, seed), min_common)
-            merged = best.union(found).drop("rank").unionByName(both_ways(borrowed))
-            found = materialize(keep_nearest(merged.dropDuplicates(PAIR), k))
+        with freeing_shuffles(matrix.cells.sparkSession):
+            pairs = both_ways(likely_pairs(distinct, min_common, group_size, seed))
+            found = materialize(keep_nearest(pairs, k))
+            is_settled = is_telling or (best is not None and mostly_known(found))
+            if best is not None:
+                borrowed = pairs_among(distinct, borrowed_pairs(distinct, best, seed), min_common)
+                merged = best.union(found).drop("rank").unionByName(both_ways(borrowed))
+                found = materialize(keep_nearest(merged.dropDuplicates(PAIR), k))
         best = found
         if is_settled and mostly_known(true):
             break
