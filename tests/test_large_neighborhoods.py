@@ -47,3 +47,41 @@ def test_candidates_are_scored_without_shuffling_a_row_for_each_track(spark, eve
     found = similarity.pairs_among(matrix, candidates.where("user_a < user_b"), 10)
     assert not PROBE_SHUFFLE.search(executed_plan(found))
     assert_allclose(rows(found), all_pairs(ratings, rated, lambda n: np.triu(n >= 10, 1)))
+
+
+def stored_neighbors(spark, ratings, rated):
+    """Everyone's twenty nearest by brute force, as a table and as a matrix of weights."""
+    records, weights = [], np.zeros((120, 120))
+    for a, rank, b, score, _ in all_nearest(ratings, rated, 20):
+        records.append((a, rank, int(b), float(score)))
+        weights[a, b] = score
+    schema = "user_id long, rank int, neighbor_id long, similarity double"
+    return materialize(small_frame(spark, records, schema)), weights
+
+
+@pytest.mark.parametrize("kind", ["even", "skewed"])
+def test_only_giant_neighbours_are_asked_track_by_track(spark, request, kind):
+    matrix, ratings, rated = request.getfixturevalue(kind)
+    neighbors, weights = stored_neighbors(spark, ratings, rated)
+    asked = spark.range(120**2).selectExpr("id DIV 120 AS user_id", "id % 120 AS track_id")
+    found = knn.knn_predict(matrix, neighbors, asked)
+    assert bool(PROBE_SHUFFLE.search(executed_plan(found))) == (kind == "skewed")
+
+    means = ratings.sum(axis=1, keepdims=True) / rated.sum(axis=1, keepdims=True)
+    total = np.where(weights @ rated > 0, weights @ rated, 1)
+    expected = means + weights @ ((ratings - means) * rated) / total
+    assert_allclose(np.array(rows(found))[:, 2], expected.ravel(), atol=1e-9)
+
+
+def test_a_fold_frees_its_files_before_the_next_begins(spark, even):
+    files, n_present = [], []
+
+    def noting(train):
+        files.append(train.cells.inputFiles()[0])
+        n_present.append(sum(filesystem.exists(spark, path) for path in files))
+        return knn.top_neighbors(train)
+
+    with mock.patch.object(evaluation, "top_neighbors", noting):
+        errors = evaluation.knn_cross_validation(even[0].cells, folds=2)
+    assert n_present == [1, 1]
+    assert sum(n for (n,) in rows(errors, "n_test")) == even[0].n_cells
