@@ -92,7 +92,7 @@ def knn_support_sweep(
     """Hold-out ``rmse`` and ``n_covered`` for each required number of common tracks.
 
     Without hits, pairs are few and are computed once, at the lowest minimum. With hits they may be
-    too many to list, so each minimum gets a search of its own.
+    too many to list, so each minimum gets a search of its own, one after the other.
     """
     if not has_hits(train):
         edges = symmetrize(similar_pairs(train, min(minimums)))
@@ -100,8 +100,9 @@ def knn_support_sweep(
         options = options.where("n_common >= minimum")
         chosen = top_n(options, ["user_id", "minimum"], k, "similarity", "neighbor_id")
     else:
-        each = (top_neighbors(train, k, m).withColumn("minimum", F.lit(m)) for m in minimums)
-        chosen = functools.reduce(DataFrame.union, each)
+        with freeing_shuffles(test.sparkSession):
+            each = {m: materialize(top_neighbors(train, k, m)) for m in minimums}
+        chosen = _labelled(each, "minimum").repartition("user_id")
     neighbors = chosen.groupBy("user_id", "neighbor_id", "similarity").agg(
         *[F.expr(f"max(minimum = {m}) AS chosen_at_{m}") for m in minimums]
     )

@@ -76,10 +76,11 @@ def tally(
         summed = votes.groupBy(*keys, *also_by).agg(*totals).drop(*also_by)
         return summed if barred is None else summed.join(barred, keys, "left_anti")
 
+    def count(pairs: DataFrame, *also_by: str) -> DataFrame:
+        return add_up(as_votes(pairs, *also_by), *also_by)
+
     def count_in_full(some_ballots: DataFrame) -> DataFrame:
-        pairs = matrix.expand(some_ballots, turnout.gather_by, turnout.n_votes)
-        gathering = matrix.gathering(turnout.gather_by)
-        return add_up(as_votes(pairs, *gathering), *gathering)
+        return matrix.expand(some_ballots, turnout.gather_by, turnout.n_votes, count)
 
     giants = _giants(matrix, turnout)
     if giants is None:

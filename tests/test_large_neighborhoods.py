@@ -85,3 +85,11 @@ def test_a_fold_frees_its_files_before_the_next_begins(spark, even):
         errors = evaluation.knn_cross_validation(even[0].cells, folds=2)
     assert n_present == [1, 1]
     assert sum(n for (n,) in rows(errors, "n_test")) == even[0].n_cells
+
+
+def test_pairs_that_hits_cannot_carry_far_enough_reach_no_join(skewed):
+    matrix, ratings, rated = skewed
+    with mock.patch.object(similarity, "_add_hits", wraps=similarity._add_hits) as completing:
+        found = rows(similarity.similar_pairs(matrix, 5))
+    assert_allclose(found, all_pairs(ratings, rated, lambda n: np.triu(n >= 5, 1)))
+    assert completing.call_args.args[1].count() == len(found)
