@@ -93,3 +93,14 @@ def test_pairs_that_hits_cannot_carry_far_enough_reach_no_join(skewed):
         found = rows(similarity.similar_pairs(matrix, 5))
     assert_allclose(found, all_pairs(ratings, rated, lambda n: np.triu(n >= 5, 1)))
     assert completing.call_args.args[1].count() == len(found)
+
+
+def test_co_ratings_are_listed_without_shuffling_a_row_for_each_track(even):
+    matrix, ratings, rated = even
+    found = similarity.co_ratings(matrix)
+    assert not PROBE_SHUFFLE.search(executed_plan(found))
+    assert rows(found) == [
+        (a, b, track, ratings[a, track], ratings[b, track])
+        for a, b, _, _ in all_pairs(ratings, rated, lambda n: np.triu(n >= 10, 1))
+        for track in np.flatnonzero(rated[a] & rated[b])
+    ]
