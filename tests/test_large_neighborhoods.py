@@ -104,3 +104,12 @@ def test_co_ratings_are_listed_without_shuffling_a_row_for_each_track(even):
         for a, b, _, _ in all_pairs(ratings, rated, lambda n: np.triu(n >= 10, 1))
         for track in np.flatnonzero(rated[a] & rated[b])
     ]
+
+
+def test_only_changed_cells_are_looked_up_in_the_histories_of_partners(spark, even):
+    matrix, ratings, rated = even
+    changed = small_frame(spark, [(7, 3), (7, 3), (7, 999)], "user_id long, track_id long")
+    found = similarity.touched_pairs(matrix, changed)
+    assert not PROBE_SHUFFLE.search(executed_plan(found))
+    pairs = all_pairs(ratings, rated, lambda n: np.triu(n >= 10, 1))
+    assert_allclose(rows(found), [p for p in pairs if 7 in p[:2] and rated[[*p[:2]], 3].all()])
