@@ -23,7 +23,7 @@ from earshot.llm.seeds import Block
 from earshot.llm.words import ODD_MULTIPLIER
 
 BANDS = (
-    "block long, own_block long, doc_id long, offset long, words binary,"
+    "block long, own_block long, doc_id long, offset long, n_words long, words binary,"
     " starts array<long>, source_starts array<long>, spans array<long>"
 )
 COMPOUND_SEEDS = "block long, seed long, start long, origin long, span long"
@@ -50,8 +50,9 @@ class Matches(NamedTuple):
 
     @classmethod
     def of(cls, rows: pa.Table) -> Matches:
-        """Read the columns of the same names."""
-        return cls(*(rows[name].to_numpy() for name in cls._fields))
+        """Read rows that hold lists of ``starts``, ``source_blocks`` and so on."""
+        columns = (pc.list_flatten(rows[f"{name}s"]) for name in cls._fields)
+        return cls(*(column.to_numpy().astype(np.int64) for column in columns))
 
     @property
     def shift(self) -> np.ndarray:
@@ -231,6 +232,7 @@ def _as_rows(
         "own_block": np.full(len(firsts), block.name),
         "doc_id": block.doc_ids[owners],
         "offset": first - block.words.offsets[owners],
+        "n_words": stop - first,
         "words": [words[start:end].tobytes() for start, end in zip(first, stop)],
         "starts": bands.holding(matches.start - first[bands.owners]).to_arrow(),
         "source_starts": bands.holding(matches.source_start).to_arrow(),

@@ -19,8 +19,7 @@ the greatest of their texts. Other columns are only carried along.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import replace
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
@@ -33,7 +32,7 @@ from earshot.llm.arrays import Lists
 from earshot.llm.bands import BANDS, COMPOUND_SEEDS, compound_seeds, long_bands, open_bands
 from earshot.llm.frames import broadcast_if_small, map_rows, one_row_per_id, store, stores_result
 from earshot.llm.passage_rule import Passage, PassageSearch, fewest_covering, passages_between
-from earshot.llm.seeds import BLOCK_WORDS, Block, Corpus
+from earshot.llm.seeds import BLOCK_WORDS, MATCH_BYTES, Block, Corpus
 from earshot.operators.skew import HotKeys, attach
 
 _WORD_AND_SPACE = re.compile(r"[^ \t-\r]+[ \t-\r]*")
@@ -41,6 +40,14 @@ _PASSAGES = (
     "doc_id long, source_id long, start int, end int, source_start int, source_end int, edits int"
 )
 
+# The bytes of disk that a row of matches or a passage takes, and a band.
+_KNOWN_BYTES = f"64 + {MATCH_BYTES}L * coalesce(array_size(starts), 0)"
+_BAND_BYTES = f"{_KNOWN_BYTES} + 4 * n_words"
+
+# What a compound seed takes when stored, and in the shuffles that join it to its first occurrence.
+_SEED_BYTES = 16
+_JOINED_SEED_BYTES = 80
+
 
 @stores_result
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -55,11 +62,10 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     corpus = Corpus.of(one_row_per_id(texts, "doc_id", "text"))
     matches = corpus.first_matches(search.seed_words, search.intact(search.seed_words))
 
-    bands = corpus.by_block(matches, partial(long_bands, search=search), BANDS)
-    found = _align(bands, corpus, search)
+    found = _passages(matches, corpus, long_bands, search)
     compound = _compound_matches(_by_kind(match=matches, passage=found), corpus, search)
     known = _by_kind(match=matches, passage=found, compound=compound)
-    rest = _align(corpus.by_block(known, partial(open_bands, search=search), BANDS), corpus, search)
+    rest = _passages(known, corpus, open_bands, search)
 
     def fewest(doc_id: int, passages: list[dict]) -> Iterator[tuple]:
         spans = fewest_covering([tuple(passage.values()) for passage in passages])
@@ -150,48 +156,92 @@ def _by_kind(**tables: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), marked)
 
 
-@stores_result
+def _loads(
+    known: DataFrame, corpus: Corpus, make: Callable, size: Callable[[dict], int]
+) -> DataFrame:
+    """Each block's ``n_bytes``: the ``size`` of what ``make`` gives for it, which is not kept."""
+
+    def measure(block: Block, rows: pa.Table) -> dict:
+        return {"block": [block.name], "n_bytes": [size(make(block, rows))]}
+
+    schema = "block long, n_bytes long"
+    return corpus.in_turns(known, _KNOWN_BYTES, measure, schema, with_words=False)
+
+
 def _compound_matches(known: DataFrame, corpus: Corpus, search: PassageSearch) -> DataFrame:
-    """A match from each later occurrence of a compound seed to its first one."""
+    """A match from each later occurrence of a compound seed to its first one.
+
+    If the seeds are too many to store, they are made anew for each share of their hashes.
+    """
     make = partial(compound_seeds, search=search)
-    seeds = store(corpus.by_block(known, make, COMPOUND_SEEDS, with_words=False))
+    loads = _loads(known, corpus, make, lambda seeds: _SEED_BYTES * len(seeds["seed"]))
+    n_shares = corpus.n_turns(loads.selectExpr("coalesce(sum(n_bytes), 0)").first()[0])
+
+    def make_share(block: Block, rows: pa.Table, share: int) -> dict:
+        seeds = make(block, rows)
+        is_due = seeds["seed"] % n_shares == share
+        return {name: column[is_due] for name, column in seeds.items()}
+
+    shares = (partial(make_share, share=share) for share in range(n_shares))
+    return reduce(DataFrame.union, (_join_seeds(known, corpus, share) for share in shares))
+
+
+@stores_result
+def _join_seeds(known: DataFrame, corpus: Corpus, make: Callable) -> DataFrame:
+    """The matches among the seeds that ``make`` gives. Equal seeds are joined in the same turn."""
+    seeds = corpus.in_turns(known, _KNOWN_BYTES, make, COMPOUND_SEEDS, with_words=False)
+    n_turns = corpus.n_turns(_JOINED_SEED_BYTES * seeds.count())
+    turns = (seeds.where(f"pmod(xxhash64(seed), {n_turns}) = {turn}") for turn in range(n_turns))
+    return reduce(DataFrame.union, (store(_to_firsts(own)) for own in turns))
+
+
+def _to_firsts(seeds: DataFrame) -> DataFrame:
     firsts = seeds.groupBy("seed").agg(
         F.expr("min(struct(block, start, origin, span)) AS first"), F.expr("count(*) AS n")
     )
+    columns = "starts", "source_blocks", "source_starts", "spans"
     return (
         attach(seeds, firsts.where("n > 1"), "seed")
         .where("block != first.block OR start != first.start")
         .withColumn("common", F.greatest("origin", "first.origin"))
         .selectExpr(
             "block",
-            "start + common - origin AS start",
-            "first.block AS source_block",
-            "first.start + common - first.origin AS source_start",
-            "least(origin + span, first.origin + first.span) - common AS span",
+            "int(start + common - origin) AS starts",
+            "first.block AS source_blocks",
+            "int(first.start + common - first.origin) AS source_starts",
+            "int(least(origin + span, first.origin + first.span) - common) AS spans",
         )
-        .where("span > 0")
+        .where("spans > 0")
+        .groupBy("block")
+        .agg(F.collect_set(F.struct(*columns)).alias("matches"))
+        .select("block", *(f"matches.{name}" for name in columns))
     )
 
 
-@stores_result
-def _align(bands: DataFrame, corpus: Corpus, search: PassageSearch) -> DataFrame:
-    """The passages of some bands. A block that many copy from serves them in several tasks.
+def _passages(
+    known: DataFrame, corpus: Corpus, choose_bands: Callable, search: PassageSearch
+) -> DataFrame:
+    """The passages of the chosen bands. Only a turn's worth of bands is stored at a time."""
+    make = partial(choose_bands, search=search)
 
-    If the bands hold much text, the blocks take turns, which bounds the shuffle files on disk.
-    """
-    bands = store(bands)
-    demand = store(bands.groupBy("block").agg(F.expr("sum(length(words)) DIV 4 AS n_rows")))
+    def size(bands: dict) -> int:
+        return 4 * bands["n_words"].sum() + MATCH_BYTES * len(bands["starts"].values)
+
+    parts = corpus.parts(_loads(known, corpus, make, size))
+    return reduce(DataFrame.union, (_align(known, part, make, corpus, search) for part in parts))
+
+
+@stores_result
+def _align(
+    known: DataFrame, part: Corpus, make_bands: Callable, corpus: Corpus, search: PassageSearch
+) -> DataFrame:
+    """The passages of a part's bands. A block that many copy from serves them in several tasks."""
+    bands = part.in_turns(part.own(known), _KNOWN_BYTES, make_bands, BANDS)
+    demand = store(bands.groupBy("block").agg(F.sum("n_words").alias("n_rows")))
     (n_words,) = demand.selectExpr("coalesce(sum(n_rows), 0)").first()
     lanes = HotKeys("block", BLOCK_WORDS, n_words, demand)
     align, schema = partial(_align_with_block, search=search), f"block long, {_PASSAGES}"
-    n_turns = 1 + 2 * n_words // (corpus.n_words + 1)
-
-    def take_turn(turn: int) -> DataFrame:
-        is_due = F.pmod(F.xxhash64("block"), F.lit(n_turns)) == turn
-        sources = replace(corpus, blocks=corpus.blocks.where(is_due))
-        return store(sources.by_block(bands.where(is_due), align, schema, lanes))
-
-    return reduce(DataFrame.union, map(take_turn, range(n_turns)))
+    return corpus.in_turns(bands, _BAND_BYTES, align, schema, lanes)
 
 
 def _align_with_block(block: Block, bands: pa.Table, search: PassageSearch) -> dict:

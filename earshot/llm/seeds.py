@@ -4,19 +4,22 @@ The texts are stored as word hashes, in order of their ids, in *blocks* of about
 block sends each of its distinct k-mers once, so no k-mer is a hot key however common it is. They
 travel in arrays to shards, which tell every later block where a k-mer came first. Neighbouring
 k-mers that came first side by side are then merged into one *match*.
+
+The larger a corpus, the more of its k-mers repeat by chance, so all that follows from matches grows
+faster than the text. Each step is therefore measured first and then taken in *turns*, which keep
+only a fixed number of bytes for each word of the corpus on disk at once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -28,17 +31,25 @@ from earshot.llm.words import Words, ngrams, small_batches
 from earshot.operators.skew import HotKeys, Sizing
 
 BLOCK_WORDS = 1 << 20
-MATCHES = "block long, start long, source_block long, source_start long, span long"
+MATCHES = (
+    "block long, starts array<int>, source_blocks array<long>, source_starts array<int>,"
+    " spans array<int>"
+)
+
+# What a match or a repeated k-mer takes in a shuffle file.
+MATCH_BYTES = 16
 
 _TEXT_BYTES_PER_TASK = 24 << 20
 _SHARD_SEEDS = 1 << 21
 
-# The k-mers are exchanged in this many turns, so that only a part of them is on disk at once.
-_TURNS = 2
+# A turn moves or stores this much for each word of the corpus, unless that is too little to matter.
+_TURN_BYTES_PER_WORD = 2
+_LEAST_TURN_BYTES = 64 << 20
 
 _BLOCKS = "block long, doc_ids array<long>, offsets array<long>, words binary"
 _PACKETS = "shard long, block long, entries array<long>"
-_REPLIES = "block long, places array<int>, source_blocks array<long>, source_places array<int>"
+_REPLIES = "block long, n_places long, places binary, source_blocks binary, source_places binary"
+_REPLY_TYPES = {"places": "<i4", "source_blocks": "<i8", "source_places": "<i4"}
 
 
 class Block(NamedTuple):
@@ -67,11 +78,16 @@ class Block(NamedTuple):
 
 @dataclass(frozen=True)
 class Corpus:
-    """Stored ``blocks`` with ``n_words`` in all, of which the ``longest`` block has so many."""
+    """Stored ``blocks`` with ``n_words`` in all, of which the ``longest`` block has so many.
+
+    A turn takes about ``turn_bytes`` of disk. A part of a corpus has the blocks within ``bounds``.
+    """
 
     blocks: DataFrame
     n_words: int
     longest: int
+    turn_bytes: int
+    bounds: tuple[int, int] | None = None
 
     @classmethod
     def of(cls, texts: DataFrame) -> Corpus:
@@ -83,31 +99,79 @@ class Corpus:
         gather = partial(_to_blocks, size=BLOCK_WORDS)
         blocks = store(in_order.withColumn("text", text_of()).mapInArrow(gather, _BLOCKS))
         length = F.element_at("offsets", -1)
-        return cls(blocks, *blocks.agg(F.sum(length), F.max(length)).fillna(0).first())
+        n_words, longest = blocks.agg(F.sum(length), F.max(length)).fillna(0).first()
+        return cls(blocks, n_words, longest, max(_LEAST_TURN_BYTES, _TURN_BYTES_PER_WORD * n_words))
+
+    def n_turns(self, n_bytes: int) -> int:
+        """The number of turns for a step that would take ``n_bytes`` of disk in one."""
+        return max(1, math.ceil(n_bytes / self.turn_bytes))
+
+    def parts(self, loads: DataFrame) -> list[Corpus]:
+        """Ranges of blocks that each fill a turn, given rows of a ``block`` and its ``n_bytes``."""
+        totals = sorted(loads.groupBy("block").sum("n_bytes").collect())
+        names, sizes = np.array(totals, dtype=np.int64).reshape(-1, 2).T
+        if (n_turns := self.n_turns(sizes.sum())) == 1:
+            return [self]
+
+        def part(own: np.ndarray) -> Corpus:
+            some = replace(self, n_words=self.n_words // n_turns, bounds=(*own[[0, -1]].tolist(),))
+            return replace(some, blocks=some.own(self.blocks))
+
+        turns = offsets_of(sizes)[:-1] * n_turns // sizes.sum()
+        return [part(names[turns == turn]) for turn in np.unique(turns)]
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows that name one of these blocks."""
+        return rows if self.bounds is None else rows.where(F.col("block").between(*self.bounds))
 
     def first_matches(self, k: int, densities: dict[int, int]) -> DataFrame:
-        """The runs of ``span`` k-mers from ``start`` on that first occur from ``source_start`` on.
+        """Each block's runs of k-mers that came first side by side, as parallel arrays.
 
         Repeated k-mers count only where ``densities`` has so many of them in so many places.
         """
         return stores_result(self._exchange)(self.blocks, k, densities)
 
     def _exchange(self, blocks: DataFrame, k: int, densities: dict[int, int]) -> DataFrame:
-        n_shards = max(self._n_tasks, math.ceil(self.n_words / _TURNS / _SHARD_SEEDS))
-        place_bits = self.longest.bit_length()
+        n_turns, place_bits = self.n_turns(8 * self.n_words), self.longest.bit_length()
+        n_shards = max(self._n_tasks, math.ceil(self.n_words / n_turns / _SHARD_SEEDS))
+        send = partial(_packets, k=k, n_turns=n_turns, n_shards=n_shards, place_bits=place_bits)
 
         def answer(packets: pa.Table) -> pa.Table:
             return _replies(packets, place_bits)
 
-        replies = [blocks.mapInArrow(partial(_repeats_in_block, k=k), _REPLIES)]
-        for turn in range(_TURNS):
-            send = partial(_packets, k=k, turn=turn, n_shards=n_shards, place_bits=place_bits)
-            shards = blocks.mapInArrow(send, _PACKETS).repartition(self._n_tasks, "shard")
-            replies.append(store(shards.groupBy("shard").applyInArrow(answer, _REPLIES)))
-        by_block = reduce(DataFrame.union, replies).repartition(self._n_tasks, "block")
-        return by_block.groupBy("block").applyInArrow(
-            lambda own: _to_matches(own, densities), MATCHES
+        def merge(own: pa.Table) -> pa.Table:
+            return _to_matches(own, densities)
+
+        replies = store(blocks.mapInArrow(partial(_repeats_in_block, k=k), _REPLIES))
+        for turn in range(n_turns):
+            packets = blocks.mapInArrow(partial(send, turn=turn), _PACKETS)
+            shards = packets.repartition(self._n_tasks, "shard").groupBy("shard")
+            replies = replies.union(store(shards.applyInArrow(answer, _REPLIES)))
+
+        def matches_of(part: Corpus) -> DataFrame:
+            by_block = part.own(replies).repartition(part._n_tasks, "block").groupBy("block")
+            return store(by_block.applyInArrow(merge, MATCHES))
+
+        loads = replies.selectExpr("block", f"{MATCH_BYTES} * n_places AS n_bytes")
+        return reduce(DataFrame.union, map(matches_of, self.parts(loads)))
+
+    def in_turns(
+        self,
+        rows: DataFrame,
+        row_bytes: str,
+        compute: Callable[[Block, pa.Table], dict],
+        schema: str,
+        lanes: HotKeys | None = None,
+        with_words: bool = True,
+    ) -> DataFrame:
+        """Store the result of `by_block` part by part. ``row_bytes`` is SQL for a row's size."""
+        word_bytes = "4 * element_at(offsets, -1)" if with_words else "0"
+        loads = self.blocks.selectExpr("block", f"16L * size(offsets) + {word_bytes} AS n_bytes")
+        results = (
+            store(part.by_block(part.own(rows), compute, schema, lanes, with_words))
+            for part in self.parts(loads.union(rows.selectExpr("block", row_bytes)))
         )
+        return reduce(DataFrame.union, results)
 
     def by_block(
         self,
@@ -182,12 +246,17 @@ def _repeats_in_block(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.
 
 
 def _packets(
-    batches: Iterator[pa.RecordBatch], k: int, turn: int, n_shards: int, place_bits: int
+    batches: Iterator[pa.RecordBatch],
+    k: int,
+    turn: int,
+    n_turns: int,
+    n_shards: int,
+    place_bits: int,
 ) -> Iterator[pa.RecordBatch]:
     """An entry is a k-mer's hash with its place for low bits. All bits choose its shard."""
     for block in _each_block(batches):
         seeds, places = block.seeds(k)
-        sent = np.flatnonzero(seeds.astype(np.uint16) % _TURNS == turn)
+        sent = np.flatnonzero(seeds.astype(np.uint16) % n_turns == turn)
         sent = sent[_first_equal(seeds[sent]) == np.arange(len(sent))]
         seeds, places = seeds[sent], places[sent].view(np.uint64)
         shards = ((mix(seeds) >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
@@ -213,19 +282,21 @@ def _replies(packets: pa.Table, place_bits: int) -> pa.Table:
 def _as_replies(blocks: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> pa.Table:
     later = np.flatnonzero(firsts != np.arange(len(firsts)))
     starts = np.flatnonzero(opens_run(blocks[later]))
-    lists = {
-        "places": places[later].astype(np.int32),
-        "source_blocks": blocks[firsts[later]],
-        "source_places": places[firsts[later]].astype(np.int32),
-    }
     offsets = np.append(starts, len(later))
-    columns = {name: Lists(values, offsets).to_arrow() for name, values in lists.items()}
-    return pa.table({"block": blocks[later[starts]], **columns})
+    columns = {"block": blocks[later[starts]], "n_places": np.diff(offsets)}
+    told = places[later], blocks[firsts[later]], places[firsts[later]]
+    for (name, dtype), values in zip(_REPLY_TYPES.items(), told):
+        lists = Lists(values.astype(dtype), offsets)
+        columns[name] = pa.array([lists[n].tobytes() for n in range(len(lists))], pa.binary())
+    return pa.table(columns)
 
 
 def _to_matches(replies: pa.Table, densities: dict[int, int]) -> pa.Table:
     name = replies["block"][0].as_py()
-    columns = [pc.list_flatten(lists).to_numpy().astype(np.int64) for lists in replies.columns[1:]]
+    columns = [
+        np.frombuffer(b"".join(replies[column].to_pylist()), dtype).astype(np.int64)
+        for column, dtype in _REPLY_TYPES.items()
+    ]
     order = np.argsort(columns[0])
     places, source_blocks, source_places = (column[order] for column in columns)
 
@@ -244,10 +315,11 @@ def _to_matches(replies: pa.Table, densities: dict[int, int]) -> pa.Table:
 
     opens = opens_run(source_blocks, source_places - places, places - np.arange(len(places)))
     matches = {
-        "block": np.full(np.count_nonzero(opens), name),
-        "start": places[opens],
-        "source_block": source_blocks[opens],
-        "source_start": source_places[opens],
-        "span": np.diff(np.flatnonzero(opens), append=len(places)),
+        "starts": places[opens].astype(np.int32),
+        "source_blocks": source_blocks[opens],
+        "source_starts": source_places[opens].astype(np.int32),
+        "spans": np.diff(np.flatnonzero(opens), append=len(places)).astype(np.int32),
     }
-    return pa.table(matches)
+    offsets = np.array([0, np.count_nonzero(opens)])
+    columns = {column: Lists(values, offsets).to_arrow() for column, values in matches.items()}
+    return pa.table({"block": [name], **columns})[: min(1, len(places))]

@@ -242,6 +242,35 @@ def test_a_passage_in_very_many_documents_is_aligned_once_for_each(spark, at_sca
     assert rows(found) == [(doc_id, 0, 20, 80, 20, 80, 0) for doc_id in range(1, 2000)]
 
 
+def test_bands_and_seeds_are_stored_a_part_at_a_time_and_no_passage_is_lost(spark, monkeypatch):
+    monkeypatch.setattr("earshot.llm.seeds.BLOCK_WORDS", 5000)
+    monkeypatch.setattr("earshot.llm.seeds._LEAST_TURN_BYTES", 150_000)
+    monkeypatch.setattr("earshot.llm.passages._SEED_BYTES", 400)
+    monkeypatch.setattr("earshot.llm.passages._JOINED_SEED_BYTES", 800)
+    writer = Writer(3)
+    lines = [writer.words(14) for _ in range(80)]
+    lists = [writer.words(30) + line + writer.words(30) for line in lines * 2]
+    for first in range(0, 80, 4):
+        own = lines[first : first + 4]
+        # Made up for the test: the copy has a word put in wherever two lines meet.
+        lists += [sum(own, []), sum((line + writer.words(1) for line in own), [])]
+    passage, fillers = writer.words(60), ([f"d{i}w{j}" for j in range(40)] for i in range(400))
+    lists += [words[:20] + passage + words[20:] for words in fillers]
+    stored, in_turns = {"own_block": [], "seed": []}, Corpus.in_turns
+
+    def counting(*args, **options):
+        result = in_turns(*args, **options)
+        for column in stored.keys() & result.columns:
+            stored[column].append(result.count())
+        return result
+
+    with mock.patch.object(Corpus, "in_turns", counting):
+        found = repeated_passages(frame(spark, enumerate(texts(lists))))
+    expected = [(n + 1, n) for n in range(160, 200, 2)] + [(n, 200) for n in range(201, 600)]
+    assert rows(found, "doc_id", "source_id") == expected
+    assert all(max(counts) < 0.7 * sum(counts) for counts in stored.values())
+
+
 def test_a_copy_of_a_long_text_that_repeats_itself_is_cut_whole(spark):
     refrains = texts([Writer().words(20) * 2000, ["la"] * 20_000])
     cut = drop_repeated_passages(frame(spark, enumerate(refrains * 2)))
