@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from earshot.llm.decontamination import drop_contaminated
-from earshot.llm.frames import prefer_small_batches, store
+from earshot.llm.frames import prefer_small_batches, stores_result
 from earshot.llm.jaccard import JaccardJoin, drop_near_duplicates
 from earshot.llm.language import drop_rejected, fit_languages
 from earshot.llm.packing import pack_pieces
@@ -78,8 +78,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``, writing each result as Parquet for the next to read.
+
+    Once a stage's result is written, its input and all that it stored on the way are freed.
+    """
+
+    @stores_result
+    def through(docs: DataFrame, stages: list) -> DataFrame:
+        *earlier, (_, stage) = stages
+        return stage(spark, through(docs, earlier) if earlier else docs, sf_dir)
+
+    return through(read_corpus_table(spark, sf_dir, "documents"), STAGES)
