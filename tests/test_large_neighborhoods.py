@@ -113,3 +113,20 @@ def test_only_changed_cells_are_looked_up_in_the_histories_of_partners(spark, ev
     assert not PROBE_SHUFFLE.search(executed_plan(found))
     pairs = all_pairs(ratings, rated, lambda n: np.triu(n >= 10, 1))
     assert_allclose(rows(found), [p for p in pairs if 7 in p[:2] and rated[[*p[:2]], 3].all()])
+
+
+def test_one_long_history_does_not_make_everyone_shuffle_their_votes(spark, skewed):
+    matrix, ratings, rated = skewed
+    neighbors, weights = stored_neighbors(spark, ratings, rated)
+    found = knn.knn_recommend(matrix, neighbors, exclude_seen=True)
+    assert re.search(r"keys=\[listener#\w+, track_id#\w+, _block#", executed_plan(found))
+
+    total = weights @ rated
+    scores = np.where((total > 0) & ~rated, weights @ ratings / np.where(total, total, 1), -np.inf)
+    expected = [
+        (a, rank, track, scores[a, track])
+        for a, best in enumerate(dense.best_columns(scores, 5))
+        for rank, track in enumerate(best, 1)
+        if scores[a, track] > -np.inf
+    ]
+    assert_allclose(rows(found, "user_id", "rank", "track_id", "score"), expected)
