@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose
 
-from earshot.operators import evaluation, knn, similarity
+from earshot.operators import blocks, evaluation, factors, knn, similarity
 from earshot.runtime import materialize, small_frame
 from earshot.session import session_settings
 from earshot.sources import filesystem
 from tests.support import dense
-from tests.support.frames import executed_plan, rows
+from tests.support.frames import executed_plan, rank_one_model, rows
 from tests.test_similarity_join import all_nearest, all_pairs, as_matrix
 
 # A shuffle of one row for every pair and track.
@@ -130,3 +130,14 @@ def test_one_long_history_does_not_make_everyone_shuffle_their_votes(spark, skew
         if scores[a, track] > -np.inf
     ]
     assert_allclose(rows(found, "user_id", "rank", "track_id", "score"), expected)
+
+
+def test_packed_histories_are_shuffled_only_to_their_blocks(spark, even, at_scale):
+    matrix, _, rated = even
+    packed = matrix.cells.groupBy("user_id").agg({"track_id": "collect_list"})
+    packed = packed.toDF("user_id", "tracks")
+    lists = spark.range(10).selectExpr("id", "array(struct(id + 1 AS user_id)) AS _list")
+    found = blocks.join_in_blocks(materialize(lists), packed, ["user_id"], matrix.sizing, "1")
+    assert "REBALANCE" not in executed_plan(found)
+    lengths = rows(found.selectExpr("id", "size(tracks)"))
+    assert lengths == [(n, rated[n + 1].sum()) for n in range(10)]
