@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from earshot.operators.linalg import Multiplier
+from earshot.operators.linalg import Alternation
 from earshot.operators.matrix import SparseMatrix
 from earshot.runtime import checkpoint, small_frame
 
@@ -35,18 +35,20 @@ def singular_values(
 
     noise = F.expr(f"transform(sequence(1, {2 * n}), i -> xxhash64({key}, i) / pow(2, 63))")
     basis = checkpoint(matrix.cells.select(key).distinct().withColumn("features", noise))
-    estimates, to_orthonormal = np.zeros(n), np.eye(2 * n)
-    with Multiplier(matrix, 2 * n) as forth, Multiplier(matrix.transposed(), 2 * n) as back:
-        for iteration in range(1, max_iterations + 1):
-            image = forth(basis, to_orthonormal)
-            basis, basis_gram, _ = back(image.table, _decompose(image.gram)[1])
-            values, to_orthonormal = _decompose(basis_gram)
+    estimates = np.zeros(n)
+    with Alternation(basis, np.eye(2 * n), _to_orthonormal, _to_orthonormal).over(matrix) as steps:
+        for iteration, step in zip(range(1, max_iterations + 1), steps):
+            values, _ = _decompose(step.yy)
             gain, estimates = np.abs(values[:n] - estimates), values[:n]
             if np.all(iteration * gain <= tolerance * estimates):
                 return small_frame(spark, list(enumerate(estimates.tolist(), start=1)), schema)
     raise RuntimeError(f"The singular values did not settle in {max_iterations} iterations.")
 
 
+def _to_orthonormal(gram: np.ndarray) -> np.ndarray:
+    return _decompose(gram)[1]
+
+
 def _decompose(gram: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """From ``VᵀV``, the singular values of ``V`` and a matrix that makes it orthonormal."""
     squares, directions = np.linalg.eigh(gram)
