@@ -75,3 +75,13 @@ def test_most_tracks_are_needed_in_one_shard_only(matrix):
         tracks = rows(found.lists.where("NOT is_row AND NOT is_split"), "shard", "to")
     assert len({shard for shard, _ in tracks}) == 2
     assert sum(to == [shard] for shard, to in tracks) > 0.6 * N_TRACKS
+
+
+def test_trials_trained_together_store_their_track_vectors_only_first_and_last(matrix, ratings):
+    trials = [AlsSettings(rank=rank, iterations=3) for rank in (2, 3)]
+    with stored_tables(matrix) as stored:
+        model = als.als_fit_many(matrix, trials)
+    fits = [dense.als(ratings, dense.start(range(N_TRACKS), t.rank), 3) for t in trials]
+    assert_allclose(stacked(model.users), np.hstack([x for x, _, _ in fits]), atol=1e-10)
+    assert_allclose(stacked(model.tracks), np.hstack([y for _, y, _ in fits]), atol=1e-10)
+    assert n_track_tables(stored) == 2
