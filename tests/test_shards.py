@@ -85,3 +85,12 @@ def test_trials_trained_together_store_their_track_vectors_only_first_and_last(m
     assert_allclose(stacked(model.users), np.hstack([x for x, _, _ in fits]), atol=1e-10)
     assert_allclose(stacked(model.tracks), np.hstack([y for _, y, _ in fits]), atol=1e-10)
     assert n_track_tables(stored) == 2
+
+
+def test_training_errors_are_exact_without_the_track_vectors_being_stored(matrix, ratings):
+    with stored_tables(matrix) as stored:
+        fit = als.als_fit(matrix, AlsSettings(iterations=2))
+    x, _, errors = dense.als(ratings, dense.start(range(N_TRACKS), 15), 2)
+    assert_allclose(fit.errors, errors, rtol=1e-10)
+    assert_allclose(stacked(fit.model.users), x, atol=1e-10)
+    assert n_track_tables(stored) == 2
