@@ -94,3 +94,13 @@ def test_training_errors_are_exact_without_the_track_vectors_being_stored(matrix
     assert_allclose(fit.errors, errors, rtol=1e-10)
     assert_allclose(stacked(fit.model.users), x, atol=1e-10)
     assert n_track_tables(stored) == 2
+
+
+def test_a_fit_in_shards_resumes_after_a_stop(matrix, ratings, tmp_path):
+    arguments = matrix, AlsSettings(rank=2, iterations=2), None, str(tmp_path)
+    with stop_at("tracks", 1):
+        als.als_fit(*arguments)
+    fit = als.als_fit(*arguments)
+    _, y, errors = dense.als(ratings, dense.start(range(N_TRACKS), 2), 2)
+    assert_allclose(fit.errors, errors, rtol=1e-10)
+    assert_allclose(stacked(fit.model.tracks), y, atol=1e-10)
