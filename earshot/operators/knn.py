@@ -190,7 +190,12 @@ def item_knn_recommend(
 ) -> DataFrame:
     """Each listener's ``n`` best unrated tracks, by their own ratings of the tracks' neighbours."""
     user, track, hot = matrix.rows.key, matrix.columns.key, matrix.rows.hot
-    lists = SparseMatrix.of(neighbors, row="neighbor_id", column=track, value="similarity")
+    links = materialize(neighbors.select("neighbor_id", track, "similarity"))
+    # A rated track also votes for itself, with a value that no real link has. That marks it within
+    # the same aggregate and saves shuffling all totals to take the rated tracks out.
+    marks = links.select(track).distinct().selectExpr(track, track, "double('inf')")
+    lists = SparseMatrix.of(links.union(marks), row="neighbor_id", column=track, value="similarity")
+    is_mark = f"neighbor_id = {track}"
     ballots = hot.salt(matrix.cells, by=track).withColumnsRenamed(
         {user: "listener", track: "neighbor_id"}
     )
@@ -198,13 +203,13 @@ def item_knn_recommend(
         measures={
             "points": (f"similarity * {matrix.value}", "sum(points)"),
             "weight": ("similarity", "sum(weight)"),
+            "rated": (is_mark, "max(rated)"),
         },
-        lone_order="similarity = 0",
+        lone_order=f"similarity = 0 OR {is_mark}",
     )
-    rated = matrix.broadcast_if_small(matrix.cells.selectExpr(f"{user} AS listener", track))
     # Ratings fall mostly on popular tracks, which are also those that many others list.
     turnout = _turnout(matrix, lists.rows.overlap / max(1, lists.n_cells))
-    totals = tally(lists, ballots, rule, n, turnout, barred=rated)
+    totals = tally(lists, ballots, rule, n, turnout).where("NOT rated")
     return _best_means(totals, user, track, n).select(user, "rank", track, "score")
 
 

@@ -50,17 +50,10 @@ class Turnout(NamedTuple):
 
 
 def tally(
-    matrix: SparseMatrix,
-    ballots: DataFrame,
-    rule: Rule,
-    n: int,
-    turnout: Turnout,
-    barred: DataFrame | None = None,
+    matrix: SparseMatrix, ballots: DataFrame, rule: Rule, n: int, turnout: Turnout
 ) -> DataFrame:
     """The totals of each ``listener`` and column, for at least the listener's ``n`` best columns.
 
-    The pairs in ``barred`` are left out.
-
     A giant row, such as a shared account that is everyone's neighbour, would make all listeners
     score its whole history. So each listener's giants, their *panel*, are counted after their
     other rows, and only where they can matter.
@@ -73,8 +66,7 @@ def tally(
 
     def add_up(votes: DataFrame, *also_by: str) -> DataFrame:
         totals = [F.expr(f"{total} AS {name}") for name, (_, total) in rule.measures.items()]
-        summed = votes.groupBy(*keys, *also_by).agg(*totals).drop(*also_by)
-        return summed if barred is None else summed.join(barred, keys, "left_anti")
+        return votes.groupBy(*keys, *also_by).agg(*totals).drop(*also_by)
 
     def count(pairs: DataFrame, *also_by: str) -> DataFrame:
         return add_up(as_votes(pairs, *also_by), *also_by)
@@ -93,7 +85,7 @@ def tally(
     early, late = (affected.where(test).select(*ballots.columns) for test in (~is_late, is_late))
 
     totals = materialize(count_in_full(early))
-    contested = totals.select(keys) if barred is None else totals.select(keys).union(barred)
+    contested = totals.select(keys)
     columns = _in_pages(matrix, panels, rule.lone_order)
     votes = _giant_votes(matrix, columns, panels.drop("_giants"), contested, n, turnout)
     votes = as_votes(votes.join(late, ["listener", row]))
@@ -157,7 +149,7 @@ def _giant_votes(
 ) -> DataFrame:
     """For each listener, the cells of their panel that can affect their best ``n``.
 
-    These are the cells on columns that are ``contested``, by other votes or a bar. On every other
+    These are the cells on columns that are ``contested`` by other votes. On every other
     column the panel votes alone, so only the head of each kind is needed: long enough to leave
     ``n`` even if all contested columns of the kind lie in it.
     """

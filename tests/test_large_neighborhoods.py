@@ -141,3 +141,27 @@ def test_packed_histories_are_shuffled_only_to_their_blocks(spark, even, at_scal
     assert "REBALANCE" not in executed_plan(found)
     lengths = rows(found.selectExpr("id", "size(tracks)"))
     assert lengths == [(n, rated[n + 1].sum()) for n in range(10)]
+
+
+@pytest.mark.parametrize("n_hubs", [0, 2])
+def test_rated_tracks_are_taken_out_where_the_votes_are_summed(spark, even, n_hubs):
+    matrix, ratings, rated = even
+    rng = np.random.default_rng(4)
+    linked = rng.random((120, 120)) < 0.05
+    linked[:, :n_hubs] = True
+    weights = linked * ~np.eye(120, dtype=bool) * rng.choice([0.5, 1.0], linked.shape)
+    links = [(*place, float(weight)) for place, weight in np.ndenumerate(weights) if weight]
+    neighbors = small_frame(spark, links, "track_id long, neighbor_id long, similarity double")
+    with session_settings(spark, {"spark.earshot.laneRows": "24"}):
+        found = knn.item_knn_recommend(matrix, neighbors)
+    assert not re.search(r"Join \[listener#\w+, track_id#.*LeftAnti", executed_plan(found))
+
+    total, points = rated @ weights.T, ratings @ weights.T
+    scores = np.where((total > 0) & ~rated, points / np.where(total, total, 1), -np.inf)
+    expected = [
+        (a, rank, track, scores[a, track])
+        for a, best in enumerate(dense.best_columns(scores, 5))
+        for rank, track in enumerate(best, 1)
+        if scores[a, track] > -np.inf
+    ]
+    assert_allclose(rows(found), expected)
