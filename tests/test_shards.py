@@ -104,3 +104,13 @@ def test_a_fit_in_shards_resumes_after_a_stop(matrix, ratings, tmp_path):
     _, y, errors = dense.als(ratings, dense.start(range(N_TRACKS), 2), 2)
     assert_allclose(fit.errors, errors, rtol=1e-10)
     assert_allclose(stacked(fit.model.tracks), y, atol=1e-10)
+
+
+def test_all_settings_of_a_grid_are_tried_on_the_same_shards(spark, matrix):
+    grid = [AlsSettings(rank=rank, iterations=1, reg=0.1) for rank in (1, 2)]
+    expected = rows(weighted_als.tune_observed(matrix.cells, grid)[1])
+    dealing = mock.patch.object(shards, "deal_rows", wraps=shards.deal_rows)
+    with session_settings(spark, LARGE), dealing as dealt:
+        found = rows(weighted_als.tune_observed(matrix.cells, grid)[1])
+    assert_allclose(found, expected, rtol=1e-9)
+    assert dealt.call_count == 1
