@@ -114,3 +114,20 @@ def test_all_settings_of_a_grid_are_tried_on_the_same_shards(spark, matrix):
         found = rows(weighted_als.tune_observed(matrix.cells, grid)[1])
     assert_allclose(found, expected, rtol=1e-9)
     assert dealt.call_count == 1
+
+
+def assert_same_fit_in_shards(spark, matrix, fit):
+    expected = fit()
+    with session_settings(spark, LARGE), stored_tables(matrix) as stored:
+        found = fit()
+    assert_allclose(stacked(found.users), stacked(expected.users), atol=1e-9)
+    assert_allclose(stacked(found.tracks), stacked(expected.tracks), atol=1e-9)
+    assert n_track_tables(stored) == 1
+
+
+def test_implicit_factors_store_their_track_vectors_once(spark, matrix):
+    counts = matrix.cells.withColumnRenamed("rating", "play_count")
+    settings = AlsSettings(rank=3, iterations=2, reg=0.3)
+    assert_same_fit_in_shards(
+        spark, matrix, lambda: weighted_als.als_fit_implicit(counts, settings)
+    )
