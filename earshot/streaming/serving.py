@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from earshot.operators.factors import FactorModel, als_recommend, als_recommend_new
-from earshot.operators.knn import knn_recommend, top_neighbors
+from earshot.operators.knn import NEIGHBORS, knn_recommend, top_neighbors
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.ratings import CELL, is_usable
+from earshot.operators.similarity import MIN_COMMON
 from earshot.operators.skew import attach
 from earshot.plans.stores import RatingStore
 from earshot.runtime import in_parallel, materialize
@@ -18,6 +19,10 @@ from earshot.sources.schemas import REQUESTS
 from earshot.sources.table import DistinctLog, Log, Table
 from earshot.streaming.job import StreamJob
 
+# A full neighbourhood has at least this many ratings. Where those of a batch could cover the whole
+# table, picking them out shuffles more than it saves.
+_RATINGS_PER_ASKER = NEIGHBORS * MIN_COMMON
+
 
 def merge_feeds(requests: DataFrame, updates: DataFrame) -> DataFrame:
     """Requests and rating updates as one feed. Each row leaves the other kind's columns null."""
@@ -135,8 +140,8 @@ class LiveNeighborServer(StreamJob):
     It reads the stream of `merge_feeds`. Each new request gets up to five unrated tracks in
     ``answers``, or one row without a track. Answers come from the ``ratings`` as they stood when
     the batch began, so they wait for no update and never use one made after the request. Then
-    the batch's updates are merged in. Neighbours are found for just the listeners who ask, from a
-    second copy of the ratings that is partitioned by track.
+    the batch's updates are merged in. Neighbours are found for just the listeners who ask: if they
+    are few, from a second copy of the ratings that is partitioned by track.
     """
 
     def __init__(self, ratings: DataFrame, output: str):
@@ -155,14 +160,21 @@ class LiveNeighborServer(StreamJob):
         self.audiences.write(self.ratings.apply(_updates(batch), step), step)
 
     def _answer(self, requests: DataFrame, step: int) -> None:
-        askers = requests.select("user_id")
-        their_tracks = self.ratings.read(matching=askers).select("track_id")
-        audiences = SparseMatrix.of(self.audiences.read(matching=their_tracks))
-        neighbors = materialize(top_neighbors(audiences, only=askers))
-        involved = neighbors.selectExpr("explode(array(user_id, neighbor_id)) AS user_id")
-        histories = SparseMatrix.of(self.ratings.read(matching=involved))
+        histories, neighbors = self._neighborhoods(requests.select("user_id"))
         lists = knn_recommend(histories, neighbors, exclude_seen=True)
         self.answers.write(attach(requests, lists, "user_id", "left"), step)
 
+    def _neighborhoods(self, askers: DataFrame) -> tuple[SparseMatrix, DataFrame]:
+        """A matrix with the histories of the askers and their neighbours, and those neighbours."""
+        everything = self.ratings.read()
+        if askers.distinct().count() * _RATINGS_PER_ASKER >= everything.count():
+            matrix = SparseMatrix.of(everything)
+            return matrix, top_neighbors(matrix, only=askers)
+        their_tracks = self.ratings.read(matching=askers).select("track_id").distinct()
+        audiences = SparseMatrix.of(self.audiences.read(matching=materialize(their_tracks)))
+        neighbors = materialize(top_neighbors(audiences, only=askers))
+        involved = neighbors.selectExpr("explode(array(user_id, neighbor_id)) AS user_id")
+        return SparseMatrix.of(self.ratings.read(matching=involved)), neighbors
+
     def result(self) -> DataFrame:
         return self.answers.read()
