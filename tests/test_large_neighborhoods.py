@@ -165,3 +165,14 @@ def test_rated_tracks_are_taken_out_where_the_votes_are_summed(spark, even, n_hu
         if scores[a, track] > -np.inf
     ]
     assert_allclose(rows(found), expected)
+
+
+def test_candidates_are_reranked_without_shuffling_a_vector_for_each(spark, at_scale):
+    model = rank_one_model(spark, {0: 1, 1: -1}, {0: 1, 1: 2, 2: 3, 9: 4})
+    candidates = spark.range(12).selectExpr("id DIV 4 AS user_id", "id % 4 AS track_id")
+    found = factors.rerank(candidates, model, n=4)
+    assert "hashpartitioning(_block#" in executed_plan(found)
+    assert rows(found, "user_id", "rank", "track_id", "model_score") == [
+        *[(0, 1, 2, 3), (0, 2, 1, 2), (0, 3, 0, 1)],
+        *[(1, 1, 0, -1), (1, 2, 1, -2), (1, 3, 2, -3)],
+    ]
