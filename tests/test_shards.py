@@ -131,3 +131,10 @@ def test_implicit_factors_store_their_track_vectors_once(spark, matrix):
     assert_same_fit_in_shards(
         spark, matrix, lambda: weighted_als.als_fit_implicit(counts, settings)
     )
+
+
+def test_rated_cell_factors_store_their_track_vectors_once(spark, matrix):
+    settings = AlsSettings(rank=3, iterations=2)
+    assert_same_fit_in_shards(
+        spark, matrix, lambda: weighted_als.als_fit_observed(matrix.cells, settings)
+    )
