@@ -6,17 +6,24 @@ reached, so repeating an update changes nothing. Step 0 is the starting state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from earshot.functions.scores import rating_bin
 from earshot.operators.matrix import SparseMatrix
-from earshot.operators.plays import COUNT_KEY, bin_ratings, distinct_keys, encode_ids
+from earshot.operators.plays import COUNT_KEY, distinct_keys, encode_ids
 from earshot.operators.ratings import CELL, is_usable, latest_updates
 from earshot.operators.similarity import similar_pairs, touched_pairs
+from earshot.operators.skew import HotKeys, Sizing
 from earshot.runtime import in_parallel, materialize
 from earshot.sources.schemas import RATING_UPDATES
 from earshot.sources.table import DistinctLog, Log, Table
 
+# A lane of play counts becomes a file of its own, so it is this many times as wide as others.
+_LANE_WIDENING = 16
+
 
 class RatingStore:
     """The latest rating of each listener and track, under ``<path>/ratings``.
@@ -80,30 +87,56 @@ class PlayCountStore:
         )
         self.table = Table(spark, f"{path}/ratings", schema, key=COUNT_KEY)
 
-    def add(self, counts: DataFrame, step: int) -> DataFrame:
-        """Add new play counts, and return the rows whose count or rating changed."""
-        if self.table.has(step):
-            return self.table.changes()
-        return self.table.write(self.changes_from(counts), step)
-
-    def changes_from(self, counts: DataFrame) -> DataFrame:
-        """The rows whose count or rating would change if new play counts were added.
+    def add(
+        self, counts: DataFrame, step: int, note: Callable[[DataFrame], object] | None = None
+    ) -> DataFrame:
+        """Add new play counts, and return the rows whose count or rating changed.
 
         New plays can move a listener's extremes, so all of that listener's rows are rated again.
-        Listeners without new plays are not touched.
+        One shuffle serves to add up, rate and write. For the ``note``, see `Table.rewrite`.
         """
-        stored = self.table.read(matching=counts.select("user_key"))
-        totals = (
-            stored.selectExpr(*COUNT_KEY, "play_count", "rating")
-            .union(counts.selectExpr(*COUNT_KEY, "play_count", "NULL AS rating"))
-            .groupBy(*COUNT_KEY)
-            .agg(
-                F.expr("sum(play_count) AS play_count"),
-                F.expr("max(rating) AS old_rating"),
-                F.expr("max(rating IS NULL) AS played"),
-            )
+        if self.table.has(step):
+            return self.table.changes()
+        stored, layout = self.table.around(counts)
+        both = stored.unionByName(counts.select(*COUNT_KEY, "play_count"), allowMissingColumns=True)
+        hot = _shared_accounts(both)
+        place = ["part", *hot.lane]
+        placed = hot.salt(both, by="track_key").withColumn("part", layout.part).repartition(*place)
+
+        extremes = {"lowest": F.min("play_count"), "highest": F.max("play_count")}
+        lane = Window.partitionBy(*place, "user_key")
+        bounds = {name: extreme.over(lane) for name, extreme in extremes.items()}
+        totals = _totals(placed, *place)
+        if hot.counts is not None:
+            split = _totals(hot.apart(both, "user_key")[1]).groupBy("user_key")
+            overall = split.agg(*(extreme.alias(name) for name, extreme in extremes.items()))
+            totals = totals.join(F.broadcast(materialize(overall)), "user_key", "left")
+            bounds = {name: F.coalesce(name, bound) for name, bound in bounds.items()}
+        rated = (
+            totals.withColumns(bounds)
+            .withColumn("rating", rating_bin(*map(F.col, ["play_count", *extremes])))
+            .withColumn("is_changed", F.expr("played OR rating != stored_rating"))
+            .withColumn("old_rating", F.expr("IF(is_changed, stored_rating, old_rating)"))
         )
-        return bin_ratings(materialize(totals)).where("played OR rating != old_rating")
+        return self.table.rewrite(rated, layout, step, note)
+
+
+def _shared_accounts(counts: DataFrame) -> HotKeys:
+    """The listeners with too many rows to be rated in one place."""
+    width = _LANE_WIDENING * Sizing.of(counts.sparkSession).lane_rows
+    sizes = counts.groupBy("user_key").agg(F.expr("count(*) AS n_rows"))
+    large = materialize(sizes.where(f"n_rows > {width}"))
+    return HotKeys("user_key", width, counts.count(), None if large.isEmpty() else large)
+
+
+def _totals(counts: DataFrame, *also_by: str) -> DataFrame:
+    """Add up the stored counts and the new ones, which have no rating yet."""
+    return counts.groupBy(*also_by, *COUNT_KEY).agg(
+        F.expr("sum(play_count) AS play_count"),
+        F.expr("max(old_rating) AS old_rating"),
+        F.expr("max(rating) AS stored_rating"),
+        F.expr("max(rating IS NULL) AS played"),
+    )
 
 
 class SimilarityStore:

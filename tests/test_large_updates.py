@@ -45,3 +45,31 @@ def test_many_askers_get_the_same_answers_without_their_ratings_being_picked_out
     assert len(answers) > 3 and [row[:-1] for row in answers] == [
         row[:-1] for row in rows(server.answers.written(2))
     ]
+
+
+COUNTS = "user_key string, track_key string, song string, play_count long"
+
+
+def test_plays_are_added_up_rated_and_written_in_one_shuffle(spark, at_scale, tmp_path):
+    store = PlayCountStore(spark, str(tmp_path))
+    first = [("a", "x", "X", 1), ("a", "y", "Y", 2), ("b", "x", "X", 4)]
+    store.add(small_frame(spark, first, COUNTS), 0)
+    second = small_frame(spark, [("a", "z", "Z", 11)], COUNTS)
+    assert n_shuffles_in_last_save(lambda: store.add(second, 1)) == 1
+
+    table = PlayCountStore(spark, str(tmp_path)).table
+    changed = [("a", "y", "Y", 2, 5, 1), ("a", "z", "Z", 11, None, 5)]
+    untouched = [("a", "x", "X", 1, None, 1), ("b", "x", "X", 4, None, 3)]
+    assert rows(table.changes()) == changed
+    assert rows(table.read()) == sorted(changed + untouched)
+    assert not list(tmp_path.glob("ratings/rows/*/changes"))
+
+
+def test_an_account_in_several_lanes_is_rated_between_its_overall_extremes(spark, tmp_path):
+    store = PlayCountStore(spark, str(tmp_path))
+    counts = [("a", f"t{n:03}", "T", n) for n in range(1, 102)]
+    with session_settings(spark, {"spark.earshot.laneRows": "1"}):
+        for step in range(2):
+            store.add(small_frame(spark, counts, COUNTS), step)
+    expected = [(2 * n, max(1, -(-(n - 1) // 20))) for n in range(1, 102)]
+    assert rows(store.table.read(), "play_count", "rating") == expected
