@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -246,14 +245,11 @@ def knn_predict_variants(
     struct of ``prediction`` and ``n_raters``.
     """
     small, means = matrix.broadcast_if_small, user_means(matrix.cells).drop("n_ratings")
-    deviations = attach(matrix.cells, small(means), "user_id").selectExpr(
-        *CELL, "rating - mean_rating AS deviation"
-    )
-    centred = replace(matrix, cells=deviations, value="deviation")
     pairs = neighbors.withColumnRenamed("user_id", "listener")
+    pairs = pairs.withColumnRenamed("neighbor_id", "user_id")
     asked = cells.selectExpr("user_id AS listener", "track_id")
-    votes = probe(centred, pairs.withColumnRenamed("neighbor_id", "user_id"), asked, "listener")
-    votes = votes.withColumnRenamed("user_id", "neighbor_id")
+    votes = probe(matrix, pairs, asked, "listener", centred=True)
+    votes = votes.withColumnsRenamed({"user_id": "neighbor_id", matrix.value: "deviation"})
     votes = votes.withColumnRenamed("listener", "user_id")
     sums = []
     for name, condition in variants.items():

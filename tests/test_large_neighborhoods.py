@@ -176,3 +176,26 @@ def test_candidates_are_reranked_without_shuffling_a_vector_for_each(spark, at_s
         *[(0, 1, 2, 3), (0, 2, 1, 2), (0, 3, 0, 1)],
         *[(1, 1, 0, -1), (1, 2, 1, -2), (1, 3, 2, -3)],
     ]
+
+
+def shuffles(frame):
+    """The names of the columns that each shuffle of a plan moves."""
+    frame.collect()
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    return [set(re.findall(r"(\w+)#\d+", columns)) for columns in inputs]
+
+
+def test_histories_reach_their_blocks_uncentred_and_with_one_mean(spark, even, at_scale):
+    matrix, ratings, rated = even
+    neighbors, weights = stored_neighbors(spark, ratings, rated)
+    asked = spark.range(120**2).selectExpr("id DIV 120 AS user_id", "id % 120 AS track_id")
+    found = knn.knn_predict(matrix, neighbors, asked)
+    moved = shuffles(found)
+    assert {"user_id", "track_id", "rating"} not in moved
+    assert any({"_block", "_values", "_mean"} <= columns for columns in moved)
+
+    means = ratings.sum(axis=1, keepdims=True) / rated.sum(axis=1, keepdims=True)
+    total = np.where(weights @ rated > 0, weights @ rated, 1)
+    expected = means + weights @ ((ratings - means) * rated) / total
+    assert_allclose(np.array(rows(found))[:, 2], expected.ravel(), atol=1e-9)
