@@ -263,5 +263,7 @@ def knn_predict_variants(
         ) AS {name}"""
         for name in variants
     ]
-    shifted = cells.join(votes.groupBy(*CELL).agg(*sums), CELL, "left")
-    return attach(shifted, small(means), "user_id", "left").selectExpr(*cells.columns, *results)
+    # The means are joined first, so the sums, which widen with every variant, move only once.
+    with_means = attach(cells, small(means), "user_id", "left")
+    shifted = with_means.join(votes.groupBy(*CELL).agg(*sums), CELL, "left")
+    return shifted.selectExpr(*cells.columns, *results)

@@ -199,3 +199,15 @@ def test_histories_reach_their_blocks_uncentred_and_with_one_mean(spark, even, a
     total = np.where(weights @ rated > 0, weights @ rated, 1)
     expected = means + weights @ ((ratings - means) * rated) / total
     assert_allclose(np.array(rows(found))[:, 2], expected.ravel(), atol=1e-9)
+
+
+def test_the_sums_of_a_sweep_are_not_shuffled_again_to_meet_the_means(spark, even, at_scale):
+    matrix, ratings, rated = even
+    neighbors, weights = stored_neighbors(spark, ratings, rated)
+    found = evaluation.knn_sweep(matrix, neighbors, matrix.cells, sizes=[5, 20])
+    assert not any("v5_shift" in columns for columns in shuffles(found))
+
+    means = ratings.sum(axis=1, keepdims=True) / rated.sum(axis=1, keepdims=True)
+    total = np.where(weights @ rated > 0, weights @ rated, 1)
+    errors = ratings - means - weights @ ((ratings - means) * rated) / total
+    assert_allclose(rows(found)[1], (20, rated.sum(), np.sqrt(np.mean(errors[rated] ** 2))))
