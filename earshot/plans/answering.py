@@ -32,11 +32,11 @@ from earshot.operators.rating_index import RatingIndex
 from earshot.operators.ratings import (
     CELL,
     attach_names,
-    current_ratings,
+    first_and_last_names,
     for_users,
+    ratings_by_listener,
     seen_tracks,
     split_ratings,
-    track_names,
 )
 from earshot.operators.search import TrackIndex, best_products
 from earshot.runtime import in_parallel, materialize, small_frame
@@ -164,8 +164,8 @@ def train_recommenders(
     The manifest is written last, so whoever answers meanwhile still uses the models before.
     """
     spark = rated.sparkSession
-    matrix = SparseMatrix.of(current_ratings(rated, order_by))
-    labelled = rated.where("song IS NOT NULL")
+    matrix = SparseMatrix.of(ratings_by_listener(rated, order_by))
+    names = materialize(first_and_last_names(rated.where("song IS NOT NULL"), order_by))
 
     def by_key(name: str, key: str, rows: DataFrame) -> dict:
         return {name: LookupTable.write(rows, f"{output}/{name}", key).record()}
@@ -184,7 +184,7 @@ def train_recommenders(
         return save_all(
             partial(by_key, "neighbors", "user_id", neighbors),
             lambda: RatingIndex.write(matrix.cells, output).record(),
-            partial(by_key, "knn_names", "track_id", track_names(labelled, "last", order_by)),
+            partial(by_key, "knn_names", "track_id", names.selectExpr("track_id", "last AS song")),
             partial(report, "holdout_error", errors),
         )
 
@@ -195,7 +195,7 @@ def train_recommenders(
             lambda: {"index": save_index(spark, fit.model.indexed().index, f"{output}/index")},
             partial(by_key, "users", "user_id", fit.model.users),
             partial(by_key, "tracks", "track_id", fit.model.tracks),
-            partial(by_key, "als_names", "track_id", track_names(labelled, "first", order_by)),
+            partial(by_key, "als_names", "track_id", names.selectExpr("track_id", "first AS song")),
             partial(report, "training_error", training_curve(spark, fit).drop("converged")),
         )
 
