@@ -138,3 +138,11 @@ def test_rated_cell_factors_store_their_track_vectors_once(spark, matrix):
     assert_same_fit_in_shards(
         spark, matrix, lambda: weighted_als.als_fit_observed(matrix.cells, settings)
     )
+
+
+def test_the_starting_vectors_are_delivered_once_though_a_listener_is_split(matrix):
+    with stored_tables(matrix) as stored:
+        als.als_fit(matrix, AlsSettings(rank=2, iterations=1))
+    plans = [table._jdf.queryExecution().optimizedPlan().toString() for table, _ in stored]
+    first_pass = next(plan for plan in plans if "FlatMapCoGroups" in plan)
+    assert first_pass.count("FlatMapCoGroups") == 1
