@@ -1,9 +1,11 @@
 """Steps whose shuffles must not outgrow their input: what they move, and that rows stay right."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators import ratings
+from earshot.operators import matrix, ratings
 from earshot.runtime import materialize
 from earshot.session import session_settings
 from tests.support.frames import rows
@@ -46,3 +48,12 @@ def test_one_pass_gives_both_names_of_a_track(rated):
     names = ratings.first_and_last_names(rated)
     for keep in "first", "last":
         assert rows(names, "track_id", keep) == rows(ratings.track_names(rated, keep))
+
+
+def test_a_matrix_with_hot_keys_reads_its_cells_once_to_count_them(rated, at_scale):
+    cells = ratings.current_ratings(rated)
+    with mock.patch.object(matrix, "materialize", wraps=materialize) as storing:
+        measured = matrix.SparseMatrix.of(cells)
+    assert rows(measured.rows.hot.counts) == [(user, 30) for user in range(50)]
+    (hot_keys,) = storing.call_args.args
+    assert set(hot_keys.inputFiles()).isdisjoint(measured.cells.inputFiles())
