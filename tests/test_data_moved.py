@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from earshot.operators import matrix, ratings
+from earshot.queries import inputs
 from earshot.runtime import materialize
 from earshot.session import session_settings
 from tests.support.frames import rows
@@ -57,3 +58,12 @@ def test_a_matrix_with_hot_keys_reads_its_cells_once_to_count_them(rated, at_sca
     assert rows(measured.rows.hot.counts) == [(user, 30) for user in range(50)]
     (hot_keys,) = storing.call_args.args
     assert set(hot_keys.inputFiles()).isdisjoint(measured.cells.inputFiles())
+
+
+def test_both_sides_of_a_holdout_are_stored_by_listener(spark, rated, many_tasks, tmp_path):
+    rated.write.parquet(f"{tmp_path}/ratings.parquet")
+    train, test = inputs.holdout(spark, str(tmp_path))
+    expected = ratings.split_ratings(ratings.current_ratings(rated))
+    for stored, side in zip((train.cells, test), expected):
+        assert rows(stored) == rows(side)
+        assert_histories_lie_together(stored)
