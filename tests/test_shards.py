@@ -146,3 +146,13 @@ def test_the_starting_vectors_are_delivered_once_though_a_listener_is_split(matr
     plans = [table._jdf.queryExecution().optimizedPlan().toString() for table, _ in stored]
     first_pass = next(plan for plan in plans if "FlatMapCoGroups" in plan)
     assert first_pass.count("FlatMapCoGroups") == 1
+
+
+def test_implicit_factors_send_the_listeners_once_in_an_iteration(spark, matrix):
+    counts = matrix.cells.withColumnRenamed("rating", "play_count")
+    with session_settings(spark, LARGE), stored_tables(matrix) as stored:
+        weighted_als.als_fit_implicit(counts, AlsSettings(rank=2, iterations=1, reg=0.3))
+    (tracks,) = (table for table, copy in stored if copy.columns == ["track_id", "features"])
+    plan = tracks._jdf.queryExecution().withCachedData()
+    leaves = plan.collectLeaves()
+    assert {leaves.apply(n).nodeName() for n in range(leaves.size())} == {"InMemoryRelation"}
