@@ -12,11 +12,10 @@ from earshot.operators.candidates import borrowed_pairs
 from earshot.operators.hits import has_hits
 from earshot.operators.matrix import SparseMatrix
 from earshot.operators.plays import (
-    bin_ratings,
     distinct_keys,
     encode_ids,
     play_counts,
-    with_ids,
+    rate_with_ids,
     with_keys,
 )
 from earshot.operators.probing import probe
@@ -179,7 +178,7 @@ def recommend_unplayed(plays: DataFrame, item: str, n: int = LIST_LENGTH) -> Dat
     counts = play_counts(plays, ["user_key", item]).withColumnRenamed(item, "track_key")
     counts = materialize(counts)
     ids = materialize(encode_ids(distinct_keys(counts)))
-    matrix = SparseMatrix.of(with_ids(bin_ratings(counts), ids))
+    matrix = SparseMatrix.of(rate_with_ids(counts, ids))
     lists = with_keys(knn_recommend(matrix, top_neighbors(matrix), n, exclude_seen=True), ids)
     return lists.selectExpr("user_key", "rank", f"track_key AS {item}", "score")
 

@@ -86,11 +86,18 @@ def bin_ratings(
     The extremes are aggregated and joined back. A window would put all rows of a shared account
     in one task.
     """
-    extremes = counts.groupBy(user).agg(
+    rated = attach(counts, _extremes(counts, user), user)
+    return rated.select(*counts.columns, _rating(bins).alias(out))
+
+
+def _extremes(counts: DataFrame, user: str) -> DataFrame:
+    return counts.groupBy(user).agg(
         F.min("play_count").alias("_lowest"), F.max("play_count").alias("_highest")
     )
-    rating = rating_bin(F.col("play_count"), F.col("_lowest"), F.col("_highest"), bins)
-    return attach(counts, extremes, user).select(*counts.columns, rating.alias(out))
+
+
+def _rating(bins: int) -> Column:
+    return rating_bin(F.col("play_count"), F.col("_lowest"), F.col("_highest"), bins)
 
 
 def distinct_keys(rows: DataFrame, user: str = "user_key", track: str = "track_key") -> DataFrame:
@@ -110,9 +117,21 @@ def dictionary(ids: DataFrame, kind: str) -> DataFrame:
 
 
 def with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add the ``user_id`` and ``track_id`` of each row's keys."""
+    """Add the ``user_id`` and ``track_id`` of each row's keys.
+
+    Tracks go first. Their keys need not be shuffled again, and histories end up together.
+    """
     users, tracks = dictionary(ids, "user"), dictionary(ids, "track")
-    return rows.join(users, "user_key").join(tracks, "track_key")
+    others = (name for name in rows.columns if name not in ("track_key", "user_key"))
+    joined = rows.join(tracks, "track_key").join(users, "user_key")
+    return joined.select("track_key", "user_key", *others, "user_id", "track_id")
+
+
+def rate_with_ids(counts: DataFrame, ids: DataFrame) -> DataFrame:
+    """`with_ids` and `bin_ratings`, where listeners get their id and extremes in the same join."""
+    extremes = _extremes(counts, "user_key").join(dictionary(ids, "user"), "user_key")
+    rated = attach(counts.join(dictionary(ids, "track"), "track_key"), extremes, "user_key")
+    return rated.select("user_id", "track_id", _rating(RATING_BINS).alias("rating"))
 
 
 def with_keys(rows: DataFrame, ids: DataFrame) -> DataFrame:

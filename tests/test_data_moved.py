@@ -5,7 +5,7 @@ from unittest import mock
 import pytest
 from pyspark.sql import functions as F
 
-from earshot.operators import matrix, ratings
+from earshot.operators import matrix, plays, ratings
 from earshot.queries import inputs
 from earshot.runtime import materialize
 from earshot.session import session_settings
@@ -67,3 +67,15 @@ def test_both_sides_of_a_holdout_are_stored_by_listener(spark, rated, many_tasks
     for stored, side in zip((train.cells, test), expected):
         assert rows(stored) == rows(side)
         assert_histories_lie_together(stored)
+
+
+def test_counts_get_their_ids_with_histories_left_together(rated, at_scale, many_tasks):
+    counts = ratings.current_ratings(rated).selectExpr(
+        "'u' || user_id AS user_key", "'t' || track_id AS track_key", "rating + 1L AS play_count"
+    )
+    ids = plays.encode_ids(plays.distinct_keys(counts))
+    plain = materialize(plays.with_ids(plays.bin_ratings(counts), ids))
+    together = materialize(plays.rate_with_ids(counts, ids))
+    assert rows(together) == rows(plain, "user_id", "track_id", "rating")
+    assert_histories_lie_together(plain)
+    assert_histories_lie_together(together)
