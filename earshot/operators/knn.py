@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from earshot.operators.candidates import borrowed_pairs
 from earshot.operators.hits import has_hits
 from earshot.operators.matrix import SparseMatrix
-from earshot.operators.plays import (
-    distinct_keys,
-    encode_ids,
-    play_counts,
-    rate_with_ids,
-    with_keys,
-)
+from earshot.operators.plays import play_counts, rate_with_ids, stored_ids, with_keys
 from earshot.operators.probing import probe
 from earshot.operators.ranking import top_n
 from earshot.operators.ratings import CELL, user_means
@@ -177,7 +171,7 @@ def recommend_unplayed(plays: DataFrame, item: str, n: int = LIST_LENGTH) -> Dat
     """
     counts = play_counts(plays, ["user_key", item]).withColumnRenamed(item, "track_key")
     counts = materialize(counts)
-    ids = materialize(encode_ids(distinct_keys(counts)))
+    ids = stored_ids(counts)
     matrix = SparseMatrix.of(rate_with_ids(counts, ids))
     lists = with_keys(knn_recommend(matrix, top_neighbors(matrix), n, exclude_seen=True), ids)
     return lists.selectExpr("user_key", "rank", f"track_key AS {item}", "score")

@@ -111,6 +111,11 @@ def encode_ids(keys: DataFrame, first_ids: Mapping[str, int] | None = None) -> D
     return number_rows(keys, ["raw_key"], "id", per="kind", start=first_ids)
 
 
+def stored_ids(rows: DataFrame) -> DataFrame:
+    """`encode_ids` for the keys of some rows, unsorted, from a single compressed copy."""
+    return number_rows(distinct_keys(rows), ["raw_key"], "id", per="kind", store=materialize)
+
+
 def dictionary(ids: DataFrame, kind: str) -> DataFrame:
     """One kind's entries as ``<kind>_key`` and ``<kind>_id``."""
     return ids.where(F.col("kind") == kind).selectExpr(f"raw_key AS {kind}_key", f"id AS {kind}_id")

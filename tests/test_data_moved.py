@@ -79,3 +79,10 @@ def test_counts_get_their_ids_with_histories_left_together(rated, at_scale, many
     assert rows(together) == rows(plain, "user_id", "track_id", "rating")
     assert_histories_lie_together(plain)
     assert_histories_lie_together(together)
+
+
+def test_ids_are_read_from_the_one_copy_that_numbers_them(rated, many_tasks):
+    keys = rated.selectExpr("'u' || user_id AS user_key", "'t' || track_id AS track_key")
+    ids = plays.stored_ids(keys)
+    assert len({path.rsplit("/", 1)[0] for path in ids.inputFiles()}) == 1
+    assert rows(ids) == rows(plays.encode_ids(plays.distinct_keys(keys)))
