@@ -156,3 +156,10 @@ def test_implicit_factors_send_the_listeners_once_in_an_iteration(spark, matrix)
     plan = tracks._jdf.queryExecution().withCachedData()
     leaves = plan.collectLeaves()
     assert {leaves.apply(n).nodeName() for n in range(leaves.size())} == {"InMemoryRelation"}
+
+
+def test_starting_listeners_are_stored_only_with_their_addresses(spark, matrix):
+    with session_settings(spark, LARGE), stored_tables(matrix) as stored:
+        weighted_als.als_fit_observed(matrix.cells, AlsSettings(rank=2, iterations=1))
+    (_, start), *_ = stored
+    assert start.columns == ["key", "to", "features"] and start.count() == N_USERS
