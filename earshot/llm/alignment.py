@@ -15,6 +15,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _EDIT_COST = 3
 _DROP = 8 * _EDIT_COST
 
+# Runs of equal words are compared so many at a time.
+_STRIDE = 16
+
 
 class Match(NamedTuple):
     """Seeds in step with each other, at ``span`` places from ``start`` and ``source_start``."""
@@ -90,21 +93,18 @@ def extend(
     best, best_score = (0, 0, 0), 0
     front, edits, to_b = {from_b - from_a: from_a}, 0, len(b)
     while front:
-        following = {}
+        following, origin = {}, (from_a + from_b) / 2 + _EDIT_COST * edits
         for shift, at in front.items():
-            end = min(to_a, to_b - shift)
+            end = to_a if to_a + shift < to_b else to_b - shift
             if at > end:
                 continue
-            while at < end and a[at] == b[at + shift]:
-                at += 1
-            n_a, n_b = at - from_a, at + shift - from_b
-            score = (n_a + n_b) / 2 - _EDIT_COST * edits
+            if at < end and a[at] == b[at + shift]:
+                at = _run_end(a, b, at + 1, shift, end)
+            score = at + shift / 2 - origin
             if score > best_score:
-                best, best_score = (n_a, n_b, edits), score
+                best, best_score = (at - from_a, at + shift - from_b, edits), score
             if score > best_score - _DROP and at < end:
-                for next_shift, next_at in (shift, at + 1), (shift - 1, at + 1), (shift + 1, at):
-                    if following.get(next_shift, -1) < next_at:
-                        following[next_shift] = next_at
+                _advance(following, shift, at)
         front, edits = following, edits + 1
     return best
 
@@ -117,23 +117,42 @@ def reaches(
     Each ends on a matched word or where both texts end, and gets further than any with fewer edits.
     """
     found, front = [(0, 0, 0)], {from_b - from_a: from_a}
+    to_a, to_b, furthest = len(a), len(b), from_a
     for edits in range(max_edits + 1):
         following = {}
-        for shift, start in front.items():
-            at, end = start, min(len(a), len(b) - shift)
+        for shift, at in front.items():
+            end = to_a if to_a + shift < to_b else to_b - shift
             if at > end:
                 continue
-            while at < end and a[at] == b[at + shift]:
-                at += 1
-            if (at > start or at == len(a) == len(b) - shift) and at - from_a > found[-1][0]:
+            if is_matched := at < end and a[at] == b[at + shift]:
+                at = _run_end(a, b, at + 1, shift, end)
+            if at > furthest and (is_matched or at == to_a == to_b - shift):
+                furthest = at
                 found.append((at - from_a, at + shift - from_b, edits))
-            for next_shift, next_at in (shift, at + 1), (shift - 1, at + 1), (shift + 1, at):
-                if following.get(next_shift, -1) < next_at:
-                    following[next_shift] = next_at
+            _advance(following, shift, at)
         front = following
     return found
 
 
+def _run_end(a: Sequence[int], b: Sequence[int], at: int, shift: int, end: int) -> int:
+    """The first place from ``at`` on where ``a`` differs from the shifted ``b``, or ``end``."""
+    while at + _STRIDE <= end and a[at : at + _STRIDE] == b[at + shift : at + shift + _STRIDE]:
+        at += _STRIDE
+    while at < end and a[at] == b[at + shift]:
+        at += 1
+    return at
+
+
+def _advance(front: dict[int, int], shift: int, at: int) -> None:
+    """Note the three points that one more edit leads to, where they are their diagonal's best."""
+    if shift not in front or front[shift] <= at:
+        front[shift] = at + 1
+    if shift - 1 not in front or front[shift - 1] <= at:
+        front[shift - 1] = at + 1
+    if shift + 1 not in front or front[shift + 1] < at:
+        front[shift + 1] = at
+
+
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     """The score of the best local alignment, and where it starts and ends in the passage.
 

@@ -39,6 +39,29 @@ def opens_run(*columns: np.ndarray) -> np.ndarray:
     return opens
 
 
+def sort_order(*columns: np.ndarray) -> np.ndarray:
+    """The stable order of rows of signed integers, in which the first column counts most.
+
+    Plain sorts are far quicker than indirect ones, so the bits that vary are packed into as few
+    numbers as will hold them beside a row's index, and these are sorted from the last on.
+    """
+    order = np.arange(len(columns[0]))
+    indices, index_bits = order.view(np.uint64), len(order).bit_length()
+    digits, n_used = [], 64
+    for column in reversed(columns) if len(order) else ():
+        values = (column.astype(np.int64, copy=False) - column.min()).view(np.uint64)
+        width = int(values.max()).bit_length()
+        while width:
+            if n_used == 64:
+                digits, n_used = [*digits, np.zeros_like(indices)], index_bits
+            digits[-1] |= values << n_used
+            n_taken = min(width, 64 - n_used)
+            values, width, n_used = values >> n_taken, width - n_taken, n_used + n_taken
+    for digit in digits:
+        order = order[(np.sort(digit[order] | indices) & (1 << index_bits) - 1).view(np.int64)]
+    return order
+
+
 def factorize(*parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values and each value's place among them. Quick if many repeat."""
     # Sharing NumPy's allocator lets either reuse what the other has freed.

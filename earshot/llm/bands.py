@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from earshot.llm.arrays import Lists, mix, offsets_of, opens_run, ranges
+from earshot.llm.arrays import Lists, mix, offsets_of, opens_run, ranges, sort_order
 from earshot.llm.passage_rule import PassageSearch
 from earshot.llm.seeds import Block
 from earshot.llm.words import ODD_MULTIPLIER
@@ -26,7 +26,6 @@ BANDS = (
     "block long, own_block long, doc_id long, offset long, n_words long, words binary,"
     " starts array<long>, source_starts array<long>, spans array<long>"
 )
-COMPOUND_SEEDS = "block long, seed long, start long, origin long, span long"
 
 # Texts share a k-mer or two by chance all the time, so a band needs this many.
 LEAST_SEEDS = 3
@@ -69,7 +68,7 @@ class Matches(NamedTuple):
 
     def merged(self, k: int) -> Matches:
         """One match for all on a diagonal whose words overlap."""
-        own = self.take(np.lexsort((self.start, self.shift, self.source_block)))
+        own = self.take(sort_order(self.source_block, self.shift, self.start))
         diagonals = np.cumsum(opens_run(own.source_block, own.shift))
         firsts = _cluster_starts(diagonals, own.start, own.end(k))
         stops = np.maximum.reduceat(own.start + own.span, firsts)
@@ -134,7 +133,8 @@ def _old_windows(
     names[old] += ranges(matches.source_start, matches.span).view(np.uint64)
     seeds = np.zeros(len(starts), dtype=np.uint64)
     for step in range(n):
-        seeds = seeds * ODD_MULTIPLIER + names[starts + step]
+        seeds *= ODD_MULTIPLIER
+        seeds += names[step:].take(starts)
 
     # As a source, a window is needed once. Its repeats matter only if they could gain a source.
     owns = ~_is_earlier(block, matches, search)
@@ -178,9 +178,10 @@ def _open_words(block: Block, rows: pa.Table) -> np.ndarray:
     """For each place, how many of the words before it are in none of the rows' passages."""
     passages, size = _of_kind(rows, "passage"), block.words.offsets[-1] + 1
     offsets = block.words.offsets[np.searchsorted(block.doc_ids, passages["doc_id"].to_numpy())]
-    edges = (offsets + passages[edge].to_numpy() for edge in ("start", "end"))
-    n_started, n_ended = (np.bincount(places, minlength=size) for places in edges)
-    return offsets_of(np.cumsum(n_started - n_ended) == 0)
+    edges = np.concatenate([offsets + passages[edge].to_numpy() for edge in ("start", "end")])
+    order = np.argsort(edges)
+    depths = offsets_of(np.where(order < len(passages), 1, -1))
+    return offsets_of(np.repeat(depths == 0, np.diff(edges[order], prepend=0, append=size)))
 
 
 def _cluster_starts(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -190,21 +191,23 @@ def _cluster_starts(groups: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
 
 
 def _is_earlier(block: Block, matches: Matches, search: PassageSearch) -> np.ndarray:
-    own_start = block.words.offsets[block.owners(matches.start)]
-    is_other = (matches.source_block != block.name) | (matches.source_start < own_start)
+    is_other = matches.source_block != block.name
+    local = np.flatnonzero(~is_other)
+    own_start = block.words.offsets[block.owners(matches.start[local])]
+    is_other[local] = matches.source_start[local] < own_start
     return is_other | search.within_documents & (matches.shift <= -search.min_words)
 
 
 def _in_bands(block: Block, matches: Matches, search: PassageSearch) -> tuple[Matches, Lists]:
     """The matches with earlier text, ordered by band and start, and each band's share of them."""
     matches = matches.take(_is_earlier(block, matches, search)).merged(search.seed_words)
-    matches = matches.take(
-        np.lexsort((matches.shift, matches.source_block, block.owners(matches.start)))
-    )
-    opens = opens_run(block.owners(matches.start), matches.source_block)
+    owners = block.owners(matches.start)
+    order = sort_order(owners, matches.source_block, matches.shift)
+    matches = matches.take(order)
+    opens = opens_run(owners[order], matches.source_block)
     opens[1:] |= np.diff(matches.shift) > search.max_gap
     strips = np.cumsum(opens)
-    matches = matches.take(np.lexsort((matches.start, strips)))
+    matches = matches.take(sort_order(strips, matches.start))
     firsts = _cluster_starts(strips, matches.start, matches.end(search.seed_words) + search.flank)
     return matches, Lists(np.arange(len(strips)), np.append(firsts, len(strips)))
 

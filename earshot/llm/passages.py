@@ -29,11 +29,12 @@ from pyspark.sql import functions as F
 
 from earshot.llm.alignment import Match
 from earshot.llm.arrays import Lists
-from earshot.llm.bands import BANDS, COMPOUND_SEEDS, compound_seeds, long_bands, open_bands
+from earshot.llm.bands import BANDS, compound_seeds, long_bands, open_bands
+from earshot.llm.compounds import SEED_PACKETS, Occurrences, first_occurrences, seed_packets
 from earshot.llm.frames import broadcast_if_small, map_rows, one_row_per_id, store, stores_result
 from earshot.llm.passage_rule import Passage, PassageSearch, fewest_covering, passages_between
 from earshot.llm.seeds import BLOCK_WORDS, MATCH_BYTES, Block, Corpus
-from earshot.operators.skew import HotKeys, attach
+from earshot.operators.skew import HotKeys, Sizing
 
 _WORD_AND_SPACE = re.compile(r"[^ \t-\r]+[ \t-\r]*")
 _PASSAGES = (
@@ -48,6 +49,10 @@ _BAND_BYTES = f"{_KNOWN_BYTES} + 4 * n_words"
 _SEED_BYTES = 16
 _JOINED_SEED_BYTES = 80
 
+# A shard's seeds are sorted in memory, so each counts as several rows and a task has a few shards.
+_ROWS_PER_SEED = 4
+_SHARDS_PER_TASK = 4
+
 
 @stores_result
 def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -175,47 +180,29 @@ def _compound_matches(known: DataFrame, corpus: Corpus, search: PassageSearch) -
     """
     make = partial(compound_seeds, search=search)
     loads = _loads(known, corpus, make, lambda seeds: _SEED_BYTES * len(seeds["seed"]))
-    n_shares = corpus.n_turns(loads.selectExpr("coalesce(sum(n_bytes), 0)").first()[0])
+    (n_bytes,) = loads.selectExpr("coalesce(sum(n_bytes), 0)").first()
+    n_shares = corpus.n_turns(n_bytes)
 
-    def make_share(block: Block, rows: pa.Table, share: int) -> dict:
-        seeds = make(block, rows)
-        is_due = seeds["seed"] % n_shares == share
-        return {name: column[is_due] for name, column in seeds.items()}
+    def make_share(block: Block, rows: pa.Table, share: int) -> Occurrences:
+        seeds = Occurrences(**make(block, rows))
+        return seeds.take(np.flatnonzero(seeds.seed % n_shares == share))
 
     shares = (partial(make_share, share=share) for share in range(n_shares))
-    return reduce(DataFrame.union, (_join_seeds(known, corpus, share) for share in shares))
+    n_seeds = n_bytes / _SEED_BYTES / n_shares
+    return reduce(DataFrame.union, (_join_seeds(known, corpus, own, n_seeds) for own in shares))
 
 
 @stores_result
-def _join_seeds(known: DataFrame, corpus: Corpus, make: Callable) -> DataFrame:
+def _join_seeds(known: DataFrame, corpus: Corpus, make: Callable, n_seeds: float) -> DataFrame:
     """The matches among the seeds that ``make`` gives. Equal seeds are joined in the same turn."""
-    seeds = corpus.in_turns(known, _KNOWN_BYTES, make, COMPOUND_SEEDS, with_words=False)
-    n_turns = corpus.n_turns(_JOINED_SEED_BYTES * seeds.count())
-    turns = (seeds.where(f"pmod(xxhash64(seed), {n_turns}) = {turn}") for turn in range(n_turns))
-    return reduce(DataFrame.union, (store(_to_firsts(own)) for own in turns))
+    n_turns = corpus.n_turns(_JOINED_SEED_BYTES * n_seeds)
+    n_tasks = Sizing.of(known.sparkSession).tasks(_ROWS_PER_SEED * n_seeds / n_turns)
 
+    def send(block: Block, rows: pa.Table) -> dict:
+        return seed_packets(block.name, make(block, rows), n_turns, _SHARDS_PER_TASK * n_tasks)
 
-def _to_firsts(seeds: DataFrame) -> DataFrame:
-    firsts = seeds.groupBy("seed").agg(
-        F.expr("min(struct(block, start, origin, span)) AS first"), F.expr("count(*) AS n")
-    )
-    columns = "starts", "source_blocks", "source_starts", "spans"
-    return (
-        attach(seeds, firsts.where("n > 1"), "seed")
-        .where("block != first.block OR start != first.start")
-        .withColumn("common", F.greatest("origin", "first.origin"))
-        .selectExpr(
-            "block",
-            "int(start + common - origin) AS starts",
-            "first.block AS source_blocks",
-            "int(first.start + common - first.origin) AS source_starts",
-            "int(least(origin + span, first.origin + first.span) - common) AS spans",
-        )
-        .where("spans > 0")
-        .groupBy("block")
-        .agg(F.collect_set(F.struct(*columns)).alias("matches"))
-        .select("block", *(f"matches.{name}" for name in columns))
-    )
+    packets = corpus.in_turns(known, _KNOWN_BYTES, send, SEED_PACKETS, with_words=False)
+    return first_occurrences(packets, n_turns, n_tasks)
 
 
 def _passages(

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from earshot.llm.arrays import Lists, find, mix, offsets_of, opens_run, ranges
+from earshot.llm.arrays import Lists, find, mix, offsets_of, opens_run, sort_order
 from earshot.llm.frames import store, stores_result, text_of
-from earshot.llm.words import Words, ngrams, small_batches
+from earshot.llm.words import Words, rolling_sums, small_batches
 from earshot.operators.skew import HotKeys, Sizing
 
 BLOCK_WORDS = 1 << 20
@@ -42,12 +42,15 @@ MATCH_BYTES = 16
 _TEXT_BYTES_PER_TASK = 24 << 20
 _SHARD_SEEDS = 1 << 21
 
+# So many k-mers are hashed at a time, which keeps their arrays in the CPU's cache.
+_CACHED_SEEDS = 1 << 15
+
 # A turn moves or stores this much for each word of the corpus, unless that is too little to matter.
 _TURN_BYTES_PER_WORD = 2
 _LEAST_TURN_BYTES = 64 << 20
 
 _BLOCKS = "block long, doc_ids array<long>, offsets array<long>, words binary"
-_PACKETS = "shard long, block long, entries array<long>"
+_PACKETS = "shard long, block long, entries binary"
 _REPLIES = "block long, n_places long, places binary, source_blocks binary, source_places binary"
 _REPLY_TYPES = {"places": "<i4", "source_blocks": "<i8", "source_places": "<i4"}
 
@@ -70,10 +73,20 @@ class Block(NamedTuple):
         """For each place, the number of its document within the block."""
         return np.searchsorted(self.words.offsets, places, side="right") - 1
 
-    def seeds(self, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the place of every k-mer."""
-        kmers = ngrams(self.words, k)
-        return kmers.values, ranges(self.words.offsets[:-1], kmers.lengths)
+    def seeds(self, k: int, turn: int = 0, n_turns: int = 1) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the place of every k-mer that is due in a turn."""
+        words, ends = self.words.values, self.words.offsets[1:]
+        fits = np.ones(len(words), dtype=bool)
+        for n_left in range(1, k):
+            fits[ends[ends >= n_left] - n_left] = False
+        is_due = np.arange(1 << 16) % n_turns == turn
+        parts = []
+        for start in range(0, max(1, len(words)), _CACHED_SEEDS):
+            hashes = mix(rolling_sums(words[start : start + _CACHED_SEEDS + k - 1], range(k)))
+            wanted = fits[start : start + len(hashes)] & is_due.take(hashes.astype(np.uint16))
+            chosen = np.flatnonzero(wanted)
+            parts.append((hashes[chosen], chosen + start))
+        return tuple(map(np.concatenate, zip(*parts)))
 
 
 @dataclass(frozen=True)
@@ -230,10 +243,14 @@ def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[Block]:
 def _first_equal(hashes: np.ndarray) -> np.ndarray:
     """For each hash, the index of the first one that has the same high bits."""
     bits, firsts = len(hashes).bit_length(), np.arange(len(hashes))
-    packed = np.sort(hashes >> bits << bits | firsts.view(np.uint64))
-    indices, opens = (packed & (1 << bits) - 1).view(np.int64), opens_run(packed >> bits)
-    repeats = np.flatnonzero(~opens)
-    firsts[indices[repeats]] = indices[opens][repeats - np.arange(len(repeats)) - 1]
+    packed, mask = hashes >> bits, (1 << bits) - 1
+    packed <<= bits
+    packed |= firsts.view(np.uint64)
+    packed.sort()
+    repeats = np.flatnonzero(packed[1:] ^ packed[:-1] <= mask) + 1
+    follows = opens_run(repeats - np.arange(len(repeats)))
+    leaders = np.maximum.accumulate(np.where(follows, repeats - 1, 0))
+    firsts[(packed[repeats] & mask).view(np.int64)] = packed[leaders] & mask
     return firsts
 
 
@@ -255,9 +272,8 @@ def _packets(
 ) -> Iterator[pa.RecordBatch]:
     """An entry is a k-mer's hash with its place for low bits. All bits choose its shard."""
     for block in _each_block(batches):
-        seeds, places = block.seeds(k)
-        sent = np.flatnonzero(seeds.astype(np.uint16) % n_turns == turn)
-        sent = sent[_first_equal(seeds[sent]) == np.arange(len(sent))]
+        seeds, places = block.seeds(k, turn, n_turns)
+        sent = np.flatnonzero(_first_equal(seeds) == np.arange(len(seeds)))
         seeds, places = seeds[sent], places[sent].view(np.uint64)
         shards = ((mix(seeds) >> 32) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
         order = np.argsort(shards, kind="stable")
@@ -266,17 +282,23 @@ def _packets(
         packets = {
             "shard": shards[order[firsts]].astype(np.int64),
             "block": np.full(len(firsts), block.name),
-            "entries": Lists(entries, np.append(firsts, len(entries))).to_arrow(),
+            "entries": _as_bytes(Lists(entries, np.append(firsts, len(entries))), "<u8"),
         }
         yield pa.record_batch(packets)
 
 
 def _replies(packets: pa.Table, place_bits: int) -> pa.Table:
     packets = packets.sort_by("block")
-    entries = Lists.from_arrow(packets["entries"].combine_chunks())
-    blocks = np.repeat(packets["block"].to_numpy(), entries.lengths)
-    places = entries.values & (1 << place_bits) - 1
-    return _as_replies(blocks, places, _first_equal((entries.values - places).view(np.uint64)))
+    packed = packets["entries"].to_pylist()
+    entries = np.frombuffer(b"".join(packed), "<i8")
+    blocks = np.repeat(packets["block"].to_numpy(), [len(data) // 8 for data in packed])
+    places = entries & (1 << place_bits) - 1
+    return _as_replies(blocks, places, _first_equal((entries - places).view(np.uint64)))
+
+
+def _as_bytes(lists: Lists, dtype: str) -> pa.BinaryArray:
+    lists = lists.holding(lists.values.astype(dtype, copy=False))
+    return pa.array([lists[n].tobytes() for n in range(len(lists))], pa.binary())
 
 
 def _as_replies(blocks: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> pa.Table:
@@ -286,8 +308,7 @@ def _as_replies(blocks: np.ndarray, places: np.ndarray, firsts: np.ndarray) -> p
     columns = {"block": blocks[later[starts]], "n_places": np.diff(offsets)}
     told = places[later], blocks[firsts[later]], places[firsts[later]]
     for (name, dtype), values in zip(_REPLY_TYPES.items(), told):
-        lists = Lists(values.astype(dtype), offsets)
-        columns[name] = pa.array([lists[n].tobytes() for n in range(len(lists))], pa.binary())
+        columns[name] = _as_bytes(Lists(values, offsets), dtype)
     return pa.table(columns)
 
 
@@ -297,7 +318,7 @@ def _to_matches(replies: pa.Table, densities: dict[int, int]) -> pa.Table:
         np.frombuffer(b"".join(replies[column].to_pylist()), dtype).astype(np.int64)
         for column, dtype in _REPLY_TYPES.items()
     ]
-    order = np.argsort(columns[0])
+    order = sort_order(columns[0])
     places, source_blocks, source_places = (column[order] for column in columns)
 
     # A repeat within the block follows its first occurrence there to an even earlier one.

@@ -105,11 +105,17 @@ def ngrams(words: Lists, n: int) -> Lists:
 def spaced_grams(words: Lists, pattern: Sequence[int]) -> Lists:
     """Like `ngrams`, for the hashes that lie so many places on from each. The first is at 0."""
     counts = np.maximum(words.lengths - pattern[-1], 0)
-    rolling = words.values[: max(0, len(words.values) - pattern[-1])].astype(np.uint64)
+    rolling = rolling_sums(words.values, pattern)
+    return Lists(mix(rolling[ranges(words.offsets[:-1], counts)]), offsets_of(counts))
+
+
+def rolling_sums(words: np.ndarray, pattern: Sequence[int]) -> np.ndarray:
+    """What `spaced_grams` scrambles into a hash, for every place at which the pattern fits."""
+    rolling = words[: max(0, len(words) - pattern[-1])].astype(np.uint64)
     for step in pattern[1:]:
         rolling *= ODD_MULTIPLIER
-        rolling += words.values[step : step + len(rolling)]
-    return Lists(mix(rolling[ranges(words.offsets[:-1], counts)]), offsets_of(counts))
+        rolling += words[step : step + len(rolling)]
+    return rolling
 
 
 def shingle_sets(texts: pa.Array, n: int) -> Lists:

@@ -3,12 +3,15 @@
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from earshot.llm import passage_rule
 from earshot.llm.alignment import Match, collinear_chains, extend
+from earshot.llm.arrays import sort_order
+from earshot.llm.compounds import Occurrences, first_occurrences, seed_packets
 from earshot.llm.passages import (
     PassageSearch,
     cut_passages,
@@ -286,3 +289,35 @@ def test_odd_rows(spark):
     cut = drop_repeated_passages(documents)
     assert cut.columns == documents.columns
     assert rows(cut, "doc_id", "text") == [*unchanged, (5, " Ünï\xa0x\tend\r\n"), (2**40, "more")]
+
+
+@quick
+@given(st.lists(st.tuples(*[st.integers(-(2**n), 2**n - 1) for n in (1, 63, 20)]), max_size=40))
+def test_packed_keys_sort_rows_stably(table):
+    columns = np.array(table * 2, dtype=np.int64).reshape(-1, 3).T
+    assert sort_order(*columns).tolist() == np.lexsort(columns[::-1]).tolist()
+
+
+def test_a_block_sends_a_compound_seed_once_and_all_occurrences_find_the_first(spark):
+    random, names = np.random.default_rng(0), (-7, 3, 2**40)
+    table = [
+        (int(seed), name, *random.integers([0, 0, 1], [50, 9, 9]).tolist())
+        for name in names
+        for seed in random.integers(-20, 20, 200)
+    ]
+    firsts, expected = {}, set()
+    for seed, block, start, origin, span in sorted(table):
+        source, at, its_origin, its_span = firsts.setdefault(seed, (block, start, origin, span))
+        common, end = max(origin, its_origin), min(origin + span, its_origin + its_span)
+        if (block, start) != (source, at) and end > common:
+            places = start + common - origin, source, at + common - its_origin
+            expected.add((block, *places, end - common))
+
+    seeds = Occurrences(*np.array(table).T.copy())
+    own = (seed_packets(name, seeds.take(seeds.block == name), 2, 3) for name in names)
+    packets = pa.concat_tables(map(pa.table, own))
+    sent = Occurrences.of(packets.filter(packets["shard"].to_numpy() >= 0))
+    assert sorted(zip(sent.seed, sent.block)) == sorted({row[:2] for row in table})
+    matches = first_occurrences(spark.createDataFrame(packets), n_turns=2, n_tasks=2)
+    each = "inline(arrays_zip(starts, source_blocks, source_starts, spans))"
+    assert set(rows(matches.selectExpr("block", each))) == expected
